@@ -1,0 +1,97 @@
+"""HTML as an array of nodes in document order, which SQL expressions can search.
+
+Python only matches start tags with end tags and decodes entities; every extraction rule is a
+Spark expression over the result (see `functions.markup`).
+"""
+
+import re
+from collections.abc import Iterator
+from html import unescape
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, StructType
+
+from cvelake.functions.text import WHITE_SPACE
+
+# Node fields and the attributes they hold.
+_ATTRIBUTES = {"id": "id", "href": "href", "value": "value", "masked": "data-cfemail"}
+_TEXT_FIELDS = ("tag", "classes", *_ATTRIBUTES, "text")
+
+# The elements that HTML defines as having no content.
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z) | <script\b.*?(?:</script\s*>|\Z) | <style\b.*?(?:</style\s*>|\Z) | <[!?][^>]*+>?
+      | \s*+( </?(?!script\b|style\b)[a-z] (?:[^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | =)*+ >?
+            | (?:[^<]++ | <(?![!?]|/?[a-z]))++ )
+      | \s++ | </[^>]*+>?""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
+)
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+
+
+def with_nodes(pages: DataFrame) -> DataFrame:
+    """Replace the column `html` with `nodes`, leaving out comments, scripts and styles.
+
+    An element has a `tag`, its `classes` between spaces, a few attributes, its own `index` and
+    the `size` of its content, which is the nodes right behind it. A text piece has `text`.
+    """
+    node = StructType()
+    for name in _TEXT_FIELDS:
+        node.add(name, "string")
+    nodes = ArrayType(node.add("index", "integer").add("size", "integer"))
+    return pages.mapInArrow(_replace_html, StructType(list(pages.drop("html").schema)).add("nodes", nodes))
+
+
+def _replace_html(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.drop_columns("html").append_column("nodes", _flatten(batch["html"].to_pylist()))
+
+
+def _flatten(pages: list[str]) -> pa.ListArray:
+    """Pages share most of their markup, so each distinct token is read and converted once."""
+    meanings, distinct_nodes, picks, sizes, offsets = {}, [], [], [], [0]
+    for page in pages:
+        open_tags, open_at = [], []
+        for token in _TOKEN.findall(page):
+            if token not in meanings:
+                node, opens, closes = _read_token(token)
+                meanings[token] = (len(distinct_nodes) if node else None, opens, closes)
+                distinct_nodes.append(node)
+            pick, opens, closes = meanings[token]
+            if opens:
+                open_tags.append(opens)
+                open_at.append(len(picks))
+            if pick is not None:
+                picks.append(pick)
+                sizes.append(0)
+            elif closes in open_tags:
+                closed = None
+                while closed != closes:
+                    closed, start = open_tags.pop(), open_at.pop()
+                    sizes[start] = len(picks) - start - 1
+        for start in open_at:
+            sizes[start] = len(picks) - start - 1
+        offsets.append(len(picks))
+    described = pa.array(distinct_nodes, pa.struct(dict.fromkeys(_TEXT_FIELDS, pa.string())))
+    indexes = np.arange(len(picks)) - np.repeat(offsets[:-1], np.diff(offsets))
+    fields = [*described.take(pa.array(picks, pa.int32())).flatten(), indexes.astype("int32"), np.int32(sizes)]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, [*_TEXT_FIELDS, "index", "size"]))
+
+
+def _read_token(token: str) -> tuple[dict | None, str | None, str | None]:
+    """The node that a token adds, the tag that it opens and the tag that it closes."""
+    markup = _TAG.match(token)
+    if not markup:
+        text = unescape(token).strip(WHITE_SPACE)
+        return ({"text": text} if text else None), None, None
+    tag = markup[2].lower()
+    if markup[1]:
+        return None, None, tag
+    found = {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(token, markup.end())}
+    node = {field: found.get(name) for field, name in _ATTRIBUTES.items()}
+    node |= {"tag": tag, "classes": f" {' '.join(found.get('class', '').split())} "}
+    return node, (None if tag in _VOID_TAGS or token.endswith("/>") else tag), None
