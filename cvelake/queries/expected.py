@@ -20,9 +20,13 @@ def stated_queries() -> list[str]:
 
 
 def expected_sql(name: str) -> str:
-    """One self-contained statement, with the shared relations that it needs in front."""
+    """The self-contained statement of a query."""
+    return with_shared_relations((_FOLDER / f"{name}.sql").read_text("utf-8"))
+
+
+def with_shared_relations(body: str) -> str:
+    """`body` with the shared relations that it needs in front."""
     shared = {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in (_FOLDER / "shared").iterdir()}
-    body = (_FOLDER / f"{name}.sql").read_text("utf-8")
     needed = ",\n".join(f"{relation} AS (\n{shared[relation]})" for relation in dict.fromkeys(_used_by(body, shared)))
     statement = f"WITH {needed}\nSELECT * FROM (\n{body})" if needed else body
     return statement.replace(":white_space", f"concat({', '.join(f'chr({point})' for point in _WHITE_SPACE)})")

@@ -197,3 +197,8 @@ CRITICAL_ALERTS = TableSpec(
         published_date=TIME, affected_products=LONG,
     ),
 )
+
+ALL_TABLES = (
+    *WAREHOUSE_TABLES, TYPED_SILVER, TITLE_MODEL, DESCRIPTION_INDEX, JOB_RUNS, DAILY_SIGHTINGS, LATEST_REVISIONS,
+    PUBLICATION_TRENDS, SEEN_PRODUCTS, VENDOR_TOTALS, SEEN_IDS, INGEST_COUNTERS, CRITICAL_ALERTS,
+)

@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cvelake.sources.loads import LoadFolder
 
 # Quotes are doubled, backslashes are ordinary characters and outer white space is kept.
-_DIALECT = dict(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+# Unless the escape's own escape is named, the reader takes NUL for it and drops that character.
+_DIALECT = dict(
+    header=True,
+    escape='"',
+    charToEscapeQuoteEscaping='"',
+    ignoreLeadingWhiteSpace=False,
+    ignoreTrailingWhiteSpace=False,
+)
 
 # A file with quoted line breaks can't be split between tasks, so files are kept short.
 ROWS_PER_FILE = 100_000

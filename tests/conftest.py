@@ -3,7 +3,9 @@ import os
 import pytest
 
 from cvelake.session import build_session
+from cvelake.sources.loads import LoadFolder
 from cvelake.sources.warehouse import Warehouse
+from tests.odd_tables import write_odd_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,21 @@ def medium_snapshot():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_snapshot(tmp_path_factory):
+    return write_odd_snapshot(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["ordinary", "odd"])
+def snapshot(request, settings):
+    """Ordinary tables in an ordinary session, then odd ones in a session unlike the library's own."""
+    if request.param == "ordinary":
+        return request.getfixturevalue("medium_snapshot")
+    request.getfixturevalue("no_broadcast")
+    settings({"spark.sql.session.timeZone": "America/New_York"})
+    return request.getfixturevalue("odd_snapshot")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """A warehouse whose layers exist and are empty."""
@@ -56,3 +73,19 @@ def settings(spark):
 def no_broadcast(settings):
     """Makes every table count as large, so that joins shuffle and hot keys are salted."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def stop_before(monkeypatch):
+    """Makes the next attempt to publish a load of some table fail, as if the job had been killed."""
+    publish, stops = LoadFolder.publish, set()
+
+    def publish_or_stop(folder, load):
+        table = folder.path.rsplit("/", 1)[-1]
+        if table in stops:
+            stops.remove(table)
+            raise InterruptedError(f"stopped before {table}")
+        publish(folder, load)
+
+    monkeypatch.setattr(LoadFolder, "publish", publish_or_stop)
+    return lambda spec: stops.add(spec.name)

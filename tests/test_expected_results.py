@@ -8,5 +8,7 @@ from tests.compare import assert_same_table, run_sql
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_on_ordinary_tables(spark, medium_snapshot, name):
-    assert_same_table(all_queries()[name](spark, medium_snapshot), run_sql(medium_snapshot, expected_sql(name)))
+def test_query_equals_its_statement(spark, snapshot, name):
+    expected = run_sql(snapshot, expected_sql(name))
+    assert expected.num_rows
+    assert_same_table(all_queries()[name](spark, snapshot), expected)
