@@ -21,9 +21,16 @@ METRIC_GROUPS = {
     "v4": {"cvss_v4_": ("AV", "AT", "AC", "VC", "VI", "VA", "SC", "SI", "SA")},
 }
 
-_SPACE = r"\p{IsWhite_Space}"
-_VALUE = rf"{_SPACE}*+:{_SPACE}*+((?:[^/]*[^/{_SPACE}])?)"
-_ANY_PIECE = rf"(?:^|/){_SPACE}*+((?:[^/:]*[^/:{_SPACE}])?){_VALUE}"
+_SPACES = r"\p{IsWhite_Space}*+"
+_SPACED_KEY = literal(rf"{_SPACES}(?:(/){_SPACES}(?:([^/:]*?){_SPACES}(:){_SPACES})?|\z)")
+_ANY_PIECE = literal("/([^/:]*):([^/]*)")
+
+# The column that the functions below read: `cvss_vector` as `/key:value/key:value`, without the
+# white space around keys and values. Most vectors have none and skip the costly replacement.
+PIECES = (
+    f"if(cvss_vector RLIKE '[^!-~]', regexp_replace('/' || cvss_vector, {_SPACED_KEY}, '$1$2$3'), '/' || cvss_vector)"
+    " AS pieces"
+)
 
 
 def family_of(version: str) -> str:
@@ -37,11 +44,11 @@ def in_family(version: str, *families: str) -> str:
     return f"{version} IN ({literals(versions)})"
 
 
-def metric(family: str, key: str, vector: str = "cvss_vector") -> str:
-    """The value of one metric, null if the vector lacks it."""
-    spelling = f"(?i:{key})" if family == "v4" else key
-    piece = rf"(?:^|/){_SPACE}*+{spelling}{_VALUE}"
-    return f"try_element_at(regexp_extract_all({vector}, {literal(piece)}, 1), -1)"
+def metric(family: str, key: str) -> str:
+    """The value of one metric in `pieces`, null if the vector lacks it."""
+    if family == "v4":
+        return f"try_element_at(regexp_extract_all(pieces, '/(?i){key}:([^/]*)', 1), -1)"
+    return f"if(contains(pieces, '/{key}:'), substring_index(substring_index(pieces, '/{key}:', -1), '/', 1), NULL)"
 
 
 def all_metrics(family: str) -> dict[str, str]:
@@ -59,12 +66,13 @@ def base_metrics(family: str) -> dict[str, str]:
     return {prefix + key.lower(): metric(family, key) for key in keys}
 
 
-def piece_keys(vector: str) -> str:
-    return f"regexp_extract_all({vector}, {literal(_ANY_PIECE)}, 1)"
+def piece_keys(family: str) -> str:
+    """The key of every piece that has one; in lower case if the column `family` is v4."""
+    return f"regexp_extract_all(if({family} = 'v4', lower(pieces), pieces), {_ANY_PIECE}, 1)"
 
 
-def piece_values(vector: str) -> str:
-    return f"regexp_extract_all({vector}, {literal(_ANY_PIECE)}, 2)"
+def piece_values() -> str:
+    return f"regexp_extract_all(pieces, {_ANY_PIECE}, 2)"
 
 
 def metric_name(family: str, key: str) -> str:

@@ -37,8 +37,10 @@ def find_last(scope: str, test: str) -> str:
 
 
 def inside(node: str) -> str:
-    """All nodes within an element, fetched by index so that the cost is that of the element."""
-    return let("e", node, f"transform(array_repeat(e.index + 1, e.size), (base, i) -> {PAGE}[base + i])")
+    """All nodes within an element. They are fetched by index, so the cost is that of the element."""
+    if node.isidentifier():
+        return f"slice({PAGE}, {node}.index + 2, {node}.size)"
+    return let("e", node, inside("e"))
 
 
 def descendant(node: str, tag: str, css_class: str | None = None) -> str:

@@ -1,6 +1,7 @@
 """Trimming, placeholder and flag rules for scraped text."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from cvelake.functions.sql import literal, literals
 
@@ -44,7 +45,7 @@ def name_key(name: str) -> str:
 
 def clean_text(text: str) -> str:
     """Trimmed, with placeholders turned into null; empty text stays."""
-    return f"if({trim(text)} IN ({literals(PLACEHOLDERS)}), NULL, {trim(text)})"
+    return reduce(lambda value, placeholder: f"nullif({value}, '{placeholder}')", PLACEHOLDERS, trim(text))
 
 
 def clean_id(text: str) -> str:

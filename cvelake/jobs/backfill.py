@@ -9,7 +9,7 @@ from cvelake.jobs.bronze import load_records
 from cvelake.jobs.runs import Outcome, Run, report
 from cvelake.jobs.silver import add_to_silver
 from cvelake.operators.parallel import side_by_side
-from cvelake.operators.staging import stage
+from cvelake.operators.staging import stage, stage_table
 from cvelake.plans.bronze import from_page_records
 from cvelake.plans.id_lists import pending_ids
 from cvelake.schemas import BRONZE, SILVER, TableSpec, require_columns
@@ -33,7 +33,7 @@ def backfill_bronze(
     """
     require_columns(ids, "the id list", "cve_id", "url")
     warehouse.check(*known_in)
-    urls = stage(pending_ids(ids.select("cve_id", "url").distinct(), *map(warehouse.read, known_in)).select("url").distinct())
+    urls = stage_table(pending_ids(ids, *map(warehouse.read, known_in)).select("url").distinct())
     records, total, pending = side_by_side(
         warehouse.spark,
         lambda: stage(from_page_records(detail_records(first_detail_pages(site_pages, urls)))),

@@ -24,7 +24,7 @@ def publish_views(warehouse: Warehouse, gold: Gold, today: date, primary_source:
     If one view fails, none is published, and the failure is logged in `job_runs`.
     """
     with logged_run(warehouse, "publish_views") as run:
-        scope = Scope(gold.pinned(), today, primary_source)
+        scope = Scope(gold.pinned(), today, primary_source).staged()
         folders = {name: warehouse.folder(LAYER, name) for name in GOLD_VIEWS}
         loads = {name: folder.next_load("replace") for name, folder in folders.items()}
         results = side_by_side(

@@ -10,6 +10,7 @@ from cvelake.functions.sql import columns, named
 from cvelake.jobs.runs import Outcome, log, refuse_replace, report
 from cvelake.operators.keys import unknown_rows
 from cvelake.operators.parallel import side_by_side
+from cvelake.operators.sizing import spread
 from cvelake.plans.bronze import newest
 from cvelake.plans.profile import coverage_measures, null_counts, with_version_counts
 from cvelake.plans.silver import REMOVAL_RULES, assess, clean, merge_revisions, removal_counts, with_typed_lists
@@ -29,7 +30,7 @@ def load_silver(
     if mode not in loaders:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
     warehouse.check(BRONZE, SILVER)
-    bronze = warehouse.read(BRONZE)
+    bronze = spread(warehouse.read(BRONZE), "cve_id")
     if limit is not None:
         bronze = newest(bronze, limit).selectExpr(*bronze.columns)
     return loaders[mode](warehouse, bronze, run_time=run_time)
@@ -87,7 +88,7 @@ def upsert_silver(warehouse: Warehouse, bronze: DataFrame, run_time: datetime |
 def write_typed_silver(warehouse: Warehouse) -> Outcome:
     """Write a copy of silver whose two JSON columns are typed lists."""
     warehouse.check(SILVER)
-    written = warehouse[TYPED_SILVER].replace(with_typed_lists(warehouse.read(SILVER)))
+    written = warehouse[TYPED_SILVER].replace(with_typed_lists(spread(warehouse.read(SILVER), "cve_id")))
     return report("typed silver", written.rows, loaded=written.count)
 
 

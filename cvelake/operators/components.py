@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cvelake.functions.sql import columns
-from cvelake.operators.skew import hot_keys, salted_join
+from cvelake.operators.skew import salted_join
 from cvelake.operators.staging import stage
 
 # A task contracts this many Arrow batches at a time, which bounds its memory.
@@ -39,14 +39,14 @@ def _forms_stars(pointers: DataFrame) -> bool:
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Point every node at the lowest neighbour of its root."""
     lowest = pointers.groupBy("node").agg(*columns(lowest="min(root)")).withColumnRenamed("node", "root")
-    joined = salted_join(pointers, lowest, "root", hot_keys(pointers, "root", lowest), "node", "left")
+    joined = salted_join(pointers, lowest, "root", "node", "left")
     return joined.selectExpr("node", "coalesce(lowest, root) AS root").distinct()
 
 
 def _small_star(pointers: DataFrame) -> DataFrame:
     """Point every node, and all its other roots, at its lowest root."""
     lowest = pointers.groupBy("node").agg(*columns(lowest="min(root)"))
-    joined = salted_join(pointers, lowest, "node", hot_keys(pointers, "node", lowest), "root")
+    joined = salted_join(pointers, lowest, "node", "root")
     return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 

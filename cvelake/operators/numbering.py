@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cvelake.functions.sql import columns, literals, named
-from cvelake.operators.staging import stage
+from cvelake.operators.staging import stage_table
 
 # `monotonically_increasing_id` keeps the row's position in these low bits and its partition above.
 _POSITION_BITS = 33
@@ -19,9 +19,10 @@ def number_rows(frame: DataFrame, order: Sequence[str | Column], name: str) -> D
     The rows are range-sorted and staged, and each range starts where the one before it ends.
     Staging fixes the ranges, so the numbers stay the same however often the result is read.
     """
-    ranged = stage(frame.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _slot"))
+    ranged = stage_table(frame.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _slot"))
     range_of = f"int(shiftright(_slot, {_POSITION_BITS}))"
-    sizes = dict(ranged.groupBy(*columns(range=range_of)).count().collect())
+    is_one_range = len(ranged.inputFiles()) == 1
+    sizes = {} if is_one_range else dict(ranged.groupBy(*columns(range=range_of)).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     number = f"array({literals(starts)})[{range_of}] + _slot % {1 << _POSITION_BITS}"
     return ranged.selectExpr("* EXCEPT (_slot)", f"{number} AS {name}")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+LEAST_BYTES_PER_TASK = 32 << 10
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size estimate, which costs no job."""
@@ -13,15 +15,20 @@ def is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Deal `rows` out by a unique `key` if `source`, where they come from, can't keep all cores busy.
+def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
+    """Deal `rows` out in the order of a unique `key` if their `source` can't keep all cores busy.
 
-    Meant for steps that cost far more than moving their input. A large source is left in place.
+    Meant for steps that cost far more than moving their input, since a small Parquet file is read
+    by one task. A source that is large or has a file per core is left in place, and so is a stream.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(source) >= cores * _settings(rows).filesMaxPartitionBytes():
+    source = rows if source is None else source
+    if source.isStreaming:
+        return rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(source)
+    tasks = min(cores, size // LEAST_BYTES_PER_TASK)
+    if size >= cores * _settings(rows).filesMaxPartitionBytes() or tasks <= max(1, len(source._jdf.inputFiles())):
         return rows
-    return rows.repartition(cores, key)
+    return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

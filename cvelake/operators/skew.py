@@ -1,49 +1,69 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins and shuffles in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cvelake.operators.sizing import estimated_bytes, is_small, shuffle_partitions
+from cvelake.operators.sizing import is_small, shuffle_partitions
 
-SAMPLE_BYTES = 2 << 20
-SMALLEST_HOT_SHARE = 0.001
+MOST_HOT_KEYS = 1000
 SALTS_PER_PARTITION = 4
 
 
-def hot_keys(crowded: DataFrame, key: str, other: DataFrame) -> list:
-    """The values of `key` that would fill half a shuffle partition when `crowded` joins `other`.
+@dataclass(frozen=True)
+class KeySkew:
+    """How `key` is distributed in `table`, measured at most once and only if the table is large.
 
-    There are at most 1 / SMALLEST_HOT_SHARE of them. They are found in a sample, which decides only
-    how the join is laid out. Nothing is read if either side is small enough to broadcast.
+    The methods take `rows` that derive from the table. `spread_by` names a column that varies
+    among the rows of one key; it is hashed for a salt, so a retried task salts its rows alike.
     """
-    if is_small(other) or is_small(crowded):
-        return []
-    share = max(SMALLEST_HOT_SHARE, 0.5 / shuffle_partitions(crowded))
-    fraction = min(1.0, SAMPLE_BYTES / max(1, estimated_bytes(crowded)))
-    counts = crowded.select(key).sample(fraction, seed=0).groupBy(key).count()
-    sampled = counts.agg(F.sum("count")).scalar()
-    return [row[key] for row in counts.where(F.col("count") >= sampled * share).collect()]
-
-
-def salted_join(
-    crowded: DataFrame, other: DataFrame, key: str, hot: Sequence, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """`crowded.join(other, key, how)`, with each hot key split over many tasks.
-
-    Hot rows of `crowded` are salted by a hash of `spread_by`, so a retried task salts them alike,
-    and `other` repeats its rows of those keys once per salt. `how` is inner, left, left_semi,
-    left_anti or right; a right join needs every hot key to occur in `crowded`.
-    """
-    if not hot:
-        return crowded.join(other, key, how)
-    salts = SALTS_PER_PARTITION * shuffle_partitions(crowded)
-    is_hot = F.coalesce(F.col(key).isin([value for value in hot if value is not None]), F.lit(False))
-    salt = F.when(is_hot | F.isnull(key), F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(0)
-    salted = crowded.withColumn("_salt", salt.cast("int"))
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    if how != "right":
-        return salted.join(repeated, [key, "_salt"], how).drop("_salt")
-    joined = salted.withColumn("_matched", F.lit(True)).join(repeated, [key, "_salt"], how)
-    return joined.where(F.col("_matched").isNotNull() | ~is_hot).drop("_salt", "_matched")
+
+    table: DataFrame
+    key: str
+    spread_by: str
+
+    @cached_property
+    def is_large(self) -> bool:
+        return not is_small(self.table)
+
+    @cached_property
+    def hot(self) -> list:
+        """The keys that would fill half a shuffle partition, from one frequent-items sketch per core."""
+        if not self.is_large:
+            return []
+        most = min(MOST_HOT_KEYS, 2 * shuffle_partitions(self.table))
+        keys = self.table.select(self.key).coalesce(self.table.sparkSession.sparkContext.defaultParallelism)
+        rows, frequent = keys.selectExpr("count(*)", f"approx_top_k({self.key}, {most}, {8 * most})").first()
+        return [value for value, count in frequent if count * most >= rows]
+
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by the key once for all groupings and joins that follow, if no key is hot.
+
+        Otherwise `rows` stay as they are, and each of those steps aggregates before it shuffles.
+        """
+        return rows.repartition(self.key) if self.is_large and not self.hot else rows
+
+    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner", spread_by: str | None = None) -> DataFrame:
+        """`rows.join(other, key, how)`, with each hot key split over many tasks unless `other` is broadcast.
+
+        `other` repeats its rows of the hot keys once per salt. `how` is inner, left, left_semi,
+        left_anti or right; for a right join, `rows` must still have every key of the table.
+        """
+        if not self.is_large or (how != "right" and is_small(other)) or not self.hot:
+            return rows.join(other, self.key, how)
+        salts, on = SALTS_PER_PARTITION * shuffle_partitions(rows), [self.key, "_salt"]
+        is_hot = F.coalesce(F.col(self.key).isin([key for key in self.hot if key is not None]), F.lit(False))
+        salt = F.when(is_hot | F.isnull(self.key), F.pmod(F.xxhash64(spread_by or self.spread_by), F.lit(salts)))
+        salted = rows.withColumn("_salt", salt.otherwise(0).cast("int"))
+        repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+        if how != "right":
+            return salted.join(repeated, on, how).drop("_salt")
+        joined = salted.withColumn("_matched", F.lit(True)).join(repeated, on, how)
+        return joined.where(F.col("_matched").isNotNull() | ~is_hot).drop("_salt", "_matched")
+
+
+def salted_join(crowded: DataFrame, other: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """A single `KeySkew.join`."""
+    return KeySkew(crowded, key, spread_by).join(crowded, other, how)

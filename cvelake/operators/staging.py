@@ -38,3 +38,15 @@ def stage(frame: DataFrame) -> DataFrame:
     """Compute `frame` now and keep it in the shared folder, cutting its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stage_table(frame: DataFrame) -> DataFrame:
+    """Like `stage`, but as Parquet, which costs more to write and can be read column by column.
+
+    A checkpoint inherits the optimizer's guess at its size. A written table has a real one, so
+    Spark broadcasts it exactly when it is small, before the other side of a join has been shuffled.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -1,6 +1,7 @@
 """English stemming by Porter's revised algorithm, as published with Snowball."""
 
 import re
+from collections.abc import Collection
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -31,9 +32,19 @@ _FIRST_REGION = re.compile("^(?:gener|commun|arsen)|[aeiouy][^aeiouy]|$")
 _SHORT_ENDING = re.compile("(?:[^aeiouy][aeiouy][^aeiouywxY]|^[aeiouy][^aeiouy])$")
 
 
-def stems(words: Column | str) -> Column:
-    """The stems of an array of lower-case words. A batch stems each distinct word once."""
-    return F.arrow_udf(_stem_lists, "array<string>")(words)
+def stems(words: Column | str, ignored: Collection[str]) -> Column:
+    """The stems of an array of lower-case words, with null in place of the `ignored` ones.
+
+    A batch stems each distinct word once.
+    """
+    skipped = frozenset(ignored)
+
+    def stem_lists(lists: pa.Array) -> pa.Array:
+        encoded = lists.values.dictionary_encode()
+        stemmed = [None if word in skipped else stem(word) for word in encoded.dictionary.to_pylist()]
+        return pa.ListArray.from_arrays(lists.offsets, pa.array(stemmed, pa.string()).take(encoded.indices))
+
+    return F.arrow_udf(stem_lists, "array<string>")(words)
 
 
 def stem(word: str) -> str:
@@ -56,12 +67,6 @@ def stem(word: str) -> str:
     return word.lower()
 
 
-def _stem_lists(lists: pa.Array) -> pa.Array:
-    words = lists.values.dictionary_encode()
-    stemmed = pa.array([stem(word) for word in words.dictionary.to_pylist()], pa.string())
-    return pa.ListArray.from_arrays(lists.offsets, stemmed.take(words.indices))
-
-
 def _without_plural(word: str) -> str:
     if word.endswith(("ied", "ies")):
         return word[:-2] if len(word) > 4 else word[:-1]

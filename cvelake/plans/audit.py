@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cvelake.functions.cvss import FAMILIES, base_metrics, in_family
+from cvelake.functions.cvss import FAMILIES, PIECES, base_metrics, in_family
 from cvelake.functions.numbers import numeric_text
 from cvelake.functions.sql import columns, named
 from cvelake.operators.staging import stage
@@ -50,7 +50,7 @@ def score_violations(scores: DataFrame) -> DataFrame:
         for family in FAMILIES
     )
     return _violations(
-        scores,
+        scores.selectExpr("*", PIECES),
         score_range=f"({_IN_RANGE}) IS NOT TRUE AND {numeric_text('score_text')} IS NOT NULL",
         severity_length=f"length(cvss_severity) > {SEVERITY_LENGTH}",
         metric_length=f"CASE family {long_metric} END",

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 
 from cvelake.functions.sql import columns, literals, named
 from cvelake.functions.text import PLACEHOLDERS, trim, words
-from cvelake.operators.numbering import number_rows
 from cvelake.operators.projection import with_total
-from cvelake.operators.skew import hot_keys, salted_join
-from cvelake.operators.staging import stage
+from cvelake.operators.sizing import spread
+from cvelake.operators.skew import salted_join
+from cvelake.operators.staging import stage, stage_table
 
 NO_PREDICTION = "Unknown"
 
@@ -54,14 +54,17 @@ def train(examples: DataFrame, key: str) -> DataFrame:
 
     `class_rank` orders the categories by their first example in `key` and settles ties.
     """
-    counts = stage(token_counts(examples, "category", "token_count"))
+    counts = stage(token_counts(spread(examples, key), "category", "token_count"))
     sizes = examples.groupBy("category").agg(*columns(class_rows="count(*)", first_example=f"min({key})"))
     lengths = counts.groupBy("category").agg(*columns(class_tokens="sum(token_count)"))
-    classes = number_rows(sizes.join(lengths, "category", "left"), ["first_example", "category"], "class_rank")
-    model = salted_join(counts, classes, "category", hot_keys(counts, "category", classes), "token").unionByName(
+    # These windows see one row per class.
+    among_classes = named(
+        class_rank="row_number() OVER (ORDER BY first_example, category)", examples="sum(class_rows) OVER ()"
+    )
+    classes = stage_table(sizes.join(lengths, "category", "left").selectExpr("*", *among_classes))
+    model = salted_join(counts, classes, "category", "token").unionByName(
         classes.where("class_tokens IS NULL"), allowMissingColumns=True
     )
-    model = with_total(model, "examples", "sum(class_rows)", over=classes)
     model = with_total(model, "vocabulary_size", "greatest(count(DISTINCT token), 1)", over=counts)
     return model.selectExpr(
         "category",
@@ -85,9 +88,10 @@ def predict(titled: DataFrame, model: DataFrame, key: str) -> DataFrame:
     """
     carried = [name for name in titled.columns if name != "title"]
     classes = model.selectExpr("*", "ln(class_tokens + vocabulary_size) AS token_cost")
-    titles = with_tokens(titled).selectExpr(*carried, "size(tokens) AS length", "explode_outer(tokens) AS token")
+    tokenised = with_tokens(spread(titled, key))
+    titles = tokenised.selectExpr(*carried, "size(tokens) AS length", "explode_outer(tokens) AS token")
     seen = classes.selectExpr("token", "class_rank", "category", "log_prior", "token_cost", "ln(token_count + 1) AS gain")
-    matches = salted_join(titles, seen, "token", hot_keys(titles, "token", seen), key, "left")
+    matches = salted_join(titles, seen, "token", key, "left")
     scores = matches.groupBy(*carried, "length", "class_rank", "category").agg(
         *columns(score="max(log_prior - length * token_cost) + sum(gain)")
     )

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cvelake.functions.cvss import FAMILIES, family_of, in_family, metric_name, piece_keys, piece_values
+from cvelake.functions.cvss import FAMILIES, PIECES, family_of, in_family, metric_name, piece_keys, piece_values
 from cvelake.functions.json_text import SCORE_FIELDS, entries
 from cvelake.functions.numbers import score
 from cvelake.functions.sql import literal, named
-from cvelake.functions.text import NO_BREAK_SPACE, is_blank, name_key, tidy, trim
+from cvelake.functions.text import NO_BREAK_SPACE, is_blank, tidy, trim
+from cvelake.operators.sizing import spread
 
 SOURCE_NAME_LENGTH = 100
 UNKNOWN_SOURCE = "unknown"
@@ -62,20 +63,10 @@ def valid_scores(*fields: str) -> str:
     return f"filter({entries('cvss_scores', ['version', 'vector', *fields])}, entry -> {IS_VALID_SCORE})"
 
 
-def distinct_pairs() -> str:
-    """The array of a row's distinct vendor and product keys."""
-    valid = f"filter({entries('affected_products', ['vendor', 'product'])}, entry -> {IS_VALID_PRODUCT})"
-    return f"array_distinct(transform({valid}, entry -> {pair_key(name_key('entry.vendor'), name_key('entry.product'))}))"
-
-
 def vector_metrics(scores: DataFrame) -> DataFrame:
     """One row per score entry and metric, optional groups included. No shuffle is needed."""
-    cased = "if(family = 'v4', lower(cvss_vector), cvss_vector)"
-    last_first = scores.selectExpr(
-        "cve_id",
-        "entry_position",
-        "family",
-        *named(keys=f"reverse({piece_keys(cased)})", texts=f"reverse({piece_values('cvss_vector')})"),
+    last_first = scores.selectExpr("cve_id", "entry_position", "family", PIECES).selectExpr(
+        "*", *named(keys=f"reverse({piece_keys('family')})", texts=f"reverse({piece_values()})")
     )
     metrics = last_first.selectExpr("*", "explode(array_distinct(keys)) AS key").selectExpr(
         "cve_id",
@@ -88,5 +79,5 @@ def vector_metrics(scores: DataFrame) -> DataFrame:
 
 
 def _explode(silver: DataFrame, carried: Sequence[str], column: str, fields: Sequence[str]) -> DataFrame:
-    elements = silver.selectExpr(*carried, f"posexplode({entries(column, fields)}) AS (index, entry)")
+    elements = spread(silver, "cve_id").selectExpr(*carried, f"posexplode({entries(column, fields)}) AS (index, entry)")
     return elements.selectExpr(*carried, "index + 1 AS entry_position", "entry")

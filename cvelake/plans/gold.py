@@ -6,7 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from cvelake.operators.skew import hot_keys, salted_join
+from cvelake.functions.sql import columns
+from cvelake.operators.skew import KeySkew
 from cvelake.schemas import BRIDGE, DIM_CVE, DIM_PRODUCTS, DIM_SOURCE, DIM_VENDOR, FACTS, TableSpec
 
 
@@ -46,45 +47,44 @@ class Gold:
         return self.read(BRIDGE).withColumnRenamed("created_at", "linked_at")
 
     @cached_property
-    def catalog(self) -> DataFrame:
-        """The products whose vendor exists, with the vendor's name."""
-        return self.with_vendors(self.products, self.vendors)
-
-    def links(self, per_cve: DataFrame, per_product: DataFrame | None = None) -> DataFrame:
-        """Bridge rows joined to `per_cve` and to `per_product`, by default the catalog."""
-        return self.with_products(self.bridge_with(per_cve), self.catalog if per_product is None else per_product)
+    def facts_by_cve(self) -> KeySkew:
+        return KeySkew(self.facts, "cve_id", "fact_id")
 
-    def bridge_with(self, per_cve: DataFrame, how: str = "inner") -> DataFrame:
-        return self.with_cves(self.bridge, per_cve, how)
+    @cached_property
+    def facts_by_source(self) -> KeySkew:
+        return KeySkew(self.facts, "source_id", "fact_id")
 
-    def facts_with(self, per_cve: DataFrame, how: str = "inner") -> DataFrame:
-        return salted_join(self.facts, per_cve, "cve_id", self.much_rated_cves, "fact_id", how)
+    @cached_property
+    def bridge_by_cve(self) -> KeySkew:
+        return KeySkew(self.bridge, "cve_id", "bridge_id")
 
-    def with_cves(self, bridge_rows: DataFrame, per_cve: DataFrame, how: str = "inner") -> DataFrame:
-        return salted_join(bridge_rows, per_cve, "cve_id", self._much_linked_cves, "bridge_id", how)
+    @cached_property
+    def bridge_by_product(self) -> KeySkew:
+        return KeySkew(self.bridge, "product_id", "bridge_id")
 
-    def with_products(self, bridge_rows: DataFrame, per_product: DataFrame) -> DataFrame:
-        return salted_join(bridge_rows, per_product, "product_id", self._much_linked_products, "bridge_id")
+    @cached_property
+    def products_by_vendor(self) -> KeySkew:
+        return KeySkew(self.products, "vendor_id", "product_id")
 
-    def with_vendors(self, product_rows: DataFrame, per_vendor: DataFrame) -> DataFrame:
-        return salted_join(product_rows, per_vendor, "vendor_id", self._large_vendors, "product_id")
+    @cached_property
+    def catalog(self) -> DataFrame:
+        """The products whose vendor exists, with the vendor's name."""
+        return self.products_by_vendor.join(self.products, self.vendors)
 
-    def with_sources(self, fact_rows: DataFrame) -> DataFrame:
-        busy = hot_keys(self.facts, "source_id", self.sources)
-        return salted_join(fact_rows, self.sources, "source_id", busy, "fact_id")
+    def facts_with(self, per_cve: DataFrame, how: str = "inner") -> DataFrame:
+        return self.facts_by_cve.join(self.facts, per_cve, how)
 
-    @cached_property
-    def much_rated_cves(self) -> list[str]:
-        return hot_keys(self.facts, "cve_id", self.cves)
+    def bridge_with(self, per_cve: DataFrame, how: str = "inner") -> DataFrame:
+        return self.bridge_by_cve.join(self.bridge, per_cve, how)
 
-    @cached_property
-    def _much_linked_cves(self) -> list[str]:
-        return hot_keys(self.bridge, "cve_id", self.cves)
+    def bridge_with_products(self, per_product: DataFrame) -> DataFrame:
+        return self.bridge_by_product.join(self.bridge, per_product)
 
-    @cached_property
-    def _much_linked_products(self) -> list[int]:
-        return hot_keys(self.bridge, "product_id", self.catalog)
+    def links(self, per_cve: DataFrame) -> DataFrame:
+        """Bridge rows joined to `per_cve` and to the catalog."""
+        return self.bridge_by_product.join(self.bridge_with(per_cve), self.catalog)
 
-    @cached_property
-    def _large_vendors(self) -> list[int]:
-        return hot_keys(self.products, "vendor_id", self.vendors)
+    def products_with_link_counts(self) -> DataFrame:
+        """All products, with their number of bridge rows to existing CVEs as `links`; null if none."""
+        linked = self.bridge_with(self.cves.select("cve_id"), "left_semi")
+        return self.products.join(linked.groupBy("product_id").agg(*columns(links="count(*)")), "product_id", "left")

@@ -4,9 +4,11 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cvelake.functions.sql import columns, literal, literals
 from cvelake.functions.text import words
+from cvelake.operators.sizing import spread
 from cvelake.operators.stemming import stem, stems
 
 # The English stop list published with Snowball, with the pieces that contractions leave.
@@ -35,20 +37,19 @@ def keyword_matches(bronze: DataFrame, searches: Sequence[str]) -> DataFrame:
 
 
 def inverted_index(bronze: DataFrame) -> DataFrame:
-    """One row per stem and CVE, with the places of the stem among all words of the description.
+    """One row per stem and CVE, with its occurrences and its first place among the description's words.
 
     Rows are spread by stem and CVE, so a common stem makes no large group. Each task sorts its
     share by stem, which lets a search skip most of every file.
     """
-    split = bronze.selectExpr("cve_id", f"regexp_extract_all(lower(coalesce(description, '')), {_INDEX_WORD}, 0) AS word")
-    places = split.withColumn("term", stems("word")).selectExpr(
-        "cve_id", "posexplode(arrays_zip(word, term)) AS (index, place)"
+    split = spread(bronze, "cve_id").selectExpr(
+        "cve_id", f"regexp_extract_all(lower(coalesce(description, '')), {_INDEX_WORD}, 0) AS words"
     )
-    telling = places.where(f"place.word NOT IN ({literals(ENGLISH_STOP_WORDS)})")
-    postings = telling.groupBy("place.term", "cve_id").agg(
-        *columns(occurrences="int(count(*))", positions="sort_array(collect_list(index + 1))")
+    terms = split.select("cve_id", F.posexplode_outer(stems("words", ENGLISH_STOP_WORDS)).alias("index", "term"))
+    postings = terms.where("term IS NOT NULL").groupBy("term", "cve_id").agg(
+        *columns(occurrences="int(count(*))", first_position="min(index) + 1")
     )
-    return postings.sortWithinPartitions("term", "cve_id")
+    return postings.sortWithinPartitions("term")
 
 
 def index_matches(index: DataFrame, searches: Sequence[str]) -> DataFrame:
@@ -57,7 +58,7 @@ def index_matches(index: DataFrame, searches: Sequence[str]) -> DataFrame:
     any_term = literals(sorted({term for terms in wanted.values() for term in terms}) or [""])
     postings = index.where(f"term IN ({any_term})").selectExpr("*", _one_row_per_search(wanted))
     matches = postings.where("array_contains(terms, term)").groupBy("search_text", "cve_id").agg(
-        *columns(has_all="count(*) = max(size(terms))", hit_count="sum(occurrences)", first_position="min(positions[0])")
+        *columns(has_all="count(*) = max(size(terms))", hit_count="sum(occurrences)", first_position="min(first_position)")
     )
     return matches.where("has_all").drop("has_all")
 

@@ -8,12 +8,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from cvelake.functions.cvss import base_metrics, family_of, in_family
+from cvelake.functions.cvss import PIECES, base_metrics, family_of, in_family
 from cvelake.functions.sql import columns, literal, named
 from cvelake.functions.text import name_key, tidy
 from cvelake.operators.numbering import assign_ids, highest_id
 from cvelake.operators.projection import with_columns
-from cvelake.operators.skew import hot_keys, salted_join
+from cvelake.operators.skew import KeySkew, salted_join
 from cvelake.operators.staging import stage
 from cvelake.plans.entries import pair_key
 from cvelake.plans.gold import Gold
@@ -97,7 +97,7 @@ def product_dimension(pairs: DataFrame, vendors: DataFrame) -> DataFrame:
     """`product_members` with their name, `vendor_id` and `stored_vendor_id`."""
     ids = vendors.selectExpr("vendor_key", "vendor_id", "stored_id AS stored_vendor_id")
     spelt = pairs.selectExpr("* EXCEPT (first_entry, pair_key)", "first_entry.product_name")
-    return salted_join(spelt, ids, "vendor_key", hot_keys(spelt, "vendor_key", ids), "product_id")
+    return salted_join(spelt, ids, "vendor_key", "product_id")
 
 
 def bridge_rows(products: DataFrame, pairs: DataFrame, stored: Gold | None = None) -> DataFrame:
@@ -106,11 +106,11 @@ def bridge_rows(products: DataFrame, pairs: DataFrame, stored: Gold | None = Non
     after = 0
     if stored is not None:
         of_these_cves = stored.bridge_with(products.select("cve_id").distinct(), "left_semi")
-        known = stored.with_products(of_these_cves, _stored_pairs(stored)).select("cve_id", "pair_key").distinct()
-        links = links.join(known, ["cve_id", "pair_key"], "left_anti")
+        known = stored.bridge_by_product.join(of_these_cves, _stored_pairs(stored)).select("cve_id", "pair_key")
+        links = links.join(known.distinct(), known.columns, "left_anti")
         after = highest_id(stored.bridge, "bridge_id")
     ids = pairs.select("pair_key", "vendor_key", "product_key", "product_id")
-    keyed = salted_join(links, ids, "pair_key", hot_keys(products, "pair_key", ids), "entry_id")
+    keyed = KeySkew(products, "pair_key", "entry_id").join(links, ids)
     return keyed.selectExpr("*", f"{after} + entry_id AS bridge_id")
 
 
@@ -120,21 +120,21 @@ def fact_rows(scores: DataFrame, sources: DataFrame, stored: Gold | None = None)
     A rating is the same if CVE, family, source and vector are, whatever its score. Repeats among
     the entries themselves all stay.
     """
-    ids = sources.select("source_name", "source_id")
-    busy_sources = hot_keys(scores, "source_name", ids)
-    after = 0
+    fresh, after = scores, 0
     if stored is not None:
-        of_these_cves = stored.with_sources(stored.facts_with(scores.select("cve_id").distinct(), "left_semi"))
-        known = of_these_cves.selectExpr("cve_id", "source_name", "cvss_vector", f"{family_of('cvss_version')} AS family")
-        scores = scores.join(known.distinct(), known.columns, "left_anti")
-        after = highest_id(stored.facts, "fact_id")
-    keyed = salted_join(scores, ids, "source_name", busy_sources, "entry_id")
+        of_these_cves = stored.facts_with(scores.select("cve_id").distinct(), "left_semi")
+        known = stored.facts_by_source.join(of_these_cves, stored.sources).selectExpr(
+            "cve_id", "source_name", "cvss_vector", f"{family_of('cvss_version')} AS family"
+        )
+        fresh, after = scores.join(known.distinct(), known.columns, "left_anti"), highest_id(stored.facts, "fact_id")
+    keyed = KeySkew(scores, "source_name", "entry_id").join(fresh, sources.select("source_name", "source_id"))
     return keyed.selectExpr("*", f"{after} + entry_id AS fact_id")
 
 
 def family_facts(scores: DataFrame, family: str) -> DataFrame:
     """The score entries or fact rows of one family, with its base metrics parsed into columns."""
-    return scores.where(in_family("cvss_version", family)).selectExpr("*", *named(**base_metrics(family)))
+    facts = scores.where(in_family("cvss_version", family)).selectExpr("*", PIECES)
+    return facts.selectExpr("* EXCEPT (pieces)", *named(**base_metrics(family)))
 
 
 def _stored_pairs(stored: Gold) -> DataFrame:

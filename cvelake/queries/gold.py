@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cvelake.functions.cvss import FAMILIES, all_metrics, base_metrics
+from cvelake.functions.cvss import FAMILIES, PIECES, all_metrics, base_metrics
 from cvelake.functions.sql import named
 from cvelake.jobs.gold import append_facts, extend_products, extend_sources, load_gold
 from cvelake.jobs.inventory import take_inventory
@@ -106,7 +106,8 @@ def cvss_vector_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         for family in FAMILIES
         for name, value in all_metrics(family).items()
     }
-    return _scores(spark, data_dir).selectExpr("cve_id", "entry_position", "cvss_version", *named(**metrics))
+    vectors = _scores(spark, data_dir).selectExpr("*", PIECES)
+    return vectors.selectExpr("cve_id", "entry_position", "cvss_version", *named(**metrics))
 
 
 def gold_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

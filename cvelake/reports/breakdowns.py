@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 
 from cvelake.functions.cvss import metric
-from cvelake.functions.sql import columns, first_match, lookup, named
+from cvelake.functions.sql import columns, first_match, lookup
 from cvelake.operators.projection import with_total
 from cvelake.operators.staging import stage
 from cvelake.plans.silver import UNLABELLED
 from cvelake.reports.scope import (
     MAX_SCORE,
-    MEAN_SCORE,
     MIN_SCORE,
     SEVERITY_NAMES,
     Scope,
+    mean_score,
     over_scored_rows,
     severity_totals,
 )
@@ -30,12 +30,12 @@ _IMPACTS = {"confidentiality": "C", "integrity": "I", "availability": "A"}
 def by_category(scope: Scope) -> DataFrame:
     """CVEs per effective category, which is the predicted one before the labelled one."""
     category = f"coalesce(predicted_category, nullif(category, '{UNLABELLED}'), 'uncategorized')"
-    return scope.rating_mix().groupBy(*columns(category_name=category)).agg(
+    return scope.mix.groupBy(*columns(category_name=category)).agg(
         *columns(
             total_cves="count(*)",
             remote_exploit_count="count_if(remotely_exploit)",
             **severity_totals("{}_severity", SEVERITY_NAMES[::-1]),
-            avg_cvss_score=MEAN_SCORE,
+            avg_cvss_score=mean_score(),
             max_cvss_score=MAX_SCORE,
             min_cvss_score=MIN_SCORE,
             first_cve_date="min(published_date)",
@@ -54,7 +54,7 @@ def attack_vectors(scope: Scope) -> DataFrame:
             attack_vector_name=name,
             total_cves="count(DISTINCT cve_id)",
             **severity_totals("{}_count"),
-            avg_cvss_score=MEAN_SCORE,
+            avg_cvss_score=mean_score(),
             max_cvss_score=MAX_SCORE,
             recent_cves_last_year=f"sum(if(cve_year >= {scope.today.year - 1}, scored_rows, 0))",
         )
@@ -68,7 +68,7 @@ def cia_impact(scope: Scope) -> DataFrame:
     """
     impacts = {f"{name}_impact": key for name, key in _IMPACTS.items()}
     mix = _mix_by_metrics(scope, impacts).where(f"coalesce({', '.join(impacts)}) IS NOT NULL")
-    totals = mix.groupBy(*impacts).agg(*columns(total_cves="count(DISTINCT cve_id)", avg_cvss_score=MEAN_SCORE))
+    totals = mix.groupBy(*impacts).agg(*columns(total_cves="count(DISTINCT cve_id)", avg_cvss_score=mean_score()))
     labelled = [
         column
         for name in _IMPACTS
@@ -86,7 +86,7 @@ def exploitability(scope: Scope) -> DataFrame:
     is_easy = "attack_complexity = 'L' AND privileges_required = 'N' AND user_interaction = 'N'"
     measures = dict(
         total_cves="count(DISTINCT cve_id)",
-        avg_cvss_score=MEAN_SCORE,
+        avg_cvss_score=mean_score(),
         avg_exploitability_score=f"try_divide(sum({tenths}), 10 * sum({scores}))",
         easy_to_exploit_count=f"sum(if({is_easy}, scored_rows, 0))",
         **severity_totals("{}_count", ["critical", "high"]),
@@ -106,7 +106,7 @@ def exploitability(scope: Scope) -> DataFrame:
 def severity_shift(scope: Scope) -> DataFrame:
     """How severity and score move from v2 to v3 where a CVE has both."""
     pair = ("cvss_v2_severity", "cvss_v3_severity")
-    mix = scope.rating_mix(split_by={"v2": {pair[0]: "cvss_severity"}, "v3": {pair[1]: "cvss_severity"}})
+    mix = scope.mix_by({"v2": {pair[0]: "cvss_severity"}, "v3": {pair[1]: "cvss_severity"}})
     gain = "sum(v4_rows * (v3_tenths * v2_scores - v2_tenths * v3_scores))"
     pairs = mix.dropna(subset=pair).groupBy(*pair).agg(
         *columns(
@@ -127,4 +127,4 @@ def _mix_by_metrics(scope: Scope, metrics: dict[str, str], v3_only: dict[str, st
     }
     split_by["v3"] |= {name: metric("v3", key) for name, key in (v3_only or {}).items()}
     chosen = (f"coalesce(v3_{name}, v2_{name}) AS {name}" for name in metrics)
-    return scope.rating_mix(split_by=split_by).selectExpr("*", *chosen)
+    return scope.mix_by(split_by).selectExpr("*", *chosen)

@@ -7,7 +7,7 @@ from cvelake.functions.cvss import FAMILIES, base_metrics, metric
 from cvelake.functions.sql import columns, first_match, literal, named
 from cvelake.operators.numbering import top_ranked
 from cvelake.plans.gold import Gold
-from cvelake.reports.scope import BEST_FIRST, BEST_SCORE, BEST_SEVERITY, Scope
+from cvelake.reports.scope import BEST_FIRST, Scope
 
 NEW_DAYS = 30
 RECENT_DAYS = 90
@@ -27,7 +27,6 @@ TIMELINE_METRICS = {
     "availability_impact": "A",
 }
 
-_BEST = named(cvss_score=BEST_SCORE, cvss_severity=BEST_SEVERITY)
 _IS_SEVERE = "cvss_severity IN ('CRITICAL', 'HIGH')"
 
 
@@ -39,12 +38,12 @@ def complete(scope: Scope) -> DataFrame:
         "cve_year", "remotely_exploit", "source_identifier",
     )
     best_family = {f"CVSS {family.upper()}": f"cvss_{family}_score IS NOT NULL" for family in BEST_FIRST}
-    return scope.scored_rows(cves, shown).selectExpr(
+    return scope.rows_with(cves, shown).selectExpr(
         *cves.columns,
         *(name for family in FAMILIES for name in shown[family]),
         *named(
-            best_cvss_score=BEST_SCORE,
-            best_cvss_severity=f"coalesce({BEST_SEVERITY}, 'UNKNOWN')",
+            best_cvss_score="cvss_score",
+            best_cvss_severity="coalesce(cvss_severity, 'UNKNOWN')",
             primary_cvss_version=first_match(best_family, otherwise="NO CVSS"),
         ),
     )
@@ -53,30 +52,24 @@ def complete(scope: Scope) -> DataFrame:
 def with_products(scope: Scope) -> DataFrame:
     """Every CVE and affected product, with the totals of that product and of its vendor."""
     gold = scope.gold
-    linked = gold.bridge_with(gold.cves.select("cve_id"), "left_semi")
-    link_counts = linked.groupBy("product_id").agg(*columns(product_total_cves="count(*)"))
-    products = gold.products.join(link_counts, "product_id", "left")
+    products = gold.products_with_link_counts().withColumnRenamed("links", "product_total_cves")
     vendors = products.groupBy("vendor_id").agg(
         *columns(vendor_total_products="count(*)", vendor_total_cves="sum(product_total_cves)")
     )
-    cves = gold.cves.selectExpr(
-        "cve_id", "title AS cve_title", "category AS cve_category", "predicted_category", "published_date",
-        "cve_year", "remotely_exploit",
-    )
-    links = gold.with_products(gold.bridge, gold.with_vendors(products, vendors.join(gold.vendors, "vendor_id")))
-    return gold.with_cves(links, scope.scored_rows(cves).selectExpr(*cves.columns, *_BEST)).selectExpr(
-        "bridge_id", *cves.columns, "product_id", "product_name", "product_total_cves", "vendor_id", "vendor_name",
+    catalog = gold.products_by_vendor.join(products, vendors.join(gold.vendors, "vendor_id"))
+    return gold.bridge_by_cve.join(gold.bridge_with_products(catalog), scope.rows).selectExpr(
+        "bridge_id", "cve_id", "title AS cve_title", "category AS cve_category", "predicted_category", "published_date",
+        "cve_year", "remotely_exploit", "product_id", "product_name", "product_total_cves", "vendor_id", "vendor_name",
         "vendor_total_products", "vendor_total_cves", "cvss_score", "cvss_severity", "linked_at AS relationship_created",
     )
 
 
 def version_comparison(scope: Scope) -> DataFrame:
     """The scores of each family next to each other, and whether severity changed from v2 to v3."""
-    cves = scope.gold.cves.selectExpr("cve_id", "title", "published_date", "cve_year")
-    rows = scope.scored_rows(cves, {"v3": {"cvss_v3_version": "cvss_version"}})
     change = {"Same": "cvss_v2_severity = cvss_v3_severity", "Changed": "cvss_v2_severity != cvss_v3_severity"}
-    return rows.where(f"{BEST_SCORE} IS NOT NULL").selectExpr(
-        "*",
+    return scope.rows.where("cvss_score IS NOT NULL").selectExpr(
+        "cve_id", "title", "published_date", "cve_year", "cvss_v2_score", "cvss_v2_severity",
+        "cvss_v3_score", "cvss_v3_severity", "cvss_v3_version", "cvss_v4_score", "cvss_v4_severity",
         "cvss_v3_score - cvss_v2_score AS score_difference_v3_vs_v2",
         f"{first_match(change, otherwise='N/A')} AS severity_change",
         *(f"int(cvss_{family}_score IS NOT NULL) AS has_{family}" for family in FAMILIES),
@@ -120,9 +113,11 @@ def timeline(scope: Scope) -> DataFrame:
         family: {f"{family}_{name}": metric(family, key) for name, key in TIMELINE_METRICS.items()}
         for family in ("v2", "v3")
     }
-    links = gold.with_products(gold.bridge, gold.catalog).select("cve_id", "vendor_id", "product_id").distinct()
-    reach = links.groupBy("cve_id").agg(*columns(products="count(*)", vendors="count(DISTINCT vendor_id)"))
-    return scope.scored_rows(gold.cves.join(reach, "cve_id", "left"), shown, merge_equal=True).selectExpr(
+    links = gold.bridge_with_products(gold.catalog).select("cve_id", "vendor_id", "product_id")
+    reach = gold.bridge_by_cve.cluster(links).distinct().groupBy("cve_id").agg(
+        *columns(products="count(*)", vendors="count(DISTINCT vendor_id)")
+    )
+    return scope.rows_with(gold.cves.join(reach, "cve_id", "left"), shown, merge_equal=True).selectExpr(
         "cve_id", "published_date", "date(published_date) AS published_date_only", "last_modified", "cve_year",
         *named(
             published_month="month(published_date)",
@@ -130,8 +125,7 @@ def timeline(scope: Scope) -> DataFrame:
             year_month="left(string(date(published_date)), 7)",
             year_quarter="concat(cve_year, '-Q', quarter(published_date))",
         ),
-        "title", "category", "predicted_category", "remotely_exploit",
-        *_BEST,
+        "title", "category", "predicted_category", "remotely_exploit", "cvss_score", "cvss_severity",
         *named(affected_products_count="coalesce(products, 0)", affected_vendors_count="coalesce(vendors, 0)"),
         *(f"coalesce(v3_{name}, v2_{name}) AS {name}" for name in TIMELINE_METRICS),
     )
@@ -146,8 +140,7 @@ def top_critical(gold: Gold, count: int) -> DataFrame:
 
 
 def _aged_rows(scope: Scope) -> DataFrame:
-    days = f"datediff({literal(scope.today)}, date(published_date)) AS days_since_published"
-    return scope.scored_rows(scope.gold.cves.selectExpr("*", days)).selectExpr("*", *_BEST)
+    return scope.rows.selectExpr("*", f"datediff({literal(scope.today)}, date(published_date)) AS days_since_published")
 
 
 def _fact_columns(family: str) -> dict[str, str]:

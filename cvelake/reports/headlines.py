@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cvelake.functions.cvss import SEVERITIES, in_family
 from cvelake.functions.numbers import ratio
 from cvelake.functions.sql import columns, literal, named
-from cvelake.reports.scope import MEAN_SCORE, Scope, over_scored_rows
+from cvelake.reports.scope import Scope, mean_score, over_scored_rows
 
 _SUMMARY_COLUMNS = (
     "total_cves", "total_vendors", "total_products", "cves_current_year", "cves_last_year", "total_critical_v3",
@@ -56,10 +56,10 @@ def executive_summary(scope: Scope) -> DataFrame:
 
 def risk_measures(scope: Scope) -> DataFrame:
     """Total, mean score, critical count and high-risk share over all scored rows."""
-    totals = scope.rating_mix().selectExpr(
+    totals = scope.mix.selectExpr(
         *named(
             total_cves="coalesce(sum(scored_rows), 0)",
-            avg_cvss_score=MEAN_SCORE,
+            avg_cvss_score=mean_score(),
             critical_count="coalesce(sum(critical), 0)",
             high_risk_cves=f"coalesce(sum({over_scored_rows('high_risk', known='scores')}), 0)",
         )

@@ -4,13 +4,13 @@ A CVE's scored rows are all combinations of its v2, v3 and v4 ratings, a missing
 v2 and v3 count only from the primary source. The *best* score or severity of a scored row is the
 first that isn't null among v4, v3 and v2.
 
-Reports that list scored rows use `Scope.scored_rows`. Reports that aggregate them never build the
-combinations: `Scope.rating_mix` tallies each family and multiplies the tallies, which gives the same
+Reports that list scored rows use `Scope.rows`. Reports that aggregate them never build the
+combinations: `Scope.mix` tallies each family and multiplies the tallies, which gives the same
 figures at one row per CVE however often it was rated.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
@@ -18,17 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cvelake.defaults import PRIMARY_SOURCE
-from cvelake.functions.cvss import FAMILIES, SEVERITIES, family_of, in_family
+from cvelake.functions.cvss import FAMILIES, PIECES, SEVERITIES, in_family
 from cvelake.functions.sql import columns, literal, literals, named
-from cvelake.operators.skew import hot_keys, salted_join
+from cvelake.operators.parallel import side_by_side
+from cvelake.operators.skew import KeySkew
+from cvelake.operators.staging import stage_table
 from cvelake.plans.gold import Gold
 
 BEST_FIRST = ("v4", "v3", "v2")
-BEST_SCORE = "coalesce(cvss_v4_score, cvss_v3_score, cvss_v2_score)"
-BEST_SEVERITY = "coalesce(cvss_v4_severity, cvss_v3_severity, cvss_v2_severity)"
 
-# Aggregates over rows of `rating_mix`.
-MEAN_SCORE = "try_divide(sum(best_tenths), 10 * sum(best_scores))"
+# Aggregates over rows of `Scope.mix`.
 MAX_SCORE = "max(best_max)"
 MIN_SCORE = "min(best_min)"
 
@@ -39,15 +38,17 @@ SEVERITY_NAMES = tuple(severity.lower() for severity in SEVERITIES)
 _COUNTS = dict(
     facts="count(*)",
     scores="count(cvss_score)",
-    tenths="sum(double(cvss_score * 10))",
+    tenths="sum(tenths)",
     high_risk=f"count_if(cvss_score >= {HIGH_RISK_SCORE})",
     severities="count(cvss_severity)",
     exploit_scores="count(cvss_exploitability_score)",
-    exploit_tenths="sum(double(cvss_exploitability_score * 10))",
+    exploit_tenths="sum(exploit_tenths)",
     **{severity.lower(): f"count_if(cvss_severity = '{severity}')" for severity in SEVERITIES},
 )
 _TALLIES = _COUNTS | dict(max="max(cvss_score)", min="min(cvss_score)")
 
+_MIX_COLUMNS = ("cve_id", "category", "predicted_category", "published_date", "cve_year", "remotely_exploit")
+
 FamilyColumns = Mapping[str, Mapping[str, str]]
 
 
@@ -58,20 +59,38 @@ class Scope:
     gold: Gold
     today: date
     primary_source: str = PRIMARY_SOURCE
+    is_staged: bool = False
+
+    def staged(self) -> "Scope":
+        """A scope for many reports at once, whose `mix` and `rows` are computed now and only once."""
+        scope = replace(self, is_staged=True)
+        side_by_side(self.gold.cves.sparkSession, lambda: scope.mix, lambda: scope.rows)
+        return scope
 
     def months_ago(self, months: int) -> str:
         return f"add_months({literal(self.today)}, -{months})"
 
-    def rating_mix(self, cves: DataFrame | None = None, split_by: FamilyColumns | None = None) -> DataFrame:
-        """Totals over the scored rows of each of `cves`, by default all, next to the CVE's columns.
+    @cached_property
+    def mix(self) -> DataFrame:
+        """One row per CVE, with its main columns and the totals over its scored rows.
 
         The totals are `scored_rows`; `best_scores`, `best_tenths`, `best_max` and `best_min`; one
         count per name in `SEVERITY_NAMES`; and each family's own tallies, like `v3_facts`.
-        `split_by` gives expressions over a family's facts. A CVE then has a row for each
-        combination of their values, which covers the scored rows that show these values.
         """
-        split_by = split_by or {}
-        mix = self.gold.cves if cves is None else cves
+        return self._kept(self.mix_by({}))
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The scored rows, with each family's score and severity and the best as `cvss_score` and `cvss_severity`."""
+        rows = self.rows_with(self.gold.cves.drop("description"), {"v3": {"cvss_v3_version": "cvss_version"}})
+        return self._kept(rows)
+
+    def mix_by(self, split_by: FamilyColumns) -> DataFrame:
+        """Like `mix`, but split by named expressions over each family's facts.
+
+        A CVE has a row for each combination of their values, covering the scored rows that show it.
+        """
+        mix = self.gold.cves.selectExpr(*_MIX_COLUMNS)
         if whole := [family for family in FAMILIES if family not in split_by]:
             mix = mix.join(self._tally(whole, {}), "cve_id", "left")
         for family, keys in split_by.items():
@@ -94,24 +113,28 @@ class Scope:
             ),
         )
 
-    def scored_rows(self, cves: DataFrame, extra: FamilyColumns | None = None, merge_equal: bool = False) -> DataFrame:
-        """The scored rows of `cves`, with each family's score and severity and its `extra` columns.
+    def rows_with(self, cves: DataFrame, extra: FamilyColumns, merge_equal: bool = False) -> DataFrame:
+        """Like `rows`, but for `cves` and with `extra` named expressions over each family's facts.
 
-        With `merge_equal`, facts of a CVE and family that agree in all of these count once.
+        With `merge_equal`, facts of a CVE and family that agree in all that is shown count once.
         """
-        rows = cves
+        rows, skew = cves, self.gold.facts_by_cve
         for family in FAMILIES:
             shown = {f"cvss_{family}_score": "cvss_score", f"cvss_{family}_severity": "cvss_severity"}
-            shown |= (extra or {}).get(family, {})
+            shown |= extra.get(family, {})
             facts = self._counted_facts([family])
-            hot = hot_keys(facts, "cve_id", self.gold.cves) if self.gold.much_rated_cves else []
+            ratings = facts.selectExpr("cve_id", *named(**shown), "fact_id")
             if merge_equal:
-                ratings = facts.selectExpr("cve_id", *named(**shown)).distinct().selectExpr("*", "hash(*) AS _rating")
+                ratings = skew.cluster(ratings).groupBy("cve_id", *shown).agg(*columns(fact_id="min(fact_id)"))
+            if skew.hot:
+                rows = KeySkew(facts, "cve_id", "fact_id").join(ratings, rows, "right").selectExpr(*rows.columns, *shown)
             else:
-                ratings = facts.selectExpr("cve_id", *named(**shown), "fact_id AS _rating")
-            joined = salted_join(ratings, rows, "cve_id", hot, "_rating", "right")
-            rows = joined.selectExpr(*rows.columns, *shown)
-        return rows
+                rows = rows.join(ratings.drop("fact_id"), "cve_id", "left")
+        best = {name: ", ".join(f"cvss_{family}_{name}" for family in BEST_FIRST) for name in ("score", "severity")}
+        return rows.selectExpr("*", *(f"coalesce({choices}) AS cvss_{name}" for name, choices in best.items()))
+
+    def _kept(self, frame: DataFrame) -> DataFrame:
+        return stage_table(frame) if self.is_staged else frame
 
     @cached_property
     def _primary_ids(self) -> list[int]:
@@ -121,20 +144,22 @@ class Scope:
 
     def _counted_facts(self, families: Sequence[str]) -> DataFrame:
         trusted = f"source_id IN ({literals(self._primary_ids or [None])}) OR {in_family('cvss_version', 'v4')}"
-        return self.gold.facts.where(f"{in_family('cvss_version', *families)} AND ({trusted})")
+        return self.gold.facts.where(f"{in_family('cvss_version', *families)} AND ({trusted})").selectExpr("*", PIECES)
 
     def _tally(self, families: Sequence[str], keys: Mapping[str, str]) -> DataFrame:
-        facts = self._counted_facts(families).selectExpr("*", *named(family=family_of("cvss_version"), **keys))
+        tenths = named(tenths="double(10 * cvss_score)", exploit_tenths="double(10 * cvss_exploitability_score)")
+        flags = (f"{in_family('cvss_version', family)} AS is_{family}" for family in families)
+        facts = self._counted_facts(families).selectExpr("*", *tenths, *flags, *named(**keys))
         tallies = {
-            f"{family}_{name}": f"{aggregate} FILTER (WHERE family = '{family}')"
+            f"{family}_{name}": f"{aggregate} FILTER (WHERE is_{family})"
             for family in families
             for name, aggregate in _TALLIES.items()
         }
-        return facts.groupBy("cve_id", *keys).agg(*columns(**tallies))
+        return (self.gold.facts_by_cve.cluster(facts) if keys else facts).groupBy("cve_id", *keys).agg(*columns(**tallies))
 
 
 def over_scored_rows(tally: str, known: str, families: Sequence[str] = BEST_FIRST) -> str:
-    """A tally summed over the scored rows behind one row of `rating_mix`.
+    """A tally summed over the scored rows behind one row of `Scope.mix`.
 
     Each scored row contributes the value of the first of `families` that has one; `known` is the
     tally that counts the facts having one. A fact with a value counts once per combination of the
@@ -147,9 +172,14 @@ def over_scored_rows(tally: str, known: str, families: Sequence[str] = BEST_FIRS
     return f"({total}) * {_rows_of([family for family in FAMILIES if family not in families])}"
 
 
-def severity_totals(pattern: str, names: Sequence[str] = SEVERITY_NAMES) -> dict[str, str]:
-    """Aggregates over `rating_mix` that count scored rows by best severity, named like `{}_count`."""
-    return {pattern.format(name): f"sum({name})" for name in names}
+def mean_score(times: str = "1") -> str:
+    """The mean best score, as an aggregate over `Scope.mix` whose rows each count `times`."""
+    return f"try_divide(sum({times} * best_tenths), 10 * sum({times} * best_scores))"
+
+
+def severity_totals(pattern: str, names: Sequence[str] = SEVERITY_NAMES, times: str = "1") -> dict[str, str]:
+    """Aggregates over `Scope.mix` that count scored rows by best severity, named like `{}_count`."""
+    return {pattern.format(name): f"sum({times} * {name})" for name in names}
 
 
 def _rows_of(families: Sequence[str]) -> str:

@@ -8,7 +8,7 @@ from cvelake.functions.cvss import FAMILIES
 from cvelake.functions.sql import columns, first_match, literal, named
 from cvelake.plans.gold import Gold
 from cvelake.plans.silver import UNLABELLED
-from cvelake.reports.scope import MEAN_SCORE, SEVERITY_NAMES, Scope, over_scored_rows, severity_totals
+from cvelake.reports.scope import Scope, mean_score, over_scored_rows, severity_totals
 
 CALENDAR_START = date(2010, 1, 1)
 HEATMAP_MONTHS = 24
@@ -25,7 +25,6 @@ WEEK_RISK_LEVELS = {
 SKETCH_BITS = 14
 
 _IN_CALENDAR = f"published_date >= {literal(CALENDAR_START)}"
-_MONTH_START = "trunc(date(published_date), 'month')"
 
 
 def by_year(scope: Scope) -> DataFrame:
@@ -44,27 +43,26 @@ def by_year(scope: Scope) -> DataFrame:
         if family != "v4":
             measures |= {f"high_severity_{family}": high, f"critical_severity_{family}": critical}
     measures |= dict(first_cve_date="min(published_date)", last_cve_date="max(published_date)")
-    return scope.rating_mix().groupBy("cve_year").agg(*columns(**measures))
+    return scope.mix.groupBy("cve_year").agg(*columns(**measures))
 
 
 def monthly(scope: Scope) -> DataFrame:
     """Volume, severity and reach per month. Severities and the mean weigh a CVE by its bridge rows."""
     gold = scope.gold
-    cves = gold.cves.where(_IN_CALENDAR).selectExpr("cve_id", "remotely_exploit", f"{_MONTH_START} AS month_start")
     bridge_counts = gold.bridge.groupBy("cve_id").agg(*columns(bridge_rows="count(*)"))
-    weighted = scope.rating_mix(cves.join(bridge_counts, "cve_id", "left").fillna(1, ["bridge_rows"]))
+    weighted = _with_month(scope.mix).join(bridge_counts, "cve_id", "left").fillna(1, ["bridge_rows"])
     volume = weighted.groupBy("month_start").agg(
         *columns(
             cve_year="year(month_start)",
             month_num="month(month_start)",
             total_cves="count(*)",
             remote_cves="count_if(remotely_exploit)",
-            **{f"{name}_count": f"sum({name} * bridge_rows)" for name in SEVERITY_NAMES},
-            avg_cvss_score="try_divide(sum(best_tenths * bridge_rows), 10 * sum(best_scores * bridge_rows))",
+            **severity_totals("{}_count", times="bridge_rows"),
+            avg_cvss_score=mean_score(times="bridge_rows"),
         )
     )
-    active = gold.bridge_with(cves).select("month_start", "product_id").distinct().join(gold.catalog, "product_id")
-    reach = active.groupBy("month_start").agg(
+    active = gold.bridge_with(_with_month(gold.cves)).select("month_start", "product_id").distinct()
+    reach = active.join(gold.catalog, "product_id").groupBy("month_start").agg(
         *columns(affected_vendors_count="count(DISTINCT vendor_id)", affected_products_count="count(*)")
     )
     return volume.join(reach, "month_start", "left").fillna(0, reach.columns[1:])
@@ -72,14 +70,14 @@ def monthly(scope: Scope) -> DataFrame:
 
 def weekly_heatmap(scope: Scope) -> DataFrame:
     """Each week of the last two years, rated by its new CVEs. A week across New Year can give two rows."""
-    recent = scope.gold.cves.where(f"published_date >= {scope.months_ago(HEATMAP_MONTHS)}")
+    recent = scope.mix.where(f"published_date >= {scope.months_ago(HEATMAP_MONTHS)}")
     dated = recent.selectExpr("*", "trunc(date(published_date), 'week') AS week_start")
-    weeks = scope.rating_mix(dated).groupBy("week_start", "cve_year").agg(
+    weeks = dated.groupBy("week_start", "cve_year").agg(
         *columns(
             week_number="weekofyear(week_start)",
             total_cves="count(*)",
             **severity_totals("{}_count"),
-            avg_cvss_score=MEAN_SCORE,
+            avg_cvss_score=mean_score(),
         )
     )
     return weeks.selectExpr("*", f"{first_match(WEEK_RISK_LEVELS, otherwise='Normal')} AS risk_level")
@@ -87,7 +85,7 @@ def weekly_heatmap(scope: Scope) -> DataFrame:
 
 def calendar(scope: Scope) -> DataFrame:
     """Every day up to today, with its scored rows and their running total within the month."""
-    per_day = scope.rating_mix(scope.gold.cves.where(_IN_CALENDAR)).groupBy(*columns(calendar_date="date(published_date)"))
+    per_day = scope.mix.where(_IN_CALENDAR).groupBy(*columns(calendar_date="date(published_date)"))
     days = _date_range(scope, "day", "calendar_date").join(
         per_day.agg(*columns(day_cves="sum(scored_rows)")), "calendar_date", "left"
     )
@@ -118,7 +116,7 @@ def year_over_year(gold: Gold) -> DataFrame:
 
 def moving_average(scope: Scope) -> DataFrame:
     """Monthly volume with its change and three-month mean. The window sees one row per month."""
-    per_month = scope.gold.cves.where(_IN_CALENDAR).groupBy(*columns(month_start=_MONTH_START))
+    per_month = _with_month(scope.gold.cves).groupBy("month_start")
     months = _date_range(scope, "month", "month_start").join(
         per_month.agg(*columns(total_cves="count(*)")), "month_start", "left"
     )
@@ -137,9 +135,8 @@ def coverage_estimates(gold: Gold) -> DataFrame:
 
     Links are sketched once, by month; years and the total merge those sketches.
     """
-    cves = gold.cves.where(_IN_CALENDAR).selectExpr("cve_id", f"{_MONTH_START} AS month_start")
     counted = dict(cves="cve_id", vendors="vendor_id", products="product_id")
-    months = gold.links(cves).groupBy("month_start").agg(
+    months = gold.links(_with_month(gold.cves)).groupBy("month_start").agg(
         *columns(links="count(*)", **{name: f"hll_sketch_agg({key}, {SKETCH_BITS})" for name, key in counted.items()})
     )
     periods = "array(date_format(month_start, 'yyyy-MM'), date_format(month_start, 'yyyy'), 'all')"
@@ -166,6 +163,10 @@ def score_percentiles(gold: Gold) -> DataFrame:
     )
 
 
+def _with_month(cves: DataFrame) -> DataFrame:
+    return cves.where(_IN_CALENDAR).selectExpr("*", "trunc(date(published_date), 'month') AS month_start")
+
+
 def _date_range(scope: Scope, step: str, name: str) -> DataFrame:
     end = literal(max(scope.today, CALENDAR_START))
     dates = f"explode(sequence({literal(CALENDAR_START)}, {end}, INTERVAL 1 {step})) AS {name}"

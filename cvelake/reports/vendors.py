@@ -9,10 +9,10 @@ from cvelake.functions.sql import columns, first_match, literal, named
 from cvelake.operators.components import connected_components
 from cvelake.operators.numbering import top_ranked
 from cvelake.operators.projection import with_total
-from cvelake.operators.skew import hot_keys, salted_join
+from cvelake.operators.skew import salted_join
 from cvelake.operators.staging import stage
 from cvelake.plans.gold import Gold
-from cvelake.reports.scope import MAX_SCORE, MEAN_SCORE, MIN_SCORE, Scope, severity_totals
+from cvelake.reports.scope import MAX_SCORE, MIN_SCORE, Scope, mean_score, severity_totals
 
 # What one scored row of each severity adds to a vendor's risk.
 RISK_WEIGHTS = {"critical": 10, "high": 5, "medium": 2, "low": 1}
@@ -32,29 +32,17 @@ PRIORITY_LEVELS = {
 def risk(scope: Scope) -> DataFrame:
     """Each linked vendor's severity mix, and its weighted severity per distinct CVE as `risk_score`."""
     gold = scope.gold
-    weight = " + ".join(f"{factor} * sum({name})" for name, factor in RISK_WEIGHTS.items())
-    links = gold.with_cves(gold.with_products(gold.bridge, gold.products), scope.rating_mix())
-    exposure = links.groupBy("vendor_id").agg(
-        *columns(
-            total_cves="count(*)",
-            actual_cve_count="count(DISTINCT cve_id)",
-            affected_products="count(DISTINCT product_id)",
-            **severity_totals("{}_cves"),
-            avg_cvss_score=MEAN_SCORE,
-            max_cvss_score=MAX_SCORE,
-            risk_score=ratio(weight, "count(DISTINCT cve_id)"),
-            first_cve_date="min(published_date)",
-            last_cve_date="max(published_date)",
-            days_with_cves="datediff(date(max(published_date)), date(min(published_date)))",
-        )
+    ranges = gold.products_with_link_counts().groupBy("vendor_id").agg(
+        *columns(total_products="count(*)", affected_products="count(links)")
     )
-    ranges = gold.products.groupBy("vendor_id").agg(*columns(total_products="count(*)"))
-    return gold.vendors.join(ranges, "vendor_id").join(exposure, "vendor_id")
+    exposure = _exposure(scope)
+    leading = ["vendor_id", "vendor_name", "total_products", "total_cves", "actual_cve_count", "affected_products"]
+    return exposure.join(ranges, "vendor_id").selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
 
 
 def riskiest(scope: Scope, count: int) -> DataFrame:
     """The vendors with the highest risk score, next to the mean of all linked vendors."""
-    scores = stage(risk(scope).select("vendor_id", "vendor_name", "actual_cve_count", "risk_score"))
+    scores = stage(_exposure(scope).select("vendor_id", "vendor_name", "actual_cve_count", "risk_score"))
     top = top_ranked(scores, [F.desc("risk_score"), "vendor_name", "vendor_id"], count, "risk_rank")
     return with_total(top, "avg_vendor_risk", "avg(rint(100 * risk_score)) / 100", over=scores)
 
@@ -64,7 +52,7 @@ def product_vulnerability(scope: Scope) -> DataFrame:
     measures = dict(
         total_cves="count(*)",
         **severity_totals("{}_count"),
-        avg_cvss_score=MEAN_SCORE,
+        avg_cvss_score=mean_score(),
         max_cvss_score=MAX_SCORE,
         min_cvss_score=MIN_SCORE,
         remote_exploit_count="sum(if(remotely_exploit, scored_rows, 0))",
@@ -73,7 +61,7 @@ def product_vulnerability(scope: Scope) -> DataFrame:
         last_cve_year="max(cve_year)",
         activity_status=_recency(scope, ACTIVITY_MONTHS, otherwise="Old"),
     )
-    products = _per_product(scope.gold, scope.rating_mix(), measures)
+    products = _per_product(scope.gold, scope.mix, measures)
     return products.selectExpr("product_id", "product_name", "vendor_id", "vendor_name", *measures)
 
 
@@ -82,14 +70,14 @@ def product_matrix(scope: Scope) -> DataFrame:
     measures = dict(
         product_cves="count(*)",
         **severity_totals("{}_cves"),
-        avg_cvss_score=MEAN_SCORE,
+        avg_cvss_score=mean_score(),
         first_vulnerability="min(published_date)",
         latest_vulnerability="max(published_date)",
         latest_year="max(cve_year)",
         threat_status=_recency(scope, THREAT_MONTHS, otherwise="Legacy Vulnerabilities"),
     )
     priority = first_match(PRIORITY_LEVELS, otherwise="P4 - Low Priority")
-    return _per_product(scope.gold, scope.rating_mix(), measures).selectExpr(
+    return _per_product(scope.gold, scope.mix, measures).selectExpr(
         "vendor_id", "vendor_name", "product_id", "product_name", *measures, f"{priority} AS priority_level"
     )
 
@@ -104,8 +92,8 @@ def most_affected_products(gold: Gold, count: int) -> DataFrame:
 def patch_priorities(scope: Scope) -> DataFrame:
     """Products with severe CVEs that take little skill, no privileges and no help from a user."""
     is_severe = "cvss_severity IN ('CRITICAL', 'HIGH')"
-    mix = scope.rating_mix(
-        split_by={
+    mix = scope.mix_by(
+        {
             "v4": dict(v4_severe=is_severe),
             "v3": dict(
                 v3_severe=is_severe,
@@ -132,7 +120,7 @@ def patch_priorities(scope: Scope) -> DataFrame:
 def ratings_by_vendor_name(gold: Gold, name_part: str) -> DataFrame:
     """The CVSS 3.1 ratings of every CVE in the products of vendors whose name has `name_part`."""
     products = gold.catalog.where(f"contains(lower(vendor_name), lower({literal(name_part)}))")
-    links = gold.with_cves(gold.with_products(gold.bridge, products), gold.cves)
+    links = gold.bridge_by_cve.join(gold.bridge_with_products(products), gold.cves)
     ratings = gold.facts_with(links.select("cve_id", "published_date", "vendor_name", "product_name"))
     return ratings.where("cvss_version = 'CVSS 3.1'").select(
         "cve_id", "published_date", "cvss_score", "vendor_name", "product_name"
@@ -148,7 +136,7 @@ def shared_cve_groups(gold: Gold) -> DataFrame:
     linked = stage(gold.links(gold.cves.select("cve_id")).select("cve_id", "vendor_id").distinct())
     anchors = linked.groupBy("cve_id").agg(*columns(anchor="min(vendor_id)", vendors="count(*)"))
     shared = anchors.where("vendors > 1")
-    ties = salted_join(linked, shared, "cve_id", hot_keys(linked, "cve_id", shared), "vendor_id")
+    ties = salted_join(linked, shared, "cve_id", "vendor_id")
     roots = connected_components(ties, "vendor_id", "anchor").withColumnRenamed("node", "vendor_id")
     anchored = anchors.groupBy(*columns(vendor_id="anchor")).agg(*columns(cves="count(*)"))
     members = stage(
@@ -157,10 +145,32 @@ def shared_cve_groups(gold: Gold) -> DataFrame:
         .selectExpr("vendor_id", "vendor_name", *named(group_id="coalesce(root, vendor_id)", cves="coalesce(cves, 0)"))
     )
     groups = members.groupBy("group_id").agg(*columns(group_vendors="count(*)", group_cves="sum(cves)"))
-    grouped = salted_join(members, groups, "group_id", hot_keys(members, "group_id", groups), "vendor_id")
+    grouped = salted_join(members, groups, "group_id", "vendor_id")
     return grouped.select("vendor_id", "vendor_name", *groups.columns)
 
 
+def _exposure(scope: Scope) -> DataFrame:
+    """Links are counted per vendor and CVE first; that count then weighs the CVE's scored rows."""
+    gold = scope.gold
+    links = gold.bridge_by_cve.cluster(gold.bridge_with_products(gold.products))
+    pairs = links.groupBy("vendor_id", "cve_id").agg(*columns(links="count(*)"))
+    weight = " + ".join(f"{factor} * {name}" for name, factor in RISK_WEIGHTS.items())
+    vendors = gold.bridge_by_cve.join(pairs, scope.mix, spread_by="vendor_id").groupBy("vendor_id").agg(
+        *columns(
+            total_cves="sum(links)",
+            actual_cve_count="count(*)",
+            **severity_totals("{}_cves", times="links"),
+            avg_cvss_score=mean_score(times="links"),
+            max_cvss_score=MAX_SCORE,
+            risk_score=ratio(f"sum(links * ({weight}))", "count(*)"),
+            first_cve_date="min(published_date)",
+            last_cve_date="max(published_date)",
+            days_with_cves="datediff(date(max(published_date)), date(min(published_date)))",
+        )
+    )
+    return gold.vendors.join(vendors, "vendor_id")
+
+
 def _per_product(gold: Gold, per_cve: DataFrame, measures: dict[str, str]) -> DataFrame:
     """Aggregate before the catalog is joined, so that a much linked product is one row by then."""
     return gold.bridge_with(per_cve).groupBy("product_id").agg(*columns(**measures)).join(gold.catalog, "product_id")

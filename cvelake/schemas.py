@@ -150,7 +150,7 @@ TITLE_MODEL = TableSpec(
     ),
 )
 DESCRIPTION_INDEX = TableSpec(
-    "search", "description_index", dict(term=TEXT, cve_id=TEXT, occurrences="int", positions="array<int>")
+    "search", "description_index", dict(term=TEXT, cve_id=TEXT, occurrences="int", first_position="int")
 )
 JOB_RUNS = TableSpec(
     "operations",

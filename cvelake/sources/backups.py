@@ -48,7 +48,7 @@ def salvage_records(files: DataFrame) -> DataFrame:
     than the header and unreadable files are skipped; short records are filled with null. Spark's
     CSV reader can do none of this per file, so the splitting is left to Python's.
     """
-    contents = spread(files.select("file_name", "file_bytes"), files, "file_name")
+    contents = spread(files.select("file_name", "file_bytes"), "file_name")
     records = contents.mapInArrow(_split_files, f"file_name string, position bigint, {_RECORD_DDL}")
     return records.fillna("[]", list(_JSON_FIELDS))
 

@@ -33,7 +33,7 @@ def feed_items(files: DataFrame, years: range = FEED_YEARS) -> DataFrame:
     row at position 1. `cve_id` is trimmed, and null unless it starts with `CVE-`.
     """
     archives = files.where(f"startswith(file_name, 'feed-') AND {_FEED_YEAR} BETWEEN {years[0]} AND {years[-1]}")
-    items = spread(archives.select("file_name", "file_bytes"), files, "file_name").mapInArrow(
+    items = spread(archives.select("file_name", "file_bytes"), "file_name").mapInArrow(
         _unpack_archives, f"position int, file_name string, error string, {' string, '.join(_FEED_KEYS)} string"
     )
     cve_id = trim("cve_id")

@@ -22,6 +22,7 @@ from cvelake.functions.markup import (
 from cvelake.functions.sql import columns, first_match, let, literal, named
 from cvelake.functions.text import trim
 from cvelake.operators.html_nodes import with_nodes
+from cvelake.operators.keys import first_per_key
 from cvelake.operators.sizing import spread
 
 # The info boxes of a detail page, by words in their labels. The first match decides.
@@ -50,14 +51,9 @@ def parsed_pages(site_pages: DataFrame, kind: str) -> DataFrame:
 
 
 def first_detail_pages(site_pages: DataFrame, urls: DataFrame) -> DataFrame:
-    """Like `parsed_pages`, but only the earliest usable detail page of each of `urls`.
-
-    The fetches are chosen on keys alone, so no HTML moves for an address that was fetched often.
-    """
-    details = usable_pages(site_pages, "detail")
-    first_fetches = details.groupBy("url").agg(*columns(fetch_id="min(fetch_id)"))
-    chosen = first_fetches.join(urls.select("url").distinct(), "url", "left_semi")
-    return _parse(details.join(chosen.select("fetch_id"), "fetch_id", "left_semi"), site_pages)
+    """Like `parsed_pages`, but only the earliest usable detail page of each of the distinct `urls`."""
+    details = usable_pages(site_pages, "detail").select("fetch_id", "url", "html")
+    return _parse(first_per_key(details, ["url"], ["fetch_id"]).join(urls, "url", "left_semi"), site_pages)
 
 
 def detail_records(parsed: DataFrame) -> DataFrame:
@@ -122,7 +118,7 @@ def masked_addresses(parsed: DataFrame) -> DataFrame:
 
 
 def _parse(pages: DataFrame, site_pages: DataFrame) -> DataFrame:
-    return with_nodes(spread(pages.select("fetch_id", "url", "html"), site_pages, "fetch_id"))
+    return with_nodes(spread(pages.select("fetch_id", "url", "html"), "fetch_id", site_pages))
 
 
 def _description() -> str:

@@ -7,7 +7,7 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cvelake.errors import SchemaError
-from cvelake.functions.cvss import base_metrics, in_family
+from cvelake.functions.cvss import PIECES, base_metrics, in_family
 from cvelake.functions.sql import named
 from cvelake.operators.keys import last_per_key
 from cvelake.operators.parallel import side_by_side
@@ -161,7 +161,7 @@ class Warehouse:
         if spec not in _FAMILY_OF_TABLE:
             return self.base.read(spec)
         family = _FAMILY_OF_TABLE[spec]
-        facts = self.base.read(FACTS).where(in_family("cvss_version", family))
+        facts = self.base.read(FACTS).where(in_family("cvss_version", family)).selectExpr("*", PIECES)
         return facts.selectExpr("*", *named(**base_metrics(family)))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cvelake.defaults import utc_now
 from cvelake.functions.sql import columns, literal
 from cvelake.operators.keys import first_per_key, unknown_rows
+from cvelake.operators.staging import stage_table
 from cvelake.plans.gold import Gold
 from cvelake.schemas import CRITICAL_ALERTS
 from cvelake.sources.warehouse import Warehouse
@@ -30,7 +31,7 @@ def alert_vendors(
         gold = Gold(warehouse.read)
         recent = gold.cves.where(f"published_date >= {literal((today or utc_now().date()) - RECENT)}")
         firsts = unknown_rows(first_per_key(critical, ["cve_id"], ["fact_id"]), table.read(), ["cve_id"])
-        triggers = firsts.join(recent.select("cve_id", "published_date"), "cve_id")
+        triggers = stage_table(firsts.join(recent.select("cve_id", "published_date"), "cve_id"))
         vendors = gold.links(triggers).groupBy(*triggers.columns, "vendor_id", "vendor_name")
         table.append(vendors.agg(*columns(affected_products="count(DISTINCT product_id)")), tag)
 

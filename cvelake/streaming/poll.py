@@ -11,9 +11,9 @@ from cvelake.jobs.bronze import load_records
 from cvelake.jobs.gold import add_to_gold
 from cvelake.jobs.runs import logged_run
 from cvelake.jobs.silver import add_to_silver
-from cvelake.operators.keys import unknown_rows
+from cvelake.operators.keys import first_per_key, unknown_rows
 from cvelake.operators.parallel import side_by_side
-from cvelake.operators.staging import stage
+from cvelake.operators.staging import stage, stage_table
 from cvelake.plans.bronze import from_page_records
 from cvelake.schemas import BRONZE, WAREHOUSE_TABLES
 from cvelake.sources.backups import write_backup
@@ -41,9 +41,10 @@ def follow_searches(
     def handle(searches: DataFrame, tag: str) -> None:
         with logged_run(warehouse, JOB) as run:
             results = search_results(parsed_pages(searches, "search"), site_url)
-            found = stage(results.groupBy("cve_id", "url").agg(*columns(listed="min(struct(fetch_id, result_position))")))
+            first_listing = columns(listed="min(struct(fetch_id, result_position))")
+            found = stage_table(results.groupBy("cve_id", "url").agg(*first_listing))
             known = warehouse.read(BRONZE).where(f"loaded_by IS DISTINCT FROM '{JOB}'")
-            wanted = stage(unknown_rows(found, known, ["cve_id"]).groupBy("url").agg(*columns(listed="min(listed)")))
+            wanted = stage_table(first_per_key(unknown_rows(found, known, ["cve_id"]).drop("cve_id"), ["url"], ["listed"]))
             scraped = from_page_records(detail_records(first_detail_pages(stored_pages(), wanted))).join(wanted, "url")
             records, run.counters["found"], run.counters["to_scrape"] = side_by_side(
                 warehouse.spark, lambda: stage(scraped), found.count, wanted.count

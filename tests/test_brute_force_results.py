@@ -39,13 +39,13 @@ def backfilled(snapshot, *known_in):
     return brute_force.inserted_into_bronze(snapshot, map(brute_force.page_record, wanted))
 
 
-def index_rows(snapshot):
+def term_places(snapshot):
     places = defaultdict(list)
     for row in read_rows(snapshot, schemas.BRONZE):
         for place, word in enumerate(re.findall(r"[^\W_]+", (row["description"] or "").lower()), 1):
             if word not in ENGLISH_STOP_WORDS:
                 places[stem(word), row["cve_id"]].append(place)
-    return [dict(term=term, cve_id=cve_id, occurrences=len(at), positions=at) for (term, cve_id), at in places.items()]
+    return places
 
 
 def test_feed_archives_to_id_list(spark, snapshot):
@@ -181,14 +181,18 @@ def test_recover_fuzzy_dates_keeps_every_known_spelling(spark, snapshot):
 
 
 def test_description_full_text_index(spark, snapshot):
-    assert_same_rows(bronze.description_full_text_index(spark, snapshot), index_rows(snapshot))
+    expected = [
+        dict(term=term, cve_id=cve_id, occurrences=len(places), first_position=places[0])
+        for (term, cve_id), places in term_places(snapshot).items()
+    ]
+    assert_same_rows(bronze.description_full_text_index(spark, snapshot), expected)
 
 
 def test_description_index_search(spark, snapshot):
     searches = {"the overflowing heaps": {"heap", "overflow"}, "Sessions": {"session"}, "of the": set()}
     postings = defaultdict(dict)
-    for row in index_rows(snapshot):
-        postings[row["cve_id"]][row["term"]] = row["positions"]
+    for (term, cve_id), places in term_places(snapshot).items():
+        postings[cve_id][term] = places
     expected = [
         dict(search_text=search, cve_id=cve_id, hit_count=len(hits), first_position=min(hits))
         for search, terms in searches.items()

@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -156,10 +157,12 @@ def test_renaming_a_key_changes_nothing_else(spark, values):
     assert list(map(json.loads, found)) == expected
 
 
-def test_vector_metrics(spark):
-    cases = {"CVSS:3.1/AV:N/AC:L": "N", "AV:N/ AV : L ": "L", "MAV:N/av:P": None, "AV:": "", "AV:a:b": "a:b", "AV": None}
-    check(spark, cvss.metric("v3", "AV", "text"), cases)
-    check(spark, cvss.metric("v4", "AV", "text"), {"AV:N/av:P": "P", None: None})
+@pytest.mark.parametrize("family", cvss.FAMILIES)
+def test_vector_metrics(spark, family):
+    cases = {"CVSS:3.1/AV:N/AC:L": "N", "AV:N/\tAV : L\u00a0": "L", "AV:": "", " AV:a : b /x": "a : b", "AV": None, None: None}
+    cases |= {"MAV:N/A V:N": None, "AV:N/av:P": "P" if family == "v4" else "N"}
+    vectors = text_column(spark, list(cases)).toDF("cvss_vector").selectExpr(cvss.PIECES)
+    assert [row[0] for row in vectors.selectExpr(cvss.metric(family, "AV")).collect()] == list(cases.values())
 
 
 def test_masked_addresses_decode_with_any_key(spark):

@@ -9,7 +9,7 @@ from cvelake.operators.html_nodes import with_nodes
 from cvelake.operators.keys import first_per_key, last_per_key, unknown_rows
 from cvelake.operators.numbering import assign_ids, number_rows
 from cvelake.operators.parallel import side_by_side
-from cvelake.operators.skew import hot_keys, salted_join
+from cvelake.operators.skew import KeySkew, salted_join
 from cvelake.operators.staging import scratch_folder, shared_folder
 from cvelake.operators.stemming import stem
 from tests.compare import assert_same_rows, values_of
@@ -54,22 +54,23 @@ def test_stored_members_keep_their_lowest_id(spark, many_partitions):
     assert values_of(ids, "name", "id", "stored_id") == [("a", 10, None), ("b", 4, 4), ("c", 11, None)]
 
 
-def test_hot_keys_are_sought_only_when_neither_side_is_small(spark, crowded, settings):
-    assert hot_keys(crowded, "key", spark.range(9)) == []
+def test_hot_keys_are_sought_only_in_large_tables(crowded, settings):
+    assert KeySkew(crowded, "key", "id").hot == []
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert set(hot_keys(crowded, "key", spark.range(9))) == {0, None}
+    assert set(KeySkew(crowded, "key", "id").hot) == {0, None}
+    assert KeySkew(crowded, "id", "key").hot == KeySkew(crowded.where("id < 0"), "key", "id").hot == []
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, crowded, no_broadcast, how):
     other = spark.range(900).selectExpr("nullif(id % 600 * 2, 4) AS key", "id AS other_id")
-    salted = salted_join(crowded, other, "key", hot_keys(crowded, "key", other), "id", how)
+    salted = salted_join(crowded, other, "key", "id", how)
     assert_same_rows(salted, crowded.join(other, "key", how))
 
 
 def test_salted_join_spreads_the_hot_key(spark, crowded, no_broadcast, many_partitions):
     other = spark.range(500).selectExpr("id AS key")
-    joined = salted_join(crowded, other, "key", hot_keys(crowded, "key", other), "id", "left")
+    joined = salted_join(crowded, other, "key", "id", "left")
     assert max(values_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 3000 / 4
 
 

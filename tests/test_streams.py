@@ -127,7 +127,7 @@ def test_polling_in_batches_builds_the_same_gold(spark, odd_snapshot, tmp_path,
 
     def contents(gold):
         links = gold.links(gold.cves).selectExpr("cve_id", "lower(vendor_name) AS vendor", "lower(product_name) AS product")
-        return gold.cves.select("cve_id", "title"), links, gold.with_sources(gold.facts).select("cve_id", "source_name", "cvss_vector")
+        return gold.cves.select("cve_id", "title"), links, gold.facts.join(gold.sources, "source_id").select("cve_id", "source_name", "cvss_vector")
 
     for found, expected in zip(contents(Gold(batched.read)), contents(Gold(at_once.read))):
         assert_same_rows(found, expected)
