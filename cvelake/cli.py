@@ -17,7 +17,6 @@ from cvelake.jobs.refresh import refresh
 from cvelake.plans import audit, profile, search
 from cvelake.plans.bronze import with_record_fields
 from cvelake.plans.gold import Gold
-from cvelake.plans.silver import assess
 from cvelake.queries import all_queries
 from cvelake.reports.scope import Scope
 from cvelake.reports.views import register_views
@@ -188,7 +187,7 @@ def _restore(options: Options) -> None:
 def _profile(options: Options) -> None:
     """Print the profile of bronze."""
     rows = options.warehouse.read(schemas.BRONZE)
-    profile.overview(assess(rows)).show(vertical=True)
+    profile.overview(rows).show(vertical=True)
     for part in (profile.missing_values(rows), profile.column_sizes(rows), profile.top_categories(rows, 5)):
         part.show(options.rows, truncate=False)
 

@@ -25,6 +25,11 @@ def month_number(name: str) -> str:
     return f"int(array_position(array({short_names}), lower(left({name}, 3))))"
 
 
+def iso_only(text: str) -> str:
+    """Null in place of the site's spelling, which is the one with a comma."""
+    return f"if(contains({text}, ','), NULL, {text})"
+
+
 def date_parts(text: str) -> str:
     """Date text cut into the array that `timestamp_from_parts` takes, by one pattern match."""
     return f"split(regexp_replace({trim(text)}, {literal(_ANY_TEXT)}, '{_PARTS}'), ',')"

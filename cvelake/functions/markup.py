@@ -1,16 +1,16 @@
-"""Finding elements and their text in the `nodes` column that `with_nodes` gives a page.
+"""Finding elements and their text in the columns that `with_elements` gives a page.
 
-A *scope* is an array of nodes. A *test* is a condition on the node `n`. Whatever is looked up in
-or read from a missing node is null.
+A *scope* is an array of elements. A *test* is a condition on the element `n`. Whatever is looked
+up in or read from a missing element is null.
 """
 
 from cvelake.functions.sql import let, literal
 from cvelake.functions.text import trim
 
-PAGE = "nodes"
+PAGE = "elements"
 
 # How the site's mail guard marks an address that it has masked.
-MASKED_ADDRESS = "n.tag IN ('a', 'span') AND contains(n.classes, '__cf_email__') AND n.masked IS NOT NULL"
+MASKED_ADDRESS = "n.masked IS NOT NULL AND n.tag IN ('a', 'span') AND contains(n.classes, '__cf_email__')"
 
 
 def element(tag: str, css_class: str | None = None) -> str:
@@ -37,10 +37,14 @@ def find_last(scope: str, test: str) -> str:
 
 
 def inside(node: str) -> str:
-    """All nodes within an element. They are fetched by index, so the cost is that of the element."""
-    if node.isidentifier():
-        return f"slice({PAGE}, {node}.index + 2, {node}.size)"
-    return let("e", node, inside("e"))
+    """All elements within one. They are fetched by position, so the cost is that of the element, not the page."""
+    return _reading(node, f"slice({PAGE}, {{0}}.position + 1, {{0}}.last_position - {{0}}.position)")
+
+
+def text(node: str, separator: str = "") -> str:
+    """An element's trimmed text pieces, put together."""
+    pieces = "slice(texts, {0}.first_text, {0}.last_text - {0}.first_text + 1)"
+    return _reading(node, f"array_join({pieces}, '{separator}')")
 
 
 def descendant(node: str, tag: str, css_class: str | None = None) -> str:
@@ -53,12 +57,7 @@ def descendants(node: str, tag: str) -> str:
 
 def nearest_around(node: str, scope: str) -> str:
     """The innermost element of `scope` that holds `node`."""
-    return let("held", node, find_last(scope, "held.index > n.index AND held.index <= n.index + n.size"))
-
-
-def text(node: str, separator: str = "") -> str:
-    """An element's trimmed text pieces, put together."""
-    return f"array_join({inside(node)}.text, '{separator}')"
+    return let("held", node, find_last(scope, "held.position > n.position AND held.position <= n.last_position"))
 
 
 def unmask(hex_text: str) -> str:
@@ -72,8 +71,13 @@ def unmask(hex_text: str) -> str:
 
 def contact(node: str) -> str:
     """The address in an element: a masked one, else a mail link's target, else the visible text."""
-    masked = let("mask", f"{find('content', MASKED_ADDRESS)}.masked", unmask("mask"))
-    link = find("content", "n.tag = 'a' AND n.href IS NOT NULL")
+    masked = let("mask", f"{find(inside('holder'), MASKED_ADDRESS)}.masked", unmask("mask"))
+    link = find(inside("holder"), "n.tag = 'a' AND n.href IS NOT NULL")
     mailed = let("href", f"{link}.href", f"if(href RLIKE '(?i)^mailto:', {trim('substr(href, 8)')}, NULL)")
-    fallback = f"coalesce({mailed}, array_join(content.text, ' '))"
-    return let("content", inside(node), let("address", masked, f"if(address != '', address, {fallback})"))
+    fallback = f"coalesce({mailed}, {text('holder', ' ')})"
+    return let("holder", node, let("address", masked, f"if(address != '', address, {fallback})"))
+
+
+def _reading(node: str, template: str) -> str:
+    """Fill in a template that mentions the element several times, searching for it only once."""
+    return template.format(node) if node.isidentifier() else let("e", node, template.format("e"))

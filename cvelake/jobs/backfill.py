@@ -2,16 +2,18 @@
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from cvelake.jobs.bronze import load_records
 from cvelake.jobs.runs import Outcome, Run, report
 from cvelake.jobs.silver import add_to_silver
+from cvelake.operators.keys import unknown_rows
 from cvelake.operators.parallel import side_by_side
 from cvelake.operators.staging import stage, stage_table
 from cvelake.plans.bronze import from_page_records
-from cvelake.plans.id_lists import pending_ids
+from cvelake.plans.id_lists import listed_ids
 from cvelake.schemas import BRONZE, SILVER, TableSpec, require_columns
 from cvelake.sources.pages import detail_records, first_detail_pages
 from cvelake.sources.warehouse import Warehouse
@@ -33,7 +35,8 @@ def backfill_bronze(
     """
     require_columns(ids, "the id list", "cve_id", "url")
     warehouse.check(*known_in)
-    urls = stage_table(pending_ids(ids, *map(warehouse.read, known_in)).select("url").distinct())
+    known = reduce(DataFrame.union, (warehouse.read(spec).select("cve_id") for spec in known_in))
+    urls = stage_table(unknown_rows(listed_ids(ids).distinct(), known, ["cve_id"]).select("url").distinct())
     records, total, pending = side_by_side(
         warehouse.spark,
         lambda: stage(from_page_records(detail_records(first_detail_pages(site_pages, urls)))),

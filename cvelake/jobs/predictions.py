@@ -34,10 +34,11 @@ def train_title_model(warehouse: Warehouse, examples: DataFrame, key: str) -> Ou
 def evaluate_title_model(warehouse: Warehouse, rows: DataFrame, key: str | None = None) -> DataFrame:
     """Train on the labelled `rows`, predict all of them and measure the accuracy.
 
-    Without a `key`, ties between classes go to the one whose name sorts first.
+    Ties go to the class that occurs first, by `key` or else in the order in which the rows are read.
     """
     require_columns(rows, "the training data", "title", "category")
-    model = train_title_model(warehouse, classifier.labelled(rows), key or "category").rows
+    ordered = rows.selectExpr("title", "category", f"{key or 'monotonically_increasing_id()'} AS place")
+    model = train_title_model(warehouse, classifier.labelled(ordered), "place").rows
     cases = rows.groupBy("title", *columns(label="category")).agg(*columns(copies="count(*)"))
     numbered = stage(cases.selectExpr("*", "monotonically_increasing_id() AS case_id"))
     return classifier.accuracy(classifier.predict(numbered, model, "case_id"))

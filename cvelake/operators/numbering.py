@@ -1,12 +1,14 @@
 """Gapless numbers and surrogate ids without sending a table through one task."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cvelake.functions.sql import columns, literals, named
+from cvelake.operators.sizing import file_count
 from cvelake.operators.staging import stage_table
 
 # `monotonically_increasing_id` keeps the row's position in these low bits and its partition above.
@@ -21,8 +23,7 @@ def number_rows(frame: DataFrame, order: Sequence[str | Column], name: str) -> D
     """
     ranged = stage_table(frame.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _slot"))
     range_of = f"int(shiftright(_slot, {_POSITION_BITS}))"
-    is_one_range = len(ranged.inputFiles()) == 1
-    sizes = {} if is_one_range else dict(ranged.groupBy(*columns(range=range_of)).count().collect())
+    sizes = dict(ranged.groupBy(*columns(range=range_of)).count().collect()) if file_count(ranged) > 1 else {}
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     number = f"array({literals(starts)})[{range_of}] + _slot % {1 << _POSITION_BITS}"
     return ranged.selectExpr("* EXCEPT (_slot)", f"{number} AS {name}")
@@ -34,9 +35,9 @@ def top_ranked(frame: DataFrame, order: Sequence[str | Column], count: int, name
     return top.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
 
 
-def highest_id(frame: DataFrame, id_column: str) -> int:
-    """The greatest id in use, 0 if there is none."""
-    top = frame.select(id_column).orderBy(F.desc(id_column)).first()
+def highest_id(id_column: str, *tables: DataFrame) -> int:
+    """The greatest id that any of `tables` uses, 0 if there is none."""
+    top = reduce(DataFrame.union, (table.select(id_column) for table in tables)).orderBy(F.desc(id_column)).first()
     return top[0] if top else 0
 
 

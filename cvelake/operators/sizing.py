@@ -10,6 +10,11 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def file_count(frame: DataFrame) -> int:
+    """The number of files behind `frame`, without fetching their names."""
+    return len(frame._jdf.inputFiles())
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether Spark would broadcast `frame` by the session's own threshold."""
     return estimated_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
@@ -26,7 +31,7 @@ def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFr
         return rows
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(source)
     tasks = min(cores, size // LEAST_BYTES_PER_TASK)
-    if size >= cores * _settings(rows).filesMaxPartitionBytes() or tasks <= max(1, len(source._jdf.inputFiles())):
+    if size >= cores * _settings(rows).filesMaxPartitionBytes() or tasks <= max(1, file_count(source)):
         return rows
     return rows.repartition(tasks, key).sortWithinPartitions(key)
 

@@ -21,9 +21,10 @@ _PLAIN_TEXTS = ("title", "description", "published_date", "last_modified", "sour
 
 
 def with_record_fields(records: DataFrame) -> DataFrame:
-    """Every record field as text: absent ones are null, and a missing source takes its older column."""
+    """`record_id` and every record field: absent ones are null, and a missing source takes its older column."""
     present = set(records.columns)
     fields = {name: f"string({name if name in present else 'NULL'})" for name in RECORD_FIELDS}
+    fields["record_id"] = "record_id" if "record_id" in present else "bigint(NULL)"
     sources = [fields["source_identifier"], *(name for name in LEGACY_SOURCE_COLUMNS if name in present)]
     fields["source_identifier"] = f"coalesce({', '.join(sources)})"
     return with_columns(records, **fields).drop(*LEGACY_SOURCE_COLUMNS)

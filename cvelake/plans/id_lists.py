@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cvelake.defaults import DETAIL_PATH, FEED_YEARS, SITE_URL, SLICE_YEARS
+from cvelake.functions.dates import iso_only
 from cvelake.functions.sql import columns, literal, named
 from cvelake.operators.keys import first_per_key
 from cvelake.operators.numbering import top_ranked
 from cvelake.operators.projection import with_timestamps
+from cvelake.operators.sizing import is_small
+from cvelake.operators.skew import KeySkew
 from cvelake.schemas import require_columns
 
 _ID_YEAR = literal(r"^CVE-(\d{4})-")
@@ -43,8 +46,8 @@ def year_report(items: DataFrame, years: range = FEED_YEARS) -> DataFrame:
 
 
 def oldest_ids(ids: DataFrame, count: int) -> DataFrame:
-    """The earliest published ids of a list; those without a readable date come last."""
-    dated = with_timestamps(ids, published="published").select("cve_id", "published", "source_identifier")
+    """The earliest published ids of a list; those without an ISO date come last."""
+    dated = with_timestamps(ids, published=iso_only("published")).select("cve_id", "published", "source_identifier")
     return top_ranked(dated, [F.asc_nulls_last("published"), "cve_id"], count, "age_rank")
 
 
@@ -64,8 +67,13 @@ def listed_ids(ids: DataFrame) -> DataFrame:
 def pending_ids(ids: DataFrame, *layers: DataFrame) -> DataFrame:
     """The list rows whose id is in none of `layers`; repeats stay.
 
-    Copies of a row have nothing to salt by. Both sides come straight from a shuffle, so adaptive
-    execution splits the partition of a much repeated id.
+    Copies of a row have nothing to salt by, so those of a hot id aren't shuffled at all: they are
+    checked against the known ones among the hot ids, of which there are at most `MOST_HOT_KEYS`.
     """
-    known = reduce(DataFrame.union, (layer.select("cve_id") for layer in layers))
-    return listed_ids(ids).join(known, "cve_id", "left_anti")
+    listed, known = listed_ids(ids), reduce(DataFrame.union, (layer.select("cve_id") for layer in layers))
+    hot = [] if is_small(known) else KeySkew(listed, "cve_id", "url").hot
+    if not hot:
+        return listed.join(known, "cve_id", "left_anti")
+    is_hot = F.col("cve_id").isin(hot)
+    copies = listed.where(is_hot).join(F.broadcast(known.where(is_hot).distinct()), "cve_id", "left_anti")
+    return listed.where(~is_hot).join(known, "cve_id", "left_anti").union(copies)

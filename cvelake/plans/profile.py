@@ -10,6 +10,8 @@ from cvelake.functions.numbers import percent, ratio
 from cvelake.functions.sql import columns, first_match, named
 from cvelake.operators.numbering import top_ranked
 from cvelake.operators.projection import with_total
+from cvelake.operators.sizing import spread
+from cvelake.plans.silver import assess
 
 # The profile is lenient: an entry counts under the first of these texts that its version contains.
 VERSION_HINTS = {"v2": "CVSS 2.0", "v3": "CVSS 3", "v4": "CVSS 4.0"}
@@ -43,10 +45,10 @@ def null_counts(names: Iterable[str]) -> dict[str, str]:
     return {f"missing_{name}": f"count(*) - count({name})" for name in names}
 
 
-def overview(assessed: DataFrame) -> DataFrame:
+def overview(bronze: DataFrame) -> DataFrame:
     """Size, date range and coverage in one row."""
     measures = coverage_measures() | dict(distinct_categories="count(DISTINCT category)")
-    return with_version_counts(assessed).selectExpr(*named(**measures))
+    return with_version_counts(assess(spread(bronze, "cve_id"))).selectExpr(*named(**measures))
 
 
 def missing_values(table: DataFrame) -> DataFrame:

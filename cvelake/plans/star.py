@@ -2,6 +2,7 @@
 
 Every step takes the `stored` gold, if there is one. Without it the step builds its table afresh;
 with it, members are matched by name, stored ids are kept and new ids follow the highest in use.
+An id that only a dangling key uses counts as in use, or that row would come to point at a stranger.
 """
 
 from datetime import datetime
@@ -46,7 +47,7 @@ def source_members(scores: DataFrame, stored: Gold | None = None) -> DataFrame:
     names = scores.select("source_name").distinct()
     if stored is None:
         return assign_ids(names, "source_name", "source_id", ["source_name"])
-    after = highest_id(stored.sources, "source_id")
+    after = highest_id("source_id", stored.sources, stored.facts)
     return assign_ids(names, "source_name", "source_id", ["source_name"], stored.sources, after)
 
 
@@ -71,7 +72,7 @@ def product_members(products: DataFrame, stored: Gold | None = None) -> DataFram
     pairs = product_totals(products)
     if stored is None:
         return assign_ids(pairs, "pair_key", "product_id", ["first_entry"])
-    after = highest_id(stored.products, "product_id")
+    after = highest_id("product_id", stored.products, stored.bridge)
     return assign_ids(pairs, "pair_key", "product_id", ["first_entry"], _stored_pairs(stored), after)
 
 
@@ -90,7 +91,8 @@ def vendor_members(pairs: DataFrame, stored: Gold | None = None) -> DataFrame:
     if stored is None:
         return assign_ids(vendors, "vendor_key", "vendor_id", ["first_entry"])
     known = stored.vendors.selectExpr("vendor_id", f"{name_key('vendor_name')} AS vendor_key")
-    return assign_ids(vendors, "vendor_key", "vendor_id", ["first_entry"], known, highest_id(known, "vendor_id"))
+    after = highest_id("vendor_id", stored.vendors, stored.products)
+    return assign_ids(vendors, "vendor_key", "vendor_id", ["first_entry"], known, after)
 
 
 def product_dimension(pairs: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ def bridge_rows(products: DataFrame, pairs: DataFrame, stored: Gold | None = Non
         of_these_cves = stored.bridge_with(products.select("cve_id").distinct(), "left_semi")
         known = stored.bridge_by_product.join(of_these_cves, _stored_pairs(stored)).select("cve_id", "pair_key")
         links = links.join(known.distinct(), known.columns, "left_anti")
-        after = highest_id(stored.bridge, "bridge_id")
+        after = highest_id("bridge_id", stored.bridge)
     ids = pairs.select("pair_key", "vendor_key", "product_key", "product_id")
     keyed = KeySkew(products, "pair_key", "entry_id").join(links, ids)
     return keyed.selectExpr("*", f"{after} + entry_id AS bridge_id")
@@ -126,7 +128,7 @@ def fact_rows(scores: DataFrame, sources: DataFrame, stored: Gold | None = None)
         known = stored.facts_by_source.join(of_these_cves, stored.sources).selectExpr(
             "cve_id", "source_name", "cvss_vector", f"{family_of('cvss_version')} AS family"
         )
-        fresh, after = scores.join(known.distinct(), known.columns, "left_anti"), highest_id(stored.facts, "fact_id")
+        fresh, after = scores.join(known.distinct(), known.columns, "left_anti"), highest_id("fact_id", stored.facts)
     keyed = KeySkew(scores, "source_name", "entry_id").join(fresh, sources.select("source_name", "source_id"))
     return keyed.selectExpr("*", f"{after} + entry_id AS fact_id")
 

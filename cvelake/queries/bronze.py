@@ -11,7 +11,6 @@ from cvelake.operators.projection import with_timestamps
 from cvelake.operators.staging import scratch_folder
 from cvelake.plans import bronze, profile, search
 from cvelake.plans.date_recovery import recover_dates
-from cvelake.plans.silver import assess
 from cvelake.queries.inputs import SNAPSHOT_DAY, read, working_copy
 from cvelake.schemas import BRONZE, DATA_FILES, DESCRIPTION_INDEX, ID_LIST, RECORD_FIELDS, SCRAPED_RECORDS, SITE_PAGES
 from cvelake.sources.backups import landed_backups, read_backup, write_backup
@@ -78,7 +77,7 @@ def recover_fuzzy_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up bronze in one row: size, date range and coverage."""
-    return profile.overview(assess(read(spark, data_dir, BRONZE)))
+    return profile.overview(read(spark, data_dir, BRONZE))
 
 
 def profile_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

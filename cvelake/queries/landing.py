@@ -6,7 +6,7 @@ from cvelake.jobs.id_lists import export_feed_ids, export_year_slice
 from cvelake.operators.staging import scratch_folder, stage
 from cvelake.plans import id_lists
 from cvelake.queries.inputs import read
-from cvelake.schemas import BRONZE, DATA_FILES, ID_LIST, SILVER, SITE_PAGES
+from cvelake.schemas import BRONZE, DATA_FILES, ID_LIST, SCALAR_FIELDS, SILVER, SITE_PAGES
 from cvelake.sources import pages
 from cvelake.sources.feeds import feed_items
 
@@ -48,19 +48,19 @@ def search_result_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the single-valued fields of the record on each stored detail page."""
-    return pages.detail_records(_parsed_pages(spark, data_dir, "detail")).drop("affected_products", "cvss_scores")
+    return pages.detail_records(_parsed_pages(spark, data_dir, "detail"), ["url", *SCALAR_FIELDS])
 
 
 def page_cvss_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the rows of the rating table on each stored detail page."""
-    records = pages.detail_records(_parsed_pages(spark, data_dir, "detail"))
-    return pages.listed_entries(records, "cvss_scores").withColumnRenamed("version", "cvss_version")
+    entries = pages.listed_entries(_parsed_pages(spark, data_dir, "detail"), "cvss_scores")
+    return entries.withColumnRenamed("version", "cvss_version")
 
 
 def page_affected_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the affected vendors and products on each stored detail page."""
-    records = pages.detail_records(_parsed_pages(spark, data_dir, "detail"))
-    return pages.listed_entries(records, "affected_products").withColumnRenamed("id", "entry_id")
+    entries = pages.listed_entries(_parsed_pages(spark, data_dir, "detail"), "affected_products")
+    return entries.withColumnRenamed("id", "entry_id")
 
 
 def page_masked_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

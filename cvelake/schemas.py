@@ -60,10 +60,12 @@ def _entry_list(fields: tuple[str, ...]) -> str:
 
 
 # The fields of a scraped record, in the order of a CSV backup.
-RECORD_FIELDS = (
-    "cve_id", "title", "description", "published_date", "last_modified", "remotely_exploit",
-    "source_identifier", "category", "affected_products", "cvss_scores", "url",
+SCALAR_FIELDS = (
+    "cve_id", "title", "description", "published_date", "last_modified", "remotely_exploit", "source_identifier",
+    "category",
 )
+LIST_FIELDS = ("affected_products", "cvss_scores")
+RECORD_FIELDS = (*SCALAR_FIELDS, *LIST_FIELDS, "url")
 
 DATA_FILES = TableSpec("landing", "data_files", dict(file_name=TEXT, modified_at=TIME, file_bytes="binary"))
 ID_LIST = TableSpec(

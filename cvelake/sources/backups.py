@@ -8,22 +8,21 @@ from itertools import batched
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cvelake.functions.sql import named
 from cvelake.operators.sizing import spread
-from cvelake.schemas import RECORD_FIELDS, TEXT, ddl
+from cvelake.schemas import LIST_FIELDS, RECORD_FIELDS, TEXT, ddl
 from cvelake.sources.csv_files import read_csv, write_csv
 from cvelake.sources.files import read_files
 from cvelake.sources.loads import LoadFolder
 
 _RECORD_DDL = ddl(dict.fromkeys(RECORD_FIELDS, TEXT))
-_JSON_FIELDS = ("affected_products", "cvss_scores")
 _ROWS_PER_BATCH = 5_000
 _LONGEST_FIELD = 2**31 - 1
 
 
 def write_backup(records: DataFrame, location: str) -> None:
     """Back up every record; a missing JSON column is written as `[]`."""
-    write_csv(_without_nulls(records), location, quote_all=True)
+    filled = records.selectExpr(*RECORD_FIELDS).fillna("[]", list(LIST_FIELDS)).fillna("")
+    write_csv(filled, location, quote_all=True)
 
 
 def read_backup(spark: SparkSession, location: str) -> DataFrame:
@@ -50,12 +49,7 @@ def salvage_records(files: DataFrame) -> DataFrame:
     """
     contents = spread(files.select("file_name", "file_bytes"), "file_name")
     records = contents.mapInArrow(_split_files, f"file_name string, position bigint, {_RECORD_DDL}")
-    return records.fillna("[]", list(_JSON_FIELDS))
-
-
-def _without_nulls(records: DataFrame) -> DataFrame:
-    fills = {name: "'[]'" if name in _JSON_FIELDS else "''" for name in RECORD_FIELDS}
-    return records.selectExpr(*named(**{name: f"coalesce({name}, {fill})" for name, fill in fills.items()}))
+    return records.fillna("[]", list(LIST_FIELDS))
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,7 @@
 """Records, search results and masked addresses, read from stored pages of the vulnerability site."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from cvelake.defaults import SITE_URL
@@ -21,9 +23,11 @@ from cvelake.functions.markup import (
 )
 from cvelake.functions.sql import columns, first_match, let, literal, named
 from cvelake.functions.text import trim
-from cvelake.operators.html_nodes import with_nodes
+from cvelake.operators.html_elements import with_elements
 from cvelake.operators.keys import first_per_key
 from cvelake.operators.sizing import spread
+from cvelake.operators.skew import KeySkew
+from cvelake.schemas import RECORD_FIELDS
 
 # The info boxes of a detail page, by words in their labels. The first match decides.
 INFO_LABELS = {
@@ -46,18 +50,19 @@ def usable_pages(site_pages: DataFrame, kind: str) -> DataFrame:
 
 
 def parsed_pages(site_pages: DataFrame, kind: str) -> DataFrame:
-    """`fetch_id`, `url` and `nodes` of every usable page of a kind."""
+    """`fetch_id`, `url`, `elements` and `texts` of every usable page of a kind."""
     return _parse(usable_pages(site_pages, kind), site_pages)
 
 
 def first_detail_pages(site_pages: DataFrame, urls: DataFrame) -> DataFrame:
     """Like `parsed_pages`, but only the earliest usable detail page of each of the distinct `urls`."""
     details = usable_pages(site_pages, "detail").select("fetch_id", "url", "html")
-    return _parse(first_per_key(details, ["url"], ["fetch_id"]).join(urls, "url", "left_semi"), site_pages)
+    wanted = KeySkew(site_pages, "url", "fetch_id").join(details, urls.select("url"), "left_semi")
+    return _parse(first_per_key(wanted, ["url"], ["fetch_id"]), site_pages)
 
 
-def detail_records(parsed: DataFrame) -> DataFrame:
-    """One record per parsed detail page. Missing text is '', and the two lists are typed arrays."""
+def detail_records(parsed: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """`fetch_id` and the record `fields` of each parsed detail page. Missing text is ''; lists are typed."""
     label = text(f"coalesce({descendant('box', 'p', 'mb-1')}, {descendant('box', 'p', 'mb-2')})")
     field = let("label", label, first_match({name: f"label RLIKE '{words}'" for name, words in INFO_LABELS.items()}))
     by_tag = parsed.selectExpr(
@@ -85,18 +90,15 @@ def detail_records(parsed: DataFrame) -> DataFrame:
         source_identifier=contact(_box("source_identifier")),
         category=text(descendant(find("divs", element("div", "alert-dark")), "strong")),
     )
-    return located.selectExpr(
-        "fetch_id",
-        "url",
-        *named(**{name: f"coalesce({value}, '')" for name, value in texts.items()}),
-        *named(affected_products=_affected_products(), cvss_scores=_cvss_scores()),
-    )
+    values = {name: f"coalesce({value}, '')" for name, value in texts.items()}
+    values |= dict(affected_products=_affected_products(), cvss_scores=_cvss_scores(), url="url")
+    return located.selectExpr("fetch_id", *named(**{name: values[name] for name in fields}))
 
 
-def listed_entries(records: DataFrame, column: str) -> DataFrame:
-    """One row per entry in a list column of `detail_records`, numbered within its page."""
-    entries = records.selectExpr("fetch_id", f"posexplode({column}) AS (index, entry)")
-    return entries.selectExpr("fetch_id", "index + 1 AS entry_position", "entry.*")
+def listed_entries(parsed: DataFrame, field: str) -> DataFrame:
+    """One row per entry in a list field of each parsed detail page, numbered within the page."""
+    entries = detail_records(parsed, [field]).selectExpr("fetch_id", f"posexplode_outer({field}) AS (index, entry)")
+    return entries.where("index IS NOT NULL").selectExpr("fetch_id", "index + 1 AS entry_position", "entry.*")
 
 
 def search_results(parsed: DataFrame, site_url: str = SITE_URL) -> DataFrame:
@@ -118,7 +120,7 @@ def masked_addresses(parsed: DataFrame) -> DataFrame:
 
 
 def _parse(pages: DataFrame, site_pages: DataFrame) -> DataFrame:
-    return with_nodes(spread(pages.select("fetch_id", "url", "html"), "fetch_id", site_pages))
+    return with_elements(spread(pages.select("fetch_id", "url", "html"), "fetch_id", site_pages))
 
 
 def _description() -> str:

@@ -10,9 +10,10 @@ from cvelake.operators.staging import stage
 from cvelake.plans.entries import product_entries, valid_scores
 from cvelake.schemas import PUBLICATION_TRENDS, SEEN_PRODUCTS, VENDOR_TOTALS
 from cvelake.sources.warehouse import Warehouse
-from cvelake.streaming.batches import follow
+from cvelake.streaming.batches import follow, state_partitions
 
 GRAINS = ("week", "month")
+STATE_PARTITIONS = 4
 
 
 def track_publications(cves: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -38,7 +39,8 @@ def track_publications(cves: DataFrame, warehouse: Warehouse, every: str | None
         # Spark saves the new state only while the batch is read, so a replayed one is read too.
         warehouse[PUBLICATION_TRENDS].write(changed, "append", tag).publish()
 
-    return follow(counts, warehouse, "publications", handle, every, output_mode="update")
+    with state_partitions(cves.sparkSession, STATE_PARTITIONS):
+        return follow(counts, warehouse, "publications", handle, every, output_mode="update")
 
 
 def grow_vendor_totals(cves: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -67,7 +69,7 @@ def grow_vendor_totals(cves: DataFrame, warehouse: Warehouse, every: str | None
             new_pairs.selectExpr("vendor_key", *named(total_products="1")), allowMissingColumns=True
         )
         members = parts.groupBy("vendor_key").agg(*columns(**totals))
-        after = highest_id(vendors.history(), "vendor_id")
+        after = highest_id("vendor_id", vendors.history())
         vendors.append(assign_ids(members, "vendor_key", "vendor_id", ["vendor_key"], stored, after), tag)
 
     return follow(product_entries(cves).select(*pair, "published_date"), warehouse, "vendors", handle, every)

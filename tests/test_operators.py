@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cvelake.operators.components import connected_components
-from cvelake.operators.html_nodes import with_nodes
+from cvelake.operators.html_elements import with_elements
 from cvelake.operators.keys import first_per_key, last_per_key, unknown_rows
 from cvelake.operators.numbering import assign_ids, number_rows
 from cvelake.operators.parallel import side_by_side
@@ -87,13 +87,15 @@ def test_components_of_no_edges(spark):
     assert connected_components(spark.range(3).selectExpr("id AS a", "id AS b"), "a", "b").collect() == []
 
 
-def test_html_nodes_nest_despite_missing_and_stray_tags(spark):
-    html = "<DIV class='a  b'><p>x &lt; <br>y < z</span></div><!-- <p> --><script>'<p>'</script><i>"
-    (page,) = with_nodes(text_column(spark, [html]).toDF("html")).collect()
-    assert [(node.tag or node.text, node.size) for node in page.nodes] == [
-        ("div", 4), ("p", 3), ("x <", 0), ("br", 0), ("y < z", 0), ("i", 0),
+def test_elements_nest_despite_missing_and_stray_tags(spark):
+    html = "<DIV class='a  b'><p>x &lt; <br>y < z</span></div><!-- <p> --><script>'<p>'</script><i> end "
+    (page,) = with_elements(text_column(spark, [html]).toDF("html")).collect()
+    contents = [
+        (found.tag, found.last_position - found.position, page.texts[found.first_text - 1 : found.last_text])
+        for found in page.elements
     ]
-    assert page.nodes[0].classes == " a b "
+    assert contents == [("div", 2, ["x <", "y < z"]), ("p", 1, ["x <", "y < z"]), ("br", 0, []), ("i", 0, ["end"])]
+    assert page.elements[0].classes == " a b "
 
 
 def test_stems_of_the_published_examples():
