@@ -32,6 +32,8 @@ from cvelake.streaming.poll import follow_searches
 from cvelake.streaming.records import count_ingest, drop_repeats, ingest, keep_latest_revisions
 from cvelake.streaming.silver import grow_vendor_totals, track_publications
 
+TABLES = {spec.name: spec for spec in schemas.ALL_TABLES}
+
 # The streaming jobs and the table that each follows.
 STREAMS = {
     "ingest": (ingest, schemas.SCRAPED_RECORDS),
@@ -126,7 +128,9 @@ def _list_queries(options: Options) -> None:
 
 
 @_command(
-    "query", _argument("name", "one of `queries`", choices=all_queries(), metavar="name"), _argument("data", "the snapshot")
+    "query",
+    _argument("name", "one of `queries`", choices=all_queries(), metavar="name"),
+    _argument("data", "the snapshot"),
 )
 def _query(options: Options) -> DataFrame:
     """Run a query on a snapshot."""
@@ -164,7 +168,9 @@ def _load(options: Options) -> None:
     bronze.load_records(options.warehouse, options.landed(schemas.SCRAPED_RECORDS))
 
 
-@_command("backfill", _ID_LIST, _LANDING, _argument("--to", "the last layer", choices=["bronze", "silver"], default="silver"))
+@_command(
+    "backfill", _ID_LIST, _LANDING, _argument("--to", "the last layer", choices=["bronze", "silver"], default="silver")
+)
 def _backfill(options: Options) -> None:
     """Load listed CVEs from stored pages."""
     job = backfill.backfill_silver if options.to == "silver" else backfill.backfill_bronze
@@ -286,8 +292,7 @@ def _audit(options: Options) -> DataFrame:
     return audit.key_constraints(stored).unionByName(audit.integrity(stored), allowMissingColumns=True)
 
 
-@_command("compact", _argument("table", "the table", choices=[spec.name for spec in schemas.ALL_TABLES], metavar="table"))
+@_command("compact", _argument("table", "the table", choices=TABLES, metavar="table"))
 def _compact(options: Options) -> None:
     """Rewrite a table's many small loads as one."""
-    spec = next(spec for spec in schemas.ALL_TABLES if spec.name == options.table)
-    options.warehouse[spec].compact()
+    options.warehouse[TABLES[options.table]].compact()

@@ -63,7 +63,7 @@ def nearest_around(node: str, scope: str) -> str:
 def unmask(hex_text: str) -> str:
     """Decode a masked address, whose first byte is the XOR key of the rest; '' if it is broken."""
     well_formed = literal(r"^(?:[0-9a-fA-F]{2})++\z")
-    codes = f"transform(regexp_extract_all({hex_text}, '..', 0), pair -> int(conv(pair, 16, 10)))"
+    codes = f"transform(split(decode(unhex({hex_text}), 'ISO-8859-1'), ''), letter -> ascii(letter))"
     letters = "transform(slice(codes, 2, size(codes)), code -> chr(code ^ codes[0]))"
     address = trim(let("codes", codes, f"array_join({letters}, '')"))
     return f"if({hex_text} RLIKE {well_formed}, {address}, '')"

@@ -2,7 +2,7 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): the
 number of passes grows with the logarithm of a component's size, and the edge count never grows.
-After each pass every task also contracts the edges that it holds, which saves most passes.
+After each pass every task also merges the edges that it holds, which saves most passes.
 """
 
 from collections.abc import Iterator
@@ -16,16 +16,16 @@ from cvelake.functions.sql import columns
 from cvelake.operators.skew import salted_join
 from cvelake.operators.staging import stage
 
-# A task contracts this many Arrow batches at a time, which bounds its memory.
-BATCHES_PER_CONTRACTION = 200
+# A task merges this many Arrow batches at a time, which bounds its memory.
+BATCHES_PER_MERGE = 200
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """`node` and `root`, the lowest id in its component, for every node that isn't a root itself."""
     ordered = edges.selectExpr(f"greatest({left}, {right}) AS node", f"least({left}, {right}) AS root")
-    pointers = _contract(ordered.where("node != root").distinct())
+    pointers = _merge_within_tasks(ordered.where("node != root").distinct())
     while not _forms_stars(pointers):
-        pointers = _contract(_small_star(stage(_large_star(pointers))))
+        pointers = _merge_within_tasks(_small_star(stage(_large_star(pointers))))
     return pointers
 
 
@@ -50,13 +50,13 @@ def _small_star(pointers: DataFrame) -> DataFrame:
     return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
-def _contract(pointers: DataFrame) -> DataFrame:
-    return stage(pointers.mapInArrow(_contract_batches, pointers.schema))
+def _merge_within_tasks(pointers: DataFrame) -> DataFrame:
+    return stage(pointers.mapInArrow(_merge_batches, pointers.schema))
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges at hand with one star per component that they form."""
-    for chunk in batched(batches, BATCHES_PER_CONTRACTION):
+    for chunk in batched(batches, BATCHES_PER_MERGE):
         edges = pa.Table.from_batches(chunk)
         ids, ends = np.unique(np.concatenate([edges["node"], edges["root"]]), return_inverse=True)
         left, right = np.split(ends, 2)

@@ -90,7 +90,9 @@ def predict(titled: DataFrame, model: DataFrame, key: str) -> DataFrame:
     classes = model.selectExpr("*", "ln(class_tokens + vocabulary_size) AS token_cost")
     tokenised = with_tokens(spread(titled, key))
     titles = tokenised.selectExpr(*carried, "size(tokens) AS length", "explode_outer(tokens) AS token")
-    seen = classes.selectExpr("token", "class_rank", "category", "log_prior", "token_cost", "ln(token_count + 1) AS gain")
+    seen = classes.selectExpr(
+        "token", "class_rank", "category", "log_prior", "token_cost", "ln(token_count + 1) AS gain"
+    )
     matches = salted_join(titles, seen, "token", key, "left")
     scores = matches.groupBy(*carried, "length", "class_rank", "category").agg(
         *columns(score="max(log_prior - length * token_cost) + sum(gain)")

@@ -28,10 +28,9 @@ _INDEX_WORD = literal(r"[\p{L}\p{N}]+")
 def keyword_matches(bronze: DataFrame, searches: Sequence[str]) -> DataFrame:
     """Per search, the rows whose description has all its words; `hit_count` is their occurrences."""
     wanted = {search: re.findall("[a-z0-9]+", search.lower()) for search in searches}
-    any_word = literals(sorted({word for search_words in wanted.values() for word in search_words}) or [""])
-    found = bronze.selectExpr("cve_id", "title", f"filter({words('description')}, word -> word IN ({any_word})) AS found")
-    tried = found.selectExpr("*", _one_row_per_search(wanted))
-    return tried.where("size(terms) > 0 AND array_size(array_except(terms, found)) = 0").selectExpr(
+    found = f"filter({words('description')}, word -> {_is_wanted('word', wanted)})"
+    tried = bronze.selectExpr("cve_id", "title", f"{found} AS found").selectExpr("*", _one_row_per_search(wanted))
+    return tried.where("array_size(array_except(terms, found)) = 0").selectExpr(
         "search_text", "cve_id", "title", "size(filter(found, word -> array_contains(terms, word))) AS hit_count"
     )
 
@@ -55,10 +54,11 @@ def inverted_index(bronze: DataFrame) -> DataFrame:
 def index_matches(index: DataFrame, searches: Sequence[str]) -> DataFrame:
     """Per search, the CVEs that have every one of its stems; only those stems' rows are read."""
     wanted = {search: _terms(search) for search in searches}
-    any_term = literals(sorted({term for terms in wanted.values() for term in terms}) or [""])
-    postings = index.where(f"term IN ({any_term})").selectExpr("*", _one_row_per_search(wanted))
+    postings = index.where(_is_wanted("term", wanted)).selectExpr("*", _one_row_per_search(wanted))
     matches = postings.where("array_contains(terms, term)").groupBy("search_text", "cve_id").agg(
-        *columns(has_all="count(*) = max(size(terms))", hit_count="sum(occurrences)", first_position="min(first_position)")
+        *columns(
+            has_all="count(*) = max(size(terms))", hit_count="sum(occurrences)", first_position="min(first_position)"
+        )
     )
     return matches.where("has_all").drop("has_all")
 
@@ -67,9 +67,10 @@ def _terms(search: str) -> list[str]:
     return [stem(word) for word in re.findall(r"[^\W_]+", search.lower()) if word not in ENGLISH_STOP_WORDS]
 
 
+def _is_wanted(term: str, wanted: dict[str, list[str]]) -> str:
+    return f"{term} IN ({literals(sorted(set().union(*wanted.values())) or [None])})"
+
+
 def _one_row_per_search(wanted: dict[str, list[str]]) -> str:
-    rows = (
-        f"struct({literal(search)} AS search_text, cast(array({literals(sorted(set(terms)))}) AS array<string>) AS terms)"
-        for search, terms in wanted.items()
-    )
-    return f"inline(array({', '.join(rows)}))"
+    rows = (f"{literal(search)}, split('{' '.join(sorted(set(terms)))}', ' ')" for search, terms in wanted.items())
+    return f"stack({len(wanted)}, {', '.join(rows)}) AS (search_text, terms)"

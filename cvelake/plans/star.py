@@ -22,6 +22,12 @@ from cvelake.schemas import CVE_TYPES
 
 UNTITLED = "Unknown"
 
+# The totals of a vendor or product, as aggregates over its entries and over partial totals.
+ENTRY_TOTALS = dict(total_cves="count(*)", first_cve_date="min(published_date)", last_cve_date="max(published_date)")
+ROLLED_UP_TOTALS = dict(
+    total_cves="sum(total_cves)", first_cve_date="min(first_cve_date)", last_cve_date="max(last_cve_date)"
+)
+
 
 def stage_entries(entries: DataFrame) -> DataFrame:
     """Parse the entries once and give each a unique `entry_id`, which staging keeps from changing."""
@@ -58,12 +64,7 @@ def product_totals(products: DataFrame) -> DataFrame:
     """
     in_load_order = "loaded_at IS NULL AS undated, loaded_at, cve_id, entry_position"
     return products.groupBy("pair_key", "vendor_key", "product_key").agg(
-        *columns(
-            first_entry=f"min(struct({in_load_order}, vendor_name, product_name))",
-            total_cves="count(*)",
-            first_cve_date="min(published_date)",
-            last_cve_date="max(published_date)",
-        )
+        *columns(first_entry=f"min(struct({in_load_order}, vendor_name, product_name))", **ENTRY_TOTALS)
     )
 
 
@@ -79,13 +80,7 @@ def product_members(products: DataFrame, stored: Gold | None = None) -> DataFram
 def vendor_members(pairs: DataFrame, stored: Gold | None = None) -> DataFrame:
     """The vendors with totals and `vendor_id`, rolled up from `product_totals` instead of from the entries."""
     vendors = pairs.groupBy("vendor_key").agg(
-        *columns(
-            first_entry="min(first_entry)",
-            total_products="count(*)",
-            total_cves="sum(total_cves)",
-            first_cve_date="min(first_cve_date)",
-            last_cve_date="max(last_cve_date)",
-        )
+        *columns(first_entry="min(first_entry)", total_products="count(*)", **ROLLED_UP_TOTALS)
     )
     vendors = vendors.selectExpr("*", "first_entry.vendor_name")
     if stored is None:

@@ -11,7 +11,9 @@ from importlib.resources import files
 _FOLDER = files("cvelake.queries") / "sql"
 
 # The code points with the Unicode White_Space property.
-_WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_WHITE_SPACE = (
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+)
 
 
 def stated_queries() -> list[str]:

@@ -26,7 +26,6 @@ from cvelake.schemas import (
 )
 from cvelake.sources.snapshot import Snapshot
 
-_CVE_TOTALS = ("total_cves", "first_cve_date", "last_cve_date")
 _SUBSCORES = ("cvss_exploitability_score", "cvss_impact_score")
 
 
@@ -62,14 +61,14 @@ def build_dim_cvss_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the vendor dimension; spellings that differ only in case are one vendor."""
     vendors = star.vendor_members(star.product_totals(_products(spark, data_dir)))
-    return vendors.select("vendor_id", "vendor_name", "total_products", *_CVE_TOTALS)
+    return vendors.select("vendor_id", "vendor_name", "total_products", *star.ENTRY_TOTALS)
 
 
 def build_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the product dimension, each product pointing to its vendor."""
     pairs = star.product_members(_products(spark, data_dir))
     products = star.product_dimension(pairs, star.vendor_members(pairs))
-    return products.select("product_id", "vendor_id", "vendor_key", "product_name", *_CVE_TOTALS)
+    return products.select("product_id", "vendor_id", "vendor_key", "product_name", *star.ENTRY_TOTALS)
 
 
 def build_cve_product_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH v3 AS (SELECT * FROM cvss_facts WHERE cvss_version IN ('CVSS 3.0', 'CVSS 3.1')),
 v2 AS (SELECT * FROM cvss_facts WHERE cvss_version = 'CVSS 2.0'),
-leader AS (SELECT vendor_name, count(*) AS link_count FROM links GROUP BY vendor_id, vendor_name ORDER BY 2 DESC, 1 LIMIT 1)
+leader AS (SELECT vendor_name, count(*) AS link_count FROM links GROUP BY vendor_id, vendor_name
+    ORDER BY 2 DESC, 1 LIMIT 1)
 SELECT count(*) AS total_cves, (SELECT count(*) FROM dim_vendor) AS total_vendors,
     (SELECT count(*) FROM dim_products) AS total_products,
     count(*) FILTER (year(published_date) = 2025) AS cves_current_year,

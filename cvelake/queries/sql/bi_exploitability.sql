@@ -9,7 +9,8 @@ SELECT ac AS attack_complexity,
     count(DISTINCT cve_id) AS total_cves, avg(best_score) AS avg_cvss_score,
     avg(coalesce(v3.cvss_exploitability_score, v2.cvss_exploitability_score)) AS avg_exploitability_score,
     count(*) FILTER (ac = 'L' AND pr = 'N' AND ui = 'N') AS easy_to_exploit_count,
-    count(*) FILTER (best_severity = 'CRITICAL') AS critical_count, count(*) FILTER (best_severity = 'HIGH') AS high_count
+    count(*) FILTER (best_severity = 'CRITICAL') AS critical_count,
+    count(*) FILTER (best_severity = 'HIGH') AS high_count
 FROM (
     SELECT *, coalesce(v3.metrics['AC'], v2.metrics['AC']) AS ac, v3.metrics['PR'] AS pr,
         coalesce(v3.metrics['UI'], 'N/A') AS ui

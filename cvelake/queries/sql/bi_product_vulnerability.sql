@@ -1,5 +1,6 @@
 SELECT product_id, product_name, vendor_id, vendor_name, count(DISTINCT bridge_id) AS total_cves,
-    count(*) FILTER (best_severity = 'CRITICAL') AS critical_count, count(*) FILTER (best_severity = 'HIGH') AS high_count,
+    count(*) FILTER (best_severity = 'CRITICAL') AS critical_count,
+    count(*) FILTER (best_severity = 'HIGH') AS high_count,
     count(*) FILTER (best_severity = 'MEDIUM') AS medium_count, count(*) FILTER (best_severity = 'LOW') AS low_count,
     avg(best_score) AS avg_cvss_score, max(best_score) AS max_cvss_score, min(best_score) AS min_cvss_score,
     count(*) FILTER (remotely_exploit) AS remote_exploit_count,

@@ -1,5 +1,6 @@
 SELECT vendor_id, vendor_name, product_id, product_name, count(DISTINCT bridge_id) AS product_cves,
-    count(*) FILTER (best_severity = 'CRITICAL') AS critical_cves, count(*) FILTER (best_severity = 'HIGH') AS high_cves,
+    count(*) FILTER (best_severity = 'CRITICAL') AS critical_cves,
+    count(*) FILTER (best_severity = 'HIGH') AS high_cves,
     count(*) FILTER (best_severity = 'MEDIUM') AS medium_cves, count(*) FILTER (best_severity = 'LOW') AS low_cves,
     avg(best_score) AS avg_cvss_score, min(published_date) AS first_vulnerability,
     max(published_date) AS latest_vulnerability, max(cve_year) AS latest_year,

@@ -5,7 +5,8 @@ SELECT date_text, CASE
     WHEN regexp_full_match(plain, '[a-z]+\.? \d\d?, \d{4}(, (noon|midnight|\d\d?(:\d\d)? [ap]\.?m\.?))?')
         THEN try_strptime(
             plain.replace('.', '').replace('sept ', 'sep ').replace('noon', '12 pm').replace('midnight', '12 am'),
-            ['%b %d, %Y', '%b %d, %Y, %I %p', '%b %d, %Y, %I:%M %p', '%B %d, %Y', '%B %d, %Y, %I %p', '%B %d, %Y, %I:%M %p'])
+            ['%b %d, %Y', '%b %d, %Y, %I %p', '%b %d, %Y, %I:%M %p',
+            '%B %d, %Y', '%B %d, %Y, %I %p', '%B %d, %Y, %I:%M %p'])
     END AS parsed_at
 FROM (
     SELECT DISTINCT date_text, lower(trim(date_text, :white_space)) AS plain

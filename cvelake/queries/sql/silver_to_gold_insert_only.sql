@@ -7,10 +7,12 @@ FROM (
     UNION ALL SELECT 'dim_vendor', (SELECT count(*) FROM dim_vendor), count(*)
     FROM (SELECT vendor_key FROM silver_products EXCEPT SELECT vendor_key FROM stored_vendors)
     UNION ALL SELECT 'dim_products', (SELECT count(*) FROM dim_products), count(*)
-    FROM (SELECT vendor_key, product_key FROM silver_products EXCEPT SELECT vendor_key, product_key FROM stored_products)
+    FROM (SELECT vendor_key, product_key FROM silver_products
+    EXCEPT SELECT vendor_key, product_key FROM stored_products)
     UNION ALL SELECT 'cvss_v2', (SELECT count(*) FROM cvss_facts WHERE cvss_version = 'CVSS 2.0'), count(*)
     FROM new_scores WHERE family = 'v2'
-    UNION ALL SELECT 'cvss_v3', (SELECT count(*) FROM cvss_facts WHERE cvss_version IN ('CVSS 3.0', 'CVSS 3.1')), count(*)
+    UNION ALL SELECT 'cvss_v3', (SELECT count(*) FROM cvss_facts WHERE cvss_version IN ('CVSS 3.0', 'CVSS 3.1')),
+        count(*)
     FROM new_scores WHERE family = 'v3'
     UNION ALL SELECT 'cvss_v4', (SELECT count(*) FROM cvss_facts WHERE cvss_version = 'CVSS 4.0'), count(*)
     FROM new_scores WHERE family = 'v4'

@@ -80,9 +80,10 @@ def cia_impact(scope: Scope) -> DataFrame:
 
 def exploitability(scope: Scope) -> DataFrame:
     """CVEs by attack complexity, privileges and user interaction, with the easy ones counted."""
-    mix = _mix_by_metrics(scope, dict(attack_complexity="AC"), v3_only=dict(privileges_required="PR", interaction="UI"))
-    rated = mix.where("attack_complexity IS NOT NULL").selectExpr("*", "coalesce(interaction, 'N/A') AS user_interaction")
-    tenths, scores = (over_scored_rows(f"exploit_{name}", "exploit_scores", ("v3", "v2")) for name in ("tenths", "scores"))
+    mix = _mix_by_metrics(scope, dict(attack_complexity="AC"), v3_only=dict(privileges_required="PR", ui="UI"))
+    rated = mix.where("attack_complexity IS NOT NULL").selectExpr("*", "coalesce(ui, 'N/A') AS user_interaction")
+    tenths = over_scored_rows("exploit_tenths", known="exploit_scores", families=("v3", "v2"))
+    scores = over_scored_rows("exploit_scores", known="exploit_scores", families=("v3", "v2"))
     is_easy = "attack_complexity = 'L' AND privileges_required = 'N' AND user_interaction = 'N'"
     measures = dict(
         total_cves="count(DISTINCT cve_id)",

@@ -60,7 +60,8 @@ def with_products(scope: Scope) -> DataFrame:
     return gold.bridge_by_cve.join(gold.bridge_with_products(catalog), scope.rows).selectExpr(
         "bridge_id", "cve_id", "title AS cve_title", "category AS cve_category", "predicted_category", "published_date",
         "cve_year", "remotely_exploit", "product_id", "product_name", "product_total_cves", "vendor_id", "vendor_name",
-        "vendor_total_products", "vendor_total_cves", "cvss_score", "cvss_severity", "linked_at AS relationship_created",
+        "vendor_total_products", "vendor_total_cves", "cvss_score", "cvss_severity",
+        "linked_at AS relationship_created",
     )
 
 

@@ -84,8 +84,9 @@ def prediction_stats(silver: DataFrame) -> DataFrame:
 
 def prediction_report(silver: DataFrame) -> DataFrame:
     """`prediction_stats` as named lines."""
-    lines = ", ".join(f"{literal(name)}, double({column}), {literal(meaning)}" for name, column, meaning in REPORT_LINES)
-    return prediction_stats(silver).selectExpr(f"stack({len(REPORT_LINES)}, {lines}) AS (metric, metric_value, description)")
+    lines = (f"{literal(name)}, double({column}), {literal(meaning)}" for name, column, meaning in REPORT_LINES)
+    stacked = f"stack({len(REPORT_LINES)}, {', '.join(lines)}) AS (metric, metric_value, description)"
+    return prediction_stats(silver).selectExpr(stacked)
 
 
 def _with_percentage(counts: DataFrame, whole: DataFrame) -> DataFrame:

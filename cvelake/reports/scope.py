@@ -127,9 +127,11 @@ class Scope:
             if merge_equal:
                 ratings = skew.cluster(ratings).groupBy("cve_id", *shown).agg(*columns(fact_id="min(fact_id)"))
             if skew.hot:
-                rows = KeySkew(facts, "cve_id", "fact_id").join(ratings, rows, "right").selectExpr(*rows.columns, *shown)
+                # A right join needs the keys that are hot within this very family.
+                joined = KeySkew(facts, "cve_id", "fact_id").join(ratings, rows, "right")
             else:
-                rows = rows.join(ratings.drop("fact_id"), "cve_id", "left")
+                joined = rows.join(ratings, "cve_id", "left")
+            rows = joined.selectExpr(*rows.columns, *shown)
         best = {name: ", ".join(f"cvss_{family}_{name}" for family in BEST_FIRST) for name in ("score", "severity")}
         return rows.selectExpr("*", *(f"coalesce({choices}) AS cvss_{name}" for name, choices in best.items()))
 
@@ -138,7 +140,7 @@ class Scope:
 
     @cached_property
     def _primary_ids(self) -> list[int]:
-        """The primary source holds most facts, so its id filters the scan instead of being joined."""
+        """The id behind one name. That source holds most facts, so it filters the scan instead of being joined."""
         matching = self.gold.sources.where(F.col("source_name") == self.primary_source)
         return [row.source_id for row in matching.collect()]
 
@@ -155,7 +157,8 @@ class Scope:
             for family in families
             for name, aggregate in _TALLIES.items()
         }
-        return (self.gold.facts_by_cve.cluster(facts) if keys else facts).groupBy("cve_id", *keys).agg(*columns(**tallies))
+        clustered = self.gold.facts_by_cve.cluster(facts) if keys else facts
+        return clustered.groupBy("cve_id", *keys).agg(*columns(**tallies))
 
 
 def over_scored_rows(tally: str, known: str, families: Sequence[str] = BEST_FIRST) -> str:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cvelake.defaults import SITE_URL
-from cvelake.functions.sql import columns
 from cvelake.jobs.bronze import load_records
 from cvelake.jobs.gold import add_to_gold
-from cvelake.jobs.runs import logged_run
+from cvelake.jobs.runs import Outcome, logged_run, report
 from cvelake.jobs.silver import add_to_silver
 from cvelake.operators.keys import first_per_key, unknown_rows
 from cvelake.operators.parallel import side_by_side
@@ -33,25 +32,17 @@ def follow_searches(
 ) -> StreamingQuery:
     """Load the CVEs that the search pages in `pages` list, from the detail pages in `stored_pages()`.
 
-    A page may show another CVE than the result that led to it. So results are skipped only for
-    CVEs that other jobs loaded; otherwise what gets stored would depend on the batch boundaries.
+    Each batch is backed up as CSV, only adds to the tables, and leaves a row in `job_runs`.
     """
     warehouse.check(*WAREHOUSE_TABLES)
 
     def handle(searches: DataFrame, tag: str) -> None:
         with logged_run(warehouse, JOB) as run:
             results = search_results(parsed_pages(searches, "search"), site_url)
-            first_listing = columns(listed="min(struct(fetch_id, result_position))")
-            found = stage_table(results.groupBy("cve_id", "url").agg(*first_listing))
-            known = warehouse.read(BRONZE).where(f"loaded_by IS DISTINCT FROM '{JOB}'")
-            wanted = stage_table(first_per_key(unknown_rows(found, known, ["cve_id"]).drop("cve_id"), ["url"], ["listed"]))
-            scraped = from_page_records(detail_records(first_detail_pages(stored_pages(), wanted))).join(wanted, "url")
-            records, run.counters["found"], run.counters["to_scrape"] = side_by_side(
-                warehouse.spark, lambda: stage(scraped), found.count, wanted.count
-            )
+            records = run.record("search", _listed_records(results, stored_pages(), warehouse.read(BRONZE))).rows
             inserted, _ = side_by_side(
                 warehouse.spark,
-                lambda: run.record("bronze", load_records(warehouse, records, ["listed"], JOB, tag)),
+                lambda: run.record("bronze", load_records(warehouse, records, ["listing"], JOB, tag)),
                 lambda: write_backup(records, warehouse.folder("backups", f"{JOB}-{tag}").path),
             )
             cleaned = run.record("silver", add_to_silver(warehouse, inserted.rows, tag=tag))
@@ -59,3 +50,18 @@ def follow_searches(
                 run.record("gold", add_to_gold(warehouse, cleaned.rows))
 
     return follow(usable_pages(pages, "search"), warehouse, JOB, handle, every)
+
+
+def _listed_records(results: DataFrame, site_pages: DataFrame, bronze: DataFrame) -> Outcome:
+    """The records behind the results for unknown CVEs, each with its earliest `listing`.
+
+    A page may show another CVE than the result that led to it. So results are skipped only for
+    CVEs that other jobs loaded; otherwise what gets stored would depend on the batch boundaries.
+    """
+    listings = results.selectExpr("cve_id", "url", "struct(fetch_id, result_position) AS listing")
+    found = stage_table(first_per_key(listings, ["cve_id", "url"], ["listing"]))
+    unknown = unknown_rows(found, bronze.where(f"loaded_by IS DISTINCT FROM '{JOB}'"), ["cve_id"])
+    wanted = stage_table(first_per_key(unknown.drop("cve_id"), ["url"], ["listing"]))
+    scraped = from_page_records(detail_records(first_detail_pages(site_pages, wanted))).join(wanted, "url")
+    records, listed, pending = side_by_side(bronze.sparkSession, lambda: stage(scraped), found.count, wanted.count)
+    return report("search results", records, found=listed, pending=pending)

@@ -84,4 +84,5 @@ def count_ingest(records: DataFrame, warehouse: Warehouse, every: str | None = N
         counters.append(totals.selectExpr("*", "received - rejected - inserted AS skipped"), tag)
 
     period = f"{period_start('scraped_at', POLLING_HOURS)} AS period_start"
-    return follow(with_clean_ids(records).selectExpr("cve_id", "record_id", period), warehouse, "counters", handle, every)
+    arrivals = with_clean_ids(records).selectExpr("cve_id", "record_id", period)
+    return follow(arrivals, warehouse, "counters", handle, every)

@@ -8,6 +8,7 @@ from cvelake.operators.keys import unknown_rows
 from cvelake.operators.numbering import assign_ids, highest_id
 from cvelake.operators.staging import stage
 from cvelake.plans.entries import product_entries, valid_scores
+from cvelake.plans.star import ENTRY_TOTALS, ROLLED_UP_TOTALS
 from cvelake.schemas import PUBLICATION_TRENDS, SEEN_PRODUCTS, VENDOR_TOTALS
 from cvelake.sources.warehouse import Warehouse
 from cvelake.streaming.batches import follow, state_partitions
@@ -50,19 +51,10 @@ def grow_vendor_totals(cves: DataFrame, warehouse: Warehouse, every: str | None
     """
     seen, vendors = warehouse[SEEN_PRODUCTS], warehouse[VENDOR_TOTALS]
     pair = list(SEEN_PRODUCTS.types)
-    totals = dict(
-        total_products="sum(total_products)",
-        total_cves="sum(total_cves)",
-        first_cve_date="min(first_cve_date)",
-        last_cve_date="max(last_cve_date)",
-    )
+    totals = dict(total_products="sum(total_products)") | ROLLED_UP_TOTALS
 
     def handle(entries: DataFrame, tag: str) -> None:
-        pairs = stage(
-            entries.groupBy(*pair).agg(
-                *columns(total_cves="count(*)", first_cve_date="min(published_date)", last_cve_date="max(published_date)")
-            )
-        )
+        pairs = stage(entries.groupBy(*pair).agg(*columns(**ENTRY_TOTALS)))
         new_pairs = seen.append(unknown_rows(pairs, seen.read(), pair), tag).rows
         stored = vendors.lookup(pairs, "vendor_id", *totals)
         parts = stored.unionByName(pairs, allowMissingColumns=True).unionByName(

@@ -92,7 +92,8 @@ def search_results(folder: str) -> Iterator[dict]:
         for position, result in enumerate(listing.findall(".//div[@class='row align-items-start mb-4']"), 1):
             link = _first(_all(_first(_all(result, "h5")), "a"))
             if _text(link) and link.get("href"):
-                yield dict(fetch_id=page["fetch_id"], result_position=position, cve_id=_text(link), url=SITE + link.get("href"))
+                url = SITE + link.get("href")
+                yield dict(fetch_id=page["fetch_id"], result_position=position, cve_id=_text(link), url=url)
 
 
 def page_fields(page: dict) -> dict:
@@ -123,7 +124,8 @@ def page_products(page: dict) -> list[dict]:
     tree = page["tree"]
     heading = _first([heading for heading in _all(tree, "h5") if "Affected Products" in _text(heading)])
     anchors = (heading, _first(_all(tree, "table", "table-nowrap")))
-    section = _first([card for anchor in anchors for card in _all(tree, "div", "card-body")[::-1] if anchor in card.iter()])
+    innermost_first = _all(tree, "div", "card-body")[::-1]
+    section = _first([card for anchor in anchors for card in innermost_first if anchor in card.iter()])
     is_denied = "No affected product" in _text(_first(_all(section, "p", "text-warning")))
     body = _first(_all(_first(_all(section, "table", "table-nowrap")), "tbody"))
     rows = [list(map(_text, cells[:3])) for cells in _cells(body) if cells[2:] and not is_denied]
@@ -231,7 +233,8 @@ def _bronze_row(record: dict) -> dict:
     for entry in entries(scores) if isinstance(scores, list) else ():
         if entry.keys() & {"source", "source_identifier"} == {"source"}:
             entry["source_identifier"] = entry.pop("source")
-    return {name: None if text is None or text.strip() in ("nan", "None") else text.strip() for name, text in raw.items()} | dict(
+    trimmed = {name: text and text.strip() for name, text in raw.items()}
+    return {name: None if text in ("nan", "None") else text for name, text in trimmed.items()} | dict(
         remotely_exploit=FLAGS.get(str(raw["remotely_exploit"]).strip().lower()),
         affected_products=products,
         cvss_scores=scores,
@@ -243,7 +246,8 @@ def _bronze_row(record: dict) -> dict:
 def _feed_rows(content: bytes) -> list[dict] | None:
     try:
         archive = zipfile.Path(io.BytesIO(content))
-        feed = json.loads(next(member for member in archive.iterdir() if member.suffix == ".json").read_bytes().decode())
+        first_member = next(member for member in archive.iterdir() if member.suffix == ".json")
+        feed = json.loads(first_member.read_bytes().decode())
     except (zipfile.BadZipFile, StopIteration, ValueError):
         return None
     listed = feed.get("vulnerabilities") if isinstance(feed, dict) else None

@@ -37,7 +37,8 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     found, wanted = (_ordered(rows_of(rows) if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
     for found_row, wanted_row in zip(found, wanted):
         assert found_row.keys() == wanted_row.keys()
-        differences = {name: (value, wanted_row[name]) for name, value in found_row.items() if not _same(value, wanted_row[name])}
+        pairs = {name: (value, wanted_row[name]) for name, value in found_row.items()}
+        differences = {name: pair for name, pair in pairs.items() if not _same(*pair)}
         assert not differences, f"found and wanted {differences} in {found_row}"
     assert len(found) == len(wanted)
 

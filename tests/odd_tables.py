@@ -27,11 +27,15 @@ GOOD_DATES = [
     "Sept. 7, 2024, 9:15 p.m.", "OCTOBER 16, 2025, 12 AM", "oct 16, 2025, noon", "Oct. 16, 2025, midnight",
     "\u00a0May 1, 2009\t", "Feb. 29, 2024, 12:30 p.m.", "2025-10-16", "2025-10-16t23:59:59.25", "2021-01-03 04:05:06",
 ]
-BAD_DATES = [None, "", "nan", "Feb. 30, 2024", "2023-02-29", "May 1, 2020, 13 p.m.", "2020-01-01T24:00:00", "7 May 2020"]
+BAD_DATES = [
+    None, "", "nan", "Feb. 30, 2024", "2023-02-29", "May 1, 2020, 13 p.m.", "2020-01-01T24:00:00", "7 May 2020",
+]
 FLAGS = [None, "", "Yes !", " TRUE ", "No", "n/a", "maybe", "nan", "Not Remotely Exploitable"]
 CATEGORIES = [None, "", "undefined", "Unknown", "nan", " Memory\u00a0", "Memory", "memory", "Injection", "Zugriff é"]
 WORDS = "heap overflow sql injection kernel memory session fixation the a x panel Login İD 4k 缓冲 it's".split()
-VENDORS = ["Acme", "ACME", " acme\u00a0", "Émile", "éMILE", "A\u00a0B", "a b", "Brindlewex", "Old BRINDLEWEX", "v" * 256]
+VENDORS = [
+    "Acme", "ACME", " acme\u00a0", "Émile", "éMILE", "A\u00a0B", "a b", "Brindlewex", "Old BRINDLEWEX", "v" * 256,
+]
 PRODUCTS = ["Hub", "hub ", "Cam", 'The "19" Panel', "C:\\Tools", "Система", "p" * 256, 7]
 SOURCES = [PRIMARY, PRIMARY, f"\u00a0{PRIMARY} ", "Lab@b.example", "lab@b.example", "", None, " ", "s" * 99 + " tail"]
 SEVERITIES = ["CRITICAL", "CRITICAL", "HIGH", "HIGH", "MEDIUM", "LOW", None, None, "", "High", "VERY CRITICAL"]
@@ -41,7 +45,9 @@ PIECES = [
     "AV:N", "AV:N", "AV:L", " AV : A ", "av:P", "AC:L", "AC:L", "AC:H", "AC:LL", "AC:", "Au:N", "AU:S", "PR:N", "UI:N",
     "UI:R", "C:H", "I:H", "A:H", "C:C", "A:P:x", "E:P", "MAV:N", "vc:H", "SA:Long", "no colon", "",
 ]
-ODD_JSON = [None, "", "nan", "None", "{bad", "null", " [] ", "{ }", "5", '"text"', "[1]", "[null, {}]", "[1] x", "['a']"]
+ODD_JSON = [
+    None, "", "nan", "None", "{bad", "null", " [] ", "{ }", "5", '"text"', "[1]", "[null, {}]", "[1] x", "['a']",
+]
 
 
 def write_odd_snapshot(folder: Path, seed: int = 1) -> str:
@@ -137,7 +143,9 @@ class _Maker(random.Random):
     def bronze(self):
         flags = [True, False, None]
         ids = [*IDS[:70], "", " "]
-        return [self.record(cve_id) | dict(remotely_exploit=self.choice(flags), loaded_at=self.time()) for cve_id in ids]
+        return [
+            self.record(cve_id) | dict(remotely_exploit=self.choice(flags), loaded_at=self.time()) for cve_id in ids
+        ]
 
     def cve(self, cve_id, stamp):
         times = ("published_date", "last_modified", "loaded_at", "created_at", "updated_at")
@@ -163,14 +171,13 @@ class _Maker(random.Random):
             )
 
         vendors = [*VENDORS[:2], *VENDORS[5:9], "Lone", "Idle"]
+        sources, owners = {1: PRIMARY, 2: PRIMARY, 5: "unknown"}, [*range(3, 10), 99]
         return {
             schemas.DIM_CVE: [self.cve(cve_id, self.time) | dict(title=self.text() or "") for cve_id in cves],
-            schemas.DIM_SOURCE: [
-                dict(source_id=number, source_name=name) for number, name in {1: PRIMARY, 2: PRIMARY, 5: "unknown"}.items()
-            ],
+            schemas.DIM_SOURCE: [dict(source_id=number, source_name=name) for number, name in sources.items()],
             schemas.DIM_VENDOR: [dict(vendor_id=number, vendor_name=name) for number, name in enumerate(vendors, 3)],
             schemas.DIM_PRODUCTS: [
-                dict(product_id=number, vendor_id=self.skewed([*range(3, 10), 99]), product_name=self.choice(PRODUCTS[:4]))
+                dict(product_id=number, vendor_id=self.skewed(owners), product_name=self.choice(PRODUCTS[:4]))
                 for number in range(1, 31)
             ],
             schemas.FACTS: [fact(number) for number in range(260)],
@@ -195,7 +202,9 @@ class _Maker(random.Random):
                 fetch_id=number, fetched_at=TODAY, http_status=self.sometimes(200, self.choice([None, 399, 400])),
                 url=f"{SITE}/search" if is_search else f"{SITE}/vuln/detail/{cve_id}",
                 page_kind="search" if is_search else "detail",
-                html=self.sometimes(self.search_page() if is_search else self.detail_page(cve_id), self.choice([None, ""])),
+                html=self.sometimes(
+                    self.search_page() if is_search else self.detail_page(cve_id), self.choice([None, ""])
+                ),
             )
 
         return [page(number) for number in range(240)]
@@ -210,10 +219,12 @@ class _Maker(random.Random):
         return f"{result()}<DIV id=searchResults>{''.join(result() for _ in range(9))}</DIV>{result()}"
 
     def contact(self):
-        mask = self.sometimes(masked(self.choice([PRIMARY, " é@b.example "]), self.randrange(256)), self.choice(["", "abc", "zz", "5a"]))
+        intact = masked(self.choice([PRIMARY, " é@b.example "]), self.randrange(256))
+        mask = self.sometimes(intact, self.choice(["", "abc", "zz", "5a"]))
         return self.choice([
             f'<span data-cfemail="{mask.upper()}" class="x __cf_email__">[address&#160;hidden]</span>',
-            f'<a href="/guard" class="__cf_email__" data-cfemail="{mask}">hidden</a><a href="mailto:late@c.example">x</a>',
+            f'<a href="/guard" class="__cf_email__" data-cfemail="{mask}">hidden</a>'
+            '<a href="mailto:late@c.example">x</a>',
             '<a name="top">top</a><a href="MAILTO: lab&#64;b.example ">write</a>',
             " some <i>body</i> ",
             "",
@@ -227,11 +238,13 @@ class _Maker(random.Random):
             return f"<tr>{''.join(f'<td>{cell}</td>' for cell in cells[: self.sometimes(9, 2)])}</tr>"
 
         def rating():
-            vector = self.choice([f'<input title="a>b" value=" {self.vector()} "/> copy', "<input>x", "<code>AV:N</code>", ""])
-            return row(bold("7.5"), self.sometimes(self.choice(VERSIONS), ""), "HIGH", vector, bold("1"), bold("2"), self.contact())
+            typed = f'<input title="a>b" value=" {self.vector()} "/> copy'
+            vector = self.choice([typed, "<input>x", "<code>AV:N</code>", ""])
+            score, version = bold("7.5"), self.sometimes(self.choice(VERSIONS), "")
+            return row(score, version, "HIGH", vector, bold("1"), bold("2"), self.contact())
 
         def product():
-            return row("1", self.sometimes(escape(self.choice(VENDORS)), ""), self.sometimes(escape(self.choice(PRODUCTS[:6])), ""))
+            return row("1", *(self.sometimes(escape(self.choice(names)), "") for names in (VENDORS, PRODUCTS[:6])))
 
         def box(label, value):
             caption = f'<p class="muted {self.choice(["mb-1", "mb-1", "mb-2", "mb-2", "mb-10"])}">{label} :</p>'
@@ -246,7 +259,8 @@ class _Maker(random.Random):
         headers = "<thead><tr><th>Score</th><th> Vector </th></tr></thead>"
         sections = [
             '<!-- <h5 class="fs-36 mb-1">CVE-0</h5> --> <script>"<h5 class=\'fs-36 mb-1\'>CVE-1</h5>"</script>',
-            f'<h5 class="mb-1 fs-36">CVE-2</h5><h5 class=" fs-36  mb-1">\n{self.sometimes(cve_id, self.choice(IDS))}</h5>',
+            '<h5 class="mb-1 fs-36">CVE-2</h5>'
+            f'<h5 class=" fs-36  mb-1">\n{self.sometimes(cve_id, self.choice(IDS))}</h5>',
             f'<h5 class="text mt-2">{escape(self.text() or "")}</h5></span>',
             card(f'<p class="card-text">Short vulnerability</p><p class="card-text">{prose} too late</p>'),
             card(f'<p class="card-text">{prose}'),
@@ -269,7 +283,8 @@ class _Maker(random.Random):
             return self.sometimes({"cve": {key: value for key, value in fields.items() if self.random() < 0.9}}, fields)
 
         items = [item() for _ in range(6)]
-        feed = self.choice([{"vulnerabilities": items}, [*items, 5, None], items[0], [{"id": IDS[150]}], [], {"a": 1}, 7])
+        readable = [{"vulnerabilities": items}, [*items, 5, None], items[0], [{"id": IDS[150]}]]
+        feed = self.choice([*readable, [], {"a": 1}, 7])
         good = zipped({"readme.txt": "x", "feed.json": json.dumps(feed), "later.json": "[]"})
         return self.sometimes(good, self.choice([good[:60], zipped({"a.txt": "[]"}), zipped({"a.json": b"\xff"}), b""]))
 
@@ -280,7 +295,8 @@ class _Maker(random.Random):
         lines.writerow([self.choice([name, "source"]) if name == "source_identifier" else name for name in header])
         for _ in range(12):
             record = self.record(self.skewed(IDS[100:40:-1] + ODD_IDS))
-            lines.writerow([*(record[name] for name in header), "extra"][: self.sometimes(len(header), self.randrange(13))])
+            fields = [*(record[name] for name in header), "extra"]
+            lines.writerow(fields[: self.sometimes(len(header), self.randrange(13))])
         return self.sometimes(content.getvalue().encode(), self.choice([b"", b"cve_id\r\nCVE-9\xff\r\n"]))
 
     def files(self):

@@ -69,7 +69,8 @@ def record(cve_id: str | None, *products: tuple[str, str], ratings: list[dict] |
 
 def cleaned(cve_id: str, *products: tuple[str, str], **more) -> dict:
     """A made-up silver row."""
-    return record(cve_id, *products, **dict(published_date=datetime(2024, 5, 1), last_modified=datetime(2024, 6, 1)) | more)
+    dates = dict(published_date=datetime(2024, 5, 1), last_modified=datetime(2024, 6, 1))
+    return record(cve_id, *products, **dates | more)
 
 
 def numbered(*records: dict) -> list[dict]:

@@ -25,7 +25,7 @@ def records(spark, *rows):
 
 
 def archives(spark, *contents):
-    files = [dict(file_name=f"feed-2020-{number}.json.zip", file_bytes=content) for number, content in enumerate(contents)]
+    files = [dict(file_name=f"feed-2020-{number}.json.zip", file_bytes=body) for number, body in enumerate(contents)]
     return frame(spark, DATA_FILES, files)
 
 
@@ -54,16 +54,18 @@ def test_year_slice_of_a_csv_list(spark, tmp_path):
 
 def test_first_write_wins_and_a_second_run_adds_nothing(spark, warehouse):
     run_time = datetime(2025, 1, 2)
-    batch = records(spark, record("CVE-1", title="first"), record(" CVE-1", title="second"), record("nan"), record("CVE-2"))
-    assert load_records(warehouse, batch, run_time=run_time).counters == dict(received=4, inserted=2, skipped=1, failed=1)
+    rows = record("CVE-1", title="first"), record(" CVE-1", title="second"), record("nan"), record("CVE-2")
+    batch = records(spark, *rows)
+    first = load_records(warehouse, batch, run_time=run_time)
+    assert first.counters == dict(received=4, inserted=2, skipped=1, failed=1)
     assert load_records(warehouse, batch).counters == dict(received=4, inserted=0, skipped=3, failed=1)
     assert values_of(warehouse.read(BRONZE), "title", "loaded_at") == [("Flaw CVE-2", run_time), ("first", run_time)]
 
 
 def test_absent_columns_are_null_and_the_old_source_column_counts(spark, warehouse):
-    bare = spark.createDataFrame([(1, "CVE-1", " lab ", True)], "record_id int, cve_id string, source string, remotely_exploit boolean")
-    stored = load_records(warehouse, bare).rows
-    assert values_of(stored, "source_identifier", "remotely_exploit", "title", "cvss_scores") == [("lab", True, None, None)]
+    bare = spark.createDataFrame([("CVE-1", " lab ", True)], "cve_id string, source string, remotely_exploit boolean")
+    (row,) = load_records(warehouse, bare).rows.collect()
+    assert (row.source_identifier, row.remotely_exploit, row.title, row.cvss_scores) == ("lab", True, None, None)
 
 
 def test_loading_needs_the_bronze_table(spark, tmp_path):
@@ -82,20 +84,21 @@ def test_a_backup_replaces_the_earlier_one_and_restores(spark, warehouse, tmp_pa
     location, description = str(tmp_path / "backup"), 'two\r\n"lines" C:\\' + "x" * 200_000
     write_backup(records(spark, record("CVE-1")), location)
     write_backup(records(spark, record("CVE-2", description=description, ratings=[{"source": "lab"}])), location)
-    restored = restore_backup(warehouse, location).rows
-    assert values_of(restored, "cve_id", "description", "cvss_scores") == [("CVE-2", description, '[{"source_identifier":"lab"}]')]
+    (row,) = restore_backup(warehouse, location).rows.collect()
+    assert (row.cve_id, row.description, row.cvss_scores) == ("CVE-2", description, '[{"source_identifier":"lab"}]')
 
 
 def test_backfill_counts_failed_pages_and_goes_on(spark, warehouse):
     shown = {"a": "CVE-1", "b": "CVE-1", "blank": "", "known": "CVE-9"}
     pages = [
-        dict(fetch_id=number, url=url, page_kind="detail", http_status=200, html=f'<h5 class="fs-36 mb-1">{cve_id}</h5>')
-        for number, (url, cve_id) in enumerate(shown.items())
+        dict(fetch_id=number, url=url, page_kind="detail", http_status=200, html=f'<h5 class="fs-36 mb-1">{name}</h5>')
+        for number, (url, name) in enumerate(shown.items())
     ]
     listed = [dict(cve_id=f"CVE-{number}", url=url) for number, url in enumerate(["known", "a", "b", "blank", "gone"])]
     load_records(warehouse, records(spark, record("CVE-0")))
     inputs = frame(spark, ID_LIST, listed), frame(spark, SITE_PAGES, pages)
-    assert backfill_bronze(warehouse, *inputs).counters == dict(total=5, pending=4, scraped=3, inserted=1, skipped=1, failed=2)
+    first = backfill_bronze(warehouse, *inputs)
+    assert first.counters == dict(total=5, pending=4, scraped=3, inserted=1, skipped=1, failed=2)
     assert backfill_bronze(warehouse, *inputs).counters["inserted"] == 0
 
 

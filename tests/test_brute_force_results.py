@@ -31,11 +31,15 @@ def first_feed_rows(snapshot):
     return list({row["cve_id"]: row for row in reversed(rows)}.values())
 
 
+def listed_id(row):
+    return row["url"].rstrip("/").split("/")[-1] if row["cve_id"] is None else row["cve_id"]
+
+
 def backfilled(snapshot, *known_in):
     known, stored_pages = brute_force.ids_of(snapshot, *known_in), brute_force.first_pages(snapshot)
     listed = (row for row in read_rows(snapshot, schemas.ID_LIST) if row["url"] in stored_pages)
-    ids = {(row["url"].rstrip("/").split("/")[-1] if row["cve_id"] is None else row["cve_id"], row["url"]) for row in listed}
-    wanted = sorted((stored_pages[url] for cve_id, url in ids if cve_id not in known), key=lambda page: page["fetch_id"])
+    urls = {row["url"] for row in listed if listed_id(row) not in known}
+    wanted = sorted((stored_pages[url] for url in urls), key=lambda page: page["fetch_id"])
     return brute_force.inserted_into_bronze(snapshot, map(brute_force.page_record, wanted))
 
 
@@ -111,7 +115,7 @@ def test_page_masked_addresses(spark, snapshot):
     for page in brute_force.pages(snapshot, "detail"):
         for address in brute_force.masked_addresses(page["tree"]):
             fetches[address].append(page["fetch_id"])
-    expected = [dict(address=address, occurrences=len(ids), page_count=len(set(ids))) for address, ids in fetches.items()]
+    expected = [dict(address=name, occurrences=len(ids), page_count=len(set(ids))) for name, ids in fetches.items()]
     assert_same_rows(landing.page_masked_addresses(spark, snapshot), expected)
 
 
@@ -234,7 +238,10 @@ def test_extend_product_dimension(spark, snapshot):
                 WHERE vendor_key = entry.vendor_key AND product_key = entry.product_key) AS stored_product_id
         FROM silver_products entry"""
     assert_same_rows(without(rows, "vendor_id", "product_id"), sql_rows(snapshot, expected))
-    members = {"vendor_id": (schemas.DIM_VENDOR, ["vendor_key"]), "product_id": (schemas.DIM_PRODUCTS, ["vendor_key", "product_key"])}
+    members = {
+        "vendor_id": (schemas.DIM_VENDOR, ["vendor_key"]),
+        "product_id": (schemas.DIM_PRODUCTS, ["vendor_key", "product_key"]),
+    }
     for id_column, (spec, key) in members.items():
         assert all(row[f"stored_{id_column}"] in (None, row[id_column]) for row in rows)
         new = {(row[id_column], *(row[name] for name in key)) for row in rows if row[f"stored_{id_column}"] is None}
@@ -252,7 +259,9 @@ def test_stream_vendor_dimension(spark, snapshot):
 
 def test_publish_bi_views(spark, snapshot):
     views = {name: run_sql(snapshot, expected_sql(name)) for name in GOLD_VIEWS}
-    expected = [dict(view_name=name, row_count=view.num_rows, column_count=view.num_columns) for name, view in views.items()]
+    expected = [
+        dict(view_name=name, row_count=view.num_rows, column_count=view.num_columns) for name, view in views.items()
+    ]
     assert len(expected) == 16
     assert_same_rows(dashboards.publish_bi_views(spark, snapshot), expected)
 
@@ -283,7 +292,8 @@ def test_vendor_shared_cve_groups(spark, snapshot):
         groups |= dict.fromkeys(joined, joined)
     expected = [
         dict(
-            vendor_id=vendor["vendor_id"], vendor_name=vendor["vendor_name"], group_id=min(group), group_vendors=len(group),
+            vendor_id=vendor["vendor_id"], vendor_name=vendor["vendor_name"], group_id=min(group),
+            group_vendors=len(group),
             group_cves=len({link["cve_id"] for link in links if link["vendor_id"] in group}),
         )
         for vendor in vendors
@@ -304,5 +314,5 @@ def test_gold_key_constraints(spark, snapshot):
     assert failing.keys() <= {(row["table_name"], row["rule_name"]) for row in rows}
     for row in rows:
         count = failing.get((row["table_name"], row["rule_name"]), "0")
-        expected = sql_rows(snapshot, f"SELECT count(*) AS checked_rows, {count} AS failing_rows FROM {row['table_name']}")
-        assert without([row], "table_name", "rule_name") == expected, row
+        expected = f"SELECT count(*) AS checked_rows, {count} AS failing_rows FROM {row['table_name']}"
+        assert without([row], "table_name", "rule_name") == sql_rows(snapshot, expected), row

@@ -28,7 +28,8 @@ def test_from_records_to_reports(run, small_snapshot, tmp_path):
     run("predict")
     assert "bridge_cve_products" in run("gold")
     assert "bi_vendor_risk" in run("publish", "--today", "2025-10-17")
-    assert "100.0" in run("sql", "SELECT prediction_rate FROM prediction_stats WHERE EXISTS (SELECT * FROM bi_vendor_risk)")
+    over_both_layers = "SELECT prediction_rate FROM prediction_stats WHERE EXISTS (SELECT * FROM bi_vendor_risk)"
+    assert "100.0" in run("sql", over_both_layers)
     assert "cvss_v4" in run("inventory")
     assert "repeated_fact" in run("--rows", 99, "audit")
 
@@ -52,7 +53,8 @@ def test_from_archives_to_a_backfill(run, spark, small_snapshot, tmp_path):
 
 
 def test_classifying_a_csv(run, tmp_path):
-    (tmp_path / "titles.csv").write_text("title,category\nSQL in login,Injection\nStored XSS,Scripting\nthe of,Unknown\n")
+    lines = ["title,category", "SQL in login,Injection", "Stored XSS,Scripting", "the of,Unknown"]
+    (tmp_path / "titles.csv").write_text("\n".join(lines))
     assert "|3|2|2|1.0|" in run("classify", tmp_path / "titles.csv").replace(" ", "")
 
 

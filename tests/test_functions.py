@@ -19,7 +19,7 @@ from tests.tables import evaluate, text_column
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 json_values = st.recursive(
-    st.none() | st.booleans() | st.integers(-99, 99) | st.text('a{["\\: 1.0', max_size=6) | st.sampled_from([9.0, 7.25]),
+    st.sampled_from([None, True, False, 9.0, 7.25]) | st.integers(-99, 99) | st.text('a{["\\: 1.0', max_size=6),
     lambda inner: st.lists(inner, max_size=4) | st.dictionaries(st.sampled_from(["id", "old", "new"]), inner),
     max_leaves=8,
 )
@@ -80,8 +80,8 @@ def test_known_date_spellings(spark):
 def test_other_text_and_impossible_dates_give_null(spark):
     texts = [
         None, "", "soon", "Feb. 29, 2023", "Octo 1, 2020", "May 1, 20", "May 1, 2020, 0 a.m.", "May 1, 2020, 9:60 p.m.",
-        "May 1, 2020, 21:15", "2020-1-1", "2020-01-01T10:00", "2020-01-01T10:00:00Z", "2020-01-01 10:00:60", "0000-01-01",
-        "2020-01-01\nx", "a,b,c,d,e,f,g,h",
+        "May 1, 2020, 21:15", "2020-1-1", "2020-01-01T10:00", "2020-01-01T10:00:00Z", "2020-01-01 10:00:60",
+        "0000-01-01", "2020-01-01\nx", "a,b,c,d,e,f,g,h",
     ]
     assert parse_dates(spark, texts) == [None] * len(texts)
 
@@ -141,7 +141,8 @@ def test_entries_keep_positions_and_number_text(spark):
 @few_examples
 @given(st.lists(json_values, min_size=30, max_size=60))
 def test_entry_count_of_any_json(spark, values):
-    expected = [sum(isinstance(item, dict) for item in (value if isinstance(value, list) else [value or 0])) for value in values]
+    lists = [value if isinstance(value, list) else [value or 0] for value in values]
+    expected = [sum(isinstance(item, dict) for item in items) for items in lists]
     assert evaluate(spark, json_text.entry_count("text"), list(map(json.dumps, values))) == expected
 
 
@@ -159,8 +160,8 @@ def test_renaming_a_key_changes_nothing_else(spark, values):
 
 @pytest.mark.parametrize("family", cvss.FAMILIES)
 def test_vector_metrics(spark, family):
-    cases = {"CVSS:3.1/AV:N/AC:L": "N", "AV:N/\tAV : L\u00a0": "L", "AV:": "", " AV:a : b /x": "a : b", "AV": None, None: None}
-    cases |= {"MAV:N/A V:N": None, "AV:N/av:P": "P" if family == "v4" else "N"}
+    cases = {"CVSS:3.1/AV:N/AC:L": "N", "AV:N/\tAV : L\u00a0": "L", "AV:": "", " AV:a : b /x": "a : b"}
+    cases |= {"AV": None, None: None, "MAV:N/A V:N": None, "AV:N/av:P": "P" if family == "v4" else "N"}
     vectors = text_column(spark, list(cases)).toDF("cvss_vector").selectExpr(cvss.PIECES)
     assert [row[0] for row in vectors.selectExpr(cvss.metric(family, "AV")).collect()] == list(cases.values())
 

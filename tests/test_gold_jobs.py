@@ -50,7 +50,8 @@ def test_rebuilt_tables_hold_the_built_rows_and_repeat_exactly(spark, odd_snapsh
     first = {spec: warehouse.read(spec) for spec in GOLD_TABLES}
     stored = {"dim_cve": first[DIM_CVE], "dim_vendor": first[DIM_VENDOR], "dim_products": first[DIM_PRODUCTS]}
     stored |= {"dim_cvss_source": first[DIM_SOURCE], "cve_product_bridge": first[BRIDGE]}
-    stored |= {f"cvss_{name}_facts": first[spec].join(first[DIM_SOURCE], "source_id") for name, spec in FAMILY_FACTS.items()}
+    for family, spec in FAMILY_FACTS.items():
+        stored[f"cvss_{family}_facts"] = first[spec].join(first[DIM_SOURCE], "source_id")
     for name, table in stored.items():
         built = run_sql(odd_snapshot, expected_sql(f"build_{name}"))
         shared = [column for column in built.column_names if column in table.columns]
@@ -82,7 +83,8 @@ def test_loading_needs_the_gold_tables(spark, tmp_path):
 def test_a_stopped_merge_is_completed_and_ids_stay(warehouse, stop_before, stop):
     add_to_gold(warehouse, silver(warehouse, cleaned("CVE-1", ("Zeta", "Hub"))))
     twice = [rating(), rating("new@b.example"), rating("new@b.example")]
-    later = silver(warehouse, cleaned("CVE-0", ("Acme", "Hub")), cleaned("CVE-1", ("ZETA", "hub"), ("zeta", "Cam"), ratings=twice))
+    revised = cleaned("CVE-1", ("ZETA", "hub"), ("zeta", "Cam"), ratings=twice)
+    later = silver(warehouse, cleaned("CVE-0", ("Acme", "Hub")), revised)
     stop_before(stop)
     with pytest.raises(InterruptedError):
         add_to_gold(warehouse, later)
@@ -118,9 +120,9 @@ def test_refresh_logs_a_failed_stage_and_can_be_retried(spark, warehouse, stop_b
     sizes = dict(values_of(refresh(warehouse, records, RUN_TIME).rows, "table_name", "row_count"))
     assert [sizes[spec.name] for spec in (BRONZE, SILVER, DIM_CVE, BRIDGE)] == [2, 1, 1, 1]
     failed, retried = warehouse.read(JOB_RUNS).orderBy("started_at").collect()
-    assert (failed.succeeded, failed.counters["bronze_inserted"], "silver_loaded" in failed.counters) == (False, 2, False)
+    assert not failed.succeeded and failed.counters["bronze_inserted"] == 2 and "silver_loaded" not in failed.counters
     assert failed.error == "InterruptedError: stopped before cve_cleaned"
-    assert (retried.succeeded, retried.counters["bronze_inserted"], retried.counters["gold_dim_cve_rows"]) == (True, 0, 1)
+    assert retried.succeeded and retried.counters["bronze_inserted"] == 0 and retried.counters["gold_dim_cve_rows"] == 1
     assert read_backup(spark, f"{warehouse.root}/backups/refresh-20251017-000000").count() == 2
 
 

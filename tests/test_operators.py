@@ -28,7 +28,8 @@ def crowded(spark):
 
 
 def test_one_row_per_key(spark):
-    rows = spark.createDataFrame([("a", 2, "x"), ("a", 1, None), (None, 5, "y"), (None, 6, "z")], "key string, at int, value string")
+    values = [("a", 2, "x"), ("a", 1, None), (None, 5, "y"), (None, 6, "z")]
+    rows = spark.createDataFrame(values, "key string, at int, value string")
     assert values_of(first_per_key(rows, ["key"], ["at"]), "key", "value") == [(None, "y"), ("a", None)]
     assert values_of(last_per_key(rows, ["key"], ["at"]), "key", "value") == [(None, "z"), ("a", "x")]
 

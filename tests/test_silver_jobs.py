@@ -22,7 +22,8 @@ def store(warehouse, spec, *rows):
 
 
 def titled(spark, *rows):
-    return spark.createDataFrame([(number, *row) for number, row in enumerate(rows)], "id int, title string, category string")
+    numbered_rows = [(number, *row) for number, row in enumerate(rows)]
+    return spark.createDataFrame(numbered_rows, "id int, title string, category string")
 
 
 def test_replace_profiles_and_counts_each_rule(warehouse, caplog):
@@ -86,7 +87,8 @@ def test_typed_silver_keeps_the_other_columns(warehouse):
 
 
 def test_any_predictor_can_fill_silver(warehouse):
-    store(warehouse, SILVER, cleaned("CVE-1", description="!"), cleaned("CVE-2", predicted_category=""), cleaned("CVE-3"))
+    rows = cleaned("CVE-1", description="!"), cleaned("CVE-2", predicted_category=""), cleaned("CVE-3")
+    store(warehouse, SILVER, *rows)
     outcome = fill_predictions(
         warehouse, lambda cves: cves.selectExpr("cve_id", "title || description AS predicted_category"), RUN_TIME
     )
@@ -99,9 +101,10 @@ def test_any_predictor_can_fill_silver(warehouse):
 def test_a_stored_model_predicts_and_ties_go_to_the_first_class(spark, warehouse):
     examples = titled(spark, ("SQL in login", "Zeta"), ("XSS in search", "Alpha"))
     train_title_model(warehouse, classifier.labelled(examples), "id")
-    titles = titled(spark, *((title, None) for title in ("xss", "never seen", "sql xss", "the of a", None))).drop("category")
+    cases = {"xss": "Alpha", "never seen": "Zeta", "sql xss": "Zeta", "the of a": "Unknown", None: "Unknown"}
+    titles = titled(spark, *cases.items()).drop("category")
     predicted = classifier.predict(titles, warehouse.read(TITLE_MODEL), "id")
-    assert [name for _, name in values_of(predicted, "id", "predicted_category")] == ["Alpha", "Zeta", "Zeta", "Unknown", "Unknown"]
+    assert values_of(predicted, "id", "predicted_category") == list(enumerate(cases.values()))
 
 
 def test_a_class_without_tokens_can_win(spark, warehouse):

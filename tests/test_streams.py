@@ -84,7 +84,9 @@ STATED_STREAMS = {
     "stream_records_to_silver": (records.ingest, schemas.SCRAPED_RECORDS, schemas.SILVER, []),
     "stream_drop_repeats": (records.drop_repeats, schemas.SCRAPED_RECORDS, schemas.DAILY_SIGHTINGS, []),
     "stream_latest_revision": (records.keep_latest_revisions, schemas.SCRAPED_RECORDS, schemas.LATEST_REVISIONS, []),
-    "stream_ingest_counters": (records.count_ingest, schemas.SCRAPED_RECORDS, schemas.INGEST_COUNTERS, [schemas.BRONZE]),
+    "stream_ingest_counters": (
+        records.count_ingest, schemas.SCRAPED_RECORDS, schemas.INGEST_COUNTERS, [schemas.BRONZE],
+    ),
     "stream_publication_trends": (silver.track_publications, schemas.SILVER, schemas.PUBLICATION_TRENDS, []),
     "stream_critical_alerts": (
         partial(alerts.alert_vendors, today=SNAPSHOT_DAY), schemas.FACTS, schemas.CRITICAL_ALERTS, schemas.GOLD_TABLES,
@@ -111,14 +113,17 @@ def test_vendor_ids_stay_and_totals_equal_a_rebuild(odd_snapshot, warehouse, fee
     vendors = warehouse.read(schemas.VENDOR_TOTALS)
     assert set(early_ids) <= set(values_of(vendors, "vendor_key", "vendor_id"))
     assert values_of(vendors, "vendor_id") == list(range(1, vendors.count() + 1))
-    rebuilt = f"SELECT lower(vendor_name) AS vendor_key, * EXCLUDE (vendor_id, vendor_name) FROM ({expected_sql('build_dim_vendor')})"
+    totals = "lower(vendor_name) AS vendor_key, * EXCLUDE (vendor_id, vendor_name)"
+    rebuilt = f"SELECT {totals} FROM ({expected_sql('build_dim_vendor')})"
     assert_same_rows(vendors.drop("vendor_id"), run_sql(odd_snapshot, rebuilt).to_pylist())
 
 
 def test_polling_in_batches_builds_the_same_gold(spark, odd_snapshot, tmp_path, feed, run_with_stops):
     stored = Snapshot(spark, odd_snapshot)
     start = partial(poll.follow_searches, stored_pages=lambda: stored.read(schemas.SITE_PAGES))
-    at_once, batched = (Warehouse(spark, str(tmp_path / name), odd_snapshot, [schemas.BRONZE]).create() for name in "ab")
+    at_once, batched = (
+        Warehouse(spark, str(tmp_path / name), odd_snapshot, [schemas.BRONZE]).create() for name in "ab"
+    )
     start(stored.stream(schemas.SITE_PAGES), warehouse=at_once).awaitTermination()
     source = feed(schemas.SITE_PAGES)
     source.run(start, batched, 0)
@@ -126,8 +131,11 @@ def test_polling_in_batches_builds_the_same_gold(spark, odd_snapshot, tmp_path,
     run_with_stops(source, start, batched, schemas.BRIDGE)
 
     def contents(gold):
-        links = gold.links(gold.cves).selectExpr("cve_id", "lower(vendor_name) AS vendor", "lower(product_name) AS product")
-        return gold.cves.select("cve_id", "title"), links, gold.facts.join(gold.sources, "source_id").select("cve_id", "source_name", "cvss_vector")
+        return (
+            gold.cves.select("cve_id", "title"),
+            gold.links(gold.cves).selectExpr("cve_id", "lower(vendor_name)", "lower(product_name)"),
+            gold.facts.join(gold.sources, "source_id").select("cve_id", "source_name", "cvss_vector"),
+        )
 
     for found, expected in zip(contents(Gold(batched.read)), contents(Gold(at_once.read))):
         assert_same_rows(found, expected)
@@ -145,6 +153,7 @@ def test_only_changed_revisions_are_stamped_again(spark, warehouse, tmp_path):
     stamps = []
     for rows in ([first_a, first_b], [newer_a, older_b, first_b]):
         write_rows(tmp_path, schemas.SCRAPED_RECORDS, rows)
-        records.keep_latest_revisions(Snapshot(spark, str(tmp_path)).stream(schemas.SCRAPED_RECORDS), warehouse).awaitTermination()
+        arriving = Snapshot(spark, str(tmp_path)).stream(schemas.SCRAPED_RECORDS)
+        records.keep_latest_revisions(arriving, warehouse).awaitTermination()
         stamps.append(dict(values_of(warehouse.read(schemas.LATEST_REVISIONS), "cve_id", "updated_at")))
     assert stamps[1]["A"] > stamps[0]["A"] and stamps[1]["B"] == stamps[0]["B"]

@@ -63,13 +63,15 @@ def test_a_copy_never_touches_its_base(spark, tmp_path):
 
 
 def test_a_copy_splits_the_facts_by_family(spark, small_snapshot, tmp_path):
-    assert_same_rows(Warehouse(spark, str(tmp_path), small_snapshot).read(FACTS), Snapshot(spark, small_snapshot).read(FACTS))
+    copy = Warehouse(spark, str(tmp_path), small_snapshot)
+    assert_same_rows(copy.read(FACTS), Snapshot(spark, small_snapshot).read(FACTS))
 
 
 @pytest.mark.parametrize("store", [Snapshot, lambda spark, folder: Warehouse(spark, f"{folder}/copy", folder)])
 def test_missing_tables_and_columns_are_named(spark, tmp_path, store):
     sources(spark, 1).write.parquet(str(tmp_path / "dim_cvss_source.parquet"))
-    with pytest.raises(SchemaError, match="dim_cvss_source lacks the columns source_name, created_at.*dim_vendor is missing"):
+    problems = "dim_cvss_source lacks the columns source_name, created_at.*dim_vendor is missing"
+    with pytest.raises(SchemaError, match=problems):
         take_inventory(store(spark, str(tmp_path)), [DIM_SOURCE, DIM_VENDOR])
 
 
