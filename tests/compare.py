@@ -43,9 +43,8 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     assert len(found) == len(wanted)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """The same columns, in order and type, and the same rows."""
-    found = actual.toArrow()
     assert _layout(found) == _layout(expected)
     assert_same_rows(found.to_pylist(), expected.to_pylist())
 

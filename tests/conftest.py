@@ -38,14 +38,26 @@ def odd_snapshot(tmp_path_factory):
     return write_odd_snapshot(tmp_path_factory.mktemp("odd"))
 
 
-@pytest.fixture(params=["ordinary", "odd"])
-def snapshot(request, settings):
-    """Ordinary tables in an ordinary session, then odd ones in a session unlike the library's own."""
+@pytest.fixture(scope="session", params=["ordinary", "odd"])
+def session_and_snapshot(request, spark):
+    """Ordinary tables in an ordinary session, then odd ones with no broadcasts and a zone that isn't UTC."""
     if request.param == "ordinary":
-        return request.getfixturevalue("medium_snapshot")
-    request.getfixturevalue("no_broadcast")
-    settings({"spark.sql.session.timeZone": "America/New_York"})
-    return request.getfixturevalue("odd_snapshot")
+        return spark, request.getfixturevalue("medium_snapshot")
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    return session, request.getfixturevalue("odd_snapshot")
+
+
+@pytest.fixture(scope="session")
+def snapshot(session_and_snapshot):
+    return session_and_snapshot[1]
+
+
+@pytest.fixture(scope="session")
+def run(session_and_snapshot):
+    """Calls a query on `snapshot`."""
+    return lambda query, *arguments: query(*session_and_snapshot, *arguments)
 
 
 @pytest.fixture

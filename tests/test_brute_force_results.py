@@ -52,12 +52,12 @@ def term_places(snapshot):
     return places
 
 
-def test_feed_archives_to_id_list(spark, snapshot):
+def test_feed_archives_to_id_list(run, snapshot):
     expected = [row | {"url": f"{brute_force.SITE}/vuln/detail/{row['cve_id']}"} for row in first_feed_rows(snapshot)]
-    assert_same_rows(landing.feed_archives_to_id_list(spark, snapshot), without(expected, "year"))
+    assert_same_rows(run(landing.feed_archives_to_id_list), without(expected, "year"))
 
 
-def test_feed_year_report(spark, snapshot):
+def test_feed_year_report(run, snapshot):
     files, first_seen = defaultdict(list), Counter(row["year"] for row in first_feed_rows(snapshot))
     for _, year, rows in brute_force.feed_files(snapshot):
         files[year].append(rows)
@@ -68,79 +68,79 @@ def test_feed_year_report(spark, snapshot):
         )
         for year in range(2002, 2026)
     ]
-    assert_same_rows(landing.feed_year_report(spark, snapshot), expected)
+    assert_same_rows(run(landing.feed_year_report), expected)
 
 
-def test_feed_oldest_cves(spark, snapshot):
+def test_feed_oldest_cves(run, snapshot):
     dated = [row | {"published": brute_force.timestamp(row["published"])} for row in first_feed_rows(snapshot)]
     oldest = sorted(dated, key=lambda row: (row["published"] or datetime.max, row["cve_id"]))[:5]
     expected = [row | {"age_rank": rank} for rank, row in enumerate(oldest, 1)]
-    assert_same_rows(landing.feed_oldest_cves(spark, snapshot), without(expected, "year", "last_modified"))
+    assert_same_rows(run(landing.feed_oldest_cves), without(expected, "year", "last_modified"))
 
 
-def test_feed_unreadable_archives(spark, snapshot):
+def test_feed_unreadable_archives(run, snapshot):
     expected = [(name, year) for name, year, rows in brute_force.feed_files(snapshot) if rows is None]
-    assert values_of(landing.feed_unreadable_archives(spark, snapshot), "file_name", "feed_year") == expected
+    assert values_of(run(landing.feed_unreadable_archives), "file_name", "feed_year") == expected
 
 
-def test_search_result_links(spark, snapshot):
-    assert_same_rows(landing.search_result_links(spark, snapshot), list(brute_force.search_results(snapshot)))
+def test_search_result_links(run, snapshot):
+    assert_same_rows(run(landing.search_result_links), list(brute_force.search_results(snapshot)))
 
 
-def test_page_record_fields(spark, snapshot):
+def test_page_record_fields(run, snapshot):
     expected = [brute_force.page_fields(page) for page in brute_force.pages(snapshot, "detail")]
-    assert_same_rows(landing.page_record_fields(spark, snapshot), expected)
+    assert_same_rows(run(landing.page_record_fields), expected)
 
 
-def test_page_cvss_entries(spark, snapshot):
+def test_page_cvss_entries(run, snapshot):
     expected = [
         rating | dict(fetch_id=page["fetch_id"], entry_position=position, cvss_version=rating["version"])
         for page in brute_force.pages(snapshot, "detail")
         for position, rating in enumerate(brute_force.page_ratings(page), 1)
     ]
-    assert_same_rows(landing.page_cvss_entries(spark, snapshot), without(expected, "version"))
+    assert_same_rows(run(landing.page_cvss_entries), without(expected, "version"))
 
 
-def test_page_affected_products(spark, snapshot):
+def test_page_affected_products(run, snapshot):
     expected = [
         product | dict(fetch_id=page["fetch_id"], entry_position=position, entry_id=product["id"])
         for page in brute_force.pages(snapshot, "detail")
         for position, product in enumerate(brute_force.page_products(page), 1)
     ]
-    assert_same_rows(landing.page_affected_products(spark, snapshot), without(expected, "id"))
+    assert_same_rows(run(landing.page_affected_products), without(expected, "id"))
 
 
-def test_page_masked_addresses(spark, snapshot):
+def test_page_masked_addresses(run, snapshot):
     fetches = defaultdict(list)
     for page in brute_force.pages(snapshot, "detail"):
         for address in brute_force.masked_addresses(page["tree"]):
             fetches[address].append(page["fetch_id"])
     expected = [dict(address=name, occurrences=len(ids), page_count=len(set(ids))) for name, ids in fetches.items()]
-    assert_same_rows(landing.page_masked_addresses(spark, snapshot), expected)
+    assert_same_rows(run(landing.page_masked_addresses), expected)
 
 
-def test_load_records_to_bronze(spark, snapshot):
+def test_load_records_to_bronze(run, snapshot):
     records = sorted(read_rows(snapshot, schemas.SCRAPED_RECORDS), key=lambda record: record["record_id"])
     expected = brute_force.inserted_into_bronze(snapshot, records)
-    found = rows_of(bronze.load_records_to_bronze(spark, snapshot))
+    found = rows_of(run(bronze.load_records_to_bronze))
     for name in JSON_COLUMNS:
         found = [row | {name: json.dumps(json.loads(row[name] or "null"), sort_keys=True)} for row in found]
         expected = [row | {name: json.dumps(row[name], sort_keys=True)} for row in expected]
     assert_same_rows(found, expected)
 
 
-def test_restore_bronze_from_csv(spark, snapshot):
+def test_restore_bronze_from_csv(run, snapshot):
     expected = brute_force.inserted_into_bronze(snapshot, brute_force.backup_records(snapshot))
-    assert_same_rows(bronze.restore_bronze_from_csv(spark, snapshot), without(expected, *JSON_COLUMNS))
+    assert_same_rows(run(bronze.restore_bronze_from_csv), without(expected, *JSON_COLUMNS))
 
 
-def test_backfill_pages_to_bronze(spark, snapshot):
+def test_backfill_pages_to_bronze(run, snapshot):
     expected = backfilled(snapshot, schemas.BRONZE)
     assert expected
-    assert_same_rows(bronze.backfill_pages_to_bronze(spark, snapshot), without(expected, *JSON_COLUMNS))
+    assert_same_rows(run(bronze.backfill_pages_to_bronze), without(expected, *JSON_COLUMNS))
 
 
-def test_backfill_pages_to_silver(spark, snapshot):
+def test_backfill_pages_to_silver(run, snapshot):
     stored = brute_force.ids_of(snapshot, schemas.SILVER)
     expected = [
         row
@@ -150,10 +150,10 @@ def test_backfill_pages_to_silver(spark, snapshot):
         if brute_force.reaches_silver(row) and row["cve_id"] not in stored
     ]
     assert expected
-    assert_same_rows(silver.backfill_pages_to_silver(spark, snapshot), without(expected, *JSON_COLUMNS))
+    assert_same_rows(run(silver.backfill_pages_to_silver), without(expected, *JSON_COLUMNS))
 
 
-def test_live_poll_to_gold(spark, snapshot):
+def test_live_poll_to_gold(run, snapshot):
     known, stored_pages = brute_force.ids_of(snapshot, schemas.BRONZE), brute_force.first_pages(snapshot)
     urls = [result["url"] for result in brute_force.search_results(snapshot) if result["cve_id"] not in known]
     records = (brute_force.page_record(stored_pages[url]) for url in urls if url in stored_pages)
@@ -171,12 +171,12 @@ def test_live_poll_to_gold(spark, snapshot):
             )
         )
     assert {row["in_gold"] for row in expected} == {True, False}
-    assert_same_rows(streams.live_poll_to_gold(spark, snapshot), expected)
+    assert_same_rows(run(streams.live_poll_to_gold), expected)
 
 
-def test_recover_fuzzy_dates_keeps_every_known_spelling(spark, snapshot):
+def test_recover_fuzzy_dates_keeps_every_known_spelling(run, snapshot):
     free_forms = {"7 May 2020": datetime(2020, 5, 7), "May 1, 2020, 13 p.m.": datetime(2020, 5, 1, 13)}
-    rows = rows_of(bronze.recover_fuzzy_dates(spark, snapshot))
+    rows = rows_of(run(bronze.recover_fuzzy_dates))
     assert len(rows) == 2 * len({record["record_id"] for record in read_rows(snapshot, schemas.SCRAPED_RECORDS)})
     for row in rows:
         known = brute_force.timestamp(row["date_text"])
@@ -184,15 +184,15 @@ def test_recover_fuzzy_dates_keeps_every_known_spelling(spark, snapshot):
         assert row["parsed_at"] == free_forms.get(row["date_text"], known)
 
 
-def test_description_full_text_index(spark, snapshot):
+def test_description_full_text_index(run, snapshot):
     expected = [
         dict(term=term, cve_id=cve_id, occurrences=len(places), first_position=places[0])
         for (term, cve_id), places in term_places(snapshot).items()
     ]
-    assert_same_rows(bronze.description_full_text_index(spark, snapshot), expected)
+    assert_same_rows(run(bronze.description_full_text_index), expected)
 
 
-def test_description_index_search(spark, snapshot):
+def test_description_index_search(run, snapshot):
     searches = {"the overflowing heaps": {"heap", "overflow"}, "Sessions": {"session"}, "of the": set()}
     postings = defaultdict(dict)
     for (term, cve_id), places in term_places(snapshot).items():
@@ -204,12 +204,12 @@ def test_description_index_search(spark, snapshot):
         if terms <= places.keys() and (hits := [place for term in terms for place in places[term]])
     ]
     assert expected
-    assert_same_rows(bronze.description_index_search(spark, snapshot, list(searches)), expected)
+    assert_same_rows(run(bronze.description_index_search, list(searches)), expected)
 
 
-def test_prediction_quality_report(spark, snapshot):
+def test_prediction_quality_report(run, snapshot):
     (stats,) = run_sql(snapshot, expected_sql("prediction_stats")).to_pylist()
-    lines = rows_of(silver.prediction_quality_report(spark, snapshot))
+    lines = rows_of(run(silver.prediction_quality_report))
     assert all(line["description"] for line in lines)
     assert {line["metric"]: line["metric_value"] for line in lines} == {
         "Total CVEs": stats["total_cves"],
@@ -220,8 +220,8 @@ def test_prediction_quality_report(spark, snapshot):
     }
 
 
-def test_cvss_vector_columns(spark, snapshot):
-    wide = gold.cvss_vector_columns(spark, snapshot)
+def test_cvss_vector_columns(run, snapshot):
+    wide = run(gold.cvss_vector_columns)
     names = wide.columns[3:]
     listed = wide.unpivot(["cve_id", "entry_position"], names, "metric_name", "metric_value").dropna()
     expected = run_sql(snapshot, expected_sql("cvss_vector_metrics")).to_pylist()
@@ -229,8 +229,8 @@ def test_cvss_vector_columns(spark, snapshot):
     assert_same_rows(listed, [row for row in expected if row["metric_name"] in names])
 
 
-def test_extend_product_dimension(spark, snapshot):
-    rows = rows_of(gold.extend_product_dimension(spark, snapshot))
+def test_extend_product_dimension(run, snapshot):
+    rows = rows_of(run(gold.extend_product_dimension))
     expected = """
         SELECT DISTINCT vendor_key, product_key,
             (SELECT min(vendor_id) FROM stored_vendors WHERE vendor_key = entry.vendor_key) AS stored_vendor_id,
@@ -249,24 +249,24 @@ def test_extend_product_dimension(spark, snapshot):
         assert min(new)[0] > max(row[id_column] for row in read_rows(snapshot, spec))
 
 
-def test_stream_vendor_dimension(spark, snapshot):
-    rows = rows_of(streams.stream_vendor_dimension(spark, snapshot))
+def test_stream_vendor_dimension(run, snapshot):
+    rows = rows_of(run(streams.stream_vendor_dimension))
     rebuilt = run_sql(snapshot, expected_sql("build_dim_vendor")).to_pylist()
     expected = [row | {"vendor_key": row["vendor_name"].lower()} for row in rebuilt]
     assert_same_rows(without(rows, "vendor_id"), without(expected, "vendor_id", "vendor_name"))
     assert sorted(row["vendor_id"] for row in rows) == list(range(1, len(rows) + 1))
 
 
-def test_publish_bi_views(spark, snapshot):
+def test_publish_bi_views(run, snapshot):
     views = {name: run_sql(snapshot, expected_sql(name)) for name in GOLD_VIEWS}
     expected = [
         dict(view_name=name, row_count=view.num_rows, column_count=view.num_columns) for name, view in views.items()
     ]
     assert len(expected) == 16
-    assert_same_rows(dashboards.publish_bi_views(spark, snapshot), expected)
+    assert_same_rows(run(dashboards.publish_bi_views), expected)
 
 
-def test_approx_monthly_coverage(spark, snapshot):
+def test_approx_monthly_coverage(run, snapshot):
     exact = """
         SELECT period, count(*) AS link_count, count(DISTINCT cve_id) AS cves, count(DISTINCT vendor_id) AS vendors,
             count(DISTINCT product_id) AS products
@@ -274,7 +274,7 @@ def test_approx_monthly_coverage(spark, snapshot):
             SELECT *, unnest([strftime(published_date, '%Y-%m'), strftime(published_date, '%Y'), 'all']) AS period
             FROM links JOIN dim_cve USING (cve_id) WHERE year(published_date) >= 2010)
         GROUP BY period"""
-    estimates = {row["period"]: row for row in rows_of(dashboards.approx_monthly_coverage(spark, snapshot))}
+    estimates = {row["period"]: row for row in rows_of(run(dashboards.approx_monthly_coverage))}
     for row in sql_rows(snapshot, exact):
         estimate = estimates.pop(row["period"])
         assert estimate["link_count"] == row["link_count"]
@@ -283,7 +283,7 @@ def test_approx_monthly_coverage(spark, snapshot):
     assert not estimates
 
 
-def test_vendor_shared_cve_groups(spark, snapshot):
+def test_vendor_shared_cve_groups(run, snapshot):
     vendors, links = read_rows(snapshot, schemas.DIM_VENDOR), sql_rows(snapshot, "SELECT cve_id, vendor_id FROM links")
     groups = {vendor["vendor_id"]: {vendor["vendor_id"]} for vendor in vendors}
     first_vendor = {}
@@ -299,11 +299,11 @@ def test_vendor_shared_cve_groups(spark, snapshot):
         for vendor in vendors
         for group in [groups[vendor["vendor_id"]]]
     ]
-    assert_same_rows(dashboards.vendor_shared_cve_groups(spark, snapshot), expected)
+    assert_same_rows(run(dashboards.vendor_shared_cve_groups), expected)
 
 
-def test_gold_key_constraints(spark, snapshot):
-    rows = rows_of(gold.gold_key_constraints(spark, snapshot))
+def test_gold_key_constraints(run, snapshot):
+    rows = rows_of(run(gold.gold_key_constraints))
     repeats = {
         ("dim_cvss_source", "repeated_source_name"): "source_name",
         ("dim_products", "repeated_vendor_id_product_name"): "vendor_id, product_name",

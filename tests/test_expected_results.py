@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cvelake.queries import all_queries
@@ -7,8 +9,20 @@ from cvelake.queries.expected import expected_sql, stated_queries
 from tests.compare import assert_same_table, run_sql
 
 
+@pytest.fixture(scope="module")
+def results(request, run):
+    """Runs the selected queries several at a time, since on small tables they mostly wait."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def fetch(name):
+        return run(all_queries()[name]).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(fetch, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_equals_its_statement(spark, snapshot, name):
+def test_query_equals_its_statement(results, snapshot, name):
     expected = run_sql(snapshot, expected_sql(name))
     assert expected.num_rows
-    assert_same_table(all_queries()[name](spark, snapshot), expected)
+    assert_same_table(results[name].result(), expected)
