@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame
 
 from cvelake.functions.sql import columns, literals, named
 from cvelake.functions.text import PLACEHOLDERS, trim, words
+from cvelake.operators.parallel import side_by_side
 from cvelake.operators.projection import with_total
 from cvelake.operators.sizing import spread
 from cvelake.operators.skew import salted_join
 from cvelake.operators.staging import stage, stage_table
 
 NO_PREDICTION = "Unknown"
+CLASSES_PER_BLOCK = 16
+
+# The two features that a title has besides its tokens, which never hold a `#`.
+_PRIOR, _LENGTH = "#prior", "#length"
 
 # Words too common in vulnerability titles to tell categories apart.
 STOP_WORDS = """
@@ -82,31 +87,26 @@ def train(examples: DataFrame, key: str) -> DataFrame:
 def predict(titled: DataFrame, model: DataFrame, key: str) -> DataFrame:
     """Replace `title` with `predicted_category` and `log_score`; `key` must be unique in `titled`.
 
-    A class starts from the score it would have if all tokens were unseen, and each token that it
-    has seen raises that. So the winner has either seen one of the title's tokens or has the best
-    start, and titles need not be paired with every class.
+    A class's score is linear in the title's features, so it is a join with the weights and a sum.
+    Classes are summed a block at a time, as columns, which keeps that join near one row per token.
     """
     carried = [name for name in titled.columns if name != "title"]
-    classes = model.selectExpr("*", "ln(class_tokens + vocabulary_size) AS token_cost")
-    tokenised = with_tokens(spread(titled, key))
-    titles = tokenised.selectExpr(*carried, "size(tokens) AS length", "explode_outer(tokens) AS token")
-    seen = classes.selectExpr(
-        "token", "class_rank", "category", "log_prior", "token_cost", "ln(token_count + 1) AS gain"
-    )
-    matches = salted_join(titles, seen, "token", key, "left")
-    scores = matches.groupBy(*carried, "length", "class_rank", "category").agg(
-        *columns(score="max(log_prior - length * token_cost) + sum(gain)")
-    )
-    best_seen = scores.groupBy(*carried, "length").agg(
-        *columns(best_seen=f"max({_candidate('score', 'class_rank', 'category')})")
+    weights, names = side_by_side(
+        model.sparkSession,
+        lambda: stage_table(_weights(model)),
+        lambda: stage_table(model.selectExpr("class_rank", "category AS predicted_category").distinct()),
     )
-    start = _candidate("class.log_prior - length * class.token_cost", "class.class_rank", "class.category")
-    best = best_seen.withColumn("starters", _starters(classes).scalar()).selectExpr(
-        *carried, f"if(length > 0, greatest(best_seen, array_max(transform(starters, class -> {start}))), NULL) AS best"
+    features = f"if(size(tokens) > 0, concat(tokens, array('{_PRIOR}', '{_LENGTH}')), NULL)"
+    occurrences = with_tokens(spread(titled, key)).selectExpr(
+        *carried, "size(tokens) AS length", f"explode_outer({features}) AS feature"
     )
-    return best.selectExpr(
-        *carried, f"coalesce(best.category, '{NO_PREDICTION}') AS predicted_category", "best.score AS log_score"
+    weighted = salted_join(occurrences, weights, "feature", key, "left").selectExpr(
+        "*", f"if(feature = '{_LENGTH}', length, 1) AS times"
     )
+    sums = ", ".join(f"sum(times * weight_{slot})" for slot in range(CLASSES_PER_BLOCK))
+    blocks = weighted.groupBy(*carried, "block").agg(*columns(scores=f"array({sums})"))
+    winners = salted_join(_winners(blocks, carried), names, "class_rank", key, "left")
+    return winners.select(*carried, "predicted_category", "log_score").fillna(NO_PREDICTION, "predicted_category")
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
@@ -122,20 +122,34 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "try_divide(correct_rows, known_rows) AS accuracy")
 
 
-def _candidate(score: str, class_rank: str, category: str) -> str:
-    """Sorts by score, then by rank. Nine places count, so the order of summation can't break a tie."""
-    fields = named(level=f"rint(({score}) * 1e9)", seniority=f"-{class_rank}", category=category, score=score)
-    return f"struct({', '.join(fields)})"
+def _weights(model: DataFrame) -> DataFrame:
+    """One row per feature and block of classes, with a weight column for each class of the block.
+
+    Every token costs a class as much as an unseen one, and one that the class has seen gains some back.
+    """
+    gains = model.selectExpr("class_rank", "token AS feature", "ln(token_count + 1) AS weight").dropna()
+    classes = model.selectExpr("class_rank", "log_prior", "-ln(class_tokens + vocabulary_size) AS unseen").distinct()
+    weights = gains.union(classes.selectExpr("class_rank", f"stack(2, '{_PRIOR}', log_prior, '{_LENGTH}', unseen)"))
+    slots = {
+        f"weight_{slot}": f"max(weight) FILTER (WHERE (class_rank - 1) % {CLASSES_PER_BLOCK} = {slot})"
+        for slot in range(CLASSES_PER_BLOCK)
+    }
+    block = columns(block=f"(class_rank - 1) div {CLASSES_PER_BLOCK}")
+    return weights.groupBy("feature", *block).agg(*columns(**slots))
 
 
-def _starters(classes: DataFrame) -> DataFrame:
-    """One array of the classes that can have the best start: of each size, that with the fewest tokens.
+def _winners(blocks: DataFrame, carried: list[str]) -> DataFrame:
+    """Each title's best class and its score; a tie goes to the lower `class_rank`.
 
-    The sizes differ and sum to at most the n examples, so there are under sqrt(2n) of them.
+    Scores are compared to nine places, so that the order of summation can't break a tie.
     """
-    fields = "class_tokens, class_rank, category, log_prior, token_cost"
-    distinct = classes.selectExpr("class_rows", f"struct({fields}) AS class").distinct()
-    return distinct.groupBy("class_rows").agg(*columns(starter="min(class)")).selectExpr("collect_list(starter)")
+    levels = blocks.selectExpr("*", "transform(scores, score -> rint(score * 1e9)) AS levels")
+    leaders = levels.selectExpr(
+        "*", *named(level="array_max(levels)", slot="int(array_position(levels, array_max(levels)))")
+    )
+    leader = f"struct(level, -(block * {CLASSES_PER_BLOCK} + slot) AS seniority, element_at(scores, slot) AS score)"
+    best = leaders.groupBy(*carried).agg(*columns(best=f"max({leader})"))
+    return best.selectExpr(*carried, "-best.seniority AS class_rank", "best.score AS log_score")
 
 
 def _is_label(text: str, ignored: Sequence[str], placeholders: Sequence[str]) -> str:

@@ -107,6 +107,15 @@ def test_a_stored_model_predicts_and_ties_go_to_the_first_class(spark, warehouse
     assert values_of(predicted, "id", "predicted_category") == list(enumerate(cases.values()))
 
 
+def test_classes_compete_across_blocks(spark, warehouse):
+    count = 2 * classifier.CLASSES_PER_BLOCK + 3
+    examples = titled(spark, *((f"word{number} group{number % 7}", f"Class {-number}") for number in range(count)))
+    model = train_title_model(warehouse, examples, "id").rows
+    cases = {f"word{number}": f"Class {-number}" for number in range(count)} | {"group5": "Class -5", "new": "Class 0"}
+    predicted = classifier.predict(titled(spark, *cases.items()).drop("category"), model, "id")
+    assert values_of(predicted, "id", "predicted_category") == list(enumerate(cases.values()))
+
+
 def test_a_class_without_tokens_can_win(spark, warehouse):
     model = train_title_model(warehouse, titled(spark, ("one two three", "Wordy"), (None, "Mute")), "id").rows
     assert values_of(model.where("category = 'Mute'"), "token", "token_count", "log_likelihood") == [(None, 0, None)]
