@@ -2,14 +2,15 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from cvelake.functions.sql import literal, literals
 from cvelake.operators.sizing import is_small, shuffle_partitions
 
 MOST_HOT_KEYS = 1000
-SALTS_PER_PARTITION = 4
+SALTS_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -29,14 +30,18 @@ class KeySkew:
         return not is_small(self.table)
 
     @cached_property
-    def hot(self) -> list:
-        """The keys that would fill half a shuffle partition, from one frequent-items sketch per core."""
+    def hot(self) -> dict[str | int | None, float]:
+        """The keys that would fill half a shuffle partition, with their share of the rows, largest first.
+
+        They come from frequent-items sketches, which decide only how the work is laid out.
+        """
         if not self.is_large:
-            return []
-        most = min(MOST_HOT_KEYS, 2 * shuffle_partitions(self.table))
-        keys = self.table.select(self.key).coalesce(self.table.sparkSession.sparkContext.defaultParallelism)
+            return {}
+        partitions = shuffle_partitions(self.table)
+        most = min(MOST_HOT_KEYS, 2 * partitions)
+        keys = self.table.select(self.key).coalesce(partitions)
         rows, frequent = keys.selectExpr("count(*)", f"approx_top_k({self.key}, {most}, {8 * most})").first()
-        return [value for value, count in frequent if count * most >= rows]
+        return {value: count / rows for value, count in frequent if count * most >= rows}
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Shuffle by the key once for all groupings and joins that follow, if no key is hot.
@@ -53,15 +58,21 @@ class KeySkew:
         """
         if not self.is_large or (how != "right" and is_small(other)) or not self.hot:
             return rows.join(other, self.key, how)
-        salts, on = SALTS_PER_PARTITION * shuffle_partitions(rows), [self.key, "_salt"]
-        is_hot = F.coalesce(F.col(self.key).isin([key for key in self.hot if key is not None]), F.lit(False))
-        salt = F.when(is_hot | F.isnull(self.key), F.pmod(F.xxhash64(spread_by or self.spread_by), F.lit(salts)))
-        salted = rows.withColumn("_salt", salt.otherwise(0).cast("int"))
-        repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+        key, on, salts = self.key, [self.key, "_salt"], self._salts()
+        salted = rows.selectExpr("*", f"int(pmod(xxhash64({spread_by or self.spread_by}), {salts})) AS _salt")
+        repeated = other.selectExpr("*", f"explode(sequence(0, if({key} IS NULL, 1, {salts}) - 1)) AS _salt")
         if how != "right":
             return salted.join(repeated, on, how).drop("_salt")
-        joined = salted.withColumn("_matched", F.lit(True)).join(repeated, on, how)
-        return joined.where(F.col("_matched").isNotNull() | ~is_hot).drop("_salt", "_matched")
+        # A hot key has partners under some salt, so its unmatched repeats don't belong in the result.
+        joined = salted.selectExpr("*", "true AS _matched").join(repeated, on, how)
+        return joined.where(f"_matched OR {key} IS NULL OR {salts} = 1").drop("_salt", "_matched")
+
+    def _salts(self) -> str:
+        """A row's number of salts: 1, or for a hot key in proportion to its share."""
+        in_all = SALTS_PER_PARTITION * shuffle_partitions(self.table)
+        counts = (f"WHEN {self.key} <=> {literal(key)} THEN {ceil(share * in_all)}" for key, share in self.hot.items())
+        hot_keys = literals([key for key in self.hot if key is not None] or [None])
+        return f"CASE WHEN {self.key} NOT IN ({hot_keys}) THEN 1 {' '.join(counts)} ELSE 1 END"
 
 
 def salted_join(crowded: DataFrame, other: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

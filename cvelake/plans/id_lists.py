@@ -71,9 +71,9 @@ def pending_ids(ids: DataFrame, *layers: DataFrame) -> DataFrame:
     checked against the known ones among the hot ids, of which there are at most `MOST_HOT_KEYS`.
     """
     listed, known = listed_ids(ids), reduce(DataFrame.union, (layer.select("cve_id") for layer in layers))
-    hot = [] if is_small(known) else KeySkew(listed, "cve_id", "url").hot
+    hot = {} if is_small(known) else KeySkew(listed, "cve_id", "url").hot
     if not hot:
         return listed.join(known, "cve_id", "left_anti")
-    is_hot = F.col("cve_id").isin(hot)
+    is_hot = F.col("cve_id").isin(list(hot))
     copies = listed.where(is_hot).join(F.broadcast(known.where(is_hot).distinct()), "cve_id", "left_anti")
     return listed.where(~is_hot).join(known, "cve_id", "left_anti").union(copies)

@@ -37,7 +37,10 @@ def drop_repeats(records: DataFrame, warehouse: Warehouse, every: str | None = N
     table, key = warehouse[DAILY_SIGHTINGS], ["cve_id", "scrape_day"]
 
     def handle(batch: DataFrame, tag: str) -> None:
-        table.append(unknown_rows(first_per_key(batch, key, ["record_id"]), table.read(), key), tag)
+        # File statistics let the scan skip all loads from before the batch's earliest day.
+        (earliest,) = batch.selectExpr("min(scrape_day)").first()
+        passed = table.read().where(f"scrape_day >= {literal(earliest)}")
+        table.append(unknown_rows(first_per_key(batch, key, ["record_id"]), passed, key), tag)
 
     sightings = identified(records).selectExpr("*", "date(scraped_at) AS scrape_day")
     return follow(DAILY_SIGHTINGS.conform(sightings), warehouse, "drop_repeats", handle, every)

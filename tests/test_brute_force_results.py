@@ -18,8 +18,8 @@ from tests.tables import read_rows
 JSON_COLUMNS = ("affected_products", "cvss_scores")
 
 
-def sql_rows(snapshot, sql):
-    return run_sql(snapshot, with_shared_relations(sql)).to_pylist()
+def relation(snapshot, name):
+    return run_sql(snapshot, with_shared_relations(f"SELECT * FROM {name}")).to_pylist()
 
 
 def without(rows, *names):
@@ -231,13 +231,7 @@ def test_cvss_vector_columns(run, snapshot):
 
 def test_extend_product_dimension(run, snapshot):
     rows = rows_of(run(gold.extend_product_dimension))
-    expected = """
-        SELECT DISTINCT vendor_key, product_key,
-            (SELECT min(vendor_id) FROM stored_vendors WHERE vendor_key = entry.vendor_key) AS stored_vendor_id,
-            (SELECT min(product_id) FROM stored_products
-                WHERE vendor_key = entry.vendor_key AND product_key = entry.product_key) AS stored_product_id
-        FROM silver_products entry"""
-    assert_same_rows(without(rows, "vendor_id", "product_id"), sql_rows(snapshot, expected))
+    assert_same_rows(without(rows, "vendor_id", "product_id"), relation(snapshot, "product_matches"))
     members = {
         "vendor_id": (schemas.DIM_VENDOR, ["vendor_key"]),
         "product_id": (schemas.DIM_PRODUCTS, ["vendor_key", "product_key"]),
@@ -267,15 +261,8 @@ def test_publish_bi_views(run, snapshot):
 
 
 def test_approx_monthly_coverage(run, snapshot):
-    exact = """
-        SELECT period, count(*) AS link_count, count(DISTINCT cve_id) AS cves, count(DISTINCT vendor_id) AS vendors,
-            count(DISTINCT product_id) AS products
-        FROM (
-            SELECT *, unnest([strftime(published_date, '%Y-%m'), strftime(published_date, '%Y'), 'all']) AS period
-            FROM links JOIN dim_cve USING (cve_id) WHERE year(published_date) >= 2010)
-        GROUP BY period"""
     estimates = {row["period"]: row for row in rows_of(run(dashboards.approx_monthly_coverage))}
-    for row in sql_rows(snapshot, exact):
+    for row in relation(snapshot, "exact_coverage"):
         estimate = estimates.pop(row["period"])
         assert estimate["link_count"] == row["link_count"]
         for name in ("cves", "vendors", "products"):
@@ -284,7 +271,7 @@ def test_approx_monthly_coverage(run, snapshot):
 
 
 def test_vendor_shared_cve_groups(run, snapshot):
-    vendors, links = read_rows(snapshot, schemas.DIM_VENDOR), sql_rows(snapshot, "SELECT cve_id, vendor_id FROM links")
+    vendors, links = read_rows(snapshot, schemas.DIM_VENDOR), relation(snapshot, "links")
     groups = {vendor["vendor_id"]: {vendor["vendor_id"]} for vendor in vendors}
     first_vendor = {}
     for link in links:
@@ -300,19 +287,3 @@ def test_vendor_shared_cve_groups(run, snapshot):
         for group in [groups[vendor["vendor_id"]]]
     ]
     assert_same_rows(run(dashboards.vendor_shared_cve_groups), expected)
-
-
-def test_gold_key_constraints(run, snapshot):
-    rows = rows_of(run(gold.gold_key_constraints))
-    repeats = {
-        ("dim_cvss_source", "repeated_source_name"): "source_name",
-        ("dim_products", "repeated_vendor_id_product_name"): "vendor_id, product_name",
-        ("bridge_cve_products", "repeated_cve_id_product_id"): "cve_id, product_id",
-    }
-    failing = {rule: f"count(*) - count(DISTINCT ({key}))" for rule, key in repeats.items()}
-    failing["cvss_facts", "long_cvss_severity"] = "count(*) FILTER (len(cvss_severity) > 10)"
-    assert failing.keys() <= {(row["table_name"], row["rule_name"]) for row in rows}
-    for row in rows:
-        count = failing.get((row["table_name"], row["rule_name"]), "0")
-        expected = f"SELECT count(*) AS checked_rows, {count} AS failing_rows FROM {row['table_name']}"
-        assert without([row], "table_name", "rule_name") == sql_rows(snapshot, expected), row

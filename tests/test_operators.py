@@ -56,10 +56,10 @@ def test_stored_members_keep_their_lowest_id(spark, many_partitions):
 
 
 def test_hot_keys_are_sought_only_in_large_tables(crowded, settings):
-    assert KeySkew(crowded, "key", "id").hot == []
+    assert KeySkew(crowded, "key", "id").hot == {}
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert set(KeySkew(crowded, "key", "id").hot) == {0, None}
-    assert KeySkew(crowded, "id", "key").hot == KeySkew(crowded.where("id < 0"), "key", "id").hot == []
+    assert KeySkew(crowded, "id", "key").hot == KeySkew(crowded.where("id < 0"), "key", "id").hot == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
