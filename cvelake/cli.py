@@ -4,8 +4,9 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cvelake import schemas
 from cvelake.defaults import FEED_YEARS, PRIMARY_SOURCE, SITE_URL, SLICE_YEARS, utc_now
@@ -47,7 +48,6 @@ STREAMS = {
 
 parser = argparse.ArgumentParser(prog="cvelake", description="Load and query a warehouse of software vulnerabilities.")
 parser.add_argument("--warehouse", dest="root", help="the folder of the warehouse")
-parser.add_argument("--base", help="a snapshot that the warehouse starts from; it is never written")
 parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
 parser.add_argument("--output", help="write a resulting table to this new Parquet folder instead of printing it")
 parser.add_argument("--rows", type=int, default=40, help="how many rows to print")
@@ -55,13 +55,17 @@ _commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
 
 class Options(argparse.Namespace):
-    """The parsed arguments, with the session as `spark`."""
+    """The parsed arguments, and what they open."""
 
-    @property
+    @cached_property
+    def spark(self) -> SparkSession:
+        return build_session(self.master)
+
+    @cached_property
     def warehouse(self) -> Warehouse:
         if not self.root:
             parser.error("this command needs --warehouse")
-        return Warehouse(self.spark, self.root, self.base)
+        return Warehouse(self.spark, self.root)
 
     def landed(self, spec: schemas.TableSpec) -> DataFrame:
         return Snapshot(self.spark, self.landing).read(spec)
@@ -74,7 +78,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments, Options())
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cvelake").setLevel(logging.INFO)
-    options.spark = build_session(options.master)
     try:
         result = options.run(options)
     except (NoDataError, SchemaError) as error:
@@ -123,8 +126,7 @@ _PACE = (
 @_command("queries")
 def _list_queries(options: Options) -> None:
     """List the queries that run on a snapshot."""
-    for name, query in all_queries().items():
-        print(f"{name}: {query.__doc__}")
+    print("\n".join(f"{name}: {query.__doc__}" for name, query in all_queries().items()))
 
 
 @_command(
@@ -143,6 +145,12 @@ def _init(options: Options) -> None:
     options.warehouse.create()
 
 
+@_command("import", _argument("snapshot", "a snapshot with the tables of all three layers"))
+def _import(options: Options) -> None:
+    """Replace bronze, silver and gold with the tables of a snapshot."""
+    options.warehouse.import_snapshot(options.snapshot)
+
+
 @_command(
     "feeds",
     _argument("archives", "the folder of zipped feeds"),

@@ -1,16 +1,18 @@
 """Joins and shuffles in which one key may hold a large share of the rows."""
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
 from math import ceil
 
 from pyspark.sql import DataFrame
 
-from cvelake.functions.sql import literal, literals
+from cvelake.functions.sql import columns, literal, literals
 from cvelake.operators.sizing import is_small, shuffle_partitions
 
 MOST_HOT_KEYS = 1000
 SALTS_PER_PARTITION = 16
+SKETCH_GROUPS = 32
 
 
 @dataclass(frozen=True)
@@ -33,15 +35,22 @@ class KeySkew:
     def hot(self) -> dict[str | int | None, float]:
         """The keys that would fill half a shuffle partition, with their share of the rows, largest first.
 
-        They come from frequent-items sketches, which decide only how the work is laid out.
+        Each task sketches its frequent keys, and the sketches merge into `SKETCH_GROUPS` short lists.
+        The shares are estimates; one that is off changes how the work is laid out, never a result.
         """
         if not self.is_large:
             return {}
         partitions = shuffle_partitions(self.table)
         most = min(MOST_HOT_KEYS, 2 * partitions)
         keys = self.table.select(self.key).coalesce(partitions)
-        rows, frequent = keys.selectExpr("count(*)", f"approx_top_k({self.key}, {most}, {8 * most})").first()
-        return {value: count / rows for value, count in frequent if count * most >= rows}
+        groups = keys.groupBy(*columns(sketch=f"spark_partition_id() % {SKETCH_GROUPS}")).agg(
+            *columns(rows="count(*)", frequent=f"approx_top_k({self.key}, {2 * most}, {8 * most})")
+        )
+        rows, counts = 0, Counter()
+        for group in groups.collect():
+            rows += group.rows
+            counts.update(dict(group.frequent))
+        return {value: count / rows for value, count in counts.most_common(most) if count * most >= rows}
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Shuffle by the key once for all groupings and joins that follow, if no key is hot.

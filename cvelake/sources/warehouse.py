@@ -11,6 +11,7 @@ from cvelake.functions.cvss import PIECES, base_metrics, in_family
 from cvelake.functions.sql import named
 from cvelake.operators.keys import last_per_key
 from cvelake.operators.parallel import side_by_side
+from cvelake.operators.staging import scratch_folder
 from cvelake.schemas import DIM_CVE, FACTS, FAMILY_FACTS, WAREHOUSE_TABLES, TableSpec, ddl
 from cvelake.sources.loads import Load, LoadFolder
 from cvelake.sources.snapshot import Snapshot
@@ -80,7 +81,10 @@ class Table:
         return self.write(frame, "replace").publish()
 
     def append(self, frame: DataFrame, tag: str | None = None) -> Written:
-        """Add rows. A `tag` is taken only once: repeating it returns the earlier write instead."""
+        """Add rows; under an `upsert_key` they take the place of stored rows with the same key.
+
+        A `tag` is taken only once: repeating it returns the earlier write instead.
+        """
         if tag is None:
             return self.write(frame, "append").publish()
         return self.tagged(tag) or self.write(frame, "append", tag).publish()
@@ -106,7 +110,8 @@ class Warehouse:
     """All tables under one root.
 
     With a `base` snapshot, the `copied` tables start as copies of the snapshot's. Its files are
-    read in place and never written, so taking a copy costs nothing.
+    read in place and never written, so taking a copy costs nothing; but the same `base` must be
+    given whenever that root is opened.
     """
 
     def __init__(
@@ -138,6 +143,14 @@ class Warehouse:
             self[spec].folder.create()
         return self
 
+    def import_snapshot(self, snapshot: str) -> None:
+        """Replace the tables of all layers with real copies of a snapshot's, which needn't be kept."""
+        source = Warehouse(self.spark, scratch_folder(self.spark), snapshot)
+        source.check(*WAREHOUSE_TABLES)
+        writes = [partial(self[spec].write, source.read(spec), "replace") for spec in WAREHOUSE_TABLES]
+        for written in side_by_side(self.spark, *writes):
+            written.publish()
+
     def check(self, *specs: TableSpec) -> None:
         """Raise `SchemaError`, naming every missing table and column."""
         unchecked = [spec for spec in specs if spec not in self._checked]

@@ -5,13 +5,16 @@ import json
 import pytest
 
 from cvelake.cli import main
-from cvelake.sources.csv_files import read_csv
-from tests.compare import values_of
+from cvelake.schemas import BRONZE, FACTS, ID_LIST
+from cvelake.sources.csv_files import read_csv, write_csv
+from cvelake.sources.snapshot import Snapshot
+from cvelake.sources.warehouse import Warehouse
+from tests.compare import assert_same_rows, values_of
 from tests.odd_tables import zipped
 
 
 @pytest.fixture
-def run(spark, tmp_path, capsys):
+def cli(spark, tmp_path, capsys):
     def command(*arguments):
         main(["--warehouse", str(tmp_path / "warehouse"), *map(str, arguments)])
         return capsys.readouterr().out
@@ -19,52 +22,61 @@ def run(spark, tmp_path, capsys):
     return command
 
 
-def test_from_records_to_reports(run, small_snapshot, tmp_path):
-    run("init")
-    run("backup", small_snapshot, tmp_path / "backup")
-    run("restore", tmp_path / "backup")
-    assert "distinct_categories" in run("profile")
-    run("silver", "--mode", "insert_only", "--limit", 30)
-    run("predict")
-    assert "bridge_cve_products" in run("gold")
-    assert "bi_vendor_risk" in run("publish", "--today", "2025-10-17")
+def test_from_records_to_reports(cli, small_snapshot, tmp_path):
+    cli("init")
+    cli("backup", small_snapshot, tmp_path / "backup")
+    cli("restore", tmp_path / "backup")
+    assert "distinct_categories" in cli("profile")
+    cli("silver", "--mode", "insert_only", "--limit", 30)
+    cli("predict")
+    assert "bridge_cve_products" in cli("gold")
+    assert "bi_vendor_risk" in cli("publish", "--today", "2025-10-17")
     over_both_layers = "SELECT prediction_rate FROM prediction_stats WHERE EXISTS (SELECT * FROM bi_vendor_risk)"
-    assert "100.0" in run("sql", over_both_layers)
-    assert "cvss_v4" in run("inventory")
-    assert "repeated_fact" in run("--rows", 99, "audit")
+    assert "100.0" in cli("sql", over_both_layers)
+    assert "cvss_v4" in cli("inventory")
+    assert "repeated_fact" in cli("--rows", 99, "audit")
 
 
-def test_streaming_indexing_and_searching(run, small_snapshot):
-    run("init")
-    run("stream", "ingest", small_snapshot)
-    run("load", small_snapshot)
-    run("compact", "cve_details")
-    run("index")
-    assert "CVE-" in run("search", "vulnerable")
+def test_streaming_indexing_and_searching(cli, small_snapshot):
+    cli("init")
+    cli("stream", "ingest", small_snapshot)
+    cli("load", small_snapshot)
+    cli("compact", "cve_details")
+    cli("index")
+    assert "CVE-" in cli("search", "vulnerable")
 
 
-def test_from_archives_to_a_backfill(run, spark, small_snapshot, tmp_path):
+def test_from_archives_to_a_year_slice(cli, spark, tmp_path):
     ids = [{"cve": {"id": f"CVE-{year}-1"}} for year in (2019, 2026)]
     (tmp_path / "feed-2026-1.json.zip").write_bytes(zipped({"a.json": json.dumps(ids)}))
-    run("feeds", tmp_path, tmp_path / "ids", "--years", "2026")
-    run("slice", tmp_path / "ids", tmp_path / "slice", "--years", "2025-2030")
+    cli("feeds", tmp_path, tmp_path / "ids", "--years", "2026")
+    cli("slice", tmp_path / "ids", tmp_path / "slice", "--years", "2025-2030")
     assert values_of(read_csv(spark, str(tmp_path / "slice")), "cve_id") == ["CVE-2026-1"]
-    run("--base", small_snapshot, "backfill", tmp_path / "slice", small_snapshot)
 
 
-def test_classifying_a_csv(run, tmp_path):
+def test_an_imported_snapshot_can_be_backfilled_and_polled(cli, spark, small_snapshot, tmp_path):
+    snapshot, warehouse = Snapshot(spark, small_snapshot), Warehouse(spark, str(tmp_path / "warehouse"))
+    cli("import", small_snapshot)
+    assert_same_rows(warehouse.read(FACTS), snapshot.read(FACTS))
+    write_csv(snapshot.read(ID_LIST), str(tmp_path / "ids"))
+    cli("backfill", tmp_path / "ids", small_snapshot)
+    cli("poll", small_snapshot)
+    assert set(values_of(warehouse.read(BRONZE), "loaded_by")) == {None, "backfill", "poll"}
+
+
+def test_classifying_a_csv(cli, tmp_path):
     lines = ["title,category", "SQL in login,Injection", "Stored XSS,Scripting", "the of,Unknown"]
     (tmp_path / "titles.csv").write_text("\n".join(lines))
-    assert "|3|2|2|1.0|" in run("classify", tmp_path / "titles.csv").replace(" ", "")
+    assert "|3|2|2|1.0|" in cli("classify", tmp_path / "titles.csv").replace(" ", "")
 
 
-def test_a_query_can_be_written_out(run, spark, small_snapshot, tmp_path):
-    assert "top_critical_cves: " in run("queries")
-    run("--output", tmp_path / "top", "query", "top_critical_cves", small_snapshot)
+def test_a_query_can_be_written_out(cli, spark, small_snapshot, tmp_path):
+    assert "top_critical_cves: " in cli("queries")
+    cli("--output", tmp_path / "top", "query", "top_critical_cves", small_snapshot)
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
 
 
-def test_a_missing_table_ends_with_a_message(run, capsys):
+def test_a_missing_table_ends_with_a_message(cli, capsys):
     with pytest.raises(SystemExit, match="1"):
-        run("silver")
+        cli("silver")
     assert "bronze table cve_details is missing" in capsys.readouterr().err

@@ -62,6 +62,11 @@ def test_hot_keys_are_sought_only_in_large_tables(crowded, settings):
     assert KeySkew(crowded, "id", "key").hot == KeySkew(crowded.where("id < 0"), "key", "id").hot == {}
 
 
+def test_hot_keys_are_found_when_sorted_together_among_empty_partitions(spark, no_broadcast, many_partitions):
+    lopsided = spark.range(8000, numPartitions=8).where("id < 3000").selectExpr("id", "greatest(id, 999) AS key")
+    assert KeySkew(lopsided, "key", "id").hot == {999: pytest.approx(1 / 3, abs=0.02)}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, crowded, no_broadcast, how):
     other = spark.range(900).selectExpr("nullif(id % 600 * 2, 4) AS key", "id AS other_id")
