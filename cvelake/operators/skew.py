@@ -1,8 +1,9 @@
 """Joins and shuffles in which one key may hold a large share of the rows."""
 
 from collections import Counter
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ MOST_HOT_KEYS = 1000
 SALTS_PER_PARTITION = 16
 SKETCH_GROUPS = 32
 
+_SALT = "_salt"
+
 
 @dataclass(frozen=True)
 class KeySkew:
@@ -62,28 +65,67 @@ class KeySkew:
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner", spread_by: str | None = None) -> DataFrame:
         """`rows.join(other, key, how)`, with each hot key split over many tasks unless `other` is broadcast.
 
-        `other` repeats its rows of the hot keys once per salt. `how` is inner, left, left_semi,
-        left_anti or right; for a right join, `rows` must still have every key of the table.
+        `other` repeats its rows of the hot keys once per salt. `how` is inner, left, left_semi or left_anti.
         """
-        if not self.is_large or (how != "right" and is_small(other)) or not self.hot:
+        if not self.is_large or is_small(other) or not self.hot:
             return rows.join(other, self.key, how)
-        key, on, salts = self.key, [self.key, "_salt"], self._salts()
-        salted = rows.selectExpr("*", f"int(pmod(xxhash64({spread_by or self.spread_by}), {salts})) AS _salt")
-        repeated = other.selectExpr("*", f"explode(sequence(0, if({key} IS NULL, 1, {salts}) - 1)) AS _salt")
-        if how != "right":
-            return salted.join(repeated, on, how).drop("_salt")
-        # A hot key has partners under some salt, so its unmatched repeats don't belong in the result.
-        joined = salted.selectExpr("*", "true AS _matched").join(repeated, on, how)
-        return joined.where(f"_matched OR {key} IS NULL OR {salts} = 1").drop("_salt", "_matched")
-
-    def _salts(self) -> str:
-        """A row's number of salts: 1, or for a hot key in proportion to its share."""
-        in_all = SALTS_PER_PARTITION * shuffle_partitions(self.table)
-        counts = (f"WHEN {self.key} <=> {literal(key)} THEN {ceil(share * in_all)}" for key, share in self.hot.items())
-        hot_keys = literals([key for key in self.hot if key is not None] or [None])
-        return f"CASE WHEN {self.key} NOT IN ({hot_keys}) THEN 1 {' '.join(counts)} ELSE 1 END"
+        split = _with_salt(rows, self.key, self.hot, self.hot, spread_by or self.spread_by)
+        return split.join(_with_salt(other, self.key, self.hot), [self.key, _SALT], how).drop(_SALT)
+
+    def join_skewed(self, rows: DataFrame, other: DataFrame, its_skew: "KeySkew", its_spread: str) -> DataFrame:
+        """An inner join in which `other` has hot keys too; each is split on the side where it is hotter."""
+        theirs = {key: share for key, share in its_skew.hot.items() if share > self.hot.get(key, 0)}
+        if not theirs:
+            return self.join(rows, other)
+        hot = self.hot | theirs
+        split = _with_salt(rows, self.key, hot, hot.keys() - theirs.keys(), self.spread_by)
+        return split.join(_with_salt(other, self.key, hot, theirs, its_spread), [self.key, _SALT]).drop(_SALT)
+
+    def combine(self, parents: DataFrame, parts: Mapping[str, DataFrame]) -> DataFrame:
+        """`parents` left-joined with each of some `parts` of the table, given under the name of their id column.
+
+        A hot key's largest part is split and its other parts are repeated, so its combinations are
+        spread evenly and every input is shuffled once.
+        """
+        largest = self._largest_parts(parts) if self.hot else {}
+        if not largest:
+            return reduce(lambda rows, part: rows.join(part, self.key, "left"), parts.values(), parents)
+        hot = {key: self.hot[key] for key in largest}
+        rows = _with_salt(parents, self.key, hot)
+        for id_column, part in parts.items():
+            split = [key for key in hot if largest[key] == id_column]
+            joined = rows.join(_with_salt(part, self.key, hot, split, id_column), [self.key, _SALT], "left")
+            # A split key has rows under some salt, so a salt without any doesn't mean that the part is missing.
+            rows = joined.where(f"{id_column} IS NOT NULL OR NOT {_is_among(self.key, split)}")
+        return rows.drop(_SALT)
+
+    def _largest_parts(self, parts: Mapping[str, DataFrame]) -> dict:
+        """For each hot key that occurs in `parts`, the part with most of its rows. Null matches nothing."""
+        named_parts = (part.selectExpr(self.key, f"'{name}' AS part") for name, part in parts.items())
+        hot_rows = reduce(DataFrame.union, named_parts).where(_is_among(self.key, self.hot.keys() - {None}))
+        sizes = hot_rows.groupBy(self.key, "part").count()
+        return dict(sizes.groupBy(self.key).agg(*columns(largest="max_by(part, count)")).collect())
 
 
 def salted_join(crowded: DataFrame, other: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """A single `KeySkew.join`."""
     return KeySkew(crowded, key, spread_by).join(crowded, other, how)
+
+
+def _with_salt(frame: DataFrame, key: str, hot: Mapping, split: Collection = (), spread_by: str = "0") -> DataFrame:
+    """Add the salt: a row of a `split` key gets one of that key's salts, any other row gets each.
+
+    A hot key has salts in proportion to its share, and every other key has just one.
+    """
+    in_all = SALTS_PER_PARTITION * shuffle_partitions(frame)
+    counts = " ".join(f"WHEN {key} <=> {literal(value)} THEN {ceil(share * in_all)}" for value, share in hot.items())
+    counted = frame.selectExpr("*", f"CASE WHEN NOT {_is_among(key, hot)} THEN 1 {counts} END AS _salts")
+    salts = f"if({_is_among(key, split)}, array(int(pmod(xxhash64({spread_by}), _salts))), sequence(0, _salts - 1))"
+    return counted.selectExpr("* EXCEPT (_salts)", f"explode({salts}) AS {_SALT}")
+
+
+def _is_among(key: str, values: Collection) -> str:
+    """Like `IN`, but null is a value like any other."""
+    listed = [value for value in values if value is not None]
+    is_listed = f"{key} IN ({literals(listed)})" if listed else "false"
+    return f"if({key} IS NULL, {None in values}, {is_listed})"

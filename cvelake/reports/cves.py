@@ -7,7 +7,7 @@ from cvelake.functions.cvss import FAMILIES, base_metrics, metric
 from cvelake.functions.sql import columns, first_match, literal, named
 from cvelake.operators.numbering import top_ranked
 from cvelake.plans.gold import Gold
-from cvelake.reports.scope import BEST_FIRST, Scope
+from cvelake.reports.scope import BEST_FIRST, FACT_IDS, Scope
 
 NEW_DAYS = 30
 RECENT_DAYS = 90
@@ -40,7 +40,7 @@ def complete(scope: Scope) -> DataFrame:
     best_family = {f"CVSS {family.upper()}": f"cvss_{family}_score IS NOT NULL" for family in BEST_FIRST}
     return scope.rows_with(cves, shown).selectExpr(
         *cves.columns,
-        *(name for family in FAMILIES for name in shown[family]),
+        *(name for family in FAMILIES for name in (FACT_IDS[family], *shown[family])),
         *named(
             best_cvss_score="cvss_score",
             best_cvss_severity="coalesce(cvss_severity, 'UNKNOWN')",
@@ -57,7 +57,9 @@ def with_products(scope: Scope) -> DataFrame:
         *columns(vendor_total_products="count(*)", vendor_total_cves="sum(product_total_cves)")
     )
     catalog = gold.products_by_vendor.join(products, vendors.join(gold.vendors, "vendor_id"))
-    return gold.bridge_by_cve.join(gold.bridge_with_products(catalog), scope.rows).selectExpr(
+    links = gold.bridge_with_products(catalog)
+    rows = gold.bridge_by_cve.join_skewed(links, scope.rows, gold.facts_by_cve, ", ".join(FACT_IDS.values()))
+    return rows.selectExpr(
         "bridge_id", "cve_id", "title AS cve_title", "category AS cve_category", "predicted_category", "published_date",
         "cve_year", "remotely_exploit", "product_id", "product_name", "product_total_cves", "vendor_id", "vendor_name",
         "vendor_total_products", "vendor_total_cves", "cvss_score", "cvss_severity",
@@ -145,9 +147,7 @@ def _aged_rows(scope: Scope) -> DataFrame:
 
 
 def _fact_columns(family: str) -> dict[str, str]:
-    fields = {"id": "fact_id"}
-    if family == "v3":
-        fields["version"] = "cvss_version"
+    fields = {"version": "cvss_version"} if family == "v3" else {}
     fields |= {"score": "cvss_score", "severity": "cvss_severity", "vector": "cvss_vector"}
     shown = {f"cvss_{family}_{name}": column for name, column in fields.items()} | base_metrics(family)
     if family != "v4":

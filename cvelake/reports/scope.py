@@ -21,11 +21,11 @@ from cvelake.defaults import PRIMARY_SOURCE
 from cvelake.functions.cvss import FAMILIES, PIECES, SEVERITIES, in_family
 from cvelake.functions.sql import columns, literal, literals, named
 from cvelake.operators.parallel import side_by_side
-from cvelake.operators.skew import KeySkew
 from cvelake.operators.staging import stage_table
 from cvelake.plans.gold import Gold
 
 BEST_FIRST = ("v4", "v3", "v2")
+FACT_IDS = {family: f"cvss_{family}_id" for family in FAMILIES}
 
 # Aggregates over rows of `Scope.mix`.
 MAX_SCORE = "max(best_max)"
@@ -81,7 +81,7 @@ class Scope:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The scored rows, with each family's score and severity and the best as `cvss_score` and `cvss_severity`."""
+        """The scored rows: each family's id, score and severity, and the best as `cvss_score` and `cvss_severity`."""
         rows = self.rows_with(self.gold.cves.drop("description"), {"v3": {"cvss_v3_version": "cvss_version"}})
         return self._kept(rows)
 
@@ -118,20 +118,15 @@ class Scope:
 
         With `merge_equal`, facts of a CVE and family that agree in all that is shown count once.
         """
-        rows, skew = cves, self.gold.facts_by_cve
-        for family in FAMILIES:
+        skew, families = self.gold.facts_by_cve, {}
+        for family, id_column in FACT_IDS.items():
             shown = {f"cvss_{family}_score": "cvss_score", f"cvss_{family}_severity": "cvss_severity"}
             shown |= extra.get(family, {})
-            facts = self._counted_facts([family])
-            ratings = facts.selectExpr("cve_id", *named(**shown), "fact_id")
+            ratings = self._counted_facts([family]).selectExpr("cve_id", *named(**shown), "fact_id")
             if merge_equal:
                 ratings = skew.cluster(ratings).groupBy("cve_id", *shown).agg(*columns(fact_id="min(fact_id)"))
-            if skew.hot:
-                # A right join needs the keys that are hot within this very family.
-                joined = KeySkew(facts, "cve_id", "fact_id").join(ratings, rows, "right")
-            else:
-                joined = rows.join(ratings, "cve_id", "left")
-            rows = joined.selectExpr(*rows.columns, *shown)
+            families[id_column] = ratings.withColumnRenamed("fact_id", id_column)
+        rows = skew.combine(cves, families)
         best = {name: ", ".join(f"cvss_{family}_{name}" for family in BEST_FIRST) for name in ("score", "severity")}
         return rows.selectExpr("*", *(f"coalesce({choices}) AS cvss_{name}" for name, choices in best.items()))
 

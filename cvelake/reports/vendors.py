@@ -121,10 +121,9 @@ def ratings_by_vendor_name(gold: Gold, name_part: str) -> DataFrame:
     """The CVSS 3.1 ratings of every CVE in the products of vendors whose name has `name_part`."""
     products = gold.catalog.where(f"contains(lower(vendor_name), lower({literal(name_part)}))")
     links = gold.bridge_by_cve.join(gold.bridge_with_products(products), gold.cves)
-    ratings = gold.facts_with(links.select("cve_id", "published_date", "vendor_name", "product_name"))
-    return ratings.where("cvss_version = 'CVSS 3.1'").select(
-        "cve_id", "published_date", "cvss_score", "vendor_name", "product_name"
-    )
+    ratings = gold.facts.where("cvss_version = 'CVSS 3.1'").select("cve_id", "fact_id", "cvss_score")
+    rated = gold.bridge_by_cve.join_skewed(links, ratings, gold.facts_by_cve, "fact_id")
+    return rated.select("cve_id", "published_date", "cvss_score", "vendor_name", "product_name")
 
 
 def shared_cve_groups(gold: Gold) -> DataFrame:

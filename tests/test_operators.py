@@ -1,4 +1,5 @@
 import random
+from functools import reduce
 from types import SimpleNamespace
 
 import pytest
@@ -27,6 +28,11 @@ def crowded(spark):
     return spark.range(3000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 10 > 1 THEN id % 500 END AS key")
 
 
+def largest_task_share(frame):
+    sizes = values_of(frame.groupBy(F.spark_partition_id()).count(), "count")
+    return max(sizes) / sum(sizes)
+
+
 def test_one_row_per_key(spark):
     values = [("a", 2, "x"), ("a", 1, None), (None, 5, "y"), (None, 6, "z")]
     rows = spark.createDataFrame(values, "key string, at int, value string")
@@ -67,7 +73,7 @@ def test_hot_keys_are_found_when_sorted_together_among_empty_partitions(spark, n
     assert KeySkew(lopsided, "key", "id").hot == {999: pytest.approx(1 / 3, abs=0.02)}
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, crowded, no_broadcast, how):
     other = spark.range(900).selectExpr("nullif(id % 600 * 2, 4) AS key", "id AS other_id")
     salted = salted_join(crowded, other, "key", "id", how)
@@ -76,8 +82,28 @@ def test_salted_join_equals_a_plain_one(spark, crowded, no_broadcast, how):
 
 def test_salted_join_spreads_the_hot_key(spark, crowded, no_broadcast, many_partitions):
     other = spark.range(500).selectExpr("id AS key")
-    joined = salted_join(crowded, other, "key", "id", "left")
-    assert max(values_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 3000 / 4
+    assert largest_task_share(salted_join(crowded, other, "key", "id", "left")) < 1 / 4
+
+
+def test_a_join_may_have_hot_keys_on_both_sides(spark, crowded, no_broadcast, many_partitions):
+    other = spark.range(900).selectExpr("if(id % 3 = 1, 7, id) AS key", "id AS other_id")
+    joined = KeySkew(crowded, "key", "id").join_skewed(crowded, other, KeySkew(other, "key", "other_id"), "other_id")
+    assert_same_rows(joined, crowded.join(other, "key"))
+    assert largest_task_share(joined) < 1 / 4
+
+
+def test_combinations_of_a_hot_key_stay_spread_through_all_parts(spark, crowded, no_broadcast, many_partitions):
+    parents = spark.range(600).selectExpr("nullif(id, 4) AS key")
+    tests = dict(few="id < 7", many="id >= 7", none="id % 3 = 1 AND id < 300")
+    parts = {name: crowded.where(test).withColumnRenamed("id", name) for name, test in tests.items()}
+    combined = KeySkew(crowded, "key", "id").combine(parents, parts)
+    assert_same_rows(combined, reduce(lambda rows, part: rows.join(part, "key", "left"), parts.values(), parents))
+    assert largest_task_share(combined) < 1 / 4
+
+
+def test_salts_without_rows_add_no_combinations(spark, crowded, no_broadcast):
+    parents, part = spark.range(3).selectExpr("id AS key"), crowded.where("id < 4")
+    assert_same_rows(KeySkew(crowded, "key", "id").combine(parents, {"id": part}), parents.join(part, "key", "left"))
 
 
 def test_components_of_long_chains_and_a_hub(spark, many_partitions, no_broadcast):
