@@ -1,7 +1,7 @@
 """Write first, publish afterwards.
 
 Every write goes to a new numbered folder and counts only once it has a marker in `_published`.
-A failed job therefore changes nothing, readers never see half a load, and a table can be replaced
+A failed write therefore changes nothing, readers never see half a load, and a table can be replaced
 by a query over itself. Nothing is deleted: superseded loads are left to the store's retention.
 A folder takes one writer at a time.
 """
