@@ -16,7 +16,7 @@ from cvelake.sources.snapshot import Snapshot
 from cvelake.sources.warehouse import Warehouse
 from cvelake.streaming import alerts, batches, poll, records, silver
 from tests.compare import assert_same_rows, run_sql, values_of
-from tests.tables import numbered, read_rows, record, write_rows
+from tests.tables import frame, numbered, read_rows, record, write_rows
 
 
 @dataclass
@@ -157,3 +157,20 @@ def test_only_changed_revisions_are_stamped_again(spark, warehouse, tmp_path):
         records.keep_latest_revisions(arriving, warehouse).awaitTermination()
         stamps.append(dict(values_of(warehouse.read(schemas.LATEST_REVISIONS), "cve_id", "updated_at")))
     assert stamps[1]["A"] > stamps[0]["A"] and stamps[1]["B"] == stamps[0]["B"]
+
+
+def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
+    first, repeat, later = numbered(record("A"), record("A"), record("B"))
+    write_rows(tmp_path / "landing", schemas.SCRAPED_RECORDS, [first])
+    snapshot = Snapshot(spark, str(tmp_path / "landing"))
+    query = records.drop_repeats(snapshot.stream(schemas.SCRAPED_RECORDS), warehouse, every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        arrivals = frame(spark, schemas.SCRAPED_RECORDS, [repeat, later])
+        arrivals.write.mode("append").parquet(snapshot.path_of(schemas.SCRAPED_RECORDS))
+        # The first wait may be ended by a look at the folder that began before the files were there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values_of(warehouse.read(schemas.DAILY_SIGHTINGS), "cve_id", "record_id") == [("A", 1), ("B", 3)]
