@@ -29,6 +29,17 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     return pointers
 
 
+def lowest_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each node of a graph that one task holds, numbered from 0, the lowest node in its component."""
+    parent = np.arange(nodes)
+    while (left != right).any():
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        left, right = parent[left], parent[right]
+    return parent
+
+
 def _forms_stars(pointers: DataFrame) -> bool:
     """Whether every node has one root, and no root points further."""
     ends = pointers.selectExpr("stack(2, node, 1, root, 0) AS (id, points)")
@@ -59,12 +70,5 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for chunk in batched(batches, BATCHES_PER_MERGE):
         edges = pa.Table.from_batches(chunk)
         ids, ends = np.unique(np.concatenate([edges["node"], edges["root"]]), return_inverse=True)
-        left, right = np.split(ends, 2)
-        parent = np.arange(len(ids))
-        while (left != right).any():
-            np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-            left, right = parent[left], parent[right]
-        moved = ids != ids[parent]
-        yield pa.record_batch({"node": ids[moved], "root": ids[parent][moved]})
+        roots = ids[lowest_connected(len(ids), *np.split(ends, 2))]
+        yield pa.record_batch({"node": ids[ids != roots], "root": roots[ids != roots]})

@@ -9,15 +9,21 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The entries of a folder, fetched from the JVM in one piece; none if it doesn't exist."""
+    """The entries of a folder; none if it doesn't exist."""
     store, location = _locate(spark, folder)
-    entries = store.listStatus(location) if store.exists(location) else []
-    if not entries:
-        return []
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    # The listing reads `{folder/a,folder/b}`, so a comma or a brace ends each name.
-    return [name[:-1] for name in listing.split(f"{paths[0].getParent()}/")[1:]]
+    return [entry.getPath().getName() for entry in store.listStatus(location)] if store.exists(location) else []
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    store, location = _locate(spark, path)
+    return store.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    store, location = _locate(spark, path)
+    if not store.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
