@@ -163,8 +163,8 @@ def with_checksums(frame: DataFrame, keep_ids: bool = True) -> DataFrame:
 
 def _safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """The ends of the texts, and each space or line feed that starts a run of white space."""
-    blanks = np.flatnonzero(((data[2:] == 32) | (data[2:] == 10)) & (data[1:-1] > 32)) + 2
-    endings = data[blanks - 2].astype(np.uint16) << 8 | data[blanks - 1]
+    blanks = np.flatnonzero(((data[1:] == 32) | (data[1:] == 10)) & (data[:-1] > 32)) + 1
+    endings = data[np.maximum(blanks - 2, 0)].astype(np.uint16) << 8 | data[blanks - 1]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks[~np.isin(endings, _WIDE_SPACE_ENDINGS)]] = True
     is_cut[text_offsets] = True
