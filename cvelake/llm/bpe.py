@@ -59,7 +59,7 @@ class Codec:
         _require_plain_byte_bpe(definition)
         vocabulary, merges = definition["model"]["vocab"], definition["model"]["merges"]
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
-        self._merges = Merges([(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs])
+        self._merges = Merges([tuple(vocabulary[token] for token in (*pair, "".join(pair))) for pair in pairs])
         self._specials = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._around_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")

@@ -155,7 +155,8 @@ def _verify_tile(tile: pa.RecordBatch, similarity: Similarity) -> pa.Table:
     n_links[right] += copies[left] @ linked
     from_left, to_right = np.nonzero(linked)
     roots = ids[lowest_connected(len(ids), left[from_left], right[to_right])]
-    return pa.table({"doc_id": ids, "text_key": tile["text_key"], "n_links": n_links, "root": roots}).filter(n_links > 0)
+    found = pa.table({"doc_id": ids, "text_key": tile["text_key"], "n_links": n_links, "root": roots})
+    return found.filter(n_links > 0)
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from cvelake.functions.sql import columns, literals
 from cvelake.llm.arrays import as_lists, flat_values, offsets_of, owners_of, ranges, slices_by_bytes
 from cvelake.llm.corpus import settle, texts_of
 from cvelake.llm.encoding import BATCH_BYTES, BatchEncoder, library_encoder
-from cvelake.llm.packing_plan import Pattern, plan_sequences
+from cvelake.llm.packing_plan import GROUPS, SMALL_SHARE, Pattern, plan_sequences
 from cvelake.operators.sizing import shuffle_partitions
 
 CAPACITY = 2048
@@ -37,7 +37,9 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACI
     return texts_of(documents).mapInArrow(partial(_cut, encoder=encoder, capacity=capacity, end_id=end_id), _PIECES)
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = 512, small_share: float = 1 / 16) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUPS, small_share: float = SMALL_SHARE
+) -> DataFrame:
     """The `pieces` with their `sequence_id`, gapless from 0, and their `offset` in that sequence.
 
     Pieces of equal length take their slots in an order fixed by `doc_id` and `piece`. Only the counts
@@ -77,7 +79,8 @@ def _rank_by_length(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
     striped = pieces.selectExpr("*", f"pmod(order, array({stripes})[int(length)]) AS stripe")
     before = F.sum("count").over(Window.partitionBy("length").orderBy("stripe")) - F.col("count")
     starts = striped.groupBy("length", "stripe").count().select("length", "stripe", before.alias("before"))
-    numbered = striped.withColumn("number", F.row_number().over(Window.partitionBy("length", "stripe").orderBy("order")))
+    within_stripe = Window.partitionBy("length", "stripe").orderBy("order")
+    numbered = striped.withColumn("number", F.row_number().over(within_stripe))
     return numbered.join(F.broadcast(starts), ["length", "stripe"]).withColumn("rank", F.expr("before + number - 1"))
 
 

@@ -14,6 +14,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+GROUPS = 128
+SMALL_SHARE = 0.2
+
 # The simplex stops this many sequences above its proven optimum, or after this many rounds of pricing.
 # Each of its steps is a valid packing, so stopping early loses no piece.
 _GAP = 0.25
@@ -29,7 +32,9 @@ class Pattern(NamedTuple):
     free: int
 
 
-def plan_sequences(counts: Mapping[int, int], capacity: int, groups: int, small_share: float) -> list[Pattern]:
+def plan_sequences(
+    counts: Mapping[int, int], capacity: int, groups: int = GROUPS, small_share: float = SMALL_SHARE
+) -> list[Pattern]:
     """Patterns that together hold exactly `counts[length]` pieces of each length.
 
     Pieces over `small_share` of the capacity are large, and are rounded up within `groups` groups.
@@ -43,7 +48,7 @@ def plan_sequences(counts: Mapping[int, int], capacity: int, groups: int, small_
         for pattern in _substitute([by_size[size] for size in np.repeat(sizes, slots)], sequences, capacity)
     ]
     others = Counter({length: count for length, count in counts.items() if length not in large})
-    return best_fit(patterns, sum(by_size.values(), others), capacity)
+    return _tightened(best_fit(patterns, sum(by_size.values(), others), capacity), capacity)
 
 
 def round_up_in_groups(counts: Mapping[int, int], groups: int) -> dict[int, Counter]:
@@ -109,6 +114,15 @@ def best_fit(patterns: list[Pattern], counts: Mapping[int, int], capacity: int)
     return patterns
 
 
+def _tightened(patterns: list[Pattern], capacity: int) -> list[Pattern]:
+    """Rounding up leaves gaps that no small piece fits. Refill the sequences with gaps, if that saves some."""
+    loose, pieces = [pattern for pattern in patterns if pattern.free], Counter()
+    for pattern in loose:
+        pieces.update({length: each * pattern.sequences for length, each in pattern.pieces.items()})
+    fewest = min(loose, best_fit([], pieces, capacity), key=lambda plan: sum(pattern.sequences for pattern in plan))
+    return [pattern for pattern in patterns if not pattern.free] + fewest
+
+
 def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, the configuration with the highest total price among those that hold it."""
     value, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)

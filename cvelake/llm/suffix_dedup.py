@@ -99,7 +99,8 @@ def _repeated_spans(documents: DataFrame, length: int, keep_first: bool, context
 
 
 def _spans(contexts: DataFrame, first_window: str, end_window: str, length: int) -> DataFrame:
-    return contexts.selectExpr(*TEXT_KEY, *named(start=f"start + {first_window}", end=f"start + {end_window} + {length - 1}"))
+    bounds = named(start=f"start + {first_window}", end=f"start + {end_window} + {length - 1}")
+    return contexts.selectExpr(*TEXT_KEY, *bounds)
 
 
 def _shared_buckets(contexts: DataFrame) -> DataFrame:

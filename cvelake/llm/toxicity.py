@@ -8,6 +8,7 @@ never saw the row, so a later model learns how far they can be trusted on new te
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -135,8 +136,10 @@ def _training_sample(documents: DataFrame, labels: DataFrame, categories: Sequen
 
 def _marking_terms(sample: DataFrame, n_categories: int, training: Training) -> tuple[tuple[str, ...], np.ndarray]:
     """The terms, and which of them mark each category when each fold, and finally none, is held out."""
-    cells = [(fold, category, label) for fold in range(training.folds) for category in range(n_categories) for label in (0, 1)]
-    sums = {f"n_{f}_{c}_{label}": f"nvl(sum(if(fold = {f} AND labels[{c}] = {label}, texts, 0)), 0)" for f, c, label in cells}
+    sums = {
+        f"n_{fold}_{category}_{label}": f"nvl(sum(if(fold = {fold} AND labels[{category}] = {label}, texts, 0)), 0)"
+        for fold, category, label in product(range(training.folds), range(n_categories), (0, 1))
+    }
     totals = sample.withColumn("texts", F.lit(1)).agg(*columns(**sums)).first()
 
     def evidence(category: int, held_out: int) -> str:
@@ -155,7 +158,7 @@ def _marking_terms(sample: DataFrame, n_categories: int, training: Training) ->
 
 
 def _likelihood_ratio(inside: str, outside: str, members: int, others: int) -> str:
-    """The G statistic of a term in `inside` of a category's `members` and `outside` of the `others`, if it favours them."""
+    """The G statistic of a term that `inside` of the `members` and `outside` of the `others` hold, or 0 if against."""
     if not members or not others:
         return "0D"
     share, both = members / (members + others), f"({inside} + {outside})"
@@ -172,11 +175,10 @@ def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple:
     words = split_words(texts)
     letters = pc.utf8_lower(pc.replace_substring_regex(words.spellings, r"[^\pL\pM\pN]+", ""))
     marks = pc.replace_substring_regex(words.spellings, r"[\pL\pM\pN]+", "_")
-    stems = (
-        pc.if_else(pc.greater_equal(pc.utf8_length(letters), size), pc.utf8_replace_slice(letters, size, 1 << 30, "-"), None)
-        for size in STEM_LENGTHS
-    )
-    kinds = [letters, marks, *stems]
+    kinds = [letters, marks]
+    for size in STEM_LENGTHS:
+        stems = pc.utf8_replace_slice(letters, size, 1 << 30, "-")
+        kinds.append(pc.if_else(pc.greater_equal(pc.utf8_length(letters), size), stems, None))
     every = pa.concat_arrays(kinds)
     terms = every.drop_null().unique() if terms is None else terms
     numbers = pc.index_in(every, terms).fill_null(-1).to_numpy().reshape(len(kinds), len(letters))[:, words.codes]
@@ -203,7 +205,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, examples, kinds = np.unique(keys, axis=0, return_index=True, return_inverse=True)
             pairs, texts = np.unique(examples[kinds][rows] << 32 | found, return_counts=True)
             described = {name: part[name].take(pairs >> 32) for name in ("fold", "labels")}
-            yield pa.record_batch({"term": terms.take(pairs & 0xFFFFFFFF).cast(pa.string()), **described, "texts": texts})
+            spelt = terms.take(pairs & 0xFFFFFFFF).cast(pa.string())
+            yield pa.record_batch({"term": spelt, **described, "texts": texts})
 
 
 def _describe(batches: Iterator[pa.RecordBatch], terms: tuple[str, ...]) -> Iterator[pa.RecordBatch]:

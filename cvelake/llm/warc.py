@@ -24,6 +24,7 @@ CAPTURES_PER_FILE = 50_000
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
 _IS_CAPTURE = "record_type IN ('response', 'revisit', 'resource')"
+_RESPONSE = "record_type, refers_to, warc_headers, http_headers, payload, payload_bytes, payload_sha256, file, offset"
 _HTTP_RESPONSE = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 
 
@@ -96,7 +97,6 @@ def assemble_captures(records: DataFrame) -> DataFrame:
             )
         )
     )
-    response = "record_type, refers_to, warc_headers, http_headers, payload, payload_bytes, payload_sha256, file, offset"
     return (
         captures.withColumnRenamed("record_id", "capture_id")
         .join(attached, "capture_id", "full")
@@ -105,7 +105,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
             *named(
                 target_uri="nvl(target_uri, companion_uri)",
                 date="try_cast(nvl(date, companion_date) AS timestamp_ntz)",
-                response=f"if(record_type IS NULL, NULL, struct({response}))",
+                response=f"if(record_type IS NULL, NULL, struct({_RESPONSE}))",
                 requests="nvl(requests, array())",
                 metadata="nvl(metadata, array())",
             ),
