@@ -18,7 +18,7 @@ from cvelake.functions.sql import columns, literals
 from cvelake.llm.arrays import as_lists, flat_values, offsets_of, owners_of, ranges, slices_by_bytes
 from cvelake.llm.corpus import settle, texts_of
 from cvelake.llm.encoding import BATCH_BYTES, BatchEncoder, library_encoder
-from cvelake.llm.packing_plan import GROUPS, SMALL_SHARE, Pattern, plan_sequences
+from cvelake.llm.packing_plan import GROUPINGS, Groupings, Pattern, plan_sequences
 from cvelake.operators.sizing import shuffle_partitions
 
 CAPACITY = 2048
@@ -37,13 +37,11 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACI
     return texts_of(documents).mapInArrow(partial(_cut, encoder=encoder, capacity=capacity, end_id=end_id), _PIECES)
 
 
-def pack(
-    pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUPS, small_share: float = SMALL_SHARE
-) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, groupings: Groupings = GROUPINGS) -> DataFrame:
     """The `pieces` with their `sequence_id`, gapless from 0, and their `offset` in that sequence.
 
     Pieces of equal length take their slots in an order fixed by `doc_id` and `piece`. Only the counts
-    by length reach the driver. Both broadcasts are bounded: by `capacity` and `groups` for the slots,
+    by length reach the driver. Both broadcasts are bounded: by `capacity` and `groupings` for the slots,
     by `capacity` and the number of partitions for the stripes.
     """
     spark = pieces.sparkSession
@@ -52,7 +50,7 @@ def pack(
     counts = dict(staged.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length and 0 < length <= capacity for length in counts):
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
-    table = np.array(list(_slots(plan_sequences(counts, capacity, groups, small_share))), np.int64)
+    table = np.array(list(_slots(plan_sequences(counts, capacity, groupings))), np.int64)
     slots = spark.createDataFrame(pa.table(list(table.reshape(-1, len(_SLOT_COLUMNS)).T), _SLOT_COLUMNS))
     placed = _rank_by_length(staged, counts).join(F.broadcast(slots), "length")
     return placed.where("rank >= first_rank AND rank < end_rank").selectExpr(

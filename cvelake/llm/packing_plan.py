@@ -7,15 +7,17 @@ size of a plan depend on the capacity and not on the number of pieces.
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from math import ceil
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 
-GROUPS = 128
-SMALL_SHARE = 0.2
+# The share of the capacity up to which a piece is small, and the number of groups for the large ones.
+# A low share lets the program combine more pieces, and a high one leaves more to fill its gaps.
+Groupings = Sequence[tuple[float, int]]
+GROUPINGS = ((1 / 5, 64), (1 / 4, 128), (1 / 3, 256))
 
 # The simplex stops this many sequences above its proven optimum, or after this many rounds of pricing.
 # Each of its steps is a valid packing, so stopping early loses no piece.
@@ -32,13 +34,13 @@ class Pattern(NamedTuple):
     free: int
 
 
-def plan_sequences(
-    counts: Mapping[int, int], capacity: int, groups: int = GROUPS, small_share: float = SMALL_SHARE
-) -> list[Pattern]:
-    """Patterns that together hold exactly `counts[length]` pieces of each length.
+def plan_sequences(counts: Mapping[int, int], capacity: int, groupings: Groupings = GROUPINGS) -> list[Pattern]:
+    """Patterns that together hold exactly `counts[length]` pieces of each length, by the best of the `groupings`."""
+    plans = (_plan(counts, capacity, *grouping) for grouping in groupings)
+    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
 
-    Pieces over `small_share` of the capacity are large, and are rounded up within `groups` groups.
-    """
+
+def _plan(counts: Mapping[int, int], capacity: int, small_share: float, groups: int) -> list[Pattern]:
     large = {length: count for length, count in counts.items() if small_share * capacity < length < capacity}
     by_size = round_up_in_groups(large, groups)
     sizes, demands = np.array(list(by_size), int), np.array([members.total() for members in by_size.values()])
@@ -48,7 +50,7 @@ def plan_sequences(
         for pattern in _substitute([by_size[size] for size in np.repeat(sizes, slots)], sequences, capacity)
     ]
     others = Counter({length: count for length, count in counts.items() if length not in large})
-    return _tightened(best_fit(patterns, sum(by_size.values(), others), capacity), capacity)
+    return best_fit(patterns, sum(by_size.values(), others), capacity)
 
 
 def round_up_in_groups(counts: Mapping[int, int], groups: int) -> dict[int, Counter]:
@@ -114,15 +116,6 @@ def best_fit(patterns: list[Pattern], counts: Mapping[int, int], capacity: int)
     return patterns
 
 
-def _tightened(patterns: list[Pattern], capacity: int) -> list[Pattern]:
-    """Rounding up leaves gaps that no small piece fits. Refill the sequences with gaps, if that saves some."""
-    loose, pieces = [pattern for pattern in patterns if pattern.free], Counter()
-    for pattern in loose:
-        pieces.update({length: each * pattern.sequences for length, each in pattern.pieces.items()})
-    fewest = min(loose, best_fit([], pieces, capacity), key=lambda plan: sum(pattern.sequences for pattern in plan))
-    return [pattern for pattern in patterns if not pattern.free] + fewest
-
-
 def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, the configuration with the highest total price among those that hold it."""
     value, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)

@@ -32,7 +32,7 @@ def check_placement(rows, capacity):
 @given(st.dictionaries(st.integers(1, 64), st.integers(1, 9) | st.integers(1, 10**10)), st.integers(1, 20))
 def test_a_plan_holds_every_piece_once(counts, groups):
     held = Counter()
-    for pattern in plan_sequences(counts, 64, groups, 1 / 8):
+    for pattern in plan_sequences(counts, 64, [(1 / 8, groups)]):
         assert pattern.sequences > 0
         assert 0 <= pattern.free == 64 - sum(length * each for length, each in pattern.pieces.items()) < 64
         held.update({length: each * pattern.sequences for length, each in pattern.pieces.items()})
@@ -46,7 +46,7 @@ def test_groups_are_equally_large_and_round_up():
 def test_the_plan_is_optimal_where_best_fit_alone_wastes_a_fifth():
     counts = {1032: 600, 528: 600, 520: 600, 496: 1200}
     assert sequences_in(best_fit([], counts, 2048)) == 1100
-    assert sequences_in(plan_sequences(counts, 2048, 5, 1 / 16)) == 900
+    assert sequences_in(plan_sequences(counts, 2048, [(1 / 16, 5)])) == 900
 
 
 def test_the_plan_is_near_the_lower_bound_for_typical_lengths():
