@@ -2,12 +2,13 @@
 
 The *entries* of such a column are the objects in its array, or a lone non-empty object.
 Spark's JSON readers stop after the first value and accept whatever follows it, so the text is
-always parsed inside an envelope that has to close properly.
+parsed inside envelopes that have to close properly. What could extend or close an object breaks an
+array and the other way round, so only a single valid value passes in both.
 """
 
 from collections.abc import Sequence
 
-from cvelake.functions.sql import first_match, let, literal
+from cvelake.functions.sql import first_match, literal, named
 
 PRODUCT_FIELDS = ("id", "vendor", "product")
 SCORE_FIELDS = (
@@ -20,14 +21,14 @@ _FILLED_OBJECT = literal(r'^\s*\{\s*"')
 _FILLED_CONTAINER = literal(r"^\s*[\[{]\s*+[^\]}]")
 _NOTHING = literal(r"^\s*(?:null|\[\s*\]|\{\s*\})")
 
-# A variant forgets trailing zeros, so members like `"score": 9.0` pass through it as strings.
-_FRACTION_MEMBER = literal(r'("(?<=\w")\s*:\s*)(-?(?:0|[1-9]\d*)\.\d++)(?![eE])')
-_NUMBER_MARK = "\ufdd0"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER_MEMBER = literal(r'"\s*+:\s*+[-\d]')
+_NEXT_NUMBER = literal(rf'\G((?:[^"\d-]++|{_STRING})*+)([-\d][\d.eE+-]*+)')
+_PIECE = literal(rf'{_STRING}(?:\s*+:\s*+)?|[\[\]{{}}]|[^"\[\]{{}}]++')
 
 
 def is_valid_json(text: str) -> str:
-    envelope = f"""concat('{{"$value":', {text}, ',"$closed":true}}')"""
-    return f"(from_json({envelope}, '`$closed` boolean', {_STRICT}).`$closed` IS TRUE)"
+    return f"({_fits_in_array(text)} AND {_fits_in_object(text)})"
 
 
 def json_kind(text: str) -> str:
@@ -49,13 +50,18 @@ def valid_json_or_empty_array(text: str) -> str:
 def array_entries(text: str, fields: Sequence[str]) -> str:
     """The elements of a JSON array as structs of text, with null in place of non-objects.
 
-    `from_json` is several times faster than a variant but gives up on an array that holds
-    anything besides objects, so only those arrays take the second way.
+    Numbers keep their spelling. The typed reader gives up on an array that holds anything besides
+    objects, so only those arrays are split first and parsed element by element.
     """
-    array = f"array<{_struct_type(fields)}>"
-    quoted = f"""regexp_replace({text}, {_FRACTION_MEMBER}, '$1"$2"')"""
-    mixed = f"""try_variant_get(try_parse_json({_envelope(quoted)}), '$[0]["$value"]', '{array}')"""
-    return f"if({text} RLIKE {_ARRAY}, coalesce({_parse(text, array)}, {mixed}), NULL)"
+    # Without the contents of its strings, an element starts with a brace only if it is an object.
+    elements, shapes = (
+        f"from_json({version}, 'array<string>')"
+        for version in (_with_quoted_numbers(text), f"""regexp_replace({text}, {literal(_STRING)}, '""')""")
+    )
+    parsed = f"if(startswith(shape, '{{'), from_json(element, '{_struct_type(fields)}'), NULL)"
+    mixed = f"if({_fits_in_object(text)}, zip_with({elements}, {shapes}, (element, shape) -> {parsed}), NULL)"
+    typed = _parse(text, f"array<{_struct_type(fields)}>")
+    return f"if({text} RLIKE {_ARRAY} AND {_fits_in_array(text)}, coalesce({typed}, {mixed}), NULL)"
 
 
 def entries(text: str, fields: Sequence[str]) -> str:
@@ -70,25 +76,40 @@ def entry_count(text: str) -> str:
 
 def rename_entry_key(text: str, old: str, new: str) -> str:
     """Valid JSON with key `old` renamed in each array object that lacks the key `new`."""
-    renamed = f"to_json(transform_keys(members, (key, _) -> if(key = '{old}', '{new}', key)))"
-    element = let(
-        "members",
-        "try_cast(element AS map<string,variant>)",
-        f"if(NOT map_contains_key(members, '{new}'), {renamed}, to_json(element))",
-    )
-    marked = f"""regexp_replace({text}, {_FRACTION_MEMBER}, '$1"{_NUMBER_MARK}$2"')"""
-    elements = f"transform(cast(try_parse_json({marked}) AS array<variant>), element -> {element})"
-    rebuilt = f"""regexp_replace('[' || array_join({elements}, ',') || ']', '"{_NUMBER_MARK}([-.0-9]+)"', '$1')"""
-    return f"""if(contains({text}, '"{old}"') AND {text} RLIKE {_ARRAY}, coalesce({rebuilt}, {text}), {text})"""
+    is_old, is_new = (f"(s.depth = 2 AND piece RLIKE {literal(rf'^"{key}"\s*:')})" for key in (old, new))
+    depth = "s.depth + int(piece IN ('[', '{')) - int(piece IN (']', '}'))"
+
+    def state(depth: str, done: str, kept: str = "''", renamed: str = "''", has_new: str = "false") -> str:
+        return f"struct({', '.join(named(depth=depth, done=done, kept=kept, renamed=renamed, has_new=has_new))})"
+
+    # Both versions of the open element are carried along until it closes.
+    renamed = f"""s.renamed || if({is_old}, '"{new}":', piece)"""
+    within = state(depth, "s.done", "s.kept || piece", renamed, f"s.has_new OR {is_new}")
+    outside = state(depth, "s.done || if(s.has_new, s.kept, s.renamed) || piece")
+    step = f"(s, piece) -> if({depth} > 1, {within}, {outside})"
+    rebuilt = f"aggregate(regexp_extract_all({text}, {_PIECE}, 0), {state('0', "''")}, {step}).done"
+    return f"""if(contains({text}, '"{old}"') AND {text} RLIKE {_ARRAY}, {rebuilt}, {text})"""
 
 
 def _struct_type(fields: Sequence[str]) -> str:
     return f"struct<{','.join(f'{field}:string' for field in fields)}>"
 
 
-def _envelope(text: str) -> str:
-    return f"""concat('[{{"$value":', {text}, '}}]')"""
+def _fits_in_object(text: str) -> str:
+    envelope = f"""concat('{{"$value":', {text}, ',"$closed":true}}')"""
+    return f"from_json({envelope}, '`$closed` boolean', {_STRICT}).`$closed` IS TRUE"
+
+
+def _fits_in_array(text: str) -> str:
+    return _fits_in_object(f"concat('[', {text}, ']')")
+
+
+def _with_quoted_numbers(text: str) -> str:
+    """Spark would print a number anew, `7.50` as `7.5`, but it leaves a string alone."""
+    return f"""if({text} RLIKE {_NUMBER_MEMBER}, regexp_replace({text}, {_NEXT_NUMBER}, '$1"$2"'), {text})"""
 
 
 def _parse(text: str, data_type: str) -> str:
-    return f"get(from_json({_envelope(text)}, 'array<struct<`$value`:{data_type}>>', {_STRICT}), 0).`$value`"
+    """Null unless the text fits in an object and has the type."""
+    envelope = f"""concat('[{{"$value":', {_with_quoted_numbers(text)}, '}}]')"""
+    return f"get(from_json({envelope}, 'array<struct<`$value`:{data_type}>>', {_STRICT}), 0).`$value`"
