@@ -1,65 +1,109 @@
-"""Dates found in free text, such as `Updated Tue, 7th Sep 2024 at 21:15 +0200`.
+"""Timestamps found in free text, such as `Updated Tue, 7th Sep 2024 at 21:15 +0200`.
 
-A day, a month and a year must all be there: nothing is filled in from the clock.
+A result is right or null. A day, a month and a year must all be there, and a text with a time or
+a zone that isn't understood gives nothing instead of a guess.
 """
 
 from cvelake.functions.dates import MONTH_NAME, month_number
 from cvelake.functions.sql import let, literal
 
+# Zone names that have one meaning, and their minutes ahead of UTC. BST, CST, IST and the like have several.
+ZONE_MINUTES = {
+    "z": 0, "ut": 0, "utc": 0, "gmt": 0,
+    "wet": 0, "west": 60, "cet": 60, "cest": 120, "eet": 120, "eest": 180,
+    "est": -300, "edt": -240, "mst": -420, "mdt": -360, "pst": -480, "pdt": -420,
+    "akst": -540, "akdt": -480, "hst": -600,
+    "hkt": 480, "sgt": 480, "jst": 540, "kst": 540, "aest": 600, "aedt": 660, "nzst": 720, "nzdt": 780,
+}
+
 _YEAR = r"((?:19|20)\d\d)"
 _DAY = r"(\d\d?)(?:st|nd|rd|th)?"
 _MONTH = rf"(?<![a-z])({MONTH_NAME})"
-_GAP = r"[\h\v,./-]{0,4}"
+_GAP = r"[ ,./-]{0,4}"
 
-# Layouts in order of trust, each with the groups that hold its year, month and day.
+# Layouts, each with the groups that hold its year, month and day.
 # A numeric date is read month first, and day first only where that is impossible.
 _LAYOUTS = (
     (rf"{_YEAR}[-/.](\d\d?)[-/.](\d\d?)", (1, 2, 3)),
     (rf"{_MONTH}{_GAP}{_DAY}(?!\d){_GAP}{_YEAR}", (3, 1, 2)),
-    (rf"(?<!:){_DAY}{_GAP}(?:of )?{_MONTH}{_GAP}{_YEAR}", (3, 2, 1)),
-    (rf"{_YEAR}{_GAP}{_MONTH}{_GAP}{_DAY}(?!:)", (1, 2, 3)),
-    (rf"{_MONTH}{_GAP}{_DAY} [\d:]{{4,8}} (?:[a-z]{{3,4}} )?{_YEAR}", (3, 1, 2)),
+    (rf"(?<!\d:){_DAY}{_GAP}(?:of )?{_MONTH}{_GAP}{_YEAR}", (3, 2, 1)),
+    (rf"{_YEAR}{_GAP}{_MONTH}{_GAP}{_DAY}+(?!:|{_GAP}\d{{4}})", (1, 2, 3)),
     (rf"(\d\d?)[-/.](\d\d?)[-/.]{_YEAR}", (3, 1, 2)),
     (rf"(\d\d?)[-/.](\d\d?)[-/.]{_YEAR}", (3, 2, 1)),
     (rf"(?<!-){_YEAR}(\d\d)(\d\d)", (1, 2, 3)),
 )
+_ANY_DATE = rf"(?<!\d)(?:{'|'.join(dict.fromkeys(layout for layout, _ in _LAYOUTS))})(?!\d)"
+
+# Other ways to write a time, and the plain one that each is turned into.
+_REWRITES = (
+    (r"[\h\v@#]+", " "),
+    (r"[\u2212\u2013](?=\d)", "-"),
+    (r"\b(?:12(?::00)? )?noon\b", "12 pm"),
+    (r"\b(?:12(?::00)? )?midnight\b", "12 am"),
+    (r"(?<=\d{8}t)(\d\d)(\d\d)(\d\d)(?!\d)", "$1:$2:$3"),
+    (r"(?<=\d{8}t)(\d\d)(\d\d)(?!\d)", "$1:$2"),
+    (r"(?<![\d.:])(\d\d?)\.(\d\d ?[ap]\.?m\b)", "$1:$2"),
+    (rf"{_MONTH} {_DAY} (\d\d?:[\d:]+(?: [a-z]{{1,4}}| [+-]\d{{4}})?) {_YEAR}", "$1 $2 $4 $3"),
+)
 
-_MERIDIEM = r"\h?([ap])\.?m(?![a-z])"
-_OFFSET = r"\h?(?:utc|gmt)?([+-])(0\d|1[0-4]):?([0-5]\d)?(?![\d:])"
+_MERIDIEM = r" ?([ap])\.?m\b\.?"
+_ZONE_NAME = rf"({'|'.join(ZONE_MINUTES)})(?![a-z])"
+_OFFSET = r"(?:(?:utc|gmt) ?|(?=[+-]\d\d))([+-])(1[0-4]|0?\d)(?::?([0-5]\d))?"
 _CLOCK = (
-    r"(?<![\d:])(\d\d?)(?=:\d\d|\h?[ap]\.?m(?![a-z]))"
-    rf"(?::(\d\d)(?::(\d\d(?:\.\d{{1,6}})?)\d*)?)?(?:{_MERIDIEM})?(?:{_OFFSET})?"
+    r"(?<![\d:])(\d\d?)(?=:\d\d| ?[ap]\.?m\b)(?::(\d\d)(?::(\d\d(?:\.\d{1,6})?)(?:(?<=\.\d{6})\d+)?)?)?+"
+    rf"(?:{_MERIDIEM})?+(?:[ ,(]*(?:{_OFFSET}|{_ZONE_NAME}))?+"
 )
 
+# From here on, `@` stands for the chosen date and `#` for the clock beside it.
+_WEEKDAY = r"(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*"
+_OWN_CLOCK = (
+    r"(?:(?<=@t|@[ ,(-]{1,3}|@[ ,]{1,2}(?:at|around) )"
+    rf"|(?=[^@;]{{3,24}}?[ ,]+(?:on )?(?:{_WEEKDAY}[ ,.]+)?(?:the )?@)){_CLOCK}"
+)
+_NOT_UNDERSTOOD = "|".join(
+    [
+        r"\d:\d|\dh\d|\d ?(?:[ap]\.?m|h|hrs?|uhr|o'clock)\b|\b(?:morning|afternoon|evening|night)\b",
+        rf"@[t ,]*(?:at )?[+-]?\d|\b{_ZONE_NAME}",
+        rf"#[.,:]?\d|# ?(?!(?:on|and|by|the|{_WEEKDAY})\b)[a-z]|#[ ,(]*(?:[+-] ?\d|[a-z]{{1,4}}t\b|[a-z]+(?:/| time))",
+        r"@[ ,(]+[a-z]{1,2}[sd]t\b",
+    ]
+)
 
-def find_date(text: str) -> str:
-    """The first possible date in lower-case text, by the most trusted layout that gives one."""
-    return f"coalesce({', '.join(_date_in_layout(text, *layout) for layout in _LAYOUTS)})"
 
+def find_timestamp(text: str) -> str:
+    """The first possible date in `text`, at the time written beside it or else at midnight, in UTC."""
+    plain = f"lower({text})"
+    for pattern, replacement in _REWRITES:
+        plain = f"regexp_replace({plain}, {literal(pattern)}, '{replacement}')"
+    day = f"coalesce({', '.join(_date_in_layout('spelt', *layout) for layout in _LAYOUTS)})"
+    dates = f"transform(regexp_extract_all(plain, {literal(_ANY_DATE)}, 0), spelt -> struct(spelt, {day} AS day))"
+    rest = "overlay(plain, '@', instr(plain, chosen.spelt), length(chosen.spelt))"
+    leftover = "if(clock = '', rest, overlay(rest, '#', instr(rest, clock), length(clock)))"
+    is_understood = f"NOT {leftover} RLIKE {literal(_NOT_UNDERSTOOD)}"
+    moment = f"if({is_understood}, cast(chosen.day AS timestamp_ntz) + {_time('clock')}, NULL)"
+    timed = let("rest", rest, let("clock", f"regexp_extract(rest, {literal(_OWN_CLOCK)}, 0)", moment))
+    return let("plain", plain, let("chosen", f"get(filter({dates}, found -> found.day IS NOT NULL), 0)", timed))
 
-def find_time(text: str) -> str:
-    """The time named in lower-case text, as an interval from midnight UTC.
 
-    It is zero if the text names none, and null if it names an impossible one.
-    """
-    spelt_out = f"regexp_replace(regexp_replace({text}, r'\\bnoon\\b', '12 pm'), r'\\bmidnight\\b', '12 am')"
-    hour, minute, second, meridiem, sign, offset_hours, offset_minutes = (
-        f"regexp_extract(clock, {literal(_CLOCK)}, {group})" for group in range(1, 8)
+def _time(clock: str) -> str:
+    """The interval from midnight UTC: zero for an empty clock, and null for an impossible one."""
+    hour, minute, second, meridiem, sign, offset_hours, offset_minutes, zone = (
+        f"regexp_extract({clock}, {literal(_CLOCK)}, {group})" for group in range(1, 9)
     )
-    hours = f"""CASE WHEN {meridiem} = '' OR {_number(hour)} > 12 THEN {_number(hour)}
-        ELSE {_number(hour)} % 12 + if({meridiem} = 'p', 12, 0) END"""
+    hours = f"""CASE {meridiem} WHEN '' THEN {_number(hour)} WHEN 'p' THEN {_number(hour)} % 12 + 12
+        ELSE if({_number(hour)} <= 12, {_number(hour)} % 12, NULL) END"""
     seconds = f"cast('0' || {second} AS decimal(8,6))"
+    named = " ".join(f"WHEN '{name}' THEN {minutes}" for name, minutes in ZONE_MINUTES.items())
     offset = f"if({sign} = '-', -1, 1) * (60 * {_number(offset_hours)} + {_number(offset_minutes)})"
-    interval = f"""CASE WHEN {_number(hour)} < 24 AND {_number(minute)} < 60 AND {seconds} < 60
-        THEN make_dt_interval(0, {hours}, {_number(minute)} - {offset}, {seconds}) END"""
-    return let("clock", f"regexp_extract({spelt_out}, {literal(_CLOCK)}, 0)", interval)
+    return f"""CASE WHEN {_number(hour)} < 24 AND {_number(minute)} < 60 AND {seconds} < 60
+        THEN make_dt_interval(0, {hours}, {_number(minute)} - CASE {zone} {named} ELSE {offset} END, {seconds}) END"""
 
 
-def _date_in_layout(text: str, layout: str, groups: tuple[int, int, int]) -> str:
-    pattern = literal(rf"(?<!\d){layout}(?!\d)")
-    year, month, day = (f"regexp_extract({text}, {pattern}, {group})" for group in groups)
+def _date_in_layout(spelt: str, layout: str, groups: tuple[int, int, int]) -> str:
+    pattern = literal(f"^{layout}$")
+    year, month, day = (f"regexp_extract({spelt}, {pattern}, {group})" for group in groups)
     month = f"if({month} RLIKE '^[0-9]', {month}, string({month_number(month)}))"
-    return f"if({text} RLIKE {pattern}, try_cast(concat_ws('-', {year}, {month}, {day}) AS date), NULL)"
+    return f"if({spelt} RLIKE {pattern}, try_cast(concat_ws('-', {year}, {month}, {day}) AS date), NULL)"
 
 
 def _number(digits: str) -> str:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from cvelake.functions.fuzzy_dates import find_date, find_time
+from cvelake.functions.fuzzy_dates import find_timestamp
 from cvelake.functions.sql import first_match
 from cvelake.functions.text import clean_id
 from cvelake.operators.projection import evaluate_once, with_timestamps
@@ -16,8 +16,7 @@ def recover_dates(records: DataFrame) -> DataFrame:
     """
     texts = records.select("record_id", "cve_id", "published_date", "last_modified").distinct()
     fields = texts.unpivot(["record_id", "cve_id"], ["published_date", "last_modified"], "date_field", "date_text")
-    strict = with_timestamps(fields, known_at="date_text").selectExpr("*", "lower(date_text) AS free_text")
-    found = f"cast({find_date('free_text')} AS timestamp_ntz) + {find_time('free_text')}"
+    strict = with_timestamps(fields, known_at="date_text")
     outcome = first_match(
         {
             "known_spelling": "known_at IS NOT NULL",
@@ -26,5 +25,5 @@ def recover_dates(records: DataFrame) -> DataFrame:
         },
         otherwise="unrecoverable",
     )
-    recovered = evaluate_once(strict, parsed_at=f"coalesce(known_at, {found})")
+    recovered = evaluate_once(strict, parsed_at=f"coalesce(known_at, {find_timestamp('date_text')})")
     return recovered.selectExpr(*fields.columns, "parsed_at", f"{outcome} AS outcome")

@@ -3,13 +3,14 @@
 import json
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cvelake.functions import cvss, json_text, numbers, text
-from cvelake.functions.fuzzy_dates import find_date, find_time
+from cvelake.functions.fuzzy_dates import find_timestamp
 from cvelake.functions.markup import unmask
 from cvelake.functions.sql import literal
 from cvelake.operators.projection import with_timestamps
@@ -115,7 +116,30 @@ def test_dates_are_found_in_free_text(spark):
         "17.10.2025": datetime(2025, 10, 17),
         "20240907": datetime(2024, 9, 7),
     } | dict.fromkeys(["pending", "may 2020", "sept 7", "feb. 30, 2024", "cve-2024-20240907", "7 sep 2024 25:00", None])
-    check(spark, f"cast({find_date('text')} AS timestamp_ntz) + {find_time('text')}", cases)
+    check(spark, find_timestamp("text"), cases)
+
+
+def test_zones_and_other_clocks_are_read_and_the_first_possible_date_wins(spark):
+    same_moment = [
+        "Sat, 07 Sep 2024 17:15:00 EDT", "7 Sep 2024 23:15 UTC+2", "8 Sep 2024 2:45 GMT+5:30", "20240907T211500Z",
+        "Sep 7 2024 9.15 pm", "[20240908T0615+09:00]", "Disclosed 9/7/2024 1.15 p.m. UTC-8.",
+        "7 Sep 2024, 23:15 (CEST)",
+        "9:15pm on Saturday, the 7th of September 2024", "2024-13-45, corrected 2024-09-07 at\u00a021:15",
+        "first seen 7 Sep 2024 21:15, still open", "Sept. 7th, 2024 9:15 PM Z; fix planned for 3 March 2026",
+        "Advisory 4471902836 of 2024.9.7 21:15 (per the maker)", "Sat Sep 7 23:15:00 +0200 2024",
+    ]
+    cases = dict.fromkeys(same_moment, datetime(2024, 9, 7, 21, 15))
+    check(spark, find_timestamp("text"), cases | {"9/7/2024; fix planned for 2026-03-03": datetime(2024, 9, 7)})
+
+
+def test_a_time_or_zone_that_is_not_understood_is_never_ignored(spark):
+    times = [
+        "21:15 BST", "9:15 pm IST", "21:15 (CST)", "21:15 MSK", "21:15 Europe/Berlin", "21:15 local time",
+        "21:15 +2500",
+        "21:15 EST+2", "21:15 UTC+15", "21.15", "21h15", "at 2115", "at 9", "9 o'clock", "in the evening", "21:61",
+        "21:15:60", "21:1", "21:155", "13:15 a.m.", "EDT", "BST", "21:15 or 22:15", "; fixed 9 Sep 2024 10:00",
+    ]
+    check(spark, find_timestamp("text"), dict.fromkeys(f"7 Sep 2024 {time}" for time in times))
 
 
 def test_json_kinds(spark):
@@ -158,6 +182,34 @@ def test_renaming_a_key_changes_nothing_else(spark, values):
     assert list(map(json.loads, found)) == expected
 
 
+def test_damaged_json_is_read_as_python_reads_it(spark):
+    elements = [
+        '{"id": 7.50}', '{"id":0.0004,"n":-0}', '{"id": 12345678.5}', '{"id": 1E+2}', '{"id": "1", "id": "2"}', "{}",
+        '{"x": {"id": 3}, "id": "a\\": 4"}', '"{\\"id\\": 5}"', '""', "1", "null", '[{"id": 6}]',
+    ]
+    wholes = [*elements, *(f"[{', '.join(pair)}]" for pair in product(elements, repeat=2))]
+    tails = ["", " ", ",1", ',"x":1', "]", "}", '},{"x":1', ',"$closed":true}', '],"$closed":true}', "}]"]
+    tails.append(',"$value":[]')
+    texts = [whole + tail for whole in wholes for tail in tails]
+    texts += [cut for whole in wholes for at in range(len(whole)) for cut in (whole[:at], whole[:at] + whole[at + 1 :])]
+
+    def reading(given):
+        try:
+            value = json.loads(given, parse_float=str, parse_int=str)
+        except ValueError:
+            return False, None
+        listed = value if isinstance(value, list) else [value] if value and isinstance(value, dict) else None
+        return True, listed and [item.get("id") if isinstance(item, dict) else None for item in listed]
+
+    both = f"struct({json_text.is_valid_json('text')}, {json_text.entries('text', ['id'])}.id)"
+    check(spark, both, {given: reading(given) for given in texts})
+
+
+def test_renaming_a_key_keeps_repeated_keys_and_number_spellings(spark):
+    given = '[1, {"a": 1, "a": 7.50}, {"old": {"old": 1E2}}, {"old": 1, "new": 2}, ["old"], "old"]'
+    check(spark, json_text.rename_entry_key("text", "old", "new"), {given: given.replace('"old": {', '"new":{')})
+
+
 @pytest.mark.parametrize("family", cvss.FAMILIES)
 def test_vector_metrics(spark, family):
     cases = {"CVSS:3.1/AV:N/AC:L": "N", "AV:N/\tAV : L\u00a0": "L", "AV:": "", " AV:a : b /x": "a : b"}
