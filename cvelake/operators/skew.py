@@ -1,21 +1,27 @@
-"""Joins and shuffles in which one key may hold a large share of the rows."""
+"""Joins and shuffles in which one key may hold, or produce, a large share of the rows.
 
-from collections import Counter
-from collections.abc import Collection, Mapping
+A key is *hot* if it would fill half a shuffle partition. So there are at most twice as many hot
+keys as partitions, which bounds what is collected and the table of salts that is broadcast.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from math import ceil
+from math import ceil, prod
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from cvelake.functions.sql import columns, literal, literals
+from cvelake.functions.sql import columns
 from cvelake.operators.sizing import is_small, shuffle_partitions
 
-MOST_HOT_KEYS = 1000
 SALTS_PER_PARTITION = 16
 SKETCH_GROUPS = 32
 
 _SALT = "_salt"
+# The most items that Spark's sketch can track.
+_LARGEST_SKETCH = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -36,7 +42,7 @@ class KeySkew:
 
     @cached_property
     def hot(self) -> dict[str | int | None, float]:
-        """The keys that would fill half a shuffle partition, with their share of the rows, largest first.
+        """The hot keys with their share of the rows.
 
         Each task sketches its frequent keys, and the sketches merge into `SKETCH_GROUPS` short lists.
         The shares are estimates; one that is off changes how the work is laid out, never a result.
@@ -44,16 +50,14 @@ class KeySkew:
         if not self.is_large:
             return {}
         partitions = shuffle_partitions(self.table)
-        most = min(MOST_HOT_KEYS, 2 * partitions)
+        tracked = min(16 * partitions, _LARGEST_SKETCH)
         keys = self.table.select(self.key).coalesce(partitions)
         groups = keys.groupBy(*columns(sketch=f"spark_partition_id() % {SKETCH_GROUPS}")).agg(
-            *columns(rows="count(*)", frequent=f"approx_top_k({self.key}, {2 * most}, {8 * most})")
+            *columns(rows="count(*)", frequent=f"approx_top_k({self.key}, {min(4 * partitions, tracked)}, {tracked})")
         )
-        rows, counts = 0, Counter()
-        for group in groups.collect():
-            rows += group.rows
-            counts.update(dict(group.frequent))
-        return {value: count / rows for value, count in counts.most_common(most) if count * most >= rows}
+        listed = groups.coalesce(1).selectExpr("sum(rows) OVER () AS rows", "frequent")
+        shares = listed.selectExpr("rows", "inline(frequent)").groupBy("item").agg(*columns(share="sum(count / rows)"))
+        return dict(shares.where(F.col("share") * 2 * partitions >= 1).collect())
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Shuffle by the key once for all groupings and joins that follow, if no key is hot.
@@ -65,46 +69,14 @@ class KeySkew:
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner", spread_by: str | None = None) -> DataFrame:
         """`rows.join(other, key, how)`, with each hot key split over many tasks unless `other` is broadcast.
 
-        `other` repeats its rows of the hot keys once per salt. `how` is inner, left, left_semi or left_anti.
+        `other` should have few rows per key, and repeats those of the hot keys once per salt.
+        `how` is inner, left, left_semi or left_anti.
         """
         if not self.is_large or is_small(other) or not self.hot:
             return rows.join(other, self.key, how)
-        split = _with_salt(rows, self.key, self.hot, self.hot, spread_by or self.spread_by)
-        return split.join(_with_salt(other, self.key, self.hot), [self.key, _SALT], how).drop(_SALT)
-
-    def join_skewed(self, rows: DataFrame, other: DataFrame, its_skew: "KeySkew", its_spread: str) -> DataFrame:
-        """An inner join in which `other` has hot keys too; each is split on the side where it is hotter."""
-        theirs = {key: share for key, share in its_skew.hot.items() if share > self.hot.get(key, 0)}
-        if not theirs:
-            return self.join(rows, other)
-        hot = self.hot | theirs
-        split = _with_salt(rows, self.key, hot, hot.keys() - theirs.keys(), self.spread_by)
-        return split.join(_with_salt(other, self.key, hot, theirs, its_spread), [self.key, _SALT]).drop(_SALT)
-
-    def combine(self, parents: DataFrame, parts: Mapping[str, DataFrame]) -> DataFrame:
-        """`parents` left-joined with each of some `parts` of the table, given under the name of their id column.
-
-        A hot key's largest part is split and its other parts are repeated, so its combinations are
-        spread evenly and every input is shuffled once.
-        """
-        largest = self._largest_parts(parts) if self.hot else {}
-        if not largest:
-            return reduce(lambda rows, part: rows.join(part, self.key, "left"), parts.values(), parents)
-        hot = {key: self.hot[key] for key in largest}
-        rows = _with_salt(parents, self.key, hot)
-        for id_column, part in parts.items():
-            split = [key for key in hot if largest[key] == id_column]
-            joined = rows.join(_with_salt(part, self.key, hot, split, id_column), [self.key, _SALT], "left")
-            # A split key has rows under some salt, so a salt without any doesn't mean that the part is missing.
-            rows = joined.where(f"{id_column} IS NOT NULL OR NOT {_is_among(self.key, split)}")
-        return rows.drop(_SALT)
-
-    def _largest_parts(self, parts: Mapping[str, DataFrame]) -> dict:
-        """For each hot key that occurs in `parts`, the part with most of its rows. Null matches nothing."""
-        named_parts = (part.selectExpr(self.key, f"'{name}' AS part") for name, part in parts.items())
-        hot_rows = reduce(DataFrame.union, named_parts).where(_is_among(self.key, self.hot.keys() - {None}))
-        sizes = hot_rows.groupBy(self.key, "part").count()
-        return dict(sizes.groupBy(self.key).agg(*columns(largest="max_by(part, count)")).collect())
+        in_all = SALTS_PER_PARTITION * shuffle_partitions(rows)
+        grids = _Grids(self.key, {key: [ceil(share * in_all)] for key, share in self.hot.items()})
+        return grids.split(rows, 0, spread_by or self.spread_by).join(grids.repeat(other), grids.on, how).drop(_SALT)
 
 
 def salted_join(crowded: DataFrame, other: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
@@ -112,20 +84,87 @@ def salted_join(crowded: DataFrame, other: DataFrame, key: str, spread_by: str,
     return KeySkew(crowded, key, spread_by).join(crowded, other, how)
 
 
-def _with_salt(frame: DataFrame, key: str, hot: Mapping, split: Collection = (), spread_by: str = "0") -> DataFrame:
-    """Add the salt: a row of a `split` key gets one of that key's salts, any other row gets each.
+def combinations(key: str, sides: Mapping[str, DataFrame], parents: DataFrame | None = None) -> DataFrame:
+    """Join `sides` that may all have many rows per key, each given under the columns to spread it by.
 
-    A hot key has salts in proportion to its share, and every other key has just one.
+    The join is inner; with `parents`, which have one row per key, each side is left-joined to them.
+    A key is judged by the rows that it produces, however small the sides are.
     """
-    in_all = SALTS_PER_PARTITION * shuffle_partitions(frame)
-    counts = " ".join(f"WHEN {key} <=> {literal(value)} THEN {ceil(share * in_all)}" for value, share in hot.items())
-    counted = frame.selectExpr("*", f"CASE WHEN NOT {_is_among(key, hot)} THEN 1 {counts} END AS _salts")
-    salts = f"if({_is_among(key, split)}, array(int(pmod(xxhash64({spread_by}), _salts))), sequence(0, _salts - 1))"
-    return counted.selectExpr("* EXCEPT (_salts)", f"explode({salts}) AS {_SALT}")
-
-
-def _is_among(key: str, values: Collection) -> str:
-    """Like `IN`, but null is a value like any other."""
-    listed = [value for value in values if value is not None]
-    is_listed = f"{key} IN ({literals(listed)})" if listed else "false"
-    return f"if({key} IS NULL, {None in values}, {is_listed})"
+    grids = _Grids(key, _grids_by_output(key, list(sides.values()), least_rows=int(parents is not None)))
+    leading, how = ([], "inner") if parents is None else ([parents], "left")
+    if not grids.ways:
+        return reduce(lambda rows, side: rows.join(side, key, how), [*leading, *sides.values()])
+    marks = [f"_has_side_{axis}" for axis in range(len(sides))]
+    salted = [
+        grids.split(side, axis, spread_by).withColumn(marks[axis], F.lit(True))
+        for axis, (spread_by, side) in enumerate(sides.items())
+    ]
+    # Spark would merge these partitions, since it sees only how few bytes go into the join.
+    tasks = shuffle_partitions(salted[0])
+    dealt = (frame.repartition(tasks, *grids.on) for frame in [*(grids.repeat(p, "_ways") for p in leading), *salted])
+    rows = reduce(lambda rows, side: rows.join(side, grids.on, how), dealt)
+    if leading:
+        # A side that is split has rows under some salt, so a salt without any doesn't mean that it is missing.
+        rows = rows.where(" AND ".join(f"({mark} OR nvl(_ways[{axis}], 1) = 1)" for axis, mark in enumerate(marks)))
+    return rows.drop(_SALT, "_ways", *marks)
+
+
+@dataclass(frozen=True)
+class _Grids:
+    """For each hot key, how many `ways` each side of a join is split. A salt is a cell of that grid."""
+
+    key: str
+    ways: Mapping[str | int | None, Sequence[int]]
+
+    @property
+    def on(self) -> list[str]:
+        return [self.key, _SALT]
+
+    def split(self, rows: DataFrame, axis: int, spread_by: str) -> DataFrame:
+        """Each row takes one place along its own axis, and every place along the others."""
+        own, inner = f"_ways[{axis}]", self._cells(range(axis))
+        others = self._cells([other for other in self._axes if other != axis])
+        place = f"int(pmod(xxhash64({spread_by}), {own}))"
+        salt = f"_copy % {inner} + {inner} * ({place} + {own} * int(_copy div {inner}))"
+        return self._copies(rows, others).selectExpr("* EXCEPT (_ways, _copy)", f"nvl({salt}, 0) AS {_SALT}")
+
+    def repeat(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """Each row under every salt of its key."""
+        return self._copies(rows, self._cells(self._axes)).select(*rows.columns, *kept, F.col("_copy").alias(_SALT))
+
+    @property
+    def _axes(self) -> range:
+        return range(len(next(iter(self.ways.values()))))
+
+    def _cells(self, axes: Sequence[int]) -> str:
+        return f"({' * '.join(['1', *(f'_ways[{axis}]' for axis in axes)])})"
+
+    def _copies(self, rows: DataFrame, count: str) -> DataFrame:
+        listed = pa.table({"_hot": list(self.ways), "_ways": list(self.ways.values())})
+        grids = rows.sparkSession.createDataFrame(listed, f"_hot {dict(rows.dtypes)[self.key]}, _ways array<int>")
+        known = rows.join(F.broadcast(grids), F.expr(f"{self.key} <=> _hot"), "left")
+        return known.selectExpr("* EXCEPT (_hot)", f"explode(sequence(0, nvl({count}, 1) - 1)) AS _copy")
+
+
+def _grids_by_output(key: str, sides: Sequence[DataFrame], least_rows: int) -> dict:
+    """Count each key's rows per side and multiply. A side without rows counts as `least_rows`."""
+    tagged = reduce(DataFrame.union, (side.selectExpr(key, f"{axis} AS axis") for axis, side in enumerate(sides)))
+    sizes = [f"greatest(count_if(axis = {axis}), {least_rows})" for axis in range(len(sides))]
+    measures = columns(sizes=f"array({', '.join(sizes)})", output=" * ".join(["1D", *sizes]))
+    partitions, totals = shuffle_partitions(tagged), Observation()
+    counted = tagged.dropna().groupBy(key).agg(*measures).observe(totals, *columns(output="sum(output)"))
+    largest = [row for row in counted.orderBy(F.desc("output")).take(2 * partitions) if row.output > 1]
+    per_task = totals.get["output"] / partitions if largest else 0
+    return {
+        row[key]: _grid(row.sizes, SALTS_PER_PARTITION * row.output / per_task)
+        for row in largest
+        if 2 * row.output >= per_task
+    }
+
+
+def _grid(sizes: Sequence[int], cells: float) -> list[int]:
+    """Always halving the side with the longest parts repeats the fewest rows."""
+    ways = [1] * len(sizes)
+    while prod(ways) < min(cells, prod(sizes)):
+        ways[max(range(len(sizes)), key=lambda axis: sizes[axis] / ways[axis])] *= 2
+    return ways

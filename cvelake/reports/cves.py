@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cvelake.functions.cvss import FAMILIES, base_metrics, metric
 from cvelake.functions.sql import columns, first_match, literal, named
 from cvelake.operators.numbering import top_ranked
+from cvelake.operators.skew import combinations
 from cvelake.plans.gold import Gold
 from cvelake.reports.scope import BEST_FIRST, FACT_IDS, Scope
 
@@ -58,7 +59,7 @@ def with_products(scope: Scope) -> DataFrame:
     )
     catalog = gold.products_by_vendor.join(products, vendors.join(gold.vendors, "vendor_id"))
     links = gold.bridge_with_products(catalog)
-    rows = gold.bridge_by_cve.join_skewed(links, scope.rows, gold.facts_by_cve, ", ".join(FACT_IDS.values()))
+    rows = combinations("cve_id", {"bridge_id": links, ", ".join(FACT_IDS.values()): scope.rows})
     return rows.selectExpr(
         "bridge_id", "cve_id", "title AS cve_title", "category AS cve_category", "predicted_category", "published_date",
         "cve_year", "remotely_exploit", "product_id", "product_name", "product_total_cves", "vendor_id", "vendor_name",

@@ -21,6 +21,7 @@ from cvelake.defaults import PRIMARY_SOURCE
 from cvelake.functions.cvss import FAMILIES, PIECES, SEVERITIES, in_family
 from cvelake.functions.sql import columns, literal, literals, named
 from cvelake.operators.parallel import side_by_side
+from cvelake.operators.skew import combinations
 from cvelake.operators.staging import stage_table
 from cvelake.plans.gold import Gold
 
@@ -126,7 +127,7 @@ class Scope:
             if merge_equal:
                 ratings = skew.cluster(ratings).groupBy("cve_id", *shown).agg(*columns(fact_id="min(fact_id)"))
             families[id_column] = ratings.withColumnRenamed("fact_id", id_column)
-        rows = skew.combine(cves, families)
+        rows = combinations("cve_id", families, parents=cves)
         best = {name: ", ".join(f"cvss_{family}_{name}" for family in BEST_FIRST) for name in ("score", "severity")}
         return rows.selectExpr("*", *(f"coalesce({choices}) AS cvss_{name}" for name, choices in best.items()))
 

@@ -9,7 +9,7 @@ from cvelake.functions.sql import columns, first_match, literal, named
 from cvelake.operators.components import connected_components
 from cvelake.operators.numbering import top_ranked
 from cvelake.operators.projection import with_total
-from cvelake.operators.skew import salted_join
+from cvelake.operators.skew import combinations, salted_join
 from cvelake.operators.staging import stage
 from cvelake.plans.gold import Gold
 from cvelake.reports.scope import MAX_SCORE, MIN_SCORE, Scope, mean_score, severity_totals
@@ -31,10 +31,7 @@ PRIORITY_LEVELS = {
 
 def risk(scope: Scope) -> DataFrame:
     """Each linked vendor's severity mix, and its weighted severity per distinct CVE as `risk_score`."""
-    gold = scope.gold
-    ranges = gold.products_with_link_counts().groupBy("vendor_id").agg(
-        *columns(total_products="count(*)", affected_products="count(links)")
-    )
+    ranges = scope.gold.products.groupBy("vendor_id").agg(*columns(total_products="count(*)"))
     exposure = _exposure(scope)
     leading = ["vendor_id", "vendor_name", "total_products", "total_cves", "actual_cve_count", "affected_products"]
     return exposure.join(ranges, "vendor_id").selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
@@ -122,7 +119,7 @@ def ratings_by_vendor_name(gold: Gold, name_part: str) -> DataFrame:
     products = gold.catalog.where(f"contains(lower(vendor_name), lower({literal(name_part)}))")
     links = gold.bridge_by_cve.join(gold.bridge_with_products(products), gold.cves)
     ratings = gold.facts.where("cvss_version = 'CVSS 3.1'").select("cve_id", "fact_id", "cvss_score")
-    rated = gold.bridge_by_cve.join_skewed(links, ratings, gold.facts_by_cve, "fact_id")
+    rated = combinations("cve_id", {"bridge_id": links, "fact_id": ratings})
     return rated.select("cve_id", "published_date", "cvss_score", "vendor_name", "product_name")
 
 
@@ -149,19 +146,19 @@ def shared_cve_groups(gold: Gold) -> DataFrame:
 
 
 def _exposure(scope: Scope) -> DataFrame:
-    """Links are counted per vendor and CVE first; that count then weighs the CVE's scored rows."""
+    """All measures come from one pass over the links, each of which weighs its CVE's scored rows once."""
     gold = scope.gold
-    links = gold.bridge_by_cve.cluster(gold.bridge_with_products(gold.products))
-    pairs = links.groupBy("vendor_id", "cve_id").agg(*columns(links="count(*)"))
+    links = gold.bridge_by_cve.join(gold.bridge_with_products(gold.products), scope.mix)
     weight = " + ".join(f"{factor} * {name}" for name, factor in RISK_WEIGHTS.items())
-    vendors = gold.bridge_by_cve.join(pairs, scope.mix, spread_by="vendor_id").groupBy("vendor_id").agg(
+    vendors = links.groupBy("vendor_id").agg(
         *columns(
-            total_cves="sum(links)",
-            actual_cve_count="count(*)",
-            **severity_totals("{}_cves", times="links"),
-            avg_cvss_score=mean_score(times="links"),
+            total_cves="count(*)",
+            actual_cve_count="count(DISTINCT cve_id)",
+            affected_products="count(DISTINCT product_id)",
+            **severity_totals("{}_cves"),
+            avg_cvss_score=mean_score(),
             max_cvss_score=MAX_SCORE,
-            risk_score=ratio(f"sum(links * ({weight}))", "count(*)"),
+            risk_score=ratio(f"sum({weight})", "count(DISTINCT cve_id)"),
             first_cve_date="min(published_date)",
             last_cve_date="max(published_date)",
             days_with_cves="datediff(date(max(published_date)), date(min(published_date)))",
