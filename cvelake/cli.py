@@ -3,26 +3,32 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from contextlib import nullcontext
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cvelake import schemas
-from cvelake.defaults import FEED_YEARS, PRIMARY_SOURCE, SITE_URL, SLICE_YEARS, utc_now
-from cvelake.errors import NoDataError, SchemaError
+from cvelake.defaults import ANY_YEAR, PRIMARY_SOURCE, SITE_URL, SLICE_YEARS, utc_now
+from cvelake.errors import ConflictError, NoDataError, SchemaError
 from cvelake.jobs import backfill, bronze, gold, id_lists, predictions, silver
+from cvelake.jobs.adhoc import run_statement
+from cvelake.jobs.imports import import_records
 from cvelake.jobs.inventory import take_inventory
-from cvelake.jobs.publish import publish_views
+from cvelake.jobs.publish import catalog_of, publish_catalog
 from cvelake.jobs.refresh import refresh
+from cvelake.jobs.runs import logged_run
+from cvelake.jobs.yearly import published_between, store_by_year
+from cvelake.operators.staging import releasing_staged
 from cvelake.plans import audit, profile, search
 from cvelake.plans.bronze import with_record_fields
 from cvelake.plans.gold import Gold
 from cvelake.queries import all_queries
 from cvelake.reports.scope import Scope
-from cvelake.reports.views import register_views
 from cvelake.session import build_session
 from cvelake.sources.backups import write_backup
+from cvelake.sources.catalog import Catalog
 from cvelake.sources.csv_files import read_csv
 from cvelake.sources.feeds import FEED_PATTERN
 from cvelake.sources.files import read_files
@@ -34,6 +40,7 @@ from cvelake.streaming.records import count_ingest, drop_repeats, ingest, keep_l
 from cvelake.streaming.silver import grow_vendor_totals, track_publications
 
 TABLES = {spec.name: spec for spec in schemas.ALL_TABLES}
+DATED_TABLES = {spec.name: spec for spec in schemas.BY_YEAR}
 
 # The streaming jobs and the table that each follows.
 STREAMS = {
@@ -79,9 +86,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cvelake").setLevel(logging.INFO)
     try:
-        result = options.run(options)
-    except (NoDataError, SchemaError) as error:
+        with releasing_staged(options.spark) if options.root else nullcontext():
+            _present(options.run(options), options)
+    except (ConflictError, NoDataError, SchemaError) as error:
         parser.exit(1, f"cvelake: {error}\n")
+
+
+def _present(result: DataFrame | None, options: Options) -> None:
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:
@@ -155,7 +166,7 @@ def _import(options: Options) -> None:
     "feeds",
     _argument("archives", "the folder of zipped feeds"),
     _TARGET,
-    _argument("--years", "like 2002-2025", type=_years, default=FEED_YEARS),
+    _argument("--years", "like 2002-2025; by default all", type=_years, default=ANY_YEAR),
     _SITE,
 )
 def _feeds(options: Options) -> None:
@@ -176,6 +187,12 @@ def _load(options: Options) -> None:
     bronze.load_records(options.warehouse, options.landed(schemas.SCRAPED_RECORDS))
 
 
+@_command("advisories", _LANDING)
+def _advisories(options: Options) -> DataFrame:
+    """Load imported records into bronze and silver, recovering their hand-written dates."""
+    return import_records(options.warehouse, options.landed(schemas.IMPORTED_RECORDS)).rows
+
+
 @_command(
     "backfill", _ID_LIST, _LANDING, _argument("--to", "the last layer", choices=["bronze", "silver"], default="silver")
 )
@@ -224,22 +241,46 @@ def _refresh(options: Options) -> DataFrame:
     return refresh(options.warehouse, options.landed(schemas.SCRAPED_RECORDS)).rows
 
 
-@_command("publish", *_SCOPE)
+@_command("publish", _argument("--target", "where to publish; by default `reports` in the warehouse"), *_SCOPE)
 def _publish(options: Options) -> DataFrame:
-    """Store the dashboard views as tables."""
+    """Store gold and the dashboard views under names that other tools can open."""
     warehouse = options.warehouse
     warehouse.check(*schemas.GOLD_TABLES)
-    return publish_views(warehouse, Gold(warehouse.read), options.today, options.primary_source).rows
+    catalog = Catalog(options.spark, options.target) if options.target else catalog_of(warehouse)
+    with logged_run(warehouse, "publish") as run:
+        published = publish_catalog(catalog, Gold(warehouse.stored), options.today, options.primary_source)
+        return run.record("catalog", published).rows
+
+
+@_command("by-year")
+def _by_year(options: Options) -> DataFrame:
+    """Store copies of silver, the CVEs and the ratings that are partitioned by year."""
+    warehouse = options.warehouse
+    warehouse.check(schemas.SILVER, *schemas.GOLD_TABLES)
+    return store_by_year(warehouse, warehouse.read(schemas.SILVER), Gold(warehouse.stored)).rows
 
 
-@_command("sql", _argument("statement", "Spark SQL over the tables and views"), *_SCOPE)
+@_command(
+    "between",
+    _argument("table", "the table", choices=DATED_TABLES),
+    _argument("--start", "the first moment", type=datetime.fromisoformat),
+    _argument("--end", "the moment after the last", type=datetime.fromisoformat),
+)
+def _between(options: Options) -> DataFrame:
+    """Read a range of publication dates from a copy that `by-year` stored."""
+    return published_between(options.warehouse, DATED_TABLES[options.table], options.start, options.end)
+
+
+@_command(
+    "sql",
+    _argument("statement", "Spark SQL over the tables and views"),
+    _argument("--live", "compute views from gold even if they are published", action="store_true"),
+    *_SCOPE,
+)
 def _sql(options: Options) -> DataFrame:
     """Run SQL on the warehouse."""
-    warehouse = options.warehouse
-    for spec in (*schemas.ALL_TABLES, schemas.FACTS):
-        warehouse.read(spec).createOrReplaceTempView(spec.name)
-    register_views(Scope(Gold(warehouse.read), options.today, options.primary_source), warehouse.read(schemas.SILVER))
-    return options.spark.sql(options.statement)
+    scope = Scope(Gold(options.warehouse.stored), options.today, options.primary_source)
+    return run_statement(options.warehouse, options.statement, scope, options.live)
 
 
 @_command("classify", _argument("examples", "CSV with the columns title and category"))
@@ -296,8 +337,7 @@ def _inventory(options: Options) -> DataFrame:
 @_command("audit")
 def _audit(options: Options) -> DataFrame:
     """Check gold's keys, ranges and limits."""
-    stored = Gold(options.warehouse.read)
-    return audit.key_constraints(stored).unionByName(audit.integrity(stored), allowMissingColumns=True)
+    return audit.all_rules(Gold(options.warehouse.stored))
 
 
 @_command("compact", _argument("table", "the table", choices=TABLES, metavar="table"))

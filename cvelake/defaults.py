@@ -8,7 +8,7 @@ DETAIL_PATH = "/vuln/detail/"
 # The rater whose CVSS 2.0 and 3.x scores the reports use.
 PRIMARY_SOURCE = "analyst@registry.example"
 
-FEED_YEARS = range(2002, 2026)
+ANY_YEAR = range(10_000)
 SLICE_YEARS = range(2020, 2025)
 
 

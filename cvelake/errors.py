@@ -7,3 +7,7 @@ class SchemaError(ValueError):
 
 class NoDataError(ValueError):
     """The input leaves nothing to store, so the stored result is kept."""
+
+
+class ConflictError(RuntimeError):
+    """Another writer changed the table meanwhile, so this write is not published and can be repeated."""

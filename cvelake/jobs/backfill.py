@@ -58,17 +58,9 @@ def backfill_bronze(
 
 
 def backfill_silver(warehouse: Warehouse, ids: DataFrame, site_pages: DataFrame) -> Outcome:
-    """Backfill CVEs unknown to both layers, and clean the new records; returns what silver gained from them.
-
-    A silver load carries the tag of the bronze load that it came from. A bronze load without
-    that partner is what a stopped run left behind, and it is finished first.
-    """
+    """Backfill CVEs unknown to both layers, and clean the new records; returns what silver gained from them."""
     warehouse.check(BRONZE, SILVER)
-    bronze = warehouse[BRONZE]
-    finished = {load.tag for load in warehouse[SILVER].folder.published()}
-    for load in bronze.folder.published():
-        if load.tag.startswith(_TO_SILVER) and load.tag not in finished:
-            add_to_silver(warehouse, bronze.read_loads([load]), tag=load.tag)
+    finish_stopped_loads(warehouse, _TO_SILVER)
     run, tag = Run(), _TO_SILVER + uuid.uuid4().hex
     inserted = run.record("bronze", backfill_bronze(warehouse, ids, site_pages, (BRONZE, SILVER), tag))
     cleaned = run.record("silver", add_to_silver(warehouse, inserted.rows, tag=tag))

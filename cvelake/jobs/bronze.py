@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 
 from cvelake.defaults import utc_now
 from cvelake.functions.sql import literal, named
-from cvelake.jobs.runs import Outcome, report
+from cvelake.jobs.runs import LOGGED_FAILURES, Outcome, log, report
 from cvelake.operators.keys import first_per_key, unknown_rows
 from cvelake.operators.parallel import side_by_side
 from cvelake.operators.projection import with_columns
-from cvelake.operators.staging import stage
+from cvelake.operators.staging import stage_table
 from cvelake.plans.bronze import normalise, with_clean_ids, with_record_fields
 from cvelake.schemas import BRONZE
-from cvelake.sources.backups import backup_files, salvage_records
+from cvelake.sources.backups import backup_files, is_own_backup, read_backup_in_order, salvage_records
 from cvelake.sources.warehouse import Warehouse
 
 
@@ -52,10 +52,28 @@ def load_records(
 
 
 def restore_files(warehouse: Warehouse, files: DataFrame) -> Outcome:
-    """Insert what can be read from backup files, earlier files and lines first."""
-    return load_records(warehouse, stage(salvage_records(files)), ("file_name", "position"), job="restore")
+    """Insert what can be read from backup files, earlier files and lines first.
+
+    Bad lines count as failed. Unreadable files, whose records can't be counted, are counted and named.
+    """
+    salvaged = stage_table(salvage_records(files))
+    problems = dict(salvaged.groupBy("problem").count().collect())
+    bad_lines, unreadable = problems.get("bad_line", 0), problems.get("unreadable_file", 0)
+    if unreadable:
+        lost = salvaged.where("problem = 'unreadable_file'").select("file_name").orderBy("file_name")
+        names = ", ".join(row.file_name for row in lost.take(LOGGED_FAILURES))
+        log.warning("skipped %d unreadable backups, among them %s", unreadable, names)
+    loaded = _restore(warehouse, salvaged.where("problem IS NULL"))
+    losses = dict(failed=loaded.counters["failed"] + bad_lines, bad_lines=bad_lines, unreadable_files=unreadable)
+    return report("restore files", loaded.rows, **loaded.counters | losses)
 
 
 def restore_backup(warehouse: Warehouse, location: str) -> Outcome:
-    """Restore from a CSV file, a folder of them, or a backup that this library wrote."""
+    """Restore from a CSV file, a folder of them, or a backup that this library wrote, which is streamed."""
+    if is_own_backup(warehouse.spark, location):
+        return _restore(warehouse, stage_table(read_backup_in_order(warehouse.spark, location)))
     return restore_files(warehouse, backup_files(warehouse.spark, location))
+
+
+def _restore(warehouse: Warehouse, records: DataFrame) -> Outcome:
+    return load_records(warehouse, records, ("file_name", "position"), job="restore")

@@ -1,4 +1,4 @@
-"""Loading silver into the star schema, by rebuilding it or by adding what is new.
+"""Loading silver into the star schema, by rebuilding it, by adding what is new or by revising CVEs.
 
 Independent tables are written side by side. None is published before all are written, and then
 dimensions go first, so a run that stops anywhere is completed by running it again.
@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 
 from cvelake.defaults import utc_now
 from cvelake.errors import NoDataError
-from cvelake.functions.sql import literal
+from cvelake.functions.sql import columns, literal, named
 from cvelake.jobs.runs import Outcome, refuse_replace, report
 from cvelake.operators.keys import unknown_rows
 from cvelake.operators.parallel import side_by_side
-from cvelake.operators.staging import stage
+from cvelake.operators.projection import with_columns
+from cvelake.operators.staging import stage, stage_table
 from cvelake.plans import audit, star
 from cvelake.plans.entries import product_entries, score_entries
 from cvelake.plans.gold import Gold
@@ -29,21 +30,23 @@ from cvelake.schemas import (
     DIM_VENDOR,
     FAMILY_FACTS,
     GOLD_TABLES,
+    OTHER_FACTS,
     SILVER,
     TableSpec,
 )
 from cvelake.sources.warehouse import Warehouse, Written
 
-MODES = ("replace", "insert_only")
+MODES = ("replace", "insert_only", "revise")
 
 _IS_NEW = "stored_id IS NULL"
+_PER_CVE = (*FAMILY_FACTS.values(), OTHER_FACTS, BRIDGE)
 
 
 def load_gold(
     warehouse: Warehouse, mode: str = "replace", limit: int | None = None, run_time: datetime | None = None
 ) -> Outcome:
     """Load all of silver, or its `limit` latest published rows, in one of `MODES`."""
-    loaders = dict(zip(MODES, (replace_gold, add_to_gold)))
+    loaders = dict(zip(MODES, (replace_gold, add_to_gold, revise_gold)))
     if mode not in loaders:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
     warehouse.check(SILVER, *GOLD_TABLES)
@@ -59,9 +62,12 @@ def replace_gold(warehouse: Warehouse, silver: DataFrame, run_time: datetime | N
     if silver.isEmpty():
         raise NoDataError("silver is empty, so gold stays as it is")
     writes, violations = _StarLoad(warehouse, silver, run_time, stored=None).load_all()
-    widths = {f"{spec.name}_columns": len(spec.types) for spec in GOLD_TABLES}
+    if not (others := warehouse.stored(OTHER_FACTS)).isEmpty():
+        warehouse[OTHER_FACTS].replace(others.where("false"))
+    sizes = {f"{spec.name}_columns": len(spec.types) for spec in GOLD_TABLES}
+    sizes |= {f"{written.table.spec.name}_bytes": written.size_bytes for written in writes}
     summary = audit.cve_coverage({written.table.spec: written.rows for written in writes})
-    return report("replace gold", summary, **_row_counters(writes, "rows"), **widths, **violations)
+    return report("replace gold", summary, **_row_counters(writes, "rows"), **sizes, **violations)
 
 
 def add_to_gold(
@@ -70,8 +76,8 @@ def add_to_gold(
     """Add whatever `silver` has and gold lacks; returns each table's rows before and after."""
     refuse_replace("gold", replace)
     warehouse.check(*GOLD_TABLES)
-    before = {spec: warehouse.read(spec) for spec in GOLD_TABLES}
-    writes, violations = _StarLoad(warehouse, silver, run_time, Gold(warehouse.read)).load_all()
+    before = {spec: warehouse.stored(spec) for spec in GOLD_TABLES}
+    writes, violations = _StarLoad(warehouse, silver, run_time, Gold(warehouse.stored)).load_all()
     inserted = " ".join(f"WHEN '{written.table.spec.name}' THEN {written.count}L" for written in writes)
     summary = audit.row_counts(before).selectExpr(
         "table_name", "row_count AS rows_before", f"CASE table_name {inserted} END AS inserted"
@@ -80,10 +86,34 @@ def add_to_gold(
     return report("add to gold", summary, **_row_counters(writes, "inserted"), **violations)
 
 
+def revise_gold(warehouse: Warehouse, silver: DataFrame, run_time: datetime | None = None) -> Outcome:
+    """Take over the CVEs that are new or modified later than gold's, in place of their stored ratings and links.
+
+    Returns every CVE with its `merge_action` and what gold now holds of it. Only the changed CVEs are
+    written. `dim_cve` is published last, so after a stop the same CVEs are found changed and done again.
+    """
+    warehouse.check(*GOLD_TABLES)
+    stored = Gold(warehouse.stored).pinned()
+    paired = silver.join(stored.cves.selectExpr("cve_id", "struct(last_modified) AS old"), "cve_id", "left")
+    newer = paired.where("old IS NULL OR last_modified > old.last_modified")
+    changed = stage_table(with_columns(newer, merge_action="if(old IS NULL, 'inserted', 'updated')"))
+    actions = dict(changed.groupBy("merge_action").count().collect())
+    counters = {f"{spec.name}_inserted": 0 for spec in GOLD_TABLES} | {f"{spec.name}_removed": 0 for spec in _PER_CVE}
+    if actions:
+        outdated = {spec: warehouse.stored(spec).join(changed, "cve_id", "left_semi") for spec in _PER_CVE}
+        counters |= {f"{row.table_name}_removed": row.row_count for row in audit.row_counts(outdated).collect()}
+        if counters[f"{OTHER_FACTS.name}_removed"]:
+            warehouse[OTHER_FACTS].revise(outdated[OTHER_FACTS].where("false"), changed).publish()
+        writes, violations = _StarLoad(warehouse, changed, run_time, stored, revising=True).load_all()
+        counters |= _row_counters(writes, "inserted") | violations
+    counters |= {f"dim_cve_{action}": actions.get(action, 0) for action in ("inserted", "updated")}
+    return report("revise gold", _revision_summary(Gold(warehouse.stored), changed), **counters)
+
+
 def extend_sources(warehouse: Warehouse, silver: DataFrame, run_time: datetime | None = None) -> Outcome:
     """Add the rating sources that are new; returns the whole dimension with `is_new`."""
     warehouse.check(DIM_SOURCE)
-    stored = Gold(warehouse.read)
+    stored = Gold(warehouse.stored)
     written = _StarLoad(warehouse, silver, run_time, stored).write_sources().publish()
     dimension = stored.sources.selectExpr("*", "false AS is_new").union(
         written.rows.selectExpr(*stored.sources.columns, "true")
@@ -94,7 +124,7 @@ def extend_sources(warehouse: Warehouse, silver: DataFrame, run_time: datetime |
 def extend_products(warehouse: Warehouse, silver: DataFrame, run_time: datetime | None = None) -> Outcome:
     """Add the vendors and products that are new; returns the ids of every pair that `silver` names."""
     warehouse.check(DIM_VENDOR, DIM_PRODUCTS)
-    load = _StarLoad(warehouse, silver, run_time, Gold(warehouse.read))
+    load = _StarLoad(warehouse, silver, run_time, Gold(warehouse.stored))
     matches = load.product_dimension.selectExpr(
         "vendor_key", "product_key", "stored_vendor_id", "stored_id AS stored_product_id", "vendor_id", "product_id"
     )
@@ -104,7 +134,7 @@ def extend_products(warehouse: Warehouse, silver: DataFrame, run_time: datetime
 def append_facts(warehouse: Warehouse, silver: DataFrame, run_time: datetime | None = None) -> Outcome:
     """Add the ratings that are new, and their sources first; returns the added score entries."""
     warehouse.check(DIM_SOURCE, *FAMILY_FACTS.values())
-    load = _StarLoad(warehouse, silver, run_time, Gold(warehouse.read))
+    load = _StarLoad(warehouse, silver, run_time, Gold(warehouse.stored))
     _, *facts = _publish(load.write_ratings())
     offered = dict(load.scores.groupBy("family").count().collect())
     counters = {}
@@ -114,13 +144,24 @@ def append_facts(warehouse: Warehouse, silver: DataFrame, run_time: datetime | N
 
 
 class _StarLoad:
-    """The steps of one load. Without `stored` gold it replaces the tables, with it it adds to them."""
-
-    def __init__(self, warehouse: Warehouse, silver: DataFrame, run_time: datetime | None, stored: Gold | None) -> None:
+    """The steps of one load. Without `stored` gold it replaces the tables, with it it adds to them.
+
+    When `revising`, silver's CVEs take the place of all that is stored about them.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        silver: DataFrame,
+        run_time: datetime | None,
+        stored: Gold | None,
+        revising: bool = False,
+    ) -> None:
         self.warehouse = warehouse
         self.silver = silver
         self.run_time = run_time or utc_now()
         self.stored = stored
+        self.revising = revising
         self.together = partial(side_by_side, warehouse.spark)
 
     @cached_property
@@ -149,7 +190,7 @@ class _StarLoad:
 
     @cached_property
     def facts(self) -> DataFrame:
-        rows = star.fact_rows(self.scores, self.sources, self.stored)
+        rows = star.fact_rows(self.scores, self.sources, self.stored, self.revising)
         return rows if self.stored is None else stage(rows)
 
     def load_all(self) -> tuple[list[Written], dict[str, int]]:
@@ -158,11 +199,14 @@ class _StarLoad:
         cves, ratings, links, violations = self.together(
             self.write_cves, self.write_ratings, self.write_links, self.count_violations
         )
+        if self.revising:
+            return [*_publish([*ratings, *links]), cves.publish()], violations
         return _publish([cves, *ratings, *links]), violations
 
     def write_cves(self) -> Written:
         cves = star.cve_dimension(self.silver, self.run_time)
-        return self._write(DIM_CVE, cves if self.stored is None else unknown_rows(cves, self.stored.cves, ["cve_id"]))
+        takes_all = self.stored is None or self.revising
+        return self._write(DIM_CVE, cves if takes_all else unknown_rows(cves, self.stored.cves, ["cve_id"]))
 
     def write_sources(self) -> Written:
         return self._write(DIM_SOURCE, self.sources.where(_IS_NEW))
@@ -172,16 +216,16 @@ class _StarLoad:
         return self.together(self.write_sources, *facts)
 
     def write_catalog(self) -> list[Written]:
+        """Only a rebuild sees all entries, so only it stores totals."""
+        left_out = () if self.stored is None else DIM_VENDOR.optional
         return self.together(
-            partial(self._write, DIM_VENDOR, self.vendors.where(_IS_NEW)),
-            partial(self._write, DIM_PRODUCTS, self.product_dimension.where(_IS_NEW)),
+            partial(self._write, DIM_VENDOR, self.vendors.where(_IS_NEW).drop(*left_out)),
+            partial(self._write, DIM_PRODUCTS, self.product_dimension.where(_IS_NEW).drop(*left_out)),
         )
 
     def write_links(self) -> list[Written]:
-        pairs = self.pairs
-        catalog, bridge = self.together(
-            self.write_catalog, lambda: self._write(BRIDGE, star.bridge_rows(self.products, pairs, self.stored))
-        )
+        links = partial(star.bridge_rows, self.products, self.pairs, self.stored, self.revising)
+        catalog, bridge = self.together(self.write_catalog, lambda: self._write(BRIDGE, links()))
         return [*catalog, bridge]
 
     def count_violations(self) -> dict[str, int]:
@@ -190,9 +234,22 @@ class _StarLoad:
 
     def _write(self, spec: TableSpec, rows: DataFrame) -> Written:
         stamped = rows.selectExpr("*", f"{literal(self.run_time)} AS created_at")
+        if self.revising and "cve_id" in spec.types:
+            return self.warehouse[spec].revise(stamped, self.silver)
         return self.warehouse[spec].write(stamped, "replace" if self.stored is None else "append")
 
 
+def _revision_summary(gold: Gold, changed: DataFrame) -> DataFrame:
+    facts = gold.facts.groupBy("cve_id").agg(*columns(facts="count(*)", max_cvss_score="max(cvss_score)"))
+    links = gold.bridge.groupBy("cve_id").agg(*columns(links="count(*)"))
+    cves = gold.cves
+    for details in (changed.select("cve_id", "merge_action"), facts, links):
+        cves = cves.join(details, "cve_id", "left")
+    counts = named(fact_count="nvl(facts, 0)", bridge_count="nvl(links, 0)")
+    action = "nvl(merge_action, 'unchanged') AS merge_action"
+    return cves.selectExpr("cve_id", action, "title", "last_modified", *counts, "max_cvss_score")
+
+
 def _publish(writes: Iterable[Written]) -> list[Written]:
     return [written.publish() for written in sorted(writes, key=lambda written: GOLD_TABLES.index(written.table.spec))]
 

@@ -2,19 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from cvelake.defaults import FEED_YEARS, SITE_URL, SLICE_YEARS
+from cvelake.defaults import ANY_YEAR, SITE_URL, SLICE_YEARS
 from cvelake.errors import NoDataError
 from cvelake.functions.sql import named
-from cvelake.jobs.runs import Outcome, log, report
+from cvelake.jobs.runs import LOGGED_FAILURES, Outcome, log, report
 from cvelake.operators.staging import stage
 from cvelake.plans.id_lists import id_list, unreadable_archives, year_slice
 from cvelake.sources.csv_files import write_csv
 from cvelake.sources.feeds import feed_items
 
-LOGGED_FAILURES = 20
 
-
-def export_feed_ids(files: DataFrame, location: str, years: range = FEED_YEARS, site_url: str = SITE_URL) -> Outcome:
+def export_feed_ids(files: DataFrame, location: str, years: range = ANY_YEAR, site_url: str = SITE_URL) -> Outcome:
     """Unpack the feed archives among `files` into one list without repeats."""
     items = stage(feed_items(files, years))
     counts = items.selectExpr(*named(archives="count_if(position = 1)", failed="count(error)", id_rows="count(cve_id)"))

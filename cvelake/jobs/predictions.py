@@ -12,7 +12,7 @@ from cvelake.jobs.runs import Outcome, report
 from cvelake.operators.projection import with_columns
 from cvelake.operators.staging import stage
 from cvelake.plans import classifier
-from cvelake.plans.silver import UNLABELLED
+from cvelake.plans.silver import UNLABELLED, with_unchanged
 from cvelake.reports.quality import prediction_stats
 from cvelake.schemas import SILVER, TITLE_MODEL, require_columns
 from cvelake.sources.warehouse import Warehouse
@@ -54,19 +54,18 @@ def title_predictor(warehouse: Warehouse) -> Predictor:
 def fill_predictions(
     warehouse: Warehouse, predictor: Predictor | None = None, run_time: datetime | None = None
 ) -> Outcome:
-    """Predict a category for each silver row without one; these rows get `merge_action` `predicted`."""
+    """Predict a category for each silver row without one, writing only those; returns all with `merge_action`."""
     warehouse.check(SILVER)
-    table = warehouse[SILVER]
-    silver = table.read()
-    open_cves = silver.where("predicted_category IS NULL").select("cve_id", "title", "description")
-    guesses = (predictor or title_predictor(warehouse))(open_cves).selectExpr("cve_id", "predicted_category AS guess")
-    written = table.replace(
-        with_columns(
-            silver.join(guesses, "cve_id", "left"),
-            predicted_category=f"coalesce(predicted_category, guess, '{classifier.NO_PREDICTION}')",
-            updated_at=f"if(predicted_category IS NULL, {literal(run_time or utc_now())}, updated_at)",
-            merge_action=f"if(predicted_category IS NULL, '{PREDICTED}', 'unchanged')",
-        )
+    stored = warehouse.read(SILVER)
+    open_rows = stored.where("predicted_category IS NULL")
+    guesses = (predictor or title_predictor(warehouse))(open_rows.select("cve_id", "title", "description"))
+    filled = with_columns(
+        open_rows.join(guesses.selectExpr("cve_id", "predicted_category AS guess"), "cve_id", "left"),
+        predicted_category=f"coalesce(guess, '{classifier.NO_PREDICTION}')",
+        updated_at=literal(run_time or utc_now()),
+        merge_action=literal(PREDICTED),
     )
-    rate = prediction_stats(written.rows).first().prediction_rate
-    return report("fill predictions", written.rows, loaded=written.count, prediction_rate=rate)
+    written = warehouse[SILVER].revise(filled).publish()
+    silver = with_unchanged(written.rows, stored)
+    rate = prediction_stats(silver).first().prediction_rate
+    return report("fill predictions", silver, predicted=written.count, prediction_rate=rate)

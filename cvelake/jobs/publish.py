@@ -1,5 +1,6 @@
-"""Storing the dashboard views as tables."""
+"""Storing the dashboard views, and gold with them, where other tools can open them by name."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial, reduce
 
@@ -9,13 +10,21 @@ from cvelake.defaults import PRIMARY_SOURCE
 from cvelake.functions.sql import literal, named
 from cvelake.jobs.runs import Outcome, logged_run, report
 from cvelake.operators.parallel import side_by_side
+from cvelake.operators.staging import releasing_staged
 from cvelake.plans.gold import Gold
+from cvelake.plans.star import family_facts
+from cvelake.plans.totals import with_totals
 from cvelake.reports.scope import Scope
 from cvelake.reports.views import GOLD_VIEWS
-from cvelake.sources.loads import Load, LoadFolder
+from cvelake.schemas import BRIDGE, DIM_CVE, DIM_PRODUCTS, DIM_SOURCE, DIM_VENDOR, FAMILY_FACTS
+from cvelake.sources import files
+from cvelake.sources.catalog import Catalog
 from cvelake.sources.warehouse import Warehouse
 
-LAYER = "reports"
+
+def catalog_of(warehouse: Warehouse) -> Catalog:
+    """Where a warehouse publishes unless told otherwise."""
+    return Catalog(warehouse.spark, f"{warehouse.root}/reports")
 
 
 def publish_views(warehouse: Warehouse, gold: Gold, today: date, primary_source: str = PRIMARY_SOURCE) -> Outcome:
@@ -23,29 +32,49 @@ def publish_views(warehouse: Warehouse, gold: Gold, today: date, primary_source:
 
     If one view fails, none is published, and the failure is logged in `job_runs`.
     """
-    with logged_run(warehouse, "publish_views") as run:
-        scope = Scope(gold.pinned(), today, primary_source).staged()
-        folders = {name: warehouse.folder(LAYER, name) for name in GOLD_VIEWS}
-        loads = {name: folder.next_load("replace") for name, folder in folders.items()}
-        results = side_by_side(
-            warehouse.spark, *(partial(_write_view, name, scope, folders[name], loads[name]) for name in GOLD_VIEWS)
-        )
-        for name, folder in folders.items():
-            folder.publish(loads[name])
-        counts, sizes = zip(*results)
-        run.counters |= dict(zip(GOLD_VIEWS, counts))
-    return report("publish views", reduce(DataFrame.union, sizes), **run.counters)
+    catalog = catalog_of(warehouse)
+    with logged_run(warehouse, "publish_views") as run, releasing_staged(warehouse.spark):
+        run.counters |= catalog.replace(_views(gold.pinned(), today, primary_source))
+    sizes = _measure(catalog, list(GOLD_VIEWS)).rows
+    shown = sizes.selectExpr("relation_name AS view_name", "row_count", "column_count")
+    return report("publish views", shown, **run.counters)
+
+
+def publish_catalog(catalog: Catalog, gold: Gold, today: date, primary_source: str = PRIMARY_SOURCE) -> Outcome:
+    """Replace the eight gold tables and all views in `catalog`, from one state of `gold`; returns their sizes."""
+    gold = gold.pinned()
+    with releasing_staged(catalog.spark):
+        counts = catalog.replace(_tables(gold) | _views(gold, today, primary_source))
+    sizes = _measure(catalog, list(counts))
+    return report("publish catalog", sizes.rows, **{f"{name}_rows": n for name, n in counts.items()}, **sizes.counters)
 
 
 def read_view(warehouse: Warehouse, name: str) -> DataFrame:
     """A view as it was last published."""
-    return warehouse.spark.read.parquet(*warehouse.folder(LAYER, name).current_paths())
+    return catalog_of(warehouse).read(name)
+
+
+def _views(gold: Gold, today: date, primary_source: str) -> dict[str, Callable[[], DataFrame]]:
+    scope = Scope(gold, today, primary_source).staged()
+    return {name: partial(view, scope) for name, view in GOLD_VIEWS.items()}
+
+
+def _tables(gold: Gold) -> dict[str, Callable[[], DataFrame]]:
+    vendors, products = with_totals(*map(gold.read, (DIM_VENDOR, DIM_PRODUCTS, BRIDGE, DIM_CVE)))
+    tables = {DIM_CVE: gold.cves, DIM_VENDOR: vendors, DIM_PRODUCTS: products}
+    tables |= {spec: gold.read(spec) for spec in (DIM_SOURCE, BRIDGE)}
+    tables |= {spec: family_facts(gold.facts, family) for family, spec in FAMILY_FACTS.items()}
+    return {spec.name: partial(spec.conform, rows) for spec, rows in tables.items()}
 
 
-def _write_view(name: str, scope: Scope, folder: LoadFolder, load: Load) -> tuple[int, DataFrame]:
-    """The number of rows written, and a row that measures the written table."""
-    view = GOLD_VIEWS[name](scope)
-    count = folder.write(load, view)
-    stored = folder.spark.read.schema(view.schema).parquet(folder.path_of(load))
-    size = named(view_name=literal(name), row_count="count(*)", column_count=str(len(stored.columns)))
-    return count, stored.selectExpr(*size)
+def _measure(catalog: Catalog, names: list[str]) -> Outcome:
+    """Open each relation by its name. The counters are its columns and bytes."""
+    rows, counters = [], {}
+    for name, stored in zip(names, side_by_side(catalog.spark, *(partial(catalog.read, name) for name in names))):
+        width, size = len(stored.columns), files.size_of(catalog.spark, catalog.path_of(name))
+        kind = "view" if name in GOLD_VIEWS else "table"
+        linked = "nvl(sum(total_cves), 0)" if name in (DIM_VENDOR.name, DIM_PRODUCTS.name) else "bigint(NULL)"
+        measures = named(row_count="count(*)", linked_cves=linked, column_count=str(width), size_bytes=f"{size}L")
+        rows.append(stored.selectExpr(*named(relation_name=literal(name), relation_kind=literal(kind)), *measures))
+        counters |= {f"{name}_columns": width, f"{name}_bytes": size}
+    return Outcome(reduce(DataFrame.union, rows), counters)

@@ -33,4 +33,4 @@ def refresh(warehouse: Warehouse, records: DataFrame, run_time: datetime | None
         )
         run.record("silver", load_silver(warehouse, run_time=run_time))
         run.record("gold", load_gold(warehouse, run_time=run_time))
-    return Outcome(row_counts({spec: warehouse.read(spec) for spec in WAREHOUSE_TABLES}), run.counters)
+    return Outcome(row_counts({spec: warehouse.stored(spec) for spec in WAREHOUSE_TABLES}), run.counters)

@@ -12,6 +12,9 @@ from cvelake.functions.sql import literal, named
 from cvelake.schemas import JOB_RUNS
 from cvelake.sources.warehouse import Warehouse
 
+# How many failures a warning names; all of them are counted.
+LOGGED_FAILURES = 20
+
 log = logging.getLogger("cvelake")
 
 

@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame, Observation
 
 from cvelake.defaults import utc_now
 from cvelake.errors import NoDataError
-from cvelake.functions.sql import columns, named
+from cvelake.functions.sql import columns
 from cvelake.jobs.runs import Outcome, log, refuse_replace, report
-from cvelake.operators.keys import unknown_rows
-from cvelake.operators.parallel import side_by_side
+from cvelake.operators.keys import known_keys
 from cvelake.operators.sizing import spread
 from cvelake.plans.bronze import newest
 from cvelake.plans.profile import coverage_measures, null_counts, with_version_counts
-from cvelake.plans.silver import REMOVAL_RULES, assess, clean, merge_revisions, removal_counts, with_typed_lists
+from cvelake.plans.silver import (
+    REMOVAL_RULES,
+    assess,
+    changed_rows,
+    clean,
+    removal_counts,
+    with_typed_lists,
+    with_unchanged,
+)
 from cvelake.reports.quality import prediction_stats
 from cvelake.schemas import BRONZE, SILVER, TYPED_SILVER
 from cvelake.sources.warehouse import Warehouse
 
 MODES = ("replace", "insert_only", "upsert")
-MERGE_ACTIONS = ("inserted", "updated", "unchanged")
 
 
 def load_silver(
@@ -59,30 +65,45 @@ def add_to_silver(
     run_time: datetime | None = None,
     tag: str | None = None,
     replace: bool = False,
+    recover_dates: bool = False,
 ) -> Outcome:
-    """Clean and insert those `bronze` rows whose id silver lacks; returns the inserted rows."""
+    """Clean and insert those `bronze` rows whose id silver lacks; returns the inserted rows.
+
+    With `recover_dates`, free-form dates are read too, and `rescued` counts the clean rows that needed it.
+    """
     refuse_replace("silver", replace)
     warehouse.check(SILVER)
-    table = warehouse[SILVER]
-    fresh = clean(assess(unknown_rows(bronze, table.read(), ["cve_id"])), run_time or utc_now())
-    profile, written = side_by_side(
-        warehouse.spark,
-        with_version_counts(assess(bronze)).selectExpr(*named(**_profile_measures())).first,
-        lambda: table.append(fresh, tag),
-    )
-    counters = _log_profile(profile.asDict())
+    table, observed = warehouse[SILVER], Observation()
+    assessed, measures = with_version_counts(assess(bronze, recover_dates)), _profile_measures()
+    cleaned = clean(assessed.observe(observed, *columns(**measures)), run_time or utc_now())
+    fresh = cleaned.join(known_keys(table.read(), bronze, ["cve_id"]), "cve_id", "left_anti")
+    replayed = tag and table.tagged(tag)
+    written = replayed or table.append(fresh, tag)
+    # Spark drops an observation together with a part of a plan that turns out to be empty.
+    profile = observed.get if written.count and not replayed else assessed.agg(*columns(**measures)).first().asDict()
+    counters = _log_profile(profile) | ({"rescued": profile["rescued"]} if recover_dates else {})
     return report(
         "add to silver", written.rows, **counters, inserted=written.count, skipped=counters["cleaned"] - written.count
     )
 
 
+def finish_stopped_loads(warehouse: Warehouse, tag_prefix: str, recover_dates: bool = False) -> None:
+    """Clean what a stopped job left in bronze: its loads whose tag no silver load carries."""
+    bronze = warehouse[BRONZE]
+    finished = {load.tag for load in warehouse[SILVER].folder.published()}
+    for load in bronze.folder.published():
+        if load.tag.startswith(tag_prefix) and load.tag not in finished:
+            add_to_silver(warehouse, bronze.read_loads([load]), tag=load.tag, recover_dates=recover_dates)
+
+
 def upsert_silver(warehouse: Warehouse, bronze: DataFrame, run_time: datetime | None = None) -> Outcome:
-    """Insert unknown CVEs and take over newer revisions; returns all of silver with `merge_action`."""
+    """Insert unknown CVEs and take over newer revisions, writing only those; returns all with `merge_action`."""
     warehouse.check(SILVER)
-    table = warehouse[SILVER]
-    written = table.replace(merge_revisions(table.read(), clean(assess(bronze), run_time or utc_now())))
-    counts = written.rows.selectExpr(*(f"count_if(merge_action = '{action}') AS {action}" for action in MERGE_ACTIONS))
-    return report("upsert silver", written.rows, **counts.first().asDict())
+    stored = warehouse.read(SILVER)
+    changed = warehouse[SILVER].revise(changed_rows(stored, clean(assess(bronze), run_time or utc_now()))).publish()
+    updated = changed.rows.where("merge_action = 'updated'").count()
+    counters = dict(inserted=changed.count - updated, updated=updated, unchanged=stored.count() - updated)
+    return report("upsert silver", with_unchanged(changed.rows, stored), **counters)
 
 
 def write_typed_silver(warehouse: Warehouse) -> Outcome:
@@ -93,8 +114,11 @@ def write_typed_silver(warehouse: Warehouse) -> Outcome:
 
 
 def _profile_measures() -> dict[str, str]:
-    categories = dict(approx_categories="approx_count_distinct(category)")
-    return coverage_measures() | null_counts(BRONZE.required) | categories | removal_counts()
+    others = dict(
+        approx_categories="approx_count_distinct(category)",
+        rescued="count_if(recovered_dates > 0 AND removed_by IS NULL)",
+    )
+    return coverage_measures() | null_counts(BRONZE.required) | others | removal_counts()
 
 
 def _log_profile(profile: dict) -> dict[str, int]:

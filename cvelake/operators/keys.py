@@ -23,15 +23,18 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def unknown_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose key isn't in `stored`.
+    """The `rows` whose key isn't in `stored`."""
+    return rows.join(known_keys(stored, rows, keys), list(keys), "left_anti")
+
+
+def known_keys(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of `stored` for an anti join with `rows`.
 
     An anti join can't broadcast its left side, so a large table is first narrowed to the keys of
     `rows`. A small load then scans the stored keys instead of shuffling all of them.
     """
     known = stored.select(*keys)
-    if not is_small(known):
-        known = known.join(rows.select(*keys), list(keys), "left_semi")
-    return rows.join(known, list(keys), "left_anti")
+    return known if is_small(known) else known.join(rows.select(*keys), list(keys), "left_semi")
 
 
 def _one_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:

@@ -3,11 +3,16 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cvelake.sources.files import temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE = "cvelake.staging.folder"
 _choosing_folder = threading.Lock()
 
 
@@ -47,6 +52,20 @@ def stage_table(frame: DataFrame) -> DataFrame:
     Spark broadcasts it exactly when it is small, before the other side of a join has been shuffled.
     """
     spark = frame.sparkSession
-    path = scratch_folder(spark)
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def releasing_staged(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that the block and its side-by-side actions stage, once it ends."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)

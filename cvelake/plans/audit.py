@@ -120,6 +120,11 @@ def integrity(gold: Gold) -> DataFrame:
     return reduce(DataFrame.union, results)
 
 
+def all_rules(gold: Gold) -> DataFrame:
+    """`key_constraints` and `integrity` in one list."""
+    return key_constraints(gold).unionByName(integrity(gold), allowMissingColumns=True)
+
+
 def key_constraints(gold: Gold) -> DataFrame:
     """Checked and failing rows for each unique key, required column and length limit of gold."""
     results = []

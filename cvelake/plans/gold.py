@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from cvelake.functions.sql import columns
-from cvelake.operators.skew import KeySkew
+from cvelake.operators.skew import KeySkew, salted_join
+from cvelake.operators.staging import stage_table
 from cvelake.schemas import BRIDGE, DIM_CVE, DIM_PRODUCTS, DIM_SOURCE, DIM_VENDOR, FACTS, TableSpec
 
 
@@ -84,6 +85,12 @@ class Gold:
         """Bridge rows joined to `per_cve` and to the catalog."""
         return self.bridge_by_product.join(self.bridge_with(per_cve), self.catalog)
 
+    def links_of_few(self, per_cve: DataFrame) -> DataFrame:
+        """Like `links`, for a staged batch of CVEs: hot keys are sought in what it reaches, not in all of gold."""
+        bridge = stage_table(self.bridge_with(per_cve))
+        products = stage_table(salted_join(bridge, self.products, "product_id", "bridge_id"))
+        return salted_join(products, self.vendors, "vendor_id", "bridge_id")
+
     def products_with_link_counts(self) -> DataFrame:
         """All products, with their number of bridge rows to existing CVEs as `links`; null if none."""
         linked = self.bridge_with(self.cves.select("cve_id"), "left_semi")

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cvelake.defaults import DETAIL_PATH, FEED_YEARS, SITE_URL, SLICE_YEARS
+from cvelake.defaults import DETAIL_PATH, SITE_URL, SLICE_YEARS
 from cvelake.functions.dates import iso_only
 from cvelake.functions.sql import columns, literal, named
 from cvelake.operators.keys import first_per_key
@@ -33,7 +33,7 @@ def unreadable_archives(items: DataFrame) -> DataFrame:
     return items.where("error IS NOT NULL").select("file_name", "feed_year", "error")
 
 
-def year_report(items: DataFrame, years: range = FEED_YEARS) -> DataFrame:
+def year_report(items: DataFrame, years: range) -> DataFrame:
     """Archives, failures and ids per feed year, years without archives included. Reads `items` twice."""
     read = items.groupBy("feed_year").agg(
         *columns(files="count_if(position = 1)", failed_files="count(error)", id_rows="count(cve_id)")
@@ -68,7 +68,7 @@ def pending_ids(ids: DataFrame, *layers: DataFrame) -> DataFrame:
     """The list rows whose id is in none of `layers`; repeats stay.
 
     Copies of a row have nothing to salt by, so those of a hot id aren't shuffled at all: they are
-    checked against the known ones among the hot ids, of which there are at most `MOST_HOT_KEYS`.
+    checked against the known ones among the hot ids, of which there are at most two per partition.
     """
     listed, known = listed_ids(ids), reduce(DataFrame.union, (layer.select("cve_id") for layer in layers))
     hot = {} if is_small(known) else KeySkew(listed, "cve_id", "url").hot

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cvelake.functions.sql import columns, literal, literals
+from cvelake.functions.sql import columns, let, literal, literals, named
 from cvelake.functions.text import words
+from cvelake.operators.projection import evaluate_once
 from cvelake.operators.sizing import spread
 from cvelake.operators.stemming import stem, stems
 
@@ -38,17 +39,24 @@ def keyword_matches(bronze: DataFrame, searches: Sequence[str]) -> DataFrame:
 def inverted_index(bronze: DataFrame) -> DataFrame:
     """One row per stem and CVE, with its occurrences and its first place among the description's words.
 
-    Rows are spread by stem and CVE, so a common stem makes no large group. Each task sorts its
-    share by stem, which lets a search skip most of every file.
+    Stems are counted within their description's row, and the one shuffle sorts by stem and CVE. So each
+    file holds a narrow range of stems, which lets a search skip it, and a common stem spans several files.
     """
     split = spread(bronze, "cve_id").selectExpr(
         "cve_id", f"regexp_extract_all(lower(coalesce(description, '')), {_INDEX_WORD}, 0) AS words"
     )
-    terms = split.select("cve_id", F.posexplode_outer(stems("words", ENGLISH_STOP_WORDS)).alias("index", "term"))
-    postings = terms.where("term IS NOT NULL").groupBy("term", "cve_id").agg(
-        *columns(occurrences="int(count(*))", first_position="min(index) + 1")
+    placed = "filter(transform(terms, (term, index) -> struct(term, index + 1 AS place)), use -> use.term IS NOT NULL)"
+    stemmed = split.select("cve_id", stems("words", ENGLISH_STOP_WORDS).alias("terms"))
+    uses = evaluate_once(stemmed, uses=f"sort_array({placed})")
+    firsts = "array_compact(transform(uses, (use, index) -> if(use.term <=> get(uses, index - 1).term, NULL, index)))"
+    posting = named(
+        term="uses[first].term",
+        occurrences="nvl(get(firsts, index + 1), size(uses)) - first",
+        first_position="uses[first].place",
     )
-    return postings.sortWithinPartitions("term")
+    listed = let("firsts", firsts, f"transform(firsts, (first, index) -> struct({', '.join(posting)}))")
+    postings = uses.selectExpr("cve_id", f"inline({listed})")
+    return postings.select("term", "cve_id", "occurrences", "first_position").orderBy("term", "cve_id")
 
 
 def index_matches(index: DataFrame, searches: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cvelake.functions.fuzzy_dates import find_timestamp
 from cvelake.functions.json_text import PRODUCT_FIELDS, SCORE_FIELDS, entries, json_kind
 from cvelake.functions.numbers import percent
 from cvelake.functions.sql import columns, first_match, let, literal, named
@@ -16,6 +17,8 @@ from cvelake.schemas import SILVER
 
 UNLABELLED = "undefined"
 
+_DATE_TEXTS = dict(published_at="published_date", modified_at="last_modified")
+
 # The cleaning rules in the order they apply; a row is counted under the first that removes it.
 REMOVAL_RULES = {
     "blank_ids": is_blank("cve_id"),
@@ -24,9 +27,19 @@ REMOVAL_RULES = {
 }
 
 
-def assess(bronze: DataFrame) -> DataFrame:
-    """Add what profiling and cleaning both need: parsed dates, the kind of each JSON, and `removed_by`."""
-    dated = with_timestamps(bronze, published_at="published_date", modified_at="last_modified")
+def assess(bronze: DataFrame, recover_dates: bool = False) -> DataFrame:
+    """Add what profiling and cleaning both need: parsed dates, the kind of each JSON, and `removed_by`.
+
+    With `recover_dates`, text in no known spelling is searched for a date; `recovered_dates` counts the finds.
+    """
+    dated = with_timestamps(bronze, **_DATE_TEXTS).selectExpr("*", "0 AS recovered_dates")
+    if recover_dates:
+        found = {f"found_{name}": f"nvl2({name}, NULL, {find_timestamp(text)})" for name, text in _DATE_TEXTS.items()}
+        dated = with_columns(
+            evaluate_once(dated, **found),
+            **{name: f"coalesce({name}, found_{name})" for name in _DATE_TEXTS},
+            recovered_dates=" + ".join(f"int({name} IS NOT NULL)" for name in found),
+        )
     rated = evaluate_once(dated, scores_kind=json_kind("cvss_scores"))
     return rated.selectExpr(
         "*", *named(products_kind=json_kind("affected_products"), removed_by=first_match(REMOVAL_RULES))
@@ -75,22 +88,25 @@ def cleaning_summary(records: DataFrame) -> DataFrame:
     return counts.selectExpr("*", f"{percent('final_rows', 'initial_rows')} AS quality_pct")
 
 
-def merge_revisions(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """All of silver after inserting unknown candidates and taking over newer ones, with `merge_action`.
+def changed_rows(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates that are unknown or newer than their stored row, with `merge_action`.
 
     An updated row keeps its prediction and its creation time.
     """
-    fields = [name for name in SILVER.types if name not in ("cve_id", "merge_action")]
-    packed = f"struct({', '.join(fields)})"
-    paired = stored.selectExpr("cve_id", f"{packed} AS old").join(
-        candidates.selectExpr("cve_id", f"{packed} AS new"), "cve_id", "full"
+    kept = ("predicted_category", "created_at")
+    held = stored.selectExpr("cve_id", f"struct(last_modified, {', '.join(kept)}) AS old")
+    paired = candidates.join(held, "cve_id", "left")
+    return with_columns(
+        paired.where("old.last_modified IS NULL OR last_modified > old.last_modified"),
+        **{name: f"if(old IS NULL, {name}, old.{name})" for name in kept},
+        merge_action="if(old IS NULL, 'inserted', 'updated')",
     )
-    is_newer = "new IS NOT NULL AND (old.last_modified IS NULL OR new.last_modified > old.last_modified)"
-    action = first_match({"inserted": "old IS NULL", "updated": is_newer}, otherwise="unchanged")
-    values = {name: f"if(merge_action = 'unchanged', old.{name}, new.{name})" for name in fields} | {
-        name: f"if(merge_action = 'inserted', new.{name}, old.{name})" for name in ("predicted_category", "created_at")
-    }
-    return paired.selectExpr("*", f"{action} AS merge_action").selectExpr("cve_id", *named(**values), "merge_action")
+
+
+def with_unchanged(changed: DataFrame, stored: DataFrame) -> DataFrame:
+    """All of silver: the `changed` rows, and the other `stored` ones with the `merge_action` `unchanged`."""
+    others = with_columns(stored.join(changed.select("cve_id"), "cve_id", "left_anti"), merge_action="'unchanged'")
+    return changed.unionByName(others)
 
 
 def with_typed_lists(silver: DataFrame) -> DataFrame:

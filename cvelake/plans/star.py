@@ -15,19 +15,14 @@ from cvelake.functions.text import name_key, tidy
 from cvelake.operators.numbering import assign_ids, highest_id
 from cvelake.operators.projection import with_columns
 from cvelake.operators.skew import KeySkew, salted_join
-from cvelake.operators.staging import stage
+from cvelake.operators.staging import stage, stage_table
 from cvelake.plans.entries import pair_key
 from cvelake.plans.gold import Gold
+from cvelake.plans.totals import ENTRY_TOTALS, ROLLED_UP_TOTALS
 from cvelake.schemas import CVE_TYPES
 
 UNTITLED = "Unknown"
 
-# The totals of a vendor or product, as aggregates over its entries and over partial totals.
-ENTRY_TOTALS = dict(total_cves="count(*)", first_cve_date="min(published_date)", last_cve_date="max(published_date)")
-ROLLED_UP_TOTALS = dict(
-    total_cves="sum(total_cves)", first_cve_date="min(first_cve_date)", last_cve_date="max(last_cve_date)"
-)
-
 
 def stage_entries(entries: DataFrame) -> DataFrame:
     """Parse the entries once and give each a unique `entry_id`, which staging keeps from changing."""
@@ -74,7 +69,7 @@ def product_members(products: DataFrame, stored: Gold | None = None) -> DataFram
     if stored is None:
         return assign_ids(pairs, "pair_key", "product_id", ["first_entry"])
     after = highest_id("product_id", stored.products, stored.bridge)
-    return assign_ids(pairs, "pair_key", "product_id", ["first_entry"], _stored_pairs(stored), after)
+    return assign_ids(pairs, "pair_key", "product_id", ["first_entry"], _stored_pairs(stored, products), after)
 
 
 def vendor_members(pairs: DataFrame, stored: Gold | None = None) -> DataFrame:
@@ -97,33 +92,32 @@ def product_dimension(pairs: DataFrame, vendors: DataFrame) -> DataFrame:
     return salted_join(spelt, ids, "vendor_key", "product_id")
 
 
-def bridge_rows(products: DataFrame, pairs: DataFrame, stored: Gold | None = None) -> DataFrame:
-    """One row per CVE and pair among staged product entries, unless gold links the two already."""
+def bridge_rows(products: DataFrame, pairs: DataFrame, stored: Gold | None = None, revising: bool = False) -> DataFrame:
+    """One row per CVE and pair among staged product entries, unless gold links the two and isn't `revising`."""
     links = products.groupBy("cve_id", "pair_key").agg(*columns(entry_id="min(entry_id)"))
-    after = 0
-    if stored is not None:
-        of_these_cves = stored.bridge_with(products.select("cve_id").distinct(), "left_semi")
-        known = stored.bridge_by_product.join(of_these_cves, _stored_pairs(stored)).select("cve_id", "pair_key")
-        links = links.join(known.distinct(), known.columns, "left_anti")
-        after = highest_id("bridge_id", stored.bridge)
+    after = 0 if stored is None else highest_id("bridge_id", stored.bridge)
+    if stored is not None and not revising:
+        of_these_cves = stage_table(stored.bridge_with(_distinct(products, "cve_id"), "left_semi"))
+        known = salted_join(of_these_cves, _stored_pairs(stored, products), "product_id", "bridge_id")
+        links = links.join(known.select("cve_id", "pair_key").distinct(), ["cve_id", "pair_key"], "left_anti")
     ids = pairs.select("pair_key", "vendor_key", "product_key", "product_id")
     keyed = KeySkew(products, "pair_key", "entry_id").join(links, ids)
     return keyed.selectExpr("*", f"{after} + entry_id AS bridge_id")
 
 
-def fact_rows(scores: DataFrame, sources: DataFrame, stored: Gold | None = None) -> DataFrame:
-    """Staged score entries with `fact_id` and `source_id`, unless gold holds the rating already.
+def fact_rows(scores: DataFrame, sources: DataFrame, stored: Gold | None = None, revising: bool = False) -> DataFrame:
+    """Staged score entries with `fact_id` and `source_id`, unless gold holds the rating and isn't `revising`.
 
     A rating is the same if CVE, family, source and vector are, whatever its score. Repeats among
     the entries themselves all stay.
     """
-    fresh, after = scores, 0
-    if stored is not None:
-        of_these_cves = stored.facts_with(scores.select("cve_id").distinct(), "left_semi")
-        known = stored.facts_by_source.join(of_these_cves, stored.sources).selectExpr(
+    fresh, after = scores, 0 if stored is None else highest_id("fact_id", stored.facts)
+    if stored is not None and not revising:
+        of_these_cves = stage_table(stored.facts_with(_distinct(scores, "cve_id"), "left_semi"))
+        known = salted_join(of_these_cves, stored.sources, "source_id", "fact_id").selectExpr(
             "cve_id", "source_name", "cvss_vector", f"{family_of('cvss_version')} AS family"
         )
-        fresh, after = scores.join(known.distinct(), known.columns, "left_anti"), highest_id("fact_id", stored.facts)
+        fresh = scores.join(known.distinct(), known.columns, "left_anti")
     keyed = KeySkew(scores, "source_name", "entry_id").join(fresh, sources.select("source_name", "source_id"))
     return keyed.selectExpr("*", f"{after} + entry_id AS fact_id")
 
@@ -134,6 +128,14 @@ def family_facts(scores: DataFrame, family: str) -> DataFrame:
     return facts.selectExpr("* EXCEPT (pieces)", *named(**base_metrics(family)))
 
 
-def _stored_pairs(stored: Gold) -> DataFrame:
-    key = pair_key(name_key("vendor_name"), name_key("product_name"))
-    return stored.catalog.selectExpr("product_id", f"{key} AS pair_key")
+def _distinct(entries: DataFrame, key: str) -> DataFrame:
+    """Staged, so that a small load is known to be small and gold is neither sketched nor shuffled for it."""
+    return stage_table(entries.select(key).distinct())
+
+
+def _stored_pairs(stored: Gold, products: DataFrame) -> DataFrame:
+    """The stored products of the vendors that the entries name."""
+    vendors = stored.vendors.selectExpr("vendor_id", f"{name_key('vendor_name')} AS vendor_key")
+    named_vendors = stage_table(vendors.join(products.select("vendor_key").distinct(), "vendor_key", "left_semi"))
+    key = pair_key("vendor_key", name_key("product_name"))
+    return stored.products_by_vendor.join(stored.products, named_vendors).selectExpr("product_id", f"{key} AS pair_key")

@@ -12,8 +12,18 @@ from cvelake.operators.staging import scratch_folder
 from cvelake.plans import bronze, profile, search
 from cvelake.plans.date_recovery import recover_dates
 from cvelake.queries.inputs import SNAPSHOT_DAY, read, working_copy
-from cvelake.schemas import BRONZE, DATA_FILES, DESCRIPTION_INDEX, ID_LIST, RECORD_FIELDS, SCRAPED_RECORDS, SITE_PAGES
+from cvelake.schemas import (
+    BRONZE,
+    DATA_FILES,
+    DESCRIPTION_INDEX,
+    ID_LIST,
+    IMPORTED_RECORDS,
+    RECORD_FIELDS,
+    SCRAPED_RECORDS,
+    SITE_PAGES,
+)
 from cvelake.sources.backups import landed_backups, read_backup, write_backup
+from cvelake.sources.snapshot import Snapshot
 
 SEARCHES = ("heap overflow", "sql injection", "session fixation", "kernel memory")
 
@@ -75,6 +85,11 @@ def recover_fuzzy_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return recover_dates(read(spark, data_dir, SCRAPED_RECORDS))
 
 
+def recover_imported_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the hand-written dates of the imported records, to review what an import would make of them."""
+    return recover_dates(read(spark, data_dir, IMPORTED_RECORDS))
+
+
 def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up bronze in one row: size, date range and coverage."""
     return profile.overview(read(spark, data_dir, BRONZE))
@@ -111,9 +126,14 @@ def description_full_text_index(spark: SparkSession, data_dir: str) -> DataFrame
     return working_copy(spark, data_dir)[DESCRIPTION_INDEX].replace(index).rows
 
 
-def description_index_search(spark: SparkSession, data_dir: str, searches: Sequence[str] = SEARCHES) -> DataFrame:
-    """Search the stored index, so that `overflow` also finds `overflows` and `overflowing`."""
-    return search.index_matches(description_full_text_index(spark, data_dir), searches)
+def description_index_search(
+    spark: SparkSession, data_dir: str, searches: Sequence[str] = SEARCHES, index: DataFrame | None = None
+) -> DataFrame:
+    """Search the index, so that `overflow` also finds `overflows`; it is built only if none is given or stored."""
+    if index is None:
+        is_stored = Snapshot(spark, data_dir).stored_columns(DESCRIPTION_INDEX)
+        index = read(spark, data_dir, DESCRIPTION_INDEX) if is_stored else description_full_text_index(spark, data_dir)
+    return search.index_matches(index, searches)
 
 
 def _with_counts_for_lists(rows: DataFrame) -> DataFrame:

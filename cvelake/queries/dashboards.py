@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cvelake.defaults import PRIMARY_SOURCE
-from cvelake.jobs.publish import publish_views
+from cvelake.jobs.publish import publish_catalog, publish_views
+from cvelake.operators.staging import scratch_folder
 from cvelake.queries.inputs import SNAPSHOT_DAY, gold_of, scope_of, working_copy
 from cvelake.reports import breakdowns, cves, headlines, trends, vendors
+from cvelake.sources.catalog import Catalog
 
 
 def publish_bi_views(
@@ -17,6 +19,18 @@ def publish_bi_views(
     return publish_views(working_copy(spark, data_dir), gold_of(spark, data_dir), today, primary_source).rows
 
 
+def publish_gold_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    today: date = SNAPSHOT_DAY,
+    primary_source: str = PRIMARY_SOURCE,
+) -> DataFrame:
+    """Publish gold's eight tables and sixteen views under names that other tools can open; returns their sizes."""
+    catalog = Catalog(spark, location or scratch_folder(spark))
+    return publish_catalog(catalog, gold_of(spark, data_dir), today, primary_source).rows.drop("column_count")
+
+
 def bi_cve_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each CVE's v2, v3 and v4 ratings side by side, with the best score among them."""
     return cves.complete(scope_of(spark, data_dir))

@@ -9,7 +9,9 @@ from cvelake.functions.sql import named
 from cvelake.jobs.gold import append_facts, extend_products, extend_sources, load_gold
 from cvelake.jobs.inventory import take_inventory
 from cvelake.jobs.refresh import refresh
+from cvelake.jobs.yearly import count_since, store_by_year
 from cvelake.plans import audit, entries, star
+from cvelake.plans.totals import ENTRY_TOTALS
 from cvelake.queries.inputs import SNAPSHOT_TIME, gold_of, read, working_copy
 from cvelake.schemas import (
     BRONZE,
@@ -26,6 +28,8 @@ from cvelake.schemas import (
 )
 from cvelake.sources.snapshot import Snapshot
 
+TWO_YEARS_AGO = SNAPSHOT_TIME.replace(year=SNAPSHOT_TIME.year - 2)
+
 _SUBSCORES = ("cvss_exploitability_score", "cvss_impact_score")
 
 
@@ -40,6 +44,18 @@ def silver_to_gold_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_gold(warehouse, "insert_only", run_time=SNAPSHOT_TIME).rows
 
 
+def apply_revisions_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry silver's new and revised CVEs into gold without a rebuild; returns what gold then holds of each CVE."""
+    return load_gold(working_copy(spark, data_dir, SILVER, *GOLD_TABLES), "revise", run_time=SNAPSHOT_TIME).rows
+
+
+def store_by_publication_year(spark: SparkSession, data_dir: str, recent_since: datetime = TWO_YEARS_AGO) -> DataFrame:
+    """Store silver, the CVEs and the ratings partitioned by year; returns what each copy holds per year."""
+    warehouse = working_copy(spark, data_dir)
+    years = store_by_year(warehouse, read(spark, data_dir, SILVER), gold_of(spark, data_dir)).rows
+    return years.join(count_since(warehouse, recent_since), ["table_name", "cve_year"], "left").fillna(0, "recent_rows")
+
+
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the scraped records, then rebuild silver and gold; returns the size of every table."""
     warehouse = working_copy(spark, data_dir, BRONZE, empty=[SILVER, *GOLD_TABLES])
@@ -61,14 +77,14 @@ def build_dim_cvss_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the vendor dimension; spellings that differ only in case are one vendor."""
     vendors = star.vendor_members(star.product_totals(_products(spark, data_dir)))
-    return vendors.select("vendor_id", "vendor_name", "total_products", *star.ENTRY_TOTALS)
+    return vendors.select("vendor_id", "vendor_name", "total_products", *ENTRY_TOTALS)
 
 
 def build_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the product dimension, each product pointing to its vendor."""
     pairs = star.product_members(_products(spark, data_dir))
     products = star.product_dimension(pairs, star.vendor_members(pairs))
-    return products.select("product_id", "vendor_id", "vendor_key", "product_name", *star.ENTRY_TOTALS)
+    return products.select("product_id", "vendor_id", "vendor_key", "product_name", *ENTRY_TOTALS)
 
 
 def build_cve_product_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +162,11 @@ def gold_key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.key_constraints(gold_of(spark, data_dir))
 
 
+def staged_gold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check a staged star, loaded without constraints, against every rule of gold before it is let in."""
+    return audit.all_rules(Gold(Snapshot(spark, data_dir).read_staged))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ids in each combination of list, bronze, silver and gold, to see where CVEs get stuck."""
     layers = dict(in_list=ID_LIST, in_bronze=BRONZE, in_silver=SILVER, in_gold=DIM_CVE)

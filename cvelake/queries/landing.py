@@ -10,15 +10,18 @@ from cvelake.schemas import BRONZE, DATA_FILES, ID_LIST, SCALAR_FIELDS, SILVER,
 from cvelake.sources import pages
 from cvelake.sources.feeds import feed_items
 
+# The yearly feeds that a snapshot is expected to hold.
+FEED_YEARS = range(2002, 2026)
+
 
 def feed_archives_to_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the yearly feeds into a CSV list with one row and one detail address per CVE."""
-    return export_feed_ids(read(spark, data_dir, DATA_FILES), scratch_folder(spark)).rows
+    return export_feed_ids(read(spark, data_dir, DATA_FILES), scratch_folder(spark), FEED_YEARS).rows
 
 
 def feed_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per feed year which archives arrived, which failed and how many ids they gave."""
-    return id_lists.year_report(stage(_feed_items(spark, data_dir)))
+    return id_lists.year_report(stage(_feed_items(spark, data_dir)), FEED_YEARS)
 
 
 def feed_oldest_cves(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -69,7 +72,7 @@ def page_masked_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_items(read(spark, data_dir, DATA_FILES))
+    return feed_items(read(spark, data_dir, DATA_FILES), FEED_YEARS)
 
 
 def _parsed_pages(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

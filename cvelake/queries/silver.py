@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cvelake.jobs.backfill import backfill_silver
+from cvelake.jobs.imports import import_records
 from cvelake.jobs.silver import load_silver, write_typed_silver
 from cvelake.plans import silver
 from cvelake.plans.bronze import with_entry_counts
 from cvelake.queries.inputs import read, working_copy
 from cvelake.reports import quality
-from cvelake.schemas import BRONZE, CLEANED_TYPES, ID_LIST, SCRAPED_RECORDS, SILVER, SITE_PAGES
+from cvelake.schemas import BRONZE, CLEANED_TYPES, ID_LIST, IMPORTED_RECORDS, SCRAPED_RECORDS, SILVER, SITE_PAGES
 
 UPSERT_TIME = datetime(2025, 10, 19)
 
@@ -41,6 +42,11 @@ def backfill_pages_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.drop("predicted_category", "loaded_at", "affected_products", "cvss_scores")
 
 
+def import_records_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the imported records into bronze and silver, rescuing free-form dates; returns each new CVE's fate."""
+    return import_records(working_copy(spark, data_dir, BRONZE, SILVER), read(spark, data_dir, IMPORTED_RECORDS)).rows
+
+
 def silver_json_to_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver with typed lists in place of JSON text; returns each CVE's two lists."""
     typed = write_typed_silver(working_copy(spark, data_dir, SILVER)).rows

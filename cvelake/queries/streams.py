@@ -15,6 +15,7 @@ from cvelake.schemas import (
     GOLD_TABLES,
     INGEST_COUNTERS,
     LATEST_REVISIONS,
+    POLL_LOG,
     PUBLICATION_TRENDS,
     SCRAPED_RECORDS,
     SILVER,
@@ -22,14 +23,14 @@ from cvelake.schemas import (
     VENDOR_TOTALS,
 )
 from cvelake.sources.snapshot import Snapshot
+from cvelake.sources.warehouse import Warehouse
 from cvelake.streaming import alerts, poll, records, silver
 
 
 def live_poll_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the search pages into all three layers; returns how far each new CVE got."""
-    snapshot, warehouse = Snapshot(spark, data_dir), working_copy(spark, data_dir, BRONZE, empty=[SILVER, *GOLD_TABLES])
-    poll.follow_searches(snapshot.stream(SITE_PAGES), lambda: snapshot.read(SITE_PAGES), warehouse).awaitTermination()
-    gold = Gold(warehouse.read)
+    warehouse = _polled(spark, data_dir)
+    gold = Gold(warehouse.stored)
     added = warehouse.read(BRONZE).where(f"loaded_by = '{poll.JOB}'").select("cve_id", "title", "url", "published_date")
     reach = audit.mentions("cve_id", cves=gold.cves, facts=gold.facts, links=gold.bridge)
     return with_timestamps(added, published_date="published_date").join(reach, "cve_id", "left").selectExpr(
@@ -38,6 +39,11 @@ def live_poll_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def live_poll_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the search pages into all three layers; returns what became of each page's results."""
+    return _polled(spark, data_dir).read(POLL_LOG)
+
+
 def stream_records_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the record stream into empty bronze and silver tables; returns silver."""
     warehouse = working_copy(spark, data_dir, empty=[BRONZE, SILVER])
@@ -88,3 +94,9 @@ def stream_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir, *GOLD_TABLES)
     alerts.alert_vendors(Snapshot(spark, data_dir).stream(FACTS), warehouse, today=SNAPSHOT_DAY).awaitTermination()
     return warehouse.read(CRITICAL_ALERTS)
+
+
+def _polled(spark: SparkSession, data_dir: str) -> Warehouse:
+    snapshot, warehouse = Snapshot(spark, data_dir), working_copy(spark, data_dir, BRONZE, empty=[SILVER, *GOLD_TABLES])
+    poll.follow_searches(snapshot.stream(SITE_PAGES), lambda: snapshot.read(SITE_PAGES), warehouse).awaitTermination()
+    return warehouse

@@ -36,11 +36,3 @@ SILVER_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "prediction_stats": quality.prediction_stats,
     "prediction_quality_report": quality.prediction_report,
 }
-
-
-def register_views(scope: Scope, silver: DataFrame) -> None:
-    """Make every named report a temporary view, for `spark.sql`."""
-    for name, gold_view in GOLD_VIEWS.items():
-        gold_view(scope).createOrReplaceTempView(name)
-    for name, silver_view in SILVER_VIEWS.items():
-        silver_view(silver).createOrReplaceTempView(name)

@@ -20,6 +20,7 @@ class TableSpec:
 
     `optional` columns are written by this library but may be absent from data loaded by others.
     A table with an `upsert_key` shows only the most recently written row of each key.
+    One with `partition_by` has a folder for each value of that column, and is only ever replaced.
     """
 
     layer: str
@@ -27,6 +28,7 @@ class TableSpec:
     required: dict[str, str]
     optional: dict[str, str] = field(default_factory=dict)
     upsert_key: tuple[str, ...] = ()
+    partition_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -79,6 +81,7 @@ SITE_PAGES = TableSpec(
 SCRAPED_RECORDS = TableSpec(
     "landing", "scraped_records", dict(record_id=LONG, scraped_at=TIME) | _texts(*RECORD_FIELDS, "legacy_source")
 )
+IMPORTED_RECORDS = TableSpec("landing", "imported_records", SCRAPED_RECORDS.required)
 
 BRONZE = TableSpec(
     "bronze",
@@ -137,12 +140,20 @@ FAMILY_FACTS = {
     family: TableSpec("gold", f"cvss_{family}", FACTS.required, optional=_texts(*base_metrics(family)))
     for family in FAMILIES
 }
+# Ratings of no known family. No load makes them, but a snapshot may bring some along.
+OTHER_FACTS = TableSpec("gold", "cvss_other", FACTS.required)
 
 # In load order: whatever a table points to comes before it.
 GOLD_TABLES = (DIM_CVE, DIM_SOURCE, DIM_VENDOR, DIM_PRODUCTS, *FAMILY_FACTS.values(), BRIDGE)
 WAREHOUSE_TABLES = (BRONZE, SILVER, *GOLD_TABLES)
 SNAPSHOT_TABLES = (BRONZE, SILVER, DIM_CVE, DIM_SOURCE, DIM_VENDOR, DIM_PRODUCTS, FACTS, BRIDGE)
 
+_DATED = dict(published_date=TIME, cve_year="int")
+BY_YEAR = {
+    spec: TableSpec("yearly", f"{spec.name}_by_year", spec.required | _DATED, partition_by="cve_year")
+    for spec in (SILVER, DIM_CVE, FACTS)
+}
+
 TITLE_MODEL = TableSpec(
     "models",
     "title_model",
@@ -159,6 +170,18 @@ JOB_RUNS = TableSpec(
     "job_runs",
     dict(job=TEXT, started_at=TIME, finished_at=TIME, succeeded="boolean", error=TEXT, counters="map<string,double>"),
 )
+BATCH_RANGES = TableSpec(
+    "operations", "batch_ranges", dict(stream=TEXT, batch=TEXT, lowest_id=LONG, highest_id=LONG, out_of_order="boolean")
+)
+POLL_COUNTERS = (
+    "total_found", "already_known", "failed", "already_loaded", "scraped", "bronze_inserted", "not_inserted",
+    "gold_inserted",
+)
+POLL_LOG = TableSpec(
+    "operations", "poll_log", dict(fetch_id=LONG, fetched_at=TIME) | dict.fromkeys(POLL_COUNTERS, LONG)
+)
+FAILED_URLS = TableSpec("operations", "failed_urls", dict(fetch_id=LONG, result_position="int", cve_id=TEXT, url=TEXT))
+POLLED_URLS = TableSpec("live", "polled_urls", _texts("url"))
 
 DAILY_SIGHTINGS = TableSpec(
     "live", "daily_sightings", dict(cve_id=TEXT, scrape_day="date", record_id=LONG, scraped_at=TIME, title=TEXT)
@@ -202,5 +225,6 @@ CRITICAL_ALERTS = TableSpec(
 
 ALL_TABLES = (
     *WAREHOUSE_TABLES, TYPED_SILVER, TITLE_MODEL, DESCRIPTION_INDEX, JOB_RUNS, DAILY_SIGHTINGS, LATEST_REVISIONS,
-    PUBLICATION_TRENDS, SEEN_PRODUCTS, VENDOR_TOTALS, SEEN_IDS, INGEST_COUNTERS, CRITICAL_ALERTS,
+    PUBLICATION_TRENDS, SEEN_PRODUCTS, VENDOR_TOTALS, SEEN_IDS, INGEST_COUNTERS, CRITICAL_ALERTS, BATCH_RANGES,
+    POLL_LOG, FAILED_URLS, POLLED_URLS, OTHER_FACTS, *BY_YEAR.values(),
 )

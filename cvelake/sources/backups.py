@@ -30,9 +30,19 @@ def read_backup(spark: SparkSession, location: str) -> DataFrame:
     return read_csv(spark, location, _RECORD_DDL, lineSep="\n").fillna("")
 
 
+def is_own_backup(spark: SparkSession, location: str) -> bool:
+    return LoadFolder(spark, location).exists()
+
+
+def read_backup_in_order(spark: SparkSession, location: str) -> DataFrame:
+    """`read_backup` with `file_name`, and a `position` that ascends within each file."""
+    places = ("input_file_name() AS file_name", "monotonically_increasing_id() AS position")
+    return read_backup(spark, location).selectExpr("*", *places)
+
+
 def backup_files(spark: SparkSession, location: str) -> DataFrame:
     """The CSV files at `location`, one row each."""
-    return read_files(spark, LoadFolder(spark, location).current_paths(), "*.csv")
+    return read_files(spark, [location], "*.csv")
 
 
 def landed_backups(data_files: DataFrame) -> DataFrame:
@@ -43,18 +53,20 @@ def landed_backups(data_files: DataFrame) -> DataFrame:
 def salvage_records(files: DataFrame) -> DataFrame:
     """The records of backup files of any age and state, with `file_name` and `position`.
 
-    Each file has its own header, which may call the source `source`. Blank lines, records longer
-    than the header and unreadable files are skipped; short records are filled with null. Spark's
-    CSV reader can do none of this per file, so the splitting is left to Python's.
+    Each file has its own header, which may call the source `source`. Blank lines are skipped and
+    short records are filled with null. A record longer than the header gives a row with the `problem`
+    `bad_line`, and a file that isn't UTF-8 one with `unreadable_file`. Spark's CSV reader can do none
+    of this per file, so the splitting is left to Python's.
     """
     contents = spread(files.select("file_name", "file_bytes"), "file_name")
-    records = contents.mapInArrow(_split_files, f"file_name string, position bigint, {_RECORD_DDL}")
+    records = contents.mapInArrow(_split_files, f"file_name string, position bigint, problem string, {_RECORD_DDL}")
     return records.fillna("[]", list(LIST_FIELDS))
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(_LONGEST_FIELD)
-    schema = pa.schema({"file_name": pa.string(), "position": pa.int64()} | dict.fromkeys(RECORD_FIELDS, pa.string()))
+    texts = dict.fromkeys(["problem", *RECORD_FIELDS], pa.string())
+    schema = pa.schema({"file_name": pa.string(), "position": pa.int64()} | texts)
     records = (record for batch in batches for file in batch.to_pylist() for record in _split_file(**file))
     for chunk in batched(records, _ROWS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(chunk, schema)
@@ -64,10 +76,11 @@ def _split_file(file_name: str, file_bytes: bytes) -> Iterator[dict]:
     try:
         lines = filter(None, csv.reader(io.StringIO(file_bytes.decode("utf-8-sig"), newline="")))
     except UnicodeDecodeError:
+        yield dict(file_name=file_name, position=1, problem="unreadable_file")
         return
     header = next(lines, [])
     if "source_identifier" not in header:
         header = ["source_identifier" if name == "source" else name for name in header]
     for position, fields in enumerate(lines, start=1):
-        if len(fields) <= len(header):
-            yield dict(zip(header, fields), file_name=file_name, position=position)
+        problem = "bad_line" if len(fields) > len(header) else None
+        yield dict({} if problem else zip(header, fields), file_name=file_name, position=position, problem=problem)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cvelake.sources.loads import LoadFolder
+from cvelake.sources.loads import LoadFolder, write_counting
 
 # Quotes are doubled, backslashes are ordinary characters and outer white space is kept.
 # Unless the escape's own escape is named, the reader takes NUL for it and drops that character.
@@ -22,7 +22,8 @@ def write_csv(frame: DataFrame, location: str, quote_all: bool = False) -> int:
     """Write UTF-8 CSV with a header in place of what `location` showed before; returns the row count."""
     folder = LoadFolder(frame.sparkSession, location)
     load = folder.next_load("replace")
-    count = folder.write(load, frame, "csv", **_DIALECT, quoteAll=quote_all, maxRecordsPerFile=ROWS_PER_FILE)
+    options = _DIALECT | dict(quoteAll=quote_all, maxRecordsPerFile=ROWS_PER_FILE)
+    count = write_counting(frame, folder.path_of(load), "csv", **options)
     folder.publish(load)
     return count
 

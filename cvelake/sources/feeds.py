@@ -9,7 +9,7 @@ from itertools import batched
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cvelake.defaults import FEED_YEARS
+from cvelake.defaults import ANY_YEAR
 from cvelake.functions.sql import literal
 from cvelake.functions.text import trim
 from cvelake.operators.projection import with_columns
@@ -26,7 +26,7 @@ _FEED_YEAR = f"int(nullif(regexp_extract(file_name, {_FILE_NAME}, 1), ''))"
 _ROWS_PER_BATCH = 10_000
 
 
-def feed_items(files: DataFrame, years: range = FEED_YEARS) -> DataFrame:
+def feed_items(files: DataFrame, years: range = ANY_YEAR) -> DataFrame:
     """One row per item of the feeds of `years`, with `feed_year`, `file_name` and `position`.
 
     An unreadable archive gives one row with an `error` instead, so every archive has exactly one

@@ -1,5 +1,9 @@
 """The few file system calls that the library needs, on any store that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,6 +40,34 @@ def touch(spark: SparkSession, path: str) -> None:
     store.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file."""
+    store, location = _locate(spark, path)
+    stream = store.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute address of `path`, with its store."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under `parent`, which is removed with its content when the block ends."""
+    folder = f"{parent}/cvelake-{uuid.uuid4().hex}"
+    store, location = _locate(spark, folder)
+    store.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        store.delete(location, True)
+
+
 def read_files(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame:
     """Matching files in the shape of the `data_files` table, one row each."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(paths)

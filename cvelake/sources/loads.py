@@ -3,7 +3,7 @@
 Every write goes to a new numbered folder and counts only once it has a marker in `_published`.
 A failed write therefore changes nothing, readers never see half a load, and a table can be replaced
 by a query over itself. Nothing is deleted: superseded loads are left to the store's retention.
-A folder takes one writer at a time.
+A load that would hide, or be hidden by, one that was written at the same time is refused.
 """
 
 import uuid
@@ -11,15 +11,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from cvelake.errors import ConflictError
 from cvelake.functions.sql import columns
 from cvelake.sources import files
 
 _MARKERS = "_published"
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Load:
-    """One write. It either replaces all earlier loads or adds to them; a tag names its cause."""
+    """One write. Its mode is to `replace` all earlier loads, to `append` to them or to `revise` some CVEs in them."""
 
     number: int
     mode: str
@@ -50,8 +51,9 @@ class LoadFolder:
         return files.exists(self.spark, f"{self.path}/{_MARKERS}")
 
     def published(self) -> list[Load]:
-        """All published loads, oldest first."""
-        return sorted(map(Load.from_name, files.names_in(self.spark, f"{self.path}/{_MARKERS}")))
+        """All published loads, oldest first. A replacement goes before others of its number, which it never saw."""
+        loads = map(Load.from_name, files.names_in(self.spark, f"{self.path}/{_MARKERS}"))
+        return sorted(loads, key=lambda load: (load.number, load.mode != "replace", load.attempt))
 
     def current(self) -> list[Load]:
         """The last replacement and everything added since."""
@@ -70,11 +72,16 @@ class LoadFolder:
     def path_of(self, load: Load) -> str:
         return f"{self.path}/{load.name}"
 
-    def write(self, load: Load, frame: DataFrame, file_format: str = "parquet", **options) -> int:
-        """Write the files of `load` and return their number of rows, counted on the way."""
-        written = Observation()
-        frame.observe(written, *columns(rows="count(*)")).write.save(self.path_of(load), file_format, **options)
-        return written.get["rows"]
-
     def publish(self, load: Load) -> None:
+        for other in self.published():
+            hides = load.mode == "replace" and other.number >= load.number
+            if hides or other.mode == "replace" and other.number > load.number:
+                raise ConflictError(f"{self.path} got the load {other.name} while {load.name} was being written")
         files.touch(self.spark, f"{self.path}/{_MARKERS}/{load.name}")
+
+
+def write_counting(frame: DataFrame, path: str, file_format: str = "parquet", **options) -> int:
+    """Write a new folder and return its number of rows, counted on the way."""
+    written = Observation()
+    frame.observe(written, *columns(rows="count(*)")).write.save(path, file_format, **options)
+    return written.get["rows"]

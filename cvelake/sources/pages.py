@@ -26,7 +26,8 @@ from cvelake.functions.text import trim
 from cvelake.operators.html_elements import with_elements
 from cvelake.operators.keys import first_per_key
 from cvelake.operators.sizing import spread
-from cvelake.operators.skew import KeySkew
+from cvelake.operators.skew import salted_join
+from cvelake.operators.staging import stage_table
 from cvelake.schemas import RECORD_FIELDS
 
 # The info boxes of a detail page, by words in their labels. The first match decides.
@@ -55,9 +56,15 @@ def parsed_pages(site_pages: DataFrame, kind: str) -> DataFrame:
 
 
 def first_detail_pages(site_pages: DataFrame, urls: DataFrame) -> DataFrame:
-    """Like `parsed_pages`, but only the earliest usable detail page of each of the distinct `urls`."""
-    details = usable_pages(site_pages, "detail").select("fetch_id", "url", "html")
-    wanted = KeySkew(site_pages, "url", "fetch_id").join(details, urls.select("url"), "left_semi")
+    """Like `parsed_pages`, but only the earliest usable detail page of each of the distinct `urls`.
+
+    The fetches are chosen from the narrow columns, so `html` is read only within the range of their ids.
+    """
+    fetches = site_pages.where("page_kind = 'detail' AND http_status < 400").select("fetch_id", "url")
+    chosen = stage_table(salted_join(fetches, urls.select("url"), "url", "fetch_id", "left_semi").select("fetch_id"))
+    lowest, highest = chosen.selectExpr("min(fetch_id)", "max(fetch_id)").first()
+    details = usable_pages(site_pages, "detail").where(f"fetch_id BETWEEN {literal(lowest)} AND {literal(highest)}")
+    wanted = details.select("fetch_id", "url", "html").join(chosen, "fetch_id", "left_semi")
     return _parse(first_per_key(wanted, ["url"], ["fetch_id"]), site_pages)
 
 

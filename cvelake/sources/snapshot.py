@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cvelake.schemas import TableSpec, ddl
+from cvelake.schemas import TEXT, TableSpec, ddl
 from cvelake.sources import files
 
 
@@ -20,6 +20,11 @@ class Snapshot:
         """The table under its declared schema, which spares a pass over the file footers."""
         return self.spark.read.schema(ddl(spec.required)).parquet(self.path_of(spec))
 
+    def read_staged(self, spec: TableSpec) -> DataFrame:
+        """A gold table's twin in `staged_gold`, which holds a whole star that is waiting to be checked."""
+        staged = self.read(TableSpec("landing", "staged_gold", dict(table_name=TEXT) | spec.required))
+        return staged.where(f"table_name = 'staged_{spec.name}'").drop("table_name")
+
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first, under its declared schema."""
         reader = self.spark.readStream.schema(ddl(spec.required))

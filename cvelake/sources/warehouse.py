@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +13,25 @@ from cvelake.functions.sql import named
 from cvelake.operators.keys import last_per_key
 from cvelake.operators.parallel import side_by_side
 from cvelake.operators.staging import scratch_folder
-from cvelake.schemas import DIM_CVE, FACTS, FAMILY_FACTS, WAREHOUSE_TABLES, TableSpec, ddl
-from cvelake.sources.loads import Load, LoadFolder
+from cvelake.plans.totals import with_totals
+from cvelake.schemas import (
+    BRIDGE,
+    DIM_CVE,
+    DIM_PRODUCTS,
+    DIM_VENDOR,
+    FACTS,
+    FAMILY_FACTS,
+    OTHER_FACTS,
+    WAREHOUSE_TABLES,
+    TableSpec,
+    ddl,
+)
+from cvelake.sources import files
+from cvelake.sources.loads import Load, LoadFolder, write_counting
 from cvelake.sources.snapshot import Snapshot
 
 _FAMILY_OF_TABLE = {spec: family for family, spec in FAMILY_FACTS.items()}
+_UNTAGGED = "load"
 
 
 @dataclass(frozen=True)
@@ -31,8 +46,14 @@ class Written:
     def rows(self) -> DataFrame:
         return self.table.read_loads([self.load])
 
+    @property
+    def size_bytes(self) -> int:
+        return files.size_of(self.table.folder.spark, self.table.folder.path_of(self.load))
+
     def publish(self) -> "Written":
-        self.table.folder.publish(self.load)
+        """An empty append changes nothing, so it is noted only if it has a tag to take."""
+        if self.count or (self.load.mode, self.load.tag) != ("append", _UNTAGGED):
+            self.table.folder.publish(self.load)
         return self
 
 
@@ -49,13 +70,20 @@ class Table:
         loads = self.folder.current()
         if self.spec.upsert_key and len(loads) > 1:
             return self.spec.conform(last_per_key(self.history(), self.spec.upsert_key, ["_load"]))
-        if not self.builds_on_base(loads):
-            return self.read_loads(loads)
-        base = self.spec.conform(self.base())
-        return base.unionByName(self.read_loads(loads)) if loads else base
+        cuts = [index for index, load in enumerate(loads) if load.mode == "revise"]
+        first, *revisions = (loads[start:end] for start, end in pairwise([0, *cuts, len(loads)]))
+        if self.builds_on_base(loads):
+            base = self.spec.conform(self.base())
+            rows = base.unionByName(self.read_loads(first)) if first else base
+        else:
+            rows = self.read_loads(first)
+        for since in revisions:
+            revised = self.folder.spark.read.schema("cve_id string").parquet(self._revised_ids(since[0]))
+            rows = self.read_loads(since).unionByName(rows.join(revised, "cve_id", "left_anti"))
+        return rows
 
     def builds_on_base(self, loads: list[Load]) -> bool:
-        return self.base is not None and all(load.mode == "append" for load in loads)
+        return self.base is not None and all(load.mode != "replace" for load in loads)
 
     def lookup(self, keys: DataFrame, *names: str) -> DataFrame:
         """The current key and `names` columns of those upserted rows whose key occurs in `keys`."""
@@ -70,12 +98,18 @@ class Table:
     def read_loads(self, loads: list[Load]) -> DataFrame:
         return self._scan(loads, self.spec.types)
 
-    def write(self, frame: DataFrame, mode: str, tag: str = "load") -> Written:
+    def write(self, frame: DataFrame, mode: str, tag: str = _UNTAGGED) -> Written:
         """Write `frame` for mode `replace` or `append`, without publishing it yet."""
-        load, rows = self.folder.next_load(mode, tag), self.spec.conform(frame)
-        if self.spec.upsert_key:
-            rows = rows.selectExpr("*", f"{load.number} AS _load")
-        return Written(self, load, self.folder.write(load, rows))
+        return self._write(self.folder.next_load(mode, tag), frame)
+
+    def revise(self, frame: DataFrame, cves: DataFrame | None = None) -> Written:
+        """Write `frame` in place of all stored rows of `cves`, by default its own, without publishing it yet.
+
+        Until the table is compacted, each revision costs its readers an anti join with those ids.
+        """
+        written = self.write(frame, "revise")
+        (written.rows if cves is None else cves).select("cve_id").write.parquet(self._revised_ids(written.load))
+        return written
 
     def replace(self, frame: DataFrame) -> Written:
         return self.write(frame, "replace").publish()
@@ -96,8 +130,22 @@ class Table:
         return None
 
     def compact(self) -> Written:
-        """Rewrite the table as one load, which no longer needs the base or the earlier loads."""
-        return self.replace(self.read())
+        """Rewrite the table as one load, which no longer needs the base or the earlier loads.
+
+        It raises `ConflictError`, and changes nothing, if another load is published meanwhile.
+        """
+        return self._write(self.folder.next_load("replace"), self.read()).publish()
+
+    def _write(self, load: Load, frame: DataFrame) -> Written:
+        rows, partition_by = self.spec.conform(frame), self.spec.partition_by
+        if self.spec.upsert_key:
+            rows = rows.selectExpr("*", f"{load.number} AS _load")
+        if partition_by:
+            rows = rows.hint("rebalance", partition_by)
+        return Written(self, load, write_counting(rows, self.folder.path_of(load), partitionBy=partition_by))
+
+    def _revised_ids(self, load: Load) -> str:
+        return f"{self.folder.path_of(load)}_ids"
 
     def _scan(self, loads: list[Load], types: dict[str, str]) -> DataFrame:
         if loads:
@@ -120,7 +168,9 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.base = Snapshot(spark, base) if base else None
-        self._copied = copied if base else ()
+        self._copied = {*copied} if base else set()
+        if self._copied >= _FAMILY_OF_TABLE.keys():
+            self._copied.add(OTHER_FACTS)
         self._checked: set[TableSpec] = set()
 
     def __getitem__(self, spec: TableSpec) -> Table:
@@ -131,9 +181,16 @@ class Warehouse:
         return LoadFolder(self.spark, f"{self.root}/{layer}/{name}")
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """A table's rows; `cvss_facts` stands for the three fact tables together."""
+        """A table's rows, vendors and products with the totals of the links that they have now."""
+        if spec not in (DIM_VENDOR, DIM_PRODUCTS):
+            return self.stored(spec)
+        vendors, products = with_totals(*map(self.stored, (DIM_VENDOR, DIM_PRODUCTS, BRIDGE, DIM_CVE)))
+        return spec.conform(vendors if spec is DIM_VENDOR else products)
+
+    def stored(self, spec: TableSpec) -> DataFrame:
+        """A table's rows as they were written; `cvss_facts` stands for all fact tables together."""
         if spec is FACTS:
-            families = [self[family].read().selectExpr(*FACTS.types) for family in FAMILY_FACTS.values()]
+            families = [self[family].read().selectExpr(*FACTS.types) for family in (*_FAMILY_OF_TABLE, OTHER_FACTS)]
             return reduce(DataFrame.unionByName, families)
         return self[spec].read()
 
@@ -147,7 +204,8 @@ class Warehouse:
         """Replace the tables of all layers with real copies of a snapshot's, which needn't be kept."""
         source = Warehouse(self.spark, scratch_folder(self.spark), snapshot)
         source.check(*WAREHOUSE_TABLES)
-        writes = [partial(self[spec].write, source.read(spec), "replace") for spec in WAREHOUSE_TABLES]
+        specs = (*WAREHOUSE_TABLES, OTHER_FACTS)
+        writes = [partial(self[spec].write, source.stored(spec), "replace") for spec in specs]
         for written in side_by_side(self.spark, *writes):
             written.publish()
 
@@ -171,6 +229,8 @@ class Warehouse:
     def _base_rows(self, spec: TableSpec) -> DataFrame:
         if spec is DIM_CVE:
             return self.base.read(spec).selectExpr("*", "year(published_date) AS cve_year")
+        if spec is OTHER_FACTS:
+            return self.base.read(FACTS).where(f"({in_family('cvss_version', *FAMILY_FACTS)}) IS NOT TRUE")
         if spec not in _FAMILY_OF_TABLE:
             return self.base.read(spec)
         family = _FAMILY_OF_TABLE[spec]

@@ -28,12 +28,12 @@ def alert_vendors(
     table = warehouse[CRITICAL_ALERTS]
 
     def handle(critical: DataFrame, tag: str) -> None:
-        gold = Gold(warehouse.read)
+        gold = Gold(warehouse.stored)
         recent = gold.cves.where(f"published_date >= {literal((today or utc_now().date()) - RECENT)}")
         firsts = unknown_rows(first_per_key(critical, ["cve_id"], ["fact_id"]), table.read(), ["cve_id"])
         triggers = stage_table(firsts.join(recent.select("cve_id", "published_date"), "cve_id"))
-        vendors = gold.links(triggers).groupBy(*triggers.columns, "vendor_id", "vendor_name")
+        vendors = gold.links_of_few(triggers).groupBy(*triggers.columns, "vendor_id", "vendor_name")
         table.append(vendors.agg(*columns(affected_products="count(DISTINCT product_id)")), tag)
 
     critical = facts.where("cvss_severity = 'CRITICAL'").select("cve_id", "fact_id", "cvss_score")
-    return follow(critical, warehouse, "alerts", handle, every)
+    return follow(critical, warehouse, "alerts", handle, every, in_order_of="fact_id")

@@ -2,10 +2,16 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cvelake.functions.sql import literal, named
+from cvelake.jobs.runs import log
+from cvelake.operators.parallel import side_by_side
+from cvelake.operators.staging import releasing_staged
+from cvelake.schemas import BATCH_RANGES
 from cvelake.sources.warehouse import Warehouse
 
 
@@ -16,17 +22,22 @@ def follow(
     handle: Callable[[DataFrame, str], object],
     every: str | None = None,
     output_mode: str = "append",
+    in_order_of: str | None = None,
 ) -> StreamingQuery:
     """Call `handle(rows, tag)` for each batch; progress is kept in the warehouse under `name`.
 
     After a stop, Spark replays the unfinished batch with the same tag. `Table.append` takes a tag
     only once, so the tables that the first attempt reached are not written again.
     Without `every`, an interval like `5 minutes`, the query ends once it has caught up.
+    Where the first row wins, `in_order_of` names the id that must ascend from batch to batch.
     """
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, f"{stream_id}.{batch_id}")
+        tag = f"{stream_id}.{batch_id}"
+        checks = [partial(_note_order, warehouse, name, rows, in_order_of, tag)] if in_order_of else []
+        with releasing_staged(warehouse.spark):
+            side_by_side(warehouse.spark, partial(handle, rows, tag), *checks)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -43,3 +54,15 @@ def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(setting, usual)
+
+
+def _note_order(warehouse: Warehouse, name: str, rows: DataFrame, id_column: str, tag: str) -> None:
+    """Note the batch's ids in `batch_ranges`, and warn if it goes back behind an earlier one."""
+    table = warehouse[BATCH_RANGES]
+    (reached,) = table.read().where(f"stream = {literal(name)}").selectExpr("max(highest_id)").first()
+    ids = dict(lowest_id=f"min({id_column})", highest_id=f"max({id_column})")
+    is_behind = f"(min({id_column}) < {literal(reached)}) IS TRUE"
+    row = rows.selectExpr(*named(stream=literal(name), batch=literal(tag), **ids, out_of_order=is_behind))
+    noted = table.append(row, tag)
+    if reached is not None and noted.rows.first().out_of_order:
+        log.warning("%s: batch %s goes back behind %s %d, so later rows may have won", name, tag, id_column, reached)

@@ -1,27 +1,34 @@
 """Following polled search pages, and carrying each new CVE through all three layers."""
 
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cvelake.defaults import SITE_URL
+from cvelake.functions.sql import columns, named
 from cvelake.jobs.bronze import load_records
 from cvelake.jobs.gold import add_to_gold
-from cvelake.jobs.runs import Outcome, logged_run, report
+from cvelake.jobs.runs import Run, logged_run, report
 from cvelake.jobs.silver import add_to_silver
 from cvelake.operators.keys import first_per_key, unknown_rows
 from cvelake.operators.parallel import side_by_side
-from cvelake.operators.staging import stage, stage_table
+from cvelake.operators.projection import with_columns
+from cvelake.operators.skew import salted_join
+from cvelake.operators.staging import stage_table
 from cvelake.plans.bronze import from_page_records
-from cvelake.schemas import BRONZE, WAREHOUSE_TABLES
+from cvelake.schemas import BRONZE, FAILED_URLS, POLL_COUNTERS, POLL_LOG, POLLED_URLS, WAREHOUSE_TABLES
 from cvelake.sources.backups import write_backup
-from cvelake.sources.pages import detail_records, first_detail_pages, parsed_pages, search_results, usable_pages
+from cvelake.sources.pages import detail_records, first_detail_pages, parsed_pages, search_results
 from cvelake.sources.warehouse import Warehouse
 from cvelake.streaming.batches import follow
 
 JOB = "poll"
 
+# What is counted per search page on the way; the log's other counters are differences of these.
+_TALLIES = ("found", "unknown", "failed", "scraped", "in_bronze", "in_gold")
+
 
 def follow_searches(
     pages: DataFrame,
@@ -32,36 +39,81 @@ def follow_searches(
 ) -> StreamingQuery:
     """Load the CVEs that the search pages in `pages` list, from the detail pages in `stored_pages()`.
 
-    Each batch is backed up as CSV, only adds to the tables, and leaves a row in `job_runs`.
+    A batch extracts only the pages that no earlier one did, backs them up as CSV and only adds to the
+    layers. `poll_log` accounts for every result of every search page, and `failed_urls` names those
+    without a usable page, which are tried again whenever they are listed.
     """
     warehouse.check(*WAREHOUSE_TABLES)
 
     def handle(searches: DataFrame, tag: str) -> None:
         with logged_run(warehouse, JOB) as run:
-            results = search_results(parsed_pages(searches, "search"), site_url)
-            records = run.record("search", _listed_records(results, stored_pages(), warehouse.read(BRONZE))).rows
-            inserted, _ = side_by_side(
-                warehouse.spark,
-                lambda: run.record("bronze", load_records(warehouse, records, ["listing"], JOB, tag)),
-                lambda: write_backup(records, warehouse.folder("backups", f"{JOB}-{tag}").path),
-            )
-            cleaned = run.record("silver", add_to_silver(warehouse, inserted.rows, tag=tag))
-            if cleaned.counters["inserted"]:
-                run.record("gold", add_to_gold(warehouse, cleaned.rows))
+            results = stage_table(search_results(parsed_pages(searches, "search"), site_url))
+            unknown = _unknown_results(results, warehouse.read(BRONZE))
+            listed = first_per_key(unknown.select("url", "listing"), ["url"], ["listing"])
+            pending = stage_table(unknown_rows(listed, warehouse.read(POLLED_URLS), ["url"]))
+            counted = dict(found=results, unknown=unknown)
+            if not pending.isEmpty():
+                counted |= _scrape(pending, unknown, stored_pages())
+                warehouse[FAILED_URLS].append(counted["failed"], tag)
+            if has_records := "scraped" in counted and not counted["scraped"].isEmpty():
+                counted |= _load(warehouse, counted["scraped"], tag, run)
+            logged = warehouse[POLL_LOG].append(_log_rows(searches, counted), tag).rows
+            sums = logged.selectExpr(*(f"nvl(sum({name}), 0) AS {name}" for name in POLL_COUNTERS))
+            run.record("search", report("search results", logged, **sums.first().asDict()))
+            # Last, so that a batch which stops earlier finds the same urls pending when it is replayed.
+            if has_records:
+                warehouse[POLLED_URLS].append(counted["scraped"], tag)
 
-    return follow(usable_pages(pages, "search"), warehouse, JOB, handle, every)
+    return follow(pages.where("page_kind = 'search'"), warehouse, JOB, handle, every, in_order_of="fetch_id")
 
 
-def _listed_records(results: DataFrame, site_pages: DataFrame, bronze: DataFrame) -> Outcome:
-    """The records behind the results for unknown CVEs, each with its earliest `listing`.
+def _unknown_results(results: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The results for CVEs that no other job has loaded, each with its place as `listing`.
 
-    A page may show another CVE than the result that led to it. So results are skipped only for
-    CVEs that other jobs loaded; otherwise what gets stored would depend on the batch boundaries.
+    A page may show another CVE than the result that led to it. If the poll's own CVEs counted as
+    known, what gets stored would depend on the batch boundaries.
     """
-    listings = results.selectExpr("cve_id", "url", "struct(fetch_id, result_position) AS listing")
-    found = stage_table(first_per_key(listings, ["cve_id", "url"], ["listing"]))
-    unknown = unknown_rows(found, bronze.where(f"loaded_by IS DISTINCT FROM '{JOB}'"), ["cve_id"])
-    wanted = stage_table(first_per_key(unknown.drop("cve_id"), ["url"], ["listing"]))
-    scraped = from_page_records(detail_records(first_detail_pages(site_pages, wanted))).join(wanted, "url")
-    records, listed, pending = side_by_side(bronze.sparkSession, lambda: stage(scraped), found.count, wanted.count)
-    return report("search results", records, found=listed, pending=pending)
+    ids = unknown_rows(results.select("cve_id").distinct(), bronze.where(f"NOT loaded_by <=> '{JOB}'"), ["cve_id"])
+    unknown = salted_join(results, stage_table(ids), "cve_id", "fetch_id", "left_semi")
+    return unknown.selectExpr("*", "struct(fetch_id, result_position) AS listing")
+
+
+def _scrape(pending: DataFrame, unknown: DataFrame, site_pages: DataFrame) -> dict[str, DataFrame]:
+    """The records of the `pending` urls, under the search page that listed them first, and the results without one."""
+    records = from_page_records(detail_records(first_detail_pages(site_pages, pending))).join(pending, "url")
+    scraped = stage_table(with_columns(records, fetch_id="listing.fetch_id", record_id="listing.fetch_id"))
+    missing = pending.join(scraped, "url", "left_anti").select("url")
+    return dict(scraped=scraped, failed=salted_join(unknown, missing, "url", "fetch_id", "left_semi"))
+
+
+def _load(warehouse: Warehouse, records: DataFrame, tag: str, run: Run) -> dict[str, DataFrame]:
+    """Carry `records` through the layers; returns those that reach bronze and those that reach gold."""
+    inserted, _ = side_by_side(
+        warehouse.spark,
+        lambda: run.record("bronze", load_records(warehouse, records, ["listing"], JOB, tag)),
+        lambda: write_backup(records, warehouse.folder("backups", f"{JOB}-{tag}").path),
+    )
+    cleaned = run.record("silver", add_to_silver(warehouse, inserted.rows, tag=tag))
+    if cleaned.counters["inserted"]:
+        run.record("gold", add_to_gold(warehouse, cleaned.rows))
+    reached = dict(in_bronze=inserted.rows, in_gold=cleaned.rows)
+    return {name: rows.selectExpr("record_id AS fetch_id") for name, rows in reached.items()}
+
+
+def _log_rows(searches: DataFrame, counted: dict[str, DataFrame]) -> DataFrame:
+    marks = (rows.selectExpr("fetch_id", f"'{name}' AS tally") for name, rows in counted.items())
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    tallies = reduce(stack, marks, searches.select("fetch_id", "fetched_at")).groupBy("fetch_id").agg(
+        *columns(fetched_at="max(fetched_at)", **{name: f"count_if(tally = '{name}')" for name in _TALLIES})
+    )
+    return tallies.selectExpr(
+        "*",
+        *named(
+            total_found="found",
+            already_known="found - unknown",
+            already_loaded="unknown - failed - scraped",
+            bronze_inserted="in_bronze",
+            not_inserted="scraped - in_bronze",
+            gold_inserted="in_gold",
+        ),
+    )

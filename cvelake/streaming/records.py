@@ -29,7 +29,7 @@ def ingest(records: DataFrame, warehouse: Warehouse, every: str | None = None) -
             inserted = run.record("bronze", load_records(warehouse, batch, job="ingest", tag=tag))
             run.record("silver", add_to_silver(warehouse, inserted.rows, tag=tag))
 
-    return follow(records, warehouse, "ingest", handle, every)
+    return follow(records, warehouse, "ingest", handle, every, in_order_of="record_id")
 
 
 def drop_repeats(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -43,7 +43,7 @@ def drop_repeats(records: DataFrame, warehouse: Warehouse, every: str | None = N
         table.append(unknown_rows(first_per_key(batch, key, ["record_id"]), passed, key), tag)
 
     sightings = identified(records).selectExpr("*", "date(scraped_at) AS scrape_day")
-    return follow(DAILY_SIGHTINGS.conform(sightings), warehouse, "drop_repeats", handle, every)
+    return follow(DAILY_SIGHTINGS.conform(sightings), warehouse, "drop_repeats", handle, every, in_order_of="record_id")
 
 
 def keep_latest_revisions(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -88,4 +88,4 @@ def count_ingest(records: DataFrame, warehouse: Warehouse, every: str | None = N
 
     period = f"{period_start('scraped_at', POLLING_HOURS)} AS period_start"
     arrivals = with_clean_ids(records).selectExpr("cve_id", "record_id", period)
-    return follow(arrivals, warehouse, "counters", handle, every)
+    return follow(arrivals, warehouse, "counters", handle, every, in_order_of="record_id")

@@ -8,7 +8,7 @@ from cvelake.operators.keys import unknown_rows
 from cvelake.operators.numbering import assign_ids, highest_id
 from cvelake.operators.staging import stage
 from cvelake.plans.entries import product_entries, valid_scores
-from cvelake.plans.star import ENTRY_TOTALS, ROLLED_UP_TOTALS
+from cvelake.plans.totals import ENTRY_TOTALS, ROLLED_UP_TOTALS
 from cvelake.schemas import PUBLICATION_TRENDS, SEEN_PRODUCTS, VENDOR_TOTALS
 from cvelake.sources.warehouse import Warehouse
 from cvelake.streaming.batches import follow, state_partitions

@@ -24,13 +24,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_snapshot():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the snapshots sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_snapshot():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_snapshot(data_dir):
+    return f"{data_dir}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_snapshot(data_dir):
+    return f"{data_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")

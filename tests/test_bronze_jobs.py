@@ -88,6 +88,14 @@ def test_a_backup_replaces_the_earlier_one_and_restores(spark, warehouse, tmp_pa
     assert (row.cve_id, row.description, row.cvss_scores) == ("CVE-2", description, '[{"source_identifier":"lab"}]')
 
 
+def test_a_restore_accounts_for_what_it_could_not_read(warehouse, tmp_path, caplog):
+    (tmp_path / "backup-1.csv").write_text("cve_id,title\nCVE-1,fine\nCVE-2,too,long\n")
+    (tmp_path / "backup-2.csv").write_bytes(b"cve_id,title\nCVE-3,\xff\n")
+    counters = restore_backup(warehouse, str(tmp_path)).counters
+    assert counters == dict(received=1, inserted=1, skipped=0, failed=1, bad_lines=1, unreadable_files=1)
+    assert "backup-2.csv" in caplog.text
+
+
 def test_backfill_counts_failed_pages_and_goes_on(spark, warehouse):
     shown = {"a": "CVE-1", "b": "CVE-1", "blank": "", "known": "CVE-9"}
     pages = [

@@ -12,7 +12,7 @@ from cvelake.queries import bronze, dashboards, gold, landing, silver, streams
 from cvelake.queries.expected import expected_sql, with_shared_relations
 from cvelake.reports.views import GOLD_VIEWS
 from tests import brute_force
-from tests.compare import assert_same_rows, rows_of, run_sql, values_of
+from tests.compare import assert_same_rows, open_snapshot, rows_of, run_sql, values_of
 from tests.tables import read_rows
 
 JSON_COLUMNS = ("affected_products", "cvss_scores")
@@ -174,6 +174,50 @@ def test_live_poll_to_gold(run, snapshot):
     assert_same_rows(run(streams.live_poll_to_gold), expected)
 
 
+def test_live_poll_run_log(run, snapshot):
+    known, stored_pages = brute_force.ids_of(snapshot, schemas.BRONZE), brute_force.first_pages(snapshot)
+    counts, scraped_for = Counter(), {}
+    for result in brute_force.search_results(snapshot):
+        page, url = result["fetch_id"], result["url"]
+        tests = dict(already_known=result["cve_id"] in known, failed=url not in stored_pages)
+        kind = next((name for name, holds in tests.items() if holds), "already_loaded")
+        if kind == "already_loaded" and url not in scraped_for:
+            kind, scraped_for[url] = "scraped", page
+        counts.update({(page, "total_found"): 1, (page, kind): 1, (page, "not_inserted"): int(kind == "scraped")})
+    records = (brute_force.page_record(stored_pages[url]) for url in scraped_for)
+    for row in brute_force.inserted_into_bronze(snapshot, records):
+        changes = dict(bronze_inserted=1, not_inserted=-1, gold_inserted=int(brute_force.reaches_silver(row)))
+        counts.update({(scraped_for[row["url"]], name): change for name, change in changes.items()})
+    expected = [
+        dict(fetch_id=page["fetch_id"], fetched_at=page["fetched_at"])
+        | {name: counts[page["fetch_id"], name] for name in schemas.POLL_COUNTERS}
+        for page in read_rows(snapshot, schemas.SITE_PAGES)
+        if page["page_kind"] == "search"
+    ]
+    assert_same_rows(run(streams.live_poll_run_log), expected)
+
+
+def test_imported_dates_are_those_that_reach_the_import(spark, medium_snapshot):
+    dates = rows_of(bronze.recover_imported_dates(spark, medium_snapshot))
+    assert Counter(row["outcome"] for row in dates).most_common(1)[0][0] == "recovered"
+    parsed = {(row["record_id"], row["date_field"]): row for row in dates}
+    for row in rows_of(silver.import_records_to_silver(spark, medium_snapshot)):
+        fields = {name: parsed[row["record_id"], name] for name in ("published_date", "last_modified")}
+        assert all(row[name] == field["parsed_at"] for name, field in fields.items())
+        assert row["recovered_dates"] == sum(field["outcome"] == "recovered" for field in fields.values())
+
+
+def test_staged_gold_audit(spark, medium_snapshot):
+    with open_snapshot(medium_snapshot) as database:
+        for spec in schemas.SNAPSHOT_TABLES[2:]:
+            twin = f"SELECT {', '.join(spec.required)} FROM staged_gold WHERE table_name = 'staged_{spec.name}'"
+            database.execute(f"CREATE OR REPLACE VIEW {spec.name} AS {twin}")
+        audits = (f"({expected_sql(name)})" for name in ("gold_key_constraints", "gold_integrity_audit"))
+        expected = database.sql(" UNION ALL BY NAME ".join(audits)).to_arrow_table().to_pylist()
+    assert sum(row["failing_rows"] > 0 for row in expected) > 15
+    assert_same_rows(gold.staged_gold_audit(spark, medium_snapshot), expected)
+
+
 def test_recover_fuzzy_dates_keeps_every_known_spelling(run, snapshot):
     free_forms = {"7 May 2020": datetime(2020, 5, 7), "May 1, 2020, 13 p.m.": datetime(2020, 5, 1, 13)}
     rows = rows_of(run(bronze.recover_fuzzy_dates))

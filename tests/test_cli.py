@@ -33,6 +33,11 @@ def test_from_records_to_reports(cli, small_snapshot, tmp_path):
     assert "bi_vendor_risk" in cli("publish", "--today", "2025-10-17")
     over_both_layers = "SELECT prediction_rate FROM prediction_stats WHERE EXISTS (SELECT * FROM bi_vendor_risk)"
     assert "100.0" in cli("sql", over_both_layers)
+    ages = "SELECT DISTINCT date_add(date(published_date), days_since_published) FROM bi_cve_age"
+    assert "2025-10-17" in cli("sql", ages, "--today", "2030-01-01")
+    assert "2030-01-01" in cli("sql", ages, "--today", "2030-01-01", "--live")
+    cli("by-year")
+    assert "CVE-" in cli("between", "dim_cve", "--start", "2025-01-01")
     assert "cvss_v4" in cli("inventory")
     assert "repeated_fact" in cli("--rows", 99, "audit")
 
@@ -41,6 +46,7 @@ def test_streaming_indexing_and_searching(cli, small_snapshot):
     cli("init")
     cli("stream", "ingest", small_snapshot)
     cli("load", small_snapshot)
+    assert "recovered_dates" in cli("advisories", small_snapshot)
     cli("compact", "cve_details")
     cli("index")
     assert "CVE-" in cli("search", "vulnerable")
@@ -49,7 +55,7 @@ def test_streaming_indexing_and_searching(cli, small_snapshot):
 def test_from_archives_to_a_year_slice(cli, spark, tmp_path):
     ids = [{"cve": {"id": f"CVE-{year}-1"}} for year in (2019, 2026)]
     (tmp_path / "feed-2026-1.json.zip").write_bytes(zipped({"a.json": json.dumps(ids)}))
-    cli("feeds", tmp_path, tmp_path / "ids", "--years", "2026")
+    cli("feeds", tmp_path, tmp_path / "ids")
     cli("slice", tmp_path / "ids", tmp_path / "slice", "--years", "2025-2030")
     assert values_of(read_csv(spark, str(tmp_path / "slice")), "cve_id") == ["CVE-2026-1"]
 

@@ -6,11 +6,12 @@ import pytest
 
 from cvelake.errors import NoDataError, SchemaError
 from cvelake.jobs.gold import add_to_gold, append_facts, extend_products, extend_sources, load_gold
-from cvelake.jobs.publish import publish_views, read_view
+from cvelake.jobs.publish import publish_catalog, publish_views, read_view
 from cvelake.jobs.refresh import refresh
+from cvelake.jobs.yearly import published_between, store_by_year
 from cvelake.plans import audit
 from cvelake.plans.gold import Gold
-from cvelake.queries.expected import expected_sql
+from cvelake.queries.expected import expected_sql, with_shared_relations
 from cvelake.reports.views import GOLD_VIEWS
 from cvelake.schemas import (
     BRIDGE,
@@ -19,6 +20,7 @@ from cvelake.schemas import (
     DIM_PRODUCTS,
     DIM_SOURCE,
     DIM_VENDOR,
+    FACTS,
     FAMILY_FACTS,
     GOLD_TABLES,
     JOB_RUNS,
@@ -26,6 +28,8 @@ from cvelake.schemas import (
     SILVER,
 )
 from cvelake.sources.backups import read_backup
+from cvelake.sources.catalog import Catalog
+from cvelake.sources.snapshot import Snapshot
 from cvelake.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of, run_sql, values_of
 from tests.tables import cleaned, frame, numbered, rating, record
@@ -47,7 +51,7 @@ def assert_keys_hold(warehouse):
 def test_rebuilt_tables_hold_the_built_rows_and_repeat_exactly(spark, odd_snapshot, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), odd_snapshot)
     counters = load_gold(warehouse, run_time=RUN_TIME).counters
-    first = {spec: warehouse.read(spec) for spec in GOLD_TABLES}
+    first = {spec: warehouse.stored(spec) for spec in GOLD_TABLES}
     stored = {"dim_cve": first[DIM_CVE], "dim_vendor": first[DIM_VENDOR], "dim_products": first[DIM_PRODUCTS]}
     stored |= {"dim_cvss_source": first[DIM_SOURCE], "cve_product_bridge": first[BRIDGE]}
     for family, spec in FAMILY_FACTS.items():
@@ -61,7 +65,8 @@ def test_rebuilt_tables_hold_the_built_rows_and_repeat_exactly(spark, odd_snapsh
     assert_keys_hold(warehouse)
     load_gold(warehouse, run_time=RUN_TIME)
     for spec in GOLD_TABLES:
-        assert_same_rows(warehouse.read(spec), first[spec])
+        assert_same_rows(warehouse.stored(spec), first[spec])
+        assert counters[f"{spec.name}_bytes"] > 0
 
 
 def test_empty_silver_leaves_gold_as_it_was(warehouse):
@@ -96,6 +101,73 @@ def test_a_stopped_merge_is_completed_and_ids_stay(warehouse, stop_before, stop)
     assert_keys_hold(warehouse)
 
 
+def test_totals_follow_every_added_link(warehouse):
+    early, late = datetime(2020, 1, 1), datetime(2025, 1, 1)
+    add_to_gold(warehouse, silver(warehouse, cleaned("CVE-1", ("Acme", "Hub"), published_date=early)))
+    stored = rows_of(warehouse.stored(DIM_VENDOR))
+    add_to_gold(warehouse, silver(warehouse, cleaned("CVE-2", ("ACME", "Hub"), ("acme", "Cam"), published_date=late)))
+    totals = ("total_cves", "first_cve_date", "last_cve_date")
+    assert values_of(warehouse.read(DIM_VENDOR), "total_products", *totals) == [(2, 3, early, late)]
+    assert values_of(warehouse.read(DIM_PRODUCTS), "product_id", *totals) == [(1, 2, early, late), (2, 1, late, late)]
+    assert rows_of(warehouse.stored(DIM_VENDOR)) == stored and stored[0]["total_cves"] is None
+
+
+def test_a_stopped_revision_is_completed_and_a_second_one_writes_nothing(warehouse, stop_before):
+    silver(warehouse, cleaned("CVE-1", ("Acme", "Hub"), ratings=[rating()] * 2), cleaned("CVE-2", ("Acme", "Hub")))
+    load_gold(warehouse)
+    revised = cleaned("CVE-1", ("acme", "Cam"), ratings=[rating("b@b.example", "CVSS 4.0")], last_modified=RUN_TIME)
+    silver(warehouse, revised, cleaned("CVE-2", ("Stale", "Copy")), cleaned("CVE-3", ("Zeta", "Hub")))
+    stop_before(DIM_CVE)
+    with pytest.raises(InterruptedError):
+        load_gold(warehouse, "revise")
+    outcome = load_gold(warehouse, "revise")
+    assert values_of(outcome.rows, "cve_id", "merge_action", "fact_count", "bridge_count") == [
+        ("CVE-1", "updated", 1, 1), ("CVE-2", "unchanged", 1, 1), ("CVE-3", "inserted", 1, 1),
+    ]
+    assert (outcome.counters["dim_cve_inserted"], outcome.counters["dim_cve_updated"]) == (1, 1)
+    assert values_of(warehouse.read(DIM_PRODUCTS), "product_id", "vendor_id", "total_cves") == [
+        (1, 1, 1), (2, 1, 1), (3, 2, 1),
+    ]
+    assert_keys_hold(warehouse)
+    loads = [warehouse[spec].folder.published() for spec in GOLD_TABLES]
+    assert not any(load_gold(warehouse, "revise").counters.values())
+    assert [warehouse[spec].folder.published() for spec in GOLD_TABLES] == loads
+
+
+def test_a_date_range_reads_only_the_folders_of_its_years(spark, odd_snapshot, warehouse, tmp_path):
+    snapshot, start, end = Snapshot(spark, odd_snapshot), datetime(2023, 10, 18), datetime(2025, 1, 1)
+    for _ in range(2):
+        store_by_year(warehouse, snapshot.read(SILVER), Gold(snapshot.read))
+    for path in tmp_path.rglob("cve_year=*/*.parquet"):
+        if path.parent.name not in ("cve_year=2023", "cve_year=2024"):
+            path.write_bytes(b"deliberately corrupted, so that reading it would fail")
+    in_range = snapshot.read(DIM_CVE).where(f"published_date >= '{start}' AND published_date < '{end}'")
+    expected = snapshot.read(FACTS).join(in_range, "cve_id", "left_semi")
+    assert expected.count()
+    assert_same_rows(published_between(warehouse, FACTS, start, end).select(*FACTS.types), expected)
+
+
+def test_a_published_catalog_opens_by_name_elsewhere_and_survives_a_refresh(spark, odd_snapshot, warehouse, tmp_path):
+    catalog, other_session = Catalog(spark, str(tmp_path / "catalog")), spark.newSession()
+    empty = publish_catalog(catalog, Gold(warehouse.stored), RUN_TIME.date()).rows
+    assert values_of(empty.where("linked_cves = 0"), "relation_name") == ["dim_products", "dim_vendor"]
+    sizes = rows_of(publish_catalog(catalog, Gold(Snapshot(spark, odd_snapshot).read), RUN_TIME.date()).rows)
+
+    script = (tmp_path / "catalog" / "catalog.sql").read_text().splitlines()
+    for statement in ["CREATE DATABASE published", "USE published", *script]:
+        other_session.sql(statement)
+    versions = dict(cvss_v2="2.0", cvss_v3="3.[01]", cvss_v4="4.0")
+    families = {name: f"FROM cvss_facts WHERE cvss_version ~ 'CVSS {version}'" for name, version in versions.items()}
+    links = run_sql(odd_snapshot, with_shared_relations("SELECT * FROM links")).num_rows
+    assert len(sizes) == len(script) == 24
+    for size in sizes:
+        name = size["relation_name"]
+        statement = expected_sql(name) if size["relation_kind"] == "view" else families.get(name, f"FROM {name}")
+        assert size["row_count"] == other_session.table(name).count() == run_sql(odd_snapshot, statement).num_rows
+        assert size["size_bytes"] > 0
+        assert size["linked_cves"] == (links if name in ("dim_vendor", "dim_products") else None)
+
+
 def test_a_second_merge_inserts_nothing(spark, odd_snapshot, tmp_path, caplog):
     warehouse = Warehouse(spark, str(tmp_path), odd_snapshot)
     load_gold(warehouse, "insert_only")

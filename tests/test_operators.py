@@ -10,9 +10,10 @@ from cvelake.operators.html_elements import with_elements
 from cvelake.operators.keys import first_per_key, last_per_key, unknown_rows
 from cvelake.operators.numbering import assign_ids, number_rows
 from cvelake.operators.parallel import side_by_side
-from cvelake.operators.skew import KeySkew, salted_join
-from cvelake.operators.staging import scratch_folder, shared_folder
+from cvelake.operators.skew import KeySkew, combinations, salted_join
+from cvelake.operators.staging import releasing_staged, scratch_folder, shared_folder, stage_table
 from cvelake.operators.stemming import stem
+from cvelake.sources import files
 from tests.compare import assert_same_rows, values_of
 from tests.tables import text_column
 
@@ -87,7 +88,7 @@ def test_salted_join_spreads_the_hot_key(spark, crowded, no_broadcast, many_part
 
 def test_a_join_may_have_hot_keys_on_both_sides(spark, crowded, no_broadcast, many_partitions):
     other = spark.range(900).selectExpr("if(id % 3 = 1, 7, id) AS key", "id AS other_id")
-    joined = KeySkew(crowded, "key", "id").join_skewed(crowded, other, KeySkew(other, "key", "other_id"), "other_id")
+    joined = combinations("key", {"id": crowded, "other_id": other})
     assert_same_rows(joined, crowded.join(other, "key"))
     assert largest_task_share(joined) < 1 / 4
 
@@ -96,14 +97,19 @@ def test_combinations_of_a_hot_key_stay_spread_through_all_parts(spark, crowded,
     parents = spark.range(600).selectExpr("nullif(id, 4) AS key")
     tests = dict(few="id < 7", many="id >= 7", none="id % 3 = 1 AND id < 300")
     parts = {name: crowded.where(test).withColumnRenamed("id", name) for name, test in tests.items()}
-    combined = KeySkew(crowded, "key", "id").combine(parents, parts)
+    combined = combinations("key", parts, parents)
     assert_same_rows(combined, reduce(lambda rows, part: rows.join(part, "key", "left"), parts.values(), parents))
     assert largest_task_share(combined) < 1 / 4
 
 
 def test_salts_without_rows_add_no_combinations(spark, crowded, no_broadcast):
     parents, part = spark.range(3).selectExpr("id AS key"), crowded.where("id < 4")
-    assert_same_rows(KeySkew(crowded, "key", "id").combine(parents, {"id": part}), parents.join(part, "key", "left"))
+    assert_same_rows(combinations("key", {"id": part}, parents), parents.join(part, "key", "left"))
+
+
+def test_there_is_no_limit_to_the_number_of_hot_keys(spark, settings, no_broadcast):
+    settings({"spark.sql.shuffle.partitions": "5000"})
+    assert set(KeySkew(spark.range(30_000).selectExpr("id", "id % 3000 AS key"), "key", "id").hot) == set(range(3000))
 
 
 def test_components_of_long_chains_and_a_hub(spark, many_partitions, no_broadcast):
@@ -155,6 +161,15 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir") + "/")
 
 
+def test_a_block_releases_only_the_tables_that_it_staged(spark):
+    earlier = stage_table(spark.range(3))
+    with releasing_staged(spark):
+        (inner,) = side_by_side(spark, lambda: stage_table(earlier).inputFiles())
+        assert all(files.exists(spark, path) for path in inner)
+    assert not any(files.exists(spark, path) for path in inner)
+    assert stage_table(earlier).count() == 3
+
+
 def test_a_cluster_never_gets_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

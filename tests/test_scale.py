@@ -5,14 +5,16 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cvelake import schemas
 from cvelake.operators.projection import with_timestamps
 from cvelake.operators.sizing import spread
 from cvelake.operators.staging import stage_table
 from cvelake.plans.gold import Gold
+from cvelake.plans.search import inverted_index
 from cvelake.queries import all_queries
-from cvelake.reports import breakdowns, headlines
+from cvelake.reports import breakdowns, cves, headlines, vendors
 from cvelake.reports.scope import Scope
 from cvelake.reports.views import GOLD_VIEWS
 from cvelake.sources.snapshot import Snapshot
@@ -39,7 +41,53 @@ def plan_of(capsys, settings):
 @pytest.mark.parametrize("name", GOLD_VIEWS)
 def test_views_join_by_keys_and_stay_in_the_jvm(spark, small_snapshot, no_broadcast, plan_of, name):
     plan = plan_of(all_queries()[name](spark, small_snapshot))
-    assert not re.search("Cartesian|NestedLoop|Broadcast|Window|Python|collect_", plan)
+    assert not re.search("Cartesian|NestedLoop|Window|Python|collect_", plan)
+    assert all("LocalTableScan [_hot" in below for below in re.findall("BroadcastExchange.*\n(.*)", plan))
+
+
+def test_vendor_risk_scans_the_large_tables_once(spark, small_snapshot, no_broadcast, plan_of):
+    plan = plan_of(all_queries()["bi_vendor_risk"](spark, small_snapshot))
+    assert [len(re.findall(f"FileScan.*/{name}", plan)) for name in ("bridge_", "cvss_facts", "dim_cve")] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_a_cve_with_few_ratings_but_most_combinations_is_spread(spark, settings, broadcast_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes, "spark.sql.shuffle.partitions": "24"})
+    cve, version = "if(id < {}, 'hot', string(id)) AS cve_id", "array('CVSS 2.0', 'CVSS 3.1', 'CVSS 4.0')[int(id % 3)]"
+    tables = {
+        schemas.DIM_CVE: spark.range(5000).selectExpr(cve.format(1)),
+        schemas.DIM_SOURCE: spark.sql("SELECT 1 AS source_id, 'lab' AS source_name"),
+        schemas.DIM_VENDOR: spark.sql("SELECT 1 AS vendor_id, 'Acme' AS vendor_name"),
+        schemas.DIM_PRODUCTS: spark.sql("SELECT 1 AS product_id, 1 AS vendor_id"),
+        schemas.FACTS: spark.range(13_000).selectExpr(
+            "id AS fact_id", cve.format(120), "1 AS source_id", f"{version} AS cvss_version"
+        ),
+    }
+
+    def gold(hot_links):
+        links = spark.range(hot_links + 999).selectExpr("id AS bridge_id", cve.format(hot_links), "1 AS product_id")
+        return Gold(lambda spec: spec.conform(tables.get(spec, links)))
+
+    scope = Scope(gold(3), date(2025, 1, 1), "lab")
+    reports = cves.complete(scope), cves.with_products(scope), vendors.ratings_by_vendor_name(gold(200), "acme")
+    for rows, expected in zip(reports, (40**3 + 4999, 3 * 40**3 + 999, 200 * 40 + 333)):
+        sizes = values_of(rows.groupBy(F.spark_partition_id()).count(), "count")
+        assert sum(sizes) == expected and max(sizes) < 2.5 * expected / 24
+
+
+def test_index_files_hold_narrow_ranges_and_are_searched_without_bronze(spark, small_snapshot, settings, plan_of):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    index = all_queries()["description_full_text_index"](spark, small_snapshot)
+    ranges = values_of(index.groupBy(F.input_file_name()).agg(F.min("term"), F.max("term")), "min(term)", "max(term)")
+    assert len(ranges) == 8 and all(earlier[1] <= later[0] for earlier, later in zip(ranges, ranges[1:]))
+    plan = plan_of(all_queries()["description_index_search"](spark, small_snapshot, index=index))
+    assert "cve_details" not in plan and re.search(r"PushedFilters: \[.*In\(term", plan)
+
+
+def test_a_common_stem_is_spread_over_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    index = inverted_index(spark.range(800).selectExpr("string(id) AS cve_id", "'overflows overflow' AS description"))
+    assert len(set(values_of(stage_table(index).select(F.input_file_name())))) == 8
 
 
 @pytest.mark.parametrize("name", WITHOUT_SHUFFLE)

@@ -6,13 +6,14 @@ from datetime import datetime
 import pytest
 
 from cvelake.errors import NoDataError, SchemaError
+from cvelake.jobs.imports import import_records
 from cvelake.jobs.predictions import evaluate_title_model, fill_predictions, train_title_model
 from cvelake.jobs.silver import add_to_silver, load_silver, write_typed_silver
 from cvelake.plans import classifier
 from cvelake.schemas import BRONZE, SCRAPED_RECORDS, SILVER, TITLE_MODEL
 from cvelake.sources.snapshot import Snapshot
 from tests.compare import assert_same_rows, values_of
-from tests.tables import cleaned, frame, record
+from tests.tables import cleaned, frame, numbered, record
 
 RUN_TIME = datetime(2025, 1, 2)
 
@@ -80,6 +81,29 @@ def test_upsert_takes_whole_rows_and_is_idempotent(warehouse):
     assert_same_rows(second.rows.drop("merge_action"), first.rows.drop("merge_action"))
 
 
+def test_an_import_rescues_free_dates_but_a_plain_load_does_not(spark, warehouse, stop_before):
+    free, moment = dict(published_date="7th Sep 2024 9.15 pm EDT"), datetime(2024, 9, 8, 1, 15)
+    store(warehouse, SILVER, cleaned("known"))
+    stop_before(SILVER)
+    with pytest.raises(InterruptedError):
+        import_records(warehouse, frame(spark, SCRAPED_RECORDS, numbered(record("stopped", **free))))
+    assert load_silver(warehouse, "insert_only").counters["invalid_dates"] == 1
+
+    rows = [record("free", **free), record("known", **free), record("unrated", ratings=[]), record(" ")]
+    rows += [record("vague", last_modified="7 Sep 2024 21:15 IST", **free), record("vague")]
+    records = frame(spark, SCRAPED_RECORDS, numbered(*rows) * 2)
+    outcome = import_records(warehouse, records)
+    assert values_of(outcome.rows, "cve_id", "record_id", "published_date", "recovered_dates", "outcome") == [
+        ("free", 1, moment, 1, "inserted"),
+        ("known", 2, moment, 1, "known"),
+        ("unrated", 3, datetime(2024, 5, 1), 0, "without_cvss"),
+        ("vague", 5, moment, 1, "invalid_dates"),
+    ]
+    assert [outcome.counters[f"silver_{name}"] for name in ("rescued", "inserted", "skipped")] == [2, 1, 1]
+    assert values_of(warehouse.read(SILVER).where(f"published_date = '{moment}'"), "cve_id") == ["free", "stopped"]
+    assert import_records(warehouse, records).rows.isEmpty()
+
+
 def test_typed_silver_keeps_the_other_columns(warehouse):
     store(warehouse, SILVER, cleaned("CVE-1", ("Acme", "Hub"), url=" x ", created_at=RUN_TIME))
     others = [name for name in SILVER.required if name not in ("affected_products", "cvss_scores")]

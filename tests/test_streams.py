@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -134,6 +135,10 @@ def test_polling_in_batches_builds_the_same_gold(spark, odd_snapshot, tmp_path,
         return (
             gold.cves.select("cve_id", "title"),
             gold.links(gold.cves).selectExpr("cve_id", "lower(vendor_name)", "lower(product_name)"),
+            gold.read(schemas.DIM_VENDOR).selectExpr("lower(vendor_name)", *schemas.DIM_VENDOR.optional),
+            gold.read(schemas.DIM_PRODUCTS).selectExpr("lower(product_name)", *schemas.DIM_PRODUCTS.optional),
+            gold.read(schemas.POLL_LOG),
+            gold.read(schemas.FAILED_URLS),
             gold.facts.join(gold.sources, "source_id").select("cve_id", "source_name", "cvss_vector"),
         )
 
@@ -146,6 +151,31 @@ def test_polling_in_batches_builds_the_same_gold(spark, odd_snapshot, tmp_path,
     assert backed_up == [runs[index].counters["bronze_received"] for index in (0, 1, 4)]
 
 
+def test_a_repeated_search_page_extracts_and_loads_nothing(spark, odd_snapshot, warehouse, tmp_path):
+    stored, landing = Snapshot(spark, odd_snapshot), Snapshot(spark, str(tmp_path / "landing"))
+    searches = [row for row in read_rows(odd_snapshot, schemas.SITE_PAGES) if row["page_kind"] == "search"]
+    shared, written = Path(spark.conf.get("spark.checkpoint.dir")), []
+    for shift in (0, 10**6):
+        repeated = [row | dict(fetch_id=row["fetch_id"] + shift) for row in searches]
+        write_rows(tmp_path / "landing", schemas.SITE_PAGES, repeated)
+        arriving = landing.stream(schemas.SITE_PAGES)
+        poll.follow_searches(arriving, lambda: stored.read(schemas.SITE_PAGES), warehouse).awaitTermination()
+        layers = (Path(warehouse.root, name).rglob("*") for name in ("bronze", "silver", "gold", "backups"))
+        written.append({*shared.glob("cvelake-*")}.union(*layers))
+    first, second = (run.counters for run in warehouse.read(schemas.JOB_RUNS).orderBy("started_at").collect())
+    assert written[0] == written[1] and first["search_scraped"] > 0 == second["search_scraped"]
+    assert warehouse.read(schemas.FAILED_URLS).count() == 2 * second["search_failed"] > 0
+
+
+def test_a_batch_that_goes_back_is_reported(spark, warehouse, tmp_path, caplog):
+    for row in reversed(numbered(record("A"), record("A"))):
+        write_rows(tmp_path, schemas.SCRAPED_RECORDS, [row])
+    arriving = Snapshot(spark, str(tmp_path)).stream(schemas.SCRAPED_RECORDS, files_per_batch=1)
+    records.drop_repeats(arriving, warehouse).awaitTermination()
+    assert values_of(warehouse.read(schemas.BATCH_RANGES), "lowest_id", "out_of_order") == [(1, True), (2, False)]
+    assert "goes back behind record_id 2" in caplog.text
+
+
 def test_only_changed_revisions_are_stamped_again(spark, warehouse, tmp_path):
     first_a, first_b, newer_a, older_b = numbered(
         record("A"), record("B"), record("A", last_modified="2025-01-01"), record("B", last_modified="2020-01-01")

@@ -2,11 +2,11 @@ from pathlib import Path
 
 import pytest
 
-from cvelake.errors import SchemaError
+from cvelake.errors import ConflictError, SchemaError
 from cvelake.jobs.inventory import take_inventory
 from cvelake.schemas import BRONZE, DIM_SOURCE, DIM_VENDOR, FACTS, SILVER, VENDOR_TOTALS
 from cvelake.sources.snapshot import Snapshot
-from cvelake.sources.warehouse import Warehouse
+from cvelake.sources.warehouse import Table, Warehouse
 from tests.compare import assert_same_rows, values_of
 from tests.tables import write_rows
 
@@ -40,6 +40,36 @@ def test_a_tag_is_taken_once_even_after_compaction(spark, warehouse):
     assert (repeated.count, values_of(table.read(), "source_id")) == (1, [1])
 
 
+def test_a_compaction_that_races_an_append_fails_and_loses_nothing(spark, warehouse, monkeypatch):
+    table, read = warehouse[DIM_SOURCE], Table.read
+    table.append(sources(spark, 1))
+
+    def read_then_append(same_table):
+        rows = read(same_table)
+        table.append(sources(spark, 2), tag="batch_2")
+        return rows
+
+    with monkeypatch.context() as patch, pytest.raises(ConflictError):
+        patch.setattr(Table, "read", read_then_append)
+        table.compact()
+    slow = table.write(sources(spark, 3), "append")
+    table.compact()
+    slow.publish()
+    assert values_of(table.read(), "source_id") == [1, 2, 3]
+
+
+def test_a_revision_writes_only_its_rows_and_hides_only_earlier_ones(spark, warehouse):
+    def rows(*titles):
+        return spark.createDataFrame([(title[0], title) for title in titles], "cve_id string, title string")
+
+    table = warehouse[SILVER]
+    table.replace(rows("a1", "b1", "c1"))
+    assert table.revise(rows("a2"), cves=rows("a", "b")).publish().count == 1
+    table.append(rows("b2", "d1"))
+    table.revise(rows("d2")).publish()
+    assert values_of(table.read(), "title") == values_of(table.compact().rows, "title") == ["a2", "b2", "c1", "d2"]
+
+
 def test_upserted_rows_show_their_latest_version(spark, warehouse):
     table = warehouse[VENDOR_TOTALS]
     for rows in ([("a", 1), ("b", 1)], [("b", 2), ("c", 2)]):
