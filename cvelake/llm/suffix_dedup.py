@@ -52,17 +52,23 @@ def find_repeats(
     return cut.selectExpr("bigint(doc_id) AS doc_id", "bigint(octet_length(text)) AS n_bytes", "cut.*")
 
 
-def drop_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, keep_first: bool = True) -> DataFrame:
+def drop_repeats(
+    documents: DataFrame, min_length: int = MIN_LENGTH, keep_first: bool = True, length_column: str | None = None
+) -> DataFrame:
     """The rows with all their columns, and `text` without what `find_repeats` removes.
 
     A character that is partly removed goes whole, and a row that loses all its text is dropped.
+    In a row that loses some, the `length_column` is set to the number of characters left.
     """
     spans = _repeated_spans(documents, min_length, keep_first, CONTEXTS_PER_BUCKET)
     joined = _keyed(documents).drop("text").join(spans, TEXT_KEY, "left")
     touched = joined.withColumn("text", whole_text(F.expr("if(spans IS NULL, '', row.text)")))
     cut = touched.select("row", _cut(whole_characters=True)).where("size(cut.removed) = 0 OR length(cut.kept) > 0")
-    text = F.expr("if(size(cut.removed) = 0, row.text, string(cut.kept))")
-    return cut.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    rest = F.col("cut.kept").cast("string")
+    shortened = F.col("row").withField("text", rest)
+    if length_column in documents.columns:
+        shortened = shortened.withField(length_column, F.length(rest).cast(documents.schema[length_column].dataType))
+    return cut.select(F.when(F.size("cut.removed") > 0, shortened).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
 def _keyed(documents: DataFrame) -> DataFrame:

@@ -41,5 +41,6 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, word_i
     assert [row.token_ids for row in pieces if row.doc_id == 300] == [[*word_ids(kept[300].text), 0]]
 
 
-def test_an_empty_corpus_runs_through(spark, folder):
-    assert corpus_pipeline.run(spark, folder).collect() == []
+def test_an_empty_corpus_runs_through(spark, folder, tmp_path):
+    corpus_pipeline.main([folder, str(tmp_path / "sequences")])
+    assert spark.read.parquet(str(tmp_path / "sequences")).select("sequence_id", "token_ids").collect() == []
