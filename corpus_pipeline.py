@@ -1,16 +1,21 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: `python corpus_pipeline.py TABLES OUTPUT`.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tables.
 All but the last return the columns of `docs`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cvelake.llm import jaccard_join, packing, quality, suffix_dedup, toxicity
 from cvelake.llm.corpus import settle
 from cvelake.llm.encoding import tokenizer_file, with_checksums
 from cvelake.llm.queries import WORD_TOKENIZER, read_table, toxicity_chain
+from cvelake.session import build_session
+
+# Shorter than fifty words of prose, and longer than a stock phrase or a licence line.
+PASSAGE_BYTES = 200
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +35,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out all but the first copy of each long passage, and count `n_chars` anew. Emptied documents go."""
-    return suffix_dedup.drop_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return suffix_dedup.drop_repeats(docs, PASSAGE_BYTES, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    options = parser.parse_args(arguments)
+    packing.assemble_sequences(run(build_session(), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
