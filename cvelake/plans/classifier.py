@@ -20,9 +20,6 @@ from cvelake.operators.staging import stage, stage_table
 NO_PREDICTION = "Unknown"
 CLASSES_PER_BLOCK = 16
 
-# The two features that a title has besides its tokens, which never hold a `#`.
-_PRIOR, _LENGTH = "#prior", "#length"
-
 # Words too common in vulnerability titles to tell categories apart.
 STOP_WORDS = """
     the a an and or of to in for on with by via from at as is are be was were this that these those
@@ -87,24 +84,22 @@ def train(examples: DataFrame, key: str) -> DataFrame:
 def predict(titled: DataFrame, model: DataFrame, key: str) -> DataFrame:
     """Replace `title` with `predicted_category` and `log_score`; `key` must be unique in `titled`.
 
-    A class's score is linear in the title's features, so it is a join with the weights and a sum.
-    Classes are summed a block at a time, as columns, which keeps that join near one row per token.
+    A class's score is a base, from its prior and the number of tokens, plus a gain for each token that it
+    has seen. Classes are summed a block at a time, as columns, which keeps the join near one row per token.
     """
     carried = [name for name in titled.columns if name != "title"]
-    weights, names = side_by_side(
+    per_class = ("class_rank", "category", "log_prior", "-ln(class_tokens + vocabulary_size) AS unseen")
+    tokens, gains, classes = side_by_side(
         model.sparkSession,
-        lambda: stage_table(_weights(model)),
-        lambda: stage_table(model.selectExpr("class_rank", "category AS predicted_category").distinct()),
-    )
-    features = f"if(size(tokens) > 0, concat(tokens, array('{_PRIOR}', '{_LENGTH}')), NULL)"
-    occurrences = with_tokens(spread(titled, key)).selectExpr(
-        *carried, "size(tokens) AS length", f"explode_outer({features}) AS feature"
+        lambda: stage(with_tokens(spread(titled, key))),
+        lambda: stage_table(_gains(model)),
+        lambda: stage_table(model.selectExpr(*per_class).distinct()),
     )
-    weighted = salted_join(occurrences, weights, "feature", key, "left").selectExpr(
-        "*", f"if(feature = '{_LENGTH}', length, 1) AS times"
-    )
-    sums = ", ".join(f"sum(times * weight_{slot})" for slot in range(CLASSES_PER_BLOCK))
-    blocks = weighted.groupBy(*carried, "block").agg(*columns(scores=f"array({sums})"))
+    seen = salted_join(tokens.selectExpr(*carried, "explode(tokens) AS token"), gains, "token", key).drop("token")
+    sums = ", ".join(f"sum(weight_{slot})" for slot in range(CLASSES_PER_BLOCK))
+    terms = _bases(tokens, classes, carried).unionByName(seen)
+    blocks = terms.groupBy(*carried, "block").agg(*columns(scores=f"array({sums})"))
+    names = classes.selectExpr("class_rank", "category AS predicted_category")
     winners = salted_join(_winners(blocks, carried), names, "class_rank", key, "left")
     return winners.select(*carried, "predicted_category", "log_score").fillna(NO_PREDICTION, "predicted_category")
 
@@ -122,20 +117,28 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "try_divide(correct_rows, known_rows) AS accuracy")
 
 
-def _weights(model: DataFrame) -> DataFrame:
-    """One row per feature and block of classes, with a weight column for each class of the block.
+def _gains(model: DataFrame) -> DataFrame:
+    """Per token and block, how much likelier the token is in each class than one that the class hasn't seen."""
+    return _by_block(model.where("token IS NOT NULL"), ["token"], weight="ln(token_count + 1)")
 
-    Every token costs a class as much as an unseen one, and one that the class has seen gains some back.
-    """
-    gains = model.selectExpr("class_rank", "token AS feature", "ln(token_count + 1) AS weight").dropna()
-    classes = model.selectExpr("class_rank", "log_prior", "-ln(class_tokens + vocabulary_size) AS unseen").distinct()
-    weights = gains.union(classes.selectExpr("class_rank", f"stack(2, '{_PRIOR}', log_prior, '{_LENGTH}', unseen)"))
+
+def _bases(tokens: DataFrame, classes: DataFrame, carried: list[str]) -> DataFrame:
+    """Per title and block, each class's score if it had seen none of the tokens; null without tokens."""
+    blocks = _by_block(classes, [], prior="log_prior", unseen="unseen")
+    listed = with_total(tokens, "blocks", "collect_list(struct(*))", over=blocks)
+    rows = listed.selectExpr(*carried, "size(tokens) AS length", "inline_outer(if(size(tokens) > 0, blocks, NULL))")
+    weights = (f"prior_{slot} + length * unseen_{slot} AS weight_{slot}" for slot in range(CLASSES_PER_BLOCK))
+    return rows.selectExpr(*carried, "block", *weights)
+
+
+def _by_block(per_class: DataFrame, keys: list[str], **values: str) -> DataFrame:
+    """One row per key and block of classes, with a column of each value for each class of the block."""
     slots = {
-        f"weight_{slot}": f"max(weight) FILTER (WHERE (class_rank - 1) % {CLASSES_PER_BLOCK} = {slot})"
+        f"{name}_{slot}": f"max({value}) FILTER (WHERE (class_rank - 1) % {CLASSES_PER_BLOCK} = {slot})"
+        for name, value in values.items()
         for slot in range(CLASSES_PER_BLOCK)
     }
-    block = columns(block=f"(class_rank - 1) div {CLASSES_PER_BLOCK}")
-    return weights.groupBy("feature", *block).agg(*columns(**slots))
+    return per_class.groupBy(*keys, *columns(block=f"(class_rank - 1) div {CLASSES_PER_BLOCK}")).agg(*columns(**slots))
 
 
 def _winners(blocks: DataFrame, carried: list[str]) -> DataFrame:
