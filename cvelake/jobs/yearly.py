@@ -48,6 +48,12 @@ def published_between(
     return rows
 
 
+def gold_between(warehouse: Warehouse, start: datetime | None = None, end: datetime | None = None) -> Gold:
+    """Gold with only the CVEs of a date range and their ratings, for any report to run on."""
+    ranged = partial(published_between, warehouse, start=start, end=end)
+    return Gold(lambda spec: spec.conform(ranged(spec)) if spec in BY_YEAR else warehouse.stored(spec))
+
+
 def count_since(warehouse: Warehouse, start: datetime) -> DataFrame:
     """Per copy and year, the `recent_rows` published from `start` on."""
     recent = _stacked({spec: published_between(warehouse, spec, start) for spec in BY_YEAR})

@@ -8,7 +8,7 @@ from cvelake.errors import NoDataError, SchemaError
 from cvelake.jobs.gold import add_to_gold, append_facts, extend_products, extend_sources, load_gold
 from cvelake.jobs.publish import publish_catalog, publish_views, read_view
 from cvelake.jobs.refresh import refresh
-from cvelake.jobs.yearly import published_between, store_by_year
+from cvelake.jobs.yearly import gold_between, store_by_year
 from cvelake.plans import audit
 from cvelake.plans.gold import Gold
 from cvelake.queries.expected import expected_sql, with_shared_relations
@@ -144,7 +144,7 @@ def test_a_date_range_reads_only_the_folders_of_its_years(spark, odd_snapshot, w
     in_range = snapshot.read(DIM_CVE).where(f"published_date >= '{start}' AND published_date < '{end}'")
     expected = snapshot.read(FACTS).join(in_range, "cve_id", "left_semi")
     assert expected.count()
-    assert_same_rows(published_between(warehouse, FACTS, start, end).select(*FACTS.types), expected)
+    assert_same_rows(gold_between(warehouse, start, end).facts, expected)
 
 
 def test_a_published_catalog_opens_by_name_elsewhere_and_survives_a_refresh(spark, odd_snapshot, warehouse, tmp_path):
