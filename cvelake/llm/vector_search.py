@@ -8,7 +8,6 @@ A pair is scored exactly only if every ceiling, from coarse to fine, reaches the
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from math import ceil, isqrt
 
 import numpy as np
@@ -29,6 +28,7 @@ _CANDIDATES_PER_STEP = 1024
 _COMPONENTS_PER_PRODUCT = 1 << 16
 # Covers the rounding of the bounds, relative to the product of the two vectors' lengths.
 _SLACK = 1e-9
+_LARGEST_SCORE = 2.0**63 * (1 - _SLACK)
 _HITS = "query_id long, vec_id long, score long"
 
 
@@ -54,12 +54,11 @@ def top_inner_products(
     ranked one after the other, and queries with the same id share one ranking.
 
     Both sides are hashed into blocks of bounded size, and each pair of blocks meets in one group.
-    It raises OverflowError if the components are so large that a score might not fit 64 bits.
+    The job fails with an OverflowError, rather than rank wrongly, if a score doesn't fit 64 bits.
     """
-    asked, offered = _Extent.of(queries), _Extent.of(candidates)
+    extent = ("count(*) AS rows", "nvl(max(size(vector)), 0) AS width")
+    asked, offered = queries.selectExpr(*extent).first(), candidates.selectExpr(*extent).first()
     width = max(asked.width, offered.width, 1)
-    if asked.length * offered.length >= 2.0**63 * (1 - _SLACK):
-        raise OverflowError("the inner products of these vectors may not fit 64-bit integers")
     rows_per_block, tasks = max(block_components // width, 1), shuffle_partitions(candidates)
     query_blocks = max(ceil(asked.rows / rows_per_block), 1)
     candidate_blocks = max(ceil(offered.rows / rows_per_block), min(isqrt(offered.rows // k), tasks) // query_blocks, 1)
@@ -74,20 +73,6 @@ def top_inner_products(
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-@dataclass(frozen=True)
-class _Extent:
-    """The number of vectors, their most components and their greatest Euclidean length."""
-
-    rows: int
-    width: int
-    length: float
-
-    @staticmethod
-    def of(vectors: DataFrame) -> "_Extent":
-        length = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
-        return _Extent(*vectors.selectExpr("count(*)", "nvl(max(size(vector)), 0)", f"nvl(max({length}), 0)").first())
-
-
 def _in_blocks(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int, tasks: int):
     """Each vector in one of its own side's blocks, repeated for every block of the other side."""
     placed = vectors.selectExpr(
@@ -165,6 +150,10 @@ def _survivors(
 
 
 def _exact_scores(queries: _Block, candidates: _Block, asking: np.ndarray, offered: np.ndarray) -> np.ndarray:
+    is_huge = queries.lengths[asking] * candidates.lengths[offered] >= _LARGEST_SCORE
+    for query, candidate in zip(asking[is_huge], offered[is_huge]):
+        if abs(queries.vectors[query].astype(object) @ candidates.vectors[candidate].astype(object)) >= 1 << 63:
+            raise OverflowError(f"the score of {queries.ids[query]} and {candidates.ids[candidate]} exceeds 64 bits")
     scores, step = np.empty(len(asking), np.int64), max(_COMPONENTS_PER_PRODUCT // queries.vectors.shape[1], 1)
     for start in range(0, len(asking), step):
         some = slice(start, start + step)

@@ -4,6 +4,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 
 from cvelake.llm import queries, vector_search
 from cvelake.llm.vector_search import quantize, top_inner_products
@@ -43,8 +44,9 @@ def test_fewer_candidates_than_wanted(spark):
     assert search(embeddings(spark, [])) == []
 
 
-def test_scores_that_could_overflow_are_refused(spark):
-    with pytest.raises(OverflowError):
+def test_scores_are_exact_up_to_64_bits_and_refused_beyond(spark):
+    assert search(embeddings(spark, [(0, [2.0**40, 1.0]), (1, [64.0, 1 / 256])])) == [(0, 1, 1, 2**62 + 256)]
+    with pytest.raises(PythonException, match="OverflowError"):
         search(embeddings(spark, [(0, [1e9]), (1, [1e9])]))
 
 
