@@ -19,8 +19,8 @@ PASSAGE_BYTES = 200
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a chain fitted on the `labels` table calls toxic. Without labels, or words, a document stays."""
-    return toxicity.drop_toxic(docs, toxicity_chain(docs, sf_dir))
+    """Drop what a chain fitted on the labelled `documents` calls toxic. Without labels or words, a row stays."""
+    return toxicity.drop_toxic(docs, toxicity_chain(read_table(spark, sf_dir, "documents"), sf_dir))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
