@@ -4,7 +4,6 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cvelake.functions.sql import columns, let, literal, literals, named
 from cvelake.functions.text import words
