@@ -79,7 +79,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     Each response, revisit or resource record is a capture, however often its id occurs. A request or
     metadata record belongs to the captures that it names or that name it, and metadata also to those
-    of the requests that it names. One that belongs to none is a row with a null `response`.
+    of the requests that it names. One that belongs to none is a row whose `response` has only
+    null fields. Payloads are shuffled only for a reader that selects them.
     """
     records = settle(records.select(*RECORD_SCHEMA.names))
     records = records.withColumn("record_id", F.expr("nvl(record_id, concat(file, '#', offset))"))
@@ -105,7 +106,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
             *named(
                 target_uri="nvl(target_uri, companion_uri)",
                 date="try_cast(nvl(date, companion_date) AS timestamp_ntz)",
-                response=f"if(record_type IS NULL, NULL, struct({_RESPONSE}))",
+                response=f"struct({_RESPONSE})",
                 requests="nvl(requests, array())",
                 metadata="nvl(metadata, array())",
             ),

@@ -72,7 +72,7 @@ def test_transactions_are_joined_across_files_in_either_direction(spark, tmp_pat
     records = read_records(spark, str(tmp_path))
     captures = {row.capture_id: row for row in assemble_captures(records).collect()}
     assert {
-        name: (row.response and row.response.record_type, [part.record_id for part in row.requests + row.metadata])
+        name: (row.response.record_type, [part.record_id for part in row.requests + row.metadata])
         for name, row in captures.items()
     } == {
         "<r1>": ("response", ["<q1>", "<m1>", "<m2>"]),
