@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from cvelake.defaults import utc_now
 from cvelake.functions.sql import literal, named
 from cvelake.jobs.runs import LOGGED_FAILURES, Outcome, log, report
-from cvelake.operators.keys import first_per_key, unknown_rows
+from cvelake.operators.keys import first_unknown_rows
 from cvelake.operators.parallel import side_by_side
 from cvelake.operators.projection import with_columns
 from cvelake.operators.staging import stage_table
@@ -33,8 +33,7 @@ def load_records(
     warehouse.check(BRONZE)
     table = warehouse[BRONZE]
     keyed = with_clean_ids(with_record_fields(records))
-    firsts = first_per_key(keyed.where("cve_id IS NOT NULL"), ["cve_id"], order)
-    fresh = normalise(unknown_rows(firsts, table.read(), ["cve_id"]))
+    fresh = normalise(first_unknown_rows(keyed.where("cve_id IS NOT NULL"), table.read(), "cve_id", order))
     stamped = with_columns(fresh, loaded_at=literal(run_time or utc_now()), loaded_by=literal(job))
     written, (received, with_id) = side_by_side(
         warehouse.spark,

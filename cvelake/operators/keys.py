@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from cvelake.functions.sql import columns
 from cvelake.operators.sizing import is_small
+from cvelake.operators.skew import salted_join
+from cvelake.operators.staging import stage_table
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -27,6 +29,16 @@ def unknown_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(known_keys(stored, rows, keys), list(keys), "left_anti")
 
 
+def first_unknown_rows(rows: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """`first_per_key` among the `unknown_rows`, for wide rows.
+
+    The winners are picked on the key and the order alone, so only they and their copies are sorted whole.
+    """
+    place = f"struct({', '.join(order)})"
+    winners = stage_table(unknown_rows(rows.groupBy(key).agg(*columns(_first=f"min({place})")), stored, [key]))
+    return first_per_key(salted_join(rows, winners, key, place).where(f"{place} = _first").drop("_first"), [key], order)
+
+
 def known_keys(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of `stored` for an anti join with `rows`.
 
