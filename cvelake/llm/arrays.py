@@ -54,10 +54,12 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 
 
 def slices_by_bytes(texts: pa.Array, size: int) -> Iterator[slice]:
-    """Consecutive runs of whole rows with about `size` bytes each."""
+    """Consecutive runs of whole rows with about `size` bytes each. Memory freed on one is handed back."""
     starts = flat_bytes(texts)[1][:-1]
     firsts = np.unique(starts // size, return_index=True)[1]
-    return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
+    for first, end in pairwise([*firsts.tolist(), len(texts)]):
+        yield slice(first, end)
+        pa.default_memory_pool().release_unused()
 
 
 def crc32_of_lists(lists: pa.Array) -> pa.Array:

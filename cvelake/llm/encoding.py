@@ -30,9 +30,9 @@ from cvelake.llm.arrays import (
     row_sums,
 )
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 # A Python worker remembers the ids of words until they take this much memory.
-MEMO_BYTES = 96 << 20
+MEMO_BYTES = 48 << 20
 
 Encode = Callable[[list[str]], pa.ListArray]
 
@@ -98,6 +98,7 @@ class BatchEncoder:
             coded = pc.dictionary_encode(as_strings(data[start:end], cuts))
             encoded, rows = self._look_up(coded.dictionary)
             yield encoded, rows[coded.indices.to_numpy()], np.searchsorted(cuts, inside)
+            pa.default_memory_pool().release_unused()
 
     def _batch_ends(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[int]:
         """Each batch runs on from its full size to the next safe boundary or end of a text."""

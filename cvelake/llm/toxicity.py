@@ -25,7 +25,7 @@ from cvelake.llm.words import split_words
 # Besides a word itself, its first letters count, so that inflected and compound forms share evidence.
 STEM_LENGTHS = (4, 6)
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
