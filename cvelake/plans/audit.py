@@ -96,25 +96,24 @@ def integrity(gold: Gold) -> DataFrame:
             unknown_version=("facts", f"if({in_family('cvss_version', *FAMILIES)}, 0, facts)"),
             repeated_fact=("facts", "facts - 1"),
         ),
-        _rules(
+        _references(
             mentions("cve_id", cves=gold.cves, facts=gold.facts, links=gold.bridge),
-            fact_without_cve=_lacking("facts", "cves"),
-            link_without_cve=_lacking("links", "cves"),
-            cve_without_fact=_lacking("cves", "facts"),
-            cve_without_product=_lacking("cves", "links"),
+            fact_without_cve=("facts", "cves"),
+            link_without_cve=("links", "cves"),
+            cve_without_fact=("cves", "facts"),
+            cve_without_product=("cves", "links"),
         ),
-        _rules(
-            mentions("source_id", sources=gold.sources, facts=gold.facts),
-            fact_without_source=_lacking("facts", "sources"),
+        _references(
+            mentions("source_id", sources=gold.sources, facts=gold.facts), fact_without_source=("facts", "sources")
         ),
-        _rules(
+        _references(
             mentions("product_id", products=gold.products, links=gold.bridge),
-            link_without_product=_lacking("links", "products"),
-            unused_product=_lacking("products", "links"),
+            link_without_product=("links", "products"),
+            unused_product=("products", "links"),
         ),
-        _rules(
+        _references(
             mentions("vendor_id", vendors=gold.vendors, products=gold.products),
-            product_without_vendor=_lacking("products", "vendors"),
+            product_without_vendor=("products", "vendors"),
         ),
     ]
     return reduce(DataFrame.union, results)
@@ -126,17 +125,20 @@ def all_rules(gold: Gold) -> DataFrame:
 
 
 def key_constraints(gold: Gold) -> DataFrame:
-    """Checked and failing rows for each unique key, required column and length limit of gold."""
+    """Checked and failing rows for each unique key, required column and length limit of gold.
+
+    A key with a null in it fails as missing, not as repeated.
+    """
     results = []
     for spec, (unique_keys, filled, lengths) in KEY_CONSTRAINTS.items():
         table = gold.read(spec)
         row_rules = {f"null_{name}": ("1", f"int({name} IS NULL)") for name in filled} | {
             f"long_{name}": ("1", f"int(length({name}) > {limit})") for name, limit in lengths.items()
         }
-        checks = [_rules(table, **row_rules)] + [
-            _rules(table.groupBy(*key).count(), **{f"repeated_{'_'.join(key)}": ("count", "count - 1")})
-            for key in unique_keys
-        ]
+        checks = [_rules(table, **row_rules)]
+        for key in unique_keys:
+            repeats = f"if({' IS NULL OR '.join(key)} IS NULL, 0, count - 1)"
+            checks.append(_rules(table.groupBy(*key).count(), **{f"repeated_{'_'.join(key)}": ("count", repeats)}))
         results += [check.selectExpr(f"'{spec.name}' AS table_name", "*") for check in checks]
     return reduce(DataFrame.union, results)
 
@@ -183,8 +185,11 @@ def mentions(key: str, **tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, tagged).groupBy(key).agg(*columns(**counts))
 
 
-def _lacking(table: str, partner: str) -> tuple[str, str]:
-    return table, f"if({partner} = 0, {table}, 0)"
+def _references(counts: DataFrame, **rules: tuple[str, str]) -> DataFrame:
+    """Rules over `mentions`: a table's rows fail if their key is null or its partner lacks it."""
+    key = counts.columns[0]
+    lacking = {rule: (own, f"if({other} = 0 OR {key} IS NULL, {own}, 0)") for rule, (own, other) in rules.items()}
+    return _rules(counts, **lacking)
 
 
 def _rules(frame: DataFrame, **rules: tuple[str, str]) -> DataFrame:

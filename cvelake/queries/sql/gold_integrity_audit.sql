@@ -1,5 +1,5 @@
 SELECT 'fact_without_cve' AS rule_name, count(*) AS checked_rows,
-    count(*) FILTER (cve_id NOT IN (SELECT cve_id FROM dim_cve)) AS failing_rows FROM cvss_facts
+    count(*) FILTER ((cve_id IN (SELECT cve_id FROM dim_cve)) IS NOT TRUE) AS failing_rows FROM cvss_facts
 UNION ALL SELECT 'fact_without_source', count(*),
     count(*) FILTER ((source_id IN (SELECT source_id FROM dim_cvss_source)) IS NOT TRUE) FROM cvss_facts
 UNION ALL SELECT 'score_range', count(*), count(*) FILTER (cvss_score NOT BETWEEN 0 AND 10) FROM cvss_facts
