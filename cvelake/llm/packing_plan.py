@@ -17,7 +17,7 @@ import numpy as np
 # The share of the capacity up to which a piece is small, and the number of groups for the large ones.
 # A low share lets the program combine more pieces, and a high one leaves more to fill its gaps.
 Groupings = Sequence[tuple[float, int]]
-GROUPINGS = ((1 / 5, 64), (1 / 4, 128), (1 / 3, 256))
+GROUPINGS = ((1 / 5, 64), (1 / 4, 128), (1 / 3, 512))
 
 # The simplex stops this many sequences above its proven optimum, or after this many rounds of pricing.
 # Each of its steps is a valid packing, so stopping early loses no piece.
