@@ -2,18 +2,24 @@
 
 1. Equal texts are reduced to one, which takes part for all its copies.
 2. An LSH forest shows which texts share a trie node at the depth that the target recall asks for.
-3. Those texts are gathered in *cells* of bounded size, near copies mostly in the same one. Two cells
-   with a node in common form a *tile*, and a pair of texts lies in at most one tile.
-4. Each tile searches its texts' tries from the leaves up and verifies the pairs that meet on their
+3. A text with too many shingles that no other has can't reach the threshold. That exact test takes
+   out the crowds which share nothing but boilerplate.
+4. The others are gathered in *cells* of bounded size, near copies mostly in the same one. A *tile* is
+   a host cell with a bounded batch of the smaller cells that share a node with it, and a pair of
+   texts lies in at most one tile.
+5. Each tile searches its texts' tries from the leaves up and verifies the pairs that meet on their
    real shingles. It reports a count and one edge per text, so no step lists the pairs of a group.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cvelake.functions.sql import columns
@@ -23,7 +29,7 @@ from cvelake.llm.lsh_forest import DIGIT_BYTES, Forest
 from cvelake.llm.words import row_codes, split_words, windows
 from cvelake.operators.components import connected_components, lowest_connected
 
-_SIGNING_BYTES = 4 << 20
+_SIGNING_BYTES = 2 << 20
 _SHINGLES_PER_PRODUCT = 8192
 _TILE_RESULT = "doc_id long, text_key binary, n_links long, root long"
 
@@ -36,9 +42,14 @@ class Similarity:
     shingle_words: int = 5
     target_recall: float = 0.99999
     forest: Forest = Forest()
-    cell_texts: int = 256
+    cell_texts: int = 512
     cell_shingles: int = 400_000
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction, so that a pair right on it is never lost to rounding."""
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
+
     @property
     def shortest_prefix(self) -> int:
         return self.forest.shortest_prefix(self.threshold, self.target_recall)
@@ -63,13 +74,14 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
         .agg(*columns(doc_id="min(doc_id)", copies="count(*)", shingles="first(shingles)", labels="first(labels)"))
     )
     leaves = _leaves_of_shared_nodes(texts, similarity)
-    cells = _cells(leaves, texts, similarity)
-    members = rows.join(texts.join(cells, "doc_id"), ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
+    matched = texts.join(leaves, "doc_id", "left_semi")
+    members = settle(rows.join(matched, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]))
+    cells = _cells(leaves, _linkable(members, similarity), similarity)
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile.combine_chunks().to_batches()[0], similarity)
 
-    tiles = settle(members).join(_tiles_by_cell(leaves, cells), "cell").groupBy("left_cell", "right_cell")
+    tiles = members.join(cells, "doc_id").join(_tiles_by_cell(leaves, cells), "cell").groupBy("host", "batch")
     verified = settle(tiles.applyInArrow(verify, _TILE_RESULT))
     links = verified.groupBy("text_key").agg(*columns(to_others="sum(n_links)"))
     roots = connected_components(verified, "doc_id", "root").withColumnRenamed("node", "doc_id")
@@ -113,32 +125,60 @@ def _leaves_of_shared_nodes(texts: DataFrame, similarity: Similarity) -> DataFra
     return settle(leaves.join(settle(shared.drop("size")), "node"))
 
 
-def _cells(leaves: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Texts follow the lowest id that they share a node with, and too many followers are hashed apart."""
-    leaders = leaves.groupBy("doc_id").agg(*columns(leader="min(lowest)"))
-    followers = settle(leaders.join(texts.groupBy("doc_id").agg(*columns(shingles="sum(shingles)")), "doc_id"))
-    parts = f"ceil(greatest(count(*) / {similarity.cell_texts}, sum(shingles) / {similarity.cell_shingles}))"
-    crowded = settle(followers.groupBy("leader").agg(*columns(parts=parts)).where("parts > 1"))
-    cell = "xxhash64(leader, pmod(xxhash64(doc_id), nvl(parts, 1))) AS cell"
-    return settle(followers.join(crowded, "leader", "left").selectExpr("doc_id", cell))
+def _linkable(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """`doc_id` and its number of `shingles`, unless too few of them occur in any other text."""
+    listed = members.select("text", F.xxhash64("text_key").alias("holder"))
+    holders = listed.mapInArrow(partial(_shingle_holders, similarity=similarity), "shingle long, holder long")
+    sole = holders.groupBy("shingle").agg(*columns(holder="if(count(*) = 1, min(holder), NULL)")).dropna()
+    own = sole.groupBy("holder").agg(*columns(unshared="count(*)"))
+    counted = members.withColumn("holder", F.xxhash64("text_key")).join(own, "holder", "left")
+    least, of = similarity.ratio
+    linkable = counted.where(f"{of} * (shingles - nvl(unshared, 0)) >= {least} * shingles")
+    return linkable.groupBy("doc_id").agg(*columns(shingles="sum(shingles)"))
+
+
+def _shingle_holders(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """Each distinct shingle of some texts, with its holder, or null if it has several."""
+    for batch in batches:
+        for rows in slices_by_bytes(batch["text"], _SIGNING_BYTES):
+            hashes, offsets = similarity.forest.shingles(batch["text"][rows], similarity.shingle_words)
+            uses = pa.table({"shingle": hashes.view(np.int64), "by": batch["holder"][rows].take(owners_of(offsets))})
+            found = uses.group_by("shingle", use_threads=False).aggregate([("by", "min"), ("by", "max")])
+            holder = pc.if_else(pc.equal(found["by_min"], found["by_max"]), found["by_min"], None)
+            yield from pa.table({"shingle": found["shingle"], "holder": holder}).to_batches()
+
+
+def _cells(leaves: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
+    """`doc_id`, `cell` and the cell's `load`, at most 1.
+
+    Texts follow the lowest id that they share a node with, and too many followers are hashed apart.
+    """
+    followers = settle(leaves.groupBy("doc_id").agg(*columns(leader="min(lowest)")).join(sizes, "doc_id"))
+    total = f"greatest(count(*) / {similarity.cell_texts}, sum(shingles) / {similarity.cell_shingles})"
+    placed = followers.join(settle(followers.groupBy("leader").agg(*columns(total=total))), "leader")
+    cell = "xxhash64(leader, pmod(xxhash64(doc_id), ceil(total))) AS cell"
+    return settle(placed.selectExpr("doc_id", cell, "total / ceil(total) AS load"))
 
 
 def _tiles_by_cell(leaves: DataFrame, cells: DataFrame) -> DataFrame:
-    """Each tile under each of its one or two cells."""
-    reached = settle(leaves.join(cells, "doc_id").select("node", "cell").distinct())
-    left, right = reached.toDF("node", "left_cell"), reached.toDF("node", "right_cell")
-    tiles = left.join(right, "node").where("left_cell <= right_cell").select("left_cell", "right_cell").distinct()
-    return tiles.selectExpr("*", "explode(array_distinct(array(left_cell, right_cell))) AS cell")
+    """Each tile, named by `host` and `batch`, under each of its cells. A host is once its own guest."""
+    reached = settle(leaves.join(cells, "doc_id").select("node", "cell", "load").distinct())
+    visits = reached.join(reached.toDF("node", "host", "host_load"), "node")
+    guests = visits.where("load < host_load OR load = host_load AND cell <= host").select("host", "cell", "load")
+    before = F.sum("load").over(Window.partitionBy("host").orderBy("cell")) - F.col("load")
+    seated = guests.distinct().select("host", F.floor(before).alias("batch"), F.col("cell").alias("guest"))
+    present = seated.selectExpr("*", "explode(array(host, guest)) AS cell")
+    return present.groupBy("host", "batch", "cell").agg(*columns(is_guest="any(cell = guest)"))
 
 
 def _verify_tile(tile: pa.RecordBatch, similarity: Similarity) -> pa.Table:
     """Each text's number of links within the tile, and the smallest id that they connect it to."""
     tile = tile.sort_by("doc_id")
     ids, cells, copies = (tile[name].to_numpy() for name in ("doc_id", "cell", "copies"))
-    left, right = (np.flatnonzero(cells == tile[side][0].as_py()) for side in ("left_cell", "right_cell"))
+    left, right = np.flatnonzero(cells == tile["host"].to_numpy()), np.flatnonzero(tile["is_guest"])
     owners, shingles = _shingle_sets(tile["text"], similarity.shingle_words)
     sizes = np.bincount(owners, minlength=len(ids))
-    least, of = Fraction(str(similarity.threshold)).limit_denominator().as_integer_ratio()
+    least, of = similarity.ratio
 
     left_sizes, right_sizes = sizes[left, None], sizes[right]
     wanted = of * np.minimum(left_sizes, right_sizes) >= least * np.maximum(left_sizes, right_sizes)

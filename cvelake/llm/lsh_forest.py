@@ -34,15 +34,19 @@ class Forest:
                 return digits
         raise ValueError(f"{self.trees} trees can't reach a recall of {target_recall} at a similarity of {similarity}")
 
-    def sign(self, texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's labels, tree after tree in a row of bytes, and its number of shingles, repeats included."""
+    def shingles(self, texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """A 64-bit hash of every shingle, and the offsets of each text's hashes."""
         words = split_words(texts)
         rows, offsets = windows(words, shingle_words, pad_short=True)
         spellings = [*words.spellings.cast(pa.large_binary()).to_pylist(), b""]
         word_hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        factors = self._odd_numbers(shingle_words + self.trees * self.depth)
-        shingles = ((word_hashes[rows] @ factors[:shingle_words]) >> np.uint64(32)).astype(np.uint32)
-        lowest = _min_hashes(shingles, offsets, factors[shingle_words:].astype(np.uint32))
+        return word_hashes[rows] @ self._odd_numbers("word", shingle_words), offsets
+
+    def sign(self, texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's labels, tree after tree in a row of bytes, and its number of shingles, repeats included."""
+        hashes, offsets = self.shingles(texts, shingle_words)
+        factors = self._odd_numbers("digit", self.trees * self.depth)
+        lowest = _min_hashes((hashes >> np.uint64(32)).astype(np.uint32), offsets, factors.astype(np.uint32))
         return np.ascontiguousarray(lowest.T, "<u2").view(np.uint8), np.diff(offsets)
 
     def matching_pairs(
@@ -67,8 +71,9 @@ class Forest:
             unmet[np.ix_(rows, columns)] &= (nodes[:, left[rows], None] != nodes[:, None, right[columns]]).all(axis=0)
         return wanted & ~unmet
 
-    def _odd_numbers(self, count: int) -> np.ndarray:
-        return np.array([xxh3_64_intdigest(index.to_bytes(4), self.seed) | 1 for index in range(count)], np.uint64)
+    def _odd_numbers(self, use: str, count: int) -> np.ndarray:
+        names = (f"{use} {index}".encode() for index in range(count))
+        return np.array([xxh3_64_intdigest(name, self.seed) | 1 for name in names], np.uint64)
 
 
 def _min_hashes(values: np.ndarray, offsets: np.ndarray, factors: np.ndarray) -> np.ndarray:
