@@ -2,9 +2,10 @@
 
 1. Equal texts are reduced to one, which takes part for all its copies.
 2. An LSH forest shows which texts share a trie node at the depth that the target recall asks for.
-3. A text with too many shingles that no other has can't reach the threshold. That exact test takes
-   out the crowds which share nothing but boilerplate.
-4. The others are gathered in *cells* of bounded size, near copies mostly in the same one. A *tile* is
+3. Shingles that only one of them has can only lower a similarity. A text with too many is out, like
+   the crowds that share nothing but boilerplate. Texts that differ only in such shingles, like the
+   fillings of a template, have one *shape*, and again one takes part for all. Both steps are exact.
+4. The shapes are gathered in *cells* of bounded size, near copies mostly in the same one. A *tile* is
    a host cell with a bounded batch of the smaller cells that share a node with it, and a pair of
    texts lies in at most one tile.
 5. Each tile searches its texts' tries from the leaves up and verifies the pairs that meet on their
@@ -75,19 +76,10 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     )
     leaves = _leaves_of_shared_nodes(texts, similarity)
     matched = texts.join(leaves, "doc_id", "left_semi")
-    members = settle(rows.join(matched, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]))
-    cells = _cells(leaves, _linkable(members, similarity), similarity)
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile.combine_chunks().to_batches()[0], similarity)
-
-    tiles = members.join(cells, "doc_id").join(_tiles_by_cell(leaves, cells), "cell").groupBy("host", "batch")
-    verified = settle(tiles.applyInArrow(verify, _TILE_RESULT))
-    links = verified.groupBy("text_key").agg(*columns(to_others="sum(n_links)"))
-    roots = connected_components(verified, "doc_id", "root").withColumnRenamed("node", "doc_id")
-    described = texts.join(links, "text_key", "left").join(roots, "doc_id", "left")
-    linked = described.where("copies > 1 OR to_others > 0 OR root IS NOT NULL").selectExpr(
-        "text_key", "doc_id AS first", "nvl(root, doc_id) AS root", "copies - 1 + nvl(to_others, 0) AS links"
+    members = rows.join(matched, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
+    links = _links_between_texts(settle(members.withColumn("set", _shingle_set(similarity))), leaves, similarity)
+    linked = texts.join(links, "text_key", "left").where("copies > 1 OR links > 0").selectExpr(
+        "text_key", "doc_id AS first", "nvl(root, doc_id) AS root", "copies - 1 + nvl(links, 0) AS links"
     )
     return signed.join(settle(linked), "text_key", "left").selectExpr(
         "doc_id",
@@ -98,9 +90,15 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that have the smallest id of their class, or no id, with all their columns."""
-    later = settle(jaccard_join(documents, similarity).where("doc_id != class_id").select("doc_id"))
-    return documents.join(later, documents["doc_id"] == later["doc_id"], "left_anti")
+    """The rows that have the smallest id of their class, or no id, with all their columns.
+
+    Of rows that are equal in id and text, one stays.
+    """
+    verdicts = columns(stays="any(doc_id = class_id)", rows="count(*)")
+    ids = jaccard_join(documents, similarity).groupBy("doc_id").agg(*verdicts)
+    listed = settle(ids.where("NOT stays OR rows > 1"))
+    repeated = documents.join(listed.where("stays"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return documents.join(listed, "doc_id", "left_anti").unionByName(repeated).to(documents.schema)
 
 
 def _signature(similarity: Similarity) -> Column:
@@ -125,16 +123,61 @@ def _leaves_of_shared_nodes(texts: DataFrame, similarity: Similarity) -> DataFra
     return settle(leaves.join(settle(shared.drop("size")), "node"))
 
 
-def _linkable(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """`doc_id` and its number of `shingles`, unless too few of them occur in any other text."""
-    listed = members.select("text", F.xxhash64("text_key").alias("holder"))
-    holders = listed.mapInArrow(partial(_shingle_holders, similarity=similarity), "shingle long, holder long")
+def _links_between_texts(members: DataFrame, leaves: DataFrame, similarity: Similarity) -> DataFrame:
+    """`text_key`, its `links` to rows with another text and the `root` of its class, for the texts that have any."""
+    shaped = settle(_shapes(members, similarity))
+    firsts = shaped.groupBy("shape").agg(*columns(first="min(struct(doc_id, text_key, shingles))", rows="sum(copies)"))
+    shapes = settle(firsts.select("shape", "first.*", "rows"))
+    stand_ins = members.select("text_key", "text", "labels").join(shapes.drop("shape"), "text_key")
+    cells = _cells(leaves, shapes.groupBy("doc_id").agg(*columns(shingles="sum(shingles)")), similarity)
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verify_tile(tile.combine_chunks().to_batches()[0], similarity)
+
+    tiles = stand_ins.join(cells, "doc_id").join(_tiles_by_cell(leaves, cells), "cell").groupBy("host", "batch")
+    verified = settle(tiles.applyInArrow(verify, _TILE_RESULT))
+    outward = verified.groupBy("text_key").agg(*columns(outward="sum(n_links)"))
+    roots = connected_components(verified, "doc_id", "root").withColumnRenamed("node", "doc_id")
+    outcomes = shapes.join(outward, "text_key", "left").join(roots, "doc_id", "left")
+    least, of = similarity.ratio
+    inward = f"if({of} * (shape.size - shape.unshared) >= {least} * (shape.size + shape.unshared), rows - copies, 0)"
+    return (
+        shaped.join(outcomes.selectExpr("shape", "rows", "outward", "nvl(root, doc_id) AS root"), "shape")
+        .selectExpr("text_key", "root", f"{inward} + nvl(outward, 0) AS links")
+        .where("links > 0")
+    )
+
+
+def _shapes(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that could have a link, each with its `shape`.
+
+    That is its number of distinct shingles, how many of them no other text has, and a digest of the rest.
+    """
+    keyed = members.withColumn("holder", F.xxhash64("text_key"))
+    find_holders = partial(_shingle_holders, similarity=similarity)
+    holders = keyed.select("text", "holder").mapInArrow(find_holders, "shingle long, holder long")
     sole = holders.groupBy("shingle").agg(*columns(holder="if(count(*) = 1, min(holder), NULL)")).dropna()
-    own = sole.groupBy("holder").agg(*columns(unshared="count(*)"))
-    counted = members.withColumn("holder", F.xxhash64("text_key")).join(own, "holder", "left")
+    own = sole.groupBy("holder").agg(*columns(unshared="count(*)", own_digest="bit_xor(shingle)"))
+    shape = "struct(set.size, nvl(unshared, 0) AS unshared, set.digest ^ nvl(own_digest, 0) AS shared) AS shape"
+    shaped = keyed.join(own, "holder", "left").selectExpr("text_key", "doc_id", "copies", "shingles", shape)
     least, of = similarity.ratio
-    linkable = counted.where(f"{of} * (shingles - nvl(unshared, 0)) >= {least} * shingles")
-    return linkable.groupBy("doc_id").agg(*columns(shingles="sum(shingles)"))
+    return shaped.where(f"{of} * (shape.size - shape.unshared) >= {least} * shape.size")
+
+
+def _shingle_set(similarity: Similarity) -> Column:
+    """The number of a text's distinct shingles, and the XOR of their hashes."""
+
+    def summarise(texts: pa.Array) -> pa.StructArray:
+        hashes, offsets = similarity.forest.shingles(texts, similarity.shingle_words)
+        sets = [np.unique(own) for own in np.split(hashes.view(np.int64), offsets[1:-1])]
+        fields = [len(own) for own in sets], [np.bitwise_xor.reduce(own) for own in sets]
+        return pa.StructArray.from_arrays(fields, ["size", "digest"])
+
+    @F.arrow_udf("struct<size long, digest long>")
+    def summarise_all(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([summarise(texts[rows]) for rows in slices_by_bytes(texts, _SIGNING_BYTES)])
+
+    return summarise_all("text")
 
 
 def _shingle_holders(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -174,7 +217,7 @@ def _tiles_by_cell(leaves: DataFrame, cells: DataFrame) -> DataFrame:
 def _verify_tile(tile: pa.RecordBatch, similarity: Similarity) -> pa.Table:
     """Each text's number of links within the tile, and the smallest id that they connect it to."""
     tile = tile.sort_by("doc_id")
-    ids, cells, copies = (tile[name].to_numpy() for name in ("doc_id", "cell", "copies"))
+    ids, cells, rows = (tile[name].to_numpy() for name in ("doc_id", "cell", "rows"))
     left, right = np.flatnonzero(cells == tile["host"].to_numpy()), np.flatnonzero(tile["is_guest"])
     owners, shingles = _shingle_sets(tile["text"], similarity.shingle_words)
     sizes = np.bincount(owners, minlength=len(ids))
@@ -191,8 +234,8 @@ def _verify_tile(tile: pa.RecordBatch, similarity: Similarity) -> pa.Table:
     linked &= of * shared >= least * (sizes[left, None] + sizes[right] - shared)
 
     n_links = np.zeros(len(ids), np.int64)
-    n_links[left] += linked @ copies[right]
-    n_links[right] += copies[left] @ linked
+    n_links[left] += linked @ rows[right]
+    n_links[right] += rows[left] @ linked
     from_left, to_right = np.nonzero(linked)
     roots = ids[lowest_connected(len(ids), left[from_left], right[to_right])]
     found = pa.table({"doc_id": ids, "text_key": tile["text_key"], "n_links": n_links, "root": roots})

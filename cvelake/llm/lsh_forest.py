@@ -40,7 +40,8 @@ class Forest:
         rows, offsets = windows(words, shingle_words, pad_short=True)
         spellings = [*words.spellings.cast(pa.large_binary()).to_pylist(), b""]
         word_hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        return word_hashes[rows] @ self._odd_numbers("word", shingle_words), offsets
+        sums = word_hashes[rows] @ self._odd_numbers("word", shingle_words)
+        return (sums ^ sums >> np.uint64(32)) * self._odd_numbers("mix", 1), offsets
 
     def sign(self, texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
         """Each text's labels, tree after tree in a row of bytes, and its number of shingles, repeats included."""

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cvelake.llm import jaccard_join as jaccard
 from cvelake.llm import queries
 from cvelake.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
 from cvelake.llm.lsh_forest import Forest
@@ -43,11 +44,20 @@ def test_links_and_classes_match_brute_force_also_across_cells(spark, similarity
     texts = [edited(prose(1, 200), chance.randint(0, 5), chance) for _ in range(70)]
     texts += [" ".join(numbers[at : at + 94]) for at in range(0, 300, 10)]
     texts += [prose(2, 60) + " " + prose(10 + n, chance.randint(1, 25)) for n in range(40)]
+    texts += [prose(3, 44) + "".join(f" {n}.{slot}" for slot in range(n % 9)) for n in range(27)] * 2
+    texts += [prose(4, 44) + "".join(f" {n}.{slot}" for slot in range(7)) for n in range(30, 33)]
     texts += [prose(100 + n, 50) for n in range(30)] + ["one two", "one  two\n", "one", "", "", None, " "]
     rows = list(zip(chance.sample(range(1000), len(texts)), texts))
     assert bag(jaccard_join(documents(spark, rows), similarity).collect()) == bag(brute_force(rows))
 
 
+def test_the_fillings_of_a_template_are_linked_without_being_compared(spark, monkeypatch):
+    verify = jaccard._verify_tile
+    monkeypatch.setattr(jaccard, "_verify_tile", lambda tile, settings: verify(tile, settings) if len(tile) == 1 else 0)
+    filled = spark.range(3000).selectExpr("id AS doc_id", f"concat('{prose(1, 60)} ', id, ' {prose(2, 60)}') AS text")
+    assert jaccard_join(filled).select("class_id", "n_links").distinct().collect() == [(0, 2999)]
+
+
 def test_stored_documents(spark, small_snapshot):
     expected = brute_force(stored_rows(small_snapshot, "documents", "doc_id", "text"))
     assert bag(queries.near_duplicate_classes(spark, small_snapshot).collect()) == bag(expected)
@@ -56,7 +66,7 @@ def test_stored_documents(spark, small_snapshot):
 def test_dropping_leaves_odd_rows_and_their_columns_alone(spark):
     copies = [(70, prose(1, 9000) + " more"), (71, prose(2, 90)), (72, prose(4, 80))]
     kept = drop_near_duplicates(documents(spark, [*ODD_ROWS, *copies]))
-    assert bag(kept.collect()) == bag((*row, *CLASHING_COLUMNS) for row in ODD_ROWS)
+    assert bag(kept.collect()) == bag((*row, *CLASHING_COLUMNS) for row in set(ODD_ROWS))
 
 
 def test_empty_table(spark):

@@ -1,5 +1,3 @@
-import pytest
-
 import corpus_pipeline
 from cvelake.llm.corpus import settle
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -8,22 +6,22 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 ABUSE = " grumblewick" * 4
 
 
-@pytest.fixture(scope="module")
-def folder(spark, tmp_path_factory):
-    path = tmp_path_factory.mktemp("corpus")
+def write_tables(docs, path):
     labels = [(number, 1, int(number >= 160)) for number in range(100, 180)]
-    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
-    documents(spark, []).write.parquet(f"{path}/documents.parquet")
+    table = docs.sparkSession.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    table.write.parquet(f"{path}/labels.parquet")
+    docs.write.parquet(f"{path}/documents.parquet")
     return str(path)
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, word_ids):
+def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, word_ids):
     clean = {number: prose(number, 200) for number in range(100, 160)}
     toxic = {number: prose(number, 100) + ABUSE for number in range(160, 185)}
     copies = {200: clean[100], 201: clean[101] + " and more"}
     quoting = {300: f"{prose(300, 150)}#{clean[102][:600]}#"}
     rows = [*ODD_ROWS, *(clean | toxic | copies | quoting).items()]
     docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+    folder = write_tables(docs, tmp_path)
 
     gone, columns, ids = [], docs.columns, {key for key, _ in rows}
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -41,6 +39,6 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, word_i
     assert [row.token_ids for row in pieces if row.doc_id == 300] == [[*word_ids(kept[300].text), 0]]
 
 
-def test_an_empty_corpus_runs_through(spark, folder, tmp_path):
-    corpus_pipeline.main([folder, str(tmp_path / "sequences")])
+def test_an_empty_corpus_runs_through(spark, tmp_path):
+    corpus_pipeline.main([write_tables(documents(spark, []), tmp_path), str(tmp_path / "sequences")])
     assert spark.read.parquet(str(tmp_path / "sequences")).select("sequence_id", "token_ids").collect() == []
