@@ -64,8 +64,8 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     `class_id` is the smallest id that chains of links reach, and `copy_of` the smallest with the same text.
 
     Words are separated by ASCII white space and compared exactly, and a text with too few for a
-    shingle is one shingle. A row without words or without an id has no links. Rows with the same id
-    are in one class.
+    shingle is one shingle. A row without words or without an id has no links. Classes are named by
+    ids, so an id that is used for different texts can join their classes.
     """
     rows = texts_of(documents).withColumn("text_key", F.unhex(F.sha2("text", 224)))
     signed = settle(rows.select("doc_id", "text_key", _signature(similarity)).select("doc_id", "text_key", "signed.*"))
