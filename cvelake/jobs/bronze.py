@@ -11,7 +11,7 @@ from cvelake.jobs.runs import LOGGED_FAILURES, Outcome, log, report
 from cvelake.operators.keys import first_unknown_rows
 from cvelake.operators.parallel import side_by_side
 from cvelake.operators.projection import with_columns
-from cvelake.operators.staging import stage_table
+from cvelake.operators.staging import releasing_staged, stage_table
 from cvelake.plans.bronze import normalise, with_clean_ids, with_record_fields
 from cvelake.schemas import BRONZE
 from cvelake.sources.backups import backup_files, is_own_backup, read_backup_in_order, salvage_records
@@ -33,13 +33,14 @@ def load_records(
     warehouse.check(BRONZE)
     table = warehouse[BRONZE]
     keyed = with_clean_ids(with_record_fields(records))
-    fresh = normalise(first_unknown_rows(keyed.where("cve_id IS NOT NULL"), table.read(), "cve_id", order))
-    stamped = with_columns(fresh, loaded_at=literal(run_time or utc_now()), loaded_by=literal(job))
-    written, (received, with_id) = side_by_side(
-        warehouse.spark,
-        lambda: table.append(stamped, tag),
-        keyed.selectExpr(*named(received="count(*)", with_id="count(cve_id)")).first,
-    )
+    with releasing_staged(warehouse.spark):
+        fresh, (received, with_id) = side_by_side(
+            warehouse.spark,
+            lambda: first_unknown_rows(keyed.where("cve_id IS NOT NULL"), table.read(), "cve_id", order),
+            keyed.selectExpr(*named(received="count(*)", with_id="count(cve_id)")).first,
+        )
+        stamped = with_columns(normalise(fresh), loaded_at=literal(run_time or utc_now()), loaded_by=literal(job))
+        written = table.append(stamped, tag)
     return report(
         job,
         written.rows,

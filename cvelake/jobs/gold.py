@@ -17,7 +17,7 @@ from cvelake.jobs.runs import Outcome, refuse_replace, report
 from cvelake.operators.keys import unknown_rows
 from cvelake.operators.parallel import side_by_side
 from cvelake.operators.projection import with_columns
-from cvelake.operators.staging import stage, stage_table
+from cvelake.operators.staging import releasing_staged, stage, stage_table
 from cvelake.plans import audit, star
 from cvelake.plans.entries import product_entries, score_entries
 from cvelake.plans.gold import Gold
@@ -195,10 +195,11 @@ class _StarLoad:
 
     def load_all(self) -> tuple[list[Written], dict[str, int]]:
         """Write and publish all tables; also count the entries that break a range or length limit."""
-        self.together(lambda: self.scores, lambda: self.products)
-        cves, ratings, links, violations = self.together(
-            self.write_cves, self.write_ratings, self.write_links, self.count_violations
-        )
+        with releasing_staged(self.warehouse.spark):
+            self.together(lambda: self.scores, lambda: self.products)
+            cves, ratings, links, violations = self.together(
+                self.write_cves, self.write_ratings, self.write_links, self.count_violations
+            )
         if self.revising:
             return [*_publish([*ratings, *links]), cves.publish()], violations
         return _publish([cves, *ratings, *links]), violations

@@ -8,7 +8,6 @@ from cvelake.functions.sql import named
 from cvelake.jobs.bronze import load_records
 from cvelake.jobs.runs import Outcome, Run
 from cvelake.jobs.silver import add_to_silver, finish_stopped_loads
-from cvelake.operators.sizing import spread
 from cvelake.plans.silver import assess
 from cvelake.schemas import BRONZE, SILVER
 from cvelake.sources.warehouse import Warehouse
@@ -25,7 +24,7 @@ def import_records(warehouse: Warehouse, records: DataFrame) -> Outcome:
     warehouse.check(BRONZE, SILVER)
     finish_stopped_loads(warehouse, _TAG_PREFIX, recover_dates=True)
     run, tag = Run(), _TAG_PREFIX + uuid.uuid4().hex
-    new = spread(run.record("bronze", load_records(warehouse, records, job="import", tag=tag)).rows, "cve_id")
+    new = run.record("bronze", load_records(warehouse, records, job="import", tag=tag)).rows
     added = run.record("silver", add_to_silver(warehouse, new, tag=tag, recover_dates=True)).rows
     traced = assess(new, recover_dates=True).join(added.selectExpr("cve_id", "'inserted' AS added"), "cve_id", "left")
     shown = named(published_date="published_at", last_modified="modified_at")

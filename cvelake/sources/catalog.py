@@ -36,22 +36,25 @@ class Catalog:
 
         If one can't be written, no name changes. What they replace is kept in `_retired`.
         """
-        edition = uuid.uuid4().hex
-        draft, retired = self.path_of(f"_drafts/{edition}"), self.path_of(f"_retired/{edition}")
+        with files.temporary_folder(self.spark, self.path_of("_drafts")) as draft:
 
-        def write(name: str) -> int:
-            return write_counting(relations[name](), f"{draft}/{name}")
+            def write(name: str) -> int:
+                return write_counting(relations[name](), f"{draft}/{name}")
 
-        counts = side_by_side(self.spark, *(partial(write, name) for name in relations))
-        names = sorted({*relations, *filter(self.has, files.names_in(self.spark, self.location))})
-        files.write_text(self.spark, f"{draft}/{SCRIPT}", "".join(f"{self._declaration(name)};\n" for name in names))
-        for name in (*relations, SCRIPT):
+            counts = side_by_side(self.spark, *(partial(write, name) for name in relations))
+            names = sorted({*relations, *filter(self.has, files.names_in(self.spark, self.location))})
+            files.write_text(self.spark, f"{draft}/{SCRIPT}", "".join(map(self._declaration, names)))
+            self._move_in(draft, [*relations, SCRIPT])
+        return dict(zip(relations, counts))
+
+    def _move_in(self, draft: str, names: list[str]) -> None:
+        retired = self.path_of(f"_retired/{uuid.uuid4().hex}")
+        for name in names:
             if files.exists(self.spark, self.path_of(name)):
                 files.make_folder(self.spark, retired)
                 files.rename(self.spark, self.path_of(name), f"{retired}/{name}")
             files.rename(self.spark, f"{draft}/{name}", self.path_of(name))
-        return dict(zip(relations, counts))
 
     def _declaration(self, name: str) -> str:
         path = literal(files.qualified(self.spark, self.path_of(name)))
-        return f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {path}"
+        return f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {path};\n"

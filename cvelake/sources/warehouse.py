@@ -41,6 +41,7 @@ class Written:
     table: "Table"
     load: Load
     count: int
+    changes_table: bool = True
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -51,8 +52,7 @@ class Written:
         return files.size_of(self.table.folder.spark, self.table.folder.path_of(self.load))
 
     def publish(self) -> "Written":
-        """An empty append changes nothing, so it is noted only if it has a tag to take."""
-        if self.count or (self.load.mode, self.load.tag) != ("append", _UNTAGGED):
+        if self.changes_table:
             self.table.folder.publish(self.load)
         return self
 
@@ -108,8 +108,8 @@ class Table:
         Until the table is compacted, each revision costs its readers an anti join with those ids.
         """
         written = self.write(frame, "revise")
-        (written.rows if cves is None else cves).select("cve_id").write.parquet(self._revised_ids(written.load))
-        return written
+        ids = write_counting((written.rows if cves is None else cves).select("cve_id"), self._revised_ids(written.load))
+        return Written(self, written.load, written.count, changes_table=ids > 0)
 
     def replace(self, frame: DataFrame) -> Written:
         return self.write(frame, "replace").publish()
@@ -142,7 +142,9 @@ class Table:
             rows = rows.selectExpr("*", f"{load.number} AS _load")
         if partition_by:
             rows = rows.hint("rebalance", partition_by)
-        return Written(self, load, write_counting(rows, self.folder.path_of(load), partitionBy=partition_by))
+        count = write_counting(rows, self.folder.path_of(load), partitionBy=partition_by)
+        # Even an empty append counts if it has a tag to take.
+        return Written(self, load, count, changes_table=count > 0 or (load.mode, load.tag) != ("append", _UNTAGGED))
 
     def _revised_ids(self, load: Load) -> str:
         return f"{self.folder.path_of(load)}_ids"

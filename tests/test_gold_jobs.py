@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from cvelake.errors import NoDataError, SchemaError
+from cvelake.jobs.adhoc import run_statement
 from cvelake.jobs.gold import add_to_gold, append_facts, extend_products, extend_sources, load_gold
 from cvelake.jobs.publish import publish_catalog, publish_views, read_view
 from cvelake.jobs.refresh import refresh
@@ -109,6 +110,7 @@ def test_totals_follow_every_added_link(warehouse):
     totals = ("total_cves", "first_cve_date", "last_cve_date")
     assert values_of(warehouse.read(DIM_VENDOR), "total_products", *totals) == [(2, 3, early, late)]
     assert values_of(warehouse.read(DIM_PRODUCTS), "product_id", *totals) == [(1, 2, early, late), (2, 1, late, late)]
+    assert values_of(run_statement(warehouse, "SELECT total_cves FROM dim_vendor", scope=None)) == [(3,)]
     assert rows_of(warehouse.stored(DIM_VENDOR)) == stored and stored[0]["total_cves"] is None
 
 

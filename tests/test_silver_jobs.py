@@ -10,10 +10,11 @@ from cvelake.jobs.imports import import_records
 from cvelake.jobs.predictions import evaluate_title_model, fill_predictions, train_title_model
 from cvelake.jobs.silver import add_to_silver, load_silver, write_typed_silver
 from cvelake.plans import classifier
+from cvelake.queries import all_queries
 from cvelake.schemas import BRONZE, SCRAPED_RECORDS, SILVER, TITLE_MODEL
 from cvelake.sources.snapshot import Snapshot
 from tests.compare import assert_same_rows, values_of
-from tests.tables import cleaned, frame, numbered, record
+from tests.tables import cleaned, frame, numbered, record, write_rows
 
 RUN_TIME = datetime(2025, 1, 2)
 
@@ -78,6 +79,7 @@ def test_upsert_takes_whole_rows_and_is_idempotent(warehouse):
     assert values_of(first.rows, "cve_id", "url") == [("CVE-1", "new"), ("CVE-2", "same age"), ("CVE-3", "new")]
     second = load_silver(warehouse, "upsert")
     assert second.counters == dict(inserted=0, updated=0, unchanged=3)
+    assert warehouse[SILVER].read_loads(warehouse[SILVER].folder.published()[-1:]).count() == 2
     assert_same_rows(second.rows.drop("merge_action"), first.rows.drop("merge_action"))
 
 
@@ -104,6 +106,27 @@ def test_an_import_rescues_free_dates_but_a_plain_load_does_not(spark, warehouse
     assert import_records(warehouse, records).rows.isEmpty()
 
 
+def test_damaged_json_is_judged_alike_on_every_path(spark, tmp_path):
+    entry = '{"version": "CVSS 3.1", "vector": "AV:N", "score": %s}'
+    repeated_key = entry % '"1", "score": "2"'
+    texts = dict(
+        extended=f'[{entry % 9}],"x":1',
+        reopened=f'[{entry % 9}]}},{{"x":1',
+        numbers=f"[{entry % '7.50'}, {entry % '0.0004'}, {entry % '12345678.5'}]",
+        mixed=f"[1, {repeated_key}, {entry % 3}]",
+    )
+    write_rows(tmp_path, SILVER, [cleaned(name, cvss_scores=text) for name, text in texts.items()])
+
+    def run(query, *names):
+        return values_of(all_queries()[query](spark, str(tmp_path)), *names)
+
+    assert run("silver_missing_cvss", "cve_id") == ["extended", "reopened"]
+    typed = run("silver_json_to_typed", "cvss_scores.score")
+    assert typed == [None, None, ["2", "3"], ["7.50", "0.0004", "12345678.5"]]
+    assert run("build_cvss_v3_facts", "cvss_score") == [None, 0, 2, 3, 7.5]
+    assert run("gold_constraint_violations", "rule_name", "entry_position") == [("score_range", 3)]
+
+
 def test_typed_silver_keeps_the_other_columns(warehouse):
     store(warehouse, SILVER, cleaned("CVE-1", ("Acme", "Hub"), url=" x ", created_at=RUN_TIME))
     others = [name for name in SILVER.required if name not in ("affected_products", "cvss_scores")]
