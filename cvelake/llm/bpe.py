@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from cvelake.llm.arrays import as_lists, as_strings, flat_bytes, offsets_of, slices_by_bytes
 from cvelake.llm.corpus import texts_of
-from cvelake.llm.encoding import BATCH_BYTES, BatchEncoder, once_per_worker
+from cvelake.llm.encoding import BATCH_BYTES, BatchEncoder, once_per_worker, survives_cuts
 
 _GONE = -1
 
@@ -82,10 +82,10 @@ class Codec:
         texts = as_strings(data, offsets[rows], pa.large_binary()).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A special string stands as a chunk of one symbol, which nothing merges with."""
         chunks, word_ends, specials = [], [0], {}
-        for word in words:
+        for word in words.to_pylist():
             for place, part in enumerate(self._around_specials.split(word)):
                 if place % 2:
                     specials[len(chunks)] = self._specials[part]
@@ -181,14 +181,12 @@ def _byte_alphabet() -> dict[int, int]:
 def _require_plain_byte_bpe(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    specials = definition["added_tokens"]
     if (
         (model["type"], splitter.get("type"), definition["normalizer"]) != ("BPE", "ByteLevel", None)
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(model.get(extra) for extra in extras)
-        or any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in specials)
-        or any(re.search(r"\s", token["content"]) for token in specials)
+        or not all(map(survives_cuts, definition["added_tokens"]))
     ):
         raise ValueError("the file doesn't describe a plain byte-level BPE tokenizer")
 

@@ -1,7 +1,7 @@
 """Turning texts into token ids in batches of even size, encoding each distinct word once.
 
-A BPE tokenizer never merges across the start of white space, so a text can be cut there without
-changing its ids. That bounds a batch however long a text is, and most of the pieces repeat.
+A BPE tokenizer never merges a word with the white space or punctuation behind it, so a text can be cut
+there without changing its ids. That bounds a batch however long a text is, and most pieces repeat.
 """
 
 import json
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import AddedToken, Tokenizer
+from xxhash import xxh3_128_digest
 
 from cvelake.llm.arrays import (
     as_lists,
@@ -27,21 +28,22 @@ from cvelake.llm.arrays import (
     flat_bytes,
     flat_values,
     offsets_of,
+    ranges,
     row_sums,
 )
 
 BATCH_BYTES = 2 << 20
-# A Python worker remembers the ids of words until they take this much memory.
-MEMO_BYTES = 48 << 20
+# A Python worker remembers words until they have this many ids, which takes some 80 MB.
+MEMO_IDS = 10_000_000
 
-Encode = Callable[[list[str]], pa.ListArray]
+Encode = Callable[[pa.Array], pa.ListArray]
 
 # The white space beyond ASCII. A blank that follows one of these continues its run.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(space).encode()[-2:]) for space in _WIDE_SPACES]
 _PLAIN_BOUNDARY = re.compile(rb"(?<=[!-~])[ \n]")
 
-# Steps of a tokenizer that are known not to look across the start of white space.
+# Steps of a tokenizer that are known not to look across the end of a word.
 _LOCAL_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -67,9 +69,8 @@ class BatchEncoder:
     """Applies `encode` to whole texts or, if `by_words`, to the words that it hasn't seen yet."""
 
     def __init__(self, encode: Encode, by_words: bool, batch_bytes: int = BATCH_BYTES):
-        self._encode, self._by_words, self._batch_bytes = encode, by_words, batch_bytes
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._encode = _Memo(encode) if by_words else encode
+        self._by_words, self._batch_bytes = by_words, batch_bytes
 
     def ids(self, texts: pa.Array, end_id: int | None = None) -> pa.ListArray:
         """The ids of each text, followed by `end_id` if one is given."""
@@ -96,9 +97,7 @@ class BatchEncoder:
             inside = np.clip(offsets, start, end) - start
             cuts = _safe_cuts(data[start:end], inside) if self._by_words else np.unique(inside)
             coded = pc.dictionary_encode(as_strings(data[start:end], cuts))
-            encoded, rows = self._look_up(coded.dictionary)
-            yield encoded, rows[coded.indices.to_numpy()], np.searchsorted(cuts, inside)
-            pa.default_memory_pool().release_unused()
+            yield self._encode(coded.dictionary), coded.indices.to_numpy(), np.searchsorted(cuts, inside)
 
     def _batch_ends(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[int]:
         """Each batch runs on from its full size to the next safe boundary or end of a text."""
@@ -111,17 +110,33 @@ class BatchEncoder:
                 end = boundary.start()
             yield end
 
-    def _look_up(self, pieces: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-        """A table of ids and the row in it of each of the distinct `pieces`."""
-        found = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()
-        rows = np.full(len(pieces), -1, np.int64)
-        rows[found[found >= 0]] = np.flatnonzero(found >= 0)
-        unseen = pieces.filter(rows < 0)
-        rows[rows < 0] = len(self._known) + np.arange(len(unseen))
-        encoded = pa.concat_arrays([self._known_ids, self._encode(unseen.to_pylist())])
-        if self._by_words and self._known.nbytes + unseen.nbytes + encoded.nbytes <= MEMO_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, unseen]), encoded
-        return encoded, rows
+
+class _Memo:
+    """`encode` for distinct words, remembering their ids under their 128-bit hashes, which it keeps sorted."""
+
+    def __init__(self, encode: Encode):
+        self._encode, self._ids, self._used = encode, np.empty(MEMO_IDS, np.int32), 0
+        # Both halves of the hash and where the ids lie. The one entry that matches nothing ends every search.
+        self._entries = [np.array([-1]).astype(kind) for kind in (np.uint64, np.uint64, np.int32, np.int32)]
+
+    def __call__(self, words: pa.Array) -> pa.ListArray:
+        digests = b"".join(map(xxh3_128_digest, words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)))
+        hashes = np.frombuffer(digests, np.uint64).reshape(-1, 2)
+        order = np.argsort(hashes[:, 0])
+        (high, low), (highs, lows, starts, lengths) = hashes[order].T, self._entries
+        at = np.searchsorted(highs, high)
+        is_new = (highs[at] != high) | (lows[at] != low)
+        old = at[~is_new]
+        remembered = as_lists(self._ids[ranges(starts[old], lengths[old])], offsets_of(lengths[old]))
+        fresh = self._encode(words.take(order[is_new]))
+
+        ids, offsets = flat_values(fresh)
+        if self._used + len(ids) <= len(self._ids):
+            added = high[is_new], low[is_new], self._used + offsets[:-1], np.diff(offsets)
+            self._entries = [np.insert(column, at[is_new], more) for column, more in zip(self._entries, added)]
+            self._ids[self._used : self._used + len(ids)] = ids
+            self._used += len(ids)
+        return pa.concat_arrays([remembered, fresh]).take(np.argsort(np.append(order[~is_new], order[is_new])))
 
 
 def once_per_worker[T](spark: SparkSession, path: str, build: Callable[[bytes], T]) -> Callable[[], T]:
@@ -162,18 +177,26 @@ def with_checksums(frame: DataFrame, keep_ids: bool = True) -> DataFrame:
     return frame.mapInArrow(add, kept.withColumn("ids_crc32", F.expr("bigint(NULL)")).schema)
 
 
+def survives_cuts(special: dict) -> bool:
+    """Whether an added token is found in the words of a text just as in the whole."""
+    looks_around = special["single_word"] or special["lstrip"] or special["rstrip"]
+    return not looks_around and not re.search(r"[\s,.]|!$", special["content"])
+
+
 def _safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each space or line feed that starts a run of white space."""
+    """The ends of the texts, the blanks that start a run of white space, and a comma or stop behind a letter."""
     blanks = np.flatnonzero(((data[1:] == 32) | (data[1:] == 10)) & (data[:-1] > 32)) + 1
     endings = data[np.maximum(blanks - 2, 0)].astype(np.uint16) << 8 | data[blanks - 1]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks[~np.isin(endings, _WIDE_SPACE_ENDINGS)]] = True
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    is_cut[marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]] = True
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
 
 
 def _can_cut(definition: dict) -> bool:
-    """Whether a tokenizer is made only of steps under which cutting at white space changes no id."""
+    """Whether a tokenizer is made only of steps under which cutting behind words changes no id."""
     normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"]
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     *first, last = splitter.get("pretokenizers", [splitter]) if splitter else [{}]
@@ -183,10 +206,7 @@ def _can_cut(definition: dict) -> bool:
         and (first == [_SPLIT_DROPPING_SPACE] or not first and last.get("use_regex", True))
         and all(step in _LOCAL_NORMALIZERS for step in normalizers)
         and not definition["model"].get("dropout")
-        and not any(
-            token["single_word"] or token["lstrip"] or token["rstrip"] or re.search(r"\s|!$", token["content"])
-            for token in definition["added_tokens"]
-        )
+        and all(map(survives_cuts, definition["added_tokens"]))
     )
 
 
@@ -202,12 +222,12 @@ def _tokenizers_encoder(file: bytes, batch_bytes: int) -> BatchEncoder:
         return _as_id_lists(encoding.ids for encoding in chain.from_iterable(calls))
 
     if not _can_cut(json.loads(file)):
-        return BatchEncoder(encode, False, batch_bytes)
+        return BatchEncoder(lambda texts: encode(texts.to_pylist()), False, batch_bytes)
     tokenizer.add_tokens([AddedToken(_WORD_SEPARATOR, normalized=False)])
     separator = tokenizer.token_to_id(_WORD_SEPARATOR)
 
-    def encode_words(words: list[str]) -> pa.ListArray:
-        lines = [_WORD_SEPARATOR.join([*some, ""]) for some in batched(words, _WORDS_PER_CALL)]
+    def encode_words(words: pa.Array) -> pa.ListArray:
+        lines = [_WORD_SEPARATOR.join([*some, ""]) for some in batched(words.to_pylist(), _WORDS_PER_CALL)]
         ids = encode(lines).flatten().to_numpy()
         ends = np.flatnonzero(ids == separator)
         return as_lists(ids[ids != separator], np.append(0, ends - np.arange(len(ends))))
@@ -218,7 +238,7 @@ def _tokenizers_encoder(file: bytes, batch_bytes: int) -> BatchEncoder:
 def _sentencepiece_encoder(file: bytes, batch_bytes: int) -> BatchEncoder:
     """It marks the start of every input, so texts stay whole."""
     processor = SentencePieceProcessor(model_proto=file)
-    return BatchEncoder(lambda texts: _as_id_lists(map(processor.encode, texts)), False, batch_bytes)
+    return BatchEncoder(lambda texts: _as_id_lists(map(processor.encode, texts.to_pylist())), False, batch_bytes)
 
 
 def _as_id_lists(rows: Iterator[list[int]]) -> pa.ListArray:

@@ -18,7 +18,7 @@ from cvelake.llm.token_counts import count_tokens
 from cvelake.llm.token_store import Layout, TokenStore
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, bag, crc32, documents, prose, stored_rows
 
-FRAGMENTS = [*" \n\t!a.' 　́Σ1é", "  ", "'s", "aa", "the", "! ", "<|endoftext|>", "<|", "漢"]
+FRAGMENTS = [*" \n\t!a.' 　́Σ1é", "  ", "'s", "aa", "the", "! ", ",", "'re.", "<|endoftext|>", "<|", "漢"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=30).map("".join), max_size=6)
 
 
