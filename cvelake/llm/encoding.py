@@ -142,7 +142,7 @@ class _Memo:
 def once_per_worker[T](spark: SparkSession, path: str, build: Callable[[bytes], T]) -> Callable[[], T]:
     """A function for tasks that gives `build(the file's bytes)`, which a reused Python worker keeps.
 
-    Only the driver needs the file. A vocabulary has a few megabytes, whatever the size of the corpus.
+    Executors need no copy of the file. A vocabulary has a few megabytes for any corpus.
     """
     shared = spark.sparkContext.broadcast({"file": Path(path).read_bytes()})
 

@@ -41,7 +41,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, groupings: Groupings = GRO
     """The `pieces` with their `sequence_id`, gapless from 0, and their `offset` in that sequence.
 
     Pieces of equal length take their slots in an order fixed by `doc_id` and `piece`. Only the counts
-    by length reach the driver. Both broadcasts are bounded: by `capacity` and `groupings` for the slots,
+    by length are collected. Both broadcasts are bounded: by `capacity` and `groupings` for the slots,
     by `capacity` and the number of partitions for the stripes.
     """
     spark = pieces.sparkSession

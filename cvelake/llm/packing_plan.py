@@ -19,10 +19,10 @@ import numpy as np
 Groupings = Sequence[tuple[float, int]]
 GROUPINGS = ((1 / 5, 64), (1 / 4, 128), (1 / 3, 512))
 
-# The simplex stops this many sequences above its proven optimum, or after this many rounds of pricing.
+# The simplex stops this many sequences above its proven optimum, or after this many passes of pricing.
 # Each of its steps is a valid packing, so stopping early loses no piece.
 _GAP = 0.25
-_PRICING_ROUNDS = 200
+_PRICING_PASSES = 200
 _TINY = 1e-7
 
 
@@ -78,7 +78,7 @@ def best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -
     basis = np.diag(capacity // sizes)
     inverse = np.diag(1 / (capacity // sizes))
     amounts = inverse @ demands
-    for _ in range(_PRICING_ROUNDS):
+    for _ in range(_PRICING_PASSES):
         prices = inverse.sum(axis=0)
         offers = _dearest_configurations(sizes, prices, capacity)
         values = offers @ prices

@@ -106,7 +106,7 @@ class TokenStore:
         return self.spark.read.schema(_TOKENS).parquet(f"{self.path}/tokens")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        """The broadcast has a row per file, and so is smaller than the file list that the driver holds anyway."""
+        """The broadcast has a row per file, and so is smaller than the file list that Spark holds anyway."""
         return rows.join(F.broadcast(self.shards()), "shard").selectExpr(
             "doc_id", "shard_start + first_in_shard AS start", "end_in_shard - first_in_shard AS n_tokens", "token_ids"
         )

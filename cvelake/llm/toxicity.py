@@ -33,7 +33,7 @@ class Training:
     """How a chain is fitted.
 
     It learns from at most `most_rows` labelled texts, chosen by their hash, and keeps at most
-    `most_terms` terms. Their product bounds what reaches the driver. A term marks a category if its
+    `most_terms` terms. Their product bounds what is collected. A term marks a category if its
     log-likelihood ratio for it is at least `least_evidence`.
     """
 
