@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from cvelake.llm.words import split_words
 STEM_LENGTHS = (4, 6)
 
 _BATCH_BYTES = 2 << 20
+_TYPICAL_WORDS = 300
 
 
 @dataclass(frozen=True)
@@ -64,11 +66,28 @@ class Chain:
         return predict(text)
 
     def _predict(self, texts: pa.Array, terms: pa.Array) -> np.ndarray:
-        _, rows, found, counts, n_words = _count_terms(texts, terms)
-        features = _features(rows, found, counts, n_words, len(terms))
+        counted = _count_terms(texts, terms)
+        features = counted.features()
         for weights in self.weights:
             features = features.with_column(sigmoid(features.times(weights)))
-        return features.dense[:, -len(self.weights) :] * (n_words > 0)[:, None]
+        return features.dense[:, -len(self.weights) :] * (counted.n_words > 0)[:, None]
+
+
+class _TermCounts(NamedTuple):
+    """Text `rows[i]` holds `terms[found[i]]` `counts[i]` times. `n_words` is the length of each text."""
+
+    terms: Sequence[str] | pa.Array
+    rows: np.ndarray
+    found: np.ndarray
+    counts: np.ndarray
+    n_words: np.ndarray
+
+    def features(self) -> Features:
+        """Repeats of a term count less and less, and a long text needs more evidence than a short one."""
+        length = (self.n_words + 10) / _TYPICAL_WORDS
+        values = np.log1p(self.counts) / length[self.rows] ** 0.25
+        dense = np.column_stack([np.ones(len(length)), np.log(length)])
+        return Features(self.rows, self.found, values, len(self.terms), dense)
 
 
 def fit_chain(
@@ -85,7 +104,7 @@ def fit_chain(
     rows = sample.mapInArrow(partial(_describe, terms=terms), schema).toArrow().sort_by("text_hash")
     rows = {name: rows[name].combine_chunks() for name in rows.column_names}
     (found, offsets), counts = flat_values(rows["terms"]), flat_values(rows["counts"])[0]
-    features = _features(owners_of(offsets), found, counts, rows["n_words"].to_numpy(), len(terms))
+    features = _TermCounts(terms, owners_of(offsets), found, counts, rows["n_words"].to_numpy()).features()
     folds, truths = rows["fold"].to_numpy(), flat_values(rows["labels"])[0].reshape(-1, len(categories)).T
 
     weights = []
@@ -121,7 +140,9 @@ def drop_toxic(documents: DataFrame, chain: Chain, threshold: float = 0.5) -> Da
     return documents.where(F.element_at(chain.probabilities(whole_text()), -1) < threshold)
 
 
-def _training_sample(documents: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training):
+def _training_sample(
+    documents: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training
+) -> DataFrame:
     """`text`, its `labels` with -1 for unknown, and its `fold`. Only the at most `most_rows` ids are broadcast."""
     texts = texts_of(documents).withColumn("text_hash", F.xxhash64("text"))
     names = [f"label_{index}" for index in range(len(categories))]
@@ -158,7 +179,10 @@ def _marking_terms(sample: DataFrame, n_categories: int, training: Training) ->
 
 
 def _likelihood_ratio(inside: str, outside: str, members: int, others: int) -> str:
-    """The G statistic of a term that `inside` of the `members` and `outside` of the `others` hold, or 0 if against."""
+    """The G statistic of a term held by `inside` of a category's `members` and by `outside` of the `others`.
+
+    It is 0 for a term that is no more frequent among the members.
+    """
     if not members or not others:
         return "0D"
     share, both = members / (members + others), f"({inside} + {outside})"
@@ -167,8 +191,8 @@ def _likelihood_ratio(inside: str, outside: str, members: int, others: int) -> s
     return f"if({inside} > {both} * {share}D, 2 * ({gain} + {loss}), 0D)"
 
 
-def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple:
-    """The terms, all unless given; text, term and count for each that occurs; and the words per text.
+def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> _TermCounts:
+    """Count the given `terms`, or else all.
 
     A word's terms are its letters in lower case, their stems, and the marks around them.
     """
@@ -185,14 +209,7 @@ def _count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple:
     kind, word = np.nonzero(numbers >= 0)
     pairs = owners_of(words.offsets)[word].astype(np.int64) << 32 | numbers[kind, word]
     pairs, counts = np.unique(pairs, return_counts=True)
-    return terms, pairs >> 32, pairs & 0xFFFFFFFF, counts, np.diff(words.offsets)
-
-
-def _features(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, n_words: np.ndarray, n_terms: int) -> Features:
-    """Repeats of a term count less and less, and a long text needs more evidence than a short one."""
-    length = (n_words + 10) / 300
-    values = np.log1p(counts) / length[rows] ** 0.25
-    return Features(rows, terms, values, n_terms, np.column_stack([np.ones(len(length)), np.log(length)]))
+    return _TermCounts(terms, pairs >> 32, pairs & 0xFFFFFFFF, counts, np.diff(words.offsets))
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cvelake.llm.arrays import flat_values, owners_of, ranges
@@ -61,6 +61,7 @@ def top_inner_products(
     width = max(asked.width, offered.width, 1)
     rows_per_block, tasks = max(block_components // width, 1), shuffle_partitions(candidates)
     query_blocks = max(ceil(asked.rows / rows_per_block), 1)
+    # Few candidates still make several blocks, so that all tasks have work.
     candidate_blocks = max(ceil(offered.rows / rows_per_block), min(isqrt(offered.rows // k), tasks) // query_blocks, 1)
 
     def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
@@ -73,7 +74,7 @@ def top_inner_products(
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _in_blocks(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int, tasks: int):
+def _in_blocks(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int, tasks: int) -> GroupedData:
     """Each vector in one of its own side's blocks, repeated for every block of the other side."""
     placed = vectors.selectExpr(
         "vec_id AS id",
