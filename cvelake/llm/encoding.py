@@ -165,9 +165,9 @@ def library_encoder(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYT
     return once_per_worker(spark, path, partial(build, batch_bytes=batch_bytes))
 
 
-def with_checksums(frame: DataFrame, keep_ids: bool = True) -> DataFrame:
-    """Add `ids_crc32`, the unsigned CRC-32 of `token_ids` as little-endian unsigned 32-bit integers."""
-    kept = frame if keep_ids else frame.drop("token_ids")
+def ids_as_checksums(frame: DataFrame) -> DataFrame:
+    """Replace `token_ids` with `ids_crc32`, their unsigned CRC-32 as little-endian unsigned 32-bit integers."""
+    kept = frame.drop("token_ids")
     names = kept.columns
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cvelake.functions.sql import columns, literals
-from cvelake.llm.arrays import as_lists, flat_values, offsets_of, owners_of, ranges, slices_by_bytes
+from cvelake.llm.arrays import as_lists, crc32_of_lists, flat_values, offsets_of, owners_of, ranges, slices_by_bytes
 from cvelake.llm.corpus import settle, texts_of
 from cvelake.llm.encoding import BATCH_BYTES, BatchEncoder, library_encoder
 from cvelake.llm.packing_plan import GROUPINGS, Groupings, Pattern, plan_sequences
@@ -28,13 +28,17 @@ _PIECES = "doc_id long, piece int, start long, length long, token_ids array<int>
 _SLOT_COLUMNS = ["length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"]
 
 
-def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
+def cut_pieces(
+    documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0, checksums: bool = False
+) -> DataFrame:
     """`doc_id`, `piece`, `start`, `length` and `token_ids` of each row's ids and end id, `capacity` at a time.
 
     A null or empty text is one piece with just the end id. Repeated rows and null ids are cut like any other.
+    With `checksums`, the same pass adds `ids_crc32`, by which a reader can verify the ids.
     """
     encoder = library_encoder(documents.sparkSession, tokenizer_path)
-    return texts_of(documents).mapInArrow(partial(_cut, encoder=encoder, capacity=capacity, end_id=end_id), _PIECES)
+    cut = partial(_cut, encoder=encoder, capacity=capacity, end_id=end_id, checksums=checksums)
+    return texts_of(documents).mapInArrow(cut, f"{_PIECES}, ids_crc32 long" if checksums else _PIECES)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, groupings: Groupings = GROUPINGS) -> DataFrame:
@@ -95,7 +99,7 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 def _cut(
-    batches: Iterator[pa.RecordBatch], encoder: Callable[[], BatchEncoder], capacity: int, end_id: int
+    batches: Iterator[pa.RecordBatch], encoder: Callable[[], BatchEncoder], capacity: int, end_id: int, checksums: bool
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices_by_bytes(batch["text"], BATCH_BYTES):
@@ -103,7 +107,7 @@ def _cut(
             n_pieces = -(-np.diff(offsets) // capacity)
             owners, numbers = owners_of(offsets_of(n_pieces)), ranges(np.zeros_like(n_pieces), n_pieces)
             cuts = np.append(offsets[owners] + numbers * capacity, len(ids))
-            yield pa.record_batch(
+            pieces = pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows].take(owners),
                     "piece": numbers.astype(np.int32),
@@ -112,3 +116,4 @@ def _cut(
                     "token_ids": as_lists(ids, cuts),
                 }
             )
+            yield pieces.append_column("ids_crc32", crc32_of_lists(pieces["token_ids"])) if checksums else pieces

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cvelake.defaults import utc_now
 from cvelake.llm import bpe, packing, suffix_dedup, toxicity, vector_search, warc
-from cvelake.llm.encoding import tokenizer_file, with_checksums
+from cvelake.llm.encoding import ids_as_checksums, tokenizer_file
 from cvelake.llm.jaccard_join import jaccard_join
 from cvelake.llm.quality import assess_quality
 from cvelake.llm.token_counts import count_tokens
@@ -23,7 +23,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as Parquet token shards, then list each document's place and checksum from the files."""
     store = TokenStore(spark, scratch_folder(spark))
     store.write(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER))
-    return with_checksums(store.documents(), keep_ids=False)
+    return ids_as_checksums(store.documents())
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and list each piece's checksum and place."""
     pieces = packing.cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
-    return packing.pack(with_checksums(pieces, keep_ids=False))
+    return packing.pack(ids_as_checksums(pieces))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

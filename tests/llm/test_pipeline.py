@@ -1,6 +1,6 @@
 import corpus_pipeline
 from cvelake.llm.corpus import settle
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, crc32, documents, prose
 
 # A nonsense word that stands for abuse, made up for these tests.
 ABUSE = " grumblewick" * 4
@@ -36,6 +36,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, word
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert {row.doc_id for row in pieces} == ids
+    assert all(row.ids_crc32 == crc32(row.token_ids) for row in pieces)
     assert [row.token_ids for row in pieces if row.doc_id == 300] == [[*word_ids(kept[300].text), 0]]
 
 
