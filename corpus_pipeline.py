@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cvelake.llm import jaccard_join, packing, quality, suffix_dedup, toxicity
 from cvelake.llm.corpus import settle
-from cvelake.llm.encoding import tokenizer_file, with_checksums
+from cvelake.llm.encoding import tokenizer_file
 from cvelake.llm.queries import WORD_TOKENIZER, read_table, toxicity_chain
 from cvelake.session import build_session
 
@@ -40,7 +40,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per piece of a document, with its token ids, their checksum and its place in a sequence."""
-    return packing.pack(with_checksums(packing.cut_pieces(docs, tokenizer_file(WORD_TOKENIZER))))
+    return packing.pack(packing.cut_pieces(docs, tokenizer_file(WORD_TOKENIZER), checksums=True))
 
 
 STAGES = [
