@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cvelake.functions.sql import columns, literals, named
-from cvelake.operators.sizing import file_count
 from cvelake.operators.staging import stage_table
 
 # `monotonically_increasing_id` keeps the row's position in these low bits and its partition above.
@@ -23,7 +22,7 @@ def number_rows(frame: DataFrame, order: Sequence[str | Column], name: str) -> D
     """
     ranged = stage_table(frame.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _slot"))
     range_of = f"int(shiftright(_slot, {_POSITION_BITS}))"
-    sizes = dict(ranged.groupBy(*columns(range=range_of)).count().collect()) if file_count(ranged) > 1 else {}
+    sizes = dict(ranged.groupBy(*columns(range=range_of)).count().collect()) if len(ranged.inputFiles()) > 1 else {}
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     number = f"array({literals(starts)})[{range_of}] + _slot % {1 << _POSITION_BITS}"
     return ranged.selectExpr("* EXCEPT (_slot)", f"{number} AS {name}")

@@ -1,23 +1,20 @@
 """Choices that depend on how much data there is."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 LEAST_BYTES_PER_TASK = 32 << 10
 
 
 def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's size estimate, which costs no job."""
+    """The optimizer's size estimate, which costs no job. PySpark has no call of its own for it."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def file_count(frame: DataFrame) -> int:
-    """The number of files behind `frame`, without fetching their names."""
-    return len(frame._jdf.inputFiles())
-
-
 def is_small(frame: DataFrame) -> bool:
     """Whether Spark would broadcast `frame` by the session's own threshold."""
-    return estimated_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= bytes_setting(frame, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
@@ -31,14 +28,22 @@ def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFr
         return rows
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(source)
     tasks = min(cores, size // LEAST_BYTES_PER_TASK)
-    if size >= cores * _settings(rows).filesMaxPartitionBytes() or tasks <= max(1, file_count(source)):
+    is_large = size >= cores * bytes_setting(rows, "spark.sql.files.maxPartitionBytes")
+    if is_large or tasks <= 1 or tasks <= len(source.inputFiles()):
         return rows
     return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
-    return _settings(frame).numShufflePartitions()
-
-
-def _settings(frame: DataFrame):
-    return frame.sparkSession._jsparkSession.sessionState().conf()
+    """How many partitions a shuffle starts with in the session of `frame`."""
+    setting = frame.sparkSession.conf.get
+    initial = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    applies = initial and all(setting(name).lower() == "true" for name in switches)
+    return int(initial if applies else setting("spark.sql.shuffle.partitions"))
+
+
+def bytes_setting(frame: DataFrame, name: str) -> int:
+    """A size setting like `10MB`, `64k` or `-1`, as a number of bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", frame.sparkSession.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
