@@ -166,7 +166,7 @@ class _StarLoad:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return star.stage_entries(score_entries(self.silver))
+        return star.stage_entries(score_entries(self.silver), partition_by="family")
 
     @cached_property
     def products(self) -> DataFrame:
@@ -213,7 +213,10 @@ class _StarLoad:
         return self._write(DIM_SOURCE, self.sources.where(_IS_NEW))
 
     def write_ratings(self) -> list[Written]:
-        facts = (partial(self._write, spec, star.family_facts(self.facts, name)) for name, spec in FAMILY_FACTS.items())
+        facts = (
+            partial(self._write, spec, star.family_facts(self.facts.where(f"family = {literal(family)}"), family))
+            for family, spec in FAMILY_FACTS.items()
+        )
         return self.together(self.write_sources, *facts)
 
     def write_catalog(self) -> list[Written]:

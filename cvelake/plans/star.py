@@ -15,7 +15,7 @@ from cvelake.functions.text import name_key, tidy
 from cvelake.operators.numbering import assign_ids, highest_id
 from cvelake.operators.projection import with_columns
 from cvelake.operators.skew import KeySkew, salted_join
-from cvelake.operators.staging import stage, stage_table
+from cvelake.operators.staging import stage_table
 from cvelake.plans.entries import pair_key
 from cvelake.plans.gold import Gold
 from cvelake.plans.totals import ENTRY_TOTALS, ROLLED_UP_TOTALS
@@ -24,9 +24,9 @@ from cvelake.schemas import CVE_TYPES
 UNTITLED = "Unknown"
 
 
-def stage_entries(entries: DataFrame) -> DataFrame:
+def stage_entries(entries: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Parse the entries once and give each a unique `entry_id`, which staging keeps from changing."""
-    return stage(entries.selectExpr("*", "monotonically_increasing_id() + 1 AS entry_id"))
+    return stage_table(entries.selectExpr("*", "monotonically_increasing_id() + 1 AS entry_id"), partition_by)
 
 
 def cve_dimension(silver: DataFrame, run_time: datetime) -> DataFrame:
