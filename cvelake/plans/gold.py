@@ -23,6 +23,18 @@ class Gold:
         tables = {spec: self.read(spec) for spec in (DIM_CVE, DIM_SOURCE, DIM_VENDOR, DIM_PRODUCTS, FACTS, BRIDGE)}
         return Gold(tables.__getitem__)
 
+    def skipping_years_before(self, year: int) -> "Gold":
+        """For a report that leaves out older CVEs anyway: where their year is stored, they aren't even read.
+
+        Spark hands a filter on that number to Parquet, but none on a timestamp without a zone.
+        """
+
+        def read(spec: TableSpec) -> DataFrame:
+            rows = self.read(spec)
+            return rows.where(f"cve_year IS NULL OR cve_year >= {year}") if "cve_year" in rows.columns else rows
+
+        return Gold(read)
+
     @cached_property
     def cves(self) -> DataFrame:
         return self.read(DIM_CVE).selectExpr(*DIM_CVE.required, "year(published_date) AS cve_year")

@@ -71,6 +71,12 @@ class Scope:
     def months_ago(self, months: int) -> str:
         return f"add_months({literal(self.today)}, -{months})"
 
+    def recent_mix(self, months: int) -> DataFrame:
+        """`mix` for the CVEs that were published `months` ago or later."""
+        first_year = (12 * self.today.year + self.today.month - 1 - months) // 12
+        scope = self if self.is_staged else replace(self, gold=self.gold.skipping_years_before(first_year))
+        return scope.mix.where(f"published_date >= {self.months_ago(months)}")
+
     @cached_property
     def mix(self) -> DataFrame:
         """One row per CVE, with its main columns and the totals over its scored rows.

@@ -47,9 +47,13 @@ def by_year(scope: Scope) -> DataFrame:
 
 
 def monthly(scope: Scope) -> DataFrame:
-    """Volume, severity and reach per month. Severities and the mean weigh a CVE by its bridge rows."""
+    """Volume, severity and reach per month. Severities and the mean weigh a CVE by its bridge rows.
+
+    Weights and reach take the same rows and columns of the bridge, so they share one scan and shuffle.
+    """
     gold = scope.gold
-    bridge_counts = gold.bridge.groupBy("cve_id").agg(*columns(bridge_rows="count(*)"))
+    links = gold.bridge_with(_with_month(gold.cves).select("cve_id", "month_start"))
+    bridge_counts = links.groupBy("cve_id").agg(*columns(bridge_rows="count(product_id)"))
     weighted = _with_month(scope.mix).join(bridge_counts, "cve_id", "left").fillna(1, ["bridge_rows"])
     volume = weighted.groupBy("month_start").agg(
         *columns(
@@ -61,17 +65,16 @@ def monthly(scope: Scope) -> DataFrame:
             avg_cvss_score=mean_score(times="bridge_rows"),
         )
     )
-    active = gold.bridge_with(_with_month(gold.cves)).select("month_start", "product_id").distinct()
-    reach = active.join(gold.catalog, "product_id").groupBy("month_start").agg(
-        *columns(affected_vendors_count="count(DISTINCT vendor_id)", affected_products_count="count(*)")
+    active = links.select("month_start", "product_id").distinct()
+    reach = active.join(gold.catalog, "product_id", "left").groupBy("month_start").agg(
+        *columns(affected_vendors_count="count(DISTINCT vendor_id)", affected_products_count="count(vendor_id)")
     )
     return volume.join(reach, "month_start", "left").fillna(0, reach.columns[1:])
 
 
 def weekly_heatmap(scope: Scope) -> DataFrame:
     """Each week of the last two years, rated by its new CVEs. A week across New Year can give two rows."""
-    recent = scope.mix.where(f"published_date >= {scope.months_ago(HEATMAP_MONTHS)}")
-    dated = recent.selectExpr("*", "trunc(date(published_date), 'week') AS week_start")
+    dated = scope.recent_mix(HEATMAP_MONTHS).selectExpr("*", "trunc(date(published_date), 'week') AS week_start")
     weeks = dated.groupBy("week_start", "cve_year").agg(
         *columns(
             week_number="weekofyear(week_start)",

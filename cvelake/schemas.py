@@ -21,6 +21,7 @@ class TableSpec:
     `optional` columns are written by this library but may be absent from data loaded by others.
     A table with an `upsert_key` shows only the most recently written row of each key.
     One with `partition_by` has a folder for each value of that column, and is only ever replaced.
+    With `sort_by`, each file is ordered by that column, so that a filter on it skips most pages.
     """
 
     layer: str
@@ -29,6 +30,7 @@ class TableSpec:
     optional: dict[str, str] = field(default_factory=dict)
     upsert_key: tuple[str, ...] = ()
     partition_by: str | None = None
+    sort_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -109,7 +111,9 @@ TYPED_SILVER = TableSpec(
 
 _CVE_TOTALS = dict(total_cves=LONG, first_cve_date=TIME, last_cve_date=TIME)
 
-DIM_CVE = TableSpec("gold", "dim_cve", CVE_TYPES | dict(created_at=TIME), optional=dict(cve_year="int"))
+DIM_CVE = TableSpec(
+    "gold", "dim_cve", CVE_TYPES | dict(created_at=TIME), optional=dict(cve_year="int"), sort_by="cve_year"
+)
 DIM_SOURCE = TableSpec("gold", "dim_cvss_source", dict(source_id=LONG, source_name=TEXT, created_at=TIME))
 DIM_VENDOR = TableSpec(
     "gold",

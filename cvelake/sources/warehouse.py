@@ -32,6 +32,8 @@ from cvelake.sources.snapshot import Snapshot
 
 _FAMILY_OF_TABLE = {spec: family for family, spec in FAMILY_FACTS.items()}
 _UNTAGGED = "load"
+# Pages are skipped by their rows, so the narrow column that orders a file needs short pages too.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "2000"}
 
 
 @dataclass(frozen=True)
@@ -142,7 +144,10 @@ class Table:
             rows = rows.selectExpr("*", f"{load.number} AS _load")
         if partition_by:
             rows = rows.hint("rebalance", partition_by)
-        count = write_counting(rows, self.folder.path_of(load), partitionBy=partition_by)
+        if self.spec.sort_by:
+            rows = rows.sortWithinPartitions(self.spec.sort_by)
+        layout = _SHORT_PAGES if self.spec.sort_by else {}
+        count = write_counting(rows, self.folder.path_of(load), partitionBy=partition_by, **layout)
         # Even an empty append counts if it has a tag to take.
         return Written(self, load, count, changes_table=count > 0 or (load.mode, load.tag) != ("append", _UNTAGGED))
 

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from cvelake import schemas
 from cvelake.operators.projection import with_timestamps
-from cvelake.operators.sizing import spread
+from cvelake.operators.sizing import bytes_setting, shuffle_partitions, spread
 from cvelake.operators.staging import stage_table
 from cvelake.plans.gold import Gold
 from cvelake.plans.search import inverted_index
 from cvelake.queries import all_queries
-from cvelake.reports import breakdowns, cves, headlines, vendors
+from cvelake.reports import breakdowns, cves, headlines, trends, vendors
 from cvelake.reports.scope import Scope
 from cvelake.reports.views import GOLD_VIEWS
 from cvelake.sources.snapshot import Snapshot
-from tests.compare import values_of
+from tests.compare import assert_same_rows, values_of
 from tests.tables import frame
 
 WITHOUT_SHUFFLE = [
@@ -50,6 +50,53 @@ def test_vendor_risk_scans_the_large_tables_once(spark, small_snapshot, no_broad
     assert [len(re.findall(f"FileScan.*/{name}", plan)) for name in ("bridge_", "cvss_facts", "dim_cve")] == [1, 1, 1]
 
 
+def test_monthly_trends_scan_and_shuffle_the_bridge_once(spark, small_snapshot, no_broadcast, settings, plan_of):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    plan = plan_of(all_queries()["bi_monthly_trends"](spark, small_snapshot))
+    assert [len(re.findall(f"FileScan.*/{name}", plan)) for name in ("bridge_", "cvss_facts")] == [1, 1]
+
+
+def test_the_heatmap_skips_the_stored_pages_of_older_years(spark, warehouse, settings, plan_of):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    published = "make_timestamp_ntz(2006 + id % 20, 1 + id % 11, 1, 0, 0, 0) AS published_date"
+    rows = spark.range(0, 60_000, 1, 1).selectExpr("string(id) AS cve_id", published, "2006 + id % 20 AS cve_year")
+    warehouse[schemas.DIM_CVE].replace(rows)
+    warehouse[schemas.DIM_CVE].append(rows.where("cve_id = '19'").selectExpr("'no year' AS cve_id", "published_date"))
+    gold = Gold(warehouse.stored)
+
+    heatmap = trends.weekly_heatmap(Scope(gold, date(2025, 6, 1)))
+    assert "GreaterThanOrEqual(cve_year,2023)" in plan_of(heatmap)
+    assert sum(values_of(heatmap, "total_cves")) == 1 + rows.where("published_date >= '2023-06-01'").count()
+
+    recent = gold.skipping_years_before(2023).cves
+    assert len(recent.collect()) == 9001
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 12_000
+
+
+def test_a_partitioned_staged_table_keeps_its_columns_and_is_read_by_value(spark, plan_of):
+    rows = spark.range(9).selectExpr("concat('v', id % 3) AS family", "id")
+    staged = stage_table(rows, partition_by="family")
+    assert staged.columns == rows.columns
+    assert_same_rows(staged, rows)
+    assert re.search(r"PartitionFilters: \[.*= v2", plan_of(staged.where("family = 'v2'")))
+    assert stage_table(rows.where("id < 0"), partition_by="family").where("family = 'v2'").collect() == []
+
+
+@pytest.mark.parametrize(("text", "size"), [("-1", -1), ("77", 77), ("5b", 5), ("64k", 64 << 10), ("10MB", 10 << 20)])
+def test_sizes_are_read_as_spark_spells_them(spark, settings, text, size):
+    settings({"spark.sql.autoBroadcastJoinThreshold": text})
+    assert bytes_setting(spark.range(1), "spark.sql.autoBroadcastJoinThreshold") == size
+
+
+def test_an_initial_partition_count_applies_only_while_partitions_are_coalesced(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "50")
+    assert shuffle_partitions(session.range(1)) == 50
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    assert shuffle_partitions(session.range(1)) == 8
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
 def test_a_cve_with_few_ratings_but_most_combinations_is_spread(spark, settings, broadcast_bytes):
     settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes, "spark.sql.shuffle.partitions": "24"})
