@@ -2,6 +2,7 @@
 
 1. Equal texts are reduced to one, which takes part for all its copies.
 2. An LSH forest shows which texts share a trie node at the depth that the target recall asks for.
+   Only those go on, so the deeper digits of all other labels are never worked out.
 3. Shingles that only one of them has can only lower a similarity. A text with too many is out, like
    the crowds that share nothing but boilerplate. Texts that differ only in such shingles, like the
    fillings of a template, have one *shape*, and again one takes part for all. Both steps are exact.
@@ -68,14 +69,15 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     ids, so an id that is used for different texts can join their classes.
     """
     rows = texts_of(documents).withColumn("text_key", F.unhex(F.sha2("text", 224)))
-    signed = settle(rows.select("doc_id", "text_key", _signature(similarity)).select("doc_id", "text_key", "signed.*"))
+    prefixes = _signature(similarity, similarity.shortest_prefix).alias("signed")
+    signed = settle(rows.select("doc_id", "text_key", prefixes).select("doc_id", "text_key", "signed.*"))
     texts = settle(
         signed.where("doc_id IS NOT NULL AND shingles > 0")
         .groupBy("text_key")
         .agg(*columns(doc_id="min(doc_id)", copies="count(*)", shingles="first(shingles)", labels="first(labels)"))
     )
     leaves = _leaves_of_shared_nodes(texts, similarity)
-    matched = texts.join(leaves, "doc_id", "left_semi")
+    matched = texts.drop("labels").join(leaves, "doc_id", "left_semi")
     members = rows.join(matched, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
     links = _links_between_texts(settle(members.withColumn("set", _shingle_set(similarity))), leaves, similarity)
     linked = texts.join(links, "text_key", "left").where("copies > 1 OR links > 0").selectExpr(
@@ -101,22 +103,22 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return documents.join(listed, "doc_id", "left_anti").unionByName(repeated).to(documents.schema)
 
 
-def _signature(similarity: Similarity) -> Column:
+def _signature(similarity: Similarity, digits: int) -> Column:
     @F.arrow_udf("struct<labels binary, shingles long>")
     def sign(texts: pa.Array) -> pa.Array:
         slices = slices_by_bytes(texts, _SIGNING_BYTES)
-        parts = (similarity.forest.sign(texts[rows], similarity.shingle_words) for rows in slices)
+        parts = (similarity.forest.sign(texts[rows], similarity.shingle_words, digits) for rows in slices)
         labels, shingles = map(np.concatenate, zip(*parts))
         packed = as_strings(labels.ravel(), np.arange(len(labels) + 1) * labels.shape[1], pa.large_binary())
         return pa.StructArray.from_arrays([packed.cast(pa.binary()), shingles], ["labels", "shingles"])
 
-    return sign("text").alias("signed")
+    return sign("text")
 
 
 def _leaves_of_shared_nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """`node`, `doc_id` and the node's `lowest` id, for the highest nodes searched that hold several texts."""
-    forest, prefix_bytes = similarity.forest, DIGIT_BYTES * similarity.shortest_prefix
-    starts = range(1, forest.trees * forest.depth * DIGIT_BYTES, forest.depth * DIGIT_BYTES)
+    prefix_bytes = DIGIT_BYTES * similarity.shortest_prefix
+    starts = range(1, similarity.forest.trees * prefix_bytes, prefix_bytes)
     nodes = ", ".join(f"xxhash64({start}, substr(labels, {start}, {prefix_bytes}))" for start in starts)
     leaves = texts.selectExpr("doc_id", f"explode(array({nodes})) AS node")
     shared = leaves.groupBy("node").agg(*columns(lowest="min(doc_id)", size="count(*)")).where("size > 1")
@@ -128,7 +130,8 @@ def _links_between_texts(members: DataFrame, leaves: DataFrame, similarity: Simi
     shaped = settle(_shapes(members, similarity))
     firsts = shaped.groupBy("shape").agg(*columns(first="min(struct(doc_id, text_key, shingles))", rows="sum(copies)"))
     shapes = settle(firsts.select("shape", "first.*", "rows"))
-    stand_ins = members.select("text_key", "text", "labels").join(shapes.drop("shape"), "text_key")
+    labels = _signature(similarity, similarity.forest.depth)["labels"]
+    stand_ins = members.select("text_key", "text").join(shapes.drop("shape"), "text_key").withColumn("labels", labels)
     cells = _cells(leaves, shapes.groupBy("doc_id").agg(*columns(shingles="sum(shingles)")), similarity)
 
     def verify(tile: pa.Table) -> pa.Table:

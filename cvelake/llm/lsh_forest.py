@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from cvelake.llm.words import split_words, windows
+from cvelake.llm.arrays import offsets_of, ranges
+from cvelake.llm.words import window_counts
 
 DIGIT_BYTES = 2
 
@@ -36,17 +37,23 @@ class Forest:
 
     def shingles(self, texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit hash of every shingle, and the offsets of each text's hashes."""
-        words = split_words(texts)
-        rows, offsets = windows(words, shingle_words, pad_short=True)
-        spellings = [*words.spellings.cast(pa.large_binary()).to_pylist(), b""]
-        word_hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        sums = word_hashes[rows] @ self._odd_numbers("word", shingle_words)
-        return (sums ^ sums >> np.uint64(32)) * self._odd_numbers("mix", 1), offsets
-
-    def sign(self, texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's labels, tree after tree in a row of bytes, and its number of shingles, repeats included."""
+        gap = [b""] * shingle_words
+        spaced = [_word_hashes(text.split() + gap) for text in texts.cast(pa.large_binary()).to_pylist()]
+        bounds, word_hashes = offsets_of(list(map(len, spaced))), np.concatenate([*spaced, _word_hashes(gap)])
+        sums = np.zeros(bounds[-1], np.uint64)
+        for place, factor in enumerate(self._odd_numbers("word", shingle_words)):
+            sums += word_hashes[place : place + len(sums)] * factor
+        counts = window_counts(np.diff(bounds) - len(gap), shingle_words, pad_short=True)
+        sums = sums[ranges(bounds[:-1], counts)]
+        return (sums ^ sums >> np.uint64(32)) * self._odd_numbers("mix", 1), offsets_of(counts)
+
+    def sign(self, texts: pa.Array, shingle_words: int, digits: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's labels, tree after tree in a row of bytes, and its number of shingles, repeats included.
+
+        With `digits`, only that many leading digits of each label are worked out.
+        """
         hashes, offsets = self.shingles(texts, shingle_words)
-        factors = self._odd_numbers("digit", self.trees * self.depth)
+        factors = self._odd_numbers("digit", self.trees * self.depth).reshape(self.trees, -1)[:, :digits].ravel()
         lowest = _min_hashes((hashes >> np.uint64(32)).astype(np.uint32), offsets, factors.astype(np.uint32))
         return np.ascontiguousarray(lowest.T, "<u2").view(np.uint8), np.diff(offsets)
 
@@ -77,6 +84,10 @@ class Forest:
         return np.array([xxh3_64_intdigest(name, self.seed) | 1 for name in names], np.uint64)
 
 
+def _word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 def _min_hashes(values: np.ndarray, offsets: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """Per factor and row, the least product of the factor with a value. Each step stays in the CPU's cache."""
     lowest = np.full((len(factors), len(offsets) - 1), np.iinfo(np.uint32).max, np.uint32)

@@ -40,13 +40,18 @@ def windows(words: Words, size: int, pad_short: bool = False) -> tuple[np.ndarra
     With `pad_short`, a text with fewer words, but some, has one row that is filled up with -1.
     """
     lengths = np.diff(words.offsets)
-    counts = np.maximum(lengths - size + 1, (lengths > 0) if pad_short else 0)
+    counts = window_counts(lengths, size, pad_short)
     starts = words.offsets[:-1] + size * np.arange(len(lengths))
     spaced = np.full(len(words.codes) + size * len(words.offsets), -1, np.int32)
     spaced[np.arange(len(words.codes)) + size * owners_of(words.offsets)] = words.codes
     return np.lib.stride_tricks.sliding_window_view(spaced, size)[ranges(starts, counts)], offsets_of(counts)
 
 
+def window_counts(lengths: np.ndarray, size: int, pad_short: bool) -> np.ndarray:
+    """How many rows `windows` gives for texts with these numbers of words."""
+    return np.maximum(lengths - size + 1, (lengths > 0) if pad_short else 0)
+
+
 def row_codes(rows: np.ndarray) -> np.ndarray:
     """Numbers from 0 for the distinct rows of a matrix."""
     rows = np.ascontiguousarray(rows)

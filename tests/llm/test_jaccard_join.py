@@ -7,8 +7,8 @@ import pytest
 from cvelake.llm import jaccard_join as jaccard
 from cvelake.llm import queries
 from cvelake.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
-from cvelake.llm.lsh_forest import Forest
-from tests.llm.corpora import CLASHING_COLUMNS, ODD_ROWS, bag, documents, prose, stored_rows
+from cvelake.llm.lsh_forest import DIGIT_BYTES, Forest
+from tests.llm.corpora import CLASHING_COLUMNS, ODD_ROWS, ODD_TEXTS, bag, documents, prose, stored_rows
 
 
 def brute_force(rows):
@@ -73,6 +73,12 @@ def test_empty_table(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 
 
+def test_leading_digits_alone_equal_those_of_the_whole_labels():
+    forest, texts = Forest(), pa.array([text or "" for text in ODD_TEXTS])
+    whole, leading = (forest.sign(texts, 5, digits)[0].reshape(len(texts), forest.trees, -1) for digits in (None, 3))
+    assert np.array_equal(leading, whole[:, :, : 3 * DIGIT_BYTES])
+
+
 def test_shorter_prefixes_raise_the_recall_as_promised():
     forest, pairs = Forest(trees=4), 1500
     texts = [" ".join(f"{pair}.{at}" for at in range(shift, 49 + shift)) for shift in (0, 5) for pair in range(pairs)]
