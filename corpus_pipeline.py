@@ -5,11 +5,12 @@ All but the last return the columns of `docs`.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cvelake.llm import jaccard_join, packing, quality, suffix_dedup, toxicity
-from cvelake.llm.corpus import settle
+from cvelake.llm.corpus import settle_result
 from cvelake.llm.encoding import tokenizer_file
 from cvelake.llm.queries import WORD_TOKENIZER, read_table, toxicity_chain
 from cvelake.session import build_session
@@ -53,10 +54,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read by the next stage."""
+    """Apply the stages to `documents`. Each result is written to the shared folder and read by the next stage.
+
+    Only these results stay there; a stage's own intermediate tables are removed when it ends.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = settle_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 

@@ -1,12 +1,12 @@
 """What the corpus operators share on the Spark side: their input columns and their staged tables."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cvelake.operators.staging import stage_table
+from cvelake.operators.staging import releasing_staged, scratch_folder, stage_table
 
 _WHILE_WRITING = {
     # Nothing reads a written table's shuffles again, so the disk holds only those of the current step.
@@ -50,3 +50,13 @@ def settle(frame: DataFrame) -> DataFrame:
     """
     with writing(frame.sparkSession):
         return stage_table(frame)
+
+
+def settle_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like `settle(build())`, but the tables that `build` settles on its way are removed once the result is written."""
+    path = scratch_folder(spark)
+    with releasing_staged(spark):
+        result = build()
+        with writing(spark):
+            result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)

@@ -1,5 +1,6 @@
 import corpus_pipeline
-from cvelake.llm.corpus import settle
+from cvelake.llm.corpus import settle, settle_result
+from cvelake.sources import files
 from tests.llm.corpora import ODD_ROWS, crc32, documents, prose
 
 # A nonsense word that stands for abuse, made up for these tests.
@@ -40,6 +41,19 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, word
     assert [row.token_ids for row in pieces if row.doc_id == 300] == [[*word_ids(kept[300].text), 0]]
 
 
+def test_a_result_outlives_the_tables_that_it_was_made_from(spark):
+    intermediate = []
+
+    def doubled():
+        numbers = settle(spark.range(3))
+        intermediate.extend(numbers.inputFiles())
+        return numbers.selectExpr("2 * id AS id")
+
+    result = settle_result(spark, doubled)
+    assert intermediate and not any(files.exists(spark, path) for path in intermediate)
+    assert sorted(row.id for row in result.collect()) == [0, 2, 4]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     corpus_pipeline.main([write_tables(documents(spark, []), tmp_path), str(tmp_path / "sequences")])
     assert spark.read.parquet(str(tmp_path / "sequences")).select("sequence_id", "token_ids").collect() == []
