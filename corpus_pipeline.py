@@ -25,7 +25,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and incompressible documents, null and empty ones among them."""
+    """Drop short, repetitive, incompressible and symbol-laden documents, null and empty ones among them."""
     return quality.drop_low_quality(docs)
 
 

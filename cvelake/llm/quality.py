@@ -3,6 +3,7 @@
 Repetitive text compresses far better than prose, and encoded or random text far worse. Prose itself
 compresses better the longer it is, so the accepted band depends on the length. Fixed chunks are
 judged too, since a document that is half repeats and half noise can look normal as a whole.
+Text padded with symbols can compress like prose, above all when it is short, so symbols are limited too.
 """
 
 from dataclasses import dataclass
@@ -36,20 +37,25 @@ class QualityRules:
     least_words: int = 10
     most_repeated_percent: int = 20
     # Bytes, lowest ratio and highest ratio, interpolated by the logarithm of the length. The floor lies
-    # about a fifth under prose, and the ceiling under the 0.75 of base64 once framing stops mattering.
+    # just under prose, since padding lowers the ratio by only about a tenth, and the ceiling under the
+    # 0.75 of base64 once framing stops mattering. Formulaic prose, such as legal text, needs lower floors.
     bands: tuple[tuple[int, float, float], ...] = (
         (16, 0.60, 1.70),
         (64, 0.55, 1.25),
-        (256, 0.48, 0.92),
-        (1 << 10, 0.42, 0.72),
-        (4 << 10, 0.37, 0.67),
-        (16 << 10, 0.33, 0.64),
-        (64 << 10, 0.30, 0.62),
-        (1 << 20, 0.24, 0.60),
+        (256, 0.55, 0.92),
+        (512, 0.53, 0.82),
+        (1 << 10, 0.48, 0.72),
+        (2 << 10, 0.443, 0.695),
+        (4 << 10, 0.412, 0.67),
+        (8 << 10, 0.393, 0.655),
+        (16 << 10, 0.38, 0.64),
+        (64 << 10, 0.36, 0.62),
+        (1 << 20, 0.34, 0.60),
     )
     chunk_bytes: int = 1024
     most_odd_chunks_percent: int = 40
     level: int = 3
+    most_symbols_per_100_words: int = 25
 
     def band(self, n_bytes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and the highest accepted ratio for texts of these lengths."""
@@ -149,5 +155,6 @@ def _rejections(measures: dict[str, np.ndarray], rules: QualityRules) -> pa.Arra
         "repetitive": measures["compression_ratio"] < lowest,
         "incompressible": measures["compression_ratio"] > highest,
         "odd_chunks": 100 * odd_chunks > rules.most_odd_chunks_percent * measures["n_chunks"],
+        "symbols": 100 * measures["n_symbols"] > rules.most_symbols_per_100_words * measures["n_words"],
     }
     return pc.case_when(pa.StructArray.from_arrays(list(failures.values()), list(failures)), *failures)

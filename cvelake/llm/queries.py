@@ -61,7 +61,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document and judge it by its compression bands."""
+    """Measure every document and judge it by its compression bands and its share of symbols."""
     return assess_quality(read_table(spark, data_dir, "documents"))
 
 

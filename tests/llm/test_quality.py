@@ -23,6 +23,11 @@ def noise(size):
     return base64.encodebytes(random.Random(size).randbytes(size)).decode()
 
 
+def padded(text):
+    # Deliberately corrupted text, made up for these tests.
+    return text.replace(" ", " | ")
+
+
 def test_measures_of_odd_rows(spark):
     rows = [*ODD_ROWS, (60, "a b\n \n \na b\na b \nc\x0bd\x0ce\x1cf a b a b a b a"), (61, "a b a b a")]
     assessed = assess_quality(documents(spark, rows)).collect()
@@ -39,6 +44,28 @@ def test_stored_documents_are_measured_and_clean_ones_kept(spark, medium_snapsho
     assert sum(verdicts) >= 0.99 * len(verdicts)
 
 
+def test_stored_junk_is_rejected_and_the_longer_mostly_by_compression(spark, medium_snapshot):
+    quality = dict(stored_rows(medium_snapshot, "labels", "doc_id", "quality"))
+    assessed = queries.quality_verdicts(spark, medium_snapshot).collect()
+    junk = [row for row in assessed if quality.get(row.doc_id) == 0 and not row.base_failed]
+    by_compression = [row.rejection in ("repetitive", "odd_chunks") for row in junk if row.n_bytes >= 2048]
+    assert sum(by_compression) >= 0.75 * len(by_compression) > 0
+    assert not any(row.kept for row in junk)
+
+
+def test_prose_stays_and_its_padded_copy_goes_at_every_length(spark):
+    lengths = [15, 40, 75, 150, 300, 600, 1200, 2400, 9000, 40_000, 150_000]
+    clean = {words: prose(words, words) for words in lengths}
+    table = documents(spark, [*clean.items(), *((-words, padded(text)) for words, text in clean.items())])
+    assert sorted(row.doc_id for row in drop_low_quality(table).collect()) == lengths
+    assert {row.rejection for row in assess_quality(table).where("doc_id <= -300").collect()} == {"repetitive"}
+
+
+def test_symbols_pass_up_to_one_in_four_words(spark):
+    table = documents(spark, [(count, prose(1, 20).replace(" ", "% ", count)) for count in (5, 6)])
+    assert {row.n_symbols: row.rejection for row in assess_quality(table).collect()} == {5: None, 6: "symbols"}
+
+
 def test_each_rule_rejects_its_kind_of_text(spark):
     log = "\n".join(f"GET /shop/catalogue/item?colour=green&page={number} HTTP/1.1" for number in range(80))
     cases = [
