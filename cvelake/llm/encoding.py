@@ -33,7 +33,7 @@ from cvelake.llm.arrays import (
 )
 
 BATCH_BYTES = 2 << 20
-# A Python worker remembers words until they have this many ids, which takes some 80 MB.
+# A Python worker remembers words until they have this many ids, which takes some 80 MB, and then starts afresh.
 MEMO_IDS = 10_000_000
 
 Encode = Callable[[pa.Array], pa.ListArray]
@@ -41,7 +41,7 @@ Encode = Callable[[pa.Array], pa.ListArray]
 # The white space beyond ASCII. A blank that follows one of these continues its run.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(space).encode()[-2:]) for space in _WIDE_SPACES]
-_PLAIN_BOUNDARY = re.compile(rb"(?<=[!-~])[ \n]")
+_BOUNDARY_SEARCH_BYTES = 4096
 
 # Steps of a tokenizer that are known not to look across the end of a word.
 _LOCAL_NORMALIZERS = [
@@ -69,7 +69,7 @@ class BatchEncoder:
     """Applies `encode` to whole texts or, if `by_words`, to the words that it hasn't seen yet."""
 
     def __init__(self, encode: Encode, by_words: bool, batch_bytes: int = BATCH_BYTES):
-        self._encode = _Memo(encode) if by_words else encode
+        self._encode = Memo(encode) if by_words else encode
         self._by_words, self._batch_bytes = by_words, batch_bytes
 
     def ids(self, texts: pa.Array, end_id: int | None = None) -> pa.ListArray:
@@ -95,7 +95,7 @@ class BatchEncoder:
         data, offsets = flat_bytes(texts)
         for start, end in pairwise(self._batch_ends(data, offsets)):
             inside = np.clip(offsets, start, end) - start
-            cuts = _safe_cuts(data[start:end], inside) if self._by_words else np.unique(inside)
+            cuts = safe_cuts(data[start:end], inside) if self._by_words else np.unique(inside)
             coded = pc.dictionary_encode(as_strings(data[start:end], cuts))
             yield self._encode(coded.dictionary), coded.indices.to_numpy(), np.searchsorted(cuts, inside)
 
@@ -106,16 +106,20 @@ class BatchEncoder:
         while end < len(data):
             full = min(end + self._batch_bytes, len(data))
             end = int(offsets[np.searchsorted(offsets, full)])
-            if self._by_words and (boundary := _PLAIN_BOUNDARY.search(memoryview(data), full, end)):
-                end = boundary.start()
+            if self._by_words:
+                end = _next_cut(data, full, end)
             yield end
 
 
-class _Memo:
+class Memo:
     """`encode` for distinct words, remembering their ids under their 128-bit hashes, which it keeps sorted."""
 
-    def __init__(self, encode: Encode):
-        self._encode, self._ids, self._used = encode, np.empty(MEMO_IDS, np.int32), 0
+    def __init__(self, encode: Encode, most_ids: int = MEMO_IDS):
+        self._encode, self._ids = encode, np.empty(most_ids, np.int32)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._used = 0
         # Both halves of the hash and where the ids lie. The one entry that matches nothing ends every search.
         self._entries = [np.array([-1]).astype(kind) for kind in (np.uint64, np.uint64, np.int32, np.int32)]
 
@@ -136,6 +140,8 @@ class _Memo:
             self._entries = [np.insert(column, at[is_new], more) for column, more in zip(self._entries, added)]
             self._ids[self._used : self._used + len(ids)] = ids
             self._used += len(ids)
+        else:
+            self._forget()
         return pa.concat_arrays([remembered, fresh]).take(np.argsort(np.append(order[~is_new], order[is_new])))
 
 
@@ -183,7 +189,7 @@ def survives_cuts(special: dict) -> bool:
     return not looks_around and not re.search(r"[\s,.]|!$", special["content"])
 
 
-def _safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+def safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """The ends of the texts, the blanks that start a run of white space, and a comma or stop behind a letter."""
     blanks = np.flatnonzero(((data[1:] == 32) | (data[1:] == 10)) & (data[:-1] > 32)) + 1
     endings = data[np.maximum(blanks - 2, 0)].astype(np.uint16) << 8 | data[blanks - 1]
@@ -195,7 +201,17 @@ def _safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def _can_cut(definition: dict) -> bool:
+def _next_cut(data: np.ndarray, start: int, end: int) -> int:
+    """The first safe cut from `start` on in a text that stops at `end`. A cut depends on the two bytes before it."""
+    for place in range(start, end, _BOUNDARY_SEARCH_BYTES):
+        first = max(place - 2, 0)
+        cuts = first + safe_cuts(data[first : min(place + _BOUNDARY_SEARCH_BYTES, end)], np.empty(0, int))
+        if len(later := cuts[cuts >= place]):
+            return int(later[0])
+    return end
+
+
+def can_cut(definition: dict) -> bool:
     """Whether a tokenizer is made only of steps under which cutting behind words changes no id."""
     normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"]
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
@@ -210,19 +226,25 @@ def _can_cut(definition: dict) -> bool:
     )
 
 
-def _tokenizers_encoder(file: bytes, batch_bytes: int) -> BatchEncoder:
+def open_tokenizer(file: bytes) -> Tokenizer:
+    """A tokenizer that neither truncates nor pads."""
     # Spark gives each task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
+
+
+def encoding_with(tokenizer: Tokenizer, by_words: bool) -> Encode:
+    """Encodes whole texts or, if `by_words`, the pieces between safe cuts, many to a call."""
 
     def encode(texts: list[str]) -> pa.ListArray:
         calls = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 64))
-        return _as_id_lists(encoding.ids for encoding in chain.from_iterable(calls))
+        return as_id_lists(encoding.ids for encoding in chain.from_iterable(calls))
 
-    if not _can_cut(json.loads(file)):
-        return BatchEncoder(lambda texts: encode(texts.to_pylist()), False, batch_bytes)
+    if not by_words:
+        return lambda texts: encode(texts.to_pylist())
     tokenizer.add_tokens([AddedToken(_WORD_SEPARATOR, normalized=False)])
     separator = tokenizer.token_to_id(_WORD_SEPARATOR)
 
@@ -232,15 +254,20 @@ def _tokenizers_encoder(file: bytes, batch_bytes: int) -> BatchEncoder:
         ends = np.flatnonzero(ids == separator)
         return as_lists(ids[ids != separator], np.append(0, ends - np.arange(len(ends))))
 
-    return BatchEncoder(encode_words, True, batch_bytes)
+    return encode_words
+
+
+def _tokenizers_encoder(file: bytes, batch_bytes: int) -> BatchEncoder:
+    by_words = can_cut(json.loads(file))
+    return BatchEncoder(encoding_with(open_tokenizer(file), by_words), by_words, batch_bytes)
 
 
 def _sentencepiece_encoder(file: bytes, batch_bytes: int) -> BatchEncoder:
     """It marks the start of every input, so texts stay whole."""
     processor = SentencePieceProcessor(model_proto=file)
-    return BatchEncoder(lambda texts: _as_id_lists(map(processor.encode, texts.to_pylist())), False, batch_bytes)
+    return BatchEncoder(lambda texts: as_id_lists(map(processor.encode, texts.to_pylist())), False, batch_bytes)
 
 
-def _as_id_lists(rows: Iterator[list[int]]) -> pa.ListArray:
+def as_id_lists(rows: Iterator[list[int]]) -> pa.ListArray:
     arrays = [np.array(row, np.int32) for row in rows]
     return as_lists(np.concatenate([np.empty(0, np.int32), *arrays]), offsets_of([len(array) for array in arrays]))
