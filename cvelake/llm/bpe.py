@@ -66,7 +66,7 @@ class Codec:
         # Which characters are letters depends on the Unicode version, so the library's own splitter decides.
         self._splitter = ByteLevel(add_prefix_space=False)
 
-        byte_of = _byte_alphabet()
+        byte_of = byte_alphabet()
         self._symbol_of = np.zeros(max(byte_of) + 1, np.int32)
         self._symbol_of[list(byte_of)] = [vocabulary[chr(letter)] for letter in byte_of]
         spelling = {index: token.translate(byte_of).encode("latin-1") for token, index in vocabulary.items()}
@@ -171,7 +171,7 @@ class PairIndex:
             self._positions.setdefault(rank, []).append(at[first:end])
 
 
-def _byte_alphabet() -> dict[int, int]:
+def byte_alphabet() -> dict[int, int]:
     """The byte that each code point of a byte-level vocabulary stands for."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = sorted(set(range(256)) - set(visible))

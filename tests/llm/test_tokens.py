@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cvelake.llm import bpe, queries
-from cvelake.llm.encoding import library_encoder, tokenizer_file
+from cvelake.llm.encoding import BatchEncoder, Memo, as_id_lists, library_encoder, tokenizer_file
 from cvelake.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from cvelake.llm.token_counts import count_tokens
 from cvelake.llm.token_store import Layout, TokenStore
@@ -42,6 +42,31 @@ def test_cutting_texts_changes_no_id(tiny_batch_encoders, texts):
         assert encoder.lengths(pa.array(texts, pa.string())).tolist() == [len(ids) for ids in expected]
 
 
+@pytest.mark.parametrize("text", ["слово за словом " * 500, "漢字のみの行\n" * 500])
+def test_long_texts_of_any_script_make_short_batches(byte_ids, text):
+    batches = []
+
+    def encode(words):
+        batches.append(words)
+        return as_id_lists(map(byte_ids, words.to_pylist()))
+
+    assert BatchEncoder(encode, True, batch_bytes=100).ids(pa.array([text])).to_pylist() == [byte_ids(text)]
+    assert len(batches) >= len(text.encode()) // 130
+
+
+def test_a_full_memo_makes_room_for_new_words():
+    encoded = []
+
+    def encode(words):
+        encoded.extend(words.to_pylist())
+        return as_id_lists([len(word)] for word in words.to_pylist())
+
+    memo = Memo(encode, most_ids=2)
+    for word in ["a", "bb", "a", "ccc", "ccc", "ccc"]:
+        assert memo(pa.array([word])).to_pylist() == [[len(word)]]
+    assert encoded == ["a", "bb", "ccc", "ccc"]
+
+
 def test_counts_of_odd_rows(spark, word_ids):
     counted = count_tokens(documents(spark, ODD_ROWS), tokenizer_file(WORD_TOKENIZER), batch_bytes=2000)
     sizes = [(doc_id, len((text or "").encode()), len(word_ids(text))) for doc_id, text in ODD_ROWS]
