@@ -3,13 +3,16 @@
 Where an operator's output is bulky, the query returns digests of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cvelake.defaults import utc_now
 from cvelake.llm import bpe, packing, suffix_dedup, toxicity, vector_search, warc
+from cvelake.llm.alignment import Alignment
+from cvelake.llm.collocations import top_collocations
 from cvelake.llm.encoding import ids_as_checksums, tokenizer_file
 from cvelake.llm.jaccard_join import jaccard_join
+from cvelake.llm.main_text import extract_main_text
 from cvelake.llm.quality import assess_quality
 from cvelake.llm.token_counts import count_tokens
 from cvelake.llm.token_store import TokenStore
@@ -17,6 +20,7 @@ from cvelake.operators.staging import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +92,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align two tokenizers on every document, weigh its links by the whole corpus, and digest its groups."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256")
+
+    documents = read_table(spark, data_dir, "documents")
+    alignment = Alignment(spark, tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
+    return alignment.align(documents, alignment.count_links(documents), show_groups=digest)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together best."""
+    return top_collocations(read_table(spark, data_dir, "documents"), per_language=2000)
+
+
 def toxicity_chain(documents: DataFrame, data_dir: str) -> toxicity.Chain:
     """The chain for the `labels` table: first whether a text is spam, then whether it is toxic."""
     labels = read_table(documents.sparkSession, data_dir, "labels").selectExpr("doc_id", "1 - quality AS spam", "toxic")
