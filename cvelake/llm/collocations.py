@@ -26,8 +26,10 @@ SCORE_SCALE = 1_000_000
 # The filter of frequent phrases grows to 16 MB. Beyond that it lets more rare ones through, which only costs work.
 MOST_FILTER_CELLS = 1 << 21
 _PHRASES_PER_CELL = 6
-# A part of a stripe stands for at most this fraction of a partition's words, which also bounds the hot prefixes.
-_PARTS_PER_PARTITION = 8
+# No part of a stripe stands for more than a bucket's share of the words, so hot prefixes are fewer than buckets.
+_BUCKETS_PER_PARTITION = 4
+# How many lists of leading phrases are merged in one step.
+_FAN_IN = 16
 
 
 @dataclass(frozen=True)
@@ -51,16 +53,14 @@ def top_collocations(documents: DataFrame, per_language: int, mining: Mining = M
 
     The higher score goes first, then the more frequent phrase, then the lower in UTF-8 byte order.
     """
-    order = F.desc("score"), F.desc("a"), "phrase"
-
-    def leading(phrases: DataFrame, *keys: str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return phrases.withColumn("rank", rank).where(F.col("rank") <= per_language)
+    rank = F.row_number().over(Window.partitionBy("lang", "salt").orderBy(F.desc("score"), F.desc("a"), "phrase"))
 
     def build() -> DataFrame:
-        salt = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(documents)))
-        salted = score_phrases(documents, mining).where("NOT is_fragment").withColumn("salt", salt)
-        top = leading(leading(salted, "lang", "salt"), "lang")
+        top, salts = score_phrases(documents, mining).where("NOT is_fragment"), _FAN_IN * shuffle_partitions(documents)
+        while salts > 1:
+            salts = -(-salts // _FAN_IN)
+            ranked = top.withColumn("salt", F.pmod(F.xxhash64("phrase"), F.lit(salts))).withColumn("rank", rank)
+            top = ranked.where(F.col("rank") <= per_language)
         return top.selectExpr("lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score")
 
     return settle_result(documents.sparkSession, build)
@@ -103,13 +103,13 @@ def score_phrases(documents: DataFrame, mining: Mining = Mining()) -> DataFrame:
 def _merged_stripes(documents: DataFrame, mining: Mining) -> DataFrame:
     """The parts of the stripes of the empty prefix and of all frequent ones, with only their frequent words."""
     texts = documents.select(F.nvl(F.make_valid_utf8("lang"), F.lit(NO_LANGUAGE)), whole_text()).toDF("lang", "text")
-    prefixes, levels = stripes.Prefixes(usual_parts=_PARTS_PER_PARTITION * shuffle_partitions(texts)), []
+    prefixes, levels = stripes.Prefixes(_BUCKETS_PER_PARTITION * shuffle_partitions(texts)), []
     for size in range(mining.most_words):
         if levels:
-            prefixes = _describe_prefixes(levels[-1], size)
+            prefixes = _describe_prefixes(levels[-1], size, prefixes.buckets)
         known = texts.sparkSession.sparkContext.broadcast(prefixes)
-        made = texts.mapInArrow(partial(stripes.make_stripes, known), stripes.STRIPE_SCHEMA)
-        together = made.repartition(*stripes.KEY).sortWithinPartitions(F.xxhash64(*stripes.KEY), *stripes.KEY)
+        made = texts.mapInArrow(partial(stripes.make_stripes, known), stripes.PACK_SCHEMA)
+        together = made.repartitionById(shuffle_partitions(texts), "bucket").sortWithinPartitions("bucket", "lang")
         merge = partial(stripes.merge_stripes, mining.least_count)
         levels.append(settle(together.mapInArrow(merge, stripes.MERGED_SCHEMA)))
     return reduce(DataFrame.union, levels)
@@ -121,7 +121,7 @@ def _extensions(merged: DataFrame) -> DataFrame:
     return phrases.withColumn("words", F.split("phrase", " "))
 
 
-def _describe_prefixes(merged: DataFrame, size: int) -> stripes.Prefixes:
+def _describe_prefixes(merged: DataFrame, size: int, buckets: int) -> stripes.Prefixes:
     """What the next pass needs of the frequent extensions in `merged`. Both collected tables have a fixed bound."""
     frequent = _extensions(merged).selectExpr(f"{stripes.PHRASE_HASH} AS hash", "a")
     phrases, occurrences = frequent.selectExpr("count(*)", "nvl(sum(a), 0)").first()
@@ -130,6 +130,7 @@ def _describe_prefixes(merged: DataFrame, size: int) -> stripes.Prefixes:
     filled = by_cell.agg(*columns(bits=f"bit_or({stripes.FILTER_BITS})")).toArrow()
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
 
-    per_part = occurrences // (_PARTS_PER_PARTITION * shuffle_partitions(merged)) + 1
+    per_part = occurrences // buckets + 1
     hot = frequent.where(F.col("a") > per_part).selectExpr("hash", f"a div {per_part} + 1 AS parts").toArrow()
-    return stripes.Prefixes(size, cells.view(np.uint64), *(column.to_numpy().view(np.uint64) for column in hot.columns))
+    hashes, parts = (column.to_numpy().view(np.uint64) for column in hot.columns)
+    return stripes.Prefixes(buckets, size, cells.view(np.uint64), hashes, parts)

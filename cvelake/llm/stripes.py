@@ -3,10 +3,15 @@
 A stripe belongs to a prefix of words in one language and counts the words that follow it. Whatever
 isn't counted under a word, such as the end of a sentence, is counted under `REST`. So the entries
 of a stripe always add up to the frequency of its prefix.
+
+Most stripes of a batch have only an entry or two. So they are hashed into buckets and shuffled in
+*packs*: one row with the prefixes, sizes, words and counts of all stripes of a bucket and language.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +19,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from xxhash import xxh64_intdigest
 
-from cvelake.llm.arrays import as_strings, flat_bytes, owners_of, row_sums, slices_by_bytes, sums_by_key
+from cvelake.llm.arrays import as_strings, flat_bytes, offsets_of, owners_of, row_sums, slices_by_bytes, sums_by_key
 from cvelake.llm.words import Words, split_words
 
-KEY = ("lang", "prefix", "part")
-STRIPE_SCHEMA = "lang string, prefix string, part int, next map<string, int>"
+PACK_SCHEMA = "bucket int, lang string, prefixes binary, sizes binary, words binary, counts binary"
 MERGED_SCHEMA = "lang string, prefix string, total long, next map<string, long>"
 REST = ""
 
@@ -33,24 +37,25 @@ PHRASE_HASH = f"""aggregate(words, xxhash64(lang),
 FILTER_BITS = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(hash, {shift}) & 63))" for shift in _BIT_SHIFTS)
 
 _BATCH_BYTES = 6 << 20
+_MERGE_BYTES = 16 << 20
 _SPARK_SEED = 42
-_PLAIN = np.frombuffer(bytes.maketrans(PIECE_ENDS, b" " * len(PIECE_ENDS)).lower(), np.uint8)
-_ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
+_LOW_HALF = (1 << 32) - 1
+_AS_LOWER_LINES = bytes.maketrans(PIECE_ENDS, b"\n" * len(PIECE_ENDS)).lower()
 
 
 @dataclass(frozen=True)
 class Prefixes:
     """What tasks know of the phrases with `size` words, by their hashes.
 
-    The Bloom filter `cells` passes all frequent ones. The stripe of each `hot` one is split into its
-    number of `parts`, and any other into `usual_parts`. A collision costs work and changes no count.
+    The Bloom filter `cells` passes all frequent ones. The stripe of each `hot` one is split by word into its
+    number of `parts`, and that of the empty prefix over all `buckets`. A collision costs work and changes no count.
     """
 
+    buckets: int
     size: int = 0
     cells: np.ndarray = field(default_factory=lambda: ~np.zeros(1, np.uint64))
     hot: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
     parts: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
-    usual_parts: int = 1
 
     def may_be_frequent(self, hashes: np.ndarray) -> np.ndarray:
         cells = self.cells[hashes % np.uint64(len(self.cells))]
@@ -58,36 +63,51 @@ class Prefixes:
 
     def parts_of(self, hashes: np.ndarray) -> np.ndarray:
         places = pc.index_in(hashes, pa.array(self.hot)).fill_null(-1).to_numpy()
-        return np.append(self.parts, np.uint64(self.usual_parts))[places]
+        return np.append(self.parts, np.uint64(1 if self.size else self.buckets))[places]
+
+
+class _Stripes(NamedTuple):
+    """Stripe `i` belongs to `prefixes[i]` and has the next `sizes[i]` of the `words` and `counts`."""
+
+    prefixes: pa.Array
+    sizes: np.ndarray
+    words: pa.Array
+    counts: np.ndarray
 
 
 def make_stripes(prefixes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows of `lang` and `text`, one stripe per part of each prefix that some megabytes of them hold."""
+    """From rows of `lang` and `text`, packs with one stripe per part of each prefix in some megabytes of them."""
     for batch in batches:
         for rows in slices_by_bytes(batch["text"], _BATCH_BYTES):
-            yield _stripes_of(batch[rows], prefixes.value)
+            yield _packs_of(batch[rows], prefixes.value)
 
 
 def merge_stripes(least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up stripes that come sorted by `KEY`. Those left have their `total` and the words counted `least` times."""
-    unfinished = []
-    for batch in batches:
-        wide = batch.set_column(len(KEY), "next", batch["next"].cast(pa.map_(pa.string(), pa.int64())))
-        merged = _add_neighbours(pa.concat_batches([*unfinished, wide]))
-        yield _summed_up(merged[:-1], least)
-        unfinished = [merged[-1:]]
-    yield from (_summed_up(stripe, least) for stripe in unfinished)
+    """Add up the stripes of packs that come sorted by bucket and language, holding one bucket's at a time.
+
+    The merged stripes have their `total` and the words that were counted `least` times or more.
+    """
+    runs = (run for batch in batches for run in _runs(batch))
+    for (_, lang), packs in groupby(runs, lambda run: (run["bucket"][0].as_py(), run["lang"][0].as_py())):
+        waiting, size = [], 0
+        for some in packs:
+            if size >= _MERGE_BYTES:
+                waiting, size = [_add(waiting)], 0
+            waiting.append(_unpack(some))
+            size += some.nbytes
+        yield _summed_up(lang, _add(waiting), least)
 
 
 def _split_pieces(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The lower-case words of each piece, and the text that each word is from."""
     data, offsets = flat_bytes(texts)
-    cuts = np.sort(np.append(offsets, np.flatnonzero(_ENDS_PIECE[data])))
-    words = split_words(as_strings(_PLAIN[data], cuts))
+    lines = np.frombuffer(data.tobytes().translate(_AS_LOWER_LINES), np.uint8)
+    cuts = np.sort(np.append(offsets, np.flatnonzero(lines == ord("\n"))))
+    words = split_words(as_strings(lines, cuts))
     return words, owners_of(words.offsets[np.searchsorted(cuts, offsets)])
 
 
-def _stripes_of(batch: pa.RecordBatch, prefixes: Prefixes) -> pa.RecordBatch:
+def _packs_of(batch: pa.RecordBatch, prefixes: Prefixes) -> pa.RecordBatch:
     size, languages = prefixes.size, batch["lang"].dictionary_encode()
     words, texts = _split_pieces(batch["text"])
     langs, rest = languages.indices.to_numpy()[texts], len(words.spellings)
@@ -102,16 +122,27 @@ def _stripes_of(batch: pa.RecordBatch, prefixes: Prefixes) -> pa.RecordBatch:
     starts = np.flatnonzero((room >= size) & is_frequent[:-1])
     # An extension is no more frequent than what is left of it without the first word.
     following = np.where((room[starts] > size) & is_frequent[starts + 1], codes[starts + size], rest)
-    parts = (word_hashes[following] % prefixes.parts_of(hashes[starts])).astype(np.int32)
 
-    stripes = _numbered(langs[starts], *(codes[starts + place] for place in range(size)), parts)
+    stripes = _numbered(langs[starts], *(codes[starts + place] for place in range(size)))
     examples = np.empty(stripes.max(initial=-1) + 1, np.int64)
-    examples[stripes] = np.arange(len(stripes))
-    firsts = starts[examples]
-    spelt = [spellings.take(codes[firsts + place]) for place in range(size)] or [pa.repeat("", len(firsts))]
+    examples[stripes] = starts
     entries, counts = np.unique(stripes.astype(np.int64) << 32 | following, return_counts=True)
-    keys = languages.dictionary.take(langs[firsts]), pc.binary_join_element_wise(*spelt, " "), parts[examples]
-    return pa.record_batch([*keys, _as_maps(entries, spellings, counts.astype(np.int32), len(firsts))], [*KEY, "next"])
+    starts, following = examples[entries >> 32], entries & _LOW_HALF
+    buckets = (hashes[starts] + word_hashes[following] % prefixes.parts_of(hashes[starts])) % prefixes.buckets
+    packs = buckets.astype(np.int64) << 32 | langs[starts]
+    order = np.sort(pc.dictionary_encode(packs).indices.to_numpy().astype(np.int64) << 32 | np.arange(len(packs)))
+    packs, starts, following, counts = (values[order & _LOW_HALF] for values in (packs, starts, following, counts))
+
+    entry_offsets, stripe_offsets = _run_offsets(packs), _run_offsets(packs, starts)
+    firsts, keys = starts[stripe_offsets[:-1]], packs[entry_offsets[:-1]]
+    spelt = [spellings.take(codes[firsts + place]) for place in range(size)] or [pa.repeat("", len(firsts))]
+    by_stripe = pc.binary_join_element_wise(*spelt, " "), np.diff(stripe_offsets)
+    packed = [
+        *(_pack(column, np.searchsorted(stripe_offsets, entry_offsets)) for column in by_stripe),
+        *(_pack(column, entry_offsets) for column in (spellings.take(following), counts)),
+    ]
+    key = dict(bucket=(keys >> 32).astype(np.int32), lang=languages.dictionary.take(keys & _LOW_HALF))
+    return pa.record_batch(key | dict(zip(_Stripes._fields, packed)))
 
 
 def _hashes(strings: pa.Array) -> np.ndarray:
@@ -121,39 +152,54 @@ def _hashes(strings: pa.Array) -> np.ndarray:
 
 
 def _numbered(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
-    """Numbers from 0 for the distinct combinations of some columns."""
+    """Small numbers for the distinct combinations of some columns."""
     for other in others:
         first = pc.dictionary_encode(first.astype(np.int64) << 32 | other).indices.to_numpy()
     return first
 
 
-def _as_maps(entries: np.ndarray, words: pa.Array, counts: np.ndarray, stripes: int) -> pa.MapArray:
-    """`entries` are sorted, and hold the number of their stripe above that of their word."""
-    offsets = np.searchsorted(entries >> 32, np.arange(stripes + 1)).astype(np.int32)
-    return pa.MapArray.from_arrays(offsets, words.take(entries & 0xFFFFFFFF), counts)
+def _run_offsets(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal `keys` starts, followed by where the last one ends."""
+    differs = np.any([np.diff(key, prepend=-1) != 0 for key in keys], axis=0)
+    return np.append(np.flatnonzero(differs), len(differs))
+
+
+def _pack(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Runs of strings as lines, or of numbers as 32-bit integers."""
+    if isinstance(values, np.ndarray):
+        data, ends = values.astype("<i4").view(np.uint8), 4 * offsets
+    else:
+        data, line_offsets = flat_bytes(pc.binary_join_element_wise(values, "", "\n"))
+        ends = line_offsets[offsets]
+    return as_strings(data, ends, pa.large_binary()).cast(pa.binary())
+
+
+def _unpack(packs: pa.RecordBatch) -> _Stripes:
+    """Prefixes and words keep their line ends."""
+    prefixes, sizes, words, counts = (flat_bytes(packs[name])[0] for name in _Stripes._fields)
+    prefixes, words = (as_strings(text, np.append(0, np.flatnonzero(text == 10) + 1)) for text in (prefixes, words))
+    return _Stripes(prefixes, sizes.view("<i4"), words, counts.view("<i4"))
 
 
-def _entries_of(maps: pa.MapArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words and counts of some stripes, and the offsets of the stripes in them."""
-    offsets = maps.offsets.to_numpy()
-    used = slice(offsets[0], offsets[-1])
-    return maps.keys[used], maps.items[used].to_numpy(), offsets - offsets[0]
+def _runs(packs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    offsets = _run_offsets(packs["bucket"].to_numpy(), packs["lang"].dictionary_encode().indices.to_numpy())
+    return (packs[start:end] for start, end in pairwise(offsets))
 
 
-def _add_neighbours(stripes: pa.RecordBatch) -> pa.RecordBatch:
-    """Add each run of stripes with one key, word by word."""
-    differences = [pc.not_equal(stripes[name][1:], stripes[name][:-1]).to_numpy(zero_copy_only=False) for name in KEY]
-    opens_run = np.append(True, np.any(differences, axis=0))
-    words, counts, offsets = _entries_of(stripes["next"])
-    coded, runs = words.dictionary_encode(), np.cumsum(opens_run) - 1
-    entries, sums = sums_by_key(runs[owners_of(offsets)] << 32 | coded.indices.to_numpy(), counts)
-    keys = stripes.select(KEY).filter(opens_run)
-    return keys.append_column("next", _as_maps(entries, coded.dictionary, sums, len(keys)))
+def _add(parts: list[_Stripes]) -> _Stripes:
+    """Add the stripes of each prefix, word by word."""
+    prefixes, sizes, words, counts = zip(*parts)
+    prefixes, words = (pa.concat_arrays(strings).dictionary_encode() for strings in (prefixes, words))
+    stripes = np.repeat(prefixes.indices.to_numpy().astype(np.int64), np.concatenate(sizes))
+    entries, sums = sums_by_key(stripes << 32 | words.indices.to_numpy(), np.concatenate(counts))
+    return _Stripes(prefixes.dictionary, np.bincount(entries >> 32), words.dictionary.take(entries & _LOW_HALF), sums)
 
 
-def _summed_up(stripes: pa.RecordBatch, least: int) -> pa.RecordBatch:
-    words, counts, offsets = _entries_of(stripes["next"])
-    kept = np.flatnonzero((counts >= least) & pc.not_equal(words, REST).to_numpy(zero_copy_only=False))
-    frequent = _as_maps(owners_of(offsets)[kept].astype(np.int64) << 32 | kept, words, counts[kept], len(stripes))
-    totals = {"total": row_sums(counts, offsets), "next": frequent}
-    return pa.record_batch({"lang": stripes["lang"], "prefix": stripes["prefix"]} | totals)
+def _summed_up(lang: str, stripes: _Stripes, least: int) -> pa.RecordBatch:
+    offsets, is_word = offsets_of(stripes.sizes), pc.not_equal(stripes.words, f"{REST}\n")
+    kept = np.flatnonzero((stripes.counts >= least) & is_word.to_numpy(zero_copy_only=False))
+    lines = stripes.prefixes, stripes.words.take(kept)
+    prefixes, words = (pc.ascii_rtrim(strings, "\n").cast(pa.string()) for strings in lines)
+    frequent = pa.MapArray.from_arrays(np.searchsorted(kept, offsets).astype(np.int32), words, stripes.counts[kept])
+    total = row_sums(stripes.counts, offsets)
+    return pa.record_batch(dict(lang=pa.repeat(lang, len(total)), prefix=prefixes, total=total, next=frequent))

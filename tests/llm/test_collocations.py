@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from cvelake.llm import collocations, queries, stripes
@@ -45,7 +46,7 @@ def chatter():
     chance = random.Random(1)
     words = ["of the"] * 8 + ["New York", "new york city", "É", "é", "a\0b", "\U0001f642", "￮", "x y", *"abcdef"]
     gaps = [" "] * 20 + ["  ", "\t", ". ", ",", ";", ":", "!", "?", "\n", "\v", "\f", "\r\n"]
-    texts = ["".join(chance.choice(words) + chance.choice(gaps) for _ in range(chance.randrange(90))) for _ in range(300)]
+    texts = ["".join(chance.choice(words) + chance.choice(gaps) for _ in range(size % 90)) for size in range(300)]
     return [(chance.choice(["en", "en", "de", "und", "", None]), text) for text in [*texts, *texts[:9], *ODD_TEXTS]]
 
 
@@ -60,6 +61,15 @@ def test_a_full_filter_changes_no_result(spark, monkeypatch):
     assert bag(top_collocations(corpus(spark, chatter()), 2000).collect()) == bag(brute_force(chatter(), 2000))
 
 
+def test_a_bucket_may_be_merged_in_several_steps(spark, monkeypatch):
+    monkeypatch.setattr(stripes, "_MERGE_BYTES", 1)
+    known = spark.sparkContext.broadcast(stripes.Prefixes(buckets=1, size=1))
+    texts = (pa.record_batch(dict(lang=["en"], text=[text])) for text in ["a b a c", "A b. b", "", "c a b"])
+    (merged,) = stripes.merge_stripes(2, stripes.make_stripes(known, texts))
+    found = {row["prefix"]: (row["total"], dict(row["next"])) for row in merged.to_pylist()}
+    assert found == dict(a=(4, dict(b=3)), b=(4, {}), c=(2, {}))
+
+
 def test_phrases_of_stored_documents(spark, medium_snapshot):
     expected = brute_force(stored_rows(medium_snapshot, "documents", "lang", "text"), 2000)
     assert bag(queries.collocations(spark, medium_snapshot).collect()) == bag(expected)
