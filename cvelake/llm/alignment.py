@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,10 +116,11 @@ def _tally(tokenizers: Callable[[], TokenizerPair], batches: Iterator[pa.RecordB
         for rows in slices_by_bytes(batch["text"], _BATCH_BYTES):
             links = tokenizers().link(batch["text"][rows])
             is_regular, occurrences = links.is_one_to_one & (twins[links.a] == links.b), links.occurrences
-            np.add.at(by_a_id, links.a[is_regular], occurrences[is_regular])
-            pairs, counts = sums_by_key(
-                np.append(pairs, links.pairs[~is_regular]), np.append(counts, occurrences[~is_regular])
-            )
+            by_a_id += np.bincount(links.a, occurrences * is_regular, len(twins)).astype(np.int64)
+            irregular = np.flatnonzero(~is_regular)
+            coded = pc.dictionary_encode(links.pairs[irregular])
+            more = np.bincount(coded.indices, occurrences[irregular]).astype(np.int64)
+            pairs, counts = sums_by_key(np.append(pairs, coded.dictionary), np.append(counts, more))
             if len(pairs) >= _PAIRS_PER_TALLY:
                 yield _row_of_lists(by_a_id=nothing, pairs=pairs, links=counts)
                 pairs = counts = nothing
@@ -145,15 +147,17 @@ def _align(
     for batch in batches:
         for rows in slices_by_bytes(batch["text"], _BATCH_BYTES):
             links = tokenizers().link(batch["text"][rows])
-            at = np.searchsorted(held, links.pairs)
-            is_held = held[at] == links.pairs
+            coded = pc.dictionary_encode(links.pairs)
+            pairs, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+            at = np.searchsorted(held, pairs)
+            is_held = held[at] == pairs
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows],
                     **links.sizes(),
-                    "n_best": links.per_text(is_held & is_best[at]),
-                    "count_sum": links.per_text(is_held * counts[at]),
+                    "n_best": links.per_text((is_held & is_best[at])[codes]),
+                    "count_sum": links.per_text((is_held * counts[at])[codes]),
                     "groups": tokenizers().groups(links).cast(pa.string()),
-                    "rare_pairs": links.pairs_per_text(~is_held),
+                    "rare_pairs": links.pairs_per_text(~is_held[codes]),
                 }
             )

@@ -11,10 +11,12 @@ from sentencepiece import SentencePieceProcessor
 
 from cvelake.llm.arrays import as_lists, as_strings, flat_bytes, flat_values, offsets_of, row_sums
 from cvelake.llm.bpe import byte_alphabet
-from cvelake.llm.encoding import MEMO_IDS, Memo, as_id_lists, can_cut, encoding_with, open_tokenizer, safe_cuts
+from cvelake.llm.encoding import Memo, can_cut, encoding_with, open_tokenizer, safe_cuts
 
 _SPACE_MARK = "▁"
 _A_ENDS, _B_ENDS, _BOTH_END = 1, 2, 3
+# A worker remembers the links of recent words, as two numbers each, in some 100 MB.
+_MEMO_NUMBERS = 24_000_000
 
 
 class Links(NamedTuple):
@@ -48,7 +50,7 @@ class Links(NamedTuple):
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """A value of each link, summed over each text."""
-        return row_sums(row_sums(values, self.offsets)[self.codes], self.text_offsets)
+        return row_sums(np.add.reduceat(values, self.offsets[:-1], dtype=np.int64)[self.codes], self.text_offsets)
 
     def sizes(self) -> dict[str, np.ndarray]:
         marks = dict(n_a=_A_ENDS, n_b=_B_ENDS, n_groups=_BOTH_END, n_links=0)
@@ -76,33 +78,32 @@ class TokenizerPair:
         keeps_spaces = b"".join(b_bytes[index] for index in self._pieces.encode(" a  b ")) == b"  a  b "
         self._by_words = can_cut(definition) and keeps_spaces and not any(re.search(b"[^ ] ", one) for one in b_bytes)
         self._encoders = [encoding_with(tokenizer, self._by_words), self._encode_pieces]
-        if self._by_words:
-            self._encoders = [Memo(encode, MEMO_IDS // 2) for encode in self._encoders]
+        self._linked = Memo(self._link_words, _MEMO_NUMBERS) if self._by_words else self._link_words
         self._width = max(len(a_bytes), len(b_bytes))
         self._labels = pa.array([f"{index}{mark}" for mark in ",|;" for index in range(self._width)], pa.large_string())
 
     def link(self, texts: pa.Array) -> Links:
         """The links of a space and each text. An empty text has no words, nor has one whose tokens spell another."""
         words, codes, text_offsets = self._words(texts)
-        ids = [encode(words) for encode in self._encoders]
-        a_spells, b_spells = (_spell(spellings, lists, words) for spellings, lists in zip(self._spellings, ids))
-        is_faithful = a_spells & b_spells
-        has_tokens = (row_sums(~is_faithful[codes], text_offsets) == 0) & (np.diff(flat_bytes(texts)[1]) > 0)
+        numbers, offsets = flat_values(self._linked(words))
+        is_linked = np.diff(offsets) > 0
+        has_tokens = (row_sums(~is_linked[codes], text_offsets) == 0) & (np.diff(flat_bytes(texts)[1]) > 0)
         lengths = np.diff(text_offsets)
-        kept_codes = (np.cumsum(is_faithful) - 1)[codes[np.repeat(has_tokens, lengths)]]
-        overlaps = self._overlaps(*(lists.filter(is_faithful) for lists in ids))
-        return Links(*overlaps, kept_codes, offsets_of(lengths * has_tokens))
+        kept_codes = (np.cumsum(is_linked) - 1)[codes[np.repeat(has_tokens, lengths)]]
+        a, b, ends = numbers[::2], numbers[1::2] >> 2, (numbers[1::2] & _BOTH_END).astype(np.uint8)
+        return Links(a, b, ends, offsets[np.append(is_linked, True)] // 2, kept_codes, offsets_of(lengths * has_tokens))
 
     def groups(self, links: Links) -> pa.Array:
         """Each text's groups in order, written like `a1,a2|b1;a3|b2,b3`."""
-        closes = links.ends == _BOTH_END
-        places, labels = [], []
-        for side, (ids, mark) in enumerate([(links.a, _A_ENDS), (links.b, _B_ENDS)]):
-            is_last_link = links.ends & mark > 0
-            places.append(2 * offsets_of(closes)[:-1][is_last_link] + side)
-            labels.append((ids + closes * (side + 1) * self._width)[is_last_link])
-        in_order = np.concatenate(labels)[np.argsort(np.concatenate(places), kind="stable")]
-        by_word = _joined(self._labels.take(in_order), offsets_of(1 + closes)[links.offsets])
+        a_lasts, b_lasts = np.flatnonzero(links.ends & _A_ENDS > 0), np.flatnonzero(links.ends & _B_ENDS > 0)
+        a_closes, b_closes = links.ends[a_lasts] == _BOTH_END, links.ends[b_lasts] == _BOTH_END
+        a_sizes, b_sizes = (np.diff(np.flatnonzero(closes), prepend=-1) for closes in (a_closes, b_closes))
+        is_b = np.repeat(np.tile([False, True], len(a_sizes)), np.column_stack([a_sizes, b_sizes]).ravel())
+        labels = np.empty(len(is_b), np.int32)
+        labels[np.flatnonzero(~is_b)] = links.a[a_lasts] + a_closes * np.int32(self._width)
+        labels[np.flatnonzero(is_b)] = links.b[b_lasts] + b_closes * np.int32(2 * self._width)
+        word_offsets = np.searchsorted(a_lasts, links.offsets) + np.searchsorted(b_lasts, links.offsets)
+        by_word = _joined(self._labels.take(labels), word_offsets)
         return pc.ascii_rtrim(_joined(by_word.take(links.codes), links.text_offsets), ";")
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -114,10 +115,19 @@ class TokenizerPair:
         coded = pc.dictionary_encode(as_strings(data, cuts))
         return coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, offsets)
 
+    def _link_words(self, words: pa.Array) -> pa.ListArray:
+        """For each link of a word its A id, then its B id with the two bits of `ends`. A misspelt word has none."""
+        ids = [encode(words) for encode in self._encoders]
+        a_spells, b_spells = (_spell(spellings, lists, words) for spellings, lists in zip(self._spellings, ids))
+        is_spelt = a_spells & b_spells
+        a, b, ends, offsets = self._overlaps(*(lists.filter(is_spelt) for lists in ids))
+        return as_lists(np.column_stack([a, b << 2 | ends]).ravel(), 2 * offsets[offsets_of(is_spelt)])
+
     def _encode_pieces(self, words: pa.Array) -> pa.ListArray:
         """B puts back the leading space, except in front of nothing."""
         lone_space = [self._pieces.piece_to_id(_SPACE_MARK)]
-        return as_id_lists(self._pieces.encode(word[1:]) or lone_space for word in words.to_pylist())
+        encoded = self._pieces.encode([word[1:] for word in words.to_pylist()], num_threads=1) if len(words) else []
+        return pa.array([ids or lone_space for ids in encoded], pa.list_(pa.int32()))
 
     def _overlaps(self, a_lists: pa.Array, b_lists: pa.Array) -> tuple[np.ndarray, ...]:
         """Between two neighbouring token ends of either side, exactly one A token overlaps one B token."""

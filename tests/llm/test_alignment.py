@@ -128,8 +128,8 @@ def test_texts_stay_whole_for_a_tokenizer_that_may_merge_across_spaces(paths, tm
     definition = json.loads(Path(paths[0]).read_text())
     definition["pre_tokenizer"]["use_regex"] = False
     (unsplit := tmp_path / "unsplit.json").write_text(json.dumps(definition))
-    whole, library = TokenizerPair(unsplit.read_bytes(), Path(paths[1]).read_bytes()), BruteForce(str(unsplit), paths[1])
-    texts = ODD_TEXTS[1:-1]
+    whole = TokenizerPair(unsplit.read_bytes(), Path(paths[1]).read_bytes())
+    texts, library = ODD_TEXTS[1:-1], BruteForce(str(unsplit), paths[1])
     assert whole.groups(whole.link(pa.array(texts))).to_pylist() == [written(library.groups(text)) for text in texts]
 
 

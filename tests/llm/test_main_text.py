@@ -18,7 +18,7 @@ def line(seed, words):
     return " ".join(prose(seed, words).split())
 
 
-LINES = ["The headline", line(1, 90), "Yes.", "A subheading", line(2, 60), "one item", "another", "a quote", line(3, 40)]
+LINES = ["The headline", line(1, 90), "Yes.", "A heading", line(2, 60), "one item", "another", "a quote", line(3, 40)]
 HEADLINE = f"<h1>{LINES[0]}</h1>"
 BODY = "<p>{}<p>{}<h2>{}</h2><p>{}<ul><li>{}<li>{}</ul><blockquote>{}</blockquote><p>{}</p>".format(*LINES[1:])
 MENU = "<ul>" + "".join(f"<li><a href=/{number}>{line(number, 6)}</a>" for number in range(9)) + "</ul>"
@@ -31,9 +31,10 @@ LAYOUTS = {
         {BODY}<footer>{BLURB}</footer><form>{BLURB}</form></article></main><aside>{RANT}</aside><footer>{RANT}""",
     "named": f"""<div class=cookieBanner>{RANT}</div><div class="page has-sidebar"><div class=post>{HEADLINE}
         <div class=text>{BODY}<div class="ad-slot">{BLURB}</div></div></div><div id=sidebar>{RANT}</div></div>""",
-    "unnamed": f"<div>{MENU}</div><div>{BLURB}</div><div>{HEADLINE}{BODY}</div><div>{BLURB}{BLURB}</div><div>{CHAT}</div>",
-    "meaningless names": f"""<div class=k>{MENU}</div><div class=q><div class=z>{HEADLINE}{BODY}<div class=v>{BLURB}</div>
-        {MENU}</div><div class=j>{CHAT}</div></div><div class=w>{BLURB}</div>""",
+    "unnamed": f"""<div>{MENU}</div><div>{BLURB}</div><div>{HEADLINE}{BODY}</div><div>{BLURB}{BLURB}</div>
+        <div>{CHAT}</div>""",
+    "meaningless names": f"""<div class=k>{MENU}</div><div class=q><div class=z>{HEADLINE}{BODY}
+        <div class=v>{BLURB}</div>{MENU}</div><div class=j>{CHAT}</div></div><div class=w>{BLURB}</div>""",
     "table": f"<table><tr><td colspan=3>{BLURB}<tr><td>{MENU}<td>{HEADLINE}{BODY}<td>{BLURB}<tr><td>{BLURB}</table>",
     "flat": f"<div>{MENU}</div>{HEADLINE}{BODY}<div>{BLURB}</div>",
     "long comments": f"""<article>{HEADLINE}{BODY}<section id=comments><article>{RANT}</article></section>
