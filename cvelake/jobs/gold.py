@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from cvelake.defaults import utc_now
 from cvelake.errors import NoDataError
-from cvelake.functions.sql import columns, literal, named
+from cvelake.functions.sql import literal
 from cvelake.jobs.runs import Outcome, refuse_replace, report
 from cvelake.operators.keys import unknown_rows
 from cvelake.operators.parallel import side_by_side
@@ -89,27 +89,36 @@ def add_to_gold(
 def revise_gold(warehouse: Warehouse, silver: DataFrame, run_time: datetime | None = None) -> Outcome:
     """Take over the CVEs that are new or modified later than gold's, in place of their stored ratings and links.
 
-    Returns every CVE with its `merge_action` and what gold now holds of it. Only the changed CVEs are
-    written. `dim_cve` is published last, so after a stop the same CVEs are found changed and done again.
+    Returns every CVE with its `merge_action` and what gold now holds of it. Only the buckets of changed CVEs
+    are written. `dim_cve` is published last, so after a stop the same CVEs are found changed and done again.
     """
     warehouse.check(*GOLD_TABLES)
-    stored = Gold(warehouse.stored).pinned()
+    stored = Gold(warehouse.stored)
     paired = silver.join(stored.cves.selectExpr("cve_id", "struct(last_modified) AS old"), "cve_id", "left")
     newer = paired.where("old IS NULL OR last_modified > old.last_modified")
     changed = stage_table(with_columns(newer, merge_action="if(old IS NULL, 'inserted', 'updated')"))
     actions = dict(changed.groupBy("merge_action").count().collect())
     counters = {f"{spec.name}_inserted": 0 for spec in GOLD_TABLES} | {f"{spec.name}_removed": 0 for spec in _PER_CVE}
     if actions:
-        outdated = {spec: warehouse.stored(spec).join(changed, "cve_id", "left_semi") for spec in _PER_CVE}
-        counters |= {f"{row.table_name}_removed": row.row_count for row in audit.row_counts(outdated).collect()}
-        if counters[f"{OTHER_FACTS.name}_removed"]:
-            warehouse[OTHER_FACTS].revise(outdated[OTHER_FACTS].where("false"), changed).publish()
-        writes, violations = _StarLoad(warehouse, changed, run_time, stored, revising=True).load_all()
-        counters |= _row_counters(writes, "inserted") | violations
+        counters |= replace_cves(warehouse, changed, run_time)
     counters |= {f"dim_cve_{action}": actions.get(action, 0) for action in ("inserted", "updated")}
     return report("revise gold", _revision_summary(Gold(warehouse.stored), changed), **counters)
 
 
+def replace_cves(warehouse: Warehouse, silver: DataFrame, run_time: datetime | None = None) -> dict[str, int]:
+    """Put staged `silver` rows in place of all that gold holds of their CVEs, whatever its dates; returns counters.
+
+    Doing so twice leaves the same content, so a stopped attempt is simply repeated.
+    """
+    stored = Gold(warehouse.stored).pinned()
+    outdated = {spec: warehouse.stored(spec).join(silver, "cve_id", "left_semi") for spec in _PER_CVE}
+    removed = {f"{row.table_name}_removed": row.row_count for row in audit.row_counts(outdated).collect()}
+    if removed[f"{OTHER_FACTS.name}_removed"]:
+        warehouse[OTHER_FACTS].revise(outdated[OTHER_FACTS].where("false"), silver).publish()
+    writes, violations = _StarLoad(warehouse, silver, run_time, stored, revising=True).load_all()
+    return removed | _row_counters(writes, "inserted") | violations
+
+
 def extend_sources(warehouse: Warehouse, silver: DataFrame, run_time: datetime | None = None) -> Outcome:
     """Add the rating sources that are new; returns the whole dimension with `is_new`."""
     warehouse.check(DIM_SOURCE)
@@ -244,14 +253,9 @@ class _StarLoad:
 
 
 def _revision_summary(gold: Gold, changed: DataFrame) -> DataFrame:
-    facts = gold.facts.groupBy("cve_id").agg(*columns(facts="count(*)", max_cvss_score="max(cvss_score)"))
-    links = gold.bridge.groupBy("cve_id").agg(*columns(links="count(*)"))
-    cves = gold.cves
-    for details in (changed.select("cve_id", "merge_action"), facts, links):
-        cves = cves.join(details, "cve_id", "left")
-    counts = named(fact_count="nvl(facts, 0)", bridge_count="nvl(links, 0)")
-    action = "nvl(merge_action, 'unchanged') AS merge_action"
-    return cves.selectExpr("cve_id", action, "title", "last_modified", *counts, "max_cvss_score")
+    held = audit.cve_holdings(gold)
+    marked = held.join(changed.select("cve_id", "merge_action"), "cve_id", "left")
+    return marked.selectExpr("cve_id", "nvl(merge_action, 'unchanged') AS merge_action", *held.columns[1:])
 
 
 def _publish(writes: Iterable[Written]) -> list[Written]:

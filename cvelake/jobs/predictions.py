@@ -54,7 +54,7 @@ def title_predictor(warehouse: Warehouse) -> Predictor:
 def fill_predictions(
     warehouse: Warehouse, predictor: Predictor | None = None, run_time: datetime | None = None
 ) -> Outcome:
-    """Predict a category for each silver row without one, writing only those; returns all with `merge_action`."""
+    """Predict a category for each silver row without one; returns all with `merge_action`."""
     warehouse.check(SILVER)
     stored = warehouse.read(SILVER)
     open_rows = stored.where("predicted_category IS NULL")

@@ -69,9 +69,9 @@ def _tables(gold: Gold) -> dict[str, Callable[[], DataFrame]]:
 
 def _measure(catalog: Catalog, names: list[str]) -> Outcome:
     """Open each relation by its name. The counters are its columns and bytes."""
-    rows, counters = [], {}
+    rows, counters, locations = [], {}, catalog.locations()
     for name, stored in zip(names, side_by_side(catalog.spark, *(partial(catalog.read, name) for name in names))):
-        width, size = len(stored.columns), files.size_of(catalog.spark, catalog.path_of(name))
+        width, size = len(stored.columns), files.size_of(catalog.spark, locations[name])
         kind = "view" if name in GOLD_VIEWS else "table"
         linked = "nvl(sum(total_cves), 0)" if name in (DIM_VENDOR.name, DIM_PRODUCTS.name) else "bigint(NULL)"
         measures = named(row_count="count(*)", linked_cves=linked, column_count=str(width), size_bytes=f"{size}L")

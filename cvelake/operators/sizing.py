@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame
 
 LEAST_BYTES_PER_TASK = 32 << 10
+LEAST_BUCKETS = 16
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -34,6 +35,12 @@ def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFr
     return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
+def bucket_count(frame: DataFrame, size: int | None = None, least: int = LEAST_BUCKETS) -> int:
+    """How many buckets make each about as large as what one task reads, for `frame` or another `size` in bytes."""
+    size = estimated_bytes(frame) if size is None else size
+    return max(least, -(-size // bytes_setting(frame, "spark.sql.files.maxPartitionBytes")))
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """How many partitions a shuffle starts with in the session of `frame`."""
     setting = frame.sparkSession.conf.get

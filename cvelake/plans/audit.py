@@ -42,18 +42,23 @@ KEY_CONSTRAINTS = {
 }
 
 
+def has_long_metric(family: str) -> str:
+    """Whether `pieces` hold a metric that is too long for its column in the fact table of `family`."""
+    branches = " ".join(
+        f"WHEN '{known}' THEN "
+        + " OR ".join(f"length({value}) > {WIDE_METRICS.get(name, 1)}" for name, value in base_metrics(known).items())
+        for known in FAMILIES
+    )
+    return f"CASE {family} {branches} END"
+
+
 def score_violations(scores: DataFrame) -> DataFrame:
     """One row per score entry and range or length rule that it would break in gold."""
-    long_metric = " ".join(
-        f"WHEN '{family}' THEN "
-        + " OR ".join(f"length({value}) > {WIDE_METRICS.get(name, 1)}" for name, value in base_metrics(family).items())
-        for family in FAMILIES
-    )
     return _violations(
         scores.selectExpr("*", PIECES),
         score_range=f"({_IN_RANGE}) IS NOT TRUE AND {numeric_text('score_text')} IS NOT NULL",
         severity_length=f"length(cvss_severity) > {SEVERITY_LENGTH}",
-        metric_length=f"CASE family {long_metric} END",
+        metric_length=has_long_metric("family"),
     )
 
 
@@ -172,6 +177,15 @@ def cve_coverage(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def cve_holdings(gold: Gold) -> DataFrame:
+    """Each CVE's title and date of change, with the number of its ratings and links and its highest score."""
+    facts = gold.facts.groupBy("cve_id").agg(*columns(facts="count(*)", max_cvss_score="max(cvss_score)"))
+    links = gold.bridge.groupBy("cve_id").agg(*columns(links="count(*)"))
+    cves = gold.cves.join(facts, "cve_id", "left").join(links, "cve_id", "left")
+    counts = named(fact_count="nvl(facts, 0)", bridge_count="nvl(links, 0)")
+    return cves.selectExpr("cve_id", "title", "last_modified", *counts, "max_cvss_score")
+
+
 def _violations(entries: DataFrame, **rules: str) -> DataFrame:
     broken = ", ".join(f"if({test}, '{rule}', NULL)" for rule, test in rules.items())
     listed = entries.selectExpr("cve_id", f"explode(array({broken})) AS rule_name", "entry_position")

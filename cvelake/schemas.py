@@ -19,8 +19,8 @@ class TableSpec:
     """A table's name and column types.
 
     `optional` columns are written by this library but may be absent from data loaded by others.
-    A table with an `upsert_key` shows only the most recently written row of each key.
-    One with `partition_by` has a folder for each value of that column, and is only ever replaced.
+    A revision replaces all rows under a value of `key`.
+    A table with `partition_by` has a folder for each value of that column, and is only ever replaced.
     With `sort_by`, each file is ordered by that column, so that a filter on it skips most pages.
     """
 
@@ -28,7 +28,7 @@ class TableSpec:
     name: str
     required: dict[str, str]
     optional: dict[str, str] = field(default_factory=dict)
-    upsert_key: tuple[str, ...] = ()
+    key: tuple[str, ...] = ("cve_id",)
     partition_by: str | None = None
     sort_by: str | None = None
 
@@ -84,6 +84,7 @@ SCRAPED_RECORDS = TableSpec(
     "landing", "scraped_records", dict(record_id=LONG, scraped_at=TIME) | _texts(*RECORD_FIELDS, "legacy_source")
 )
 IMPORTED_RECORDS = TableSpec("landing", "imported_records", SCRAPED_RECORDS.required)
+STOP_WORDS = TableSpec("landing", "stop_words", _texts("word"))
 
 BRONZE = TableSpec(
     "bronze",
@@ -108,6 +109,11 @@ TYPED_SILVER = TableSpec(
     "cve_typed",
     SILVER.required | dict(affected_products=_entry_list(PRODUCT_FIELDS), cvss_scores=_entry_list(SCORE_FIELDS)),
 )
+NATIVE_SILVER = TableSpec(
+    "silver",
+    "cve_native",
+    SILVER.required | dict.fromkeys(LIST_FIELDS, "variant") | _texts(*(f"invalid_{name}" for name in LIST_FIELDS)),
+)
 
 _CVE_TOTALS = dict(total_cves=LONG, first_cve_date=TIME, last_cve_date=TIME)
 
@@ -152,6 +158,16 @@ GOLD_TABLES = (DIM_CVE, DIM_SOURCE, DIM_VENDOR, DIM_PRODUCTS, *FAMILY_FACTS.valu
 WAREHOUSE_TABLES = (BRONZE, SILVER, *GOLD_TABLES)
 SNAPSHOT_TABLES = (BRONZE, SILVER, DIM_CVE, DIM_SOURCE, DIM_VENDOR, DIM_PRODUCTS, FACTS, BRIDGE)
 
+# A whole star in one table, loaded without constraints. A row belongs to the gold table that `table_name` names.
+STAGED_GOLD = TableSpec(
+    "landing",
+    "staged_gold",
+    dict(row_id=LONG, table_name=TEXT)
+    | {name: kind for spec in SNAPSHOT_TABLES if spec.layer == "gold" for name, kind in spec.required.items()},
+)
+QUARANTINE = TableSpec("operations", "gold_quarantine", STAGED_GOLD.required | dict(outcome=TEXT))
+STAGED_OUTCOMES = TableSpec("operations", "staged_outcomes", dict(row_id=LONG, table_name=TEXT, outcome=TEXT))
+
 _DATED = dict(published_date=TIME, cve_year="int")
 BY_YEAR = {
     spec: TableSpec("yearly", f"{spec.name}_by_year", spec.required | _DATED, partition_by="cve_year")
@@ -167,8 +183,12 @@ TITLE_MODEL = TableSpec(
     ),
 )
 DESCRIPTION_INDEX = TableSpec(
-    "search", "description_index", dict(term=TEXT, cve_id=TEXT, occurrences="int", first_position="int")
+    "search",
+    "description_index",
+    dict(term=TEXT, cve_id=TEXT, occurrences="int", first_position="int", positions="array<int>"),
 )
+INDEXED_TITLES = TableSpec("search", "indexed_titles", _texts("cve_id", "title"))
+UNINDEXED_WORDS = TableSpec("search", "unindexed_words", STOP_WORDS.required)
 JOB_RUNS = TableSpec(
     "operations",
     "job_runs",
@@ -196,27 +216,26 @@ LATEST_REVISIONS = TableSpec(
     dict(cve_id=TEXT, record_id=LONG, last_modified=TIME)
     | _texts("title", "description", "cvss_scores")
     | dict(updated_at=TIME),
-    upsert_key=("cve_id",),
 )
 PUBLICATION_TRENDS = TableSpec(
     "live",
     "publication_trends",
     dict(grain=TEXT, period_start="date", total_cves=LONG, remote_cves=LONG, critical_cves=LONG, high_cves=LONG),
-    upsert_key=("grain", "period_start"),
+    key=("grain", "period_start"),
 )
 SEEN_PRODUCTS = TableSpec("live", "seen_products", _texts("vendor_key", "product_key"))
 VENDOR_TOTALS = TableSpec(
     "live",
     "vendor_totals",
     dict(vendor_key=TEXT, vendor_id=LONG, total_products=LONG) | _CVE_TOTALS,
-    upsert_key=("vendor_key",),
+    key=("vendor_key",),
 )
 SEEN_IDS = TableSpec("live", "seen_ids", dict(cve_id=TEXT, period_start=TIME))
 INGEST_COUNTERS = TableSpec(
     "live",
     "ingest_counters",
     dict(period_start=TIME, received=LONG, rejected=LONG, inserted=LONG, skipped=LONG),
-    upsert_key=("period_start",),
+    key=("period_start",),
 )
 CRITICAL_ALERTS = TableSpec(
     "live",
@@ -226,9 +245,34 @@ CRITICAL_ALERTS = TableSpec(
         published_date=TIME, affected_products=LONG,
     ),
 )
+REVISION_LOG = TableSpec(
+    "operations",
+    "revision_log",
+    dict(batch=TEXT, applied_at=TIME, received=LONG, rejected=LONG, outdated=LONG, inserted=LONG, updated=LONG),
+)
+
+_DELIVERY = dict(delivery="int", horizon=TIME, next_horizon=TIME)
+SIGHTING_OUTCOMES = ("no_id", "late", "repeat", "passed")
+PASSED_RECORDS = TableSpec("live", "passed_records", SCRAPED_RECORDS.required | dict(delivery="int"))
+SIGHTINGS = TableSpec(
+    "live", "sightings", dict(record_id=LONG, delivery="int", cve_id=TEXT, scraped_at=TIME, outcome=TEXT)
+)
+SIGHTING_LOG = TableSpec(
+    "operations", "sighting_log", _DELIVERY | dict.fromkeys([*SIGHTING_OUTCOMES, "remembered_ids"], LONG)
+)
+ON_TIME_COUNTS = dict(on_time_records=LONG, critical_records=LONG, high_records=LONG)
+CLOSED_WEEKS = TableSpec("live", "closed_weeks", dict(week_start="date") | ON_TIME_COUNTS)
+WEEKLY_ARRIVALS = TableSpec(
+    "operations", "weekly_arrivals", dict(delivery="int") | CLOSED_WEEKS.required | dict(late_records=LONG, latest=TIME)
+)
+INTAKE_LOG = TableSpec(
+    "operations", "intake_log", _DELIVERY | dict(on_time=LONG, late=LONG, closed_weeks=LONG, open_weeks=LONG)
+)
 
 ALL_TABLES = (
     *WAREHOUSE_TABLES, TYPED_SILVER, TITLE_MODEL, DESCRIPTION_INDEX, JOB_RUNS, DAILY_SIGHTINGS, LATEST_REVISIONS,
     PUBLICATION_TRENDS, SEEN_PRODUCTS, VENDOR_TOTALS, SEEN_IDS, INGEST_COUNTERS, CRITICAL_ALERTS, BATCH_RANGES,
-    POLL_LOG, FAILED_URLS, POLLED_URLS, OTHER_FACTS, *BY_YEAR.values(),
+    POLL_LOG, FAILED_URLS, POLLED_URLS, OTHER_FACTS, *BY_YEAR.values(), NATIVE_SILVER, QUARANTINE, STAGED_OUTCOMES,
+    INDEXED_TITLES, UNINDEXED_WORDS, REVISION_LOG, PASSED_RECORDS, SIGHTINGS, SIGHTING_LOG, CLOSED_WEEKS,
+    WEEKLY_ARRIVALS, INTAKE_LOG,
 )

@@ -1,4 +1,9 @@
-"""The Spark session that the command line and the tests run in."""
+"""The Spark session that the command line and the tests run in, and settings that hold for one step."""
+
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +23,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_changing_settings = threading.Lock()
+_users, _usual_values = Counter(), {}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session; without `master`, the one given to spark-submit applies.
@@ -26,3 +34,22 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """
     builder = SparkSession.builder.appName("cvelake").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a block. Where blocks of several threads overlap, the last to end restores them."""
+    with _changing_settings:
+        for name, value in settings.items():
+            _usual_values.setdefault((spark, name), spark.conf.get(name))
+            _users[spark, name] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _changing_settings:
+            for name in settings:
+                _users[spark, name] -= 1
+                if not _users[spark, name]:
+                    del _users[spark, name]
+                    spark.conf.set(name, _usual_values.pop((spark, name)))

@@ -1,4 +1,4 @@
-"""Published relations as plain Parquet folders with stable names, which any tool can open."""
+"""Published relations as plain Parquet folders, with a script that gives them stable names in any Spark SQL tool."""
 
 import uuid
 from collections.abc import Callable, Mapping
@@ -10,51 +10,66 @@ from pyspark.sql import DataFrame, SparkSession
 from cvelake.functions.sql import literal
 from cvelake.operators.parallel import side_by_side
 from cvelake.sources import files
-from cvelake.sources.loads import write_counting
+from cvelake.sources.loads import LoadFolder, write_counting
 
 SCRIPT = "catalog.sql"
 
 
 @dataclass(frozen=True)
 class Catalog:
-    """Each relation is the folder `<location>/<name>`, and `catalog.sql` declares them all by name."""
+    """Each publication is a new edition under `<location>/editions`, and `catalog.sql` points the names at it.
+
+    No data is ever moved, so a name, however it was opened, shows one whole edition at any moment.
+    """
 
     spark: SparkSession
     location: str
 
-    def path_of(self, name: str) -> str:
-        return f"{self.location}/{name}"
+    def locations(self) -> dict[str, str]:
+        """The folder of each relation in the latest edition."""
+        return {name: f"{self._editions.path}/{part}" for name, part in self._parts().items()}
 
     def has(self, name: str) -> bool:
-        return files.exists(self.spark, f"{self.path_of(name)}/_SUCCESS")
+        return name in self._parts()
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path_of(name))
+        return self.spark.read.parquet(self.locations()[name])
 
     def replace(self, relations: Mapping[str, Callable[[], DataFrame]]) -> dict[str, int]:
-        """Write all `relations` aside and then move them under their names; returns their row counts.
+        """Write all `relations` and switch to them in one step, keeping the others; returns their row counts.
 
-        If one can't be written, no name changes. What they replace is kept in `_retired`.
+        If one can't be written, no name changes.
         """
-        with files.temporary_folder(self.spark, self.path_of("_drafts")) as draft:
+        edition = self._editions.next_load("revise")
 
-            def write(name: str) -> int:
-                return write_counting(relations[name](), f"{draft}/{name}")
+        def write(name: str) -> int:
+            return write_counting(relations[name](), f"{self._editions.path_of(edition)}/{name}")
 
-            counts = side_by_side(self.spark, *(partial(write, name) for name in relations))
-            names = sorted({*relations, *filter(self.has, files.names_in(self.spark, self.location))})
-            files.write_text(self.spark, f"{draft}/{SCRIPT}", "".join(map(self._declaration, names)))
-            self._move_in(draft, [*relations, SCRIPT])
+        counts = side_by_side(self.spark, *(partial(write, name) for name in relations))
+        self._editions.list_parts(edition, self._parts() | {name: f"{edition.name}/{name}" for name in relations})
+        self._editions.publish(edition)
+        self.update_script()
         return dict(zip(relations, counts))
 
-    def _move_in(self, draft: str, names: list[str]) -> None:
-        retired = self.path_of(f"_retired/{uuid.uuid4().hex}")
-        for name in names:
-            if files.exists(self.spark, self.path_of(name)):
-                files.make_folder(self.spark, retired)
-                files.rename(self.spark, self.path_of(name), f"{retired}/{name}")
-            files.rename(self.spark, f"{draft}/{name}", self.path_of(name))
-
-    def _declaration(self, name: str) -> str:
-        path = literal(files.qualified(self.spark, self.path_of(name)))
-        return f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {path};\n"
+    def statements(self) -> list[str]:
+        """SQL that declares each relation as a table, or switches a declared one to the latest edition."""
+        paths = {name: literal(files.qualified(self.spark, path)) for name, path in sorted(self.locations().items())}
+        forms = "CREATE TABLE IF NOT EXISTS {} USING parquet LOCATION {}", "ALTER TABLE {} SET LOCATION {}"
+        return [form.format(name, path) for name, path in paths.items() for form in forms]
+
+    def update_script(self) -> None:
+        """Bring `catalog.sql` up to the latest edition. The script that it supersedes is kept among the editions."""
+        path, script = f"{self.location}/{SCRIPT}", "".join(f"{statement};\n" for statement in self.statements())
+        if files.exists(self.spark, path):
+            if files.read_text(self.spark, path) == script:
+                return
+            files.rename(self.spark, path, f"{self._editions.path}/superseded-{uuid.uuid4().hex}.sql")
+        files.write_text(self.spark, path, script)
+
+    @property
+    def _editions(self) -> LoadFolder:
+        return LoadFolder(self.spark, f"{self.location}/editions")
+
+    def _parts(self) -> dict[str, str]:
+        editions = self._editions.current()
+        return self._editions.parts_of(editions[-1]) if editions else {}

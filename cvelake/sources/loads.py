@@ -6,7 +6,9 @@ by a query over itself. Nothing is deleted: superseded loads are left to the sto
 A load that would hide, or be hidden by, one that was written at the same time is refused.
 """
 
+import json
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,7 +22,7 @@ _MARKERS = "_published"
 
 @dataclass(frozen=True)
 class Load:
-    """One write. Its mode is to `replace` all earlier loads, to `append` to them or to `revise` some CVEs in them."""
+    """One write. Its mode is to `append` to earlier loads, to `replace` them, or to `revise` some of their parts."""
 
     number: int
     mode: str
@@ -39,10 +41,11 @@ class Load:
 
 @dataclass(frozen=True)
 class LoadFolder:
-    """The loads of one table, view or export."""
+    """The loads of one table, view or export; with `until`, only those up to that number."""
 
     spark: SparkSession
     path: str
+    until: int | None = None
 
     def create(self) -> None:
         files.make_folder(self.spark, f"{self.path}/{_MARKERS}")
@@ -53,12 +56,16 @@ class LoadFolder:
     def published(self) -> list[Load]:
         """All published loads, oldest first. A replacement goes before others of its number, which it never saw."""
         loads = map(Load.from_name, files.names_in(self.spark, f"{self.path}/{_MARKERS}"))
-        return sorted(loads, key=lambda load: (load.number, load.mode != "replace", load.attempt))
+        shown = (load for load in loads if self.until is None or load.number <= self.until)
+        return sorted(shown, key=lambda load: (load.number, load.mode == "append", load.attempt))
+
+    def last_number(self) -> int:
+        return max((load.number for load in self.published()), default=0)
 
     def current(self) -> list[Load]:
-        """The last replacement and everything added since."""
+        """The last replacement or revision, and everything added since."""
         loads = self.published()
-        start = max((index for index, load in enumerate(loads) if load.mode == "replace"), default=0)
+        start = max((index for index, load in enumerate(loads) if load.mode != "append"), default=0)
         return loads[start:]
 
     def current_paths(self) -> list[str]:
@@ -66,16 +73,22 @@ class LoadFolder:
         return [self.path_of(load) for load in self.current()] if self.exists() else [self.path]
 
     def next_load(self, mode: str, tag: str = "load") -> Load:
-        number = max((load.number for load in self.published()), default=0) + 1
-        return Load(number, mode, uuid.uuid4().hex[:8], tag)
+        return Load(self.last_number() + 1, mode, uuid.uuid4().hex[:8], tag)
 
     def path_of(self, load: Load) -> str:
         return f"{self.path}/{load.name}"
 
+    def parts_of(self, revision: Load) -> dict[str, str | None]:
+        """Where each named part lies below this folder after a revision; None for an empty one."""
+        return json.loads(files.read_text(self.spark, f"{self.path_of(revision)}.json"))
+
+    def list_parts(self, revision: Load, parts: Mapping[str, str | None]) -> None:
+        files.write_text(self.spark, f"{self.path_of(revision)}.json", json.dumps(parts, indent=0))
+
     def publish(self, load: Load) -> None:
         for other in self.published():
-            hides = load.mode == "replace" and other.number >= load.number
-            if hides or other.mode == "replace" and other.number > load.number:
+            hides = load.mode != "append" and other.number >= load.number
+            if hides or other.mode != "append" and other.number > load.number:
                 raise ConflictError(f"{self.path} got the load {other.name} while {load.name} was being written")
         files.touch(self.spark, f"{self.path}/{_MARKERS}/{load.name}")
 

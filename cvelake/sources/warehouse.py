@@ -1,17 +1,19 @@
 """The writable tables, kept as Parquet under `<root>/<layer>/<table>`."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property, partial, reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cvelake.errors import SchemaError
 from cvelake.functions.cvss import PIECES, base_metrics, in_family
-from cvelake.functions.sql import named
-from cvelake.operators.keys import last_per_key
+from cvelake.functions.sql import literal, named
 from cvelake.operators.parallel import side_by_side
+from cvelake.operators.sizing import bucket_count, estimated_bytes
+from cvelake.operators.skew import salted_join
 from cvelake.operators.staging import scratch_folder
 from cvelake.plans.totals import with_totals
 from cvelake.schemas import (
@@ -33,7 +35,9 @@ from cvelake.sources.snapshot import Snapshot
 _FAMILY_OF_TABLE = {spec: family for family, spec in FAMILY_FACTS.items()}
 _UNTAGGED = "load"
 # Pages are skipped by their rows, so the narrow column that orders a file needs short pages too.
-_SHORT_PAGES = {"parquet.page.row.count.limit": "2000"}
+SHORT_PAGES = {"parquet.page.row.count.limit": "2000"}
+# A table is dealt into buckets anew once it needs this many times as many.
+_OUTGROWN = 4
 
 
 @dataclass(frozen=True)
@@ -70,61 +74,70 @@ class Table:
     def read(self) -> DataFrame:
         """The table as published now; later loads don't change the returned frame."""
         loads = self.folder.current()
-        if self.spec.upsert_key and len(loads) > 1:
-            return self.spec.conform(last_per_key(self.history(), self.spec.upsert_key, ["_load"]))
-        cuts = [index for index, load in enumerate(loads) if load.mode == "revise"]
-        first, *revisions = (loads[start:end] for start, end in pairwise([0, *cuts, len(loads)]))
-        if self.builds_on_base(loads):
-            base = self.spec.conform(self.base())
-            rows = base.unionByName(self.read_loads(first)) if first else base
-        else:
-            rows = self.read_loads(first)
-        for since in revisions:
-            revised = self.folder.spark.read.schema("cve_id string").parquet(self._revised_ids(since[0]))
-            rows = self.read_loads(since).unionByName(rows.join(revised, "cve_id", "left_anti"))
-        return rows
+        paths = self.paths_of(loads)
+        if not self.builds_on_base(loads):
+            return self._scan(paths, self.spec.types)
+        base = self.spec.conform(self.base())
+        return base.unionByName(self._scan(paths, self.spec.types)) if paths else base
 
-    def builds_on_base(self, loads: list[Load]) -> bool:
-        return self.base is not None and all(load.mode != "replace" for load in loads)
+    def paths_of(self, loads: list[Load]) -> list[str]:
+        """The Parquet folders that make up the table when `loads` are its current ones."""
+        buckets = self._buckets(loads)
+        return [*self._below(buckets.values()), *map(self.folder.path_of, loads[1:] if buckets else loads)]
 
-    def lookup(self, keys: DataFrame, *names: str) -> DataFrame:
-        """The current key and `names` columns of those upserted rows whose key occurs in `keys`."""
-        key = list(self.spec.upsert_key)
-        versions = self.history().select(*key, *names, "_load").join(keys.select(*key).distinct(), key, "left_semi")
-        return last_per_key(versions, key, ["_load"]).drop("_load")
+    def builds_on_base(self, loads: list[Load]) -> bool:
+        return self.base is not None and all(load.mode == "append" for load in loads)
 
-    def history(self) -> DataFrame:
-        """Every version of the upserted rows since the last replacement; `_load` tells their order."""
-        return self._scan(self.folder.current(), self.spec.types | {"_load": "int"})
+    def lookup(self, ids: DataFrame, *names: str) -> DataFrame:
+        """The key and the `names` columns of the rows whose key occurs in `ids`."""
+        key = list(self.spec.key)
+        return self.read().select(*key, *names).join(ids.select(key).distinct(), key, "left_semi")
 
     def read_loads(self, loads: list[Load]) -> DataFrame:
-        return self._scan(loads, self.spec.types)
+        """The rows that these loads brought."""
+        return self._scan(list(map(self.folder.path_of, loads)), self.spec.types)
 
     def write(self, frame: DataFrame, mode: str, tag: str = _UNTAGGED) -> Written:
         """Write `frame` for mode `replace` or `append`, without publishing it yet."""
         return self._write(self.folder.next_load(mode, tag), frame)
 
-    def revise(self, frame: DataFrame, cves: DataFrame | None = None) -> Written:
-        """Write `frame` in place of all stored rows of `cves`, by default its own, without publishing it yet.
+    def revise(self, frame: DataFrame, ids: DataFrame | None = None, tag: str = _UNTAGGED) -> Written:
+        """Write `frame` in place of the stored rows with the keys in `ids`, by default its own; don't publish it yet.
 
-        Until the table is compacted, each revision costs its readers an anti join with those ids.
+        The changes are staged and then merged into the hash buckets of their keys. Only those buckets
+        are written again, so a read stays one plain scan however many revisions there were. The first
+        revision after a replacement deals the whole table into buckets.
         """
-        written = self.write(frame, "revise")
-        ids = write_counting((written.rows if cves is None else cves).select("cve_id"), self._revised_ids(written.load))
-        return Written(self, written.load, written.count, changes_table=ids > 0)
+        written = self.write(frame, "revise", tag)
+        revised = (written.rows if ids is None else ids).selectExpr(
+            *(f"cast({name} AS {kind}) AS {name}" for name, kind in self._key_types.items())
+        )
+        if changes_table := write_counting(revised, self._ids_path(written.load)) > 0:
+            self.folder.list_parts(written.load, self._merge(written))
+        return Written(self, written.load, written.count, changes_table)
+
+    def ids_in(self, loads: list[Load]) -> DataFrame:
+        """The key of whatever these appends and revisions added, changed or removed."""
+        return self._scan(list(map(self._ids_path, loads)), self._key_types)
 
     def replace(self, frame: DataFrame) -> Written:
         return self.write(frame, "replace").publish()
 
     def append(self, frame: DataFrame, tag: str | None = None) -> Written:
-        """Add rows; under an `upsert_key` they take the place of stored rows with the same key.
-
-        A `tag` is taken only once: repeating it returns the earlier write instead.
-        """
+        """Add rows. A `tag` is taken only once: repeating it returns the earlier write instead."""
         if tag is None:
             return self.write(frame, "append").publish()
         return self.tagged(tag) or self.write(frame, "append", tag).publish()
 
+    def upsert(self, frame: DataFrame, tag: str) -> Written:
+        """Like `append`, but the rows take the place of stored ones with their key."""
+        return self.tagged(tag) or self.revise(frame, tag=tag).publish()
+
+    def append_row(self, tag: str, **values: int | str | date | None) -> Written:
+        """`append` for one line of a log."""
+        row = named(**{name: literal(value) for name, value in values.items()})
+        return self.append(self.folder.spark.range(1, numPartitions=1).selectExpr(*row), tag)
+
     def tagged(self, tag: str) -> Written | None:
         for load in self.folder.published():
             if load.tag == tag:
@@ -140,23 +153,59 @@ class Table:
 
     def _write(self, load: Load, frame: DataFrame) -> Written:
         rows, partition_by = self.spec.conform(frame), self.spec.partition_by
-        if self.spec.upsert_key:
-            rows = rows.selectExpr("*", f"{load.number} AS _load")
         if partition_by:
             rows = rows.hint("rebalance", partition_by)
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(self.spec.sort_by)
-        layout = _SHORT_PAGES if self.spec.sort_by else {}
-        count = write_counting(rows, self.folder.path_of(load), partitionBy=partition_by, **layout)
+        count = write_counting(rows, self.folder.path_of(load), partitionBy=partition_by, **self._layout)
         # Even an empty append counts if it has a tag to take.
         return Written(self, load, count, changes_table=count > 0 or (load.mode, load.tag) != ("append", _UNTAGGED))
 
-    def _revised_ids(self, load: Load) -> str:
-        return f"{self.folder.path_of(load)}_ids"
+    def _merge(self, changes: Written) -> dict[str, str | None]:
+        """Write the buckets that hold a changed CVE or an appended row; returns where every bucket then lies."""
+        spark, loads, ids = self.folder.spark, self.folder.current(), self.ids_in([changes.load])
+        stored, buckets = self.read(), self._buckets(loads)
+        needed = bucket_count(stored, estimated_bytes(stored) + changes.size_bytes)
+        if is_dealt_anew := needed >= _OUTGROWN * len(buckets):
+            buckets = dict.fromkeys(map(str, range(needed)))
+        key, touched = list(self.spec.key), list(buckets)
+        bucket = f"string(pmod(xxhash64({', '.join(key)}), {len(buckets)})) AS bucket"
+        if not is_dealt_anew:
+            touched = [row[0] for row in ids.union(self.ids_in(loads[1:])).selectExpr(bucket).distinct().collect()]
+            stored = self._scan([*self._below(map(buckets.get, touched)), *self.paths_of(loads[1:])], self.spec.types)
+
+        # Only a table with an id of its own in front of the key can have many rows under one key.
+        if stored.columns[0] in key:
+            kept = stored.join(ids, key, "left_anti")
+        else:
+            kept = salted_join(stored, ids, *key, spread_by=stored.columns[0], how="left_anti")
+        merged = changes.rows.unionByName(kept).selectExpr("*", bucket).hint("rebalance", "bucket")
+        ordered = merged.sortWithinPartitions("bucket", self.spec.sort_by or key[0])
+        target = f"{changes.load.name}_buckets"
+        ordered.write.options(**self._layout).parquet(*self._below([target]), partitionBy="bucket")
+        filled = (name for name in files.names_in(spark, *self._below([target])) if name.startswith("bucket="))
+        return buckets | dict.fromkeys(touched) | {name.removeprefix("bucket="): f"{target}/{name}" for name in filled}
 
-    def _scan(self, loads: list[Load], types: dict[str, str]) -> DataFrame:
-        if loads:
-            return self.folder.spark.read.schema(ddl(types)).parquet(*map(self.folder.path_of, loads))
+    @property
+    def _key_types(self) -> dict[str, str]:
+        return {name: self.spec.types[name] for name in self.spec.key}
+
+    @property
+    def _layout(self) -> dict[str, str]:
+        return SHORT_PAGES if self.spec.sort_by else {}
+
+    def _buckets(self, loads: list[Load]) -> dict[str, str | None]:
+        return self.folder.parts_of(loads[0]) if loads and loads[0].mode == "revise" else {}
+
+    def _below(self, parts: Iterable[str | None]) -> list[str]:
+        return [f"{self.folder.path}/{part}" for part in parts if part]
+
+    def _ids_path(self, load: Load) -> str:
+        return self.folder.path_of(load) + ("_ids" if load.mode == "revise" else "")
+
+    def _scan(self, paths: list[str], types: dict[str, str]) -> DataFrame:
+        if paths:
+            return self.folder.spark.read.schema(ddl(types)).parquet(*paths)
         nulls = ", ".join(f"cast(NULL AS {kind}) AS {name}" for name, kind in types.items())
         return self.folder.spark.sql(f"SELECT {nulls} LIMIT 0")
 
@@ -179,13 +228,20 @@ class Warehouse:
         if self._copied >= _FAMILY_OF_TABLE.keys():
             self._copied.add(OTHER_FACTS)
         self._checked: set[TableSpec] = set()
+        self._last_loads: Mapping[str, int] = {}
 
     def __getitem__(self, spec: TableSpec) -> Table:
         base = partial(self._base_rows, spec) if spec in self._copied else None
         return Table(spec, self.folder(spec.layer, spec.name), base)
 
     def folder(self, layer: str, name: str) -> LoadFolder:
-        return LoadFolder(self.spark, f"{self.root}/{layer}/{name}")
+        return LoadFolder(self.spark, f"{self.root}/{layer}/{name}", self._last_loads.get(name))
+
+    def after(self, last_loads: Mapping[str, int]) -> "Warehouse":
+        """For reading the named tables as they were after the loads with these numbers."""
+        earlier = copy(self)
+        earlier._last_loads = last_loads
+        return earlier
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's rows, vendors and products with the totals of the links that they have now."""

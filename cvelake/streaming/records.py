@@ -49,8 +49,8 @@ def drop_repeats(records: DataFrame, warehouse: Warehouse, every: str | None = N
 def keep_latest_revisions(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each CVE's newest revision in `latest_revisions`, in whatever order records arrive.
 
-    Only rows that beat the stored one are written, so a batch costs a scan of three columns of the
-    table and no rewrite of it.
+    A batch costs a scan of three columns of the table, and a rewrite of the buckets in which a row beats
+    the stored one.
     """
     table = warehouse[LATEST_REVISIONS]
     standing = "struct(last_modified, ~record_id AS seniority)"
@@ -59,7 +59,7 @@ def keep_latest_revisions(records: DataFrame, warehouse: Warehouse, every: str |
         newest = stage(last_per_key(batch, ["cve_id"], [standing]))
         stored = table.lookup(newest, "last_modified", "record_id").selectExpr("cve_id", f"{standing} AS held")
         changes = newest.join(stored, "cve_id", "left").where(f"held IS NULL OR {standing} > held")
-        table.append(changes.selectExpr("*", f"{literal(utc_now())} AS updated_at"), tag)
+        table.upsert(changes.selectExpr("*", f"{literal(utc_now())} AS updated_at"), tag)
 
     revisions = with_timestamps(identified(records), last_modified="last_modified").where("last_modified IS NOT NULL")
     fields = [name for name in LATEST_REVISIONS.types if name != "updated_at"]
@@ -84,7 +84,7 @@ def count_ingest(records: DataFrame, warehouse: Warehouse, every: str | None = N
             .union(counters.lookup(batch, "received", "rejected", "inserted"))
         )
         totals = parts.groupBy("period_start").agg(*columns(**{name: f"sum({name})" for name in parts.columns[1:]}))
-        counters.append(totals.selectExpr("*", "received - rejected - inserted AS skipped"), tag)
+        counters.upsert(totals.selectExpr("*", "received - rejected - inserted AS skipped"), tag)
 
     period = f"{period_start('scraped_at', POLLING_HOURS)} AS period_start"
     arrivals = with_clean_ids(records).selectExpr("cve_id", "record_id", period)

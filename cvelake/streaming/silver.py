@@ -38,7 +38,7 @@ def track_publications(cves: DataFrame, warehouse: Warehouse, every: str | None
 
     def handle(changed: DataFrame, tag: str) -> None:
         # Spark saves the new state only while the batch is read, so a replayed one is read too.
-        warehouse[PUBLICATION_TRENDS].write(changed, "append", tag).publish()
+        warehouse[PUBLICATION_TRENDS].revise(changed, tag=tag).publish()
 
     with state_partitions(cves.sparkSession, STATE_PARTITIONS):
         return follow(counts, warehouse, "publications", handle, every, output_mode="update")
@@ -61,7 +61,7 @@ def grow_vendor_totals(cves: DataFrame, warehouse: Warehouse, every: str | None
             new_pairs.selectExpr("vendor_key", *named(total_products="1")), allowMissingColumns=True
         )
         members = parts.groupBy("vendor_key").agg(*columns(**totals))
-        after = highest_id("vendor_id", vendors.history())
-        vendors.append(assign_ids(members, "vendor_key", "vendor_id", ["vendor_key"], stored, after), tag)
+        after = highest_id("vendor_id", vendors.read())
+        vendors.upsert(assign_ids(members, "vendor_key", "vendor_id", ["vendor_key"], stored, after), tag)
 
     return follow(product_entries(cves).select(*pair, "published_date"), warehouse, "vendors", handle, every)

@@ -61,6 +61,12 @@ def write_odd_snapshot(folder: Path, seed: int = 1) -> str:
         schemas.SILVER: maker.silver(),
         **maker.gold(),
     }
+    later = _Maker(seed + 1)
+    tables |= {
+        schemas.IMPORTED_RECORDS: later.records(),
+        schemas.STOP_WORDS: [dict(word=word) for word in ("the", "a", "of", "s", "after", "other", "panel")],
+        schemas.STAGED_GOLD: later.staged_gold(),
+    }
     for spec, rows in tables.items():
         maker.shuffle(rows)
         for part in range(2):
@@ -187,6 +193,21 @@ class _Maker(random.Random):
             ],
         }
 
+    def staged_gold(self):
+        def spoiled(spec, row):
+            name = self.choice(list(spec.required))
+            long_text = "é" * self.choice([10, 11, 20, 21, 51, 101, 256]) if spec.required[name] == "string" else None
+            return self.sometimes(row, row | {name: self.choice([None, long_text])})
+
+        twins = [
+            spoiled(spec, row) | dict(table_name=f"staged_{spec.name}")
+            for spec, rows in self.gold().items()
+            for row in rows + self.choices(rows, k=len(rows) // 2)
+        ]
+        self.shuffle(twins)
+        strays = [twins[0] | dict(table_name=name) for name in ("", "dim_cve", "Staged_dim_cve", "no_twin")]
+        return [row | dict(row_id=3 * number) for number, row in enumerate(twins + strays)]
+
     def id_list(self):
         def row():
             cve_id = self.skewed(IDS[::-1] + ODD_IDS)

@@ -161,7 +161,7 @@ def test_a_published_catalog_opens_by_name_elsewhere_and_survives_a_refresh(spar
     versions = dict(cvss_v2="2.0", cvss_v3="3.[01]", cvss_v4="4.0")
     families = {name: f"FROM cvss_facts WHERE cvss_version ~ 'CVSS {version}'" for name, version in versions.items()}
     links = run_sql(odd_snapshot, with_shared_relations("SELECT * FROM links")).num_rows
-    assert len(sizes) == len(script) == 24
+    assert len(sizes) == sum(line.startswith("CREATE") for line in script) == 24
     for size in sizes:
         name = size["relation_name"]
         statement = expected_sql(name) if size["relation_kind"] == "view" else families.get(name, f"FROM {name}")

@@ -64,7 +64,7 @@ def test_a_revision_writes_only_its_rows_and_hides_only_earlier_ones(spark, ware
 
     table = warehouse[SILVER]
     table.replace(rows("a1", "b1", "c1"))
-    assert table.revise(rows("a2"), cves=rows("a", "b")).publish().count == 1
+    assert table.revise(rows("a2"), ids=rows("a", "b")).publish().count == 1
     table.append(rows("b2", "d1"))
     table.revise(rows("d2")).publish()
     assert values_of(table.read(), "title") == values_of(table.compact().rows, "title") == ["a2", "b2", "c1", "d2"]
@@ -72,8 +72,8 @@ def test_a_revision_writes_only_its_rows_and_hides_only_earlier_ones(spark, ware
 
 def test_upserted_rows_show_their_latest_version(spark, warehouse):
     table = warehouse[VENDOR_TOTALS]
-    for rows in ([("a", 1), ("b", 1)], [("b", 2), ("c", 2)]):
-        table.append(spark.createDataFrame(rows, "vendor_key string, total_cves bigint"))
+    for tag, rows in [("first", [("a", 1), ("b", 1)]), ("second", [("b", 2), ("c", 2)]), ("first", [("a", 9)])]:
+        table.upsert(spark.createDataFrame(rows, "vendor_key string, total_cves bigint"), tag)
     wanted = spark.createDataFrame([("b",), ("b",), ("z",)], "vendor_key string")
     assert values_of(table.lookup(wanted, "total_cves"), "vendor_key", "total_cves") == [("b", 2)]
     table.compact()
