@@ -1,12 +1,16 @@
 """The streaming jobs, each run until it has caught up with the snapshot."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cvelake.functions.sql import named
+from cvelake.jobs.gold import load_gold
 from cvelake.operators.projection import with_timestamps
+from cvelake.operators.sizing import bucket_count, shuffle_partitions
 from cvelake.plans import audit
 from cvelake.plans.gold import Gold
-from cvelake.queries.inputs import SNAPSHOT_DAY, working_copy
+from cvelake.queries.inputs import SNAPSHOT_DAY, SNAPSHOT_TIME, read, working_copy
 from cvelake.schemas import (
     BRONZE,
     CRITICAL_ALERTS,
@@ -18,13 +22,19 @@ from cvelake.schemas import (
     POLL_LOG,
     PUBLICATION_TRENDS,
     SCRAPED_RECORDS,
+    SIGHTINGS,
     SILVER,
     SITE_PAGES,
     VENDOR_TOTALS,
 )
 from cvelake.sources.snapshot import Snapshot
 from cvelake.sources.warehouse import Warehouse
-from cvelake.streaming import alerts, poll, records, silver
+from cvelake.streaming import alerts, poll, records, repeats, revisions, silver, weeks
+from cvelake.streaming.replay import replay
+
+# In how many parts a snapshot's records are replayed.
+DELIVERIES = 10
+REVISION_BATCHES = 3
 
 
 def live_poll_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +106,39 @@ def stream_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(CRITICAL_ALERTS)
 
 
+def stream_bounded_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the records, passing each CVE on once while it is remembered for a day; returns each record's outcome."""
+    warehouse, scraped = working_copy(spark, data_dir), read(spark, data_dir, SCRAPED_RECORDS)
+    stores = min(bucket_count(scraped, least=2), shuffle_partitions(scraped))
+    job = partial(repeats.suppress_repeats, warehouse=warehouse, state_stores=stores)
+    replay(scraped, "record_id", DELIVERIES, job)
+    return warehouse.read(SIGHTINGS)
+
+
+def stream_close_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the records, publishing each week's intake when it is final; returns closed and open weeks."""
+    warehouse = working_copy(spark, data_dir)
+    scraped = read(spark, data_dir, SCRAPED_RECORDS).select("record_id", "scraped_at", "cvss_scores")
+    replay(scraped, "record_id", DELIVERIES, partial(weeks.close_weeks, warehouse=warehouse))
+    return weeks.weekly_intake(warehouse)
+
+
+def stream_revisions_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold from silver, then keep both current from the replayed records; returns each CVE in both layers."""
+    warehouse = working_copy(spark, data_dir, SILVER, empty=GOLD_TABLES)
+    load_gold(warehouse, run_time=SNAPSHOT_TIME)
+    job = partial(revisions.apply_revisions, warehouse=warehouse)
+    replay(read(spark, data_dir, SCRAPED_RECORDS), "record_id", REVISION_BATCHES, job)
+    given = read(spark, data_dir, SILVER).selectExpr("cve_id", "true AS was_given")
+    in_gold = audit.cve_holdings(Gold(warehouse.stored))
+    in_gold = in_gold.withColumnsRenamed(dict(title="gold_title", last_modified="gold_modified"))
+    return warehouse.read(SILVER).join(given, "cve_id", "left").join(in_gold, "cve_id", "left").selectExpr(
+        "cve_id",
+        "nvl2(record_id, if(was_given, 'updated', 'inserted'), 'unchanged') AS merge_action",
+        *("record_id", "title", "predicted_category", "last_modified", *in_gold.columns[1:]),
+    )
+
+
 def _polled(spark: SparkSession, data_dir: str) -> Warehouse:
     snapshot, warehouse = Snapshot(spark, data_dir), working_copy(spark, data_dir, BRONZE, empty=[SILVER, *GOLD_TABLES])
     poll.follow_searches(snapshot.stream(SITE_PAGES), lambda: snapshot.read(SITE_PAGES), warehouse).awaitTermination()

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
-Each takes a stream and a warehouse and returns its running query. None uses a watermark, so a row
-counts however late it comes, and what has been seen is kept in tables instead of in memory.
+Each takes a stream and a warehouse and returns its running query. `repeats` and `weeks` work in event
+time: a watermark bounds their state, and what comes too late is accounted for. The others count a row
+however late it comes, and keep what they have seen in tables.
 """
