@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from cvelake.functions.sql import columns
+from cvelake.operators.parallel import side_by_side
+from cvelake.operators.projection import with_columns
 from cvelake.operators.skew import KeySkew, salted_join
 from cvelake.operators.staging import stage_table
 from cvelake.schemas import BRIDGE, DIM_CVE, DIM_PRODUCTS, DIM_SOURCE, DIM_VENDOR, FACTS, TableSpec
@@ -35,6 +37,21 @@ class Gold:
 
         return Gold(read)
 
+    def only(self, cves: DataFrame) -> "Gold":
+        """The dimensions with just these CVEs and their ratings and links, for measures: no description is kept.
+
+        Each of the three tables is scanned once, now, and isn't shuffled unless the CVEs are many.
+        """
+        ids = stage_table(cves.select("cve_id").distinct())
+
+        def narrowed(spec: TableSpec) -> DataFrame:
+            rows = with_columns(self.read(spec), description="string(NULL)") if spec is DIM_CVE else self.read(spec)
+            return stage_table(salted_join(rows, ids, "cve_id", rows.columns[0], "left_semi"))
+
+        specs = (DIM_CVE, FACTS, BRIDGE)
+        tables = dict(zip(specs, side_by_side(ids.sparkSession, *(partial(narrowed, spec) for spec in specs))))
+        return Gold(lambda spec: tables[spec] if spec in tables else self.read(spec))
+
     @cached_property
     def cves(self) -> DataFrame:
         return self.read(DIM_CVE).selectExpr(*DIM_CVE.required, "year(published_date) AS cve_year")

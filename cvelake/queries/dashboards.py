@@ -1,16 +1,40 @@
 """Reports over gold. `reports.scope` explains scored rows and best scores."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cvelake.defaults import PRIMARY_SOURCE
-from cvelake.jobs.publish import publish_catalog, publish_views
+from cvelake.functions.sql import literal, named
+from cvelake.functions.text import name_key
+from cvelake.jobs.gold import load_gold
+from cvelake.jobs.publish import catalog_of, publish_catalog, publish_views
+from cvelake.jobs.view_refresh import refresh_views
 from cvelake.operators.staging import scratch_folder
-from cvelake.queries.inputs import SNAPSHOT_DAY, gold_of, scope_of, working_copy
+from cvelake.queries.inputs import SNAPSHOT_DAY, SNAPSHOT_TIME, gold_of, scope_of, working_copy
 from cvelake.reports import breakdowns, cves, headlines, trends, vendors
+from cvelake.reports.mergeable import MERGEABLE_VIEWS
+from cvelake.schemas import GOLD_TABLES, SILVER
 from cvelake.sources.catalog import Catalog
 
+# The headline figures of the refreshed views, and what gives them in each.
+_HEADLINES = "group_key cve_count critical_count high_count avg_cvss_score product_count last_cve_date".split()
+_HEADLINES_OF_VIEW = {
+    "bi_cves_by_year": (
+        "string(cve_year)", "total_cves", "critical_severity_v3", "high_severity_v3", "avg_cvss_v3_score",
+        "bigint(NULL)", "last_cve_date",
+    ),
+    "bi_monthly_trends": (
+        "left(string(month_start), 7)", "total_cves", "critical_count", "high_count", "avg_cvss_score",
+        "affected_products_count", "NULL",
+    ),
+    "bi_vendor_risk": (
+        f"if(was_given, string(vendor_id), 'new:' || {name_key('vendor_name')})", "actual_cve_count", "critical_cves",
+        "high_cves", "avg_cvss_score", "affected_products", "last_cve_date",
+    ),
+}
+
 
 def publish_bi_views(
     spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY, primary_source: str = PRIMARY_SOURCE
@@ -31,6 +55,26 @@ def publish_gold_catalog(
     return publish_catalog(catalog, gold_of(spark, data_dir), today, primary_source).rows.drop("column_count")
 
 
+def refresh_views_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the yearly, monthly and vendor views, revise gold from silver and refresh them; returns their headlines."""
+    warehouse = working_copy(spark, data_dir, SILVER, *GOLD_TABLES)
+    catalog = catalog_of(warehouse)
+    refresh_views(warehouse, catalog)
+    earlier = {name: catalog.read(name) for name in MERGEABLE_VIEWS}
+    load_gold(warehouse, "revise", run_time=SNAPSHOT_TIME)
+    refresh_views(warehouse, catalog)
+
+    def headlines_of(name: str) -> DataFrame:
+        key, shown = MERGEABLE_VIEWS[name].key, dict(zip(_HEADLINES, _HEADLINES_OF_VIEW[name]))
+        rows = catalog.read(name).join(earlier[name].selectExpr(key, f"{shown['cve_count']} AS earlier"), key, "left")
+        if key == "vendor_id":
+            rows = rows.join(gold_of(spark, data_dir).vendors.selectExpr(key, "true AS was_given"), key, "left")
+        leading = dict(view_name=literal(name), group_key=shown.pop("group_key"), cve_count_before="nvl(earlier, 0)")
+        return rows.selectExpr(*named(**leading, **shown))
+
+    return reduce(DataFrame.union, map(headlines_of, MERGEABLE_VIEWS))
+
+
 def bi_cve_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each CVE's v2, v3 and v4 ratings side by side, with the best score among them."""
     return cves.complete(scope_of(spark, data_dir))

@@ -68,6 +68,16 @@ class Scope:
         side_by_side(self.gold.cves.sparkSession, lambda: scope.mix, lambda: scope.rows)
         return scope
 
+    def with_staged_mix(self) -> "Scope":
+        """Like `staged`, for reports that only aggregate."""
+        scope = replace(self, is_staged=True)
+        side_by_side(self.gold.cves.sparkSession, lambda: scope.mix)
+        return scope
+
+    def only(self, cves: DataFrame) -> "Scope":
+        """This scope over `Gold.only` these CVEs."""
+        return replace(self, gold=self.gold.only(cves), is_staged=False)
+
     def months_ago(self, months: int) -> str:
         return f"add_months({literal(self.today)}, -{months})"
 

@@ -52,9 +52,9 @@ def monthly(scope: Scope) -> DataFrame:
     Weights and reach take the same rows and columns of the bridge, so they share one scan and shuffle.
     """
     gold = scope.gold
-    links = gold.bridge_with(_with_month(gold.cves).select("cve_id", "month_start"))
+    links = gold.bridge_with(with_month(gold.cves).select("cve_id", "month_start"))
     bridge_counts = links.groupBy("cve_id").agg(*columns(bridge_rows="count(product_id)"))
-    weighted = _with_month(scope.mix).join(bridge_counts, "cve_id", "left").fillna(1, ["bridge_rows"])
+    weighted = with_month(scope.mix).join(bridge_counts, "cve_id", "left").fillna(1, ["bridge_rows"])
     volume = weighted.groupBy("month_start").agg(
         *columns(
             cve_year="year(month_start)",
@@ -119,7 +119,7 @@ def year_over_year(gold: Gold) -> DataFrame:
 
 def moving_average(scope: Scope) -> DataFrame:
     """Monthly volume with its change and three-month mean. The window sees one row per month."""
-    per_month = _with_month(scope.gold.cves).groupBy("month_start")
+    per_month = with_month(scope.gold.cves).groupBy("month_start")
     months = _date_range(scope, "month", "month_start").join(
         per_month.agg(*columns(total_cves="count(*)")), "month_start", "left"
     )
@@ -139,7 +139,7 @@ def coverage_estimates(gold: Gold) -> DataFrame:
     Links are sketched once, by month; years and the total merge those sketches.
     """
     counted = dict(cves="cve_id", vendors="vendor_id", products="product_id")
-    months = gold.links(_with_month(gold.cves)).groupBy("month_start").agg(
+    months = gold.links(with_month(gold.cves)).groupBy("month_start").agg(
         *columns(links="count(*)", **{name: f"hll_sketch_agg({key}, {SKETCH_BITS})" for name, key in counted.items()})
     )
     periods = "array(date_format(month_start, 'yyyy-MM'), date_format(month_start, 'yyyy'), 'all')"
@@ -166,7 +166,8 @@ def score_percentiles(gold: Gold) -> DataFrame:
     )
 
 
-def _with_month(cves: DataFrame) -> DataFrame:
+def with_month(cves: DataFrame) -> DataFrame:
+    """The CVEs that the calendar covers, with their `month_start`."""
     return cves.where(_IN_CALENDAR).selectExpr("*", "trunc(date(published_date), 'month') AS month_start")
 
 
