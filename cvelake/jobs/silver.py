@@ -11,6 +11,7 @@ from cvelake.jobs.runs import Outcome, log, refuse_replace, report
 from cvelake.operators.keys import known_keys
 from cvelake.operators.sizing import spread
 from cvelake.plans.bronze import newest
+from cvelake.plans.native_json import LAST_KEY_WINS, with_native_json
 from cvelake.plans.profile import coverage_measures, null_counts, with_version_counts
 from cvelake.plans.silver import (
     REMOVAL_RULES,
@@ -22,7 +23,8 @@ from cvelake.plans.silver import (
     with_unchanged,
 )
 from cvelake.reports.quality import prediction_stats
-from cvelake.schemas import BRONZE, SILVER, TYPED_SILVER
+from cvelake.schemas import BRONZE, LIST_FIELDS, NATIVE_SILVER, SILVER, TYPED_SILVER
+from cvelake.session import with_settings
 from cvelake.sources.warehouse import Warehouse
 
 MODES = ("replace", "insert_only", "upsert")
@@ -97,7 +99,7 @@ def finish_stopped_loads(warehouse: Warehouse, tag_prefix: str, recover_dates: b
 
 
 def upsert_silver(warehouse: Warehouse, bronze: DataFrame, run_time: datetime | None = None) -> Outcome:
-    """Insert unknown CVEs and take over newer revisions, writing only those; returns all with `merge_action`."""
+    """Insert unknown CVEs and take over newer revisions, in their buckets alone; returns all with `merge_action`."""
     warehouse.check(SILVER)
     stored = warehouse.read(SILVER)
     changed = warehouse[SILVER].revise(changed_rows(stored, clean(assess(bronze), run_time or utc_now()))).publish()
@@ -113,6 +115,15 @@ def write_typed_silver(warehouse: Warehouse) -> Outcome:
     return report("typed silver", written.rows, loaded=written.count)
 
 
+def write_native_silver(warehouse: Warehouse) -> Outcome:
+    """Write a copy of silver whose two JSON columns are `VARIANT` values; counts the texts that aren't JSON."""
+    warehouse.check(SILVER)
+    with with_settings(warehouse.spark, LAST_KEY_WINS):
+        written = warehouse[NATIVE_SILVER].replace(with_native_json(spread(warehouse.read(SILVER), "cve_id")))
+    invalid = written.rows.agg(*columns(**{f"invalid_{name}": f"count(invalid_{name})" for name in LIST_FIELDS}))
+    return report("native silver", written.rows, loaded=written.count, **invalid.first().asDict())
+
+
 def _profile_measures() -> dict[str, str]:
     others = dict(
         approx_categories="approx_count_distinct(category)",

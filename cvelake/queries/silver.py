@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cvelake.jobs.backfill import backfill_silver
 from cvelake.jobs.imports import import_records
-from cvelake.jobs.silver import load_silver, write_typed_silver
-from cvelake.plans import silver
+from cvelake.jobs.silver import load_silver, write_native_silver, write_typed_silver
+from cvelake.plans import native_json, silver
 from cvelake.plans.bronze import with_entry_counts
 from cvelake.queries.inputs import read, working_copy
 from cvelake.reports import quality
@@ -53,6 +53,11 @@ def silver_json_to_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.select("cve_id", "affected_products", "cvss_scores")
 
 
+def silver_native_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write silver with native JSON in place of JSON text; returns every value by its path, read from that copy."""
+    return native_json.leaves(write_native_silver(working_copy(spark, data_dir, SILVER)).rows)
+
+
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the scraped records that each cleaning rule removes, and those that survive."""
     return silver.cleaning_summary(read(spark, data_dir, SCRAPED_RECORDS))
