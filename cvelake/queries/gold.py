@@ -1,14 +1,17 @@
 """Building, extending and auditing the star schema."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cvelake.functions.cvss import FAMILIES, PIECES, all_metrics, base_metrics
-from cvelake.functions.sql import named
+from cvelake.functions.sql import literal, named
 from cvelake.jobs.gold import append_facts, extend_products, extend_sources, load_gold
 from cvelake.jobs.inventory import take_inventory
+from cvelake.jobs.lookup import holdings, keyed_store_of, store_by_id
 from cvelake.jobs.refresh import refresh
+from cvelake.jobs.staged import load_staged
 from cvelake.jobs.yearly import count_since, store_by_year
 from cvelake.plans import audit, entries, star
 from cvelake.plans.gold import Gold
@@ -26,7 +29,9 @@ from cvelake.schemas import (
     SCRAPED_RECORDS,
     SILVER,
     SNAPSHOT_TABLES,
+    STAGED_GOLD,
 )
+from cvelake.sources.keyed import Request
 from cvelake.sources.snapshot import Snapshot
 
 TWO_YEARS_AGO = SNAPSHOT_TIME.replace(year=SNAPSHOT_TIME.year - 2)
@@ -50,6 +55,24 @@ def apply_revisions_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_gold(working_copy(spark, data_dir, SILVER, *GOLD_TABLES), "revise", run_time=SNAPSHOT_TIME).rows
 
 
+def load_staged_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged star into empty gold, quarantining what breaks a constraint; returns each row's outcome."""
+    return load_staged(working_copy(spark, data_dir, empty=GOLD_TABLES), read(spark, data_dir, STAGED_GOLD)).rows
+
+
+def lookup_cves_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all layers for access by id, then look up the CVEs on the id list and those published since yesterday."""
+    store = keyed_store_of(working_copy(spark, data_dir))
+    store_by_id(store, partial(read, spark, data_dir))
+    is_recent = f"published_date >= {literal(SNAPSHOT_TIME - timedelta(days=1))}"
+    requests = dict(listed=read(spark, data_dir, ID_LIST), last_day=read(spark, data_dir, SILVER).where(is_recent))
+    answers = (
+        holdings(store, Request.of(spark, ids)).selectExpr(f"{literal(name)} AS request_name", "*")
+        for name, ids in requests.items()
+    )
+    return reduce(DataFrame.union, answers)
+
+
 def store_by_publication_year(spark: SparkSession, data_dir: str, recent_since: datetime = TWO_YEARS_AGO) -> DataFrame:
     """Store silver, the CVEs and the ratings partitioned by year; returns what each copy holds per year."""
     warehouse = working_copy(spark, data_dir)
