@@ -14,7 +14,8 @@ from cvelake.operators.projection import with_columns
 from cvelake.operators.staging import releasing_staged, stage_table
 from cvelake.plans.bronze import normalise, with_clean_ids, with_record_fields
 from cvelake.schemas import BRONZE
-from cvelake.sources.backups import backup_files, is_own_backup, read_backup_in_order, salvage_records
+from cvelake.sources.backups import is_own_backup, read_backup_in_order, salvage_records
+from cvelake.sources.csv_blocks import blocks_at
 from cvelake.sources.warehouse import Warehouse
 
 
@@ -51,12 +52,12 @@ def load_records(
     )
 
 
-def restore_files(warehouse: Warehouse, files: DataFrame) -> Outcome:
-    """Insert what can be read from backup files, earlier files and lines first.
+def restore_files(warehouse: Warehouse, blocks: DataFrame) -> Outcome:
+    """Insert what can be read from the `csv_blocks` of backup files, earlier files and lines first.
 
     Bad lines count as failed. Unreadable files, whose records can't be counted, are counted and named.
     """
-    salvaged = stage_table(salvage_records(files))
+    salvaged = stage_table(salvage_records(blocks))
     problems = dict(salvaged.groupBy("problem").count().collect())
     bad_lines, unreadable = problems.get("bad_line", 0), problems.get("unreadable_file", 0)
     if unreadable:
@@ -72,7 +73,7 @@ def restore_backup(warehouse: Warehouse, location: str) -> Outcome:
     """Restore from a CSV file, a folder of them, or a backup that this library wrote, which is streamed."""
     if is_own_backup(warehouse.spark, location):
         return _restore(warehouse, stage_table(read_backup_in_order(warehouse.spark, location)))
-    return restore_files(warehouse, backup_files(warehouse.spark, location))
+    return restore_files(warehouse, blocks_at(warehouse.spark, location))
 
 
 def _restore(warehouse: Warehouse, records: DataFrame) -> Outcome:

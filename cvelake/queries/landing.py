@@ -8,7 +8,7 @@ from cvelake.plans import id_lists
 from cvelake.queries.inputs import read
 from cvelake.schemas import BRONZE, DATA_FILES, ID_LIST, SCALAR_FIELDS, SILVER, SITE_PAGES
 from cvelake.sources import pages
-from cvelake.sources.feeds import feed_items
+from cvelake.sources.feeds import feed_items, zipped_files
 
 # The yearly feeds that a snapshot is expected to hold.
 FEED_YEARS = range(2002, 2026)
@@ -16,7 +16,7 @@ FEED_YEARS = range(2002, 2026)
 
 def feed_archives_to_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the yearly feeds into a CSV list with one row and one detail address per CVE."""
-    return export_feed_ids(read(spark, data_dir, DATA_FILES), scratch_folder(spark), FEED_YEARS).rows
+    return export_feed_ids(zipped_files(read(spark, data_dir, DATA_FILES)), scratch_folder(spark), FEED_YEARS).rows
 
 
 def feed_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def page_masked_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_items(read(spark, data_dir, DATA_FILES), FEED_YEARS)
+    return feed_items(zipped_files(read(spark, data_dir, DATA_FILES)), FEED_YEARS)
 
 
 def _parsed_pages(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

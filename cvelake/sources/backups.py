@@ -1,22 +1,16 @@
 """CSV backups of scraped records."""
 
-import csv
-import io
-from collections.abc import Iterator
-from itertools import batched
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cvelake.operators.sizing import spread
+from cvelake.functions.sql import columns, first_match, named
+from cvelake.operators.skew import salted_join
+from cvelake.operators.staging import stage_table
 from cvelake.schemas import LIST_FIELDS, RECORD_FIELDS, TEXT, ddl
+from cvelake.sources.csv_blocks import blocks_of, split_records
 from cvelake.sources.csv_files import read_csv, write_csv
-from cvelake.sources.files import read_files
 from cvelake.sources.loads import LoadFolder
 
 _RECORD_DDL = ddl(dict.fromkeys(RECORD_FIELDS, TEXT))
-_ROWS_PER_BATCH = 5_000
-_LONGEST_FIELD = 2**31 - 1
 
 
 def write_backup(records: DataFrame, location: str) -> None:
@@ -40,47 +34,25 @@ def read_backup_in_order(spark: SparkSession, location: str) -> DataFrame:
     return read_backup(spark, location).selectExpr("*", *places)
 
 
-def backup_files(spark: SparkSession, location: str) -> DataFrame:
-    """The CSV files at `location`, one row each."""
-    return read_files(spark, [location], "*.csv")
-
-
 def landed_backups(data_files: DataFrame) -> DataFrame:
-    """The backups among the files of the landing folder."""
-    return data_files.where("startswith(file_name, 'backup-') AND endswith(file_name, '.csv')")
+    """The blocks of the backups among the files of the landing folder."""
+    return blocks_of(data_files.where("startswith(file_name, 'backup-') AND endswith(file_name, '.csv')"))
 
 
-def salvage_records(files: DataFrame) -> DataFrame:
-    """The records of backup files of any age and state, with `file_name` and `position`.
+def salvage_records(blocks: DataFrame) -> DataFrame:
+    """The records in the `csv_blocks` of backup files of any age and state, with `file_name` and `position`.
 
-    Each file has its own header, which may call the source `source`. Blank lines are skipped and
-    short records are filled with null. A record longer than the header gives a row with the `problem`
-    `bad_line`, and a file that isn't UTF-8 one with `unreadable_file`. Spark's CSV reader can do none
-    of this per file, so the splitting is left to Python's.
+    Each file has its own header, which may call the source `source`; of a repeated name the last
+    counts. Blank lines are skipped and short records are filled with null. A record longer than the
+    header has the `problem` `bad_line`, and a file that isn't UTF-8 gives one row with `unreadable_file`.
     """
-    contents = spread(files.select("file_name", "file_bytes"), "file_name")
-    records = contents.mapInArrow(_split_files, f"file_name string, position bigint, problem string, {_RECORD_DDL}")
-    return records.fillna("[]", list(LIST_FIELDS))
-
-
-def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(_LONGEST_FIELD)
-    texts = dict.fromkeys(["problem", *RECORD_FIELDS], pa.string())
-    schema = pa.schema({"file_name": pa.string(), "position": pa.int64()} | texts)
-    records = (record for batch in batches for file in batch.to_pylist() for record in _split_file(**file))
-    for chunk in batched(records, _ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(chunk, schema)
-
-
-def _split_file(file_name: str, file_bytes: bytes) -> Iterator[dict]:
-    try:
-        lines = filter(None, csv.reader(io.StringIO(file_bytes.decode("utf-8-sig"), newline="")))
-    except UnicodeDecodeError:
-        yield dict(file_name=file_name, position=1, problem="unreadable_file")
-        return
-    header = next(lines, [])
-    if "source_identifier" not in header:
-        header = ["source_identifier" if name == "source" else name for name in header]
-    for position, fields in enumerate(lines, start=1):
-        problem = "bad_line" if len(fields) > len(header) else None
-        yield dict({} if problem else zip(header, fields), file_name=file_name, position=position, problem=problem)
+    records = stage_table(split_records(blocks))
+    firsts = records.groupBy("file_name").agg(*columns(header_at="min(position)", names="min_by(fields, position)"))
+    renamed = "transform(names, name -> if(name = 'source', 'source_identifier', name))"
+    header = f"if(array_contains(names, 'source_identifier'), names, {renamed}) AS header"
+    headed = salted_join(records, stage_table(firsts.selectExpr("* EXCEPT (names)", header)), "file_name", "position")
+    lines = headed.where("position > header_at OR fields IS NULL")
+    problem = first_match(dict(unreadable_file="fields IS NULL", bad_line="size(fields) > size(header)"))
+    last_first = lines.selectExpr("*", *named(problem=problem, keys="reverse(slice(header, 1, array_size(fields)))"))
+    values = {name: f"element_at(fields, -int(nullif(array_position(keys, '{name}'), 0)))" for name in RECORD_FIELDS}
+    return last_first.selectExpr("file_name", "position", "problem", *named(**values)).fillna("[]", list(LIST_FIELDS))

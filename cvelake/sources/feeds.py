@@ -1,10 +1,14 @@
-"""The zipped yearly JSON feeds, named `feed-YYYY-*.json.zip`."""
+"""The yearly JSON feeds, named `feed-YYYY-*.json.zip` or, unpacked, `feed-YYYY-*.json`.
+
+A task holds a file's stored bytes, but inflates and parses them only item by item.
+"""
 
 import io
 import json
 import zipfile
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,18 +18,24 @@ from cvelake.functions.sql import literal
 from cvelake.functions.text import trim
 from cvelake.operators.projection import with_columns
 from cvelake.operators.sizing import spread
+from cvelake.sources.json_stream import JsonStream
 
-FEED_PATTERN = "feed-*.json.zip"
+FEED_PATTERN = "feed-*.{json,json.zip}"
 
 # Columns of the id list and the keys of an item's `cve` object that they come from.
 _FEED_KEYS = {
     "cve_id": "id", "published": "published", "last_modified": "lastModified", "source_identifier": "sourceIdentifier",
 }
-_FILE_NAME = literal(r"(?s)^feed-(\d{4})-.*\.json\.zip\z")
+_FILE_NAME = literal(r"(?s)^feed-(\d{4})-.*\.json(?:\.zip)?\z")
 _FEED_YEAR = f"int(nullif(regexp_extract(file_name, {_FILE_NAME}, 1), ''))"
 _ROWS_PER_BATCH = 10_000
 
 
+def zipped_files(files: DataFrame) -> DataFrame:
+    """For a folder in which unpacked feeds are leftovers of its archives."""
+    return files.where("endswith(file_name, '.zip')")
+
+
 def feed_items(files: DataFrame, years: range = ANY_YEAR) -> DataFrame:
     """One row per item of the feeds of `years`, with `feed_year`, `file_name` and `position`.
 
@@ -42,39 +52,91 @@ def feed_items(files: DataFrame, years: range = ANY_YEAR) -> DataFrame:
 
 def _unpack_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"position": pa.int32()} | dict.fromkeys(["file_name", "error", *_FEED_KEYS], pa.string()))
-    rows = (row for batch in batches for file in batch.to_pylist() for row in _unpack_archive(**file))
+    files = ((name.as_py(), content.as_py()) for batch in batches for name, content in zip(*batch.columns))
+    rows = (
+        row | {"file_name": name, "position": position}
+        for name, content in files
+        for position, row in enumerate(feed_rows(name, content), start=1)
+    )
     for chunk in batched(rows, _ROWS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(chunk, schema)
 
 
-def _unpack_archive(file_name: str, file_bytes: bytes) -> Iterator[dict]:
+def feed_rows(file_name: str, file_bytes: bytes) -> Iterator[dict]:
+    """The fields under each item's `cve`; only a file without any falls back on the items' own ids.
+
+    A file that fails, however late, gives only its `error`. So a long one is checked in a pass of its own.
+    """
     try:
-        rows = _id_fields(_read_items(file_bytes))
+        items = _read_items(file_name, file_bytes)
+        first = list(islice(items, _ROWS_PER_BATCH))
+        overridden, is_wrapped = _look_through(chain(first, items))
     except Exception as error:
         # Damaged archives fail in many ways, and none of them may stop the others.
-        rows = [{"error": f"{type(error).__name__}: {error}"}]
-    return (row | {"file_name": file_name, "position": position} for position, row in enumerate(rows, start=1))
-
-
-def _read_items(file_bytes: bytes) -> list[dict]:
-    with zipfile.ZipFile(io.BytesIO(file_bytes)) as archive:
-        members = [member for member in archive.infolist() if member.filename.endswith(".json")]
-        if not members:
-            raise ValueError("no .json member")
-        feed = json.loads(archive.read(members[0]).decode(), parse_int=str, parse_float=str)
-    if isinstance(feed, dict) and isinstance(feed.get("vulnerabilities"), list):
-        feed = feed["vulnerabilities"]
-    return [item for item in (feed if isinstance(feed, list) else [feed]) if isinstance(item, dict)]
-
-
-def _id_fields(items: list[dict]) -> list[dict]:
-    """The fields under each item's `cve`; only a file without any falls back on the items' own ids."""
-    wrapped = [item["cve"] for item in items if isinstance(item.get("cve"), dict)]
-    if any(key in cve for cve in wrapped for key in _FEED_KEYS.values()):
-        return [{column: _as_text(cve.get(key)) for column, key in _FEED_KEYS.items()} for cve in wrapped]
-    if any("id" in item for item in items):
-        return [{"cve_id": _as_text(item.get("id"))} for item in items]
-    raise ValueError("no item with an id")
+        yield {"error": f"{type(error).__name__}: {error}"}
+        return
+    for item in islice(first if len(first) < _ROWS_PER_BATCH else _read_items(file_name, file_bytes), overridden, None):
+        if not is_wrapped:
+            yield {"cve_id": _as_text(item.get("id"))}
+        elif "cve" in item:
+            yield {column: _as_text(item["cve"].get(key)) for column, key in _FEED_KEYS.items()}
+
+
+def _look_through(items: Iterable[dict | None]) -> tuple[int, bool]:
+    """How many of `items` are overridden, and whether any of the others has a field under `cve`."""
+    overridden, is_wrapped, has_id = 0, False, False
+    for count, item in enumerate(items, start=1):
+        if item is None:
+            overridden, is_wrapped, has_id = count, False, False
+        else:
+            is_wrapped, has_id = is_wrapped or bool(item.get("cve")), has_id or "id" in item
+    if not (is_wrapped or has_id):
+        raise ValueError("no item with an id")
+    return overridden, is_wrapped
+
+
+def _read_items(file_name: str, file_bytes: bytes) -> Iterator[dict | None]:
+    """The objects under `vulnerabilities`, else in the outer array, else the outer object itself.
+
+    Of a repeated key the last counts, so None says that the items so far are overridden.
+    """
+    feed = JsonStream(io.TextIOWrapper(_open_feed(file_name, file_bytes), "utf-8", newline=""))
+    if feed.peek() == "[":
+        yield from _id_fields(feed.elements())
+    else:
+        outer, has_list = {}, False
+        for key in feed.keys():
+            if key == "vulnerabilities":
+                yield None
+                has_list = feed.peek() == "["
+            if key == "vulnerabilities" and has_list:
+                yield from _id_fields(feed.elements())
+            elif key in ("id", "cve"):
+                outer[key] = feed.value()
+            else:
+                feed.value()
+        yield from _id_fields([] if has_list else [outer])
+    feed.expect("")
+
+
+def _open_feed(file_name: str, file_bytes: bytes) -> BinaryIO:
+    if not file_name.endswith(".zip"):
+        return io.BytesIO(file_bytes)
+    archive = zipfile.ZipFile(io.BytesIO(file_bytes))
+    for member in archive.infolist():
+        if member.filename.endswith(".json"):
+            return archive.open(member)
+    raise ValueError("no .json member")
+
+
+def _id_fields(items: Iterable[object]) -> Iterator[dict]:
+    """The objects among `items`, with only the keys that an id list can use."""
+    for item in items:
+        if isinstance(item, dict):
+            kept = {"id": item["id"]} if "id" in item else {}
+            if isinstance(cve := item.get("cve"), dict):
+                kept["cve"] = {key: cve[key] for key in _FEED_KEYS.values() if key in cve}
+            yield kept
 
 
 def _as_text(value: object) -> str | None:
