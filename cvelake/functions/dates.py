@@ -10,8 +10,8 @@ MONTHS = (
 MONTH_NAME = "|".join([*MONTHS, "sept", *(month[:3] for month in MONTHS)])
 
 _YEAR = r"(?!0000)\d{4}"
-_CLOCK = r"(0?[1-9]|1[0-2])(?::([0-5]\d))? *(?:a|(p))\.?m\.?|(noon)|midnight"
-_SITE_FORM = rf"({MONTH_NAME})\.? +(\d\d?), *({_YEAR})(?:, *(?:{_CLOCK}))?"
+_CLOCK = r"(0?[1-9]|1[0-2])(?::([0-5]\d))? (?:a|(p))\.?m\.?|(noon)|midnight"
+_SITE_FORM = rf"({MONTH_NAME})\.? (\d\d?), ({_YEAR})(?:, (?:{_CLOCK}))?"
 _ISO_FORM = rf"({_YEAR}-\d\d-\d\d)(?:[t ](\d\d:\d\d:[0-5]\d(?:\.\d+)?))?"
 
 # The last alternative takes all other text and leaves every part empty.

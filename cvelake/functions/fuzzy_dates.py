@@ -1,7 +1,7 @@
 """Timestamps found in free text, such as `Updated Tue, 7th Sep 2024 at 21:15 +0200`.
 
-A result is right or null. A day, a month and a year must all be there, and a text with a time or
-a zone that isn't understood gives nothing instead of a guess.
+A result is right or null. A day, a month and a year must all be there, and a grammar must account
+for every other token of the text. What it doesn't know could be a time or a zone, and gives null.
 """
 
 from cvelake.functions.dates import MONTH_NAME, month_number
@@ -16,7 +16,9 @@ ZONE_MINUTES = {
     "hkt": 480, "sgt": 480, "jst": 540, "kst": 540, "aest": 600, "aedt": 660, "nzst": 720, "nzdt": 780,
 }
 
-_YEAR = r"((?:19|20)\d\d)"
+_YEAR = r"([1-9]\d{3})"
+# Where little else marks a number as a year.
+_LIKELY_YEAR = r"((?:19|20)\d\d)"
 _DAY = r"(\d\d?)(?:st|nd|rd|th)?"
 _MONTH = rf"(?<![a-z])({MONTH_NAME})"
 _GAP = r"[ ,./-]{0,4}"
@@ -27,10 +29,10 @@ _LAYOUTS = (
     (rf"{_YEAR}[-/.](\d\d?)[-/.](\d\d?)", (1, 2, 3)),
     (rf"{_MONTH}{_GAP}{_DAY}(?!\d){_GAP}{_YEAR}", (3, 1, 2)),
     (rf"(?<!\d:){_DAY}{_GAP}(?:of )?{_MONTH}{_GAP}{_YEAR}", (3, 2, 1)),
-    (rf"{_YEAR}{_GAP}{_MONTH}{_GAP}{_DAY}+(?!:|{_GAP}\d{{4}})", (1, 2, 3)),
+    (rf"{_LIKELY_YEAR}{_GAP}{_MONTH}{_GAP}{_DAY}+(?!:|{_GAP}\d{{4}})", (1, 2, 3)),
     (rf"(\d\d?)[-/.](\d\d?)[-/.]{_YEAR}", (3, 1, 2)),
     (rf"(\d\d?)[-/.](\d\d?)[-/.]{_YEAR}", (3, 2, 1)),
-    (rf"(?<!-){_YEAR}(\d\d)(\d\d)", (1, 2, 3)),
+    (rf"(?<!-){_LIKELY_YEAR}(\d\d)(\d\d)", (1, 2, 3)),
 )
 _ANY_DATE = rf"(?<!\d)(?:{'|'.join(dict.fromkeys(layout for layout, _ in _LAYOUTS))})(?!\d)"
 
@@ -43,7 +45,7 @@ _REWRITES = (
     (r"(?<=\d{8}t)(\d\d)(\d\d)(\d\d)(?!\d)", "$1:$2:$3"),
     (r"(?<=\d{8}t)(\d\d)(\d\d)(?!\d)", "$1:$2"),
     (r"(?<![\d.:])(\d\d?)\.(\d\d ?[ap]\.?m\b)", "$1:$2"),
-    (rf"{_MONTH} {_DAY} (\d\d?:[\d:]+(?: [a-z]{{1,4}}| [+-]\d{{4}})?) {_YEAR}", "$1 $2 $4 $3"),
+    (rf"{_MONTH} {_DAY} (\d\d?:[\d:]+(?: [a-z]{{1,4}}| [+-]\d{{4}})?) {_LIKELY_YEAR}", "$1 $2 $4 $3"),
 )
 
 _MERIDIEM = r" ?([ap])\.?m\b\.?"
@@ -54,20 +56,36 @@ _CLOCK = (
     rf"(?:{_MERIDIEM})?+(?:[ ,(]*(?:{_OFFSET}|{_ZONE_NAME}))?+"
 )
 
-# From here on, `@` stands for the chosen date and `#` for the clock beside it.
-_WEEKDAY = r"(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*"
+# From here on, `@` stands for the chosen date, `#` for the clock beside it and `##` for a clock with its zone.
+_WEEKDAY = r"(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?\b"
 _OWN_CLOCK = (
     r"(?:(?<=@t|@[ ,(-]{1,3}|@[ ,]{1,2}(?:at|around) )"
     rf"|(?=[^@;]{{3,24}}?[ ,]+(?:on )?(?:{_WEEKDAY}[ ,.]+)?(?:the )?@)){_CLOCK}"
 )
-_NOT_UNDERSTOOD = "|".join(
-    [
-        r"\d:\d|\dh\d|\d ?(?:[ap]\.?m|h|hrs?|uhr|o'clock)\b|\b(?:morning|afternoon|evening|night)\b",
-        rf"@[t ,]*(?:at )?[+-]?\d|\b{_ZONE_NAME}",
-        rf"#[.,:]?\d|# ?(?!(?:on|and|by|the|{_WEEKDAY})\b)[a-z]|#[ ,(]*(?:[+-] ?\d|[a-z]{{1,4}}t\b|[a-z]+(?:/| time))",
-        r"@[ ,(]+[a-z]{1,2}[sd]t\b",
-    ]
+
+# Words that tell a time of day or speak of a zone, words that label a number, and words that open a remark.
+_NUMERALS = "one|two|three|four|five|six|seven|eight|nine|ten|eleven|twelve|[a-z]+teen|twenty|thirty|forty|fifty"
+_TIME_WORDS = (
+    "half|quarter|past|o?clock|hours?|hrs?|uhr|heures?|horas?|pm|morning|forenoon|midday|lunch(?:time)?|afternoon"
+    "|evening|(?:to|over)?night|dawn|dusk|sunrise|sunset|eod|local|time|(?:time)?zone|pacific|eastern"
 )
+_LABELS = "advisory|bug|build|bulletin|case|id|issue|item|no|nr|number|patch|ref|release|rev|revision|ticket|version"
+_OPENERS = "according|and|as|because|but|by|for|not|on|per|see|since|still|to|via|when|with|(?!united)[a-z]{3,}ed"
+
+# The tokens of a remark: whatever is known not to tell a time.
+_MARK = r"[^\p{L}\p{N}@#]"
+_WORD = rf"(?!(?:{_NUMERALS}|{_TIME_WORDS}|{_ZONE_NAME}|[abci]st)(?!\p{{L}}))\p{{L}}++"
+_IDENTIFIER = rf"(?:{_LABELS})[ .:]*+\d[\d.-]*+|(?!at)\p{{L}}{{2,}}+-\d[\w-]*+|v\d[\d.]*+|\d{{7,}}+"
+_AMOUNT = rf"(?<!\bat )(?:\d++|{_NUMERALS}) (?!{_WEEKDAY})(?=\p{{L}}{{3,}}s\b){_WORD}"
+_REMARKS = rf"(?:{_MARK}|{_ANY_DATE}|{_IDENTIFIER}|{_AMOUNT}|{_WORD})*+"
+
+# Any name right behind a clock may be its zone, and so may a short one or an area/city behind a date.
+_OPENER = rf"(?:{_OPENERS}|{_WEEKDAY})\b"
+_AFTER_CLOCK = rf"(?={_MARK}*+(?:$|{_OPENER})|[)\]]?[;.] (?:\p{{L}}++ ){{1,3}}{_OPENER})"
+_AFTER_DATE = rf"(?!{_MARK}*+(?!{_OPENER})(?:[a-z]{{1,4}}+(?! \p{{L}})\b|[a-z]++/[a-z]))"
+_JOINT = rf"(?:{_MARK}|{_WEEKDAY}|at\b|around\b|on\b|the\b|t\b)*+"
+_MOMENT = rf"@{_JOINT}##|##{_JOINT}@|(?:@{_JOINT}#|#{_JOINT}@){_AFTER_CLOCK}|@{_AFTER_DATE}"
+_GRAMMAR = rf"^{_REMARKS}(?:(?<=^|release |date/)time:? )?(?:{_MOMENT}){_REMARKS}$"
 
 
 def find_timestamp(text: str) -> str:
@@ -78,8 +96,9 @@ def find_timestamp(text: str) -> str:
     day = f"coalesce({', '.join(_date_in_layout('spelt', *layout) for layout in _LAYOUTS)})"
     dates = f"transform(regexp_extract_all(plain, {literal(_ANY_DATE)}, 0), spelt -> struct(spelt, {day} AS day))"
     rest = "overlay(plain, '@', instr(plain, chosen.spelt), length(chosen.spelt))"
-    leftover = "if(clock = '', rest, overlay(rest, '#', instr(rest, clock), length(clock)))"
-    is_understood = f"NOT {leftover} RLIKE {literal(_NOT_UNDERSTOOD)}"
+    mark = f"if(clock RLIKE {literal(f'[+-]|{_ZONE_NAME}')}, '##', '#')"
+    leftover = f"if(clock = '', rest, overlay(rest, {mark}, instr(rest, clock), length(clock)))"
+    is_understood = f"{leftover} RLIKE {literal(_GRAMMAR)}"
     moment = f"if({is_understood}, cast(chosen.day AS timestamp_ntz) + {_time('clock')}, NULL)"
     timed = let("rest", rest, let("clock", f"regexp_extract(rest, {literal(_OWN_CLOCK)}, 0)", moment))
     return let("plain", plain, let("chosen", f"get(filter({dates}, found -> found.day IS NOT NULL), 0)", timed))

@@ -1,7 +1,7 @@
 """The expression builders, on made-up and deliberately broken text."""
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import product
 
@@ -82,7 +82,7 @@ def test_other_text_and_impossible_dates_give_null(spark):
     texts = [
         None, "", "soon", "Feb. 29, 2023", "Octo 1, 2020", "May 1, 20", "May 1, 2020, 0 a.m.", "May 1, 2020, 9:60 p.m.",
         "May 1, 2020, 21:15", "2020-1-1", "2020-01-01T10:00", "2020-01-01T10:00:00Z", "2020-01-01 10:00:60",
-        "0000-01-01", "2020-01-01\nx", "a,b,c,d,e,f,g,h",
+        "0000-01-01", "2020-01-01\nx", "a,b,c,d,e,f,g,h", "May  1, 2020", "May 1,2020", "May 1, 2020, 9:15pm",
     ]
     assert parse_dates(spark, texts) == [None] * len(texts)
 
@@ -142,6 +142,41 @@ def test_a_time_or_zone_that_is_not_understood_is_never_ignored(spark):
     check(spark, find_timestamp("text"), dict.fromkeys(f"7 Sep 2024 {time}" for time in times))
 
 
+def test_whatever_the_grammar_cannot_account_for_gives_null(spark):
+    texts = [
+        *(f"7 Sep 2024 21:15{zone}" for zone in (" (MSK)", ", MSK", " (Pacific)", " (Berlin)", "; New York")),
+        "7 Sep 2024 21:15 Москва",
+        "21.15 on 7 Sep 2024", "7 Sep 2024, half past nine", "7 Sep 2024 at nine", "7 Sep 2024 (MSK)",
+        "2115 hrs 7 Sep 2024", "7 Sep 2024 21時15分", "21:15 on 7 Sep 2024 (Tokyo)", "7 Sep 2024 Europe/Berlin",
+    ]
+    check(spark, find_timestamp("text"), dict.fromkeys(texts))
+
+
+def test_remarks_that_tell_no_time_are_passed_over(spark):
+    texts = [
+        "CVE-2023-4471 of 7 Sep 2024", "Ticket #4711, 7 Sep 2024", "7 Sep 2024 (draft)", "3 reports since 7 Sep 2024",
+        "7 Sep 2024 vendor advisory for v2.1", "Release time: 7 Sep 2024", "Veröffentlicht am 7 Sep 2024",
+    ]
+    cases = dict.fromkeys(texts, datetime(2024, 9, 7)) | {"7 Sep 1850": datetime(1850, 9, 7)}
+    check(spark, find_timestamp("text"), cases | {"7 Sep 2024 23:15 CEST Berlin": datetime(2024, 9, 7, 21, 15)})
+
+
+def test_a_zone_behind_any_punctuation_is_applied_or_refused(spark):
+    minutes_ahead = {
+        "UTC": 0, "CEST": 120, "pdt": -420, "+0530": 330, "GMT-3": -180, "UTC +1": 60, "MSK": 180, "WIB": 420,
+        "Berlin": 120, "New York": -240, "Asia/Tokyo": 540, "Moscow time": 180, "in Lima": -300, "+9": 540, "NDT": -150,
+    }
+    days, clocks = ["7 Sep 2024", "9/7/2024,"], ["21:15", "9.15 pm", "21:15:00"]
+    frames = [" %s", ", %s", " (%s)", " [%s].", "; %s", " - %s", "/%s", ". %s"]
+    cases = {
+        f"{date} {clock}{frame % zone}": datetime(2024, 9, 7, 21, 15) - timedelta(minutes=ahead)
+        for date, clock, frame, (zone, ahead) in product(days, clocks, frames, minutes_ahead.items())
+    }
+    found = dict(zip(cases, evaluate(spark, find_timestamp("text"), list(cases))))
+    assert {text: moment for text, moment in found.items() if moment not in (None, cases[text])} == {}
+    assert sum(moment is not None for moment in found.values()) >= 100
+
+
 def test_json_kinds(spark):
     empty = [None, "", "nan", "null", " [ ] ", "{}", "{bad", "[1] x", "[1]]", "['a']", "[NaN]", '["a\nb"]', "1,2"]
     cases = dict.fromkeys(empty, "empty") | {"5": "scalar", '"[]"': "scalar", " [0]": "filled", '{"a":null}': "filled"}
