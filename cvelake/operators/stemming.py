@@ -33,7 +33,7 @@ _SHORT_ENDING = re.compile("(?:[^aeiouy][aeiouy][^aeiouywxY]|^[aeiouy][^aeiouy])
 
 
 def stems(words: Column | str, ignored: Collection[str]) -> Column:
-    """The stems of an array of lower-case words, with null in place of the `ignored` ones.
+    """The stems of an array of words in any case, with null in place of the `ignored` lower-case ones.
 
     A batch stems each distinct word once.
     """
@@ -41,7 +41,7 @@ def stems(words: Column | str, ignored: Collection[str]) -> Column:
 
     def stem_lists(lists: pa.Array) -> pa.Array:
         encoded = lists.values.dictionary_encode()
-        stemmed = [None if word in skipped else stem(word) for word in encoded.dictionary.to_pylist()]
+        stemmed = [None if word in skipped else stem(word) for word in map(str.lower, encoded.dictionary.to_pylist())]
         return pa.ListArray.from_arrays(lists.offsets, pa.array(stemmed, pa.string()).take(encoded.indices))
 
     return F.arrow_udf(stem_lists, "array<string>")(words)
@@ -49,7 +49,7 @@ def stems(words: Column | str, ignored: Collection[str]) -> Column:
 
 def stem(word: str) -> str:
     """Words with digits, such as versions and identifiers, are their own stem."""
-    if len(word) < 3 or not word.isalpha() or word in _IRREGULAR:
+    if len(word) < 3 or any(map(str.isdecimal, word)) or word in _IRREGULAR:
         return _IRREGULAR.get(word, word)
     word = re.sub("(^|[aeiouy])y", r"\1Y", word)
     first_region = _FIRST_REGION.search(word).end()

@@ -1,7 +1,12 @@
-"""Searching descriptions: by scanning for whole words, or through an inverted index of stems."""
+"""Searching descriptions: by scanning for whole words, or for words and phrases through an inverted index of stems.
+
+In the index and its searches, a word is a run of letters and decimal digits. Words are numbered
+from 1; a stop word takes a number but has no stem.
+"""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +27,7 @@ ENGLISH_STOP_WORDS = """
     s t can will just don should now
 """.split()
 
-_INDEX_WORD = literal(r"[\p{L}\p{N}]+")
+_INDEX_WORD = literal(r"[\p{L}\p{Nd}]+")
 
 
 def keyword_matches(bronze: DataFrame, searches: Sequence[str]) -> DataFrame:
@@ -35,32 +40,36 @@ def keyword_matches(bronze: DataFrame, searches: Sequence[str]) -> DataFrame:
     )
 
 
-def inverted_index(bronze: DataFrame) -> DataFrame:
-    """One row per stem and CVE, with its occurrences and its first place among the description's words.
+def inverted_index(bronze: DataFrame, stop_words: Collection[str] = ENGLISH_STOP_WORDS) -> DataFrame:
+    """One row per stem and CVE, with its occurrences and their positions among the description's words.
 
     Stems are counted within their description's row, and the one shuffle sorts by stem and CVE. So each
     file holds a narrow range of stems, which lets a search skip it, and a common stem spans several files.
     """
     split = spread(bronze, "cve_id").selectExpr(
-        "cve_id", f"regexp_extract_all(lower(coalesce(description, '')), {_INDEX_WORD}, 0) AS words"
+        "cve_id", f"regexp_extract_all(coalesce(description, ''), {_INDEX_WORD}, 0) AS words"
     )
     placed = "filter(transform(terms, (term, index) -> struct(term, index + 1 AS place)), use -> use.term IS NOT NULL)"
-    stemmed = split.select("cve_id", stems("words", ENGLISH_STOP_WORDS).alias("terms"))
+    stemmed = split.select("cve_id", stems("words", stop_words).alias("terms"))
     uses = evaluate_once(stemmed, uses=f"sort_array({placed})")
     firsts = "array_compact(transform(uses, (use, index) -> if(use.term <=> get(uses, index - 1).term, NULL, index)))"
+    end = "nvl(get(firsts, index + 1), size(uses))"
     posting = named(
         term="uses[first].term",
-        occurrences="nvl(get(firsts, index + 1), size(uses)) - first",
+        occurrences=f"{end} - first",
         first_position="uses[first].place",
+        positions=f"transform(sequence(first, {end} - 1), use -> uses[use].place)",
     )
     listed = let("firsts", firsts, f"transform(firsts, (first, index) -> struct({', '.join(posting)}))")
     postings = uses.selectExpr("cve_id", f"inline({listed})")
-    return postings.select("term", "cve_id", "occurrences", "first_position").orderBy("term", "cve_id")
+    return postings.select("term", "cve_id", "occurrences", "first_position", "positions").orderBy("term", "cve_id")
 
 
-def index_matches(index: DataFrame, searches: Sequence[str]) -> DataFrame:
+def index_matches(
+    index: DataFrame, searches: Sequence[str], stop_words: Collection[str] = ENGLISH_STOP_WORDS
+) -> DataFrame:
     """Per search, the CVEs that have every one of its stems; only those stems' rows are read."""
-    wanted = {search: _terms(search) for search in searches}
+    wanted = {search: list(_stems_by_place(search, stop_words).values()) for search in searches}
     postings = index.where(_is_wanted("term", wanted)).selectExpr("*", _one_row_per_search(wanted))
     matches = postings.where("array_contains(terms, term)").groupBy("search_text", "cve_id").agg(
         *columns(
@@ -70,11 +79,44 @@ def index_matches(index: DataFrame, searches: Sequence[str]) -> DataFrame:
     return matches.where("has_all").drop("has_all")
 
 
-def _terms(search: str) -> list[str]:
-    return [stem(word) for word in re.findall(r"[^\W_]+", search.lower()) if word not in ENGLISH_STOP_WORDS]
+def phrase_matches(
+    index: DataFrame, phrases: Sequence[str], stop_words: Collection[str] = ENGLISH_STOP_WORDS
+) -> DataFrame:
+    """Per phrase, the CVEs that have its stems in the same order and at the same distances.
+
+    So a stop word inside a phrase stands for any one word, one at either end is ignored, and a phrase
+    of nothing else matches nothing. `match_count` includes overlapping matches, and `first_position`
+    is that of the earliest one's first stem.
+
+    Only the postings of those stems are read. Each is shifted back by its place in the phrase, which
+    turns a match into a position that all of a CVE's lists share.
+    """
+    placed = {phrase: _stems_by_place(phrase, stop_words) for phrase in phrases}
+    slots = [
+        (phrase, term, place - min(terms), len(terms))
+        for phrase, terms in placed.items()
+        for place, term in terms.items()
+    ]
+    listed = f"array({', '.join(f'struct({literals(slot)})' for slot in slots)})"
+    typed = f"cast({listed} AS array<struct<search_text string, wanted string, shift int, slots int>>)"
+    postings = index.where(_is_wanted("term", {phrase: terms.values() for phrase, terms in placed.items()}))
+    filled = postings.selectExpr("cve_id", "positions", f"inline(filter({typed}, slot -> slot.wanted = term))")
+    lists = filled.groupBy("search_text", "cve_id", "slots").agg(
+        *columns(lists="collect_list(transform(positions, position -> position - shift))")
+    )
+    shared = "aggregate(lists, lists[0], (starts, list) -> array_intersect(starts, list))"
+    matches = evaluate_once(lists.where("size(lists) = slots"), starts=shared).where("size(starts) > 0")
+    found = named(match_count="size(starts)", first_position="array_min(starts)")
+    return matches.selectExpr("search_text", "cve_id", *found)
+
+
+def _stems_by_place(search: str, stop_words: Collection[str]) -> dict[int, str]:
+    runs = groupby(search, lambda character: character.isalpha() or character.isdecimal())
+    found = ("".join(characters).lower() for is_word, characters in runs if is_word)
+    return {place: stem(word) for place, word in enumerate(found) if word not in stop_words}
 
 
-def _is_wanted(term: str, wanted: dict[str, list[str]]) -> str:
+def _is_wanted(term: str, wanted: dict[str, Collection[str]]) -> str:
     return f"{term} IN ({literals(sorted(set().union(*wanted.values())) or [None])})"
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cvelake.jobs.backfill import backfill_bronze
 from cvelake.jobs.bronze import load_records, restore_files
+from cvelake.jobs.search import build_index, find_phrases, stop_list
 from cvelake.operators.projection import with_timestamps
 from cvelake.operators.staging import scratch_folder
 from cvelake.plans import bronze, profile, search
@@ -21,11 +22,16 @@ from cvelake.schemas import (
     RECORD_FIELDS,
     SCRAPED_RECORDS,
     SITE_PAGES,
+    STOP_WORDS,
 )
 from cvelake.sources.backups import landed_backups, read_backup, write_backup
 from cvelake.sources.snapshot import Snapshot
 
 SEARCHES = ("heap overflow", "sql injection", "session fixation", "kernel memory")
+PHRASES = (
+    "heap buffer overflow", "buffer heap", "SQL injections", "denial of service", "use after free",
+    "reading records of other tenants", "the login forms", "of the",
+)
 
 # The live feed shows yesterday's CVEs within this range of scores.
 FEED_DAY = SNAPSHOT_DAY - timedelta(days=1)
@@ -81,8 +87,13 @@ def parse_record_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_fuzzy_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every record's dates, searching free text for those that fit no known spelling."""
-    return recover_dates(read(spark, data_dir, SCRAPED_RECORDS))
+    """Read the dates of all scraped and imported records, searching free text for those in no known spelling."""
+    shown = ("record_id", "date_field", "parsed_at", "outcome")
+    scraped, imported = (
+        recover_dates(read(spark, data_dir, spec)).selectExpr(f"'{spec.name}' AS table_name", *shown)
+        for spec in (SCRAPED_RECORDS, IMPORTED_RECORDS)
+    )
+    return scraped.union(imported)
 
 
 def recover_imported_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +133,7 @@ def description_keyword_search(spark: SparkSession, data_dir: str, searches: Seq
 
 def description_full_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the inverted index of English stems over bronze descriptions."""
-    index = search.inverted_index(read(spark, data_dir, BRONZE))
-    return working_copy(spark, data_dir)[DESCRIPTION_INDEX].replace(index).rows
+    return build_index(working_copy(spark, data_dir), read(spark, data_dir, BRONZE)).rows
 
 
 def description_index_search(
@@ -136,5 +146,12 @@ def description_index_search(
     return search.index_matches(index, searches)
 
 
+def description_phrase_search(spark: SparkSession, data_dir: str, phrases: Sequence[str] = PHRASES) -> DataFrame:
+    """Store the index under the snapshot's stop list, then find phrases in any inflection from it alone."""
+    warehouse = working_copy(spark, data_dir)
+    build_index(warehouse, read(spark, data_dir, BRONZE), stop_list(read(spark, data_dir, STOP_WORDS)))
+    return find_phrases(warehouse, phrases)
+
+
 def _with_counts_for_lists(rows: DataFrame) -> DataFrame:
     return bronze.with_entry_counts(rows.selectExpr(*RECORD_FIELDS)).drop("affected_products", "cvss_scores")

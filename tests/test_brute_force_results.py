@@ -46,7 +46,7 @@ def backfilled(snapshot, *known_in):
 def term_places(snapshot):
     places = defaultdict(list)
     for row in read_rows(snapshot, schemas.BRONZE):
-        for place, word in enumerate(re.findall(r"[^\W_]+", (row["description"] or "").lower()), 1):
+        for place, word in enumerate(map(str.lower, re.findall(r"[^\W_]+", row["description"] or "")), 1):
             if word not in ENGLISH_STOP_WORDS:
                 places[stem(word), row["cve_id"]].append(place)
     return places
@@ -220,17 +220,23 @@ def test_staged_gold_audit(spark, medium_snapshot):
 
 def test_recover_fuzzy_dates_keeps_every_known_spelling(run, snapshot):
     free_forms = {"7 May 2020": datetime(2020, 5, 7), "May 1, 2020, 13 p.m.": datetime(2020, 5, 1, 13)}
+    tables = (schemas.SCRAPED_RECORDS, schemas.IMPORTED_RECORDS)
+    records = {(spec.name, row["record_id"]): row for spec in tables for row in read_rows(snapshot, spec)}
     rows = rows_of(run(bronze.recover_fuzzy_dates))
-    assert len(rows) == 2 * len({record["record_id"] for record in read_rows(snapshot, schemas.SCRAPED_RECORDS)})
+    assert len(rows) == 2 * len(records)
     for row in rows:
-        known = brute_force.timestamp(row["date_text"])
-        assert (row["outcome"] == "known_spelling") == (known is not None)
-        assert row["parsed_at"] == free_forms.get(row["date_text"], known)
+        text = records[row["table_name"], row["record_id"]][row["date_field"]]
+        known = brute_force.timestamp(text)
+        if row["table_name"] == "scraped_records":
+            assert (row["outcome"] == "known_spelling") == (known is not None)
+            assert row["parsed_at"] == free_forms.get(text, known)
+        assert row["parsed_at"] == known or not known
+        assert (row["parsed_at"] is None) == (row["outcome"] in ("missing", "unrecoverable"))
 
 
 def test_description_full_text_index(run, snapshot):
     expected = [
-        dict(term=term, cve_id=cve_id, occurrences=len(places), first_position=places[0])
+        dict(term=term, cve_id=cve_id, occurrences=len(places), first_position=places[0], positions=places)
         for (term, cve_id), places in term_places(snapshot).items()
     ]
     assert_same_rows(run(bronze.description_full_text_index), expected)
