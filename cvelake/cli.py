@@ -4,24 +4,26 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
-from datetime import date, datetime
-from functools import cached_property
+from datetime import date, datetime, timedelta
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cvelake import schemas
 from cvelake.defaults import ANY_YEAR, PRIMARY_SOURCE, SITE_URL, SLICE_YEARS, utc_now
 from cvelake.errors import ConflictError, NoDataError, SchemaError
-from cvelake.jobs import backfill, bronze, gold, id_lists, predictions, silver
+from cvelake.jobs import backfill, bronze, gold, id_lists, lookup, predictions, search, silver
 from cvelake.jobs.adhoc import run_statement
 from cvelake.jobs.imports import import_records
 from cvelake.jobs.inventory import take_inventory
 from cvelake.jobs.publish import catalog_of, publish_catalog
 from cvelake.jobs.refresh import refresh
 from cvelake.jobs.runs import logged_run
+from cvelake.jobs.staged import load_staged
+from cvelake.jobs.view_refresh import refresh_views
 from cvelake.jobs.yearly import published_between, store_by_year
 from cvelake.operators.staging import releasing_staged
-from cvelake.plans import audit, profile, search
+from cvelake.plans import audit, native_json, profile
 from cvelake.plans.bronze import with_record_fields
 from cvelake.plans.gold import Gold
 from cvelake.queries import all_queries
@@ -32,15 +34,22 @@ from cvelake.sources.catalog import Catalog
 from cvelake.sources.csv_files import read_csv
 from cvelake.sources.feeds import FEED_PATTERN
 from cvelake.sources.files import read_files
+from cvelake.sources.keyed import Request
 from cvelake.sources.snapshot import Snapshot
 from cvelake.sources.warehouse import Warehouse
 from cvelake.streaming.alerts import alert_vendors
+from cvelake.streaming.deliveries import LATENESS
 from cvelake.streaming.poll import follow_searches
 from cvelake.streaming.records import count_ingest, drop_repeats, ingest, keep_latest_revisions
+from cvelake.streaming.repeats import suppress_repeats
+from cvelake.streaming.replay import replay
+from cvelake.streaming.revisions import apply_revisions
 from cvelake.streaming.silver import grow_vendor_totals, track_publications
+from cvelake.streaming.weeks import close_weeks, weekly_intake
 
 TABLES = {spec.name: spec for spec in schemas.ALL_TABLES}
 DATED_TABLES = {spec.name: spec for spec in schemas.BY_YEAR}
+KEYED_TABLES = [spec.name for spec in lookup.KEYED_TABLES]
 
 # The streaming jobs and the table that each follows.
 STREAMS = {
@@ -51,7 +60,9 @@ STREAMS = {
     "publications": (track_publications, schemas.SILVER),
     "vendors": (grow_vendor_totals, schemas.SILVER),
     "alerts": (alert_vendors, schemas.FACTS),
+    "revisions": (apply_revisions, schemas.SCRAPED_RECORDS),
 }
+WATERMARKED_STREAMS = {"repeats": suppress_repeats, "weeks": close_weeks}
 
 parser = argparse.ArgumentParser(prog="cvelake", description="Load and query a warehouse of software vulnerabilities.")
 parser.add_argument("--warehouse", dest="root", help="the folder of the warehouse")
@@ -119,6 +130,10 @@ def _years(text: str) -> range:
     return range(int(first), int(last or first) + 1)
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(seconds=round(3600 * float(text)))
+
+
 _LANDING = _argument("landing", "the folder that holds the input as <table>.parquet")
 _ID_LIST = _argument("ids", "the id list, as CSV with a header")
 _TARGET = _argument("target", "where to write the CSV")
@@ -164,7 +179,7 @@ def _import(options: Options) -> None:
 
 @_command(
     "feeds",
-    _argument("archives", "the folder of zipped feeds"),
+    _argument("archives", "the folder of feeds, zipped or not"),
     _TARGET,
     _argument("--years", "like 2002-2025; by default all", type=_years, default=ANY_YEAR),
     _SITE,
@@ -235,6 +250,13 @@ def _gold(options: Options) -> DataFrame:
     return gold.load_gold(options.warehouse, options.mode, options.limit).rows
 
 
+@_command("load-staged", _LANDING)
+def _load_staged(options: Options) -> DataFrame:
+    """Replace gold with a staged star, and quarantine the rows that break a constraint."""
+    outcomes = load_staged(options.warehouse, options.landed(schemas.STAGED_GOLD)).rows
+    return outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome")
+
+
 @_command("refresh", _LANDING)
 def _refresh(options: Options) -> DataFrame:
     """Load scraped records, then rebuild silver and gold."""
@@ -252,6 +274,49 @@ def _publish(options: Options) -> DataFrame:
         return run.record("catalog", published).rows
 
 
+@_command("refresh-views", _SCOPE[1])
+def _refresh_views(options: Options) -> None:
+    """Bring the published yearly, monthly and vendor views up to the CVEs that changed since."""
+    refresh_views(options.warehouse, catalog_of(options.warehouse), options.primary_source)
+
+
+@_command("by-id")
+def _by_id(options: Options) -> None:
+    """Store copies of bronze, silver and gold that are laid out for lookups by CVE id."""
+    options.warehouse.check(*schemas.WAREHOUSE_TABLES)
+    lookup.store_by_id(lookup.keyed_store_of(options.warehouse), options.warehouse.stored)
+
+
+@_command(
+    "lookup",
+    _argument("ids", "CVE ids", nargs="*"),
+    _argument("--list", "take the ids from this CSV instead"),
+    _argument("--table", "fetch this table's whole rows", choices=KEYED_TABLES),
+)
+def _lookup(options: Options) -> DataFrame:
+    """Show what each layer holds on some CVEs, from the copies that `by-id` stored."""
+    store = lookup.keyed_store_of(options.warehouse)
+    request = Request.of(options.spark, read_csv(options.spark, options.list) if options.list else options.ids)
+    return store.fetch(options.table, request) if options.table else lookup.holdings(store, request)
+
+
+@_command("native-json")
+def _native_json(options: Options) -> None:
+    """Store a copy of silver whose JSON columns are native values."""
+    silver.write_native_silver(options.warehouse)
+
+
+@_command(
+    "json-value",
+    _argument("column", "the JSON column", choices=schemas.LIST_FIELDS),
+    _argument("pointer", "a JSON Pointer, like /0/vendor"),
+)
+def _json_value(options: Options) -> DataFrame:
+    """Read the value at one path from the copy that `native-json` stored."""
+    options.warehouse.check(schemas.NATIVE_SILVER)
+    return native_json.values_at(options.warehouse.read(schemas.NATIVE_SILVER), options.column, options.pointer)
+
+
 @_command("by-year")
 def _by_year(options: Options) -> DataFrame:
     """Store copies of silver, the CVEs and the ratings that are partitioned by year."""
@@ -298,17 +363,19 @@ def _predict(options: Options) -> None:
 @_command("index")
 def _index(options: Options) -> None:
     """Rebuild the full-text index of bronze descriptions."""
-    warehouse = options.warehouse
-    warehouse[schemas.DESCRIPTION_INDEX].replace(search.inverted_index(warehouse.read(schemas.BRONZE)))
+    search.build_index(options.warehouse, options.warehouse.read(schemas.BRONZE))
 
 
 @_command("search", _argument("searches", "each a few words", nargs="+"))
 def _search(options: Options) -> DataFrame:
-    """Search the full-text index."""
-    warehouse = options.warehouse
-    warehouse.check(schemas.DESCRIPTION_INDEX)
-    matches = search.index_matches(warehouse.read(schemas.DESCRIPTION_INDEX), options.searches)
-    return matches.orderBy("hit_count", ascending=False)
+    """Search the full-text index for words in any order."""
+    return search.find_words(options.warehouse, options.searches).orderBy("hit_count", ascending=False)
+
+
+@_command("phrase", _argument("phrases", "each a few words", nargs="+"))
+def _phrase(options: Options) -> DataFrame:
+    """Search the full-text index for phrases."""
+    return search.find_phrases(options.warehouse, options.phrases).orderBy("match_count", ascending=False)
 
 
 @_command("poll", _LANDING, *_PACE, _SITE)
@@ -328,6 +395,29 @@ def _stream(options: Options) -> None:
     start(options.arriving(spec), options.warehouse, options.every).awaitTermination()
 
 
+@_command(
+    "watch",
+    _argument("name", "the streaming job", choices=WATERMARKED_STREAMS),
+    _LANDING,
+    _argument("--lateness", "how many hours late a record may come", type=_hours, default=LATENESS),
+    _argument("--replay", "feed the landed records once, in this many deliveries, instead of following them", type=int),
+    *_PACE,
+)
+def _watch(options: Options) -> None:
+    """Run a streaming job whose state a watermark bounds."""
+    job = partial(WATERMARKED_STREAMS[options.name], warehouse=options.warehouse, lateness=options.lateness)
+    if options.replay:
+        replay(options.landed(schemas.SCRAPED_RECORDS), "record_id", options.replay, job)
+    else:
+        job(options.arriving(schemas.SCRAPED_RECORDS), every=options.every).awaitTermination()
+
+
+@_command("intake")
+def _intake(options: Options) -> DataFrame:
+    """Show the closed and the open weeks of `watch weeks`, with their late records."""
+    return weekly_intake(options.warehouse).orderBy("week_start")
+
+
 @_command("inventory")
 def _inventory(options: Options) -> DataFrame:
     """Check the tables of all layers and list their sizes."""

@@ -50,14 +50,30 @@ def test_streaming_indexing_and_searching(cli, small_snapshot):
     cli("compact", "cve_details")
     cli("index")
     assert "CVE-" in cli("search", "vulnerable")
+    assert "CVE-" in cli("phrase", "SQL injections")
+    cli("watch", "weeks", small_snapshot, "--replay", 2, "--lateness", 0.5)
+    assert "true" in cli("intake")
+
+
+def test_from_a_staged_star_to_views_lookups_and_json_values(cli, spark, small_snapshot):
+    cli("import", small_snapshot)
+    assert "reference" in cli("--rows", 99, "load-staged", small_snapshot)
+    cli("refresh-views")
+    assert "2025" in cli("sql", "SELECT max(cve_year) FROM bi_cves_by_year")
+    cli("by-id")
+    known = Snapshot(spark, small_snapshot).read(BRONZE).first().cve_id
+    assert "true" in cli("lookup", known) and "loaded_at" in cli("lookup", known, "--table", "cve_details")
+    cli("native-json")
+    assert "CVSS 3.1" in cli("json-value", "cvss_scores", "/0/version")
 
 
 def test_from_archives_to_a_year_slice(cli, spark, tmp_path):
     ids = [{"cve": {"id": f"CVE-{year}-1"}} for year in (2019, 2026)]
     (tmp_path / "feed-2026-1.json.zip").write_bytes(zipped({"a.json": json.dumps(ids)}))
+    (tmp_path / "feed-2027-1.json").write_text(json.dumps({"id": "CVE-2027-1"}))
     cli("feeds", tmp_path, tmp_path / "ids")
     cli("slice", tmp_path / "ids", tmp_path / "slice", "--years", "2025-2030")
-    assert values_of(read_csv(spark, str(tmp_path / "slice")), "cve_id") == ["CVE-2026-1"]
+    assert values_of(read_csv(spark, str(tmp_path / "slice")), "cve_id") == ["CVE-2026-1", "CVE-2027-1"]
 
 
 def test_an_imported_snapshot_can_be_backfilled_and_polled(cli, spark, small_snapshot, tmp_path):
