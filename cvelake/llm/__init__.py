@@ -1,5 +1,6 @@
 """Preparing a text corpus for language model training: filtering, deduplication, tokens and archives.
 
-Corpus operators read the columns `doc_id` and `text` and ignore all others, whatever their names.
-A null text counts as empty, and an empty table gives an empty result.
+Every operator reads only the columns that it names, mostly `doc_id` and `text`, and ignores all others,
+whatever they are called. A null text counts as empty, and an empty table gives an empty result.
+No text is ever cut short: a task holds at least one whole, so it needs memory for several times the longest.
 """

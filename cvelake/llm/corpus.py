@@ -1,12 +1,13 @@
 """What the corpus operators share on the Spark side: their input columns and their staged tables."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cvelake.operators.staging import releasing_staged, scratch_folder, stage_table
+from cvelake.session import with_settings
 
 _WHILE_WRITING = {
     # Nothing reads a written table's shuffles again, so the disk holds only those of the current step.
@@ -29,17 +30,9 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
-@contextmanager
-def writing(spark: SparkSession) -> Iterator[None]:
+def writing(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for writing one step of a job: hot join keys are split and used shuffles are released."""
-    before = {name: spark.conf.get(name) for name in _WHILE_WRITING}
-    try:
-        for name, value in _WHILE_WRITING.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    return with_settings(spark, _WHILE_WRITING)
 
 
 def settle(frame: DataFrame) -> DataFrame:

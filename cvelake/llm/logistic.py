@@ -4,8 +4,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-_NEWTON_STEPS = 30
-_CONJUGATE_STEPS = 40
+# Fitting ends when a full Newton step would lower the loss by less than about half of this.
+_TOLERANCE = 1e-3
 # With no positive row, the constant alone decides.
 _NEVER = -20.0
 
@@ -41,7 +41,12 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(features: Features, truth: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
-    """The weights with the least log loss on the rows that `counts` marks, plus `penalty / 2` times their squares."""
+    """The weights with the least log loss on the rows that `counts` marks, plus `penalty / 2` times their squares.
+
+    The penalty makes the loss strictly convex, so both loops converge and need no limit on their steps.
+    """
+    if penalty <= 0:
+        raise ValueError("the penalty must be positive")
     weights = np.zeros(features.width + features.dense.shape[1])
     if not (truth[counts] == 1).any():
         weights[features.width] = _NEVER
@@ -51,26 +56,22 @@ def fit_logistic(features: Features, truth: np.ndarray, counts: np.ndarray, pena
         margins = features.times(candidate)
         return counts @ (np.logaddexp(0, margins) - truth * margins) + penalty / 2 * candidate @ candidate
 
-    for _ in range(_NEWTON_STEPS):
+    while True:
         predicted = sigmoid(features.times(weights))
         gradient = features.transposed_times(counts * (predicted - truth)) + penalty * weights
         step = _newton_step(features, counts * predicted * (1 - predicted), penalty, gradient)
-        if gradient @ step < 1e-3:
-            break
+        if gradient @ step < _TOLERANCE:
+            return weights
         before = loss(weights)
-        while loss(weights - step) > before:
+        while loss(weights - step) > before - gradient @ step / 100:
             step /= 2
         weights = weights - step
-    return weights
 
 
 def _newton_step(features: Features, curvature: np.ndarray, penalty: float, gradient: np.ndarray) -> np.ndarray:
     """Solve `Hessian @ step = gradient` roughly, by conjugate gradients."""
     step, residual, direction = np.zeros_like(gradient), gradient, gradient
-    for _ in range(_CONJUGATE_STEPS):
-        size = residual @ residual
-        if size <= 0.01 * gradient @ gradient:
-            break
+    while (size := residual @ residual) > 0.01 * gradient @ gradient:
         bent = features.transposed_times(curvature * features.times(direction)) + penalty * direction
         stride = size / (direction @ bent)
         step, residual = step + stride * direction, residual - stride * bent

@@ -5,6 +5,7 @@ within 1 + epsilon in Linear Time" (1981). Equal sequences are handled together,
 size of a plan depend on the capacity and not on the number of pieces.
 """
 
+import warnings
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
@@ -19,10 +20,8 @@ import numpy as np
 Groupings = Sequence[tuple[float, int]]
 GROUPINGS = ((1 / 5, 64), (1 / 4, 128), (1 / 3, 512))
 
-# The simplex stops this many sequences above its proven optimum, or after this many passes of pricing.
-# Each of its steps is a valid packing, so stopping early loses no piece.
+# The simplex stops this many sequences above its proven optimum.
 _GAP = 0.25
-_PRICING_PASSES = 200
 _TINY = 1e-7
 
 
@@ -72,18 +71,25 @@ def best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -
 
     The program is solved by the revised simplex method, with columns generated by a knapsack
     (Gilmore and Gomory, 1961). Rounding down leaves over less than one sequence per size.
+    Should rounding errors ever lead it in a circle, it warns with the gap that is left. Each of its
+    steps is a valid packing, so no piece is lost.
     """
     if not len(sizes):
         return []
     basis = np.diag(capacity // sizes)
     inverse = np.diag(1 / (capacity // sizes))
-    amounts = inverse @ demands
-    for _ in range(_PRICING_PASSES):
+    amounts, visited = inverse @ demands, set()
+    while True:
         prices = inverse.sum(axis=0)
         offers = _dearest_configurations(sizes, prices, capacity)
         values = offers @ prices
-        if amounts.sum() * (1 - 1 / values.max()) <= _GAP:
+        gap, state = amounts.sum() * (1 - 1 / values.max()), hash(basis.tobytes())
+        if gap <= _GAP or values.max() - 1 <= _TINY:
             break
+        if state in visited:
+            warnings.warn(f"packing stopped up to {gap:.1f} sequences above the optimum of its groups", stacklevel=2)
+            break
+        visited.add(state)
         for offer in offers[np.argsort(-values, kind="stable")]:
             if (gain := offer @ prices - 1) <= _TINY:
                 continue

@@ -34,13 +34,12 @@ _TYPICAL_WORDS = 300
 class Training:
     """How a chain is fitted.
 
-    It learns from at most `most_rows` labelled texts, chosen by their hash, and keeps at most
-    `most_terms` terms. Their product bounds what is collected. A term marks a category if its
-    log-likelihood ratio for it is at least `least_evidence`.
+    It learns from at most `most_rows` labelled texts, chosen by their hash. Only their counts of
+    marking terms are collected. A term marks a category if its log-likelihood ratio for it is at
+    least `least_evidence`, and every such term is used.
     """
 
     most_rows: int = 20_000
-    most_terms: int = 8192
     least_evidence: float = 15.0
     folds: int = 4
     penalty: float = 0.3
@@ -173,7 +172,7 @@ def _marking_terms(sample: DataFrame, n_categories: int, training: Training) ->
     scores = ", ".join(evidence(c, fold) for c in range(n_categories) for fold in range(training.folds + 1))
     scored = occurrences.groupBy("term").agg(*columns(**sums)).selectExpr("term", f"array({scores}) AS evidence")
     strong = scored.where(F.array_max("evidence") >= training.least_evidence)
-    best = strong.orderBy(F.array_max("evidence").desc(), "term").limit(training.most_terms).collect()
+    best = sorted(strong.collect())
     marks = np.array([row.evidence for row in best]).reshape(len(best), n_categories, training.folds + 1)
     return tuple(row.term for row in best), marks.transpose(1, 2, 0) >= training.least_evidence
 

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import permutations
 from math import ceil
 
 import pytest
@@ -85,3 +86,16 @@ def test_no_pieces_and_overlong_pieces(spark):
     assert packing.pack(pieces.where("false")).collect() == []
     with pytest.raises(ValueError, match="from 1 to 10"):
         packing.pack(pieces, capacity=10)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.integers(1, 60), min_size=1, max_size=7))
+def test_small_cases_are_within_one_sequence_of_trying_every_order(lengths):
+    def filled_in_turn(order):
+        sequences, free = 0, 0
+        for length in order:
+            sequences, free = (sequences, free - length) if length <= free else (sequences + 1, 60 - length)
+        return sequences
+
+    fewest = min(map(filled_in_turn, permutations(lengths)))
+    assert fewest <= sequences_in(plan_sequences(Counter(lengths), 60)) <= fewest + 1

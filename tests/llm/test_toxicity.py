@@ -1,4 +1,7 @@
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -78,10 +81,40 @@ def test_without_labels_nothing_is_toxic(spark):
     assert score_toxicity(documents(spark, []), untrained).collect() == []
 
 
-def test_held_out_accuracy_on_stored_documents(spark, medium_snapshot):
-    texts = queries.read_table(spark, medium_snapshot, "documents")
-    fitted = queries.toxicity_chain(texts.where("doc_id % 4 != 0"), medium_snapshot)
+def plain_probabilities(chain, text):
+    """One text through the chain, with a counter of its terms."""
+    words, counts = re.findall(r"[^\x20\x09-\x0D]+", text or ""), Counter()
+    for word in words:
+        letters = re.sub(r"[\W_]+", "", word).lower()
+        stems = [f"{letters[:size]}-" for size in toxicity.STEM_LENGTHS if len(letters) >= size]
+        counts.update([letters, re.sub(r"[^\W_]+", "_", word), *stems])
+    length = (len(words) + 10) / 300
+    features = [*(math.log1p(counts[term]) / length**0.25 for term in chain.terms), 1, math.log(length)]
+    for weights in chain.weights:
+        features.append(1 / (1 + math.exp(-np.dot(weights, features))))
+    return dict(zip(chain.categories, np.array(features[-len(chain.weights) :]) * bool(words)))
+
+
+def test_stored_documents_get_the_probabilities_of_a_plain_loop(spark, medium_snapshot):
+    fitted = queries.toxicity_chain(queries.read_table(spark, medium_snapshot, "documents"), medium_snapshot)
+    found = dict(queries.toxicity_scores(spark, medium_snapshot).select("doc_id", "probabilities").collect())
+    texts = stored_rows(medium_snapshot, "documents", "doc_id", "text")
+    assert found == {doc_id: pytest.approx(plain_probabilities(fitted, text)) for doc_id, text in texts}
+
+
+def test_every_marking_term_is_used(spark):
+    abuse = " ".join(f"{number}x" for number in range(10_000))
+    rows = [(number, f"{abuse * (number < 8)} {prose(number, 20)}") for number in range(40)]
+    truth = labels(spark, ((number, 0, 0, int(number < 8)) for number in range(40)))
+    assert set(abuse.split()) <= set(fit_chain(documents(spark, rows), truth, ["toxic"]).terms)
+
+
+@pytest.mark.parametrize("size, least_recall", [("sf0.01", 0.6), ("sf0.1", 0.9)])
+def test_held_out_accuracy_on_stored_documents(spark, data_dir, size, least_recall):
+    snapshot = f"{data_dir}/{size}"
+    texts = queries.read_table(spark, snapshot, "documents")
+    fitted = queries.toxicity_chain(texts.where("doc_id % 4 != 0"), snapshot)
     called = dict(score_toxicity(texts.where("doc_id % 4 = 0"), fitted).select("doc_id", "toxic").collect())
-    held_out = [row for row in stored_rows(medium_snapshot, "labels", "doc_id", "toxic") if row[0] in called]
-    assert np.mean([called[key] for key, toxic in held_out if toxic]) >= 0.6
+    held_out = [row for row in stored_rows(snapshot, "labels", "doc_id", "toxic") if row[0] in called]
+    assert np.mean([called[key] for key, toxic in held_out if toxic]) >= least_recall
     assert np.mean([called[key] for key, toxic in held_out if not toxic]) <= 0.03
