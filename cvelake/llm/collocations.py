@@ -26,8 +26,8 @@ SCORE_SCALE = 1_000_000
 # The filter of frequent phrases grows to 16 MB. Beyond that it lets more rare ones through, which only costs work.
 MOST_FILTER_CELLS = 1 << 21
 _PHRASES_PER_CELL = 6
-# No part of a stripe stands for more than a bucket's share of the words, so hot prefixes are fewer than buckets.
-_BUCKETS_PER_PARTITION = 4
+# A part of a stripe stands for at most this fraction of a bucket's words, which also bounds the hot prefixes.
+_PARTS_PER_BUCKET = 4
 # How many lists of leading phrases are merged in one step.
 _FAN_IN = 16
 
@@ -103,15 +103,16 @@ def score_phrases(documents: DataFrame, mining: Mining = Mining()) -> DataFrame:
 def _merged_stripes(documents: DataFrame, mining: Mining) -> DataFrame:
     """The parts of the stripes of the empty prefix and of all frequent ones, with only their frequent words."""
     texts = documents.select(F.nvl(F.make_valid_utf8("lang"), F.lit(NO_LANGUAGE)), whole_text()).toDF("lang", "text")
-    prefixes, levels = stripes.Prefixes(_BUCKETS_PER_PARTITION * shuffle_partitions(texts)), []
+    prefixes, levels = stripes.Prefixes(shuffle_partitions(texts)), []
     for size in range(mining.most_words):
         if levels:
             prefixes = _describe_prefixes(levels[-1], size, prefixes.buckets)
         known = texts.sparkSession.sparkContext.broadcast(prefixes)
         made = texts.mapInArrow(partial(stripes.make_stripes, known), stripes.PACK_SCHEMA)
-        together = made.repartitionById(shuffle_partitions(texts), "bucket").sortWithinPartitions("bucket", "lang")
-        merge = partial(stripes.merge_stripes, mining.least_count)
-        levels.append(settle(together.mapInArrow(merge, stripes.MERGED_SCHEMA)))
+        together = made.repartitionById(prefixes.buckets, "bucket").sortWithinPartitions("bucket")
+        merged = together.mapInArrow(partial(stripes.merge_stripes, mining.least_count), stripes.MERGED_SCHEMA)
+        lang, words = "string(unhex(substring_index(prefix, ' ', 1)))", "nvl(get(split(prefix, ' ', 2), 1), '')"
+        levels.append(settle(merged.selectExpr(*named(lang=lang, prefix=words), "total", "next")))
     return reduce(DataFrame.union, levels)
 
 
@@ -130,7 +131,7 @@ def _describe_prefixes(merged: DataFrame, size: int, buckets: int) -> stripes.Pr
     filled = by_cell.agg(*columns(bits=f"bit_or({stripes.FILTER_BITS})")).toArrow()
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
 
-    per_part = occurrences // buckets + 1
+    per_part = occurrences // (_PARTS_PER_BUCKET * buckets) + 1
     hot = frequent.where(F.col("a") > per_part).selectExpr("hash", f"a div {per_part} + 1 AS parts").toArrow()
     hashes, parts = (column.to_numpy().view(np.uint64) for column in hot.columns)
     return stripes.Prefixes(buckets, size, cells.view(np.uint64), hashes, parts)

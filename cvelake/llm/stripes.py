@@ -5,7 +5,8 @@ isn't counted under a word, such as the end of a sentence, is counted under `RES
 of a stripe always add up to the frequency of its prefix.
 
 Most stripes of a batch have only an entry or two. So they are hashed into buckets and shuffled in
-*packs*: one row with the prefixes, sizes, words and counts of all stripes of a bucket and language.
+*packs*: one row with the prefixes, sizes, words and counts of all stripes of a bucket. There a prefix
+starts with its language, in hexadecimal. A batch so gives at most one row for each partition.
 """
 
 from collections.abc import Iterator
@@ -22,8 +23,8 @@ from xxhash import xxh64_intdigest
 from cvelake.llm.arrays import as_strings, flat_bytes, offsets_of, owners_of, row_sums, slices_by_bytes, sums_by_key
 from cvelake.llm.words import Words, split_words
 
-PACK_SCHEMA = "bucket int, lang string, prefixes binary, sizes binary, words binary, counts binary"
-MERGED_SCHEMA = "lang string, prefix string, total long, next map<string, long>"
+PACK_SCHEMA = "bucket int, prefixes binary, sizes binary, words binary, counts binary"
+MERGED_SCHEMA = "prefix string, total long, next map<string, long>"
 REST = ""
 
 # No phrase reaches across these.
@@ -83,19 +84,20 @@ def make_stripes(prefixes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def merge_stripes(least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the stripes of packs that come sorted by bucket and language, holding one bucket's at a time.
+    """Add up the stripes of packs that come sorted by bucket, holding one bucket's at a time.
 
     The merged stripes have their `total` and the words that were counted `least` times or more.
     """
     runs = (run for batch in batches for run in _runs(batch))
-    for (_, lang), packs in groupby(runs, lambda run: (run["bucket"][0].as_py(), run["lang"][0].as_py())):
-        waiting, size = [], 0
+    for _, packs in groupby(runs, lambda run: run["bucket"][0].as_py()):
+        waiting, room = [], _MERGE_BYTES
         for some in packs:
-            if size >= _MERGE_BYTES:
-                waiting, size = [_add(waiting)], 0
+            if room <= 0:
+                waiting = [_add(waiting)]
+                room = max(_MERGE_BYTES, waiting[0].words.nbytes)
             waiting.append(_unpack(some))
-            size += some.nbytes
-        yield _summed_up(lang, _add(waiting), least)
+            room -= some.nbytes
+        yield _summed_up(_add(waiting), least)
 
 
 def _split_pieces(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -129,20 +131,19 @@ def _packs_of(batch: pa.RecordBatch, prefixes: Prefixes) -> pa.RecordBatch:
     entries, counts = np.unique(stripes.astype(np.int64) << 32 | following, return_counts=True)
     starts, following = examples[entries >> 32], entries & _LOW_HALF
     buckets = (hashes[starts] + word_hashes[following] % prefixes.parts_of(hashes[starts])) % prefixes.buckets
-    packs = buckets.astype(np.int64) << 32 | langs[starts]
-    order = np.sort(pc.dictionary_encode(packs).indices.to_numpy().astype(np.int64) << 32 | np.arange(len(packs)))
-    packs, starts, following, counts = (values[order & _LOW_HALF] for values in (packs, starts, following, counts))
+    buckets, order = np.divmod(np.sort(buckets.astype(np.int64) << 32 | np.arange(len(buckets))), 1 << 32)
+    starts, following, counts = starts[order], following[order], counts[order]
 
-    entry_offsets, stripe_offsets = _run_offsets(packs), _run_offsets(packs, starts)
-    firsts, keys = starts[stripe_offsets[:-1]], packs[entry_offsets[:-1]]
-    spelt = [spellings.take(codes[firsts + place]) for place in range(size)] or [pa.repeat("", len(firsts))]
+    entry_offsets, stripe_offsets = _run_offsets(buckets), _run_offsets(buckets, starts)
+    firsts = starts[stripe_offsets[:-1]]
+    names = pa.array(lang.encode().hex() for lang in languages.dictionary.to_pylist())
+    spelt = [names.take(langs[firsts]), *(spellings.take(codes[firsts + place]) for place in range(size))]
     by_stripe = pc.binary_join_element_wise(*spelt, " "), np.diff(stripe_offsets)
     packed = [
         *(_pack(column, np.searchsorted(stripe_offsets, entry_offsets)) for column in by_stripe),
         *(_pack(column, entry_offsets) for column in (spellings.take(following), counts)),
     ]
-    key = dict(bucket=(keys >> 32).astype(np.int32), lang=languages.dictionary.take(keys & _LOW_HALF))
-    return pa.record_batch(key | dict(zip(_Stripes._fields, packed)))
+    return pa.record_batch([buckets[entry_offsets[:-1]].astype(np.int32), *packed], ["bucket", *_Stripes._fields])
 
 
 def _hashes(strings: pa.Array) -> np.ndarray:
@@ -182,8 +183,7 @@ def _unpack(packs: pa.RecordBatch) -> _Stripes:
 
 
 def _runs(packs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    offsets = _run_offsets(packs["bucket"].to_numpy(), packs["lang"].dictionary_encode().indices.to_numpy())
-    return (packs[start:end] for start, end in pairwise(offsets))
+    return (packs[start:end] for start, end in pairwise(_run_offsets(packs["bucket"].to_numpy())))
 
 
 def _add(parts: list[_Stripes]) -> _Stripes:
@@ -195,11 +195,10 @@ def _add(parts: list[_Stripes]) -> _Stripes:
     return _Stripes(prefixes.dictionary, np.bincount(entries >> 32), words.dictionary.take(entries & _LOW_HALF), sums)
 
 
-def _summed_up(lang: str, stripes: _Stripes, least: int) -> pa.RecordBatch:
+def _summed_up(stripes: _Stripes, least: int) -> pa.RecordBatch:
     offsets, is_word = offsets_of(stripes.sizes), pc.not_equal(stripes.words, f"{REST}\n")
     kept = np.flatnonzero((stripes.counts >= least) & is_word.to_numpy(zero_copy_only=False))
     lines = stripes.prefixes, stripes.words.take(kept)
     prefixes, words = (pc.ascii_rtrim(strings, "\n").cast(pa.string()) for strings in lines)
     frequent = pa.MapArray.from_arrays(np.searchsorted(kept, offsets).astype(np.int32), words, stripes.counts[kept])
-    total = row_sums(stripes.counts, offsets)
-    return pa.record_batch(dict(lang=pa.repeat(lang, len(total)), prefix=prefixes, total=total, next=frequent))
+    return pa.record_batch(dict(prefix=prefixes, total=row_sums(stripes.counts, offsets), next=frequent))

@@ -66,7 +66,7 @@ def test_a_bucket_may_be_merged_in_several_steps(spark, monkeypatch):
     known = spark.sparkContext.broadcast(stripes.Prefixes(buckets=1, size=1))
     texts = (pa.record_batch(dict(lang=["en"], text=[text])) for text in ["a b a c", "A b. b", "", "c a b"])
     (merged,) = stripes.merge_stripes(2, stripes.make_stripes(known, texts))
-    found = {row["prefix"]: (row["total"], dict(row["next"])) for row in merged.to_pylist()}
+    found = {row["prefix"].split()[1]: (row["total"], dict(row["next"])) for row in merged.to_pylist()}
     assert found == dict(a=(4, dict(b=3)), b=(4, {}), c=(2, {}))
 
 
@@ -75,11 +75,12 @@ def test_phrases_of_stored_documents(spark, medium_snapshot):
     assert bag(queries.collocations(spark, medium_snapshot).collect()) == bag(expected)
 
 
-def test_a_hot_stripe_is_split_and_a_rare_one_never_made(spark):
+def test_a_hot_stripe_is_split_over_all_tasks_and_a_rare_one_never_made(spark):
     rows = [("en", f"the w{number % 50}. rare{number} the") for number in range(1000)]
     merged = collocations._merged_stripes(corpus(spark, rows), Mining(most_words=2)).collect()
     parts = [row for row in merged if row.prefix == "the"]
-    assert len(parts) > 5 and sum(row.total for row in parts) == 2000
+    assert len(parts) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(row.total for row in parts) == 2000
     assert bag(entry for row in parts for entry in row.next.items()) == bag((f"w{number}", 20) for number in range(50))
     assert sum(row.prefix.startswith("rare") for row in merged) < 50
 
@@ -87,7 +88,8 @@ def test_a_hot_stripe_is_split_and_a_rare_one_never_made(spark):
 def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     a, left, right = 3 * 10**13, 3 * 10**13 + 1, 6 * 10**13
     rows = [("en", "", left + right, {"x": left, "y": right}), ("en", "x", left, {"y": a}), ("en", "y", right, {})]
-    monkeypatch.setattr(collocations, "_merged_stripes", lambda *_: spark.createDataFrame(rows, stripes.MERGED_SCHEMA))
+    merged = spark.createDataFrame(rows, f"lang string, {stripes.MERGED_SCHEMA}")
+    monkeypatch.setattr(collocations, "_merged_stripes", lambda *_: merged)
     assert score_phrases(corpus(spark, [])).first().score == 10**6 * a * a // (left * right) == 499_999
 
 
