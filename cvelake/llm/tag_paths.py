@@ -36,7 +36,7 @@ _FURNITURE_HEADING = re.compile(
     r"|leave a (?:comment|reply)|related (?:articles|posts|stories)|advertisement|sponsored",
     re.IGNORECASE,
 )
-_ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)[-_]*(?:body|content|text)", re.IGNORECASE)
+_ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)[-_]*(?:body|content|header|text)", re.IGNORECASE)
 # A name like `has-sidebar` or `tag-cookies` describes the element and doesn't say what it is.
 _DESCRIPTION = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 _PUNCTUATION = ".,;:!?。，、；：！？،।"
@@ -45,13 +45,17 @@ _PLAIN_CONTAINERS = frozenset("article center div main section td".split())
 
 @dataclass(eq=False, slots=True)
 class Path:
-    """A path, as its last `step` behind its `parent`, with the sums over its blocks."""
+    """A path, as its last `step` behind its `parent`, with the sums over its blocks.
+
+    `single_blocks` counts its elements that hold just one block. Several of them are paragraphs in effect.
+    """
 
     parent: "Path | None"
     step: str
     weight: float = 1
     fade: float = 1
     in_article: bool = False
+    single_blocks: int = 0
     blocks: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -124,7 +128,7 @@ def _smooth(paths: list[Path]) -> float:
     for path in paths:
         path.score = path.fused
     for path in reversed(paths[1:]):
-        path.parent.score = max(path.parent.score, path.fade * path.score)
+        path.parent.score = max(path.parent.score, (1 if path.single_blocks > 1 else path.fade) * path.score)
     for path in paths[1:]:
         path.score = max(path.score, path.fade * path.parent.score)
     return max(path.score for path in paths)
@@ -164,6 +168,7 @@ def _paths(elements: list[Element], contents: list[_Content]) -> tuple[list[Path
         if (key := (parent, step, is_furniture, is_menu)) not in known:
             known[key] = Path(parent, step, 0, 0) if is_furniture else _new_path(parent, step, element, content)
         path_of.append(known[key])
+        known[key].single_blocks += content.blocks == 1
     return list(known.values()), path_of
 
 
@@ -186,10 +191,15 @@ def _new_path(parent: Path, step: str, element: Element, content: _Content) -> P
 
 def _is_furniture(element: Element, content: _Content, in_article: bool, page_chars: int) -> bool:
     """A wrapper of the article is none, whatever it is called, and neither is the article's own header."""
-    kinds = _furniture_words(element.names) | FURNITURE_TAGS & {element.tag}
-    if content.has_main or (content.has_headline and 2 * content.chars > page_chars and element.tag != "header"):
+    wraps_article = content.has_headline and 2 * content.chars > page_chars and element.tag != "header"
+    if wraps_article or content.has_main:
         return False
-    return bool(kinds - {"header"} if in_article else kinds) or content.is_titled_as_furniture
+    # The id of a heading only repeats its text.
+    kinds = _furniture_words(element.classes if element.tag in HEADINGS else element.names)
+    kinds |= FURNITURE_TAGS & {element.tag}
+    if in_article or _ARTICLE_NAME.search(element.names):
+        kinds -= {"header"}
+    return bool(kinds) or content.is_titled_as_furniture
 
 
 def _furniture_words(names: str) -> frozenset[str]:

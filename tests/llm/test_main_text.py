@@ -40,6 +40,9 @@ LAYOUTS = {
     "long comments": f"""<article>{HEADLINE}{BODY}<section id=comments><article>{RANT}</article></section>
         <div><h3>2 Comments</h3>{RANT}{RANT}</div></article>""",
     "wrapped in a form": f"<form><div class=sidebar-layout><nav>{MENU}</nav><div>{HEADLINE}{BODY}</div></div></form>",
+    "div paragraphs": f"""<div>{BLURB}</div><div><div class=post-header>{HEADLINE}</div><div class=k>{LINES[1]}</div>
+        <div class=k>{LINES[2]}</div><h2 id=cookies>{LINES[3]}</h2>
+        {"".join(f"<div class=k>{text}</div>" for text in LINES[4:])}</div>""",
     "split by an advert": f"""<div>{HEADLINE}<div class=part>{BODY[: BODY.index("<h2>")]}</div><div>{BLURB}</div>
         <div class=part>{BODY[BODY.index("<h2>") :]}</div></div>""",
 }
