@@ -3,10 +3,12 @@
 Repetitive text compresses far better than prose, and encoded or random text far worse. Prose itself
 compresses better the longer it is, so the accepted band depends on the length. Fixed chunks are
 judged too, since a document that is half repeats and half noise can look normal as a whole.
-Text padded with symbols can compress like prose, above all when it is short, so symbols are limited too.
+How well prose compresses depends on its language and kind, so `fit_bands` takes the limits from the corpus.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cvelake.functions.sql import columns
 from cvelake.llm.arrays import flat_bytes, offsets_of, owners_of, ranges, row_sums, slices_by_bytes
 from cvelake.llm.corpus import texts_of, whole_text
 from cvelake.llm.words import Words, row_codes, split_words, windows
@@ -24,9 +27,16 @@ REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 
 _BATCH_BYTES = 1 << 20
+# The grid of the histogram that bands are fitted to, which has some ten thousand cells for any corpus.
+_CLASSES_PER_OCTAVE = 4
+_BINS_PER_OCTAVE = 400
+# A limit is the median of this many neighbouring groups' limits.
+_NEIGHBOURS = 5
+_BASE_FAILED = "coalesce(rejection IN ('too_short', 'repeated_words'), false)"
 _MEASURES = """struct<
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_bytes long,
-    compression_ratio double, n_chunks long, n_repetitive_chunks long, n_incompressible_chunks long, rejection string
+    compression_ratio double, n_chunks long, n_repetitive_chunks long, n_incompressible_chunks long,
+    symbol_laden boolean, rejection string
 >"""
 
 
@@ -36,21 +46,16 @@ class QualityRules:
 
     least_words: int = 10
     most_repeated_percent: int = 20
-    # Bytes, lowest ratio and highest ratio, interpolated by the logarithm of the length. The floor lies
-    # just under prose, since padding lowers the ratio by only about a tenth, and the ceiling under the
-    # 0.75 of base64 once framing stops mattering. Formulaic prose, such as legal text, needs lower floors.
-    bands: tuple[tuple[int, float, float], ...] = (
+    # Bytes, lowest ratio and highest ratio, interpolated by the logarithm of the length. These are wide
+    # enough for any prose, with a ceiling under the 0.75 of base64 once framing stops mattering.
+    bands: tuple[tuple[float, float, float], ...] = (
         (16, 0.60, 1.70),
-        (64, 0.55, 1.25),
-        (256, 0.55, 0.92),
-        (512, 0.53, 0.82),
-        (1 << 10, 0.48, 0.72),
-        (2 << 10, 0.443, 0.695),
-        (4 << 10, 0.412, 0.67),
-        (8 << 10, 0.393, 0.655),
-        (16 << 10, 0.38, 0.64),
-        (64 << 10, 0.36, 0.62),
-        (1 << 20, 0.34, 0.60),
+        (64, 0.50, 1.25),
+        (256, 0.40, 0.92),
+        (1 << 10, 0.30, 0.72),
+        (4 << 10, 0.24, 0.67),
+        (16 << 10, 0.20, 0.64),
+        (1 << 20, 0.16, 0.60),
     )
     chunk_bytes: int = 1024
     most_odd_chunks_percent: int = 40
@@ -64,6 +69,32 @@ class QualityRules:
         return np.interp(place, np.log(sizes), lowest), np.interp(place, np.log(sizes), highest)
 
 
+def fit_bands(
+    documents: DataFrame, rules: QualityRules = QualityRules(), reach: float = 3.0, least_texts: int = 60
+) -> QualityRules:
+    """`rules` with bands around the ratios of all distinct texts in `documents` that pass the word rules.
+
+    Texts are grouped by length, at least `least_texts` to a group. A group's band is Tukey's outer
+    fences: its middle half of ratios, and `reach` times that width on either side. Neighbouring groups
+    outvote one that near copies of a single text dominate. The bands of `rules` stay for lengths far
+    from any in the corpus, and for all lengths if it hasn't one group's worth of texts.
+    """
+    measures = F.inline(F.array(_measures(F.col("text"), rules)))
+    rows = texts_of(documents).select(F.xxhash64("text").alias("hash"), measures)
+    measured = rows.where(f"n_bytes > 0 AND NOT {_BASE_FAILED}").select("hash", "n_bytes", "compression_ratio")
+    cell = columns(
+        size=f"floor({_CLASSES_PER_OCTAVE} * log2(n_bytes))", bin=f"floor({_BINS_PER_OCTAVE} * log2(compression_ratio))"
+    )
+    histogram = np.array(sorted(measured.distinct().groupBy(*cell).count().collect()), np.int64).reshape(-1, 3)
+    groups = [group.T for group in _length_groups(histogram, least_texts)]
+    if not groups:
+        return rules
+    around = np.pad(list(_fences(groups, reach)), [(_NEIGHBOURS // 2,) * 2, (0, 0)], mode="edge")
+    fitted = np.median(np.lib.stride_tricks.sliding_window_view(around, _NEIGHBOURS, axis=0), axis=2).tolist()
+    beyond = (band for band in rules.bands if not fitted[0][0] / 2 < band[0] < 2 * fitted[-1][0])
+    return replace(rules, bands=tuple(sorted([*map(tuple, fitted), *beyond])))
+
+
 def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The measures of every row, repeated rows and null ids included, with the verdict and its reason.
 
@@ -71,19 +102,22 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     earlier line, and `n_repeat_words` the words in five-word windows that occur more than once.
     `base_failed` tells too few or too many repeated words; a null or empty text fails for the former.
     `rejection` is the first rule that fails, and null if the row is `kept`. A ratio on a limit passes.
+    Short text that is padded with symbols compresses like prose; `symbol_laden` tells it, apart from `kept`.
     """
     measured = texts_of(documents).select("doc_id", _measures(F.col("text"), rules).alias("measures"))
     return measured.select("doc_id", "measures.*").selectExpr(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-        "coalesce(rejection IN ('too_short', 'repeated_words'), false) AS base_failed",
+        f"{_BASE_FAILED} AS base_failed",
         "rejection IS NULL AS kept",
         *("rejection", "n_bytes", "compression_ratio", "n_chunks", "n_repetitive_chunks", "n_incompressible_chunks"),
+        "symbol_laden",
     )
 
 
 def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that `assess_quality` keeps, with all their columns and without a shuffle."""
-    return documents.where(_measures(whole_text(), rules)["rejection"].isNull())
+    """The rows that `assess_quality` keeps and doesn't find `symbol_laden`, with all their columns. No shuffle."""
+    measures = _measures(whole_text(), rules)
+    return documents.where(F.exists(F.array(measures), lambda row: row["rejection"].isNull() & ~row["symbol_laden"]))
 
 
 def _measures(text: Column, rules: QualityRules) -> Column:
@@ -105,6 +139,7 @@ def _measure(texts: pa.Array, rules: QualityRules) -> pa.StructArray:
         "n_dup_lines": np.array([_repeated_lines(data[start:end].tobytes()) for start, end in pairwise(offsets)]),
         "n_repeat_words": _repeated_words(words),
     } | _compression(data, offsets, rules)
+    measures["symbol_laden"] = 100 * measures["n_symbols"] > rules.most_symbols_per_100_words * measures["n_words"]
     return pa.StructArray.from_arrays([*measures.values(), _rejections(measures, rules)], [*measures, "rejection"])
 
 
@@ -125,27 +160,50 @@ def _repeated_words(words: Words) -> np.ndarray:
 
 def _compression(data: np.ndarray, offsets: np.ndarray, rules: QualityRules) -> dict[str, np.ndarray]:
     """The last chunk of a text reaches back to have the full size; a shorter text has no chunks."""
-    compressor = zstandard.ZstdCompressor(level=rules.level, write_content_size=False)
-
-    def ratios(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        sizes = [len(compressor.compress(data[start:end])) for start, end in zip(starts.tolist(), ends.tolist())]
-        return np.where(ends > starts, np.array(sizes) / np.maximum(ends - starts, 1), 1.0)
-
     n_bytes, size = np.diff(offsets), rules.chunk_bytes
     n_chunks = np.where(n_bytes < size, 0, -(-n_bytes // size))
     chunk_offsets = offsets_of(n_chunks)
     owners = owners_of(chunk_offsets)
     ends = np.minimum(offsets[owners] + size * ranges(np.ones_like(n_chunks), n_chunks), offsets[owners + 1])
-    chunk_ratios, (lowest, highest) = ratios(ends - size, ends), rules.band(size)
+    chunk_ratios, (lowest, highest) = _ratios(data, ends - size, ends, rules.level), rules.band(size)
     return {
         "n_bytes": n_bytes,
-        "compression_ratio": ratios(offsets[:-1], offsets[1:]),
+        "compression_ratio": _ratios(data, offsets[:-1], offsets[1:], rules.level),
         "n_chunks": n_chunks,
         "n_repetitive_chunks": row_sums(chunk_ratios < lowest, chunk_offsets),
         "n_incompressible_chunks": row_sums(chunk_ratios > highest, chunk_offsets),
     }
 
 
+def _ratios(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, level: int) -> np.ndarray:
+    compressor = zstandard.ZstdCompressor(level=level, write_content_size=False)
+    sizes = [len(compressor.compress(data[start:end])) for start, end in zip(starts.tolist(), ends.tolist())]
+    return np.where(ends > starts, np.array(sizes) / np.maximum(ends - starts, 1), 1.0)
+
+
+def _length_groups(histogram: np.ndarray, least_texts: int) -> Iterator[np.ndarray]:
+    """Runs of whole length classes with at least `least_texts` texts each. The last takes what is left over."""
+    before, start = offsets_of(histogram[:, 2]), 0
+    for end in np.flatnonzero(np.diff(histogram[:, 0], append=-1)) + 1:
+        if before[end] - before[start] >= least_texts and not 0 < before[-1] - before[end] < least_texts:
+            yield histogram[start:end]
+            start = end
+
+
+def _fences(groups: list[np.ndarray], reach: float) -> Iterator[np.ndarray]:
+    """Each group's typical length and its two limits.
+
+    Ratios fall with the length even within a group. That trend is taken out, or it would count as spread.
+    """
+    quantile = partial(np.quantile, method="inverted_cdf")
+    sizes = [np.average(classes, weights=texts) for classes, _, texts in groups]
+    medians = [quantile(bins, 0.5, weights=texts) for _, bins, texts in groups]
+    for (classes, bins, texts), size, median in zip(groups, sizes, medians):
+        low, high = quantile(bins - np.interp(classes, sizes, medians), [0.25, 0.75], weights=texts) + [0, 1]
+        limits = median + np.array([low, high]) + reach * np.array([low - high, high - low])
+        yield 2 ** np.append((size + 0.5) / _CLASSES_PER_OCTAVE, limits / _BINS_PER_OCTAVE)
+
+
 def _rejections(measures: dict[str, np.ndarray], rules: QualityRules) -> pa.Array:
     lowest, highest = rules.band(measures["n_bytes"])
     odd_chunks = measures["n_repetitive_chunks"] + measures["n_incompressible_chunks"]
@@ -155,6 +213,5 @@ def _rejections(measures: dict[str, np.ndarray], rules: QualityRules) -> pa.Arra
         "repetitive": measures["compression_ratio"] < lowest,
         "incompressible": measures["compression_ratio"] > highest,
         "odd_chunks": 100 * odd_chunks > rules.most_odd_chunks_percent * measures["n_chunks"],
-        "symbols": 100 * measures["n_symbols"] > rules.most_symbols_per_100_words * measures["n_words"],
     }
     return pc.case_when(pa.StructArray.from_arrays(list(failures.values()), list(failures)), *failures)

@@ -1,10 +1,15 @@
 import base64
+import math
 import random
 import re
 from collections import Counter
+from pydoc_data.topics import topics
+
+import numpy as np
+import zstandard
 
 from cvelake.llm import queries
-from cvelake.llm.quality import assess_quality, drop_low_quality
+from cvelake.llm.quality import QualityRules, assess_quality, drop_low_quality, fit_bands
 from tests.llm.corpora import CLASHING_COLUMNS, ODD_ROWS, bag, documents, prose, stored_rows
 
 
@@ -50,20 +55,55 @@ def test_stored_junk_is_rejected_and_the_longer_mostly_by_compression(spark, med
     junk = [row for row in assessed if quality.get(row.doc_id) == 0 and not row.base_failed]
     by_compression = [row.rejection in ("repetitive", "odd_chunks") for row in junk if row.n_bytes >= 2048]
     assert sum(by_compression) >= 0.75 * len(by_compression) > 0
-    assert not any(row.kept for row in junk)
+    assert not any(row.kept and not row.symbol_laden for row in junk)
 
 
 def test_prose_stays_and_its_padded_copy_goes_at_every_length(spark):
     lengths = [15, 40, 75, 150, 300, 600, 1200, 2400, 9000, 40_000, 150_000]
     clean = {words: prose(words, words) for words in lengths}
     table = documents(spark, [*clean.items(), *((-words, padded(text)) for words, text in clean.items())])
-    assert sorted(row.doc_id for row in drop_low_quality(table).collect()) == lengths
-    assert {row.rejection for row in assess_quality(table).where("doc_id <= -300").collect()} == {"repetitive"}
+    others = [(seed, prose(-seed * words, words)) for words in lengths for seed in range(2, 12)]
+    rules = fit_bands(documents(spark, others), least_texts=10)
+    assert sorted(row.doc_id for row in drop_low_quality(table, rules).collect()) == lengths
+    assert {row.rejection for row in assess_quality(table, rules).where("doc_id <= -300").collect()} == {"repetitive"}
 
 
 def test_symbols_pass_up_to_one_in_four_words(spark):
     table = documents(spark, [(count, prose(1, 20).replace(" ", "% ", count)) for count in (5, 6)])
-    assert {row.n_symbols: row.rejection for row in assess_quality(table).collect()} == {5: None, 6: "symbols"}
+    verdicts = assess_quality(table).select("n_symbols", "kept", "symbol_laden").collect()
+    assert sorted(verdicts) == [(5, True, False), (6, True, True)]
+    assert [row.doc_id for row in drop_low_quality(table).collect()] == [5]
+
+
+def test_ratios_chunks_and_verdicts_equal_a_plain_loop(spark, medium_snapshot):
+    rules = fit_bands(queries.read_table(spark, medium_snapshot, "documents"))
+    compress = zstandard.ZstdCompressor(level=3, write_content_size=False).compress
+
+    def side_of_band(data):
+        sizes, *limits = zip(*rules.bands)
+        lowest, highest = (np.interp(math.log(len(data)), np.log(sizes), limit) for limit in limits)
+        return int(len(compress(data)) / len(data) > highest) - int(len(compress(data)) / len(data) < lowest)
+
+    expected = []
+    for doc_id, text in stored_rows(medium_snapshot, "documents", "doc_id", "text"):
+        data = text.encode()
+        sides = [side_of_band(data[: at + 1024][-1024:]) for at in range(0, len(data), 1024) if len(data) >= 1024]
+        kept = not (base_measures(doc_id, text)[-1] or side_of_band(data) or 10 * sum(map(abs, sides)) > 4 * len(sides))
+        expected.append((doc_id, kept, len(compress(data)) / len(data), len(sides), sides.count(-1), sides.count(1)))
+    found = queries.quality_verdicts(spark, medium_snapshot).collect()
+    assert bag((row.doc_id, row.kept, *row[-5:-1]) for row in found) == bag(expected)
+
+
+def test_real_english_stays_under_the_default_bands(spark):
+    assessed = assess_quality(documents(spark, enumerate(topics.values()))).where("NOT base_failed").collect()
+    assert sum(row.kept for row in assessed) >= 0.95 * len(assessed) > 50
+
+
+def test_a_crowd_of_near_copies_does_not_narrow_the_band_of_its_length(spark):
+    varied = [(number, prose(number, 100 + number)) for number in range(900)]
+    crowd = [(1000 + number, f"{prose(1, 400).replace(' ', ' the ', 150)} {number}") for number in range(2000)]
+    rules = fit_bands(documents(spark, varied + crowd))
+    assert drop_low_quality(documents(spark, varied), rules).count() >= 0.99 * len(varied)
 
 
 def test_each_rule_rejects_its_kind_of_text(spark):
@@ -85,3 +125,4 @@ def test_each_rule_rejects_its_kind_of_text(spark):
 
 def test_empty_table(spark):
     assert assess_quality(documents(spark, [])).collect() == []
+    assert fit_bands(documents(spark, [])) == fit_bands(documents(spark, ODD_ROWS)) == QualityRules()
