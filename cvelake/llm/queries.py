@@ -13,7 +13,7 @@ from cvelake.llm.collocations import top_collocations
 from cvelake.llm.encoding import ids_as_checksums, tokenizer_file
 from cvelake.llm.jaccard_join import jaccard_join
 from cvelake.llm.main_text import extract_main_text
-from cvelake.llm.quality import assess_quality
+from cvelake.llm.quality import assess_quality, fit_bands
 from cvelake.llm.token_counts import count_tokens
 from cvelake.llm.token_store import TokenStore
 from cvelake.operators.staging import scratch_folder
@@ -65,8 +65,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document and judge it by its compression bands and its share of symbols."""
-    return assess_quality(read_table(spark, data_dir, "documents"))
+    """Measure every document and judge it by compression bands that are fitted to the corpus."""
+    documents = read_table(spark, data_dir, "documents")
+    return assess_quality(documents, fit_bands(documents))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,13 +83,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every copy of each repeated 400-byte string, and digest what is left of each document."""
-    return suffix_dedup.find_repeats(read_table(spark, data_dir, "documents"), keep_first=False).selectExpr(
+    """Digest each document without any copy of a repeated 400-byte string, and give its deduplicated `text`.
+
+    That text keeps the first copy of each long passage and loses the later ones.
+    """
+    lengths = suffix_dedup.MIN_LENGTH, suffix_dedup.PASSAGE_BYTES
+    return suffix_dedup.audit_and_deduplicate(read_table(spark, data_dir, "documents"), *lengths).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "n_bytes - octet_length(text) AS n_later_bytes",
+        "text",
     )
 
 

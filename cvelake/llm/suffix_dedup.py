@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from cvelake.functions.sql import columns, named
 from cvelake.llm.arrays import as_lists, as_strings, flat_bytes, offsets_of, owners_of, row_sums
-from cvelake.llm.corpus import settle, whole_text
+from cvelake.llm.corpus import settle, settle_result, whole_text
 from cvelake.llm.suffix_buckets import TEXT_KEY, WindowShape
 
 MIN_LENGTH = 400
+# Shorter than fifty words of prose, and longer than a stock phrase or a licence line.
+PASSAGE_BYTES = 200
 CONTEXTS_PER_BUCKET = 2048
 
 _SPLIT_WAYS = 18
@@ -52,6 +54,24 @@ def find_repeats(
     return cut.selectExpr("bigint(doc_id) AS doc_id", "bigint(octet_length(text)) AS n_bytes", "cut.*")
 
 
+def audit_and_deduplicate(documents: DataFrame, audit_length: int, min_length: int) -> DataFrame:
+    """How repetitive each row is, next to what deduplication leaves of it, for one shuffle of the texts.
+
+    The columns of `find_repeats` cover every copy of a string of `audit_length` bytes, first ones
+    included. They are followed by the `later_copies` of `min_length` bytes and the `text` without
+    those, cut as in `drop_repeats`. A row that loses everything stays, and a null text becomes empty.
+    """
+    every = _repeated_spans(documents, audit_length, False, CONTEXTS_PER_BUCKET)
+    later = _repeated_spans(documents, min_length, True, CONTEXTS_PER_BUCKET).withColumnRenamed("spans", "later")
+    joined = _keyed(documents).join(every, TEXT_KEY, "left").join(later, TEXT_KEY, "left")
+    deduplicated = _cut(whole_characters=True, spans="later").alias("rest")
+    return joined.select("row.doc_id", "text", _cut(whole_characters=False), deduplicated).selectExpr(
+        *named(doc_id="bigint(doc_id)", n_bytes="bigint(octet_length(text))"),
+        "cut.*",
+        *named(later_copies="rest.removed", text="string(rest.kept)"),
+    )
+
+
 def drop_repeats(
     documents: DataFrame, min_length: int = MIN_LENGTH, keep_first: bool = True, length_column: str | None = None
 ) -> DataFrame:
@@ -84,6 +104,11 @@ def _repeated_spans(documents: DataFrame, length: int, keep_first: bool, context
     """For each text with repeats, a list of `spans` that may overlap."""
     if length < 1 or contexts_per_bucket < 1:
         raise ValueError("the length of a repeat and the size of a bucket must be positive")
+    find = partial(_find_spans, documents, length, keep_first, contexts_per_bucket)
+    return settle_result(documents.sparkSession, find)
+
+
+def _find_spans(documents: DataFrame, length: int, keep_first: bool, contexts_per_bucket: int) -> DataFrame:
     texts, shape = _keyed(documents).drop("row"), WindowShape(length, 3 * length // 4)
     every = settle(texts.mapInArrow(shape.cut_contexts, f"{_CONTEXT_SCHEMA}, fingerprint long, repeats int"))
     spans = [_spans(every.where("repeats > 1"), "windows" if keep_first else "0", "windows * repeats", length)]
@@ -99,7 +124,7 @@ def _repeated_spans(documents: DataFrame, length: int, keep_first: bool, context
         crowded = mixed.where(F.col("size") > contexts_per_bucket)
         if crowded.isEmpty():
             listed = columns(spans="collect_list(struct(start, end))")
-            return settle(reduce(DataFrame.union, spans).groupBy(*TEXT_KEY).agg(*listed))
+            return reduce(DataFrame.union, spans).groupBy(*TEXT_KEY).agg(*listed)
         wider_core = WindowShape(length, shape.reach // _SPLIT_WAYS)
         contexts, shape = _split_contexts(crowded, shape.reach, wider_core.reach), wider_core
 
@@ -167,12 +192,12 @@ def _split_contexts(contexts: DataFrame, reach: int, new_reach: int) -> DataFram
     )
 
 
-def _cut(whole_characters: bool) -> Column:
+def _cut(whole_characters: bool, spans: str = "spans") -> Column:
     @F.arrow_udf(_CUT_TEXT)
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return _cut_texts(texts, spans, whole_characters)
+    def cut(texts: pa.Array, listed: pa.Array) -> pa.Array:
+        return _cut_texts(texts, listed, whole_characters)
 
-    return cut("text", "spans").alias("cut")
+    return cut("text", spans).alias("cut")
 
 
 def _cut_texts(texts: pa.Array, spans: pa.ListArray, whole_characters: bool) -> pa.StructArray:

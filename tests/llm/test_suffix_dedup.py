@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import accumulate, pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -72,12 +73,31 @@ def test_repeats_match_brute_force_also_when_buckets_are_split(spark, length, ke
     assert bag(found.collect()) == bag(brute_force(rows, length, keep_first))
 
 
-def test_digests_of_stored_documents(spark, small_snapshot):
-    expected = brute_force(stored_rows(small_snapshot, "documents", "doc_id", "text"), 400, keep_first=False)
-    assert bag(queries.repeated_passages(spark, small_snapshot).collect()) == bag(
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in expected
-    )
+def assert_both_views_equal_brute_force(found, rows):
+    """Null ids sort first and equal rows are one document, so the distinct rows are numbered for `brute_force`."""
+    distinct = sorted(set(rows), key=lambda row: (row[0] is not None, row[0]))
+    numbered = [(number, text) for number, (_, text) in enumerate(distinct)]
+    views = dict(zip(distinct, zip(brute_force(numbered, 400, False), brute_force(numbered, 200, True))))
+    expected = []
+    for doc_id, text in rows:
+        (_, size, spans, kept), (_, _, later, _) = views[doc_id, text]
+        gone, ends = {at for span in later for at in range(*span)}, accumulate(map(len, map(str.encode, text or "")))
+        places = (range(*span) for span in pairwise([0, *ends]))
+        rest = "".join(letter for letter, place in zip(text or "", places) if gone.isdisjoint(place))
+        audit = size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, *audit, size - len(rest.encode()), rest))
+    assert bag(found.collect()) == bag(expected)
+
+
+def test_digests_and_deduplicated_texts_of_stored_documents(spark, small_snapshot):
+    rows = stored_rows(small_snapshot, "documents", "doc_id", "text")
+    assert_both_views_equal_brute_force(queries.repeated_passages(spark, small_snapshot), rows)
+
+
+def test_both_views_of_odd_rows(spark, tmp_path):
+    rows = [*ODD_ROWS, (70, f"é{prose(5, 70)}é"), (71, prose(2, 90))]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_both_views_equal_brute_force(queries.repeated_passages(spark, str(tmp_path)), rows)
 
 
 def test_dropping_keeps_first_copies_whole_characters_and_all_columns(spark):
