@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: `python corpus_pipeline.py TABLES OUTPUT`.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tables.
-All but the last return the columns of `docs`.
+All but the last return the columns of `docs`. A null text counts as empty, and an empty table stays empty.
 """
 
 import argparse
@@ -15,9 +15,6 @@ from cvelake.llm.encoding import tokenizer_file
 from cvelake.llm.queries import WORD_TOKENIZER, read_table, toxicity_chain
 from cvelake.session import build_session
 
-# Shorter than fifty words of prose, and longer than a stock phrase or a licence line.
-PASSAGE_BYTES = 200
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a chain fitted on the labelled `documents` calls toxic. Without labels or words, a row stays."""
@@ -26,21 +23,30 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, repetitive, incompressible and symbol-laden documents, null and empty ones among them."""
-    return quality.drop_low_quality(docs)
+    return quality.drop_low_quality(docs, quality.fit_bands(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Of repeated rows one stays. Rows without an id or without words all stay.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all but the first copy of each long passage, and count `n_chars` anew. Emptied documents go."""
-    return suffix_dedup.drop_repeats(docs, PASSAGE_BYTES, length_column="n_chars")
+    """Cut out all but the first copy of each long passage, and count `n_chars` anew. Emptied documents go.
+
+    A null id counts as the smallest. Repeated rows are one document, so they don't cut each other.
+    """
+    return suffix_dedup.drop_repeats(docs, suffix_dedup.PASSAGE_BYTES, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token ids, their checksum and its place in a sequence."""
+    """A row per piece of a document, with its token ids, their checksum and its place in a sequence.
+
+    Repeated rows and null ids are packed like any other, and an empty text is a piece with just the end id.
+    """
     return packing.pack(packing.cut_pieces(docs, tokenizer_file(WORD_TOKENIZER), checksums=True))
 
 
