@@ -407,7 +407,8 @@ def _watch(options: Options) -> None:
     """Run a streaming job whose state a watermark bounds."""
     job = partial(WATERMARKED_STREAMS[options.name], warehouse=options.warehouse, lateness=options.lateness)
     if options.replay:
-        replay(options.landed(schemas.SCRAPED_RECORDS), "record_id", options.replay, job)
+        folder = options.warehouse.folder("replays", options.name).path
+        replay(options.landed(schemas.SCRAPED_RECORDS), "record_id", options.replay, folder, job)
     else:
         job(options.arriving(schemas.SCRAPED_RECORDS), every=options.every).awaitTermination()
 

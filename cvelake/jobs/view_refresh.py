@@ -36,7 +36,8 @@ def refresh_views(warehouse: Warehouse, catalog: Catalog, primary_source: str =
     # Against the load order, so that whatever a row points to is there even while a load is being published.
     reached = {spec.name: warehouse[spec].folder.last_number() for spec in reversed(GOLD_TABLES)}
     basis = catalog.read(_BASIS).first().asDict() if catalog.has(_BASIS) else {}
-    is_comparable = basis.pop("primary_source", None) == primary_source
+    has_same_source = basis.pop("primary_source", None) == primary_source
+    is_comparable = has_same_source and all(basis[name] <= number for name, number in reached.items())
     if is_comparable and basis == reached:
         catalog.update_script()
         return report("refresh views", catalog.read(_BASIS), rebuilt=0)

@@ -8,6 +8,7 @@ from cvelake.functions.sql import named
 from cvelake.jobs.gold import load_gold
 from cvelake.operators.projection import with_timestamps
 from cvelake.operators.sizing import bucket_count, shuffle_partitions
+from cvelake.operators.staging import scratch_folder
 from cvelake.plans import audit
 from cvelake.plans.gold import Gold
 from cvelake.queries.inputs import SNAPSHOT_DAY, SNAPSHOT_TIME, read, working_copy
@@ -111,7 +112,7 @@ def stream_bounded_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, scraped = working_copy(spark, data_dir), read(spark, data_dir, SCRAPED_RECORDS)
     stores = min(bucket_count(scraped, least=2), shuffle_partitions(scraped))
     job = partial(repeats.suppress_repeats, warehouse=warehouse, state_stores=stores)
-    replay(scraped, "record_id", DELIVERIES, job)
+    replay(scraped, "record_id", DELIVERIES, scratch_folder(spark), job)
     return warehouse.read(SIGHTINGS)
 
 
@@ -119,7 +120,7 @@ def stream_close_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the records, publishing each week's intake when it is final; returns closed and open weeks."""
     warehouse = working_copy(spark, data_dir)
     scraped = read(spark, data_dir, SCRAPED_RECORDS).select("record_id", "scraped_at", "cvss_scores")
-    replay(scraped, "record_id", DELIVERIES, partial(weeks.close_weeks, warehouse=warehouse))
+    replay(scraped, "record_id", DELIVERIES, scratch_folder(spark), partial(weeks.close_weeks, warehouse=warehouse))
     return weeks.weekly_intake(warehouse)
 
 
@@ -128,7 +129,7 @@ def stream_revisions_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir, SILVER, empty=GOLD_TABLES)
     load_gold(warehouse, run_time=SNAPSHOT_TIME)
     job = partial(revisions.apply_revisions, warehouse=warehouse)
-    replay(read(spark, data_dir, SCRAPED_RECORDS), "record_id", REVISION_BATCHES, job)
+    replay(read(spark, data_dir, SCRAPED_RECORDS), "record_id", REVISION_BATCHES, scratch_folder(spark), job)
     given = read(spark, data_dir, SILVER).selectExpr("cve_id", "true AS was_given")
     in_gold = audit.cve_holdings(Gold(warehouse.stored))
     in_gold = in_gold.withColumnsRenamed(dict(title="gold_title", last_modified="gold_modified"))

@@ -15,9 +15,10 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cvelake.functions.sql import literal
@@ -96,9 +97,8 @@ class StatefulStep:
     def run(self, delivery: Delivery, rows: DataFrame, time: str) -> tuple[DataFrame, int]:
         """Pass `rows` through, once even if `delivery` is replayed; returns their output and the size of the state."""
         self._enqueue(delivery, rows)
-        table, session = self.warehouse[self.target], self.warehouse.spark.newSession()
+        table, session = self.warehouse[self.target], self._session
         session.conf.set("spark.sql.shuffle.partitions", self.stores or shuffle_partitions(rows))
-        session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", True)
 
         def append(output: DataFrame, _: int) -> None:
             # Spark saves the new state only while the batch is read, so a replayed one is read too.
@@ -118,6 +118,16 @@ class StatefulStep:
         sizes = [state.numRowsTotal for progress in query.recentProgress for state in progress.stateOperators]
         return emitted, sizes[-1]
 
+    @cached_property
+    def _session(self) -> SparkSession:
+        """A session of its own with the job's state store. Eviction needs the batch without data after each one."""
+        session = self.warehouse.spark.newSession()
+        for name, value in self.warehouse.spark.conf.getAll.items():
+            if name.startswith("spark.sql.streaming.stateStore."):
+                session.conf.set(name, value)
+        session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", True)
+        return session
+
     @property
     def _folder(self) -> str:
         return self.warehouse.folder("streams", self.target.name).path

@@ -1,5 +1,6 @@
 """Feeding a stored table to a streaming job in the order in which its rows once arrived."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -7,28 +8,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cvelake.functions.sql import columns
 from cvelake.operators.numbering import number_rows
-from cvelake.operators.staging import releasing_staged, shared_folder
+from cvelake.operators.staging import releasing_staged
 from cvelake.sources import files
 
 
-def replay(rows: DataFrame, arrival: str, deliveries: int, start: Callable[[DataFrame], StreamingQuery]) -> None:
+def replay(
+    rows: DataFrame, arrival: str, deliveries: int, folder: str, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
     """Deliver `rows` in equal parts by the integer column `arrival`, running the job after each delivery.
 
     Of `n` distinct values, that of rank `r` from 0 is in delivery `deliveries * r // n + 1`, so copies
     of a row arrive together. `start` gets the stream and must stop once it has caught up; each run
-    resumes from the checkpoint of the one before, as runs by a scheduler would.
+    resumes from the checkpoint of the one before, as runs by a scheduler would. The deliveries are
+    kept in `folder`, so calling this again with it completes a stopped replay.
     """
     spark = rows.sparkSession
-    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+    if not files.exists(spark, f"{folder}/waiting"):
+        draft = f"{folder}/draft-{uuid.uuid4().hex}"
         numbered = rows.selectExpr("*", f"{_delivery_of(rows, arrival, deliveries)} AS delivery")
-        numbered.write.parquet(f"{folder}/waiting", partitionBy="delivery")
-        for number in range(1, deliveries + 1):
-            waiting, landed = f"{folder}/waiting/delivery={number}", f"{folder}/landed/{number}"
-            if files.exists(spark, waiting):
-                files.rename(spark, waiting, landed)
-            else:
-                rows.limit(0).write.parquet(landed)
-            start(spark.readStream.schema(rows.schema).parquet(f"{folder}/landed/*")).awaitTermination()
+        numbered.write.parquet(draft, partitionBy="delivery")
+        files.make_folder(spark, f"{folder}/landed")
+        files.rename(spark, draft, f"{folder}/waiting")
+    for number in range(1, deliveries + 1):
+        waiting, landed = f"{folder}/waiting/delivery={number}", f"{folder}/landed/{number}"
+        if files.exists(spark, waiting):
+            files.rename(spark, waiting, landed)
+        elif not files.exists(spark, landed):
+            rows.limit(0).write.parquet(landed)
+        start(spark.readStream.schema(rows.schema).parquet(f"{folder}/landed/*")).awaitTermination()
 
 
 def _delivery_of(rows: DataFrame, arrival: str, deliveries: int) -> str:

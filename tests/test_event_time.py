@@ -114,12 +114,17 @@ def test_a_week_is_published_once_and_only_when_final(warehouse, deliver, stop_b
 
 
 @pytest.mark.parametrize("ids, expected", [([7, -2, 7, 30], [[-2], [7, 7], [], [30], []]), ([], [[]] * 5)])
-def test_a_replay_keeps_copies_together_and_skips_no_delivery(spark, tmp_path, ids, expected):
-    batches = []
+def test_a_stopped_replay_goes_on_keeps_copies_together_and_skips_no_delivery(spark, tmp_path, ids, expected):
+    batches, stops = [], [InterruptedError()]
 
     def start(stream):
+        if batches and stops:
+            raise stops.pop()
         writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(values_of(rows, "id")))
-        return writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path))
+        return writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress"))
 
-    replay(spark.createDataFrame([(number,) for number in ids], "id long"), "id", 5, start)
+    table = spark.createDataFrame([(number,) for number in ids], "id long")
+    with pytest.raises(InterruptedError):
+        replay(table, "id", 5, str(tmp_path / "deliveries"), start)
+    replay(table, "id", 5, str(tmp_path / "deliveries"), start)
     assert batches == expected

@@ -6,6 +6,7 @@ import pytest
 
 from cvelake.errors import SchemaError
 from cvelake.sources.keyed import MOST_FILTERED_IDS, KeyedStore, Request
+from cvelake.sources.warehouse import SHORT_PAGES
 from tests.compare import values_of
 
 ROWS = 400_000
@@ -35,7 +36,7 @@ def test_a_few_ids_read_a_few_pages_of_their_buckets(spark, store, settings):
     found, plan, scanned = executed(store.fetch("ratings", Request.of(spark, ids)))
     assert sorted(map(tuple, found)) == [(1, "CVE-2"), (250_001, "CVE-500002")]
     assert int(re.search(r"SelectedBucketsCount: (\d+) out of 16", plan)[1]) <= 5
-    assert scanned < ROWS / 50
+    assert scanned <= 5 * int(SHORT_PAGES["parquet.page.row.count.limit"]) == ROWS / 40
 
 
 def test_bloom_filters_skip_the_pages_whose_range_holds_an_absent_id(spark, store):

@@ -99,3 +99,10 @@ def test_a_number_in_a_pointer_is_an_index_or_a_key(odd_copy):
     assert values_at(odd_copy[2], "affected_products", "").count() == len(VALID)
     with pytest.raises(ValueError, match="starts with a slash"):
         values_at(odd_copy[2], "affected_products", "vendor")
+
+
+def test_keys_that_every_row_has_keep_their_case_and_mixed_types(spark, warehouse):
+    texts = (json.dumps([{"id": key, "ID": str(key), "": key / 8, "a.b c": [key, "x"][key % 2]}]) for key in range(200))
+    rows = [cleaned(str(key), affected_products=text, cvss_scores=text[1:-1]) for key, text in enumerate(texts)]
+    warehouse[SILVER].replace(frame(spark, SILVER, rows).coalesce(1))
+    assert_same_rows(leaves(write_native_silver(warehouse).rows), list(expected_leaves(rows)))
