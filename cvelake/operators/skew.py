@@ -84,13 +84,16 @@ def salted_join(crowded: DataFrame, other: DataFrame, key: str, spread_by: str,
     return KeySkew(crowded, key, spread_by).join(crowded, other, how)
 
 
-def combinations(key: str, sides: Mapping[str, DataFrame], parents: DataFrame | None = None) -> DataFrame:
+def combinations(
+    key: str, sides: Mapping[str, DataFrame], parents: DataFrame | None = None, sources: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Join `sides` that may all have many rows per key, each given under the columns to spread it by.
 
     The join is inner; with `parents`, which have one row per key, each side is left-joined to them.
-    A key is judged by the rows that it produces, however small the sides are.
+    A key is judged by the rows that it produces, however small the sides are. If the sides are costly
+    and only merge rows of their `sources`, those are counted instead.
     """
-    grids = _Grids(key, _grids_by_output(key, list(sides.values()), least_rows=int(parents is not None)))
+    grids = _Grids(key, _grids_by_output(key, sources or list(sides.values()), least_rows=int(parents is not None)))
     leading, how = ([], "inner") if parents is None else ([parents], "left")
     if not grids.ways:
         return reduce(lambda rows, side: rows.join(side, key, how), [*leading, *sides.values()])

@@ -135,15 +135,16 @@ class Scope:
 
         With `merge_equal`, facts of a CVE and family that agree in all that is shown count once.
         """
-        skew, families = self.gold.facts_by_cve, {}
+        skew, families, unmerged = self.gold.facts_by_cve, {}, []
         for family, id_column in FACT_IDS.items():
             shown = {f"cvss_{family}_score": "cvss_score", f"cvss_{family}_severity": "cvss_severity"}
             shown |= extra.get(family, {})
             ratings = self._counted_facts([family]).selectExpr("cve_id", *named(**shown), "fact_id")
+            unmerged.append(ratings)
             if merge_equal:
                 ratings = skew.cluster(ratings).groupBy("cve_id", *shown).agg(*columns(fact_id="min(fact_id)"))
             families[id_column] = ratings.withColumnRenamed("fact_id", id_column)
-        rows = combinations("cve_id", families, parents=cves)
+        rows = combinations("cve_id", families, parents=cves, sources=unmerged)
         best = {name: ", ".join(f"cvss_{family}_{name}" for family in BEST_FIRST) for name in ("score", "severity")}
         return rows.selectExpr("*", *(f"coalesce({choices}) AS cvss_{name}" for name, choices in best.items()))
 
