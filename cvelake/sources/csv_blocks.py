@@ -2,7 +2,7 @@
 
 A task that starts at some line can't know whether it stands inside quotes. So each block of lines is
 scanned under both assumptions. A window over these small summaries then carries the true state from
-block to block. Only the end of a record that crosses a border is moved, to the block where it began.
+block to block, and the end of a record that crosses a border joins the block where it began.
 
 The dialect is that of Python's `csv` module: a quote opens only at the start of a field.
 """

@@ -37,7 +37,7 @@ def suppress_repeats(
         clock = on_time.agg(*columns(scraped_at="max(scraped_at)"))
         passed, remembered = memory.run(delivery, firsts.unionByName(clock, allowMissingColumns=True), "scraped_at")
 
-        seen = rows.select("record_id", "delivery", "cve_id", "scraped_at").distinct()
+        seen = rows.select("record_id", "delivery", "cve_id", "scraped_at").dropDuplicates(["record_id"])
         marked = seen.join(passed.selectExpr("record_id", "true AS passes"), "record_id", "left")
         outcome = first_match(dict(no_id="cve_id IS NULL", late=is_late, passed="passes"), otherwise="repeat")
         sightings = warehouse[SIGHTINGS].append(marked.selectExpr("*", f"{outcome} AS outcome"), delivery.tag).rows
