@@ -6,6 +6,8 @@
 3. Shingles that only one of them has can only lower a similarity. A text with too many is out, like
    the crowds that share nothing but boilerplate. Texts that differ only in such shingles, like the
    fillings of a template, have one *shape*, and again one takes part for all. Both steps are exact.
+   Boilerplate can still crowd a node. Its texts meet only where they share one of their rarest
+   shingles, which any two that are linked do (Bayardo et al., "Scaling Up All Pairs", 2007).
 4. The shapes are gathered in *cells* of bounded size, near copies mostly in the same one. A *tile* is
    a host cell with a bounded batch of the smaller cells that share a node with it, and a pair of
    texts lies in at most one tile.
@@ -38,7 +40,7 @@ _TILE_RESULT = "doc_id long, text_key binary, n_links long, root long"
 
 @dataclass(frozen=True)
 class Similarity:
-    """What counts as a link, how surely one right on the threshold is found, and the size of a cell."""
+    """What counts as a link, how surely one right on the threshold is found, and the sizes of cells and nodes."""
 
     threshold: float = 0.8
     shingle_words: int = 5
@@ -46,6 +48,7 @@ class Similarity:
     forest: Forest = Forest()
     cell_texts: int = 512
     cell_shingles: int = 400_000
+    crowded_from: int = 8
 
     @property
     def ratio(self) -> tuple[int, int]:
@@ -116,13 +119,46 @@ def _signature(similarity: Similarity, digits: int) -> Column:
 
 
 def _leaves_of_shared_nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """`node`, `doc_id` and the node's `lowest` id, for the highest nodes searched that hold several texts."""
+    """`node`, `doc_id` and the node's `lowest` id and `size`, for the highest nodes searched with several texts."""
     prefix_bytes = DIGIT_BYTES * similarity.shortest_prefix
     starts = range(1, similarity.forest.trees * prefix_bytes, prefix_bytes)
     nodes = ", ".join(f"xxhash64({start}, substr(labels, {start}, {prefix_bytes}))" for start in starts)
-    leaves = texts.selectExpr("doc_id", f"explode(array({nodes})) AS node")
+    return _sharing(texts.selectExpr("doc_id", f"explode(array({nodes})) AS node"))
+
+
+def _sharing(leaves: DataFrame) -> DataFrame:
     shared = leaves.groupBy("node").agg(*columns(lowest="min(doc_id)", size="count(*)")).where("size > 1")
-    return settle(leaves.join(settle(shared.drop("size")), "node"))
+    return settle(leaves.join(settle(shared), "node"))
+
+
+def _without_crowds(leaves: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """`leaves`, with the rarest shingles of their texts as nodes in place of the crowded ones.
+
+    A text can't lack more than a share of `1 - threshold` of a linked text's shingles. So under one
+    order of all shingles, both have the first that they share among that many of their first, plus one.
+    """
+    leaves, is_crowded = _sharing(leaves.select("node", "doc_id")), F.col("size") >= similarity.crowded_from
+    if leaves.where(is_crowded).isEmpty():
+        return leaves
+    crowd = texts.join(leaves.where(is_crowded).select("doc_id").distinct(), "doc_id")
+    listing = partial(_distinct_shingles, similarity=similarity), "doc_id long, holder long, shingles long, node long"
+    uses = _sharing(settle(crowd.selectExpr("doc_id", "xxhash64(text_key) AS holder", "text")).mapInArrow(*listing))
+    # Counted from the most frequent, since the shingles that no other text has are gone.
+    place = F.row_number().over(Window.partitionBy("holder").orderBy(F.desc("size"), "node"))
+    least, of = similarity.ratio
+    rarest = uses.withColumn("place", place).where(f"{of} * place >= {least} * shingles")
+    return settle(leaves.where(~is_crowded).union(rarest.select(leaves.columns)))
+
+
+def _distinct_shingles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """A row per text and distinct shingle, with the number of them that the text has."""
+    for batch in batches:
+        for rows in slices_by_bytes(batch["text"], _SIGNING_BYTES):
+            hashes, offsets = similarity.forest.shingles(batch["text"][rows], similarity.shingle_words)
+            sets = [np.unique(own) for own in np.split(hashes.view(np.int64), offsets[1:-1])]
+            sized = batch[rows].drop_columns("text").append_column("shingles", pa.array(map(len, sets), pa.int64()))
+            owners = np.repeat(np.arange(len(sets)), sized["shingles"])
+            yield sized.take(owners).append_column("node", pa.array(np.concatenate(sets)))
 
 
 def _links_between_texts(members: DataFrame, leaves: DataFrame, similarity: Similarity) -> DataFrame:
@@ -132,6 +168,7 @@ def _links_between_texts(members: DataFrame, leaves: DataFrame, similarity: Simi
     shapes = settle(firsts.select("shape", "first.*", "rows"))
     labels = _signature(similarity, similarity.forest.depth)["labels"]
     stand_ins = members.select("text_key", "text").join(shapes.drop("shape"), "text_key").withColumn("labels", labels)
+    leaves = _without_crowds(leaves.join(shapes, "doc_id", "left_semi"), stand_ins, similarity)
     cells = _cells(leaves, shapes.groupBy("doc_id").agg(*columns(shingles="sum(shingles)")), similarity)
 
     def verify(tile: pa.Table) -> pa.Table:

@@ -58,6 +58,21 @@ def test_the_fillings_of_a_template_are_linked_without_being_compared(spark, mon
     assert jaccard_join(filled).select("class_id", "n_links").distinct().collect() == [(0, 2999)]
 
 
+def test_pairs_under_one_shared_header_are_each_verified_once(spark, monkeypatch):
+    chance, verified, verify = random.Random(5), spark.sparkContext.accumulator(0), jaccard._verify_tile
+    monkeypatch.setattr(jaccard, "_verify_tile", lambda tile, *rest: verified.add(len(tile)) or verify(tile, *rest))
+    bodies = [prose(1000 + pair, 45) for pair in range(1500)]
+    rows = [(number, f"{prose(1, 100)} {edited(bodies[number // 2], number % 2, chance)}") for number in range(3000)]
+    found = jaccard_join(documents(spark, rows)).collect()
+    assert bag(found) == bag((number, number - number % 2, 1, number) for number in range(3000))
+    assert verified.value < 1.5 * len(rows)
+
+
+def test_null_ids_have_no_class_and_repeated_rows_link_to_each_other(spark):
+    found = jaccard_join(documents(spark, [*ODD_ROWS, (None, prose(2, 90))])).where("doc_id IS NULL OR n_links > 0")
+    assert bag(found.collect()) == bag([(None, None, 0, None), (50, 50, 1, 50)] * 2)
+
+
 def test_stored_documents(spark, small_snapshot):
     expected = brute_force(stored_rows(small_snapshot, "documents", "doc_id", "text"))
     assert bag(queries.near_duplicate_classes(spark, small_snapshot).collect()) == bag(expected)
