@@ -5,30 +5,35 @@ Cut two vectors into segments of `n` components. Their squared distance is at le
 Search Algorithm by Nonlinear Embedding", 2012), and shorter segments give a tighter bound. Since
 `2 * q.x = |q|**2 + |x|**2 - distance**2`, a floor under the distance is a ceiling over the score.
 A pair is scored exactly only if every ceiling, from coarse to fine, reaches the query's k-th score.
+
+The candidates are grouped into cells by those statistics. Each query first searches one block of its own
+cell, which gives it a k-th score to beat. It is then shuffled only to the cells whose ceiling reaches that.
 """
 
 from collections.abc import Iterator
+from copy import copy
 from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cvelake.llm.arrays import flat_values, owners_of, ranges
+from cvelake.functions.sql import literals
+from cvelake.llm.corpus import settle, settle_result
+from cvelake.llm.vector_cells import SEGMENTS, SLACK, Cells, as_matrix, statistics
 from cvelake.operators.sizing import shuffle_partitions
 
 # A block of queries or of candidates holds about this many components.
 BLOCK_COMPONENTS = 1 << 20
-# Segment lengths, from coarse to fine.
-SEGMENTS = (32, 8, 2)
 
 _QUERIES_PER_STEP = 128
 _CANDIDATES_PER_STEP = 1024
 _COMPONENTS_PER_PRODUCT = 1 << 16
-# Covers the rounding of the bounds, relative to the product of the two vectors' lengths.
-_SLACK = 1e-9
-_LARGEST_SCORE = 2.0**63 * (1 - _SLACK)
+# While more than this share of a step's pairs is alive, one matrix product is cheaper than picking them out.
+_DENSE = 1 / 32
+_LARGEST_SCORE = 2.0**63 * (1 - SLACK)
+_LARGEST_EXACT_FLOAT = 2.0**52
 _HITS = "query_id long, vec_id long, score long"
 
 
@@ -53,57 +58,81 @@ def top_inner_products(
     the smaller id, and a shorter vector counts as filled up with zeros. Repeated candidates are
     ranked one after the other, and queries with the same id share one ranking.
 
-    Both sides are hashed into blocks of bounded size, and each pair of blocks meets in one group.
+    A cell's candidates and visitors are hashed into blocks of bounded size, however many they are.
     The job fails with an OverflowError, rather than rank wrongly, if a score doesn't fit 64 bits.
     """
     extent = ("count(*) AS rows", "nvl(max(size(vector)), 0) AS width")
     asked, offered = queries.selectExpr(*extent).first(), candidates.selectExpr(*extent).first()
     width = max(asked.width, offered.width, 1)
-    rows_per_block, tasks = max(block_components // width, 1), shuffle_partitions(candidates)
-    query_blocks = max(ceil(asked.rows / rows_per_block), 1)
-    # Few candidates still make several blocks, so that all tasks have work.
-    candidate_blocks = max(ceil(offered.rows / rows_per_block), min(isqrt(offered.rows // k), tasks) // query_blocks, 1)
+    if not asked.rows or not offered.rows:
+        return _ranked(queries.sparkSession.createDataFrame([], _HITS), k)
+    rows_per_block = max(block_components // width, 1)
+    # Few candidates still make several cells, so that all tasks have work.
+    count = max(ceil(offered.rows / rows_per_block), min(isqrt(offered.rows // k), shuffle_partitions(candidates)))
+    cells = Cells.fit(candidates, width, count)
+
+    def build() -> DataFrame:
+        placed, asking = settle(cells.place(candidates)), settle(cells.place(queries).drop("point"))
+        blocks = _Side(placed.selectExpr("vec_id", "vector", "cell"), rows_per_block)
+        at_home = _Side(asking.withColumn("needed", F.lit(-np.inf)), rows_per_block)
+        seeds = _ranked(_meet(at_home, blocks.first_blocks(), width, k), k).where(F.col("rank") == k)
+        seeded = asking.join(seeds.selectExpr("query_id AS vec_id", "double(score) AS needed"), "vec_id", "left")
+        reach = cells.within_reach(placed, "vector", "needed")
+        routed = settle(seeded.fillna(-np.inf, "needed").withColumn("cell", reach))
+        return _ranked(_meet(_Side(routed.withColumn("cell", F.explode("cell")), rows_per_block), blocks, width, k), k)
+
+    return settle_result(queries.sparkSession, build)
+
+
+class _Side:
+    """Queries or candidates, each in one `block` of its `cell`, and the number of `blocks` of each cell."""
+
+    def __init__(self, rows: DataFrame, rows_per_block: int):
+        self.blocks = {cell: ceil(size / rows_per_block) for cell, size in rows.groupBy("cell").count().collect()}
+        self.rows = rows.withColumn("block", F.expr(f"int(pmod(xxhash64(vec_id), {self._blocks_of_cell}))"))
+
+    def first_blocks(self) -> "_Side":
+        first = copy(self)
+        first.rows, first.blocks = self.rows.where("block = 0"), dict.fromkeys(self.blocks, 1)
+        return first
+
+    def facing(self, other: "_Side", own_name: str, other_name: str) -> DataFrame:
+        """Each row once for every block that `other` has in its cell."""
+        copies = f"posexplode(array_repeat(0, {other._blocks_of_cell})) AS ({other_name}, unused)"
+        kept = [f"{name} AS {name}" for name in self.rows.columns if name != "block"]
+        return self.rows.selectExpr(*kept, f"block AS {own_name}", copies).drop("unused")
+
+    @property
+    def _blocks_of_cell(self) -> str:
+        return f"nvl(get(array({literals(self.blocks.get(cell, 0) for cell in range(max(self.blocks) + 1))}), cell), 0)"
+
+
+def _meet(queries: _Side, candidates: _Side, width: int, k: int) -> DataFrame:
+    """The best hits of each query in each block of candidates in its cell."""
 
     def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
         return _search_blocks(_Block(query_rows, width), _Block(candidate_rows, width), k)
 
-    left = _in_blocks(queries, "query_block", query_blocks, "candidate_block", candidate_blocks, tasks)
-    right = _in_blocks(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks, tasks)
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = left.cogroup(right).applyInArrow(search, _HITS).withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    tile = "cell", "query_block", "candidate_block"
+    sides = queries.facing(candidates, *tile[1:]), candidates.facing(queries, *tile[:0:-1])
+    left, right = (side.repartition(shuffle_partitions(side), *tile).groupBy(*tile) for side in sides)
+    return left.cogroup(right).applyInArrow(search, _HITS)
 
 
-def _in_blocks(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int, tasks: int) -> GroupedData:
-    """Each vector in one of its own side's blocks, repeated for every block of the other side."""
-    placed = vectors.selectExpr(
-        "vec_id AS id",
-        "vector AS components",
-        f"int(pmod(xxhash64(vec_id), {own_blocks})) AS {own}",
-        f"explode(sequence(0, {other_blocks - 1})) AS {other}",
-    )
-    return placed.repartition(tasks, "query_block", "candidate_block").groupBy("query_block", "candidate_block")
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 class _Block:
-    """Vectors in id order as a matrix, with their statistics for each segment length.
-
-    A vector's statistics are its segments' means and deviations times the root of their length.
-    They are as long as the vector, so the ceiling over a score is just their inner product.
-    """
+    """Vectors in id order as a matrix, with their statistics for each segment length and the score each `needed`."""
 
     def __init__(self, rows: pa.Table, width: int):
-        rows = rows.sort_by("id")
-        values, offsets = flat_values(rows["components"].combine_chunks())
-        width = ceil(width / SEGMENTS[0]) * SEGMENTS[0]
-        self.ids = rows["id"].to_numpy()
-        self.vectors = np.zeros((len(self.ids), width), np.int64)
-        self.vectors[owners_of(offsets), ranges(np.zeros(len(self.ids), np.int64), np.diff(offsets))] = values
+        rows = rows.sort_by("vec_id")
+        self.ids, self.vectors = rows["vec_id"].to_numpy(), as_matrix(rows["vector"].combine_chunks(), width)
         self.lengths = np.linalg.norm(self.vectors, axis=1)
-        self.statistics = []
-        for size in SEGMENTS:
-            segments = self.vectors.reshape(len(self.ids), width // size, size)
-            self.statistics.append(np.hstack([segments.mean(axis=2), segments.std(axis=2)]) * np.sqrt(size))
+        self.statistics = [statistics(self.vectors, size) for size in SEGMENTS]
+        self.needed = rows["needed"].to_numpy() if "needed" in rows.column_names else np.full(len(rows), -np.inf)
 
 
 def _search_blocks(queries: _Block, candidates: _Block, k: int) -> pa.Table:
@@ -115,7 +144,7 @@ def _search_blocks(queries: _Block, candidates: _Block, k: int) -> pa.Table:
 
 def _scan(queries: _Block, asking: np.ndarray, candidates: _Block, k: int) -> np.ndarray:
     """Three rows, of query, candidate and score, for the `k` best hits of the queries `asking`."""
-    hits, needed = np.empty((3, 0), np.int64), np.full(len(queries.ids), -np.inf)
+    hits, needed = np.empty((3, 0), np.int64), queries.needed.copy()
     for offered in _growing_steps(len(candidates.ids), k):
         pairs = _survivors(queries, asking, candidates, offered, needed)
         scores = _exact_scores(queries, candidates, *pairs)
@@ -139,18 +168,30 @@ def _growing_steps(rows: int, k: int) -> Iterator[np.ndarray]:
 def _survivors(
     queries: _Block, asking: np.ndarray, candidates: _Block, offered: np.ndarray, needed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that no ceiling rules out. A finer level sees only the vectors that are still in some pair."""
-    alive = queries.ids[asking, None] != candidates.ids[offered]
-    floors = needed - _SLACK * queries.lengths * candidates.lengths[offered].max()
-    for of_queries, of_candidates in zip(queries.statistics, candidates.statistics):
+    """The pairs that no ceiling rules out. Once few are left, a finer level sees only those."""
+    floors = needed - SLACK * queries.lengths * candidates.lengths[offered].max()
+    alive, levels = queries.ids[asking, None] != candidates.ids[offered], zip(queries.statistics, candidates.statistics)
+    for of_queries, of_candidates in levels:
         alive &= of_queries[asking] @ of_candidates[offered].T >= floors[asking, None]
-        rows, columns = alive.any(axis=1), alive.any(axis=0)
-        asking, offered, alive = asking[rows], offered[columns], alive[rows][:, columns]
-    rows, columns = np.nonzero(alive)
-    return asking[rows], offered[columns]
+        if np.count_nonzero(alive) <= _DENSE * alive.size:
+            break
+    rows, columns = np.divmod(np.flatnonzero(alive), len(offered))
+    asking, offered = asking[rows], offered[columns]
+    for of_queries, of_candidates in levels:
+        stays = np.einsum("ij,ij->i", of_queries[asking], of_candidates[offered]) >= floors[asking]
+        asking, offered = asking[stays], offered[stays]
+    return asking, offered
 
 
 def _exact_scores(queries: _Block, candidates: _Block, asking: np.ndarray, offered: np.ndarray) -> np.ndarray:
+    """The scores of the pairs of one step. Floats are exact as long as no partial sum can pass their 53 bits."""
+    if len(asking):
+        rows, columns = (slice(places.min(), places.max() + 1) for places in (asking, offered))
+        left, right = queries.vectors[rows], candidates.vectors[columns]
+        largest = queries.lengths[rows].max() * candidates.lengths[columns].max()
+        if len(asking) > _DENSE * len(left) * len(right) and largest < _LARGEST_EXACT_FLOAT:
+            products = left.astype(float) @ right.astype(float).T
+            return products[asking - rows.start, offered - columns.start].astype(np.int64)
     is_huge = queries.lengths[asking] * candidates.lengths[offered] >= _LARGEST_SCORE
     for query, candidate in zip(asking[is_huge], offered[is_huge]):
         if abs(queries.vectors[query].astype(object) @ candidates.vectors[candidate].astype(object)) >= 1 << 63:

@@ -39,6 +39,28 @@ def test_ties_and_odd_vectors_across_many_blocks(spark):
     assert bag(search(table, block_components=40 * 25)) == bag(by_sql(table))
 
 
+def test_structured_vectors_skip_most_cells_and_equal_a_plain_product(spark, monkeypatch):
+    chance, pairs, meet = np.random.default_rng(3), [], vector_search._meet
+    topics = np.repeat(chance.integers(-99, 99, (20, 8)), 8, axis=1)
+    vectors, ids = topics[chance.integers(20, size=4000)] + chance.integers(-9, 9, (4000, 64)), np.arange(4000)
+    ids[1] = 0
+
+    def counting_meet(asking, offered, *more):
+        sizes = [dict(side.rows.groupBy("cell").count().collect()) for side in (asking, offered)]
+        pairs.append(sum(size * sizes[1].get(cell, 0) for cell, size in sizes[0].items()))
+        return meet(asking, offered, *more)
+
+    monkeypatch.setattr(vector_search, "_meet", counting_meet)
+    found = search(embeddings(spark, zip(ids.tolist(), (vectors / 256).tolist())), block_components=64 * 100)
+    expected = []
+    for query in range(0, 4000, 50):
+        scores = vectors[ids == query] @ vectors[ids != query].T
+        best = sorted(zip(-scores.ravel(), np.tile(ids[ids != query], len(scores))))[:5]
+        expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(best, 1)]
+    assert bag(found) == bag(expected)
+    assert sum(pairs) < 0.2 * 81 * 4000
+
+
 def test_fewer_candidates_than_wanted(spark):
     assert search(embeddings(spark, [(0, [1.0]), (1, [-1.0])])) == [(0, 1, 1, -65536)]
     assert search(embeddings(spark, [])) == []
@@ -53,7 +75,7 @@ def test_scores_are_exact_up_to_64_bits_and_refused_beyond(spark):
 def test_bounds_spare_most_exact_scores(monkeypatch):
     chance, scored, score = np.random.default_rng(2), [], vector_search._exact_scores
     vectors = np.repeat(chance.integers(-99, 99, (3000, 8)), 8, axis=1) + chance.integers(-9, 9, (3000, 64))
-    block = vector_search._Block(pa.table({"id": np.arange(3000), "components": list(vectors)}), 64)
+    block = vector_search._Block(pa.table({"vec_id": np.arange(3000), "vector": list(vectors)}), 64)
     monkeypatch.setattr(vector_search, "_exact_scores", lambda *given: scored.append(len(given[2])) or score(*given))
     vector_search._scan(block, np.arange(50), block, 5)
     assert sum(scored) < 0.05 * 50 * 3000
