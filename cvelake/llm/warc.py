@@ -5,6 +5,7 @@ WARC-Concurrent-To and need not lie together or in one file. Spark's own readers
 move all bytes, so any store works and a retried task leaves no second copy.
 """
 
+import warnings
 from datetime import datetime
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cvelake.functions.sql import columns, literal, named
 from cvelake.llm.corpus import settle, whole_text, writing
-from cvelake.llm.warc_format import BLANK_LINE, RECORD_SCHEMA, gzip_members, parse_archives
+from cvelake.llm.warc_format import NEXT_RECORD, RECORD_SCHEMA, gzip_members, parse_archives
 from cvelake.sources import files
 
 # A shorter payload is stored again, since a revisit record would save nothing.
@@ -22,6 +23,8 @@ LEAST_REVISIT_BYTES = 100
 CAPTURES_PER_FILE = 50_000
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# The bytes of a gzip member that holds nothing.
+_EMPTY_GZIP = 20
 _NO_URL = "about:blank"
 _IS_CAPTURE = "record_type IN ('response', 'revisit', 'resource')"
 _RESPONSE = "record_type, refers_to, warc_headers, http_headers, payload, payload_bytes, payload_sha256, file, offset"
@@ -64,14 +67,21 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """A row per record of the `.warc.gz` and `.warc` files below `path`, with its payload's size and SHA-256.
 
     A compressed file streams through one task, and a plain one is held whole. `offset` counts
-    uncompressed bytes. Bytes that form no record are a row of the type `damaged`.
+    uncompressed bytes. Bytes that form no record are a row of the type `damaged`, and so is the place
+    where a compressed file breaks off; the records before it are kept. The rows are staged.
     """
-    options = {"recursiveFileLookup": "true", "lineSep": BLANK_LINE.decode()}
-    compressed = spark.read.options(**options).text(path, pathGlobFilter="*.warc.gz")
+    options = {"recursiveFileLookup": "true", "lineSep": NEXT_RECORD.decode()}
+    compressed = spark.read.options(**options, ignoreCorruptFiles="true").text(path, pathGlobFilter="*.warc.gz")
     plain = spark.read.load(path, "binaryFile", **options, pathGlobFilter="*.warc")
-    piece = F.concat(F.col("value").cast("binary"), F.lit(BLANK_LINE))
+    piece = F.concat(F.col("value").cast("binary"), F.lit(NEXT_RECORD))
     pieces = compressed.select("_metadata.file_path", piece).union(plain.select("path", "content"))
-    return pieces.toDF("file", "piece").mapInArrow(parse_archives, from_arrow_schema(RECORD_SCHEMA))
+    records = settle(pieces.toDF("file", "piece").mapInArrow(parse_archives, from_arrow_schema(RECORD_SCHEMA)))
+
+    listed = spark.read.load(path, "binaryFile", **options, pathGlobFilter="*.warc.gz")
+    listed = listed.where(f"length NOT IN (0, {_EMPTY_GZIP})")
+    damage = named(file="_metadata.file_path", offset="0L", record_type="'damaged'")
+    unread = listed.selectExpr(*damage).join(records.select("file").distinct(), "file", "left_anti")
+    return records.unionByName(settle(unread), allowMissingColumns=True)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -80,9 +90,13 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     Each response, revisit or resource record is a capture, however often its id occurs. A request or
     metadata record belongs to the captures that it names or that name it, and metadata also to those
     of the requests that it names. One that belongs to none is a row whose `response` has only
-    null fields. Payloads are shuffled only for a reader that selects them.
+    null fields. Payloads are shuffled only for a reader that selects them. `records` are read several
+    times, as staged by `read_records`. Damaged ones make no capture, and a warning gives their number.
     """
-    records = settle(records.select(*RECORD_SCHEMA.names))
+    records = records.select(*RECORD_SCHEMA.names)
+    damaged, example = records.where("record_type = 'damaged'").selectExpr("count(*)", "min(file)").first()
+    if damaged:
+        warnings.warn(f"{damaged} damaged stretches hold no capture, for one in {example}", stacklevel=2)
     records = records.withColumn("record_id", F.expr("nvl(record_id, concat(file, '#', offset))"))
     captures, companions = records.where(_IS_CAPTURE), records.where("record_type IN ('request', 'metadata')")
     part = "struct(record_id, warc_headers, http_headers, payload)"

@@ -13,6 +13,9 @@ import pyarrow.compute as pc
 from cvelake.llm.arrays import flat_bytes
 
 BLANK_LINE = b"\r\n\r\n"
+# Compressed files are read in pieces that each end in this. A complete file then has it once too often,
+# behind its last record, while one that broke off ends in the start of a record.
+NEXT_RECORD = b"\nWARC/1."
 RECORD_SCHEMA = pa.schema(
     {
         "file": pa.string(),
@@ -93,7 +96,7 @@ def _records(stretches: Iterator[memoryview]) -> Iterator[dict]:
             while not (following := _RECORD_START.search(pending, 1)) and read_more():
                 pass
             end = following.start() if following else len(pending)
-            if pending[:end].strip():
+            if pending[:end].removesuffix(NEXT_RECORD).strip():
                 yield {"record_type": "damaged", "offset": offset, "payload": bytes(pending[:end])}
         del pending[:end]
         offset += end

@@ -3,6 +3,8 @@ import hashlib
 import zlib
 from datetime import datetime
 
+import pytest
+
 from cvelake.llm import queries
 from cvelake.llm.warc import assemble_captures, read_records, restore_pages, write_pages
 from tests.llm.corpora import bag, prose, stored_rows, with_clashing_columns
@@ -70,7 +72,8 @@ def test_transactions_are_joined_across_files_in_either_direction(spark, tmp_pat
     (tmp_path / "b.warc").write_bytes(b"".join(others))
 
     records = read_records(spark, str(tmp_path))
-    captures = {row.capture_id: row for row in assemble_captures(records).collect()}
+    with pytest.warns(UserWarning, match="2 damaged"):
+        captures = {row.capture_id: row for row in assemble_captures(records).collect()}
     assert {
         name: (row.response.record_type, [part.record_id for part in row.requests + row.metadata])
         for name, row in captures.items()
@@ -84,5 +87,18 @@ def test_transactions_are_joined_across_files_in_either_direction(spark, tmp_pat
     assert records.where("record_type = 'damaged'").count() == 2
 
 
+def test_an_archive_that_breaks_off_keeps_its_earlier_records_and_is_counted(spark, tmp_path):
+    members = [gzip.compress(record("response", f"r{key}", block=prose(key, 900).encode())) for key in range(3)]
+    whole = b"".join(members)
+    # Deliberately corrupted archives, made up for the test.
+    archives = {"whole": whole, "cut late": whole[:-500], "cut early": whole[:90], "no gzip": b"plain text"}
+    for name, content in (archives | {"nothing": gzip.compress(b"")}).items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(content)
+    found = read_records(spark, str(tmp_path)).selectExpr("url_decode(substring_index(file, '/', -1))", "record_type")
+    expected = [("whole", "response")] * 3 + [("cut late", "response")] * 2
+    expected += [(name, "damaged") for name in archives if name != "whole"]
+    assert bag(found.collect()) == bag((f"{name}.warc.gz", kind) for name, kind in expected)
+
+
 def test_empty_table(spark, tmp_path):
     assert round_trip(spark, [], tmp_path / "out") == []
