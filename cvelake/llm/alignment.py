@@ -39,6 +39,7 @@ class Alignment:
 
     A text has no tokens if it is null or empty, or if the tokens of either side don't spell it. Every
     row counts, also a repeated one or one without an id. A task holds one text whole, with its tokens.
+    Columns besides `doc_id` and `text` are ignored, and an empty table gives no rows.
     """
 
     def __init__(self, spark: SparkSession, a_path: str, b_path: str):

@@ -74,7 +74,8 @@ def score_phrases(documents: DataFrame, mining: Mining = Mining()) -> DataFrame:
     Cut in two, its parts occur `l` and `r` times, and it scores a million times `a * a / (l * r)`,
     rounded down exactly. The cut with the lowest score counts, on a tie the earliest.
 
-    A null language is `und`. Every row counts, also a repeated one. A task holds one text whole.
+    A null language is `und` and a null text is empty. Every row counts, also a repeated one, and other
+    columns are ignored. A table without words gives no rows. A task holds one text whole.
     """
     merged = _merged_stripes(documents, mining)
     summed = merged.groupBy("lang", F.col("prefix").alias("phrase"))

@@ -6,6 +6,7 @@ and scripts, styles and comments hold no markup. Inline elements like `b` don't
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -116,7 +117,7 @@ class _Page:
             return
         if tag in _BLOCKS:
             self._end_innermost(("p",), _WITHOUT_PROSE if self._open[-1].is_unseen else ())
-            if self._open[-1].tag in HEADINGS:
+            if self._open[-1].tag in HEADINGS and tag != "div":
                 self._end_innermost(HEADINGS, ())
         if tag in _IMPLIED_ENDS:
             self._end_innermost(*_IMPLIED_ENDS[tag])
@@ -132,11 +133,15 @@ class _Page:
         self._open.append(_Open(tag, element, is_link or (tag == "a" and "href" in values), is_unseen))
 
     def end(self, tag: str) -> None:
+        """An inline end tag doesn't end a block that began inside its element, unless that is a link."""
+        is_inline = tag not in _BLOCKS and tag not in ("a", "br")
+        if is_inline and self._open[self._innermost((tag,))].element != self._open[-1].element:
+            return
         if tag in ("p", "br") and not self._open[-1].is_unseen:
             self.end_block()
         self._end_innermost(HEADINGS if tag in HEADINGS else (tag,), () if tag in _TABLE_PARTS else ("table",))
 
-    def _end_innermost(self, tags, fences) -> None:
+    def _end_innermost(self, tags: Iterable[str], fences: Iterable[str]) -> None:
         depth = self._innermost(tags)
         if depth and depth > self._innermost(fences):
             if self._open[depth - 1].element != self._open[-1].element:
@@ -144,7 +149,7 @@ class _Page:
             while len(self._open) > depth:
                 self._depths[self._open.pop().tag].pop()
 
-    def _innermost(self, tags) -> int:
+    def _innermost(self, tags: Iterable[str]) -> int:
         return max([depths[-1] for tag in tags if (depths := self._depths.get(tag))], default=0)
 
 

@@ -2,7 +2,7 @@
 
 `html_blocks` cuts a page into blocks, `tag_paths` scores them, and those that reach a threshold are content.
 The operators read `page_id`, `url` and `html` and ignore all other columns. Each row is handled on its
-own, also a repeated one or one with a null id or url. A task holds one page whole.
+own, also a repeated one or one with a null id or url. An empty table gives no rows. A task holds one page whole.
 """
 
 from collections.abc import Iterator

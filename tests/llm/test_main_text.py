@@ -78,6 +78,7 @@ def test_ratios_alone_find_an_article_without_any_marks():
         ('a<script>"</p><p>x"</script><style>p{}</style>b<button><p>no</p></button>c', ["abc"]),
         ("<p>1 < 2 <3 > 0<p hidden>no<p style='display: none'>no<p>yes", ["1 < 2 <3 > 0", "yes"]),
         ("</div></span>a<div>b</i></div>c<a href='never closed", ["a", "b", "c"]),
+        ("<b><p>half</b> bold</p><h1>open<p>next", ["half bold", "open", "next"]),
         ("a<!-- never closed <p>b", ["a"]),
         ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", ["�A"]),
     ],

@@ -1,7 +1,7 @@
 import corpus_pipeline
 from cvelake.llm.corpus import settle, settle_result
 from cvelake.sources import files
-from tests.llm.corpora import ODD_ROWS, crc32, documents, prose
+from tests.llm.corpora import ODD_ROWS, bag, crc32, documents, prose
 
 # A nonsense word that stands for abuse, made up for these tests.
 ABUSE = " grumblewick" * 4
@@ -39,6 +39,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, word
     assert {row.doc_id for row in pieces} == ids
     assert all(row.ids_crc32 == crc32(row.token_ids) for row in pieces)
     assert [row.token_ids for row in pieces if row.doc_id == 300] == [[*word_ids(kept[300].text), 0]]
+    assert bag(corpus_pipeline.run(spark, folder).collect()) == bag(pieces)
 
 
 def test_a_result_outlives_the_tables_that_it_was_made_from(spark):
