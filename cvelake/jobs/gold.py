@@ -37,6 +37,8 @@ from cvelake.schemas import (
 from cvelake.sources.warehouse import Warehouse, Written
 
 MODES = ("replace", "insert_only", "revise")
+# Revisions append a dimension's new members. After this many loads they are merged into its buckets.
+MOST_DIMENSION_LOADS = 16
 
 _IS_NEW = "stored_id IS NULL"
 _PER_CVE = (*FAMILY_FACTS.values(), OTHER_FACTS, BRIDGE)
@@ -247,9 +249,12 @@ class _StarLoad:
 
     def _write(self, spec: TableSpec, rows: DataFrame) -> Written:
         stamped = rows.selectExpr("*", f"{literal(self.run_time)} AS created_at")
+        table = self.warehouse[spec]
         if self.revising and "cve_id" in spec.types:
-            return self.warehouse[spec].revise(stamped, self.silver)
-        return self.warehouse[spec].write(stamped, "replace" if self.stored is None else "append")
+            return table.revise(stamped, self.silver)
+        if self.revising and len(table.folder.current()) >= MOST_DIMENSION_LOADS:
+            return table.revise(stamped)
+        return table.write(stamped, "replace" if self.stored is None else "append")
 
 
 def _revision_summary(gold: Gold, changed: DataFrame) -> DataFrame:

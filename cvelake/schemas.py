@@ -120,18 +120,22 @@ _CVE_TOTALS = dict(total_cves=LONG, first_cve_date=TIME, last_cve_date=TIME)
 DIM_CVE = TableSpec(
     "gold", "dim_cve", CVE_TYPES | dict(created_at=TIME), optional=dict(cve_year="int"), sort_by="cve_year"
 )
-DIM_SOURCE = TableSpec("gold", "dim_cvss_source", dict(source_id=LONG, source_name=TEXT, created_at=TIME))
+DIM_SOURCE = TableSpec(
+    "gold", "dim_cvss_source", dict(source_id=LONG, source_name=TEXT, created_at=TIME), key=("source_id",)
+)
 DIM_VENDOR = TableSpec(
     "gold",
     "dim_vendor",
     dict(vendor_id=LONG, vendor_name=TEXT, created_at=TIME),
     optional=dict(total_products=LONG) | _CVE_TOTALS,
+    key=("vendor_id",),
 )
 DIM_PRODUCTS = TableSpec(
     "gold",
     "dim_products",
     dict(product_id=LONG, vendor_id=LONG, product_name=TEXT, created_at=TIME),
     optional=_CVE_TOTALS,
+    key=("product_id",),
 )
 BRIDGE = TableSpec(
     "gold", "bridge_cve_products", dict(bridge_id=LONG, cve_id=TEXT, product_id=LONG, created_at=TIME)

@@ -77,6 +77,14 @@ def test_a_revision_never_hides_a_load_that_came_meanwhile(spark, warehouse):
     assert values_of(warehouse.read(SILVER), "title") == ["quick"]
 
 
+def test_the_small_loads_of_a_dimension_do_not_pile_up(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("cvelake.jobs.gold.MOST_DIMENSION_LOADS", 1)
+    for vendor in ("Acme", "Zeta"):
+        replace_cves(warehouse, stage_table(frame(spark, SILVER, [cleaned("a", (vendor, "Hub"))])))
+    assert len(warehouse[schemas.DIM_VENDOR].folder.current()) == 1
+    assert values_of(Gold(warehouse.stored).catalog, "product_id", "vendor_name") == [(1, "Acme"), (2, "Zeta")]
+
+
 def test_streamed_revisions_reach_gold_once_through_stops_between_tables(spark, warehouse, tmp_path, stop_before):
     given = [cleaned("a", ("Acme", "Hub"), predicted_category="Guess"), cleaned("b", ("Acme", "Hub"))]
     warehouse[SILVER].replace(frame(spark, SILVER, given))
