@@ -33,7 +33,7 @@ from cvelake.llm.arrays import (
 )
 
 BATCH_BYTES = 2 << 20
-# A Python worker remembers words until they have this many ids, which takes some 80 MB, and then starts afresh.
+# A Python worker remembers words until they have this many ids, which takes some 80 MB.
 MEMO_IDS = 10_000_000
 
 Encode = Callable[[pa.Array], pa.ListArray]
@@ -115,11 +115,7 @@ class Memo:
     """`encode` for distinct words, remembering their ids under their 128-bit hashes, which it keeps sorted."""
 
     def __init__(self, encode: Encode, most_ids: int = MEMO_IDS):
-        self._encode, self._ids = encode, np.empty(most_ids, np.int32)
-        self._forget()
-
-    def _forget(self) -> None:
-        self._used = 0
+        self._encode, self._ids, self._used = encode, np.empty(most_ids, np.int32), 0
         # Both halves of the hash and where the ids lie. The one entry that matches nothing ends every search.
         self._entries = [np.array([-1]).astype(kind) for kind in (np.uint64, np.uint64, np.int32, np.int32)]
 
@@ -141,9 +137,16 @@ class Memo:
             self._ids[self._used : self._used + len(ids)] = ids
             self._used += len(ids)
         else:
-            self._forget()
+            self._make_room()
         return pa.concat_arrays([remembered, fresh]).take(np.argsort(np.append(order[~is_new], order[is_new])))
 
+    def _make_room(self) -> None:
+        """Forget the later half. Frequent words turn up early, so they stay."""
+        _, _, starts, lengths = self._entries
+        stays = starts + lengths <= len(self._ids) // 2
+        self._used = int((starts + lengths)[stays].max(initial=0))
+        self._entries = [column[stays] for column in self._entries]
+
 
 def once_per_worker[T](spark: SparkSession, path: str, build: Callable[[bytes], T]) -> Callable[[], T]:
     """A function for tasks that gives `build(the file's bytes)`, which a reused Python worker keeps.

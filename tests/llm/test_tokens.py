@@ -62,7 +62,7 @@ def test_a_full_memo_makes_room_for_new_words():
         return as_id_lists([len(word)] for word in words.to_pylist())
 
     memo = Memo(encode, most_ids=2)
-    for word in ["a", "bb", "a", "ccc", "ccc", "ccc"]:
+    for word in ["a", "bb", "a", "ccc", "ccc", "ccc", "a"]:
         assert memo(pa.array([word])).to_pylist() == [[len(word)]]
     assert encoded == ["a", "bb", "ccc", "ccc"]
 
