@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cvelake import schemas
 from cvelake.defaults import ANY_YEAR, PRIMARY_SOURCE, SITE_URL, SLICE_YEARS, utc_now
 from cvelake.errors import ConflictError, NoDataError, SchemaError
-from cvelake.jobs import backfill, bronze, gold, id_lists, lookup, predictions, search, silver
+from cvelake.jobs import backfill, bronze, gold, id_lists, json_search, lookup, predictions, search, silver
 from cvelake.jobs.adhoc import run_statement
 from cvelake.jobs.imports import import_records
 from cvelake.jobs.inventory import take_inventory
@@ -26,6 +26,7 @@ from cvelake.operators.staging import releasing_staged
 from cvelake.plans import audit, native_json, profile
 from cvelake.plans.bronze import with_record_fields
 from cvelake.plans.gold import Gold
+from cvelake.plans.json_search import Search
 from cvelake.queries import all_queries
 from cvelake.reports.scope import Scope
 from cvelake.session import build_session
@@ -317,6 +318,22 @@ def _json_value(options: Options) -> DataFrame:
     return native_json.values_at(options.warehouse.read(schemas.NATIVE_SILVER), options.column, options.pointer)
 
 
+@_command("json-index")
+def _json_index(options: Options) -> None:
+    """Bring the native copy of silver and the index of its JSON values up to date."""
+    json_search.refresh_json_index(options.warehouse)
+
+
+@_command(
+    "json-search",
+    _argument("column", "the JSON column", choices=schemas.LIST_FIELDS),
+    _argument("patterns", 'each some JSON, like [{"severity": "HIGH"}]', nargs="+"),
+)
+def _json_search(options: Options) -> DataFrame:
+    """Find the CVEs whose JSON contains a pattern, in the index that `json-index` stored."""
+    return json_search.find_containing(options.warehouse, [Search(options.column, text) for text in options.patterns])
+
+
 @_command("by-year")
 def _by_year(options: Options) -> DataFrame:
     """Store copies of silver, the CVEs and the ratings that are partitioned by year."""
@@ -360,10 +377,10 @@ def _predict(options: Options) -> None:
     predictions.fill_predictions(options.warehouse)
 
 
-@_command("index")
+@_command("index", _argument("--rebuild", "index all of bronze anew", action="store_true"))
 def _index(options: Options) -> None:
-    """Rebuild the full-text index of bronze descriptions."""
-    search.build_index(options.warehouse, options.warehouse.read(schemas.BRONZE))
+    """Add bronze's new descriptions to the full-text index."""
+    search.refresh_index(options.warehouse, options.rebuild)
 
 
 @_command("search", _argument("searches", "each a few words", nargs="+"))

@@ -1,4 +1,4 @@
-"""The stored full-text index of descriptions: built once, then searched any number of times."""
+"""The stored full-text index of descriptions: built once, extended as bronze grows, and searched many times."""
 
 from collections.abc import Collection, Sequence
 from functools import partial
@@ -6,10 +6,11 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cvelake.jobs.derived import catch_up
 from cvelake.jobs.runs import Outcome, report
 from cvelake.operators.parallel import side_by_side
 from cvelake.plans.search import ENGLISH_STOP_WORDS, index_matches, inverted_index, phrase_matches
-from cvelake.schemas import DESCRIPTION_INDEX, INDEXED_TITLES, UNINDEXED_WORDS
+from cvelake.schemas import BRONZE, DESCRIPTION_INDEX, INDEXED_TITLES, UNINDEXED_WORDS
 from cvelake.sources.warehouse import Warehouse
 
 # A stop list travels with every task, so a table that is far too long to be one is refused.
@@ -26,10 +27,9 @@ def stop_list(words: DataFrame) -> frozenset[str]:
 
 def build_index(warehouse: Warehouse, bronze: DataFrame, stop_words: Collection[str] = ENGLISH_STOP_WORDS) -> Outcome:
     """Replace the index; returns its postings. The titles and the stop list are stored with it, for its searches."""
-    unindexed = warehouse.spark.createDataFrame(pa.table({"word": pa.array(sorted(stop_words), pa.string())}))
     tables = {
         INDEXED_TITLES: bronze,
-        UNINDEXED_WORDS: unindexed.coalesce(1),
+        UNINDEXED_WORDS: _as_table(warehouse, stop_words),
         DESCRIPTION_INDEX: inverted_index(bronze, stop_words),
     }
     writes = (partial(warehouse[spec].write, rows, "replace") for spec, rows in tables.items())
@@ -37,6 +37,23 @@ def build_index(warehouse: Warehouse, bronze: DataFrame, stop_words: Collection[
     return report("build index", postings.rows, cves=titles.count, postings=postings.count)
 
 
+def refresh_index(warehouse: Warehouse, rebuild: bool = False) -> Outcome:
+    """Add the CVEs that bronze got since the last refresh, without reading any other; returns all postings.
+
+    The stored stop list stays in force, and the English one is stored if there is none. All of bronze is indexed
+    the first time, after `build_index`, and with `rebuild`, which merges the files of many small refreshes.
+    """
+    warehouse.check(BRONZE)
+    bronze, unindexed = warehouse[BRONZE], warehouse[UNINDEXED_WORDS]
+    if not unindexed.folder.current():
+        unindexed.replace(_as_table(warehouse, ENGLISH_STOP_WORDS))
+    # Titles go first, so that whatever a search finds meanwhile has one.
+    cves = catch_up(warehouse[INDEXED_TITLES], bronze, INDEXED_TITLES.conform, rebuild)
+    invert = partial(inverted_index, stop_words=stop_list(unindexed.read()))
+    postings = catch_up(warehouse[DESCRIPTION_INDEX], bronze, invert, rebuild)
+    return report("refresh index", warehouse.read(DESCRIPTION_INDEX), cves=cves, postings=postings)
+
+
 def find_words(warehouse: Warehouse, searches: Sequence[str]) -> DataFrame:
     """`index_matches` in the stored index."""
     index, stop_words = _stored_index(warehouse)
@@ -50,6 +67,10 @@ def find_phrases(warehouse: Warehouse, phrases: Sequence[str]) -> DataFrame:
     return titled.select("search_text", "cve_id", "title", "match_count", "first_position")
 
 
+def _as_table(warehouse: Warehouse, words: Collection[str]) -> DataFrame:
+    return warehouse.spark.createDataFrame(pa.table({"word": pa.array(sorted(words), pa.string())})).coalesce(1)
+
+
 def _stored_index(warehouse: Warehouse) -> tuple[DataFrame, frozenset[str]]:
     warehouse.check(DESCRIPTION_INDEX, UNINDEXED_WORDS)
     return warehouse.read(DESCRIPTION_INDEX), stop_list(warehouse.read(UNINDEXED_WORDS))

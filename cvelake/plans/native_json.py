@@ -54,11 +54,12 @@ def values_at(native: DataFrame, column: str, pointer: str) -> DataFrame:
     return evaluate_once(values, value="value").where("value IS NOT NULL")
 
 
-def leaves(native: DataFrame) -> DataFrame:
+def leaves(native: DataFrame, position_mark: str = "") -> DataFrame:
     """A row for each scalar, JSON null and empty container in both columns, at any depth, without a shuffle.
 
     It has `cve_id`, `json_column`, `path`, `value_type`, and `text_value` or `number_value` where one
     applies. Invalid text gives one row of the type `invalid`, and a null column none.
+    In a path, `position_mark` is put before each position in an array, to tell it from a key of digits.
     """
     both = ", ".join(f"'{name}', {name}, invalid_{name}" for name in LIST_FIELDS)
     stacked = f"stack({len(LIST_FIELDS)}, {both}) AS (json_column, node, invalid)"
@@ -73,7 +74,7 @@ def leaves(native: DataFrame) -> DataFrame:
     )
     while True:
         for _ in range(_LEVELS_PER_PASS):
-            nodes = _children(nodes)
+            nodes = _children(nodes, position_mark)
         typed = nodes.where("is_leaf").selectExpr(*place, "node", f"{kind} AS value_type")
         found.insert(0, typed.selectExpr(*place, "value_type", *values))
         nodes = stage(nodes.where("NOT is_leaf"))
@@ -81,9 +82,9 @@ def leaves(native: DataFrame) -> DataFrame:
             return reduce(DataFrame.union, found)
 
 
-def _children(nodes: DataFrame) -> DataFrame:
+def _children(nodes: DataFrame, position_mark: str) -> DataFrame:
     """The members of each container. A node without any stays, and `is_leaf`."""
     members = nodes.lateralJoin(nodes.sparkSession.tvf.variant_explode_outer(F.col("node").outer()))
-    step = "nvl(replace(replace(key, '~', '~0'), '/', '~1'), string(pos))"
+    step = f"nvl(replace(replace(key, '~', '~0'), '/', '~1'), {literal(position_mark)} || string(pos))"
     below = named(path=f"nvl(path || '/' || {step}, path)", node="nvl2(pos, value, node)", is_leaf="pos IS NULL")
     return members.selectExpr("cve_id", "json_column", *below)

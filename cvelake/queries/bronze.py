@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cvelake.jobs.backfill import backfill_bronze
 from cvelake.jobs.bronze import load_records, restore_files
-from cvelake.jobs.search import build_index, find_phrases, stop_list
+from cvelake.jobs.search import build_index, find_phrases, refresh_index, stop_list
 from cvelake.operators.projection import with_timestamps
 from cvelake.operators.staging import scratch_folder
 from cvelake.plans import bronze, profile, search
@@ -153,5 +153,13 @@ def description_phrase_search(spark: SparkSession, data_dir: str, phrases: Seque
     return find_phrases(warehouse, phrases)
 
 
+def extend_description_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index bronze, load the scraped records, and index just the CVEs that they add; returns the whole index."""
+    warehouse = working_copy(spark, data_dir, BRONZE)
+    refresh_index(warehouse)
+    load_records(warehouse, read(spark, data_dir, SCRAPED_RECORDS))
+    return refresh_index(warehouse).rows
+
+
 def _with_counts_for_lists(rows: DataFrame) -> DataFrame:
     return bronze.with_entry_counts(rows.selectExpr(*RECORD_FIELDS)).drop("affected_products", "cvss_scores")

@@ -1,19 +1,29 @@
 """Cleaning into silver, and silver's quality."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cvelake.jobs.backfill import backfill_silver
 from cvelake.jobs.imports import import_records
-from cvelake.jobs.silver import load_silver, write_native_silver, write_typed_silver
+from cvelake.jobs.json_search import find_containing, refresh_json_index
+from cvelake.jobs.silver import load_silver, upsert_silver, write_native_silver, write_typed_silver
 from cvelake.plans import native_json, silver
 from cvelake.plans.bronze import with_entry_counts
+from cvelake.plans.json_search import Search
 from cvelake.queries.inputs import read, working_copy
 from cvelake.reports import quality
 from cvelake.schemas import BRONZE, CLEANED_TYPES, ID_LIST, IMPORTED_RECORDS, SCRAPED_RECORDS, SILVER, SITE_PAGES
 
 UPSERT_TIME = datetime(2025, 10, 19)
+# Critical under 3.1; rated under both current versions; rated very differently; a product without its vendor.
+JSON_SEARCHES = (
+    Search("cvss_scores", '[{"version": "CVSS 3.1", "severity": "CRITICAL"}]'),
+    Search("cvss_scores", '[{"version": "CVSS 3.1"}, {"version": "CVSS 4.0"}]'),
+    Search("cvss_scores", '[{"severity": "CRITICAL"}, {"severity": "MEDIUM"}]'),
+    Search("affected_products", '[{"vendor": ""}]'),
+)
 
 
 def bronze_to_silver_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +68,23 @@ def silver_native_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return native_json.leaves(write_native_silver(working_copy(spark, data_dir, SILVER)).rows)
 
 
+def silver_json_containment(
+    spark: SparkSession, data_dir: str, searches: Sequence[Search] = JSON_SEARCHES
+) -> DataFrame:
+    """Index silver's JSON values, then find the CVEs that contain each pattern from that index alone."""
+    warehouse = working_copy(spark, data_dir, SILVER)
+    refresh_json_index(warehouse)
+    return find_containing(warehouse, searches)
+
+
+def revise_json_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index silver's JSON values, merge bronze into silver, and index just the changed CVEs; returns the index."""
+    warehouse = working_copy(spark, data_dir, SILVER)
+    refresh_json_index(warehouse)
+    upsert_silver(warehouse, read(spark, data_dir, BRONZE), UPSERT_TIME)
+    return refresh_json_index(warehouse).rows
+
+
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the scraped records that each cleaning rule removes, and those that survive."""
     return silver.cleaning_summary(read(spark, data_dir, SCRAPED_RECORDS))

@@ -193,6 +193,12 @@ DESCRIPTION_INDEX = TableSpec(
 )
 INDEXED_TITLES = TableSpec("search", "indexed_titles", _texts("cve_id", "title"))
 UNINDEXED_WORDS = TableSpec("search", "unindexed_words", STOP_WORDS.required)
+JSON_INDEX = TableSpec(
+    "search",
+    "json_index",
+    _texts("cve_id", "json_column", "shape", "path", "value_type", "text_value") | dict(number_value="double"),
+    sort_by="text_value",
+)
 JOB_RUNS = TableSpec(
     "operations",
     "job_runs",
@@ -278,5 +284,5 @@ ALL_TABLES = (
     PUBLICATION_TRENDS, SEEN_PRODUCTS, VENDOR_TOTALS, SEEN_IDS, INGEST_COUNTERS, CRITICAL_ALERTS, BATCH_RANGES,
     POLL_LOG, FAILED_URLS, POLLED_URLS, OTHER_FACTS, *BY_YEAR.values(), NATIVE_SILVER, QUARANTINE, STAGED_OUTCOMES,
     INDEXED_TITLES, UNINDEXED_WORDS, REVISION_LOG, PASSED_RECORDS, SIGHTINGS, SIGHTING_LOG, CLOSED_WEEKS,
-    WEEKLY_ARRIVALS, INTAKE_LOG,
+    WEEKLY_ARRIVALS, INTAKE_LOG, JSON_INDEX,
 )
