@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from cvelake.llm.arrays import as_lists, as_strings, flat_bytes, offsets_of, slices_by_bytes
 from cvelake.llm.corpus import texts_of
-from cvelake.llm.encoding import BATCH_BYTES, BatchEncoder, once_per_worker, survives_cuts
+from cvelake.llm.encoding import BATCH_BYTES, BatchEncoder, byte_alphabet, once_per_worker, survives_cuts
 
 _GONE = -1
 
@@ -171,13 +171,6 @@ class PairIndex:
             self._positions.setdefault(rank, []).append(at[first:end])
 
 
-def byte_alphabet() -> dict[int, int]:
-    """The byte that each code point of a byte-level vocabulary stands for."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = sorted(set(range(256)) - set(visible))
-    return {byte: byte for byte in visible} | dict(enumerate(hidden, 256))
-
-
 def _require_plain_byte_bpe(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

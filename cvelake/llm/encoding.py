@@ -58,6 +58,10 @@ _SPLIT_DROPPING_SPACE = {
 # Holds a boundary, so no word contains it.
 _WORD_SEPARATOR = "! "
 _WORDS_PER_CALL = 64
+# Latin, Greek and Cyrillic letters behind at most one space, which a byte-level pre-tokenizer never splits.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+# No UTF-8 has this byte, which stands for itself in a byte-level vocabulary.
+_UNUSED_BYTE = 0xFF
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -229,6 +233,13 @@ def can_cut(definition: dict) -> bool:
     )
 
 
+def byte_alphabet() -> dict[int, int]:
+    """The byte that each code point of a byte-level vocabulary stands for."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = sorted(set(range(256)) - set(visible))
+    return {byte: byte for byte in visible} | dict(enumerate(hidden, 256))
+
+
 def open_tokenizer(file: bytes) -> Tokenizer:
     """A tokenizer that neither truncates nor pads."""
     # Spark gives each task one core.
@@ -241,28 +252,67 @@ def open_tokenizer(file: bytes) -> Tokenizer:
 
 def encoding_with(tokenizer: Tokenizer, by_words: bool) -> Encode:
     """Encodes whole texts or, if `by_words`, the pieces between safe cuts, many to a call."""
-
-    def encode(texts: list[str]) -> pa.ListArray:
-        calls = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 64))
-        return as_id_lists(encoding.ids for encoding in chain.from_iterable(calls))
-
     if not by_words:
-        return lambda texts: encode(texts.to_pylist())
+        return lambda texts: _library_ids(tokenizer, texts.to_pylist())
     tokenizer.add_tokens([AddedToken(_WORD_SEPARATOR, normalized=False)])
     separator = tokenizer.token_to_id(_WORD_SEPARATOR)
 
     def encode_words(words: pa.Array) -> pa.ListArray:
         lines = [_WORD_SEPARATOR.join([*some, ""]) for some in batched(words.to_pylist(), _WORDS_PER_CALL)]
-        ids = encode(lines).flatten().to_numpy()
-        ends = np.flatnonzero(ids == separator)
-        return as_lists(ids[ids != separator], np.append(0, ends - np.arange(len(ends))))
+        return _split_at(separator, _library_ids(tokenizer, lines))
+
+    return encode_words
+
+
+def _library_ids(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
+    calls = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 64))
+    return as_id_lists(encoding.ids for encoding in chain.from_iterable(calls))
+
+
+def _split_at(separator: int, lines: pa.ListArray) -> pa.ListArray:
+    """The runs of ids that each end with `separator`, without it."""
+    ids = lines.flatten().to_numpy()
+    ends = np.flatnonzero(ids == separator)
+    return as_lists(ids[ids != separator], np.append(0, ends - np.arange(len(ends))))
+
+
+def _only_merges_plain_words(definition: dict) -> bool:
+    """Whether a tokenizer that `can_cut` does nothing else to a plain word, and merges nothing with the unused byte."""
+    model, extras = definition["model"], ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    return (
+        (model["type"], definition["pre_tokenizer"]["type"], definition["normalizer"]) == ("BPE", "ByteLevel", None)
+        and not any(map(model.get, extras))
+        and not any(special["content"].isalpha() for special in definition["added_tokens"])
+        and [token for token in model["vocab"] if chr(_UNUSED_BYTE) in token] == [chr(_UNUSED_BYTE)]
+    )
+
+
+def _with_plain_words_unsplit(tokenizer: Tokenizer, encode_others: Encode) -> Encode:
+    """Hands plain words straight to the library's model, since the steps before it cost more than its merges."""
+    bare, separator = Tokenizer(tokenizer.model), tokenizer.token_to_id(chr(_UNUSED_BYTE))
+    alphabet = byte_alphabet()
+    symbols = np.array(sorted(alphabet, key=alphabet.get), "<u2")
+
+    def encode_words(words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        data, offsets = flat_bytes(words.filter(is_plain))
+        spelt = symbols[np.insert(data, offsets[1:], _UNUSED_BYTE)].tobytes().decode("utf-16-le")
+        starts = (offsets + np.arange(len(offsets)))[:-1:_WORDS_PER_CALL]
+        lines = [spelt[start:end] for start, end in pairwise([*starts, len(spelt)])]
+        parts = _split_at(separator, _library_ids(bare, lines)), encode_others(words.filter(~is_plain))
+        places = np.where(is_plain, np.cumsum(is_plain), len(parts[0]) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays(parts).take(places)
 
     return encode_words
 
 
 def _tokenizers_encoder(file: bytes, batch_bytes: int) -> BatchEncoder:
-    by_words = can_cut(json.loads(file))
-    return BatchEncoder(encoding_with(open_tokenizer(file), by_words), by_words, batch_bytes)
+    definition, tokenizer = json.loads(file), open_tokenizer(file)
+    by_words = can_cut(definition)
+    encode = encoding_with(tokenizer, by_words)
+    if by_words and _only_merges_plain_words(definition):
+        encode = _with_plain_words_unsplit(tokenizer, encode)
+    return BatchEncoder(encode, by_words, batch_bytes)
 
 
 def _sentencepiece_encoder(file: bytes, batch_bytes: int) -> BatchEncoder:

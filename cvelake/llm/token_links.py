@@ -10,8 +10,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from cvelake.llm.arrays import as_lists, as_strings, flat_bytes, flat_values, offsets_of, row_sums
-from cvelake.llm.bpe import byte_alphabet
-from cvelake.llm.encoding import Memo, can_cut, encoding_with, open_tokenizer, safe_cuts
+from cvelake.llm.encoding import Memo, byte_alphabet, can_cut, encoding_with, open_tokenizer, safe_cuts
 
 _SPACE_MARK = "▁"
 _A_ENDS, _B_ENDS, _BOTH_END = 1, 2, 3

@@ -54,6 +54,20 @@ def test_long_texts_of_any_script_make_short_batches(byte_ids, text):
     assert len(batches) >= len(text.encode()) // 130
 
 
+def test_words_with_any_letter_keep_their_ids_on_the_way_past_the_pre_tokenizer(spark, byte_ids):
+    texts = [f"a{letter}b {letter}{letter} x{letter}" for letter in map(chr, range(0x530))]
+    encoder = library_encoder(spark, tokenizer_file(BYTE_TOKENIZER))()
+    assert encoder.ids(pa.array(texts)).to_pylist() == list(map(byte_ids, texts))
+
+
+def test_an_added_token_is_found_inside_a_plain_word(spark, tmp_path):
+    tokenizer, path = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)), str(tmp_path / "added.json")
+    tokenizer.add_tokens(["zzq"])
+    tokenizer.save(path)
+    ids = library_encoder(spark, path)().ids(pa.array(["a fizzquiz"])).to_pylist()
+    assert ids == [tokenizer.encode("a fizzquiz").ids] and tokenizer.token_to_id("zzq") in ids[0]
+
+
 def test_a_full_memo_makes_room_for_new_words():
     encoded = []
 
