@@ -13,13 +13,16 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from cvelake.llm.arrays import flat_values, slices_by_bytes
 from cvelake.llm.corpus import texts_of, writing
 from cvelake.llm.encoding import BATCH_BYTES, BatchEncoder, library_encoder
 from cvelake.operators.sizing import shuffle_partitions
+from cvelake.session import with_settings
 
-_TOKENS = "doc_id long, shard int, first_in_shard long, end_in_shard long, token_ids array<int>"
+_PLACES = "doc_id long, shard int, first_in_shard long, end_in_shard long"
+_TOKENS = f"{_PLACES}, token_ids array<int>"
 _SHARDS = "shard int, shard_start long, shard_tokens long, shard_documents long"
 _ENCODINGS = {
     "dictionary": {"parquet.enable.dictionary": "true", "parquet.dictionary.page.size": str(4 << 20)},
@@ -29,18 +32,26 @@ _ENCODINGS = {
 
 @dataclass(frozen=True)
 class Layout:
-    """How the ids lie in the files. `encoding` is `dictionary` or `delta`; `shards` defaults to the session's."""
+    """How the ids lie in the files. `encoding` is `dictionary` or `delta`; `shards` defaults to the session's.
+
+    With `flat_lists` the ids are one repeated field, Parquet's two-level form of a list. That is cheaper
+    to write than the three-level form, which wraps every id in a group.
+    """
 
     encoding: str = "dictionary"
     row_group_bytes: int = 16 << 20
     page_bytes: int = 256 << 10
     shards: int | None = None
+    flat_lists: bool = True
 
     def options(self) -> dict[str, str]:
         if self.encoding not in _ENCODINGS:
             raise ValueError(f"the encoding must be one of {sorted(_ENCODINGS)}, not {self.encoding!r}")
         return _ENCODINGS[self.encoding] | {
             "compression": "zstd",
+            # Bit-packed ids leave higher levels little to find, and no read uses the histograms of sizes.
+            "parquet.compression.codec.zstd.level": "1",
+            "parquet.size.statistics.enabled": "false",
             "parquet.block.size": str(self.row_group_bytes),
             "parquet.page.size": str(self.page_bytes),
             # A row holds a whole document, so sizes must be checked far more often than by default.
@@ -70,8 +81,10 @@ class TokenStore:
         ranged = keyed.repartitionByRange(layout.shards or shuffle_partitions(documents), "doc_id", "text_hash")
         ordered = ranged.sortWithinPartitions("doc_id", "text_hash").withColumn("shard", F.spark_partition_id())
         encode = partial(_encode_shard, encoder=library_encoder(self.spark, tokenizer_path), end_id=end_id)
-        with writing(self.spark):
-            ordered.mapInArrow(encode, _TOKENS).write.options(**layout.options()).parquet(f"{self.path}/tokens")
+        schema = StructType.fromDDL(_PLACES).add("token_ids", ArrayType(IntegerType(), containsNull=False))
+        list_form = {"spark.sql.parquet.writeLegacyFormat": str(layout.flat_lists).lower()}
+        with writing(self.spark), with_settings(self.spark, list_form):
+            ordered.mapInArrow(encode, schema).write.options(**layout.options()).parquet(f"{self.path}/tokens")
         self._write_shards()
         return self
 

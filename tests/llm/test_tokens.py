@@ -2,6 +2,7 @@ import hashlib
 import json
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -174,6 +175,16 @@ def test_store_lays_out_odd_rows_and_reads_any_range(spark, tmp_path, byte_ids,
     assert in_file in ids.encodings and ids.has_offset_index and files[0].row_group(0).column(0).has_column_index
 
 
+@pytest.mark.parametrize("flat_lists", [True, False])
+def test_other_readers_open_both_forms_of_lists(spark, tmp_path, byte_ids, flat_lists):
+    texts, layout = [prose(1, 50), ""], Layout(shards=1, flat_lists=flat_lists)
+    store = TokenStore(spark, str(tmp_path))
+    store.write(documents(spark, list(enumerate(texts))), tokenizer_file(BYTE_TOKENIZER), 0, layout)
+    by_duckdb = duckdb.sql(f"FROM '{tmp_path}/tokens/*.parquet'").to_arrow_table()
+    for table in (pq.read_table(tmp_path / "tokens"), by_duckdb):
+        assert table["token_ids"].to_pylist() == [[*byte_ids(text), 0] for text in texts]
+
+
 def test_store_is_never_overwritten(spark, tmp_path):
     (tmp_path / "tokens").mkdir()
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
