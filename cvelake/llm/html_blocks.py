@@ -1,7 +1,8 @@
 """Cutting a page into blocks of text, each with the element that it stands in.
 
 One pass reads tags as a browser would, as far as nesting goes: end tags may be missing or stray,
-and scripts, styles and comments hold no markup. Inline elements like `b` don't divide a block.
+and scripts, styles and comments hold no markup. Inline elements like `b` don't divide a block. Neither do
+custom ones like `site-footer`, but they are a step in the path of the blocks that begin inside them.
 """
 
 import re
@@ -48,7 +49,7 @@ _WHITE_SPACE = re.compile(r" [^\S\x1c-\x1f]+|[^\S\x1c-\x1f ][^\S\x1c-\x1f]*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. Its `names` are what its class, id, role and itemprop say."""
+    """A block-level or custom element. Its `names` are what its class, id, role, itemprop and custom tag say."""
 
     tag: str
     classes: str
@@ -65,8 +66,11 @@ class Block(NamedTuple):
 
 
 class _Open(NamedTuple):
+    """Text inside it belongs to `element`, and a new element gets `container` as its parent."""
+
     tag: str
     element: int
+    container: int
     is_link: bool
     is_unseen: bool
 
@@ -91,7 +95,7 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
 class _Page:
     def __init__(self) -> None:
         self.elements, self.blocks = [Element("body", "", "", 0)], []
-        self._open = [_Open("body", 0, False, False)]
+        self._open = [_Open("body", 0, 0, False, False)]
         self._depths: dict[str, list[int]] = {}
         self._pieces, self._chars = [], Counter()
 
@@ -122,25 +126,33 @@ class _Page:
         if tag in _IMPLIED_ENDS:
             self._end_innermost(*_IMPLIED_ENDS[tag])
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        _, element, is_link, is_unseen = self._open[-1]
+        _, element, container, is_link, is_unseen = self._open[-1]
         is_unseen = is_unseen or tag in _WITHOUT_PROSE or _is_hidden(values)
         if tag in _BLOCKS and not is_unseen:
             self.end_block()
-            names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
-            self.elements.append(Element(tag, values.get("class", ""), names, element))
-            element = len(self.elements) - 1
+            element = container = self._add_element(tag, values, container)
+        elif "-" in tag and not is_unseen:
+            container = self._add_element(tag, values, container, tag)
+        elif tag == "a" and "href" in values:
+            # A heading that links to its own place on the page leads nowhere else.
+            is_link |= not (values["href"].startswith("#") and self.elements[element].tag in HEADINGS)
         self._depths.setdefault(tag, []).append(len(self._open))
-        self._open.append(_Open(tag, element, is_link or (tag == "a" and "href" in values), is_unseen))
+        self._open.append(_Open(tag, element, container, is_link, is_unseen))
 
     def end(self, tag: str) -> None:
-        """An inline end tag doesn't end a block that began inside its element, unless that is a link."""
-        is_inline = tag not in _BLOCKS and tag not in ("a", "br")
+        """An inline end tag doesn't end a block that began inside its element, unless that is a link or custom."""
+        is_inline = tag not in _BLOCKS and tag not in ("a", "br") and "-" not in tag
         if is_inline and self._open[self._innermost((tag,))].element != self._open[-1].element:
             return
         if tag in ("p", "br") and not self._open[-1].is_unseen:
             self.end_block()
         self._end_innermost(HEADINGS if tag in HEADINGS else (tag,), () if tag in _TABLE_PARTS else ("table",))
 
+    def _add_element(self, tag: str, values: dict[str, str], parent: int, *more_names: str) -> int:
+        names = [values[name] for name in ("class", "id", "role", "itemprop") if name in values]
+        self.elements.append(Element(tag, values.get("class", ""), " ".join([*names, *more_names]), parent))
+        return len(self.elements) - 1
+
     def _end_innermost(self, tags: Iterable[str], fences: Iterable[str]) -> None:
         depth = self._innermost(tags)
         if depth and depth > self._innermost(fences):

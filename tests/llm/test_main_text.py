@@ -43,6 +43,11 @@ LAYOUTS = {
     "div paragraphs": f"""<div>{BLURB}</div><div><div class=post-header>{HEADLINE}</div><div class=k>{LINES[1]}</div>
         <div class=k>{LINES[2]}</div><h2 id=cookies>{LINES[3]}</h2>
         {"".join(f"<div class=k>{text}</div>" for text in LINES[4:])}</div>""",
+    "custom elements": f"""<sidebar-layout><cookie-notice>{BLURB}</cookie-notice>{HEADLINE}{BODY}
+        <amp-ad><p>{line(4, 25)}</amp-ad></sidebar-layout><site-footer>{BLURB}</site-footer>""",
+    "anchored headings": f"""<div>{HEADLINE}<ul><li><a href=#a>{LINES[3]}</a><li><a href=#top>Top</a></ul>
+        {BODY.replace("<h2>", "<h2 id=a><a href=#a>").replace("</h2>", "</a></h2>")}
+        <h3><a href=/next>{line(7, 6)}</a></h3></div>""",
     "split by an advert": f"""<div>{HEADLINE}<div class=part>{BODY[: BODY.index("<h2>")]}</div><div>{BLURB}</div>
         <div class=part>{BODY[BODY.index("<h2>") :]}</div></div>""",
 }
@@ -79,6 +84,8 @@ def test_ratios_alone_find_an_article_without_any_marks():
         ("<p>1 < 2 <3 > 0<p hidden>no<p style='display: none'>no<p>yes", ["1 < 2 <3 > 0", "yes"]),
         ("</div></span>a<div>b</i></div>c<a href='never closed", ["a", "b", "c"]),
         ("<b><p>half</b> bold</p><h1>open<p>next", ["half bold", "open", "next"]),
+        ("<p>seen <time-ago>today</time-ago>.<x-y><p>a</x-y>b", ["seen today.", "ab"]),
+        ("<x-y><p>a</x-y>b", ["a", "b"]),
         ("a<!-- never closed <p>b", ["a"]),
         ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", ["�A"]),
     ],
