@@ -65,6 +65,8 @@ def test_from_a_staged_star_to_views_lookups_and_json_values(cli, spark, small_s
     assert "true" in cli("lookup", known) and "loaded_at" in cli("lookup", known, "--table", "cve_details")
     cli("native-json")
     assert "CVSS 3.1" in cli("json-value", "cvss_scores", "/0/version")
+    cli("json-index")
+    assert "CVE-" in cli("json-search", "cvss_scores", '[{"version": "CVSS 3.1"}]')
 
 
 def test_from_archives_to_a_year_slice(cli, spark, tmp_path):
