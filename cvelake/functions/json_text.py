@@ -3,7 +3,8 @@
 The *entries* of such a column are the objects in its array, or a lone non-empty object.
 Spark's JSON readers stop after the first value and accept whatever follows it, so the text is
 parsed inside envelopes that have to close properly. What could extend or close an object breaks an
-array and the other way round, so only a single valid value passes in both.
+array and the other way round, so only a single valid value passes in both. An array of flat objects
+that hold only text, which is the usual content, is recognised by one pattern and needs no envelope.
 """
 
 from collections.abc import Sequence
@@ -26,14 +27,25 @@ _NUMBER_MEMBER = literal(r'"\s*+:\s*+[-\d]')
 _NEXT_NUMBER = literal(rf'\G((?:[^"\d-]++|{_STRING})*+)([-\d][\d.eE+-]*+)')
 _PIECE = literal(rf'{_STRING}(?:\s*+:\s*+)?|[\[\]{{}}]|[^"\[\]{{}}]++')
 
+_GAP = r"[ \t\r\n]*+"
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+_VALID_STRING = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
+_TEXT_MEMBER = rf'{_GAP}"\w{{1,99}}+":{_GAP}(?:{_VALID_STRING}|null){_GAP}'
+_FLAT_OBJECT = rf"{_GAP}\{{{_TEXT_MEMBER}(?:,{_TEXT_MEMBER})*+\}}{_GAP}"
+_FLAT_ARRAY = literal(rf"^\[(?:{_FLAT_OBJECT}(?:,{_FLAT_OBJECT})*+)?+\]\z")
+
 
 def is_valid_json(text: str) -> str:
-    return f"({_fits_in_array(text)} AND {_fits_in_object(text)})"
+    return f"if({text} RLIKE {_FLAT_ARRAY}, true, {_fits_in_array(text)} AND {_fits_in_object(text)})"
+
 
+def json_kind(text: str, is_checked: bool = False) -> str:
+    """`empty` for null, invalid JSON, `null`, `[]` and `{}`; else `filled` or `scalar`.
 
-def json_kind(text: str) -> str:
-    """`empty` for null, invalid JSON, `null`, `[]` and `{}`; else `filled` or `scalar`."""
-    is_empty = f"{text} RLIKE {_NOTHING} OR NOT {is_valid_json(text)}"
+    Text that `is_checked` must be null or valid, and isn't parsed again.
+    """
+    is_unreadable = f"{text} IS NULL" if is_checked else f"NOT {is_valid_json(text)}"
+    is_empty = f"{text} RLIKE {_NOTHING} OR {is_unreadable}"
     return first_match({"empty": is_empty, "filled": f"{text} RLIKE {_FILLED_CONTAINER}"}, otherwise="scalar")
 
 
@@ -61,7 +73,9 @@ def array_entries(text: str, fields: Sequence[str]) -> str:
     parsed = f"if(startswith(shape, '{{'), from_json(element, '{_struct_type(fields)}'), NULL)"
     mixed = f"if({_fits_in_object(text)}, zip_with({elements}, {shapes}, (element, shape) -> {parsed}), NULL)"
     typed = _parse(text, f"array<{_struct_type(fields)}>")
-    return f"if({text} RLIKE {_ARRAY} AND {_fits_in_array(text)}, coalesce({typed}, {mixed}), NULL)"
+    return f"""(CASE
+        WHEN {text} RLIKE {_FLAT_ARRAY} THEN from_json({text}, 'array<{_struct_type(fields)}>')
+        WHEN {text} RLIKE {_ARRAY} AND {_fits_in_array(text)} THEN coalesce({typed}, {mixed}) END)"""
 
 
 def entries(text: str, fields: Sequence[str]) -> str:

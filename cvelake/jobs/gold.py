@@ -114,11 +114,12 @@ def replace_cves(warehouse: Warehouse, silver: DataFrame, run_time: datetime | N
     """
     stored = Gold(warehouse.stored).pinned()
     outdated = {spec: warehouse.stored(spec).join(silver, "cve_id", "left_semi") for spec in _PER_CVE}
-    removed = {f"{row.table_name}_removed": row.row_count for row in audit.row_counts(outdated).collect()}
+    load = _StarLoad(warehouse, silver, run_time, stored, revising=True)
+    ((cves, *others), violations), counts = load.together(load.write_all, audit.row_counts(outdated).collect)
+    removed = {f"{row.table_name}_removed": row.row_count for row in counts}
     if removed[f"{OTHER_FACTS.name}_removed"]:
         warehouse[OTHER_FACTS].revise(outdated[OTHER_FACTS].where("false"), silver).publish()
-    writes, violations = _StarLoad(warehouse, silver, run_time, stored, revising=True).load_all()
-    return removed | _row_counters(writes, "inserted") | violations
+    return removed | _row_counters([*_publish(others), cves.publish()], "inserted") | violations
 
 
 def extend_sources(warehouse: Warehouse, silver: DataFrame, run_time: datetime | None = None) -> Outcome:
@@ -202,18 +203,21 @@ class _StarLoad:
     @cached_property
     def facts(self) -> DataFrame:
         rows = star.fact_rows(self.scores, self.sources, self.stored, self.revising)
-        return rows if self.stored is None else stage(rows)
+        return rows if self.stored is None or self.revising else stage(rows)
 
     def load_all(self) -> tuple[list[Written], dict[str, int]]:
         """Write and publish all tables; also count the entries that break a range or length limit."""
+        writes, violations = self.write_all()
+        return _publish(writes), violations
+
+    def write_all(self) -> tuple[list[Written], dict[str, int]]:
+        """`load_all` without publishing; `dim_cve` is the first of the writes."""
         with releasing_staged(self.warehouse.spark):
             self.together(lambda: self.scores, lambda: self.products)
             cves, ratings, links, violations = self.together(
                 self.write_cves, self.write_ratings, self.write_links, self.count_violations
             )
-        if self.revising:
-            return [*_publish([*ratings, *links]), cves.publish()], violations
-        return _publish([cves, *ratings, *links]), violations
+        return [cves, *ratings, *links], violations
 
     def write_cves(self) -> Written:
         cves = star.cve_dimension(self.silver, self.run_time)

@@ -45,17 +45,17 @@ def stage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage_table(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+def stage_table(frame: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
     """Like `stage`, but as Parquet, which costs more to write and can be read column by column.
 
     A checkpoint inherits the optimizer's guess at its size. A written table has a real one, so
     Spark broadcasts it exactly when it is small, before the other side of a join has been shuffled.
-    A reader that wants one value of `partition_by` opens only that value's files.
+    A reader that wants one value of `partition_by` opens only that value's files. `options` go to the writer.
     """
     spark = frame.sparkSession
     scope = spark.sparkContext.getLocalProperty(_SCOPE)
     path = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark)
-    frame.write.parquet(path, partitionBy=partition_by)
+    frame.write.options(**options).parquet(path, partitionBy=partition_by)
     staged = spark.read.schema(frame.schema).parquet(path)
     return staged.select(frame.columns) if partition_by else staged
 

@@ -22,6 +22,8 @@ CATEGORY_LENGTH = 50
 WIDE_METRICS = {"cvss_v4_ac": 2}
 
 _IN_RANGE = "cvss_score BETWEEN 0 AND 10"
+# In most vectors only the version has more than one character, and no metric needs to be looked up.
+_HAS_LONG_VALUE = "pieces RLIKE ':(?<!/CVSS:)[^/]{2}'"
 
 # Per table: its unique keys, the columns that must be filled, and length limits.
 KEY_CONSTRAINTS = {
@@ -58,7 +60,7 @@ def score_violations(scores: DataFrame) -> DataFrame:
         scores.selectExpr("*", PIECES),
         score_range=f"({_IN_RANGE}) IS NOT TRUE AND {numeric_text('score_text')} IS NOT NULL",
         severity_length=f"length(cvss_severity) > {SEVERITY_LENGTH}",
-        metric_length=has_long_metric("family"),
+        metric_length=f"{_HAS_LONG_VALUE} AND {has_long_metric('family')}",
     )
 
 

@@ -27,10 +27,11 @@ REMOVAL_RULES = {
 }
 
 
-def assess(bronze: DataFrame, recover_dates: bool = False) -> DataFrame:
+def assess(bronze: DataFrame, recover_dates: bool = False, is_normalised: bool = False) -> DataFrame:
     """Add what profiling and cleaning both need: parsed dates, the kind of each JSON, and `removed_by`.
 
     With `recover_dates`, text in no known spelling is searched for a date; `recovered_dates` counts the finds.
+    `is_normalised` says that the rows come straight from `normalise`, which has checked their JSON.
     """
     dated = with_timestamps(bronze, **_DATE_TEXTS).selectExpr("*", "0 AS recovered_dates")
     if recover_dates:
@@ -40,9 +41,9 @@ def assess(bronze: DataFrame, recover_dates: bool = False) -> DataFrame:
             **{name: f"coalesce({name}, found_{name})" for name in _DATE_TEXTS},
             recovered_dates=" + ".join(f"int({name} IS NOT NULL)" for name in found),
         )
-    rated = evaluate_once(dated, scores_kind=json_kind("cvss_scores"))
+    rated = evaluate_once(dated, scores_kind=json_kind("cvss_scores", is_normalised))
     return rated.selectExpr(
-        "*", *named(products_kind=json_kind("affected_products"), removed_by=first_match(REMOVAL_RULES))
+        "*", *named(products_kind=json_kind("affected_products", is_normalised), removed_by=first_match(REMOVAL_RULES))
     )
 
 

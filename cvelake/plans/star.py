@@ -58,9 +58,11 @@ def product_totals(products: DataFrame) -> DataFrame:
     Entries count in load order. A pair's `first_entry` gives its spelling and its place in the numbering.
     """
     in_load_order = "loaded_at IS NULL AS undated, loaded_at, cve_id, entry_position"
-    return products.groupBy("pair_key", "vendor_key", "product_key").agg(
+    pairs = products.groupBy("pair_key").agg(
         *columns(first_entry=f"min(struct({in_load_order}, vendor_name, product_name))", **ENTRY_TOTALS)
     )
+    keys = named(vendor_key="lower(first_entry.vendor_name)", product_key="lower(first_entry.product_name)")
+    return pairs.selectExpr("pair_key", *keys, "first_entry", *ENTRY_TOTALS)
 
 
 def product_members(products: DataFrame, stored: Gold | None = None) -> DataFrame:

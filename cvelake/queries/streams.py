@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cvelake.functions.sql import named
 from cvelake.jobs.gold import load_gold
+from cvelake.operators.parallel import side_by_side
 from cvelake.operators.projection import with_timestamps
 from cvelake.operators.sizing import bucket_count, shuffle_partitions
 from cvelake.operators.staging import scratch_folder
@@ -31,7 +32,7 @@ from cvelake.schemas import (
 from cvelake.sources.snapshot import Snapshot
 from cvelake.sources.warehouse import Warehouse
 from cvelake.streaming import alerts, poll, records, repeats, revisions, silver, weeks
-from cvelake.streaming.replay import replay
+from cvelake.streaming.replay import prepare_deliveries, replay
 
 # In how many parts a snapshot's records are replayed.
 DELIVERIES = 10
@@ -127,9 +128,9 @@ def stream_close_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_revisions_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold from silver, then keep both current from the replayed records; returns each CVE in both layers."""
     warehouse = working_copy(spark, data_dir, SILVER, empty=GOLD_TABLES)
-    load_gold(warehouse, run_time=SNAPSHOT_TIME)
-    job = partial(revisions.apply_revisions, warehouse=warehouse)
-    replay(read(spark, data_dir, SCRAPED_RECORDS), "record_id", REVISION_BATCHES, scratch_folder(spark), job)
+    feed = (read(spark, data_dir, SCRAPED_RECORDS), "record_id", REVISION_BATCHES, scratch_folder(spark))
+    side_by_side(spark, partial(load_gold, warehouse, run_time=SNAPSHOT_TIME), partial(prepare_deliveries, *feed))
+    replay(*feed, partial(revisions.apply_revisions, warehouse=warehouse))
     given = read(spark, data_dir, SILVER).selectExpr("cve_id", "true AS was_given")
     in_gold = audit.cve_holdings(Gold(warehouse.stored))
     in_gold = in_gold.withColumnsRenamed(dict(title="gold_title", last_modified="gold_modified"))

@@ -70,6 +70,8 @@ SCALAR_FIELDS = (
 )
 LIST_FIELDS = ("affected_products", "cvss_scores")
 RECORD_FIELDS = (*SCALAR_FIELDS, *LIST_FIELDS, "url")
+# These texts hardly repeat, so Parquet would build a dictionary for each only to give it up.
+PLAIN_TEXTS = {f"parquet.enable.dictionary#{name}": "false" for name in ("title", "description", *LIST_FIELDS, "url")}
 
 DATA_FILES = TableSpec("landing", "data_files", dict(file_name=TEXT, modified_at=TIME, file_bytes="binary"))
 ID_LIST = TableSpec(

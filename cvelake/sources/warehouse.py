@@ -12,9 +12,9 @@ from cvelake.errors import SchemaError
 from cvelake.functions.cvss import PIECES, base_metrics, in_family
 from cvelake.functions.sql import literal, named
 from cvelake.operators.parallel import side_by_side
-from cvelake.operators.sizing import bucket_count, estimated_bytes
+from cvelake.operators.sizing import bucket_count, estimated_bytes, is_small
 from cvelake.operators.skew import salted_join
-from cvelake.operators.staging import scratch_folder
+from cvelake.operators.staging import releasing_staged, scratch_folder, stage_table
 from cvelake.plans.totals import with_totals
 from cvelake.schemas import (
     BRIDGE,
@@ -24,6 +24,7 @@ from cvelake.schemas import (
     FACTS,
     FAMILY_FACTS,
     OTHER_FACTS,
+    PLAIN_TEXTS,
     WAREHOUSE_TABLES,
     TableSpec,
     ddl,
@@ -38,6 +39,10 @@ _UNTAGGED = "load"
 SHORT_PAGES = {"parquet.page.row.count.limit": "2000"}
 # A table is dealt into buckets anew once it needs this many times as many.
 _OUTGROWN = 4
+# From this many keys per bucket on, a revision that reaches every bucket is a bulk revision.
+_BULK_KEYS = 64
+# The parts of a table after a bulk revision.
+_KEPT, _CHANGED = "kept", "changed"
 
 
 @dataclass(frozen=True)
@@ -107,14 +112,17 @@ class Table:
         The changes are staged and then merged into the hash buckets of their keys. Only those buckets
         are written again, so a read stays one plain scan however many revisions there were. The first
         revision after a replacement deals the whole table into buckets.
+
+        Buckets spare a bulk revision nothing, so it only copies the rows that stay and, like a replacement,
+        leaves the dealing to the next small one.
         """
         written = self.write(frame, "revise", tag)
         revised = (written.rows if ids is None else ids).selectExpr(
             *(f"cast({name} AS {kind}) AS {name}" for name, kind in self._key_types.items())
         )
-        if changes_table := write_counting(revised, self._ids_path(written.load)) > 0:
-            self.folder.list_parts(written.load, self._merge(written))
-        return Written(self, written.load, written.count, changes_table)
+        if id_count := write_counting(revised, self._ids_path(written.load)):
+            self.folder.list_parts(written.load, self._merge(written, id_count))
+        return Written(self, written.load, written.count, changes_table=id_count > 0)
 
     def ids_in(self, loads: list[Load]) -> DataFrame:
         """The key of whatever these appends and revisions added, changed or removed."""
@@ -161,38 +169,62 @@ class Table:
         # Even an empty append counts if it has a tag to take.
         return Written(self, load, count, changes_table=count > 0 or (load.mode, load.tag) != ("append", _UNTAGGED))
 
-    def _merge(self, changes: Written) -> dict[str, str | None]:
-        """Write the buckets that hold a changed CVE or an appended row; returns where every bucket then lies."""
+    def _merge(self, changes: Written, id_count: int) -> dict[str, str | None]:
+        """Write the parts that hold a changed CVE or an appended row; returns where every part then lies."""
         spark, loads, ids = self.folder.spark, self.folder.current(), self.ids_in([changes.load])
         stored, buckets = self.read(), self._buckets(loads)
         needed = bucket_count(stored, estimated_bytes(stored) + changes.size_bytes)
-        if is_dealt_anew := needed >= _OUTGROWN * len(buckets):
+        if id_count >= _BULK_KEYS * needed and len(self._buckets_of(ids, needed)) == needed:
+            return self._merge_bulk(changes, stored, ids)
+        if _KEPT in buckets or needed >= _OUTGROWN * len(buckets):
             buckets = dict.fromkeys(map(str, range(needed)))
-        key, touched = list(self.spec.key), list(buckets)
-        bucket = f"string(pmod(xxhash64({', '.join(key)}), {len(buckets)})) AS bucket"
-        if not is_dealt_anew:
-            touched = [row[0] for row in ids.union(self.ids_in(loads[1:])).selectExpr(bucket).distinct().collect()]
+            touched = list(buckets)
+        else:
+            touched = self._buckets_of(ids.union(self.ids_in(loads[1:])), len(buckets))
             stored = self._scan([*self._below(map(buckets.get, touched)), *self.paths_of(loads[1:])], self.spec.types)
 
-        # Only a table with an id of its own in front of the key can have many rows under one key.
-        if stored.columns[0] in key:
-            kept = stored.join(ids, key, "left_anti")
-        else:
-            kept = salted_join(stored, ids, *key, spread_by=stored.columns[0], how="left_anti")
-        merged = changes.rows.unionByName(kept).selectExpr("*", bucket).hint("rebalance", "bucket")
-        ordered = merged.sortWithinPartitions("bucket", self.spec.sort_by or key[0])
+        merged = changes.rows.unionByName(self._without(stored, ids)).selectExpr("*", self._bucket(len(buckets)))
+        ordered = merged.hint("rebalance", "bucket").sortWithinPartitions("bucket", self.spec.sort_by or ids.columns[0])
         target = f"{changes.load.name}_buckets"
         ordered.write.options(**self._layout).parquet(*self._below([target]), partitionBy="bucket")
         filled = (name for name in files.names_in(spark, *self._below([target])) if name.startswith("bucket="))
         return buckets | dict.fromkeys(touched) | {name.removeprefix("bucket="): f"{target}/{name}" for name in filled}
 
+    def _merge_bulk(self, changes: Written, stored: DataFrame, ids: DataFrame) -> dict[str, str | None]:
+        """Copy the rows that stay, beside the changes as they were written.
+
+        A task writes all that it reads to one file, so small files don't pile up. Ids that are too many to
+        broadcast are narrowed to the stored ones first: new keys alone never make whole rows be shuffled.
+        """
+        target = f"{changes.load.name}_{_KEPT}"
+        with releasing_staged(self.folder.spark):
+            if not is_small(ids):
+                ids = stage_table(stored.select(ids.columns).distinct().join(ids.distinct(), ids.columns, "left_semi"))
+            kept = self.spec.conform(self._without(stored, ids))
+            if self.spec.sort_by:
+                kept = kept.sortWithinPartitions(self.spec.sort_by)
+            kept.write.options(**self._layout).parquet(*self._below([target]))
+        return {_KEPT: target, _CHANGED: changes.load.name}
+
+    def _without(self, stored: DataFrame, ids: DataFrame) -> DataFrame:
+        # Only a table with an id of its own in front of the key can have many rows under one key.
+        if stored.columns[0] in self.spec.key:
+            return stored.join(ids, list(self.spec.key), "left_anti")
+        return salted_join(stored, ids, *self.spec.key, spread_by=stored.columns[0], how="left_anti")
+
+    def _bucket(self, count: int) -> str:
+        return f"string(pmod(xxhash64({', '.join(self.spec.key)}), {count})) AS bucket"
+
+    def _buckets_of(self, ids: DataFrame, count: int) -> list[str]:
+        return [row.bucket for row in ids.selectExpr(self._bucket(count)).distinct().collect()]
+
     @property
     def _key_types(self) -> dict[str, str]:
         return {name: self.spec.types[name] for name in self.spec.key}
 
     @property
     def _layout(self) -> dict[str, str]:
-        return SHORT_PAGES if self.spec.sort_by else {}
+        return PLAIN_TEXTS | (SHORT_PAGES if self.spec.sort_by else {})
 
     def _buckets(self, loads: list[Load]) -> dict[str, str | None]:
         return self.folder.parts_of(loads[0]) if loads and loads[0].mode == "revise" else {}

@@ -11,6 +11,10 @@ from cvelake.operators.numbering import number_rows
 from cvelake.operators.staging import releasing_staged
 from cvelake.sources import files
 
+# A row group is read by one task, so a delivery that lies in few files needs short ones to occupy all cores.
+# They are too short for a dictionary to pay.
+_SHORT_ROW_GROUPS = {"parquet.block.size": str(2 << 20), "parquet.enable.dictionary": "false"}
+
 
 def replay(
     rows: DataFrame, arrival: str, deliveries: int, folder: str, start: Callable[[DataFrame], StreamingQuery]
@@ -23,12 +27,7 @@ def replay(
     kept in `folder`, so calling this again with it completes a stopped replay.
     """
     spark = rows.sparkSession
-    if not files.exists(spark, f"{folder}/waiting"):
-        draft = f"{folder}/draft-{uuid.uuid4().hex}"
-        numbered = rows.selectExpr("*", f"{_delivery_of(rows, arrival, deliveries)} AS delivery")
-        numbered.write.parquet(draft, partitionBy="delivery")
-        files.make_folder(spark, f"{folder}/landed")
-        files.rename(spark, draft, f"{folder}/waiting")
+    prepare_deliveries(rows, arrival, deliveries, folder)
     for number in range(1, deliveries + 1):
         waiting, landed = f"{folder}/waiting/delivery={number}", f"{folder}/landed/{number}"
         if files.exists(spark, waiting):
@@ -38,6 +37,17 @@ def replay(
         start(spark.readStream.schema(rows.schema).parquet(f"{folder}/landed/*")).awaitTermination()
 
 
+def prepare_deliveries(rows: DataFrame, arrival: str, deliveries: int, folder: str) -> None:
+    """Write the deliveries of a `replay` unless `folder` has them; this can be done ahead, beside other work."""
+    spark = rows.sparkSession
+    if not files.exists(spark, f"{folder}/waiting"):
+        draft = f"{folder}/draft-{uuid.uuid4().hex}"
+        numbered = rows.selectExpr("*", f"{_delivery_of(rows, arrival, deliveries)} AS delivery")
+        numbered.write.options(**_SHORT_ROW_GROUPS).parquet(draft, partitionBy="delivery")
+        files.make_folder(spark, f"{folder}/landed")
+        files.rename(spark, draft, f"{folder}/waiting")
+
+
 def _delivery_of(rows: DataFrame, arrival: str, deliveries: int) -> str:
     with releasing_staged(rows.sparkSession):
         ranked = number_rows(rows.select(arrival).distinct(), [arrival], "rank")

@@ -9,11 +9,12 @@ from cvelake.defaults import utc_now
 from cvelake.jobs.gold import replace_cves
 from cvelake.jobs.runs import report
 from cvelake.operators.keys import last_per_key
+from cvelake.operators.parallel import side_by_side
 from cvelake.operators.projection import with_columns
 from cvelake.operators.staging import stage_table
 from cvelake.plans.bronze import normalise, rows_for_ids, with_clean_ids, with_record_fields
 from cvelake.plans.silver import assess, changed_rows, clean
-from cvelake.schemas import GOLD_TABLES, REVISION_LOG, SILVER
+from cvelake.schemas import GOLD_TABLES, PLAIN_TEXTS, REVISION_LOG, SILVER
 from cvelake.sources.warehouse import Warehouse
 from cvelake.streaming.batches import follow
 
@@ -34,11 +35,13 @@ def apply_revisions(records: DataFrame, warehouse: Warehouse, every: str | None
         if log.tagged(tag):
             return
         now = utc_now()
-        candidates = stage_table(_cleaned(batch, now))
+        candidates = stage_table(_cleaned(batch, now), **PLAIN_TEXTS)
         changed = silver.upsert(_newer_than_stored(candidates, silver.read()), tag)
-        gold_counters = replace_cves(warehouse, changed.rows, now) if changed.count else {}
-        received, accepted = batch.count(), candidates.count()
-        updated = changed.rows.where("merge_action = 'updated'").count()
+        gold_counters, received, accepted, updated = side_by_side(
+            warehouse.spark,
+            lambda: replace_cves(warehouse, changed.rows, now) if changed.count else {},
+            *(batch.count, candidates.count, changed.rows.where("merge_action = 'updated'").count),
+        )
         figures = dict(received=received, rejected=received - accepted, outdated=accepted - changed.count)
         figures |= dict(inserted=changed.count - updated, updated=updated)
         line = log.append_row(tag, batch=tag, applied_at=now, **figures)
@@ -49,7 +52,7 @@ def apply_revisions(records: DataFrame, warehouse: Warehouse, every: str | None
 
 def _cleaned(records: DataFrame, run_time: datetime) -> DataFrame:
     bronze = with_columns(normalise(with_clean_ids(with_record_fields(records))), loaded_at="scraped_at")
-    return clean(assess(bronze), run_time)
+    return clean(assess(bronze, is_normalised=True), run_time)
 
 
 def _newer_than_stored(candidates: DataFrame, silver: DataFrame) -> DataFrame:

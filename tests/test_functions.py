@@ -240,6 +240,29 @@ def test_damaged_json_is_read_as_python_reads_it(spark):
     check(spark, both, {given: reading(given) for given in texts})
 
 
+def test_flat_arrays_and_near_misses_are_read_as_python_reads_them(spark):
+    whole = r'[{"id": "a\"\\é\n", "n":null}, {"id":null}, {"id": "}, {", "id": "軟"}]'
+    marks = ["", " ", "\t", "\n", "\f", "\x00", " ", *'"\'\\,:[]{}g']
+    places = product(range(len(whole) + 1), (0, 1), marks)
+    texts = [whole[:at] + mark + whole[at + dropped :] for at, dropped, mark in places]
+    texts += ["[]", json.dumps([{"id": "\n" * 20_000}] + [{"id": "x"}] * 20_000)]
+
+    def reading(given):
+        try:
+            return True, [item.get("id") for item in json.loads(given)]
+        except ValueError:
+            return False, None
+
+    both = f"struct({json_text.is_valid_json('text')}, {json_text.entries('text', ['id'])}.id)"
+    check(spark, both, {given: reading(given) for given in texts})
+
+
+def test_checked_json_is_classed_without_being_parsed(spark):
+    kind = json_text.json_kind("text", is_checked=True)
+    check(spark, kind, dict.fromkeys([None, "null", " [ ] ", "{}"], "empty") | {'"[]"': "scalar", " [0]": "filled"})
+    assert "from_json" not in kind
+
+
 def test_renaming_a_key_keeps_repeated_keys_and_number_spellings(spark):
     given = '[1, {"a": 1, "a": 7.50}, {"old": {"old": 1E2}}, {"old": 1, "new": 2}, ["old"], "old"]'
     check(spark, json_text.rename_entry_key("text", "old", "new"), {given: given.replace('"old": {', '"new":{')})

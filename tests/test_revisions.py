@@ -21,6 +21,7 @@ from cvelake.reports.views import GOLD_VIEWS
 from cvelake.schemas import SILVER
 from cvelake.sources.snapshot import Snapshot
 from cvelake.sources.warehouse import Warehouse
+from cvelake.streaming.replay import replay
 from cvelake.streaming.revisions import apply_revisions
 from tests.compare import assert_same_table, values_of
 from tests.odd_tables import PRIMARY
@@ -69,6 +70,45 @@ def test_a_growing_table_gets_more_buckets_and_an_emptied_one_stays_empty(spark,
     assert values_of(table.read(), "cve_id") == ["CVE-0"]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "4k"])
+def test_a_bulk_revision_shuffles_no_stored_row_and_writes_its_own_once(spark, warehouse, settings, broadcast_bytes):
+    # The lower threshold holds the ten replaced ids, but not all ids of the revision.
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    table = warehouse[SILVER]
+    table.replace(titled(spark, 0, 2000, "first"))
+    table.append(titled(spark, 2000, 4000, "second"))
+    changes = table.revise(titled(spark, 3990, 9000, "new")).publish()
+    per_file = table.read().selectExpr("title", "input_file_name() AS file").groupBy("file", "title").count()
+    assert values_of(per_file, "title", "count") == [("first", 2000), ("new", 5010), ("second", 1990)]
+    assert len(set(values_of(per_file, "file"))) == 3
+    assert set(changes.rows.inputFiles()) < set(table.read().inputFiles())
+
+
+def test_bulk_and_small_revisions_follow_each_other_and_files_do_not_pile_up(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "2")
+    table = Warehouse(session, str(tmp_path)).create()[SILVER]
+    table.revise(titled(session, 0, 10, "small")).publish()
+    table.append(titled(session, 10, 20, "added"))
+    for start in range(15, 6000, 1000):
+        table.revise(titled(session, start, start + 1500, "bulk")).publish()
+        assert len(table.read().inputFiles()) <= 4
+    assert operators_of(table.read(), capsys) == ["ColumnarToRow", "FileScan"]
+    for number in (15, 16):
+        before = set(table.read().inputFiles())
+        table.revise(titled(session, number, number + 1, "small")).publish()
+    assert len(before) == LEAST_BUCKETS and len(before - set(table.read().inputFiles())) == 1
+    assert values_of(table.read().groupBy("title").count()) == [("added", 5), ("bulk", 6498), ("small", 12)]
+
+
+def test_a_bulk_revision_removes_all_rows_of_its_keys_and_none_without_a_key(spark, warehouse, no_broadcast):
+    table = warehouse[schemas.BRIDGE]
+    cve_id = "CASE WHEN id >= 3000 THEN 'CVE-7' WHEN id > 1 THEN 'CVE-' || id END AS cve_id"
+    links = table.replace(spark.range(6000).selectExpr("id AS bridge_id", cve_id)).rows
+    table.revise(links.where("bridge_id = 7"), ids=links.where("bridge_id != 2")).publish()
+    assert values_of(table.read(), "bridge_id", "cve_id") == [(0, None), (1, None), (2, "CVE-2"), (7, "CVE-7")]
+
+
 def test_a_revision_never_hides_a_load_that_came_meanwhile(spark, warehouse):
     slow = warehouse[SILVER].revise(titled(spark, 0, 1, "slow"))
     warehouse[SILVER].append(titled(spark, 1, 2, "quick"))
@@ -113,6 +153,21 @@ def test_streamed_revisions_reach_gold_once_through_stops_between_tables(spark,
     assert figures == [(2, 0, 1, 0, 1), (6, 1, 3, 1, 1)]
 
 
+def test_a_delivery_from_one_file_is_read_by_several_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "2m"})
+    rows, busy_tasks = spark.range(80_000, numPartitions=1).selectExpr("id", "sha2(string(id), 512) AS text"), []
+
+    def count_tasks(batch, _):
+        busy_tasks.append(batch.selectExpr("spark_partition_id()").distinct().count())
+
+    def start(stream):
+        writer = stream.writeStream.foreachBatch(count_tasks).trigger(availableNow=True)
+        return writer.start(checkpointLocation=str(tmp_path / "progress"))
+
+    replay(rows, "id", 1, str(tmp_path / "deliveries"), start)
+    assert len(busy_tasks) == 1 and busy_tasks[0] >= 4
+
+
 def test_every_column_of_a_refreshed_view_equals_a_rebuild(spark, odd_snapshot, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), odd_snapshot)
     assert refresh_views(warehouse, catalog_of(warehouse)).counters["rebuilt"]
