@@ -83,7 +83,9 @@ def drop_repeats(
     spans = _repeated_spans(documents, min_length, keep_first, CONTEXTS_PER_BUCKET)
     joined = _keyed(documents).drop("text").join(spans, TEXT_KEY, "left")
     touched = joined.withColumn("text", whole_text(F.expr("if(spans IS NULL, '', row.text)")))
-    cut = touched.select("row", _cut(whole_characters=True)).where("size(cut.removed) = 0 OR length(cut.kept) > 0")
+    # The generator keeps the filter from getting its own copy of the cut, and each task a second Python worker.
+    cut = touched.select("row", F.explode(F.array(_cut(whole_characters=True))).alias("cut"))
+    cut = cut.where("size(cut.removed) = 0 OR length(cut.kept) > 0")
     rest = F.col("cut.kept").cast("string")
     shortened = F.col("row").withField("text", rest)
     if length_column in documents.columns:

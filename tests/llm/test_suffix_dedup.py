@@ -110,5 +110,13 @@ def test_dropping_keeps_first_copies_whole_characters_and_all_columns(spark):
     assert bag(kept.collect()) == bag((*row, *CLASHING_COLUMNS) for row in expected)
 
 
+def test_dropping_cuts_each_text_once_so_that_a_task_needs_one_python_worker(spark, capsys):
+    passage = prose(9, 100)
+    kept = drop_repeats(documents(spark, [(1, passage), (2, passage), (3, f"#{passage}#"), (4, ""), (5, None)]))
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert bag(kept.select("doc_id", "text").collect()) == bag([(1, passage), (3, "##"), (4, ""), (5, None)])
+
+
 def test_empty_table(spark):
     assert find_repeats(documents(spark, [])).collect() == []
