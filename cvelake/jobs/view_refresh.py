@@ -15,8 +15,8 @@ from cvelake.functions.sql import literal, named
 from cvelake.jobs.runs import Outcome, report
 from cvelake.operators.parallel import side_by_side
 from cvelake.operators.staging import releasing_staged
-from cvelake.plans.gold import Gold
-from cvelake.reports.mergeable import MERGEABLE_VIEWS, Refreshed, Summary
+from cvelake.plans.gold import Gold, staged_ids
+from cvelake.reports.mergeable import MERGEABLE_VIEWS, Refreshed, Summary, count_links
 from cvelake.reports.scope import Scope
 from cvelake.schemas import GOLD_TABLES
 from cvelake.sources.catalog import Catalog
@@ -68,21 +68,24 @@ def _changed_cves(warehouse: Warehouse, basis: Mapping[str, int]) -> DataFrame |
 
 
 def _build(scope: Scope) -> tuple[dict[str, Summary], dict[str, int]]:
-    scope = scope.with_staged_mix()
-    steps = (partial(view.summarize, scope) for view in MERGEABLE_VIEWS.values())
-    return dict(zip(MERGEABLE_VIEWS, side_by_side(scope.mix.sparkSession, *steps))), {}
+    spark = scope.gold.cves.sparkSession
+    scope, link_counts = side_by_side(spark, scope.with_staged_mix, partial(count_links, scope.gold))
+    steps = (partial(view.summarize, scope, link_counts) for view in MERGEABLE_VIEWS.values())
+    return dict(zip(MERGEABLE_VIEWS, side_by_side(spark, *steps))), {}
 
 
 def _merge(catalog: Catalog, then: Scope, now: Scope, cves: DataFrame) -> tuple[dict[str, Summary], dict[str, int]]:
     def of_changed(scope: Scope) -> Scope:
-        return scope.only(cves).with_staged_mix()
+        return scope.only(ids).with_staged_mix()
 
     def refresh(name: str) -> Refreshed:
         view = MERGEABLE_VIEWS[name]
-        stored = Summary(catalog.read(f"{name}_totals"), view.links and catalog.read(f"{name}_reach"))
-        return view.refresh(stored, old, new, now)
+        stored = Summary(catalog.read(f"{name}_totals"), view.reach and catalog.read(f"{name}_reach"))
+        return view.refresh(stored, old, new, now, link_changes)
 
+    ids = staged_ids(cves)
     old, new = side_by_side(catalog.spark, partial(of_changed, then), partial(of_changed, now))
+    link_changes = count_links(new.gold, less=old.gold)
     results = side_by_side(catalog.spark, *(partial(refresh, name) for name in MERGEABLE_VIEWS))
     summaries, counters = {}, {}
     for name, (summary, changed, rescanned) in zip(MERGEABLE_VIEWS, results):

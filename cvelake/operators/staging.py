@@ -6,8 +6,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from cvelake.functions.sql import columns
 from cvelake.sources.files import temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -60,6 +61,12 @@ def stage_table(frame: DataFrame, partition_by: str | None = None, **options: st
     return staged.select(frame.columns) if partition_by else staged
 
 
+def stage_measuring(frame: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+    """`stage_table`, and named aggregates over its rows, which are taken on the way and cost no pass of their own."""
+    measured = Observation()
+    return stage_table(frame.observe(measured, *columns(**measures))), measured.get
+
+
 @contextmanager
 def releasing_staged(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that the block and its side-by-side actions stage, once it ends."""

@@ -37,14 +37,16 @@ class Gold:
 
         return Gold(read)
 
-    def only(self, cves: DataFrame) -> "Gold":
+    def only(self, ids: DataFrame, bridge: DataFrame | None = None) -> "Gold":
         """The dimensions with just these CVEs and their ratings and links, for measures: no description is kept.
 
-        Each of the three tables is scanned once, now, and isn't shuffled unless the CVEs are many.
+        `ids` come from `staged_ids`. Each of the three tables is scanned once, now, and isn't shuffled unless
+        the CVEs are many. A caller that has already staged the `bridge` rows it wants spares that scan.
         """
-        ids = stage_table(cves.select("cve_id").distinct())
 
         def narrowed(spec: TableSpec) -> DataFrame:
+            if spec is BRIDGE and bridge is not None:
+                return bridge
             rows = with_columns(self.read(spec), description="string(NULL)") if spec is DIM_CVE else self.read(spec)
             return stage_table(salted_join(rows, ids, "cve_id", rows.columns[0], "left_semi"))
 
@@ -124,3 +126,8 @@ class Gold:
         """All products, with their number of bridge rows to existing CVEs as `links`; null if none."""
         linked = self.bridge_with(self.cves.select("cve_id"), "left_semi")
         return self.products.join(linked.groupBy("product_id").agg(*columns(links="count(*)")), "product_id", "left")
+
+
+def staged_ids(cves: DataFrame) -> DataFrame:
+    """Each `cve_id` once, staged so that a short list is known to be short."""
+    return stage_table(cves.select("cve_id").distinct())

@@ -20,8 +20,8 @@ from cvelake.functions.numbers import ratio
 from cvelake.functions.sql import columns, named
 from cvelake.operators.projection import with_columns
 from cvelake.operators.skew import salted_join
-from cvelake.operators.staging import stage_table
-from cvelake.plans.gold import Gold
+from cvelake.operators.staging import stage_measuring, stage_table
+from cvelake.plans.gold import Gold, staged_ids
 from cvelake.plans.silver import UNLABELLED
 from cvelake.reports.scope import SEVERITY_NAMES, Scope, over_scored_rows
 from cvelake.reports.trends import with_month
@@ -50,8 +50,8 @@ class MergeableView:
     """A view with a row per `key`.
 
     `shares` gives a row per CVE and group, over which `sums` and `extremes` are taken; an extreme is
-    `min` or `max` and a column. `members` gives the CVEs in some groups, and `links` the links with
-    their group. `show` makes the view's columns of the totals.
+    `min` or `max` and a column. `members` narrows a scope to some groups, and `reach` rolls
+    `count_links` up to the groups. `show` makes the view's columns of the totals.
     """
 
     key: str
@@ -59,43 +59,48 @@ class MergeableView:
     sums: Mapping[str, str]
     show: Callable[[DataFrame, Gold], DataFrame]
     extremes: Mapping[str, tuple[str, str]] = field(default_factory=dict)
-    members: Callable[[Gold, DataFrame], DataFrame] | None = None
-    links: Callable[[Gold], DataFrame] | None = None
+    members: Callable[[Scope, DataFrame], Scope] | None = None
+    reach: Callable[[DataFrame], DataFrame] | None = None
 
-    def summarize(self, scope: Scope) -> Summary:
-        """The summary of all CVEs in `scope`."""
-        reach = self.links and stage_table(self._reach(scope.gold, 1))
+    def summarize(self, scope: Scope, link_counts: DataFrame) -> Summary:
+        """The summary of all CVEs in `scope`, whose `count_links` are given."""
+        reach = self.reach and self.reach(link_counts)
         return Summary(stage_table(self._with_distinct_counts(self._totals(scope, 1), reach)), reach)
 
-    def refresh(self, stored: Summary, old: Scope, new: Scope, whole: Scope) -> Refreshed:
+    def refresh(self, stored: Summary, old: Scope, new: Scope, whole: Scope, link_changes: DataFrame) -> Refreshed:
         """`stored` after some CVEs changed from `old` to `new`, which hold only those. `whole` is all of gold now.
 
-        Groups that hold none of them, before or after, are carried over as they are.
+        `link_changes` are the `count_links` of `new` less `old`. Groups that hold none of these CVEs, before
+        or after, are carried over as they are.
         """
         lost = self._totals(old, -1).withColumnsRenamed({name: f"lost_{name}" for name in self.extremes})
         changes = stage_table(_stack([lost, self._totals(new, 1)]))
-        groups = stage_table(changes.select(self.key).distinct())
+        groups = changes.select(self.key)
         lost_extremes = {f"lost_{name}": f"max(lost_{name})" for name in self.extremes}
         parts = _stack([stored.totals.join(groups, self.key, "left_semi"), changes.selectExpr("*", "true AS is_new")])
         measures = {name: f"sum({name})" for name in ("cves", *self.sums)} | lost_extremes
         for name, (pick, _) in self.extremes.items():
             measures |= {name: f"{pick}({name})", f"new_{name}": f"{pick}({name}) FILTER (WHERE is_new)"}
-        totals = stage_table(parts.groupBy(self.key).agg(*columns(**measures)).where("cves > 0"))
-
         doubts = (f"{name} = lost_{name} AND NOT {name} <=> new_{name}" for name in self.extremes)
-        doubtful = totals.where(" OR ".join(["false", *doubts])).select(self.key)
-        if rescanned := doubtful.count():
-            totals = self._with_true_extremes(totals, doubtful, whole)
+        is_doubtful = f"cves > 0 AND ({' OR '.join(['false', *doubts])})"
+        summed, counts = stage_measuring(
+            parts.groupBy(self.key).agg(*columns(**measures)), changed="count(*)", rescanned=f"count_if({is_doubtful})"
+        )
+
+        totals = summed.where("cves > 0")
+        if counts["rescanned"]:
+            totals = self._with_true_extremes(totals, summed.where(is_doubtful).select(self.key), whole)
         reach = other_reach = None
-        if self.links:
+        if self.reach:
             held, other_reach = (
                 salted_join(stored.reach, groups, self.key, "product_id", how) for how in ("left_semi", "left_anti")
             )
-            counted = _stack([held, self._reach(old.gold, -1), self._reach(new.gold, 1)]).groupBy(self._reach_key)
+            counted = _stack([held, self.reach(link_changes)]).groupBy(self._reach_key)
             reach = stage_table(counted.agg(*columns(links="sum(links)")).where("links > 0"))
         changed = self._with_distinct_counts(totals, reach).select(stored.totals.columns)
         merged = stage_table(stored.totals.join(groups, self.key, "left_anti").unionByName(changed))
-        return Refreshed(Summary(merged, reach and reach.unionByName(other_reach)), groups.count(), rescanned)
+        summary = Summary(merged, reach and reach.unionByName(other_reach))
+        return Refreshed(summary, counts["changed"], counts["rescanned"])
 
     @property
     def _reach_key(self) -> list[str]:
@@ -106,9 +111,6 @@ class MergeableView:
         extremes = {name: f"{pick}({column})" for name, (pick, column) in self.extremes.items()}
         return self.shares(scope).groupBy(self.key).agg(*columns(**sums, **extremes))
 
-    def _reach(self, gold: Gold, sign: int) -> DataFrame:
-        return self.links(gold).groupBy(self._reach_key).agg(*columns(links=f"{sign} * count(*)"))
-
     def _with_distinct_counts(self, totals: DataFrame, reach: DataFrame | None) -> DataFrame:
         if reach is None:
             return totals
@@ -116,12 +118,27 @@ class MergeableView:
         return totals.join(counts, self.key, "left").fillna(0, ["products", "vendors"])
 
     def _with_true_extremes(self, totals: DataFrame, groups: DataFrame, whole: Scope) -> DataFrame:
-        found = self._totals(whole.only(self.members(whole.gold, groups)), 1).join(groups, self.key, "left_semi")
+        found = self._totals(self.members(whole, groups), 1).join(groups, self.key, "left_semi")
         extremes = found.selectExpr(self.key, f"struct({', '.join(self.extremes)}) AS found")
         paired = totals.join(extremes, self.key, "left")
         return with_columns(paired, **{name: f"nvl2(found, found.{name}, {name})" for name in self.extremes})
 
 
+def count_links(gold: Gold, less: Gold | None = None) -> DataFrame:
+    """The number of `links` per product and month, less those of another state; staged, as every reach starts here.
+
+    `published_date` is the first day of the month.
+    """
+
+    def signed(state: Gold, sign: int) -> DataFrame:
+        month = "trunc(date(published_date), 'month') AS published_date"
+        return state.links(state.cves.selectExpr("cve_id", month)).selectExpr("*", f"{sign} AS sign")
+
+    links = signed(gold, 1) if less is None else signed(gold, 1).unionByName(signed(less, -1))
+    counted = links.groupBy("published_date", "vendor_id", "product_id").agg(*columns(links="sum(sign)"))
+    return stage_table(counted.where("links != 0"))
+
+
 _DATES = dict(first_cve_date=("min", "published_date"), last_cve_date=("max", "published_date"))
 _MEAN = "try_divide(tenths, 10 * scores) AS avg_cvss_score"
 
@@ -150,8 +167,9 @@ def _show_years(totals: DataFrame, _: Gold) -> DataFrame:
     return totals.selectExpr(*shown, *_DATES)
 
 
-def _year_members(gold: Gold, years: DataFrame) -> DataFrame:
-    return salted_join(gold.cves.select("cve_id", "cve_year"), years, "cve_year", "cve_id", "left_semi")
+def _year_members(scope: Scope, years: DataFrame) -> Scope:
+    cves = scope.gold.cves.select("cve_id", "cve_year")
+    return scope.only(staged_ids(salted_join(cves, years, "cve_year", "cve_id", "left_semi")))
 
 
 def _month_shares(scope: Scope) -> DataFrame:
@@ -159,6 +177,10 @@ def _month_shares(scope: Scope) -> DataFrame:
     return with_month(scope.mix).join(bridge_rows, "cve_id", "left").fillna(1, ["bridge_rows"])
 
 
+def _month_reach(link_counts: DataFrame) -> DataFrame:
+    return with_month(link_counts).select("month_start", "vendor_id", "product_id", "links")
+
+
 def _show_months(totals: DataFrame, _: Gold) -> DataFrame:
     return totals.selectExpr(
         "month_start",
@@ -170,8 +192,8 @@ def _show_months(totals: DataFrame, _: Gold) -> DataFrame:
     )
 
 
-def _vendor_links(gold: Gold) -> DataFrame:
-    return gold.links(gold.cves.select("cve_id"))
+def _vendor_reach(link_counts: DataFrame) -> DataFrame:
+    return stage_table(link_counts.groupBy("vendor_id", "product_id").agg(*columns(links="sum(links)")))
 
 
 def _vendor_shares(scope: Scope) -> DataFrame:
@@ -179,8 +201,12 @@ def _vendor_shares(scope: Scope) -> DataFrame:
     return scope.gold.bridge_by_cve.join(links.agg(*columns(links="count(*)")), scope.mix, spread_by="vendor_id")
 
 
-def _vendor_members(gold: Gold, vendors: DataFrame) -> DataFrame:
-    return gold.bridge_with_products(stage_table(gold.products_by_vendor.join(gold.products, vendors, "left_semi")))
+def _vendor_members(scope: Scope, vendors: DataFrame) -> Scope:
+    """The bridge rows that lead to the vendors' CVEs are all that their shares need of the bridge."""
+    gold = scope.gold
+    products = stage_table(gold.products_by_vendor.join(gold.products, vendors, "left_semi").select("product_id"))
+    bridge = stage_table(gold.bridge_with_products(products).select("bridge_id", "cve_id", "product_id"))
+    return scope.only(staged_ids(bridge), bridge)
 
 
 def _show_vendors(totals: DataFrame, gold: Gold) -> DataFrame:
@@ -205,7 +231,7 @@ MERGEABLE_VIEWS = {
         _month_shares,
         dict(remote_cves="if(remotely_exploit, 1, 0)") | _weighted("bridge_rows", "{}_count"),
         _show_months,
-        links=lambda gold: gold.links(with_month(gold.cves).select("cve_id", "month_start")),
+        reach=_month_reach,
     ),
     "bi_vendor_risk": MergeableView(
         "vendor_id",
@@ -214,6 +240,6 @@ MERGEABLE_VIEWS = {
         _show_vendors,
         extremes=dict(max_cvss_score=("max", "best_max")) | _DATES,
         members=_vendor_members,
-        links=_vendor_links,
+        reach=_vendor_reach,
     ),
 }

@@ -74,9 +74,9 @@ class Scope:
         side_by_side(self.gold.cves.sparkSession, lambda: scope.mix)
         return scope
 
-    def only(self, cves: DataFrame) -> "Scope":
+    def only(self, ids: DataFrame, bridge: DataFrame | None = None) -> "Scope":
         """This scope over `Gold.only` these CVEs."""
-        return replace(self, gold=self.gold.only(cves), is_staged=False)
+        return replace(self, gold=self.gold.only(ids, bridge), is_staged=False)
 
     def months_ago(self, months: int) -> str:
         return f"add_months({literal(self.today)}, -{months})"

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cvelake.session import build_session
 from cvelake.sources.loads import LoadFolder
@@ -94,6 +95,23 @@ def no_broadcast(settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def written_from(monkeypatch):
+    """Notes the files behind every frame that is written; gives how many of these frames read a table's folder."""
+    sources = []
+
+    def noting(write):
+        def note_and_write(writer, *arguments, **options):
+            sources.append(writer._df.inputFiles())
+            write(writer, *arguments, **options)
+
+        return note_and_write
+
+    for name in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    return lambda spec: sum(any(f"/{spec.layer}/{spec.name}/" in path for path in paths) for paths in sources)
+
+
 @pytest.fixture
 def stop_before(monkeypatch):
     """Makes the next attempt to publish a load of some table fail, as if the job had been killed."""

@@ -208,3 +208,39 @@ def test_a_refresh_touches_only_changed_groups_and_switches_all_views_at_once(sp
     warehouse[schemas.BRIDGE].replace(warehouse.stored(schemas.BRIDGE).where("cve_id = 'a'"))
     assert refresh_views(warehouse, catalog).counters["rebuilt"]
     assert values_of(catalog.read("bi_vendor_risk"), "vendor_name") == ["Acme"]
+
+
+def test_the_views_share_their_passes_over_the_bridge(spark, warehouse, written_from):
+    def cve(cve_id, score):
+        return cleaned(cve_id, ("Acme", "Hub"), ratings=[rating(PRIMARY, score=score)])
+
+    add_to_gold(warehouse, frame(spark, SILVER, [cve("a", "5"), cve("b", "9")]))
+    refresh_views(warehouse, catalog_of(warehouse))
+    # The link counts of both views, the months' weights and the vendors' shares.
+    assert written_from(schemas.BRIDGE) == 3
+    replace_cves(warehouse, stage_table(frame(spark, SILVER, [cve("b", "1")])))
+    before = written_from(schemas.BRIDGE)
+    assert refresh_views(warehouse, catalog_of(warehouse)).counters["bi_vendor_risk_rescanned_groups"] == 1
+    # The changed ids, their old and new links, and the links of the vendor that lost its highest score.
+    assert written_from(schemas.BRIDGE) - before == 4
+    assert_views_equal_a_rebuild(warehouse)
+
+
+def test_reach_counts_repeated_ids_as_often_as_they_join_and_null_keys_never(spark, warehouse):
+    dates = dict(a=datetime(2010, 1, 1), early=datetime(2009, 12, 31, 23), undated=None)
+    cves = [dict(cve_id=name, published_date=dates.get(name)) for name in ("a", "a", "early", "undated", None)]
+    links = [("a", 1), ("a", 1), ("a", None), ("early", 1), ("undated", 1), (None, 1), ("unknown", 1)]
+    tables = {
+        schemas.DIM_CVE: cves,
+        schemas.DIM_VENDOR: [dict(vendor_id=7)],
+        schemas.DIM_PRODUCTS: [dict(product_id=1, vendor_id=7)],
+        schemas.BRIDGE: [dict(bridge_id=1, cve_id=cve_id, product_id=product_id) for cve_id, product_id in links],
+    }
+    for spec, rows in tables.items():
+        warehouse[spec].append(frame(spark, spec, rows))
+    catalog = catalog_of(warehouse)
+    for added_links in (0, 1):
+        refresh_views(warehouse, catalog)
+        assert values_of(catalog.read("bi_monthly_trends_reach")) == [(date(2010, 1, 1), 7, 1, 4 + 2 * added_links)]
+        assert values_of(catalog.read("bi_vendor_risk_reach")) == [(7, 1, 6 + 2 * added_links)]
+        warehouse[schemas.BRIDGE].append(frame(spark, schemas.BRIDGE, tables[schemas.BRIDGE][:1]))
