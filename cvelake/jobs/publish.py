@@ -10,7 +10,7 @@ from cvelake.defaults import PRIMARY_SOURCE
 from cvelake.functions.sql import literal, named
 from cvelake.jobs.runs import Outcome, logged_run, report
 from cvelake.operators.parallel import side_by_side
-from cvelake.operators.staging import releasing_staged
+from cvelake.operators.staging import releasing_staged, stage_table
 from cvelake.plans.gold import Gold
 from cvelake.plans.star import family_facts
 from cvelake.plans.totals import with_totals
@@ -60,7 +60,7 @@ def _views(gold: Gold, today: date, primary_source: str) -> dict[str, Callable[[
 
 
 def _tables(gold: Gold) -> dict[str, Callable[[], DataFrame]]:
-    vendors, products = with_totals(*map(gold.read, (DIM_VENDOR, DIM_PRODUCTS, BRIDGE, DIM_CVE)))
+    vendors, products = with_totals(*map(gold.read, (DIM_VENDOR, DIM_PRODUCTS, BRIDGE, DIM_CVE)), keep=stage_table)
     tables = {DIM_CVE: gold.cves, DIM_VENDOR: vendors, DIM_PRODUCTS: products}
     tables |= {spec: gold.read(spec) for spec in (DIM_SOURCE, BRIDGE)}
     tables |= {spec: family_facts(gold.facts, family) for family, spec in FAMILY_FACTS.items()}

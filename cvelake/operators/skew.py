@@ -85,15 +85,18 @@ def salted_join(crowded: DataFrame, other: DataFrame, key: str, spread_by: str,
 
 
 def combinations(
-    key: str, sides: Mapping[str, DataFrame], parents: DataFrame | None = None, sources: Sequence[DataFrame] = ()
+    key: str, sides: Mapping[str, DataFrame], parents: DataFrame | None = None, ways: Mapping | None = None
 ) -> DataFrame:
     """Join `sides` that may all have many rows per key, each given under the columns to spread it by.
 
     The join is inner; with `parents`, which have one row per key, each side is left-joined to them.
     A key is judged by the rows that it produces, however small the sides are. If the sides are costly
-    and only merge rows of their `sources`, those are counted instead.
+    or joined more than once, `ways` can give the `grids_by_output` of the rows that they are made from.
+    With `parents`, each side must then have a row for every key that those have.
     """
-    grids = _Grids(key, _grids_by_output(key, sources or list(sides.values()), least_rows=int(parents is not None)))
+    if ways is None:
+        ways = grids_by_output(key, list(sides.values()), least_rows=int(parents is not None))
+    grids = _Grids(key, ways)
     leading, how = ([], "inner") if parents is None else ([parents], "left")
     if not grids.ways:
         return reduce(lambda rows, side: rows.join(side, key, how), [*leading, *sides.values()])
@@ -149,7 +152,7 @@ class _Grids:
         return known.selectExpr("* EXCEPT (_hot)", f"explode(sequence(0, nvl({count}, 1) - 1)) AS _copy")
 
 
-def _grids_by_output(key: str, sides: Sequence[DataFrame], least_rows: int) -> dict:
+def grids_by_output(key: str, sides: Sequence[DataFrame], least_rows: int) -> dict:
     """Count each key's rows per side and multiply. A side without rows counts as `least_rows`."""
     tagged = reduce(DataFrame.union, (side.selectExpr(key, f"{axis} AS axis") for axis, side in enumerate(sides)))
     sizes = [f"greatest(count_if(axis = {axis}), {least_rows})" for axis in range(len(sides))]

@@ -1,6 +1,6 @@
 """One state of the star schema, and the skew-safe joins between its tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -122,10 +122,19 @@ class Gold:
         products = stage_table(salted_join(bridge, self.products, "product_id", "bridge_id"))
         return salted_join(products, self.vendors, "vendor_id", "bridge_id")
 
-    def products_with_link_counts(self) -> DataFrame:
-        """All products, with their number of bridge rows to existing CVEs as `links`; null if none."""
+    def link_counts(self) -> DataFrame:
+        """The number of bridge rows to existing CVEs as `links`, for each `product_id` that has some."""
         linked = self.bridge_with(self.cves.select("cve_id"), "left_semi")
-        return self.products.join(linked.groupBy("product_id").agg(*columns(links="count(*)")), "product_id", "left")
+        return linked.groupBy("product_id").agg(*columns(links="count(*)"))
+
+    def products_with_link_counts(self, counts: DataFrame) -> DataFrame:
+        """All products, with their `links` from `link_counts`; null if none."""
+        return self.products.join(counts, "product_id", "left")
+
+    def per_product(self, per_cve: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+        """Aggregate links before the catalog is joined, so that a much linked product is one row by then."""
+        products = self.bridge_with(per_cve).groupBy("product_id").agg(*columns(**measures))
+        return products.join(self.catalog, "product_id")
 
 
 def staged_ids(cves: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 A load that only adds rows can't keep stored totals right, so readers get these instead.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from cvelake.functions.sql import columns
@@ -16,12 +18,19 @@ ROLLED_UP_TOTALS = dict(
 
 
 def with_totals(
-    vendors: DataFrame, products: DataFrame, bridge: DataFrame, cves: DataFrame
+    vendors: DataFrame,
+    products: DataFrame,
+    bridge: DataFrame,
+    cves: DataFrame,
+    keep: Callable[[DataFrame], DataFrame] = lambda counted: counted,
 ) -> tuple[DataFrame, DataFrame]:
-    """Every vendor and every product with its links' count and dates. A link's CVE, product and vendor exist."""
+    """Every vendor and every product with its links' count and dates. A link's CVE, product and vendor exist.
+
+    Both come from the same totals per product. A caller that reads both can stage those with `keep`.
+    """
     vendors, products = vendors.select(*DIM_VENDOR.required), products.select(*DIM_PRODUCTS.required)
     dated = bridge.join(cves.select("cve_id", "published_date"), "cve_id")
-    counted = products.join(dated.groupBy("product_id").agg(*columns(**ENTRY_TOTALS)), "product_id", "left")
+    counted = keep(products.join(dated.groupBy("product_id").agg(*columns(**ENTRY_TOTALS)), "product_id", "left"))
     rolled_up = counted.groupBy("vendor_id").agg(*columns(total_products="count(*)", **ROLLED_UP_TOTALS))
     owned = counted.join(vendors.selectExpr("vendor_id", "true AS has_vendor"), "vendor_id", "left").selectExpr(
         *DIM_PRODUCTS.required, *(f"if(has_vendor, {name}, NULL) AS {name}" for name in ENTRY_TOTALS)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from cvelake.functions.cvss import metric
 from cvelake.functions.sql import columns, first_match, lookup
 from cvelake.operators.projection import with_total
 from cvelake.operators.staging import stage
@@ -123,9 +122,7 @@ def severity_shift(scope: Scope) -> DataFrame:
 
 def _mix_by_metrics(scope: Scope, metrics: dict[str, str], v3_only: dict[str, str] | None = None) -> DataFrame:
     """The rating mix split by `metrics`, each taken from v3, else from v2."""
-    split_by = {
-        family: {f"{family}_{name}": metric(family, key) for name, key in metrics.items()} for family in ("v3", "v2")
-    }
-    split_by["v3"] |= {name: metric("v3", key) for name, key in (v3_only or {}).items()}
-    chosen = (f"coalesce(v3_{name}, v2_{name}) AS {name}" for name in metrics)
-    return scope.mix_by(split_by).selectExpr("*", *chosen)
+    v3_only = v3_only or {}
+    mix = scope.mix_by_metrics({"v3": [*metrics.values(), *v3_only.values()], "v2": [*metrics.values()]})
+    chosen = (f"coalesce(v3_metric_{key}, v2_metric_{key}) AS {name}" for name, key in metrics.items())
+    return mix.selectExpr("*", *chosen, *(f"v3_metric_{key} AS {name}" for name, key in v3_only.items()))

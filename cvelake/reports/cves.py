@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cvelake.functions.cvss import FAMILIES, base_metrics, metric
+from cvelake.functions.cvss import FAMILIES, metric
 from cvelake.functions.sql import columns, first_match, literal, named
 from cvelake.operators.numbering import top_ranked
-from cvelake.operators.skew import combinations
+from cvelake.operators.skew import combinations, grids_by_output
 from cvelake.plans.gold import Gold
-from cvelake.reports.scope import BEST_FIRST, FACT_IDS, Scope
+from cvelake.reports.scope import BEST_FIRST, FACT_IDS, Scope, fact_columns
 
 NEW_DAYS = 30
 RECENT_DAYS = 90
@@ -33,15 +33,11 @@ _IS_SEVERE = "cvss_severity IN ('CRITICAL', 'HIGH')"
 
 def complete(scope: Scope) -> DataFrame:
     """Every CVE with its three families of ratings side by side, and the best of them."""
-    shown = {family: _fact_columns(family) for family in FAMILIES}
-    cves = scope.gold.cves.selectExpr(
+    best_family = {f"CVSS {family.upper()}": f"cvss_{family}_score IS NOT NULL" for family in BEST_FIRST}
+    return scope.rows.selectExpr(
         "cve_id", "title", "description", "category", "predicted_category", "published_date", "last_modified",
         "cve_year", "remotely_exploit", "source_identifier",
-    )
-    best_family = {f"CVSS {family.upper()}": f"cvss_{family}_score IS NOT NULL" for family in BEST_FIRST}
-    return scope.rows_with(cves, shown).selectExpr(
-        *cves.columns,
-        *(name for family in FAMILIES for name in (FACT_IDS[family], *shown[family])),
+        *(name for family in FAMILIES for name in (FACT_IDS[family], *fact_columns(family))),
         *named(
             best_cvss_score="cvss_score",
             best_cvss_severity="coalesce(cvss_severity, 'UNKNOWN')",
@@ -53,13 +49,14 @@ def complete(scope: Scope) -> DataFrame:
 def with_products(scope: Scope) -> DataFrame:
     """Every CVE and affected product, with the totals of that product and of its vendor."""
     gold = scope.gold
-    products = gold.products_with_link_counts().withColumnRenamed("links", "product_total_cves")
+    products = gold.products_with_link_counts(scope.link_counts).withColumnRenamed("links", "product_total_cves")
     vendors = products.groupBy("vendor_id").agg(
         *columns(vendor_total_products="count(*)", vendor_total_cves="sum(product_total_cves)")
     )
     catalog = gold.products_by_vendor.join(products, vendors.join(gold.vendors, "vendor_id"))
     links = gold.bridge_with_products(catalog)
-    rows = combinations("cve_id", {"bridge_id": links, ", ".join(FACT_IDS.values()): scope.rows})
+    ways = grids_by_output("cve_id", [gold.bridge, scope.rows], least_rows=0)
+    rows = combinations("cve_id", {"bridge_id": links, ", ".join(FACT_IDS.values()): scope.rows}, ways=ways)
     return rows.selectExpr(
         "bridge_id", "cve_id", "title AS cve_title", "category AS cve_category", "predicted_category", "published_date",
         "cve_year", "remotely_exploit", "product_id", "product_name", "product_total_cves", "vendor_id", "vendor_name",
@@ -145,12 +142,3 @@ def top_critical(gold: Gold, count: int) -> DataFrame:
 
 def _aged_rows(scope: Scope) -> DataFrame:
     return scope.rows.selectExpr("*", f"datediff({literal(scope.today)}, date(published_date)) AS days_since_published")
-
-
-def _fact_columns(family: str) -> dict[str, str]:
-    fields = {"version": "cvss_version"} if family == "v3" else {}
-    fields |= {"score": "cvss_score", "severity": "cvss_severity", "vector": "cvss_vector"}
-    shown = {f"cvss_{family}_{name}": column for name, column in fields.items()} | base_metrics(family)
-    if family != "v4":
-        shown |= {f"cvss_{family}_{name}": f"cvss_{name}_score" for name in ("exploitability", "impact")}
-    return shown

@@ -40,9 +40,9 @@ def executive_summary(scope: Scope) -> DataFrame:
         *(f"count_if({is_v3} AND cvss_severity = '{name}') AS total_{name.lower()}_v3" for name in SEVERITIES),
         *named(avg_cvss_v3_score=_family_mean("v3"), avg_cvss_v2_score=_family_mean("v2")),
     )
-    products = gold.bridge_with(gold.cves.select("cve_id"), "left_semi").groupBy("product_id").count()
-    vendors = products.join(gold.catalog, "product_id").groupBy("vendor_id", *columns(top_vendor_by_cves="vendor_name"))
-    ranked = vendors.agg(*columns(top_vendor_cve_count="sum(count)"))
+    products = scope.link_counts.join(gold.catalog, "product_id")
+    vendors = products.groupBy("vendor_id", *columns(top_vendor_by_cves="vendor_name"))
+    ranked = vendors.agg(*columns(top_vendor_cve_count="sum(links)"))
     parts = [
         cves,
         ratings,

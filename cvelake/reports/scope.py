@@ -7,21 +7,23 @@ first that isn't null among v4, v3 and v2.
 Reports that list scored rows use `Scope.rows`. Reports that aggregate them never build the
 combinations: `Scope.mix` tallies each family and multiplies the tallies, which gives the same
 figures at one row per CVE however often it was rated.
+
+A *staged* scope serves many reports. What several of them need is written once and then read back.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cvelake.defaults import PRIMARY_SOURCE
-from cvelake.functions.cvss import FAMILIES, PIECES, SEVERITIES, in_family
+from cvelake.functions.cvss import FAMILIES, PIECES, SEVERITIES, base_metrics, family_of, in_family, metric
 from cvelake.functions.sql import columns, literal, literals, named
 from cvelake.operators.parallel import side_by_side
-from cvelake.operators.skew import combinations
+from cvelake.operators.skew import combinations, grids_by_output
 from cvelake.operators.staging import stage_table
 from cvelake.plans.gold import Gold
 
@@ -35,6 +37,9 @@ MIN_SCORE = "min(best_min)"
 HIGH_RISK_SCORE = 7
 SEVERITY_NAMES = tuple(severity.lower() for severity in SEVERITIES)
 
+# The vector metrics that reports break scored rows down by; v2 has no `PR` and `UI`.
+BREAKDOWN_METRICS = {"v3": ("AV", "AC", "C", "I", "A", "PR", "UI"), "v2": ("AV", "AC", "C", "I", "A")}
+
 # Scores are summed as whole tenths, so that means don't depend on the order of the rows.
 _COUNTS = dict(
     facts="count(*)",
@@ -49,6 +54,7 @@ _COUNTS = dict(
 _TALLIES = _COUNTS | dict(max="max(cvss_score)", min="min(cvss_score)")
 
 _MIX_COLUMNS = ("cve_id", "category", "predicted_category", "published_date", "cve_year", "remotely_exploit")
+_RATING_COLUMNS = ("* EXCEPT (source_id, created_at, pieces)", f"{family_of('cvss_version')} AS family")
 
 FamilyColumns = Mapping[str, Mapping[str, str]]
 
@@ -61,11 +67,18 @@ class Scope:
     today: date
     primary_source: str = PRIMARY_SOURCE
     is_staged: bool = False
+    staged_ratings: DataFrame | None = None
 
     def staged(self) -> "Scope":
-        """A scope for many reports at once, whose `mix` and `rows` are computed now and only once."""
-        scope = replace(self, is_staged=True)
-        side_by_side(self.gold.cves.sparkSession, lambda: scope.mix, lambda: scope.rows)
+        """A scope for many reports at once. All that they share is computed now, so no two of them race to do it."""
+        gold = self.gold
+        together = partial(side_by_side, gold.cves.sparkSession)
+        ratings, *_ = together(
+            lambda: stage_table(self._counted_facts(FAMILIES).selectExpr(*_RATING_COLUMNS), partition_by="family"),
+            *(lambda: gold.facts_by_cve.hot, lambda: gold.bridge_by_cve.hot, lambda: gold.bridge_by_product.hot),
+        )
+        scope = replace(self, is_staged=True, staged_ratings=ratings)
+        together(lambda: scope.per_product, lambda: scope.rows, lambda: scope._breakdown_mix, lambda: scope.link_counts)
         return scope
 
     def with_staged_mix(self) -> "Scope":
@@ -76,7 +89,7 @@ class Scope:
 
     def only(self, ids: DataFrame, bridge: DataFrame | None = None) -> "Scope":
         """This scope over `Gold.only` these CVEs."""
-        return replace(self, gold=self.gold.only(ids, bridge), is_staged=False)
+        return replace(self, gold=self.gold.only(ids, bridge), is_staged=False, staged_ratings=None)
 
     def months_ago(self, months: int) -> str:
         return f"add_months({literal(self.today)}, -{months})"
@@ -98,9 +111,38 @@ class Scope:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The scored rows: each family's id, score and severity, and the best as `cvss_score` and `cvss_severity`."""
-        rows = self.rows_with(self.gold.cves.drop("description"), {"v3": {"cvss_v3_version": "cvss_version"}})
-        return self._kept(rows)
+        """The scored rows: each family's id and `fact_columns`, and the best as `cvss_score` and `cvss_severity`."""
+        cves = self.gold.cves.drop("loaded_at", "created_at")
+        return self._kept(self.rows_with(cves, {family: fact_columns(family) for family in FAMILIES}))
+
+    @cached_property
+    def per_product(self) -> DataFrame:
+        """One row per linked product, with its vendor and the totals over its links' scored rows."""
+        measures = dict(
+            total_cves="count(*)",
+            **severity_totals("{}_count"),
+            avg_cvss_score=mean_score(),
+            max_cvss_score=MAX_SCORE,
+            min_cvss_score=MIN_SCORE,
+            remote_exploit_count="sum(if(remotely_exploit, scored_rows, 0))",
+            first_cve_date="min(published_date)",
+            last_cve_date="max(published_date)",
+            last_cve_year="max(cve_year)",
+        )
+        return self._kept(self.gold.per_product(self.mix, measures))
+
+    @cached_property
+    def link_counts(self) -> DataFrame:
+        """`Gold.link_counts`, for the reports to share."""
+        return self._kept(self.gold.link_counts())
+
+    def mix_by_metrics(self, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+        """`mix_by` some of each family's `BREAKDOWN_METRICS`, as columns like `v3_metric_AV`.
+
+        A staged scope splits by all of them, once; totals over the finer rows are the same. Of the families'
+        own tallies it keeps only those of exploitability, which no total covers.
+        """
+        return self._breakdown_mix if self.is_staged else self.mix_by(_metric_columns(keys))
 
     def mix_by(self, split_by: FamilyColumns) -> DataFrame:
         """Like `mix`, but split by named expressions over each family's facts.
@@ -135,22 +177,31 @@ class Scope:
 
         With `merge_equal`, facts of a CVE and family that agree in all that is shown count once.
         """
-        skew, families, unmerged = self.gold.facts_by_cve, {}, []
+        skew, families = self.gold.facts_by_cve, {}
         for family, id_column in FACT_IDS.items():
             shown = {f"cvss_{family}_score": "cvss_score", f"cvss_{family}_severity": "cvss_severity"}
             shown |= extra.get(family, {})
             ratings = self._counted_facts([family]).selectExpr("cve_id", *named(**shown), "fact_id")
-            unmerged.append(ratings)
             if merge_equal:
                 ratings = skew.cluster(ratings).groupBy("cve_id", *shown).agg(*columns(fact_id="min(fact_id)"))
             families[id_column] = ratings.withColumnRenamed("fact_id", id_column)
-        rows = combinations("cve_id", families, parents=cves, sources=unmerged)
+        rows = combinations("cve_id", families, parents=cves, ways=self._rating_grids)
         best = {name: ", ".join(f"cvss_{family}_{name}" for family in BEST_FIRST) for name in ("score", "severity")}
         return rows.selectExpr("*", *(f"coalesce({choices}) AS cvss_{name}" for name, choices in best.items()))
 
     def _kept(self, frame: DataFrame) -> DataFrame:
         return stage_table(frame) if self.is_staged else frame
 
+    @cached_property
+    def _breakdown_mix(self) -> DataFrame:
+        in_totals = (f"{family}_{name}" for family in FAMILIES for name in _TALLIES if not name.startswith("exploit"))
+        return self._kept(self.mix_by(_metric_columns(BREAKDOWN_METRICS)).drop(*in_totals))
+
+    @cached_property
+    def _rating_grids(self) -> dict:
+        """How much rated CVEs are split over tasks, which doesn't depend on the columns that are shown."""
+        return grids_by_output("cve_id", [self._counted_facts([family]) for family in FACT_IDS], least_rows=1)
+
     @cached_property
     def _primary_ids(self) -> list[int]:
         """The id behind one name. That source holds most facts, so it filters the scan instead of being joined."""
@@ -158,6 +209,8 @@ class Scope:
         return [row.source_id for row in matching.collect()]
 
     def _counted_facts(self, families: Sequence[str]) -> DataFrame:
+        if self.staged_ratings is not None:
+            return self.staged_ratings.where(f"family IN ({literals(families)})").selectExpr("*", PIECES)
         trusted = f"source_id IN ({literals(self._primary_ids or [None])}) OR {in_family('cvss_version', 'v4')}"
         return self.gold.facts.where(f"{in_family('cvss_version', *families)} AND ({trusted})").selectExpr("*", PIECES)
 
@@ -174,6 +227,16 @@ class Scope:
         return clustered.groupBy("cve_id", *keys).agg(*columns(**tallies))
 
 
+def fact_columns(family: str) -> dict[str, str]:
+    """All that a scored row shows of one family's rating, as named expressions over its facts."""
+    fields = {"version": "cvss_version"} if family == "v3" else {}
+    fields |= {"score": "cvss_score", "severity": "cvss_severity", "vector": "cvss_vector"}
+    shown = {f"cvss_{family}_{name}": column for name, column in fields.items()} | base_metrics(family)
+    if family != "v4":
+        shown |= {f"cvss_{family}_{name}": f"cvss_{name}_score" for name in ("exploitability", "impact")}
+    return shown
+
+
 def over_scored_rows(tally: str, known: str, families: Sequence[str] = BEST_FIRST) -> str:
     """A tally summed over the scored rows behind one row of `Scope.mix`.
 
@@ -198,6 +261,10 @@ def severity_totals(pattern: str, names: Sequence[str] = SEVERITY_NAMES, times:
     return {pattern.format(name): f"sum({times} * {name})" for name in names}
 
 
+def _metric_columns(keys: Mapping[str, Sequence[str]]) -> FamilyColumns:
+    return {family: {f"{family}_metric_{key}": metric(family, key) for key in keys[family]} for family in keys}
+
+
 def _rows_of(families: Sequence[str]) -> str:
     return " * ".join(f"{family}_rows" for family in families) or "1"
 

@@ -12,7 +12,7 @@ from cvelake.operators.projection import with_total
 from cvelake.operators.skew import combinations, salted_join
 from cvelake.operators.staging import stage
 from cvelake.plans.gold import Gold
-from cvelake.reports.scope import MAX_SCORE, MIN_SCORE, Scope, mean_score, severity_totals
+from cvelake.reports.scope import MAX_SCORE, SEVERITY_NAMES, Scope, mean_score, severity_totals
 
 # What one scored row of each severity adds to a vendor's risk.
 RISK_WEIGHTS = {"critical": 10, "high": 5, "medium": 2, "low": 1}
@@ -46,43 +46,32 @@ def riskiest(scope: Scope, count: int) -> DataFrame:
 
 def product_vulnerability(scope: Scope) -> DataFrame:
     """Each linked product's CVEs by severity, score, remote exploitability and recency."""
-    measures = dict(
-        total_cves="count(*)",
-        **severity_totals("{}_count"),
-        avg_cvss_score=mean_score(),
-        max_cvss_score=MAX_SCORE,
-        min_cvss_score=MIN_SCORE,
-        remote_exploit_count="sum(if(remotely_exploit, scored_rows, 0))",
-        first_cve_date="min(published_date)",
-        last_cve_date="max(published_date)",
-        last_cve_year="max(cve_year)",
-        activity_status=_recency(scope, ACTIVITY_MONTHS, otherwise="Old"),
-    )
-    products = _per_product(scope.gold, scope.mix, measures)
-    return products.selectExpr("product_id", "product_name", "vendor_id", "vendor_name", *measures)
+    leading = ("product_id", "product_name", "vendor_id", "vendor_name")
+    status = _recency(scope, ACTIVITY_MONTHS, otherwise="Old")
+    return scope.per_product.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})", f"{status} AS activity_status")
 
 
 def product_matrix(scope: Scope) -> DataFrame:
     """A threat status and a remediation priority for every linked product."""
     measures = dict(
-        product_cves="count(*)",
-        **severity_totals("{}_cves"),
-        avg_cvss_score=mean_score(),
-        first_vulnerability="min(published_date)",
-        latest_vulnerability="max(published_date)",
-        latest_year="max(cve_year)",
+        product_cves="total_cves",
+        **{f"{name}_cves": f"{name}_count" for name in SEVERITY_NAMES},
+        avg_cvss_score="avg_cvss_score",
+        first_vulnerability="first_cve_date",
+        latest_vulnerability="last_cve_date",
+        latest_year="last_cve_year",
         threat_status=_recency(scope, THREAT_MONTHS, otherwise="Legacy Vulnerabilities"),
     )
     priority = first_match(PRIORITY_LEVELS, otherwise="P4 - Low Priority")
-    return _per_product(scope.gold, scope.mix, measures).selectExpr(
-        "vendor_id", "vendor_name", "product_id", "product_name", *measures, f"{priority} AS priority_level"
-    )
+    return scope.per_product.selectExpr(
+        "vendor_id", "vendor_name", "product_id", "product_name", *named(**measures)
+    ).selectExpr("*", f"{priority} AS priority_level")
 
 
 def most_affected_products(gold: Gold, count: int) -> DataFrame:
     """The products with most links."""
     measures = dict(total_cves="count(*)", first_cve_date="min(published_date)", last_cve_date="max(published_date)")
-    products = _per_product(gold, gold.cves, measures).select("product_id", "vendor_name", "product_name", *measures)
+    products = gold.per_product(gold.cves, measures).select("product_id", "vendor_name", "product_name", *measures)
     return top_ranked(products, [F.desc("total_cves"), "product_id"], count, "product_rank")
 
 
@@ -167,11 +156,6 @@ def _exposure(scope: Scope) -> DataFrame:
     return gold.vendors.join(vendors, "vendor_id")
 
 
-def _per_product(gold: Gold, per_cve: DataFrame, measures: dict[str, str]) -> DataFrame:
-    """Aggregate before the catalog is joined, so that a much linked product is one row by then."""
-    return gold.bridge_with(per_cve).groupBy("product_id").agg(*columns(**measures)).join(gold.catalog, "product_id")
-
-
 def _recency(scope: Scope, limits: dict[str, int], otherwise: str) -> str:
-    tests = {label: f"max(published_date) >= {scope.months_ago(months)}" for label, months in limits.items()}
+    tests = {label: f"last_cve_date >= {scope.months_ago(months)}" for label, months in limits.items()}
     return first_match(tests, otherwise)
