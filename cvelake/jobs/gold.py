stream_revisions_to_gold: drop per-batch counting passes

Symptom: Every batch read the stored ratings and links three extra times, only to find the highest ids and count outdated rows, and read its own records and ids again to count them.
Evidence: On sf0.1 a run read 1,685,187 rows with 265 scans, 120 shuffles and 354 stages; the bridge alone was scanned 19 times.
Fix: Take all highest ids of a table in one pass, and count removed rows, reached buckets and received and accepted records during the writes that read them anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1416 -> 1698 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 4.55 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 262 -> 262 MB; at 6 GB of input CPU 4846 -> 3696 s, shuffle 13.15 -> 12.14 GB, spill 0.00 -> 0.00 GB, read 30.39 -> 27.54 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1486 -> 1352 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 4.55 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 262 -> 262 MB.

@@ -113,13 +113,15 @@ def replace_cves(warehouse: Warehouse, silver: DataFrame, run_time: datetime | N
     Doing so twice leaves the same content, so a stopped attempt is simply repeated.
     """
     stored = Gold(warehouse.stored).pinned()
-    outdated = {spec: warehouse.stored(spec).join(silver, "cve_id", "left_semi") for spec in _PER_CVE}
+    outdated = warehouse.stored(OTHER_FACTS).join(silver, "cve_id", "left_semi")
     load = _StarLoad(warehouse, silver, run_time, stored, revising=True)
-    ((cves, *others), violations), counts = load.together(load.write_all, audit.row_counts(outdated).collect)
-    removed = {f"{row.table_name}_removed": row.row_count for row in counts}
-    if removed[f"{OTHER_FACTS.name}_removed"]:
-        warehouse[OTHER_FACTS].revise(outdated[OTHER_FACTS].where("false"), silver).publish()
-    return removed | _row_counters([*_publish(others), cves.publish()], "inserted") | violations
+    count_outdated = audit.row_counts({OTHER_FACTS: outdated}).first
+    ((cves, *others), violations), counted = load.together(load.write_all, count_outdated)
+    if counted.row_count:
+        warehouse[OTHER_FACTS].revise(outdated.where("false"), silver).publish()
+    removed = {written.table.spec: written.removed for written in others} | {OTHER_FACTS: counted.row_count}
+    counters = {f"{spec.name}_removed": removed[spec] for spec in _PER_CVE}
+    return counters | _row_counters([*_publish(others), cves.publish()], "inserted") | violations
 
 
 def extend_sources(warehouse: Warehouse, silver: DataFrame, run_time: datetime | None = None) -> Outcome:

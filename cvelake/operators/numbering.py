@@ -1,7 +1,7 @@
 """Gapless numbers and surrogate ids without sending a table through one task."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,10 +34,11 @@ def top_ranked(frame: DataFrame, order: Sequence[str | Column], count: int, name
     return top.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
 
 
-def highest_id(id_column: str, *tables: DataFrame) -> int:
-    """The greatest id that any of `tables` uses, 0 if there is none."""
-    top = reduce(DataFrame.union, (table.select(id_column) for table in tables)).orderBy(F.desc(id_column)).first()
-    return top[0] if top else 0
+def highest_id(id_columns: Sequence[str], *tables: DataFrame) -> dict[str, int]:
+    """Per column, the greatest id that any of `tables` uses, 0 if there is none. Each table is read once."""
+    ids = (table.select([name for name in id_columns if name in table.columns]) for table in tables)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ids)
+    return stacked.agg(*columns(**{name: f"nvl(max({name}), 0)" for name in id_columns})).first().asDict()
 
 
 def assign_ids(

@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -61,10 +61,12 @@ def stage_table(frame: DataFrame, partition_by: str | None = None, **options: st
     return staged.select(frame.columns) if partition_by else staged
 
 
-def stage_measuring(frame: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+def stage_measuring(
+    frame: DataFrame, options: Mapping[str, str] | None = None, **measures: str
+) -> tuple[DataFrame, dict]:
     """`stage_table`, and named aggregates over its rows, which are taken on the way and cost no pass of their own."""
     measured = Observation()
-    return stage_table(frame.observe(measured, *columns(**measures))), measured.get
+    return stage_table(frame.observe(measured, *columns(**measures)), **(options or {})), measured.get
 
 
 @contextmanager

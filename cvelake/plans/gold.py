@@ -7,6 +7,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from cvelake.functions.sql import columns
+from cvelake.operators.numbering import highest_id
 from cvelake.operators.parallel import side_by_side
 from cvelake.operators.projection import with_columns
 from cvelake.operators.skew import KeySkew, salted_join
@@ -78,6 +79,14 @@ class Gold:
     def bridge(self) -> DataFrame:
         return self.read(BRIDGE).withColumnRenamed("created_at", "linked_at")
 
+    @cached_property
+    def highest_rating_ids(self) -> dict[str, int]:
+        return highest_id(["source_id", "fact_id"], self.sources, self.facts)
+
+    @cached_property
+    def highest_link_ids(self) -> dict[str, int]:
+        return highest_id(["vendor_id", "product_id", "bridge_id"], self.vendors, self.products, self.bridge)
+
     @cached_property
     def facts_by_cve(self) -> KeySkew:
         return KeySkew(self.facts, "cve_id", "fact_id")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from cvelake.functions.cvss import PIECES, base_metrics, family_of, in_family
 from cvelake.functions.sql import columns, literal, named
 from cvelake.functions.text import name_key, tidy
-from cvelake.operators.numbering import assign_ids, highest_id
+from cvelake.operators.numbering import assign_ids
 from cvelake.operators.projection import with_columns
 from cvelake.operators.skew import KeySkew, salted_join
 from cvelake.operators.staging import stage_table
@@ -48,7 +48,7 @@ def source_members(scores: DataFrame, stored: Gold | None = None) -> DataFrame:
     names = scores.select("source_name").distinct()
     if stored is None:
         return assign_ids(names, "source_name", "source_id", ["source_name"])
-    after = highest_id("source_id", stored.sources, stored.facts)
+    after = stored.highest_rating_ids["source_id"]
     return assign_ids(names, "source_name", "source_id", ["source_name"], stored.sources, after)
 
 
@@ -70,7 +70,7 @@ def product_members(products: DataFrame, stored: Gold | None = None) -> DataFram
     pairs = product_totals(products)
     if stored is None:
         return assign_ids(pairs, "pair_key", "product_id", ["first_entry"])
-    after = highest_id("product_id", stored.products, stored.bridge)
+    after = stored.highest_link_ids["product_id"]
     return assign_ids(pairs, "pair_key", "product_id", ["first_entry"], _stored_pairs(stored, products), after)
 
 
@@ -83,7 +83,7 @@ def vendor_members(pairs: DataFrame, stored: Gold | None = None) -> DataFrame:
     if stored is None:
         return assign_ids(vendors, "vendor_key", "vendor_id", ["first_entry"])
     known = stored.vendors.selectExpr("vendor_id", f"{name_key('vendor_name')} AS vendor_key")
-    after = highest_id("vendor_id", stored.vendors, stored.products)
+    after = stored.highest_link_ids["vendor_id"]
     return assign_ids(vendors, "vendor_key", "vendor_id", ["first_entry"], known, after)
 
 
@@ -97,7 +97,7 @@ def product_dimension(pairs: DataFrame, vendors: DataFrame) -> DataFrame:
 def bridge_rows(products: DataFrame, pairs: DataFrame, stored: Gold | None = None, revising: bool = False) -> DataFrame:
     """One row per CVE and pair among staged product entries, unless gold links the two and isn't `revising`."""
     links = products.groupBy("cve_id", "pair_key").agg(*columns(entry_id="min(entry_id)"))
-    after = 0 if stored is None else highest_id("bridge_id", stored.bridge)
+    after = 0 if stored is None else stored.highest_link_ids["bridge_id"]
     if stored is not None and not revising:
         of_these_cves = stage_table(stored.bridge_with(_distinct(products, "cve_id"), "left_semi"))
         known = salted_join(of_these_cves, _stored_pairs(stored, products), "product_id", "bridge_id")
@@ -113,7 +113,7 @@ def fact_rows(scores: DataFrame, sources: DataFrame, stored: Gold | None = None,
     A rating is the same if CVE, family, source and vector are, whatever its score. Repeats among
     the entries themselves all stay.
     """
-    fresh, after = scores, 0 if stored is None else highest_id("fact_id", stored.facts)
+    fresh, after = scores, 0 if stored is None else stored.highest_rating_ids["fact_id"]
     if stored is not None and not revising:
         of_these_cves = stage_table(stored.facts_with(_distinct(scores, "cve_id"), "left_semi"))
         known = salted_join(of_these_cves, stored.sources, "source_id", "fact_id").selectExpr(

@@ -6,14 +6,14 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cvelake.errors import SchemaError
 from cvelake.functions.cvss import PIECES, base_metrics, in_family
-from cvelake.functions.sql import literal, named
+from cvelake.functions.sql import columns, literal, named
 from cvelake.operators.parallel import side_by_side
 from cvelake.operators.sizing import bucket_count, estimated_bytes, is_small
-from cvelake.operators.skew import salted_join
+from cvelake.operators.skew import KeySkew
 from cvelake.operators.staging import releasing_staged, scratch_folder, stage_table
 from cvelake.plans.totals import with_totals
 from cvelake.schemas import (
@@ -44,15 +44,18 @@ _BULK_KEYS = 64
 # The parts of a table after a bulk revision.
 _KEPT, _CHANGED = "kept", "changed"
 
+_Parts = dict[str, str | None]
+
 
 @dataclass(frozen=True)
 class Written:
-    """What one write put into a table."""
+    """What one write put into a table, and how many stored rows a revision has just `removed`."""
 
     table: "Table"
     load: Load
     count: int
     changes_table: bool = True
+    removed: int = 0
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -120,9 +123,16 @@ class Table:
         revised = (written.rows if ids is None else ids).selectExpr(
             *(f"cast({name} AS {kind}) AS {name}" for name, kind in self._key_types.items())
         )
-        if id_count := write_counting(revised, self._ids_path(written.load)):
-            self.folder.list_parts(written.load, self._merge(written, id_count))
-        return Written(self, written.load, written.count, changes_table=id_count > 0)
+        loads, stored, reached = self.folder.current(), self.read(), Observation()
+        needed = bucket_count(stored, estimated_bytes(stored) + written.size_bytes)
+        revised = revised.observe(reached, *columns(buckets=f"size(collect_set({self._bucket(needed)}))"))
+        id_count = write_counting(revised, self._ids_path(written.load))
+        if not id_count:
+            return Written(self, written.load, written.count, changes_table=False)
+        is_bulk = id_count >= _BULK_KEYS * needed and reached.get["buckets"] == needed
+        parts, removed = self._merge_bulk(written, stored) if is_bulk else self._merge(written, stored, loads, needed)
+        self.folder.list_parts(written.load, parts)
+        return Written(self, written.load, written.count, removed=removed)
 
     def ids_in(self, loads: list[Load]) -> DataFrame:
         """The key of whatever these appends and revisions added, changed or removed."""
@@ -169,13 +179,12 @@ class Table:
         # Even an empty append counts if it has a tag to take.
         return Written(self, load, count, changes_table=count > 0 or (load.mode, load.tag) != ("append", _UNTAGGED))
 
-    def _merge(self, changes: Written, id_count: int) -> dict[str, str | None]:
-        """Write the parts that hold a changed CVE or an appended row; returns where every part then lies."""
-        spark, loads, ids = self.folder.spark, self.folder.current(), self.ids_in([changes.load])
-        stored, buckets = self.read(), self._buckets(loads)
-        needed = bucket_count(stored, estimated_bytes(stored) + changes.size_bytes)
-        if id_count >= _BULK_KEYS * needed and len(self._buckets_of(ids, needed)) == needed:
-            return self._merge_bulk(changes, stored, ids)
+    def _merge(self, changes: Written, stored: DataFrame, loads: list[Load], needed: int) -> tuple[_Parts, int]:
+        """Write the parts that hold a changed CVE or an appended row.
+
+        Returns where every part then lies, and the number of removed rows.
+        """
+        spark, buckets, ids = self.folder.spark, self._buckets(loads), self.ids_in([changes.load])
         if _KEPT in buckets or needed >= _OUTGROWN * len(buckets):
             buckets = dict.fromkeys(map(str, range(needed)))
             touched = list(buckets)
@@ -183,40 +192,51 @@ class Table:
             touched = self._buckets_of(ids.union(self.ids_in(loads[1:])), len(buckets))
             stored = self._scan([*self._below(map(buckets.get, touched)), *self.paths_of(loads[1:])], self.spec.types)
 
-        merged = changes.rows.unionByName(self._without(stored, ids)).selectExpr("*", self._bucket(len(buckets)))
+        kept, count_removed = self._without(stored, ids)
+        merged = changes.rows.unionByName(kept).selectExpr("*", f"{self._bucket(len(buckets))} AS bucket")
         ordered = merged.hint("rebalance", "bucket").sortWithinPartitions("bucket", self.spec.sort_by or ids.columns[0])
         target = f"{changes.load.name}_buckets"
-        ordered.write.options(**self._layout).parquet(*self._below([target]), partitionBy="bucket")
+        count = write_counting(ordered, *self._below([target]), partitionBy="bucket", **self._layout)
         filled = (name for name in files.names_in(spark, *self._below([target])) if name.startswith("bucket="))
-        return buckets | dict.fromkeys(touched) | {name.removeprefix("bucket="): f"{target}/{name}" for name in filled}
+        rewritten = {name.removeprefix("bucket="): f"{target}/{name}" for name in filled}
+        return buckets | dict.fromkeys(touched) | rewritten, count_removed(count - changes.count)
 
-    def _merge_bulk(self, changes: Written, stored: DataFrame, ids: DataFrame) -> dict[str, str | None]:
+    def _merge_bulk(self, changes: Written, stored: DataFrame) -> tuple[_Parts, int]:
         """Copy the rows that stay, beside the changes as they were written.
 
         A task writes all that it reads to one file, so small files don't pile up. Ids that are too many to
         broadcast are narrowed to the stored ones first: new keys alone never make whole rows be shuffled.
         """
-        target = f"{changes.load.name}_{_KEPT}"
+        target, ids = f"{changes.load.name}_{_KEPT}", self.ids_in([changes.load])
         with releasing_staged(self.folder.spark):
             if not is_small(ids):
                 ids = stage_table(stored.select(ids.columns).distinct().join(ids.distinct(), ids.columns, "left_semi"))
-            kept = self.spec.conform(self._without(stored, ids))
+            kept, count_removed = self._without(stored, ids)
+            kept = self.spec.conform(kept)
             if self.spec.sort_by:
                 kept = kept.sortWithinPartitions(self.spec.sort_by)
-            kept.write.options(**self._layout).parquet(*self._below([target]))
-        return {_KEPT: target, _CHANGED: changes.load.name}
+            count = write_counting(kept, *self._below([target]), **self._layout)
+        return {_KEPT: target, _CHANGED: changes.load.name}, count_removed(count)
+
+    def _without(self, stored: DataFrame, ids: DataFrame) -> tuple[DataFrame, Callable[[int], int]]:
+        """The `stored` rows that stay, and a function that counts the others once so many have been written."""
+        seen = Observation()
+        rows = stored.observe(seen, *columns(rows="count(*)"))
+
+        def count_removed(kept: int) -> int:
+            # Spark drops an observation together with a part of a plan that turns out to be empty.
+            return seen.get["rows"] - kept if kept else stored.count()
 
-    def _without(self, stored: DataFrame, ids: DataFrame) -> DataFrame:
         # Only a table with an id of its own in front of the key can have many rows under one key.
         if stored.columns[0] in self.spec.key:
-            return stored.join(ids, list(self.spec.key), "left_anti")
-        return salted_join(stored, ids, *self.spec.key, spread_by=stored.columns[0], how="left_anti")
+            return rows.join(ids, list(self.spec.key), "left_anti"), count_removed
+        return KeySkew(stored, *self.spec.key, stored.columns[0]).join(rows, ids, "left_anti"), count_removed
 
     def _bucket(self, count: int) -> str:
-        return f"string(pmod(xxhash64({', '.join(self.spec.key)}), {count})) AS bucket"
+        return f"string(pmod(xxhash64({', '.join(self.spec.key)}), {count}))"
 
     def _buckets_of(self, ids: DataFrame, count: int) -> list[str]:
-        return [row.bucket for row in ids.selectExpr(self._bucket(count)).distinct().collect()]
+        return [bucket for (bucket,) in ids.selectExpr(self._bucket(count)).distinct().collect()]
 
     @property
     def _key_types(self) -> dict[str, str]:
@@ -226,7 +246,7 @@ class Table:
     def _layout(self) -> dict[str, str]:
         return PLAIN_TEXTS | (SHORT_PAGES if self.spec.sort_by else {})
 
-    def _buckets(self, loads: list[Load]) -> dict[str, str | None]:
+    def _buckets(self, loads: list[Load]) -> _Parts:
         return self.folder.parts_of(loads[0]) if loads and loads[0].mode == "revise" else {}
 
     def _below(self, parts: Iterable[str | None]) -> list[str]:

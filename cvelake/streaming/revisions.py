@@ -2,16 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql.streaming import StreamingQuery
 
 from cvelake.defaults import utc_now
+from cvelake.functions.sql import columns
 from cvelake.jobs.gold import replace_cves
 from cvelake.jobs.runs import report
 from cvelake.operators.keys import last_per_key
 from cvelake.operators.parallel import side_by_side
 from cvelake.operators.projection import with_columns
-from cvelake.operators.staging import stage_table
+from cvelake.operators.staging import stage_measuring
 from cvelake.plans.bronze import normalise, rows_for_ids, with_clean_ids, with_record_fields
 from cvelake.plans.silver import assess, changed_rows, clean
 from cvelake.schemas import GOLD_TABLES, PLAIN_TEXTS, REVISION_LOG, SILVER
@@ -34,13 +35,15 @@ def apply_revisions(records: DataFrame, warehouse: Warehouse, every: str | None
     def handle(batch: DataFrame, tag: str) -> None:
         if log.tagged(tag):
             return
-        now = utc_now()
-        candidates = stage_table(_cleaned(batch, now), **PLAIN_TEXTS)
+        now, arrived = utc_now(), Observation()
+        cleaned = _cleaned(batch.observe(arrived, *columns(rows="count(*)")), now)
+        candidates, passed = stage_measuring(cleaned, PLAIN_TEXTS, rows="count(*)")
+        received, accepted = arrived.get["rows"], passed["rows"]
         changed = silver.upsert(_newer_than_stored(candidates, silver.read()), tag)
-        gold_counters, received, accepted, updated = side_by_side(
+        gold_counters, updated = side_by_side(
             warehouse.spark,
             lambda: replace_cves(warehouse, changed.rows, now) if changed.count else {},
-            *(batch.count, candidates.count, changed.rows.where("merge_action = 'updated'").count),
+            changed.rows.where("merge_action = 'updated'").count,
         )
         figures = dict(received=received, rejected=received - accepted, outdated=accepted - changed.count)
         figures |= dict(inserted=changed.count - updated, updated=updated)

@@ -61,7 +61,7 @@ def grow_vendor_totals(cves: DataFrame, warehouse: Warehouse, every: str | None
             new_pairs.selectExpr("vendor_key", *named(total_products="1")), allowMissingColumns=True
         )
         members = parts.groupBy("vendor_key").agg(*columns(**totals))
-        after = highest_id("vendor_id", vendors.read())
+        after = highest_id(["vendor_id"], vendors.read())["vendor_id"]
         vendors.upsert(assign_ids(members, "vendor_key", "vendor_id", ["vendor_key"], stored, after), tag)
 
     return follow(product_entries(cves).select(*pair, "published_date"), warehouse, "vendors", handle, every)

@@ -109,6 +109,52 @@ def test_a_bulk_revision_removes_all_rows_of_its_keys_and_none_without_a_key(spa
     assert values_of(table.read(), "bridge_id", "cve_id") == [(0, None), (1, None), (2, "CVE-2"), (7, "CVE-7")]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+@pytest.mark.parametrize("revised_keys", [3, 2000])
+def test_a_revision_counts_the_rows_that_it_removes(spark, warehouse, settings, broadcast_bytes, revised_keys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    table = warehouse[schemas.BRIDGE]
+
+    def links(start):
+        return titled(spark, start, start + revised_keys, "").selectExpr("1 AS bridge_id", "cve_id")
+
+    keyless = spark.sql("SELECT 1 AS bridge_id, string(NULL) AS cve_id")
+    twice = links(0).union(links(0))
+    assert table.revise(twice).publish().removed == 0
+    assert table.revise(twice.where("false"), ids=twice).publish().removed == 2 * revised_keys
+    table.append(twice.union(keyless))
+    assert table.revise(links(1).union(links(1)).union(keyless)).publish().removed == 2 * (revised_keys - 1)
+    assert table.revise(links(5000)).publish().removed == 0
+    assert table.revise(twice.where("false")).removed == 0
+
+
+def test_replacing_cves_reads_the_bridge_once_besides_its_rewrite(spark, warehouse, monkeypatch):
+    add_to_gold(warehouse, frame(spark, SILVER, [cleaned("a", ("Acme", "Hub"), ("Acme", "Cam")), cleaned("b")]))
+    dangling = [dict(bridge_id=70, cve_id=None, product_id=40), dict(bridge_id=None, cve_id="a", product_id=None)]
+    warehouse[schemas.BRIDGE].append(frame(spark, schemas.BRIDGE, dangling))
+    stored, passes, collect = set(warehouse.stored(schemas.BRIDGE).inputFiles()), [], type(spark.range(0)).collect
+
+    def noting(rows):
+        passes.append(bool(stored & set(rows.inputFiles())))
+        return collect(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "collect", noting)
+    counters = replace_cves(warehouse, stage_table(frame(spark, SILVER, [cleaned("a", ("Zeta", "Hub"))])))
+    assert sum(passes) == 1
+    removed = {name.removesuffix("_removed"): count for name, count in counters.items() if name.endswith("_removed")}
+    assert removed == dict(cvss_v2=0, cvss_v3=1, cvss_v4=0, cvss_other=0, bridge_cve_products=3)
+    link = warehouse.stored(schemas.BRIDGE).where("cve_id = 'a'").first()
+    assert link.product_id == 41 and link.bridge_id > 70
+
+
+def test_empty_and_wholly_rejected_batches_are_logged(spark, warehouse, tmp_path):
+    for batch in ([], numbered(record(None), record(" "))):
+        write_rows(tmp_path / "landing", schemas.SCRAPED_RECORDS, batch)
+    stream = Snapshot(spark, str(tmp_path / "landing")).stream(schemas.SCRAPED_RECORDS, files_per_batch=1)
+    apply_revisions(stream, warehouse).awaitTermination()
+    assert values_of(warehouse.read(schemas.REVISION_LOG), "received", "rejected", "outdated") == [(0, 0, 0), (2, 2, 0)]
+
+
 def test_a_revision_never_hides_a_load_that_came_meanwhile(spark, warehouse):
     slow = warehouse[SILVER].revise(titled(spark, 0, 1, "slow"))
     warehouse[SILVER].append(titled(spark, 1, 2, "quick"))
